@@ -1,0 +1,10 @@
+-- The distinct timed labels of each hour, by status.
+SELECT date_trunc('hour', logged_at) AS hour_start,
+       count(*) AS n,
+       count(*) FILTER (NOT regexp_matches(label, '_(Value|RemoteService|Index)Error_BAD\z')) AS ok,
+       count(*) FILTER (ends_with(label, '_IndexError_BAD')) AS index_errors,
+       count(*) FILTER (ends_with(label, '_ValueError_BAD')) AS value_errors,
+       count(*) FILTER (ends_with(label, '_RemoteServiceError_BAD')) AS remote_errors,
+       remote_errors >= 3 AND 4 * remote_errors > n AS outage
+FROM (SELECT DISTINCT * FROM run_labels WHERE logged_at IS NOT NULL AND label <> '')
+GROUP BY hour_start

@@ -1,0 +1,4 @@
+-- The extinction laws with the airmass range that each rests on.
+SELECT night, bin_nm, n, min(airmass) AS min_airmass, max(airmass) AS max_airmass, tau, transmission
+FROM $extinction_laws JOIN $transmission_samples USING (night, bin_nm)
+GROUP BY night, bin_nm, n, tau, transmission

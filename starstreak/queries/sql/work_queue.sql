@@ -1,0 +1,3 @@
+-- The work queue once all images and logbook lines have arrived.
+SELECT path, IF(status = 'not_in_logbook', 'waiting', status) AS status, target, xpos, ypos, line_no
+FROM $triage_decisions

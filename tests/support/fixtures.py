@@ -1,0 +1,40 @@
+"""Pytest fixtures: one Spark session, and the folders of sample tables."""
+
+import os
+from pathlib import Path
+
+import pytest
+
+from starstreak.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    """A session whose time zone is far from UTC, so that any dependence on it shows."""
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "Australia/Adelaide",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.ui.showConsoleProgress": "false",
+        }
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def data_root() -> Path:
+    """The folder that holds the sample tables at each scale."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def folder(data_root) -> str:
+    """The sample tables that queries are checked on; TEST_TABLES picks another set."""
+    return str(data_root / os.environ.get("TEST_TABLES", "sf0.01"))
