@@ -18,10 +18,11 @@ def let(*, result: str, **bindings: str) -> str:
     """Evaluate each binding once, in order, and then `result`, which may use them all.
 
     Spark doesn't share common subexpressions inside lambdas, so without a binding a value is
-    computed again for every array element that mentions it.
+    computed again for every array element that mentions it. Folding an empty array hands the
+    value straight to the finishing lambda, without copying it.
     """
     for name, value in reversed(bindings.items()):
-        result = f"transform(array({value}), {name} -> {result})[0]"
+        result = f"aggregate(array(), {value}, (bound, unused) -> bound, {name} -> {result})"
     return result
 
 

@@ -25,7 +25,7 @@ from starstreak.operators.extinction import AEROSOL_EXPONENT, BIN_NM, PIVOT_NM
 from starstreak.operators.gratings import with_nominal_throughput
 from starstreak.operators.lookup import as_lookup
 from starstreak.operators.records import map_records
-from starstreak.scratch import pin
+from starstreak.scratch import pin, pin_columnar
 
 # Centre and standard deviation in nm of each band, at the spectrograph's resolution.
 _OZONE_BAND = (595.0, 58.0)
@@ -157,7 +157,7 @@ def fit_atmospheres(
     values are null where `status` isn't `fitted`, and water is null if its band isn't covered.
     """
     pressures = entries.where("pressure BETWEEN 300 AND 1100").select("tag", "pressure")
-    spectra = _gather_losses(pin(calibrated), dispersers).selectExpr("*", f"{tag_of('path')} AS tag")
+    spectra = _gather_losses(pin_columnar(calibrated), dispersers).selectExpr("*", f"{tag_of('path')} AS tag")
     centre, sigma = _WATER_BAND
     logged = spectra.join(pressures, "tag", "left").selectExpr(
         "*",

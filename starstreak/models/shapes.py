@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starstreak.functions.arrays import array_literal, array_sum, dot
 from starstreak.functions.sql import let, struct_of, with_fields
 from starstreak.operators.batches import matrix, sum_batches
-from starstreak.operators.quantiles import median_groups
+from starstreak.operators.quantiles import overall_median
 from starstreak.operators.spectra import gather_spectra, resampled
 from starstreak.scratch import pin
 from starstreak.sources.parquet import no_rows
@@ -112,6 +112,6 @@ def find_anomalies(shapes: DataFrame, times_median: float = 5.0) -> DataFrame:
     basis = learn_basis(shapes)
     if basis is None:
         return no_rows(shapes.sparkSession, "path string, score double, worst_nm int, anomalous boolean")
-    scores = median_groups(score_shapes(shapes, basis), [])
-    typical = scores.agg({"typical": "score"}).first()["typical"]
-    return scores.rows.withColumn("anomalous", scores.rows["score"] > times_median * typical)
+    scores = pin(score_shapes(shapes, basis))
+    threshold = times_median * overall_median(scores, "score")
+    return scores.withColumn("anomalous", scores["score"] > threshold)

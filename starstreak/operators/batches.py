@@ -1,6 +1,10 @@
 """Running NumPy code over the Arrow batches of a DataFrame."""
 
+import itertools
+import threading
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +15,10 @@ from pyspark.sql.types import StructType
 
 from starstreak.session import ship_package
 
-_SLICE_BYTES = 16 * 2**20
+Batches = Iterator[pa.RecordBatch]
+
+_SLICE_BYTES = 8 * 2**20
+_STALL_SECONDS = 10.0
 
 
 def as_struct(schema: str | StructType) -> StructType:
@@ -53,12 +60,39 @@ def _to_arrow(values: Sequence, arrow_type: pa.DataType) -> pa.Array:
     return _lists(lengths, items, absent=pa.array([value is None for value in values]))
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch) -> Batches:
     _, starts = np.unique(np.cumsum(batch["_row_bytes"]) // _SLICE_BYTES, return_index=True)
     for start, length in zip(starts, np.diff(starts, append=len(batch)), strict=True):
         yield batch.slice(start, length)
 
 
+def read_ahead_on_stall(
+    batches: Batches, process: Callable[[pa.RecordBatch], Batches], patience: float = _STALL_SECONDS
+) -> Batches:
+    """Yield the results of each batch, taking in further input if sending one stalls.
+
+    A worker's input and output share one TCP connection. If the kernel drops a segment while both
+    directions are full, nothing moves until the worker reads again, so without this the task
+    would hang for good.
+    """
+    waiting = deque()
+
+    def read_until(sent: threading.Event) -> None:
+        while not sent.wait(patience):
+            waiting.extend(itertools.islice(batches, 1))
+
+    with ThreadPoolExecutor(1) as reader:
+        while (batch := waiting.popleft() if waiting else next(batches, None)) is not None:
+            for result in process(batch):
+                sent = threading.Event()
+                reading = reader.submit(read_until, sent)
+                try:
+                    yield result
+                finally:
+                    sent.set()
+                reading.result()
+
+
 def map_batches(
     rows: DataFrame,
     routine: Callable[[pa.RecordBatch], Mapping[str, Sequence]],
@@ -82,18 +116,19 @@ def map_batches(
     added = as_struct(schema)
     arrow_fields = to_arrow_schema(added)
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch):
-                results = routine(part)
-                columns = [part[name] for name in keep]
-                columns += [_to_arrow(results[field.name], field.type) for field in arrow_fields]
-                yield pa.RecordBatch.from_arrays(columns, [*keep, *arrow_fields.names])
+    def process(batch: pa.RecordBatch) -> Batches:
+        for part in _slices(batch):
+            results = routine(part)
+            columns = [part[name] for name in keep]
+            columns += [_to_arrow(results[field.name], field.type) for field in arrow_fields]
+            yield pa.RecordBatch.from_arrays(columns, [*keep, *arrow_fields.names])
 
     needed = [f"`{name}`" for name in dict.fromkeys([*keep, *inputs])]
     narrowed = rows.selectExpr(*needed, f"coalesce(bigint({row_bytes}), 0) AS _row_bytes")
     kept = [rows.schema[name] for name in keep]
-    return narrowed.mapInArrow(apply, StructType(kept + added.fields))
+    return narrowed.mapInArrow(
+        lambda batches: read_ahead_on_stall(batches, process), StructType(kept + added.fields)
+    )
 
 
 def sum_batches(
@@ -106,7 +141,7 @@ def sum_batches(
     """
     ship_package(rows.sparkSession)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Batches) -> Batches:
         total = sum((statistic(batch) for batch in batches), np.zeros(shape)).ravel()
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "value": total[cells]})

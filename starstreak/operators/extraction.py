@@ -5,16 +5,20 @@ whole extraction therefore runs in the stage that reads the files, with no shuff
 The steps follow Horne 1986, PASP 98, 609.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from starstreak.functions.arrays import array_median, array_sum, span
+from starstreak.functions.arrays import array_median, array_sum, dot, span
 from starstreak.functions.numbers import nearest_pixel
 from starstreak.functions.optics import grating_wavelength
 from starstreak.functions.sql import let, struct_of, with_fields
 from starstreak.operators.gratings import with_geometry
-from starstreak.operators.patches import WHOLE_FRAME, column_at, defined_pixels, patch_reader
+from starstreak.operators.patches import (
+    WHOLE_FRAME,
+    column_at,
+    patch_reader,
+    pixels_in,
+    rows_around,
+)
 from starstreak.operators.stars import found_stars, locate_stars
 from starstreak.settings import DEFAULT_SETTINGS, ExtractionSettings
 from starstreak.sources.fits_images import FrameReader, settings_reader
@@ -32,6 +36,8 @@ SPECTRUM_COLUMNS = (
     "flux_err",
 )
 
+_STAR_ROW = f"{nearest_pixel('cy')} - y0"
+
 
 def streak_readers(settings: ExtractionSettings) -> list[FrameReader]:
     """Read the header values and every pixel that an extraction can touch.
@@ -49,62 +55,62 @@ def streak_readers(settings: ExtractionSettings) -> list[FrameReader]:
     ]
 
 
-def _rows_near_star(column: str, offsets: Sequence[int], term: str = "{}") -> str:
-    """An array of `term` applied to a column's ADU at each offset from the star's row."""
-    values = (term.format(f"get({column}, star_row + {offset})") for offset in offsets)
-    return f"array({', '.join(values)})"
+def _sky_offsets(settings: ExtractionSettings) -> list[int]:
+    distances = range(settings.sky_inner, settings.sky_outer + 1)
+    return [sign * distance for sign in (-1, 1) for distance in distances]
 
 
-def _sky_pixels(column: str, settings: ExtractionSettings) -> str:
-    distances = range(settings.sky_inner, settings.sky_outer + 1)
-    return _rows_near_star(column, [sign * distance for sign in (-1, 1) for distance in distances])
+def _offsets_within(half_width: int) -> range:
+    return range(-half_width, half_width + 1)
 
 
 def sky_levels(work: DataFrame, settings: ExtractionSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The sky of every column of each good frame: the median of two bands beside the star's row."""
     bands = patch_reader(WHOLE_FRAME, WHOLE_FRAME, settings.box_radius + settings.sky_outer)
-    columns = found_stars(work, settings, [bands]).selectExpr(
-        "path", f"{nearest_pixel('cy')} - y0 AS star_row", "posexplode(patch) AS (x, pixels)"
+    level = let(
+        band=f"filter({pixels_in('pixels', 'sky_rows')}, adu -> adu IS NOT NULL)",
+        result=struct_of(x="x", sky=array_median("band"), n_pixels="size(band)"),
     )
-    sky = let(
-        band=f"filter({_sky_pixels('pixels', settings)}, adu -> adu IS NOT NULL)",
-        result=struct_of(sky=array_median("band"), n_pixels="size(band)"),
+    levels = let(
+        sky_rows=rows_around(_STAR_ROW, _sky_offsets(settings)),
+        result=f"transform(patch, (pixels, x) -> {level})",
     )
-    return columns.selectExpr("path", "x", f"inline(array({sky}))")
+    return found_stars(work, settings, [bands]).selectExpr("path", f"inline({levels})")
 
 
 def _streak_columns(settings: ExtractionSettings) -> str:
-    band = range(-settings.trace_half_width, settings.trace_half_width + 1)
-    light = " + ".join(f"light[{index}]" for index in range(len(band)))
+    band = _offsets_within(settings.trace_half_width)
     moment = " + ".join(f"{offset}D * light[{index}]" for index, offset in enumerate(band))
     column = let(
         pixels=column_at("star_x + d"),
-        sky=array_median(_sky_pixels("pixels", settings)),
-        light=_rows_near_star("pixels", band, "greatest({} - sky, 0D)"),
+        sky=array_median(pixels_in("pixels", "sky_rows")),
+        light=pixels_in("pixels", "band_rows", "greatest({} - sky, 0D)"),
         result=struct_of(
             d="d",
             x="star_x + d",
             sky="sky",
             light="light",
-            centre=f"star_row + y0 + try_divide({moment}, {light})",
+            centre=f"star_y + try_divide({moment}, {array_sum('light')})",
         ),
     )
     distances = span(settings.d_min, f"least({settings.d_max}, width - 1 - star_x)")
     return let(
         star_x=nearest_pixel("cx"),
-        star_row=f"{nearest_pixel('cy')} - y0",
+        star_y=f"double({nearest_pixel('cy')})",
+        sky_rows=rows_around(_STAR_ROW, _sky_offsets(settings)),
+        band_rows=rows_around(_STAR_ROW, band),
         result=f"transform({distances}, d -> {column})",
     )
 
 
 def _trace_line() -> str:
-    covariance = array_sum("lit", "(item.d - mean_d) * (item.centre - mean_centre)")
-    variance = array_sum("lit", "(item.d - mean_d) * (item.d - mean_d)")
     return let(
         lit="filter(streak, column -> column.centre IS NOT NULL)",
         mean_d=f"try_divide({array_sum('lit.d')}, size(lit))",
         mean_centre=f"try_divide({array_sum('lit.centre')}, size(lit))",
-        tilt=f"try_divide({covariance}, {variance})",
+        levers="transform(lit.d, d -> d - mean_d)",
+        rises="transform(lit.centre, centre -> centre - mean_centre)",
+        tilt=f"try_divide({dot('levers', 'rises')}, {array_sum('levers', 'item * item')})",
         result=struct_of(
             intercept="coalesce(mean_centre - tilt * mean_d, cy)",
             slope="coalesce(tilt, 0D)",
@@ -146,21 +152,22 @@ def aperture_row(d: str) -> str:
 
 
 def aperture_pixels(column: str, settings: ExtractionSettings) -> str:
-    """SQL for the (y, adu) of the defined pixels in a streak column's aperture."""
+    """SQL for the ADU in each row of a streak column's aperture; null where there is none."""
+    offsets = ", ".join(map(str, _offsets_within(settings.aperture_half_width)))
     return let(
         pixels=column_at(f"{column}.x"),
-        middle=aperture_row(f"{column}.d"),
-        result=defined_pixels("pixels", "middle", settings.aperture_half_width),
+        middle=f"{aperture_row(f'{column}.d')} - y0",
+        result=f"transform(array({offsets}), offset -> get(pixels, middle + offset))",
     )
 
 
 def _aperture_samples(settings: ExtractionSettings, **fields: str) -> str:
     """An array with each streak column's `d`, the given fields, its flux and its Poisson error."""
     sample = let(
-        aperture=f"{aperture_pixels('column', settings)}.adu",
+        aperture=f"filter({aperture_pixels('column', settings)}, adu -> adu IS NOT NULL)",
         counts=array_sum("aperture"),
-        flux=f"""IF(size(aperture) > 0 AND exptime > 0,
-                    {array_sum("aperture", "item - column.sky")} / exptime, NULL)""",
+        flux="""IF(size(aperture) > 0 AND exptime > 0,
+                   (counts - size(aperture) * column.sky) / exptime, NULL)""",
         result=struct_of(
             d="column.d",
             **fields,

@@ -12,7 +12,7 @@ from starstreak.operators.extinction import (
 )
 from starstreak.operators.lookup import as_lookup
 from starstreak.operators.quantiles import median_groups
-from starstreak.scratch import pin
+from starstreak.scratch import pin, pin_columnar
 
 # A correction outside this range marks a failed fit.
 _PLAUSIBLE_FACTORS = (0.001, 1000.0)
@@ -24,7 +24,7 @@ def calibrate_fluxes(calibrated: DataFrame, dispersers: DataFrame, bin_nm: int =
     The night's optical depth and the disperser's throughput are measured on the stars that have
     a reference spectrum, and applied to all stars.
     """
-    samples = pin(calibrated)
+    samples = pin_columnar(calibrated)
     depths = fit_extinction(transmission_samples(samples, dispersers, bin_nm))
     throughputs = measure_throughput(samples, bin_nm)
     corrected = (

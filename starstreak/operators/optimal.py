@@ -1,8 +1,9 @@
 """Extraction with pixels weighted by profile and noise (Horne 1986, PASP 98, 609)."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starstreak.functions.arrays import array_median, array_sum
+from starstreak.functions.arrays import array_median
 from starstreak.functions.sql import let, struct_of
 from starstreak.operators.extraction import aperture_pixels, aperture_row, streak_sigma
 from starstreak.settings import DEFAULT_SETTINGS, ExtractionSettings
@@ -11,40 +12,26 @@ _MIN_SIGMA = 0.5
 _SIGMA_IN_THE_DARK = 1.0
 
 
-def _profiled_pixels(settings: ExtractionSettings) -> str:
-    """The aperture's pixels as (net, share): ADU above the sky and expected share of the light.
+def _aperture_columns(traces: DataFrame, settings: ExtractionSettings, smoothing: int) -> DataFrame:
+    """One row per streak column: its sky, profile width and aperture pixels.
 
-    Shares add up to 1 over the whole aperture, which makes up for its undefined pixels.
+    `start` is the distance from the trace to the aperture's first row.
     """
-
-    def bell(y: str) -> str:
-        return f"exp(-({y} - ridge) * ({y} - ridge) / (2 * sigma * sigma))"
-
-    middle, half_width = aperture_row("column.d"), settings.aperture_half_width
-    pixel = struct_of(net="pixel.adu - column.sky", share=f"{bell('pixel.y')} / whole")
-    return let(
-        ridge="intercept + slope * column.d",
-        whole=array_sum(f"sequence({middle} - {half_width}, {middle} + {half_width})", bell("item")),
-        result=f"transform(aperture, pixel -> {pixel})",
-    )
-
-
-def _reweighted_flux(iterations: int) -> str:
-    """Start from the plain sum, then weigh the pixels by the noise that the estimate implies."""
-    weight = "item.share * gain / greatest(1D, column.sky + fit.counts * item.share)"
-    improved = let(
-        information=array_sum("profiled", f"{weight} * item.share"),
-        result=struct_of(
-            counts=f"{array_sum('profiled', f'{weight} * item.net')} / information",
-            information="information",
-        ),
+    first = f"greatest(place - {smoothing}, 0)"
+    nearby = f"slice(sigmas, {first} + 1, place + {smoothing} + 1 - {first})"
+    first_row = f"{aperture_row('column.d')} - {settings.aperture_half_width}"
+    column = struct_of(
+        d="column.d",
+        sky="column.sky",
+        sigma=f"greatest(coalesce({array_median(nearby)}, {_SIGMA_IN_THE_DARK}D), {_MIN_SIGMA}D)",
+        start=f"{first_row} - intercept - slope * column.d",
+        adu=aperture_pixels("column", settings),
     )
-    plain = struct_of(counts=array_sum("profiled.net"), information="0D")
-    per_second = struct_of(
-        d="column.d", flux="fit.counts / exptime", flux_err="1 / sqrt(fit.information) / exptime"
+    columns = let(
+        sigmas=f"transform(streak, column -> {streak_sigma('column', settings)})",
+        result=f"transform(streak, (column, place) -> {column})",
     )
-    return f"""aggregate(sequence(1, {iterations}), {plain},
-                         (fit, unused) -> {improved}, fit -> {per_second})"""
+    return traces.selectExpr("path", "exptime", "gain", f"inline({columns})")
 
 
 def extract_optimally(
@@ -56,20 +43,38 @@ def extract_optimally(
     """One row per streak column whose noise is known, with its profile-weighted flux and error.
 
     The profile is a Gaussian on the trace. Its width is the median width of the lit columns
-    within `smoothing` pixels, because one faint column alone measures it badly.
+    within `smoothing` pixels, because one faint column alone measures it badly. Its shares add up
+    to 1 over the whole aperture, which makes up for undefined pixels. Starting from the plain
+    sum, each iteration weighs the pixels by the noise that the last estimate implies.
     """
-    first = f"greatest(place - {smoothing}, 0)"
-    nearby = f"slice(sigmas, {first} + 1, place + {smoothing} + 1 - {first})"
-    weighted = let(
-        sigma=f"greatest(coalesce({array_median(nearby)}, {_SIGMA_IN_THE_DARK}D), {_MIN_SIGMA}D)",
-        profiled=_profiled_pixels(settings),
-        result=_reweighted_flux(iterations),
+    rows = range(2 * settings.aperture_half_width + 1)
+
+    def each_row(template: str) -> list[str]:
+        return [template.format(row=row) for row in rows]
+
+    def summed(template: str) -> str:
+        return f"({' + '.join(each_row(template))})"
+
+    columns = _aperture_columns(traces.where("exptime > 0 AND gain > 0"), settings, smoothing)
+    estimates = (
+        columns.where("sky IS NOT NULL AND array_max(adu) IS NOT NULL")
+        .where(summed("coalesce(adu[{row}], 0D)") + " >= 0")
+        .selectExpr(
+            "*",
+            *each_row("coalesce(adu[{row}] - sky, 0D) AS net_{row}"),
+            *each_row("exp(-(start + {row}) * (start + {row}) / sigma / sigma / 2) AS bell_{row}"),
+        )
+        .selectExpr("*", summed("bell_{row}") + " AS whole", summed("net_{row}") + " AS counts")
+        .selectExpr("*", *each_row("nvl2(adu[{row}], bell_{row} / whole, 0D) AS share_{row}"))
     )
-    has_noise = f"size(aperture) > 0 AND column.sky IS NOT NULL AND {array_sum('aperture.adu')} >= 0"
-    sample = let(aperture=aperture_pixels("column", settings), result=f"IF({has_noise}, {weighted}, NULL)")
-    samples = let(
-        sigmas=f"transform(streak, column -> {streak_sigma('column', settings)})",
-        result=f"transform(streak, (column, place) -> {sample})",
+    weight = "share_{row} * gain / greatest(1D, sky + counts * share_{row})"
+    information = summed(weight + " * share_{row}")
+    improved = {
+        "counts": F.expr(f"{summed(weight + ' * net_{row}')} / {information}"),
+        "information": F.expr(information),
+    }
+    for _ in range(iterations):
+        estimates = estimates.withColumns(improved)
+    return estimates.selectExpr(
+        "path", "d", "counts / exptime AS flux", "1 / sqrt(information) / exptime AS flux_err"
     )
-    timed = traces.where("exptime > 0 AND gain > 0")
-    return timed.selectExpr("path", f"inline({samples})").where("d IS NOT NULL")

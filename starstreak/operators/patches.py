@@ -5,9 +5,10 @@ undefined pixel. It starts at frame position (`x0`, `y0`) and is cut at the fram
 patch leaves the decoder, so the cost of everything downstream is independent of the frame's size.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
-from starstreak.functions.sql import struct_of
 from starstreak.sources.fits_decoding import Unit
 from starstreak.sources.fits_images import FrameReader, read_frames
 
@@ -40,16 +41,14 @@ def column_at(x: str) -> str:
     return f"get(patch, {x} - x0)"
 
 
-def adu_at(column: str, y: str) -> str:
-    """SQL for a patch column's ADU at a frame coordinate; null outside it or where undefined."""
-    return f"get({column}, {y} - y0)"
+def rows_around(row: str, offsets: Iterable[int]) -> str:
+    """SQL for the array of indices at these offsets from an index into a patch column."""
+    return f"transform(array({', '.join(map(str, offsets))}), offset -> {row} + offset)"
 
 
-def defined_pixels(column: str, y: str, half_width: int) -> str:
-    """SQL for the (y, adu) of a patch column's defined pixels within `half_width` of a row."""
-    pixel = struct_of(y="pixel_y", adu=adu_at(column, "pixel_y"))
-    rows = f"sequence({y} - {half_width}, {y} + {half_width})"
-    return f"filter(transform({rows}, pixel_y -> {pixel}), pixel -> pixel.adu IS NOT NULL)"
+def pixels_in(column: str, rows: str, term: str = "{}") -> str:
+    """SQL for `term` applied to a patch column's ADU at each of an array of indices."""
+    return f"transform({rows}, row -> {term.format(f'get({column}, row)')})"
 
 
 def cutouts(pointed_files: DataFrame, radius: int = 4) -> DataFrame:

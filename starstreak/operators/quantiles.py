@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from starstreak.functions.sql import named
 from starstreak.operators.lookup import as_lookup
-from starstreak.scratch import pin
+from starstreak.scratch import pin, pin_columnar
 
 GROUP_LIMIT_SETTING = "spark.starstreak.groupLimitRows"
 _DEFAULT_GROUP_LIMIT = 100_000
 _HISTOGRAM_CELLS = 4096
+_MIDDLE_RANKS = "array((n + 1) DIV 2, n DIV 2 + 1)"
 
 
 def _group_limit(rows: DataFrame) -> int:
@@ -98,17 +99,34 @@ class MedianGroups:
         Medians ignore nulls, and are the mean of the middle two values for an even count.
         """
         if self.fit_in_a_task:
-            built_in = {name: f"median({value})" for name, value in medians.items()}
-            return self.rows.groupBy(*self.keys).agg(*named(**aggregates, **built_in))
+            return self._agg_by_sorting(medians, aggregates)
         result = self.rows.groupBy(*self.keys).agg(*named(**aggregates, n_rows="count(*)"))
         for name, value in medians.items():
-            middle = values_at_ranks(self.rows, self.keys, value, "array((n + 1) DIV 2, n DIV 2 + 1)")
+            middle = values_at_ranks(self.rows, self.keys, value, _MIDDLE_RANKS)
             result = self._attach(result, middle.groupBy(*self.keys).agg(F.avg("value").alias(name)))
         return result.select(*self.keys, *aggregates, *medians)
 
     def with_median(self, name: str, value: str) -> "MedianGroups":
         """The same groups, with the group's median of `value` added to every row."""
-        return replace(self, rows=self._attach(self.rows, pin(self.agg({name: value}))))
+        if self.fit_in_a_task:
+            rows = self.rows.selectExpr("*", f"percentile({value}, 0.5) OVER ({self._whole}) AS {name}")
+        else:
+            rows = self._attach(self.rows, pin(self.agg({name: value})))
+        return replace(self, rows=rows)
+
+    @property
+    def _whole(self) -> str:
+        return f"PARTITION BY {', '.join(self.keys)}"
+
+    def _agg_by_sorting(self, medians: dict[str, str], aggregates: dict[str, str]) -> DataFrame:
+        def if_middle(value: str) -> str:
+            ranked = f"{self._whole} ORDER BY {value} NULLS LAST"
+            count = f"count({value}) OVER ({ranked} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+            return f"IF(abs(2 * row_number() OVER ({ranked}) - 1 - {count}) <= 1, {value}, NULL)"
+
+        marked = self.rows.select("*", *named(**{name: if_middle(value) for name, value in medians.items()}))
+        middles = {name: f"avg({name})" for name in medians}
+        return marked.groupBy(*self.keys).agg(*named(**aggregates, **middles))
 
     def _attach(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
         grouping = f"{_group_of(self.keys)} AS grouping"
@@ -118,6 +136,13 @@ class MedianGroups:
 
 def median_groups(rows: DataFrame, keys: Sequence[str]) -> MedianGroups:
     """Pin rows, which should hold only the columns needed, and measure their largest group."""
-    pinned = pin(rows)
+    pinned = pin_columnar(rows)
     oversized = pinned.groupBy(*keys).count().where(f"count > {_group_limit(rows)}")
     return MedianGroups(pinned, keys, fit_in_a_task=oversized.isEmpty())
+
+
+def overall_median(rows: DataFrame, value: str) -> float | None:
+    """The exact median of a value over all rows, which are read several times."""
+    if rows.count() <= _group_limit(rows):
+        return rows.selectExpr(f"median({value})").first()[0]
+    return values_at_ranks(rows, [], value, _MIDDLE_RANKS).selectExpr("avg(value)").first()[0]

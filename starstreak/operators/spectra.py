@@ -28,8 +28,14 @@ MEASURED_POINTS = "filter(samples, item -> item.lambda_nm IS NOT NULL AND item.f
 
 
 def distinct_samples(saved: DataFrame, *columns: str) -> DataFrame:
-    """One row per (path, d), with just these columns. Copies collapse before the shuffle."""
-    return saved.select("path", "d", *columns).distinct()
+    """One row per (path, d), with just these columns.
+
+    Copies collapse before the shuffle, as in `gather_spectra`. Each spectrum comes out in one
+    piece, so that grouping by path afterwards moves no more samples.
+    """
+    sample = f"struct(d, {', '.join(columns)})"
+    spectra = saved.groupBy("path").agg(*named(samples=f"collect_set({sample})"))
+    return spectra.selectExpr("path", "inline(samples)")
 
 
 def exposure_facts(saved: DataFrame) -> DataFrame:

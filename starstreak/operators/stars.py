@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starstreak.functions.arrays import array_median, array_sum
+from starstreak.functions.arrays import array_median, array_sum, dot
 from starstreak.functions.numbers import nearest_pixel
 from starstreak.functions.outcomes import status_label
 from starstreak.functions.sql import let, struct_of, with_fields
 from starstreak.operators.catalogue import main_names, resolve_targets
-from starstreak.operators.patches import adu_at, box_reader, column_at
+from starstreak.operators.patches import box_reader, column_at, pixels_in
 from starstreak.operators.triage import RejectRule, triage
 from starstreak.settings import DEFAULT_SETTINGS, ExtractionSettings
 from starstreak.sources.fits_images import FRAME_SIZE, FrameReader, read_frames
@@ -39,19 +39,21 @@ def centroid_around(x: str, y: str, radius: int) -> str:
 
     Pixels weigh what they have above the box's median. `cx` and `cy` are null if none has any.
     """
-    pixel = struct_of(x="box_x", y="box_y", adu=adu_at(column_at("box_x"), "box_y"))
     return let(
-        box=f"""flatten(transform(sequence({x} - {radius}, {x} + {radius}), box_x ->
-                        transform(sequence({y} - {radius}, {y} + {radius}), box_y -> {pixel})))""",
-        level=array_median("box.adu"),
-        bright="filter(box, pixel -> pixel.adu > level)",
-        light=array_sum("bright", "item.adu - level"),
+        box_x=f"sequence({x} - {radius}, {x} + {radius})",
+        box_rows=f"sequence({y} - {radius} - y0, {y} + {radius} - y0)",
+        box=f"transform(box_x, at -> {let(pixels=column_at('at'), result=pixels_in('pixels', 'box_rows'))})",
+        defined="filter(flatten(box), adu -> adu IS NOT NULL)",
+        level=array_median("defined"),
+        weights="transform(box, pixels -> transform(pixels, adu -> greatest(adu - level, 0D)))",
+        by_column=f"transform(weights, column -> {array_sum('column')})",
+        light=array_sum("by_column"),
         result=struct_of(
-            cx=f"try_divide({array_sum('bright', 'item.x * (item.adu - level)')}, light)",
-            cy=f"try_divide({array_sum('bright', 'item.y * (item.adu - level)')}, light)",
+            cx=f"try_divide({dot('by_column', 'box_x')}, light)",
+            cy=f"try_divide({array_sum('weights', dot('item', 'box_rows'))} + y0 * light, light)",
             background="level",
             weight="light",
-            n_pixels="size(filter(box.adu, adu -> adu IS NOT NULL))",
+            n_pixels="size(defined)",
         ),
     )
 

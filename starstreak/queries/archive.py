@@ -35,7 +35,7 @@ def fits_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def fits_pixels(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, range and sums of every decoded pixel row of every image."""
-    return fits_images.describe_pixel_rows(fits_images.read_pixel_rows(Tables(spark, folder).files))
+    return fits_images.read_pixel_rows(Tables(spark, folder).files, with_adu=False)
 
 
 def duplicate_frames(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from starstreak.filesystem import hadoop_path, qualify
+from starstreak.sources.parquet import read_parquet
+
+_pinned_folders: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,3 +48,18 @@ def pin(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def pin_columnar(rows: DataFrame) -> DataFrame:
+    """Like `pin`, as a Parquet table: slower to set up, but far faster to scan again and again."""
+    folder = new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    _pinned_folders.append(folder)
+    return read_parquet(rows.sparkSession, folder, rows.schema)
+
+
+def release_pinned(spark: SparkSession) -> None:
+    """Remove the tables that `pin_columnar` made in this process, once no result needs them."""
+    while _pinned_folders:
+        filesystem, path = hadoop_path(spark, _pinned_folders.pop())
+        filesystem.delete(path, True)

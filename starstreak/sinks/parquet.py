@@ -2,15 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starstreak.filesystem import exists
-from starstreak.operators.batches import as_struct
 from starstreak.scratch import pin
 from starstreak.sources.parquet import no_rows, read_parquet
 
+_WRITERS_PER_FOLDER = 4
+
 
 def save_table(
     rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
@@ -50,7 +53,7 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """All rows; none if the table has never been written."""
-        return self._stored().select(*as_struct(self.schema).names)
+        return self._stored().select(*self._columns)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just the folders that the given rows belong in."""
@@ -58,7 +61,7 @@ class PartitionedTable:
         wanted = F.col(self._folder_column).isin([value for value in touched if value is not None])
         if None in touched:
             wanted |= F.isnull(self._folder_column)
-        return self._stored().where(wanted).select(*as_struct(self.schema).names)
+        return self._stored().where(wanted).select(*self._columns)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -71,11 +74,15 @@ class PartitionedTable:
     def upsert(self, changes: DataFrame) -> None:
         """Add rows in place of all stored rows with the same keys. Repeating it changes nothing."""
         if self.exists():
-            changes = pin(changes.select(*as_struct(self.schema).names))
+            changes = pin(changes.select(*self._columns))
             kept = self.read_beside(changes).join(changes, list(self.keys), "left_anti")
             changes = kept.unionByName(changes)
         self.replace_partitions(changes)
 
+    @cached_property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
     @property
     def _folder_column(self) -> str:
         return "bucket" if self.buckets else "night"
@@ -91,8 +98,12 @@ class PartitionedTable:
         return read_parquet(self.spark, self.location, schema)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        columns = [name for name in as_struct(self.schema).names if name != self._folder_column]
-        placed = rows.selectExpr(*columns, f"{self._folder_value} AS {self._folder_column}")
-        # Rebalancing gives a small folder one file and splits a large one over many tasks.
-        writer = placed.hint("rebalance", self._folder_column).write.partitionBy(self._folder_column)
+        folder = self._folder_column
+        placed = rows.selectExpr(
+            *(name for name in self._columns if name != folder),
+            f"{self._folder_value} AS {folder}",
+            f"pmod(hash({self.keys[0]}), {_WRITERS_PER_FOLDER}) AS salt",
+        )
+        # The salt spreads a busy night over a few tasks; rebalancing merges or splits them by size.
+        writer = placed.hint("rebalance", folder, "salt").drop("salt").write.partitionBy(folder)
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.location, "overwrite")

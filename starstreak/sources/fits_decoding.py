@@ -4,6 +4,7 @@ A file is a run of header/data units (HDUs) in blocks of 2,880 bytes. A header i
 80-character cards, and data are big-endian. See Pence et al. 2010, A&A 524, A42.
 """
 
+import functools
 import math
 import re
 from dataclasses import dataclass
@@ -19,8 +20,9 @@ _FIELD_TYPES = {"B": "u1", "I": ">i2", "J": ">i4", "K": ">i8", "E": ">f4", "D":
 _FIELD_BITS = dict(L=8, X=1, B=8, I=16, J=32, K=64, A=8, E=32, D=64, C=64, M=128, P=64, Q=128)
 
 _COMMENTARY = ("COMMENT", "HISTORY", "")
+_CARD = re.compile("(.{8})= (.{70})|.{80}", re.DOTALL)
+_UP_TO_END = re.compile(b"((?:.{80})*?)END {5}.{72}", re.DOTALL)
 _STRING = re.compile(r" *'((?:[^']|'')*+)'")
-_INTEGER = re.compile(r"[+-]?[0-9]+")
 _NUMBER = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[DEde][+-]?[0-9]+)?")
 _FIELD_FORMAT = re.compile(r" *([0-9]*)([LXBIJKAEDCMPQ])")
 
@@ -33,8 +35,9 @@ class FitsError(ValueError):
         self.verdict = verdict
 
 
+@functools.lru_cache(maxsize=4096)
 def parse_value(field: str) -> tuple[str, str | None, float | None]:
-    """Kind, text and number of the value that follows a card's '= '."""
+    """Kind, text and number of the value that follows a card's '= '. Most recur in every file."""
     if quoted := _STRING.match(field):
         return "string", quoted[1].replace("''", "'").rstrip(" "), None
     text = field.partition("/")[0].strip(" ")
@@ -57,20 +60,20 @@ class Header(dict):
         return number if number is not None and math.isfinite(number) else default
 
     def integer(self, keyword: str, default: int | None = None) -> int | None:
-        text = self.get(keyword, "").partition("/")[0].strip(" ")
-        return int(text) if _INTEGER.fullmatch(text) else default
+        kind, text, _ = parse_value(self.get(keyword, ""))
+        return int(text) if kind == "number" and text.lstrip("+-").isdigit() else default
 
     def int32(self, keyword: str) -> int | None:
         value = self.integer(keyword)
         return value if value is not None and -(2**31) <= value < 2**31 else None
 
 
-def value_cards(cards: list[str]) -> list[tuple[int, str, str]]:
+def value_cards(cards: str) -> list[tuple[int, str, str]]:
     """Position, keyword and value field of the cards that hold a value."""
     return [
-        (position, keyword, card[10:])
-        for position, card in enumerate(cards)
-        if card[8:10] == "= " and (keyword := card[:8].rstrip(" ")) not in _COMMENTARY
+        (position, keyword, field)
+        for position, (name, field) in enumerate(_CARD.findall(cards))
+        if (keyword := name.rstrip(" ")) not in _COMMENTARY
     ]
 
 
@@ -80,7 +83,7 @@ class Unit:
 
     content: bytes
     index: int
-    cards: list[str]
+    cards: str
     header: Header
     primary: Header
     axes: list[int]
@@ -99,10 +102,10 @@ class Unit:
         text = self.header.text(keyword)
         if text and text.endswith("&"):
             first = next(at for at, name, _ in value_cards(self.cards) if name == keyword)
-            for card in self.cards[first + 1 :]:
-                if not (text.endswith("&") and card.startswith("CONTINUE")):
-                    break
-                text = text[:-1] + (parse_value(card[10:])[1] or "")
+            at = (first + 1) * CARD_BYTES
+            while text.endswith("&") and self.cards.startswith("CONTINUE", at):
+                text = text[:-1] + (parse_value(self.cards[at + 10 : at + CARD_BYTES])[1] or "")
+                at += CARD_BYTES
         return text
 
     def pixels(self, rows: slice = slice(None), columns: slice = slice(None)) -> np.ndarray:
@@ -137,10 +140,10 @@ class Unit:
         raise FitsError("no_column", f"the table has no scalar numeric column {name}")
 
     def _physical(self, stored: np.ndarray, zero: str, scale: str, blank: str) -> np.ndarray:
-        with np.errstate(invalid="ignore", over="ignore"):
-            values = stored.astype(np.float64)
-            values *= self.header.number(scale, 1.0)
-            values += self.header.number(zero, 0.0)
+        values = stored.astype(np.float64)
+        if (factor := self.header.number(scale, 1.0)) != 1:
+            values *= factor
+        values += self.header.number(zero, 0.0)
         if stored.dtype.kind == "f":
             values[np.isinf(values)] = np.nan
         elif (marker := self.header.integer(blank)) is not None:
@@ -148,15 +151,14 @@ class Unit:
         return values
 
 
-def _read_cards(content: bytes, start: int) -> tuple[list[str], int]:
+def _read_cards(content: bytes, start: int) -> tuple[str, int]:
     """The cards before END of the header at `start`, and the offset at which its data begin."""
-    cards = []
+    blocks = []
     for block_start in range(start, len(content), BLOCK_BYTES):
-        block = content[block_start : block_start + BLOCK_BYTES].decode("latin-1")
-        for at in range(0, len(block) - CARD_BYTES + 1, CARD_BYTES):
-            if block.startswith("END     ", at):
-                return cards, block_start + BLOCK_BYTES
-            cards.append(block[at : at + CARD_BYTES])
+        block = content[block_start : block_start + BLOCK_BYTES]
+        if last := _UP_TO_END.match(block):
+            return b"".join([*blocks, last[1]]).decode("latin-1"), block_start + BLOCK_BYTES
+        blocks.append(block)
     raise FitsError("bad_header", f"the header at byte {start} has no END card")
 
 

@@ -7,10 +7,9 @@ without a shuffle of their bytes. A file's *frame* is its first two-dimensional
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from starstreak.functions.arrays import array_sum
-from starstreak.functions.sql import let, struct_of, with_fields
 from starstreak.sources.archive import map_files
 from starstreak.sources.fits_decoding import (
     FitsError,
@@ -33,6 +32,11 @@ NUMBER_KEYWORDS = {
 }
 TEXT_KEYWORDS = {"disperser": "DISPERSR", "object_name": "OBJECT"}
 
+_PIXEL_ROW_FIGURES = {
+    **dict.fromkeys(["hdu", "y", "n_pixels", "n_defined"], "int"),
+    **dict.fromkeys(["adu_min", "adu_max", "adu_sum", "x_moment"], "double"),
+}
+
 
 @dataclass(frozen=True)
 class FrameReader:
@@ -164,27 +168,42 @@ def read_headers(files: DataFrame, with_cards: bool = True) -> DataFrame:
     return _unit_rows(files, describe, f"{fields}, cards map<string, string>" if with_cards else fields)
 
 
-def read_pixel_rows(files: DataFrame) -> DataFrame:
-    """One row per pixel row `y` of every image HDU; `adu` is in x order, null where undefined."""
+def _pixel_rows(image: Unit) -> dict[str, np.ndarray]:
+    adu = image.pixels()
+    height, width = adu.shape
+    defined = ~np.isnan(adu)
+    n_defined = defined.sum(axis=1)
+    summable = np.where(defined | (n_defined == 0)[:, None], adu, 0)
+    return {
+        "hdu": np.full(height, image.index),
+        "y": np.arange(height),
+        "n_pixels": np.full(height, width),
+        "n_defined": n_defined,
+        "adu_min": np.fmin.reduce(adu, axis=1),
+        "adu_max": np.fmax.reduce(adu, axis=1),
+        "adu_sum": summable.sum(axis=1),
+        "x_moment": (summable * np.arange(width)).sum(axis=1),
+        "adu": adu,
+    }
+
+
+def read_pixel_rows(files: DataFrame, with_adu: bool = True) -> DataFrame:
+    """One row per pixel row `y` of every image HDU; `adu` is in x order, null where undefined.
+
+    A row also has the count, range, sum and first moment in x of its defined pixels. Where these
+    are enough, leaving `adu` out keeps the pixels from ever leaving the decoder.
+    """
+    types = _PIXEL_ROW_FIGURES | ({"adu": "array<double>"} if with_adu else {})
 
-    def describe(unit):
-        return [(unit.index, y, adu) for y, adu in enumerate(unit.pixels() if unit.is_image else [])]
-
-    return _unit_rows(files, describe, "hdu int, y int, adu array<double>")
-
-
-def describe_pixel_rows(pixel_rows: DataFrame) -> DataFrame:
-    """Replace each row's `adu` by counts, range, sum and first moment of its defined pixels."""
-    moments = "transform(adu, (value, x) -> x * coalesce(value, 0D))"
-    figures = let(
-        defined="filter(adu, value -> value IS NOT NULL)",
-        result=struct_of(
-            n_pixels="size(adu)",
-            n_defined="size(defined)",
-            adu_min="array_min(defined)",
-            adu_max="array_max(defined)",
-            adu_sum=f"IF(size(defined) > 0, {array_sum('defined')}, NULL)",
-            x_moment=f"IF(size(defined) > 0, {array_sum(moments)}, NULL)",
-        ),
-    )
-    return with_fields(pixel_rows, figures).drop("adu")
+    def read(content):
+        try:
+            images = [_pixel_rows(unit) for unit in read_units(content) if unit.is_image]
+        except FitsError:
+            return None
+        if len(images) < 2:
+            return images[0] if images else None
+        figures = {name: np.concatenate([rows[name] for rows in images]) for name in _PIXEL_ROW_FIGURES}
+        return {**figures, "adu": [row for rows in images for row in rows["adu"]]}
+
+    decoded = map_files(files, read, ", ".join(f"{name} array<{types[name]}>" for name in types))
+    return decoded.selectExpr("path", f"inline(arrays_zip({', '.join(types)}))")

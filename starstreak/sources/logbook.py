@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starstreak.filesystem import escape_glob
 from starstreak.functions.cells import decimal_cell, flag_cell, integer_cell, text_cell, time_cell
 from starstreak.functions.sql import named
+from starstreak.scratch import pin
 
 CELL_TYPES = {
     "tag": text_cell,
@@ -35,12 +36,13 @@ _LINES_PER_FILE = 2**33
 def _number_lines(records: DataFrame) -> DataFrame:
     """Number records in the order of writing: by file name, then by position in the file.
 
-    A CSV file with quoted line breaks is never split, so row ids rise within it.
+    A CSV file with quoted line breaks is never split, so row ids rise within it. The result is
+    pinned, so that every later reader sees the same numbers.
     """
     names = sorted({uri.rpartition("/")[2] for uri in records.inputFiles()})
     file_rank = F.array_position(F.lit(names), F.col("_metadata.file_name")) - 1
     position = F.monotonically_increasing_id() % _LINES_PER_FILE + 1
-    return records.withColumn("line_no", file_rank * _LINES_PER_FILE + position)
+    return pin(records.withColumn("line_no", file_rank * _LINES_PER_FILE + position))
 
 
 def read_logbook_csv(

@@ -5,7 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starstreak.functions.outcomes import STATUS_COUNTS, is_skipped
 from starstreak.functions.sql import named
-from starstreak.operators.stars import locate_stars, plan_work
+from starstreak.operators.stars import locate_stars
+from starstreak.settings import DEFAULT_SETTINGS, ExtractionSettings
 from starstreak.streaming.live_table import LiveTable
 
 
@@ -18,10 +19,10 @@ class NightlyReport(LiveTable):
     keys = ("night",)
 
     def start(
-        self, arrivals: DataFrame, entries: DataFrame, targets: DataFrame, interval: str | None = None
+        self, work: DataFrame, settings: ExtractionSettings = DEFAULT_SETTINGS, interval: str | None = None
     ) -> StreamingQuery:
-        """Count a stream of files against a fixed logbook and catalogue."""
-        outcomes = locate_stars(plan_work(arrivals, entries, targets), keep=["modified_at"])
+        """Follow the work list that `plan_work` makes of arriving files and a fixed logbook."""
+        outcomes = locate_stars(work, settings, keep=["modified_at"])
         counts = named(
             found="count(*)",
             skipped=f"count_if({is_skipped('status')})",

@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from starstreak.session import build_session
@@ -38,3 +39,12 @@ def data_root() -> Path:
 def folder(data_root) -> str:
     """The sample tables that queries are checked on; TEST_TABLES picks another set."""
     return str(data_root / os.environ.get("TEST_TABLES", "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def empty_folder(data_root, tmp_path_factory) -> str:
+    """The sample tables without any rows."""
+    empty = tmp_path_factory.mktemp("empty")
+    for table in (data_root / "sf0.001").glob("*.parquet"):
+        pq.write_table(pq.read_schema(table).empty_table(), empty / table.name)
+    return str(empty)

@@ -1 +1 @@
-"""Fixtures, builders and slow but plain second implementations for the tests."""
+"""Builders of small inputs, and slow but plain second implementations for the tests."""
