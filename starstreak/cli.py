@@ -31,12 +31,18 @@ from starstreak.streaming.work_queue import WorkQueue
 _SHOWN_ROWS = 1000
 
 
-def _logbook_options(args: Namespace) -> dict:
-    return {"columns": dict(args.column), "reject": args.reject}
+def _run_inputs(args: Namespace) -> dict:
+    return {
+        "root": args.archive,
+        "logbook_csv": args.logbook,
+        "output_folder": args.output,
+        "columns": dict(args.column),
+        "reject": args.reject,
+    }
 
 
 def _reduction(tables: Tables, args: Namespace) -> Reduction:
-    return Reduction.from_csv(args.logbook, tables, **_logbook_options(args))
+    return Reduction.from_csv(args.logbook, tables, dict(args.column), reject=args.reject)
 
 
 def _show(rows: DataFrame) -> None:
@@ -45,7 +51,8 @@ def _show(rows: DataFrame) -> None:
 
 def list_files(tables: Tables, args: Namespace) -> None:
     """List an archive's image files without opening them, as the table `manifest`."""
-    save_table(list_archive(tables.spark, args.archive, args.layout, args.select), args.output, "manifest")
+    files = list_archive(tables.spark, args.archive, args.layout, args.select)
+    save_table(files, args.output, "manifest")
 
 
 def load_logbook(tables: Tables, args: Namespace) -> None:
@@ -56,12 +63,13 @@ def load_logbook(tables: Tables, args: Namespace) -> None:
 
 def load_calibration(tables: Tables, args: Namespace) -> None:
     """Read a delivery of reference spectra as the table `points`, and list its unsound files."""
-    save_table(intake.load_calibration_folder(tables.spark, args.inbox, args.output), args.output, "points")
+    points = intake.load_calibration_folder(tables.spark, args.inbox, args.output)
+    save_table(points, args.output, "points")
 
 
 def extract(tables: Tables, args: Namespace) -> None:
     """Extract a whole archive, or the selected files, in place of any earlier output."""
-    run_archive(tables, args.archive, args.logbook, args.output, args.layout, args.select, **_logbook_options(args))
+    run_archive(tables, layout=args.layout, selectors=args.select, **_run_inputs(args))
 
 
 def extract_nights(tables: Tables, args: Namespace) -> None:
@@ -75,7 +83,7 @@ def extract_nights(tables: Tables, args: Namespace) -> None:
 
 def extract_fits(tables: Tables, args: Namespace) -> None:
     """Extract each usable image into a FITS file of its own, and list the files that failed."""
-    exported = extract_to_fits(tables, args.archive, args.logbook, args.output, **_logbook_options(args))
+    exported = extract_to_fits(tables, **_run_inputs(args))
     _show(exported.selectExpr("count(*) AS attempted", "count(output_file) AS written"))
     if n_left := leftover_files(exported, args.output).count():
         print(f"files left from runs on other input: {n_left}")
@@ -83,40 +91,42 @@ def extract_fits(tables: Tables, args: Namespace) -> None:
 
 def resume(tables: Tables, args: Namespace) -> None:
     """Finish a stopped run: extract only the files that the output doesn't record."""
-    output = RunOutput(tables.spark, args.output)
-    recovery.resume_run(list_archive(tables.spark, args.archive), _reduction(tables, args), output)
+    files, output = list_archive(tables.spark, args.archive), RunOutput(tables.spark, args.output)
+    recovery.resume_run(files, _reduction(tables, args), output)
     print_report(output)
 
 
 def retry(tables: Tables, args: Namespace) -> None:
     """Extract the files whose target wasn't found again, now accepting catalogue aliases."""
-    output = RunOutput(tables.spark, args.output)
-    recovery.retry_with_aliases(list_archive(tables.spark, args.archive), _reduction(tables, args), output)
+    files, output = list_archive(tables.spark, args.archive), RunOutput(tables.spark, args.output)
+    recovery.retry_with_aliases(files, _reduction(tables, args), output)
     print_report(output)
 
 
 def reprocess(tables: Tables, args: Namespace) -> None:
     """Apply the table `logbook_revisions` and extract the nights that it affects again."""
     files, output = list_archive(tables.spark, args.archive), RunOutput(tables.spark, args.output)
-    _show(recovery.reprocess_corrected(files, _reduction(tables, args), tables.logbook_revisions, output))
+    sheets = tables.logbook_revisions
+    _show(recovery.reprocess_corrected(files, _reduction(tables, args), sheets, output))
     print_report(output)
 
 
 def measure_atmosphere(tables: Tables, args: Namespace) -> None:
     """Extract an archive and fit each night's transmission curve."""
-    files = list_archive(tables.spark, args.archive)
-    _show(science.measure_atmosphere(files, _reduction(tables, args), tables.calibration, args.output))
+    files, reduction = list_archive(tables.spark, args.archive), _reduction(tables, args)
+    _show(science.measure_atmosphere(files, reduction, tables.calibration, args.output))
 
 
 def compare_dispersers(tables: Tables, args: Namespace) -> None:
     """Extract an archive and rank the dispersers by throughput."""
-    files = list_archive(tables.spark, args.archive)
-    _show(science.compare_dispersers(files, _reduction(tables, args), tables.calibration, args.output))
+    files, reduction = list_archive(tables.spark, args.archive), _reduction(tables, args)
+    _show(science.compare_dispersers(files, reduction, tables.calibration, args.output))
 
 
 def ingest(tables: Tables, args: Namespace) -> None:
     """Extract the files that have arrived in a growing archive since the last time."""
-    arrivals, output = watch_archive(tables.spark, args.archive), RunOutput(tables.spark, args.output)
+    arrivals = watch_archive(tables.spark, args.archive)
+    output = RunOutput(tables.spark, args.output)
     start_ingest(arrivals, _reduction(tables, args), output, args.interval).awaitTermination()
     print_report(output)
 
@@ -131,7 +141,8 @@ def watch_queue(tables: Tables, args: Namespace) -> None:
     """Keep a work queue current as images arrive in the archive and logbook lines in the inbox."""
     arrivals = watch_archive(tables.spark, args.archive)
     lines = watch_table(tables.spark, args.inbox, schemas.LOGBOOK_LINES)
-    WorkQueue(tables.spark, args.output).start(arrivals, lines, args.reject, args.interval).awaitTermination()
+    queue = WorkQueue(tables.spark, args.output)
+    queue.start(arrivals, lines, args.reject, args.interval).awaitTermination()
 
 
 def watch_errors(tables: Tables, args: Namespace) -> None:
@@ -160,10 +171,17 @@ _OPTIONS = {
     "--output": {"required": True, "help": "folder for all results, on shared storage"},
     "--archive": {"required": True, "help": "folder of the FITS images"},
     "--logbook": {"required": True, "help": "the observers' CSV file, or a folder of them"},
-    "--tables": {"required": True, "help": "folder of targets.parquet, dispersers.parquet and so on"},
+    "--tables": {
+        "required": True,
+        "help": "folder of targets.parquet, dispersers.parquet and so on",
+    },
     "--inbox": {"required": True, "help": "folder that files are delivered to"},
     "--layout": {"choices": LAYOUTS, "default": "nightly", "help": "how the files are found"},
-    "--select": {"nargs": "+", "default": [], "help": "files, folders or patterns, for the glob layout"},
+    "--select": {
+        "nargs": "+",
+        "default": [],
+        "help": "files, folders or patterns, for the glob layout",
+    },
     "--night": {"nargs": "+", "help": "names of night folders"},
     "--column": {
         "nargs": 2,
@@ -204,7 +222,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
     parser = argparse.ArgumentParser(prog="starstreak", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job, options in _COMMANDS.items():
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        command = commands.add_parser(
+            job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__
+        )
         command.set_defaults(job=job, tables=None)
         for option in (*options, "--output", "--log-level"):
             command.add_argument(option, **_OPTIONS[option])

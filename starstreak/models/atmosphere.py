@@ -15,10 +15,11 @@ the fit are weighted down, so that a spike doesn't pull it.
 
 import numpy as np
 import pyarrow as pa
+from numpy.polynomial.polynomial import polyfit
 from pyspark.sql import DataFrame
 
 from starstreak.functions.paths import tag_of
-from starstreak.functions.sql import named
+from starstreak.functions.sql import named, struct_of
 from starstreak.operators.batches import map_batches, matrix, numbers
 from starstreak.operators.dispersers import measure_throughput
 from starstreak.operators.extinction import AEROSOL_EXPONENT, BIN_NM, PIVOT_NM
@@ -76,7 +77,8 @@ def _terms(wavelength_nm: np.ndarray, airmass: np.ndarray) -> np.ndarray:
 
 def _fit_batch(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     wavelengths, airmass = matrix(batch["wavelengths"]), numbers(batch["airmass"])[:, None]
-    losses = matrix(batch["losses"]) - airmass * rayleigh_depth(wavelengths, numbers(batch["pressure_hpa"])[:, None])
+    scattering = rayleigh_depth(wavelengths, numbers(batch["pressure_hpa"])[:, None])
+    losses = matrix(batch["losses"]) - airmass * scattering
     precision = np.nan_to_num(1 / np.hypot(matrix(batch["errors"]), _MODEL_ERROR))
     prior_mean, prior_sigma = np.array(list(_PRIORS.values())).T
     terms = np.nan_to_num(_terms(wavelengths, airmass))
@@ -93,7 +95,8 @@ def _fit_batch(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     freedom = np.where(n_samples > len(_PRIORS), n_samples - len(_PRIORS), np.nan)
     reduced_chi2 = (trust * misses**2).sum(axis=1) / freedom
     values = np.where(freedom[:, None] > 0, prior_mean + prior_sigma * solution[..., 0], np.nan)
-    errors = prior_sigma * np.sqrt(covariance.diagonal(axis1=1, axis2=2) * np.maximum(reduced_chi2, 1)[:, None])
+    variances = covariance.diagonal(axis1=1, axis2=2) * np.maximum(reduced_chi2, 1)[:, None]
+    errors = prior_sigma * np.sqrt(variances)
     return {
         **dict(zip(_PRIORS, values.T, strict=True)),
         **{f"{name}_err": error for name, error in zip(_PRIORS, errors.T, strict=True)},
@@ -109,45 +112,59 @@ def _smooth_responses(calibrated: DataFrame) -> DataFrame:
 
     def fit_parabola(bins: list[dict]) -> dict:
         microns, log_throughput, n = np.array([list(row.values()) for row in bins]).T
-        return {"response": np.polynomial.polynomial.polyfit(microns, log_throughput, 2, w=np.sqrt(n))}
+        return {"response": polyfit(microns, log_throughput, 2, w=np.sqrt(n))}
 
     measured = measure_throughput(calibrated).where("throughput BETWEEN 1e-6 AND 1e6 AND n >= 20")
-    point = f"struct((bin_nm + {BIN_NM / 2}D) / 1000 AS microns, ln(throughput) AS log_throughput, n)"
-    curves = measured.groupBy("disperser").agg(*named(bins=f"sort_array(collect_list({point}))"))
-    return map_records(curves.where("size(bins) >= 10"), fit_parabola, "response array<double>", ["bins"], ["disperser"])
+    point = f"struct((bin_nm + {BIN_NM / 2}D) / 1000, ln(throughput), n)"
+    curves = (
+        measured.groupBy("disperser")
+        .agg(*named(bins=f"sort_array(collect_list({point}))"))
+        .where("size(bins) >= 10")
+    )
+    return map_records(curves, fit_parabola, "response array<double>", ["bins"], ["disperser"])
 
 
 def _gather_losses(calibrated: DataFrame, dispersers: DataFrame) -> DataFrame:
     """One row per spectrum, with its `status` and, if it can be fitted, its usable samples."""
-    sample = "struct(lambda_nm, ln(flux / ref_flux) AS log_ratio, coalesce(flux_err / flux, 0D) AS error)"
-    spectra = calibrated.groupBy("path").agg(
-        *named(
-            **{name: f"min({name})" for name in ("night", "target", "disperser", "airmass")},
-            usable=f"sort_array(collect_list({sample}) FILTER (WHERE flux > 0 AND ref_flux > 0 AND lambda_nm > 0))",
-        )
+    sample = struct_of(
+        nm="lambda_nm", log_ratio="ln(flux / ref_flux)", error="coalesce(flux_err / flux, 0D)"
     )
+    usable = f"collect_list({sample}) FILTER (WHERE flux > 0 AND ref_flux > 0 AND lambda_nm > 0)"
+    facts = {name: f"min({name})" for name in ("night", "target", "disperser", "airmass")}
+    spectra = calibrated.groupBy("path").agg(*named(**facts, usable=f"sort_array({usable})"))
     responses = as_lookup(pin(_smooth_responses(calibrated)))
-    judged = with_nominal_throughput(spectra, dispersers).join(responses, "disperser", "left").selectExpr(
+    known = with_nominal_throughput(spectra, dispersers).join(responses, "disperser", "left")
+    judged = known.selectExpr(
         "*",
         f"""CASE WHEN size(usable) < {_MIN_SAMPLES} THEN 'too_few_samples'
                  WHEN NOT coalesce(airmass > 0, false) THEN 'no_airmass'
                  WHEN response IS NULL AND nominal IS NULL THEN 'no_response'
                  ELSE 'fitted' END AS status""",
     )
-    log_response = """coalesce(response[0] + response[1] * item.lambda_nm / 1e3
-                               + response[2] * item.lambda_nm * item.lambda_nm / 1e6, ln(nominal))"""
+    parabola = "response[0] + (response[1] + response[2] * item.nm / 1000) * item.nm / 1000"
+    loss = f"coalesce({parabola}, ln(nominal)) - item.log_ratio"
     fitted = "IF(status = 'fitted', usable, NULL)"
     return judged.selectExpr(
         *("path", "night", "target", "airmass", "status"),
+        f"{tag_of('path')} AS tag",
         "size(usable) AS n_samples",
-        f"{fitted}.lambda_nm AS wavelengths",
-        f"transform({fitted}, item -> {log_response} - item.log_ratio) AS losses",
+        f"{fitted}.nm AS wavelengths",
+        f"transform({fitted}, item -> {loss}) AS losses",
         f"{fitted}.error AS errors",
     )
 
 
+def _water_mm(band_depth: str) -> str:
+    """SQL for the zenith column of water that gives a band this deep; null if it isn't seen."""
+    slant = f"pow(({band_depth}) / {_WATER_DEPTH_AT_1_MM}D, 1 / {_WATER_GROWTH}D)"
+    return f"IF(sees_water, {slant} / airmass, NULL)"
+
+
 def fit_atmospheres(
-    calibrated: DataFrame, dispersers: DataFrame, entries: DataFrame, site_pressure_hpa: float = 780.0
+    calibrated: DataFrame,
+    dispersers: DataFrame,
+    entries: DataFrame,
+    site_pressure_hpa: float = 780.0,
 ) -> DataFrame:
     """One row per spectrum: its water column, ozone, aerosols and cloud, each with its error.
 
@@ -157,7 +174,7 @@ def fit_atmospheres(
     values are null where `status` isn't `fitted`, and water is null if its band isn't covered.
     """
     pressures = entries.where("pressure BETWEEN 300 AND 1100").select("tag", "pressure")
-    spectra = _gather_losses(pin_columnar(calibrated), dispersers).selectExpr("*", f"{tag_of('path')} AS tag")
+    spectra = _gather_losses(pin_columnar(calibrated), dispersers)
     centre, sigma = _WATER_BAND
     logged = spectra.join(pressures, "tag", "left").selectExpr(
         "*",
@@ -165,17 +182,19 @@ def fit_atmospheres(
         f"exists(wavelengths, nm -> abs(nm - {centre}D) <= {sigma}D) AS sees_water",
     )
     facts = ["path", "night", "target", "airmass", "pressure_hpa", "status", "n_samples"]
-    schema = ", ".join([*(f"{name} double, {name}_err double" for name in _PRIORS), "reduced_chi2 double"])
-    inputs = ["wavelengths", "losses", "errors"]
-    fits = map_batches(logged, _fit_batch, schema, inputs, [*facts, "sees_water"], "200 * n_samples")
-
-    def water_mm(depth: str) -> str:
-        slant = f"pow(greatest({depth}, 0D) / {_WATER_DEPTH_AT_1_MM}D, 1 / {_WATER_GROWTH}D)"
-        return f"IF(sees_water, {slant} / airmass, NULL)"
-
+    figures = [*(name + part for name in _PRIORS for part in ("", "_err")), "reduced_chi2"]
+    fits = map_batches(
+        logged,
+        _fit_batch,
+        ", ".join(f"{name} double" for name in figures),
+        inputs=["wavelengths", "losses", "errors"],
+        keep=[*facts, "sees_water"],
+        row_bytes="200 * n_samples",
+    )
+    depth = "greatest(water_depth, 0D)"
     return fits.selectExpr(
         *facts,
-        f"{water_mm('water_depth')} AS water_mm",
-        f"{water_mm('greatest(water_depth, 0D) + water_depth_err')} - {water_mm('water_depth')} AS water_mm_err",
-        *("ozone_du", "ozone_du_err", "aerosol", "aerosol_err", "cloud", "cloud_err", "reduced_chi2"),
+        f"{_water_mm(depth)} AS water_mm",
+        f"{_water_mm(f'{depth} + water_depth_err')} - {_water_mm(depth)} AS water_mm_err",
+        *(name for name in figures if "_depth" not in name),
     )

@@ -57,7 +57,9 @@ def _streak_sigma(parameters: np.ndarray, along: np.ndarray) -> np.ndarray:
     return np.exp(parameters[:, 2:] @ np.stack([np.ones_like(along), along, along**2]))
 
 
-def _fit_streak(band: np.ndarray, gain: np.ndarray, start: np.ndarray, along: np.ndarray) -> LightFit:
+def _fit_streak(
+    band: np.ndarray, gain: np.ndarray, start: np.ndarray, along: np.ndarray
+) -> LightFit:
     """A Gaussian across each column; `along` runs from -1 to 1 over the columns."""
     y = np.arange(band.shape[2]) - band.shape[2] // 2
     t = along[:, None]
@@ -99,7 +101,8 @@ def _order_sums(total: np.ndarray, error: np.ndarray, overlap: np.ndarray) -> di
 
 def _fit_images(batch: pa.RecordBatch, settings: ExtractionSettings) -> dict:
     cx, cy, gain, exptime, saturate, intercept, slope = (
-        numbers(batch[name]) for name in ("cx", "cy", "gain", "exptime", "saturate", "intercept", "slope")
+        numbers(batch[name])
+        for name in ("cx", "cy", "gain", "exptime", "saturate", "intercept", "slope")
     )
     box, band = (matrix(batch[name]) for name in ("box", "band"))
     for pixels in (box, band):
@@ -108,19 +111,28 @@ def _fit_images(batch: pa.RecordBatch, settings: ExtractionSettings) -> dict:
     assumed_gain = np.where(gain > 0, gain, 1.0)
     star = _fit_star(box, assumed_gain, np.column_stack([cx, cy]) - origin, settings.box_radius)
 
-    middle, half_length = (settings.d_min + settings.d_max) / 2, (settings.d_max - settings.d_min) / 2
+    half_length = (settings.d_max - settings.d_min) / 2
+    middle = settings.d_min + half_length
     start = np.zeros((len(batch), len(_STREAK_LEEWAY)))
     start[:, :3] = np.column_stack(
-        [intercept + slope * middle - origin[:, 1], slope * half_length, star.parameters[:, 2].clip(-0.7, 1.2)]
+        [
+            intercept + slope * middle - origin[:, 1],
+            slope * half_length,
+            star.parameters[:, 2].clip(-0.7, 1.2),
+        ]
     )
     along = np.linspace(-1, 1, settings.n_samples)
-    streak = _fit_streak(band.reshape(len(batch), settings.n_samples, -1), assumed_gain, start, along)
+    streak = _fit_streak(
+        band.reshape(len(batch), settings.n_samples, -1), assumed_gain, start, along
+    )
 
     per_second = 1 / np.where(exptime > 0, exptime, np.nan)[:, None]
     total = streak.light * per_second
     error = streak.light_err * per_second * np.where(gain > 0, 1, np.nan)[:, None]
     wavelengths = matrix(batch["lambda_nm"])
-    overlap = np.stack([_second_order(*spectrum) for spectrum in zip(wavelengths, total, strict=True)])
+    overlap = np.stack(
+        [_second_order(*spectrum) for spectrum in zip(wavelengths, total, strict=True)]
+    )
     star_x, star_y = (origin + star.parameters[:, :2]).T
     return {
         "star_x": star_x,
@@ -137,7 +149,7 @@ def _fit_images(batch: pa.RecordBatch, settings: ExtractionSettings) -> dict:
 
 
 def _window(first_dx: int, last_dx: int, half_height: int) -> str:
-    """SQL for the pixels around the star as one flat array, column by column, null off the frame."""
+    """SQL for pixels near the star as one flat array, column by column; null off the frame."""
     pixels = f"transform(sequence({-half_height}, {half_height}), dy -> get(pixels, star_row + dy))"
     column = let(pixels=column_at("star_x + dx"), result=pixels)
     return let(
@@ -147,7 +159,9 @@ def _window(first_dx: int, last_dx: int, half_height: int) -> str:
     )
 
 
-def _fit_exposures(work: DataFrame, dispersers: DataFrame, settings: ExtractionSettings) -> DataFrame:
+def _fit_exposures(
+    work: DataFrame, dispersers: DataFrame, settings: ExtractionSettings
+) -> DataFrame:
     radius = settings.box_radius
     readers = [
         patch_reader(2 * radius, 2 * radius + settings.d_max, 2 * radius + settings.sky_outer),
@@ -165,7 +179,12 @@ def _fit_exposures(work: DataFrame, dispersers: DataFrame, settings: ExtractionS
     )
     keep = ["path", "night", "target", "disperser", "last_d", "lambda_nm"]
     return map_batches(
-        windows, lambda batch: _fit_images(batch, settings), _FIT_SCHEMA, windows.columns, keep, "400 * size(band)"
+        windows,
+        lambda batch: _fit_images(batch, settings),
+        _FIT_SCHEMA,
+        windows.columns,
+        keep,
+        "400 * size(band)",
     )
 
 
@@ -180,10 +199,14 @@ def extract_by_model(
     fits = pin(_fit_exposures(work, dispersers, settings))
     ratio = clamp("try_divide(sum(order_evidence), sum(order_information))", "0D", "1D")
     ratios = fits.groupBy("disperser").agg(*named(order_ratio=ratio))
-    columns = fits.join(as_lookup(ratios), "disperser", "left").selectExpr(
-        *("path", "night", "target", "disperser", "last_d", "star_x", "star_y", "star_flux", "reduced_chi2"),
-        "coalesce(order_ratio, 0D) AS order_ratio",
-        "posexplode(arrays_zip(lambda_nm, total, total_err, overlap, sky, fwhm)) AS (place, fit)",
+    columns = (
+        fits.join(as_lookup(ratios), "disperser", "left")
+        .fillna({"order_ratio": 0.0})
+        .selectExpr(
+            "*",
+            "posexplode(arrays_zip(lambda_nm, total, total_err, overlap, sky, fwhm))"
+            " AS (place, fit)",
+        )
     )
     return columns.where(f"{settings.d_min} + place <= last_d").selectExpr(
         "path",

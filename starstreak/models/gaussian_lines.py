@@ -22,7 +22,9 @@ _MAX_STEPS = 60
 _NUDGE = 1e-6
 
 
-def _residuals(offsets: np.ndarray, depths: np.ndarray, shape: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _residuals(
+    offsets: np.ndarray, depths: np.ndarray, shape: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Residuals and best amplitude for a (centre, sigma). Samples run along the first axis."""
     bell = np.exp(-0.5 * ((offsets - shape[..., 0]) / shape[..., 1]) ** 2)
     power = np.maximum((bell * bell).sum(axis=0), np.finfo(float).tiny)
@@ -36,17 +38,23 @@ def _best_on_grid(offsets: np.ndarray, depths: np.ndarray, sigmas: np.ndarray) -
     return grid[(residuals**2).sum(axis=0).argmin(axis=1)]
 
 
-def _damped_step(offsets, depths, shape, residuals, damping) -> np.ndarray:
+def _damped_step(
+    offsets: np.ndarray,
+    depths: np.ndarray,
+    shape: np.ndarray,
+    residuals: np.ndarray,
+    damping: np.ndarray,
+) -> np.ndarray:
     """The next trial. A parameter that presses against its bound is held there."""
-    slopes = np.stack(
-        [(_residuals(offsets, depths, shape + nudge)[0] - residuals) / _NUDGE for nudge in _NUDGE * np.eye(2)],
-        axis=-1,
-    )
+    nudged = shape[:, None] + _NUDGE * np.eye(2)
+    nudged_residuals, _ = _residuals(offsets[..., None], depths[..., None], nudged)
+    slopes = (nudged_residuals - residuals[..., None]) / _NUDGE
     downhill = -np.einsum("sfp,sf->fp", slopes, residuals)
     free = ~((shape <= _LOW) & (downhill < 0) | (shape >= _HIGH) & (downhill > 0))
     curvature = np.einsum("sfp,sfq->fpq", slopes * free, slopes * free)
     stiffness = damping * np.trace(curvature, axis1=1, axis2=2) + 1e-30
-    step = np.linalg.solve(curvature + stiffness[:, None, None] * np.eye(2), (downhill * free)[..., None])
+    curvature += stiffness[:, None, None] * np.eye(2)
+    step = np.linalg.solve(curvature, (downhill * free)[..., None])
     return np.clip(shape + step[..., 0], _LOW, _HIGH)
 
 
@@ -60,7 +68,8 @@ def _polish(offsets: np.ndarray, depths: np.ndarray, shape: np.ndarray) -> np.nd
         trial_residuals, _ = _residuals(*samples, trial)
         better = (trial_residuals**2).sum(axis=0) < (residuals[:, moving] ** 2).sum(axis=0)
         settled = np.abs(trial - shape[moving]).max(axis=1) < 1e-5
-        shape[moving[better]], residuals[:, moving[better]] = trial[better], trial_residuals[:, better]
+        shape[moving[better]] = trial[better]
+        residuals[:, moving[better]] = trial_residuals[:, better]
         damping[moving] = np.maximum(damping[moving] * np.where(better, 0.2, 8), 1e-10)
         moving = moving[~settled]
         if not len(moving):
@@ -72,9 +81,8 @@ def _fit_batch(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     # Short cores are padded with samples so far away that model and depth are both zero.
     offsets = np.ascontiguousarray(np.nan_to_num(matrix(batch["offsets"]), nan=1e3).T)
     depths = np.ascontiguousarray(np.nan_to_num(matrix(batch["depths"])).T)
-    shapes = np.stack(
-        [_polish(offsets, depths, _best_on_grid(offsets, depths, sigmas)) for sigmas in _SIGMA_FAMILIES]
-    )
+    starts = [_best_on_grid(offsets, depths, sigmas) for sigmas in _SIGMA_FAMILIES]
+    shapes = np.stack([_polish(offsets, depths, start) for start in starts])
     residuals, amplitudes = _residuals(offsets[:, None], depths[:, None], shapes)
     misfits = (residuals**2).sum(axis=0)
     best = misfits.argmin(axis=0), np.arange(len(batch))

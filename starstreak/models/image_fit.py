@@ -22,7 +22,7 @@ _OUTLIER_DEVIATIONS = 4.0
 
 @dataclass(frozen=True)
 class LightFit:
-    """Fitted `parameters` and `reduced_chi2` per exposure; `light`, its error and `sky` per group."""
+    """`parameters` and `reduced_chi2` per exposure; `light`, its error and `sky` per group."""
 
     parameters: np.ndarray
     light: np.ndarray
@@ -53,6 +53,21 @@ class _GroupRegression:
         return slope, intercept, values - slope * self._shares - intercept
 
 
+def _gauss_newton_step(
+    slopes: np.ndarray,
+    weights: np.ndarray,
+    residuals: np.ndarray,
+    to_prior: np.ndarray,
+    leeway: np.ndarray,
+) -> np.ndarray:
+    n_exposures = len(weights)
+    jacobian = slopes.reshape(len(leeway), n_exposures, -1).swapaxes(0, 1)
+    weighted = jacobian * weights.reshape(n_exposures, 1, -1)
+    pull = weighted @ residuals.reshape(n_exposures, -1, 1) + (to_prior / leeway**2)[..., None]
+    step = np.linalg.solve(weighted @ jacobian.mT + np.diag(leeway**-2.0), pull)
+    return np.clip(step[..., 0], -leeway, leeway)
+
+
 def fit_light(
     adu: np.ndarray, gain: np.ndarray, profile: Profile, start: np.ndarray, leeway: np.ndarray
 ) -> LightFit:
@@ -71,12 +86,8 @@ def fit_light(
         light, sky, residuals = regression.fit(adu)
         if step == _STEPS:
             break
-        slopes = regression.fit(derivatives * light)[2].reshape(len(leeway), len(adu), -1).swapaxes(0, 1)
-        weighted = slopes * weights.reshape(len(adu), 1, -1)
-        pull = weighted @ residuals.reshape(len(adu), -1, 1) + ((start - parameters) / leeway**2)[..., None]
-        change = np.linalg.solve(weighted @ slopes.mT + np.diag(leeway**-2.0), pull)
-        parameters += np.clip(change[..., 0], -leeway, leeway)
-
+        *_, slopes = regression.fit(derivatives * light)
+        parameters += _gauss_newton_step(slopes, weights, residuals, start - parameters, leeway)
         variance = np.maximum(adu - residuals, 1) / gain
         allowed = _OUTLIER_DEVIATIONS**2 * (variance + (_PROFILE_ERROR * light * shares) ** 2)
         trust = 1 if step < 2 else allowed / np.maximum(residuals**2, allowed)

@@ -47,14 +47,20 @@ def _cell_sums(saved: DataFrame, band_nm: tuple[int, int]) -> DataFrame:
 
 def _list_unknowns(cells: DataFrame) -> pa.Table:
     """The kind, name and number of spectra of each disperser and night."""
-    involved = cells.selectExpr("stack(2, 'disperser', disperser, 'night', night) AS (kind, name)", "n")
-    unknowns = involved.groupBy("kind", "name").agg(*named(n="sum(n)")).limit(_MAX_UNKNOWNS + 1).toArrow()
+    involved = cells.selectExpr(
+        "stack(2, 'disperser', disperser, 'night', night) AS (kind, name)", "n"
+    )
+    unknowns = (
+        involved.groupBy("kind", "name").agg(*named(n="sum(n)")).limit(_MAX_UNKNOWNS + 1).toArrow()
+    )
     if len(unknowns) > _MAX_UNKNOWNS:
         raise ValueError(f"more than {_MAX_UNKNOWNS} dispersers and nights")
     return unknowns.sort_by([("kind", "ascending"), ("name", "ascending")])
 
 
-def _gradients(stars: DataFrame, slots: dict, trials: np.ndarray, data_weights: np.ndarray) -> np.ndarray:
+def _gradients(
+    stars: DataFrame, slots: dict, trials: np.ndarray, data_weights: np.ndarray
+) -> np.ndarray:
     """Half the gradient of the squared residuals at each column of `trials`, in one pass.
 
     A column's levels are multiplied by its `data_weights`. With 0 this gives the product of the
@@ -69,7 +75,9 @@ def _gradients(stars: DataFrame, slots: dict, trials: np.ndarray, data_weights:
                 [slots[kind, name] for name in cells.field(kind).to_pylist()]
                 for kind in ("disperser", "night")
             )
-            n, a, aa, y, ay = (numbers(cells.field(name))[:, None] for name in ("n", "a", "aa", "y", "ay"))
+            n, a, aa, y, ay = (
+                numbers(cells.field(name))[:, None] for name in ("n", "a", "aa", "y", "ay")
+            )
             residual = n * trials[dispersers] - a * trials[nights] - y * data_weights
             airmass_moment = a * trials[dispersers] - aa * trials[nights] - ay * data_weights
             mean_residual = residual.sum(axis=0) / n.sum()
@@ -101,7 +109,9 @@ def _solve(cells: DataFrame, unknowns: pa.Table, ridge: float, direct_limit: int
     size = len(unknowns)
     slots = {(row["kind"], row["name"]): slot for slot, row in enumerate(unknowns.to_pylist())}
     # However often a star is observed, it has at most one cell per disperser and night.
-    stars = cells.groupBy("target").agg(*named(cells="collect_list(struct(disperser, night, n, a, aa, y, ay))"))
+    stars = cells.groupBy("target").agg(
+        *named(cells="collect_list(struct(disperser, night, n, a, aa, y, ay))")
+    )
     if size <= direct_limit:
         probes = np.eye(size + 1)
         system = _gradients(stars, slots, probes[:size], probes[size])
@@ -116,7 +126,10 @@ def _solve(cells: DataFrame, unknowns: pa.Table, ridge: float, direct_limit: int
 
 
 def self_calibrate(
-    saved: DataFrame, band_nm: tuple[int, int] = (550, 650), ridge: float = 0.1, direct_limit: int = 1000
+    saved: DataFrame,
+    band_nm: tuple[int, int] = (550, 650),
+    ridge: float = 0.1,
+    direct_limit: int = 1000,
 ) -> DataFrame:
     """One row per target, disperser and night (`kind`, `name`): its `n` spectra and its `factor`.
 
@@ -128,7 +141,9 @@ def self_calibrate(
     values = pa.array(_solve(cells, unknowns, ridge, direct_limit))
     solved = saved.sparkSession.createDataFrame(unknowns.append_column("value", values))
     for kind in ("disperser", "night"):
-        terms = solved.where(f"kind = '{kind}'").selectExpr(f"name AS {kind}", f"value AS {kind}_value")
+        terms = solved.where(f"kind = '{kind}'").selectExpr(
+            f"name AS {kind}", f"value AS {kind}_value"
+        )
         cells = cells.join(as_lookup(terms), kind)
     stars = cells.groupBy(*named(kind="'target'", name="target")).agg(
         *named(n="sum(n)", factor="exp(sum(y - n * disperser_value + a * night_value) / sum(n))")

@@ -88,11 +88,13 @@ def basis_table(spark: SparkSession, basis: ShapeBasis | None) -> DataFrame:
 
 
 def score_shapes(shapes: DataFrame, basis: ShapeBasis) -> DataFrame:
-    """Each spectrum's `score`, the rms of what the basis leaves of its shape, and where it peaks."""
+    """The rms of what the basis leaves of each shape, as `score`, and where that peaks."""
     loadings = [array_literal(component) for component in basis.components]
     projections = {f"along_{k}": dot("centred", loading) for k, loading in enumerate(loadings)}
     fitted = " + ".join(f"along_{k} * {loading}[at]" for k, loading in enumerate(loadings))
-    worst = f"{SHAPE_GRID.start} + {SHAPE_GRID.step} * int(array_position(gaps, array_max(gaps)) - 1)"
+    worst = (
+        f"{SHAPE_GRID.start} + {SHAPE_GRID.step} * int(array_position(gaps, array_max(gaps)) - 1)"
+    )
     score = let(
         centred=f"zip_with(shape, {array_literal(basis.mean)}, (value, mean) -> value - mean)",
         **projections,
@@ -111,7 +113,9 @@ def find_anomalies(shapes: DataFrame, times_median: float = 5.0) -> DataFrame:
     shapes = pin(shapes.select("path", "shape"))
     basis = learn_basis(shapes)
     if basis is None:
-        return no_rows(shapes.sparkSession, "path string, score double, worst_nm int, anomalous boolean")
+        return no_rows(
+            shapes.sparkSession, "path string, score double, worst_nm int, anomalous boolean"
+        )
     scores = pin(score_shapes(shapes, basis))
     threshold = times_median * overall_median(scores, "score")
     return scores.withColumn("anomalous", scores["score"] > threshold)

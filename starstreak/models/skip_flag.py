@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -26,6 +27,7 @@ CONDITIONS = {
     "wind": (0, 100),
 }
 
+_LABEL = "double(skip) AS label"
 _UNLABELLED = -1
 
 
@@ -38,7 +40,7 @@ class SkipTraining:
 
     def quality(self) -> DataFrame:
         """One row on the held-out scores: their count, calibration and area under the ROC curve."""
-        reviewed = self.scores.where("skip IS NOT NULL").selectExpr("double(skip) AS label", "p_skip")
+        reviewed = self.scores.where("skip IS NOT NULL").selectExpr(_LABEL, "p_skip")
         area = BinaryClassificationEvaluator(rawPredictionCol="p_skip").evaluate(reviewed)
         return reviewed.agg(
             *named(n_reviewed="count(*)", flagged_share="avg(label)", mean_p_skip="avg(p_skip)"),
@@ -58,20 +60,25 @@ def _plausible(name: str) -> str:
 
 def _fit(reviewed: DataFrame) -> PipelineModel:
     """A logistic regression on the conditions, an unknown one counting as average."""
-    means = reviewed.agg(*named(**{name: f"coalesce(avg({_plausible(name)}), 0D)" for name in CONDITIONS}))
+    means = reviewed.agg(
+        *named(**{name: f"coalesce(avg({_plausible(name)}), 0D)" for name in CONDITIONS})
+    )
     deviations = [
         f"coalesce({_plausible(name)} - ({mean:.6f}D), 0D) AS {name}_deviation"
         for name, mean in means.first().asDict().items()
     ]
     preparation = [
         SQLTransformer(statement=f"SELECT *, {', '.join(deviations)} FROM __THIS__"),
-        VectorAssembler(inputCols=[f"{name}_deviation" for name in CONDITIONS], outputCol="features"),
+        VectorAssembler(
+            inputCols=[f"{name}_deviation" for name in CONDITIONS], outputCol="features"
+        ),
     ]
     # One imagined entry of each kind (Laplace's rule) keeps the fit defined on any logbook.
     imagined = reviewed.sparkSession.range(2, numPartitions=1).selectExpr("id = 1 AS skip")
-    examples = reviewed.unionByName(imagined, allowMissingColumns=True).selectExpr("*", "double(skip) AS label")
+    examples = reviewed.unionByName(imagined, allowMissingColumns=True)
+    prepared = PipelineModel(preparation).transform(examples.selectExpr("*", _LABEL))
     regression = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5)
-    return PipelineModel([*preparation, regression.fit(PipelineModel(preparation).transform(examples))])
+    return PipelineModel([*preparation, regression.fit(prepared)])
 
 
 def score_entries(entries: DataFrame, model: PipelineModel) -> DataFrame:
@@ -92,6 +99,9 @@ def learn_skip_flags(entries: DataFrame, folds: int = 3) -> SkipTraining:
     held_out = [_UNLABELLED, *range(folds)]
     training_sets = [folded.where(f"fold NOT IN ({_UNLABELLED}, {fold})") for fold in held_out]
     with ThreadPoolExecutor(len(held_out)) as pool:
-        models = dict(zip(held_out, pool.map(_fit, training_sets), strict=True))
-    scores = [score_entries(folded.where(f"fold = {fold}"), model) for fold, model in models.items()]
+        fitted = pool.map(inheritable_thread_target(entries.sparkSession)(_fit), training_sets)
+        models = dict(zip(held_out, fitted, strict=True))
+    scores = [
+        score_entries(folded.where(f"fold = {fold}"), model) for fold, model in models.items()
+    ]
     return SkipTraining(models[_UNLABELLED], pin(reduce(DataFrame.unionByName, scores)))

@@ -10,12 +10,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from starstreak.functions.arrays import dot
 from starstreak.functions.numbers import clamp
 from starstreak.functions.sql import named, struct_of, with_fields
 from starstreak.models.shapes import SHAPE_GRID
-from starstreak.operators.batches import matrix, sum_batches
+from starstreak.operators.batches import as_struct, matrix, sum_batches
 from starstreak.operators.lookup import as_lookup
 from starstreak.scratch import pin
 from starstreak.sinks.parquet import save_table
@@ -42,7 +43,9 @@ class ClassTraining:
     def accuracy(self) -> DataFrame:
         """One row: how many spectra are labelled, and the share that get their label held out."""
         return self.predictions.agg(
-            *named(n_labelled="count(known_class)", accuracy="avg(int(known_class = predicted_class))")
+            *named(
+                n_labelled="count(known_class)", accuracy="avg(int(known_class = predicted_class))"
+            )
         )
 
     def save(self, folder: str) -> None:
@@ -96,8 +99,12 @@ def _train(labelled: DataFrame, folds: int) -> DataFrame:
         members = (rows[batch["fold"].to_numpy() == fold] for fold in range(folds))
         return np.stack([part.T @ part for part in members])
 
-    examples = _with_features(labelled.withColumn("dispersers", F.lit(dispersers).cast("array<string>")))
-    moments = sum_batches(examples.select("fold", "known_class", "features"), fold_moments, (folds, size, size))
+    examples = _with_features(
+        labelled.withColumn("dispersers", F.lit(dispersers).cast("array<string>"))
+    )
+    moments = sum_batches(
+        examples.select("fold", "known_class", "features"), fold_moments, (folds, size, size)
+    )
     models = [
         {
             "fold": fold,
@@ -106,13 +113,17 @@ def _train(labelled: DataFrame, folds: int) -> DataFrame:
         }
         for fold in [_ALL_FOLDS, *range(folds)]
     ]
-    return labelled.sparkSession.createDataFrame(models, _MODEL_SCHEMA)
+    arrow_schema = to_arrow_schema(as_struct(_MODEL_SCHEMA))
+    return labelled.sparkSession.createDataFrame(pa.Table.from_pylist(models, arrow_schema))
 
 
 def _predict(folded_shapes: DataFrame, models: DataFrame) -> DataFrame:
-    scores = f"transform(classes, class -> struct(class.bias + {dot('features', 'class.weights')}, class.name))"
+    score = f"class.bias + {dot('features', 'class.weights')}"
+    scores = f"transform(classes, class -> struct({score}, class.name))"
     featured = _with_features(folded_shapes.join(as_lookup(models), "fold"))
-    return featured.selectExpr(*folded_shapes.columns, f"array_max({scores}).name AS predicted_class")
+    return featured.selectExpr(
+        *folded_shapes.columns, f"array_max({scores}).name AS predicted_class"
+    )
 
 
 def learn_classes(shapes: DataFrame, targets: DataFrame, folds: int = 10) -> ClassTraining:

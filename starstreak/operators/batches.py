@@ -46,7 +46,8 @@ def _lists(lengths: Sequence[int], items: pa.Array, absent: pa.Array | None = No
 
 def _to_arrow(values: Sequence, arrow_type: pa.DataType) -> pa.Array:
     """Convert one output column. NumPy vectors and matrices are copied in bulk, NaN as null."""
-    arrays = [value for value in values if value is not None] if pa.types.is_list(arrow_type) else []
+    is_list = pa.types.is_list(arrow_type)
+    arrays = [value for value in values if value is not None] if is_list else []
     if not arrays or not all(isinstance(value, np.ndarray) for value in arrays):
         return pa.array(values, arrow_type, from_pandas=True)
     flat = np.concatenate([array.ravel() for array in arrays])

@@ -70,7 +70,11 @@ def _hot_positions(frames: DataFrame) -> DataFrame:
         *named(step="sum(step)", n_spikes="count(excess)", mean_excess="avg(excess)")
     )
     stacked = positions.selectExpr(
-        "x", "y", "sum(step) OVER (PARTITION BY y ORDER BY x) AS n_tested", "n_spikes", "mean_excess"
+        "x",
+        "y",
+        "sum(step) OVER (PARTITION BY y ORDER BY x) AS n_tested",
+        "n_spikes",
+        "mean_excess",
     )
     return stacked.where(f"n_tested >= {MIN_TESTED_FRAMES} AND 2 * n_spikes > n_tested")
 

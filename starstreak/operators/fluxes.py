@@ -18,23 +18,22 @@ from starstreak.scratch import pin, pin_columnar
 _PLAUSIBLE_FACTORS = (0.001, 1000.0)
 
 
-def calibrate_fluxes(calibrated: DataFrame, dispersers: DataFrame, bin_nm: int = BIN_NM) -> DataFrame:
+def calibrate_fluxes(
+    calibrated: DataFrame, dispersers: DataFrame, bin_nm: int = BIN_NM
+) -> DataFrame:
     """Every sample's `true_flux` and `true_err`, null where no plausible correction is known.
 
     The night's optical depth and the disperser's throughput are measured on the stars that have
     a reference spectrum, and applied to all stars.
     """
     samples = pin_columnar(calibrated)
-    depths = fit_extinction(transmission_samples(samples, dispersers, bin_nm))
-    throughputs = measure_throughput(samples, bin_nm)
+    laws = fit_extinction(transmission_samples(samples, dispersers, bin_nm))
+    depths = pin(laws.select(*NIGHT_AND_BIN, "tau"))
+    throughputs = pin(measure_throughput(samples, bin_nm).select(*DISPERSER_AND_BIN, "throughput"))
     corrected = (
         samples.selectExpr("*", f"{bin_start('lambda_nm', bin_nm)} AS bin_nm")
-        .join(as_lookup(pin(depths.select(*NIGHT_AND_BIN, "tau"))), list(NIGHT_AND_BIN), "left")
-        .join(
-            as_lookup(pin(throughputs.select(*DISPERSER_AND_BIN, "throughput"))),
-            list(DISPERSER_AND_BIN),
-            "left",
-        )
+        .join(as_lookup(depths), list(NIGHT_AND_BIN), "left")
+        .join(as_lookup(throughputs), list(DISPERSER_AND_BIN), "left")
         .selectExpr("*", "try_divide(exp(tau * airmass), throughput) AS factor")
     )
     factor = "IF(factor BETWEEN {}D AND {}D, factor, NULL)".format(*_PLAUSIBLE_FACTORS)

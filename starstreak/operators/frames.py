@@ -101,4 +101,6 @@ def pixel_quantiles(
     wanted = f"array({', '.join(map(str, permilles))})"
     ranks = f"transform({wanted}, permille -> greatest((n * permille + 999) DIV 1000, 1))"
     quantiles = values_at_ranks(pin(histogram), ["night"], "adu", ranks, "weight")
-    return quantiles.selectExpr("night", f"{wanted}[slot] AS permille", "n AS n_pixels", "value AS adu")
+    return quantiles.selectExpr(
+        "night", f"{wanted}[slot] AS permille", "n AS n_pixels", "value AS adu"
+    )

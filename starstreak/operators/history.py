@@ -17,7 +17,9 @@ _REPORT_ORDER = ("logged_at", "run_id", "label")
 def classify_labels(labels: DataFrame) -> DataFrame:
     """One *report* per run and label: the `path` and `status` it stands for, and its last time."""
     reports = (
-        labels.where("label != ''").groupBy("run_id", "label").agg(*named(logged_at="max(logged_at)"))
+        labels.where("label != ''")
+        .groupBy("run_id", "label")
+        .agg(*named(logged_at="max(logged_at)"))
     )
     return reports.selectExpr(
         "run_id",
@@ -31,7 +33,9 @@ def classify_labels(labels: DataFrame) -> DataFrame:
 def with_path_keys(rows: DataFrame) -> DataFrame:
     """Add `local_path`, `night` and `tag`, on which copies under different roots agree."""
     local = rows.selectExpr("*", f"{local_path('path')} AS local_path")
-    return local.selectExpr("*", f"{night_of('local_path')} AS night", f"{tag_of('local_path')} AS tag")
+    return local.selectExpr(
+        "*", f"{night_of('local_path')} AS night", f"{tag_of('local_path')} AS tag"
+    )
 
 
 def exposure_reports(labels: DataFrame) -> DataFrame:

@@ -78,11 +78,14 @@ def fit_lines(saved: DataFrame, lines: DataFrame) -> DataFrame:
     `line_nm`) and the `core` samples. A spectrum meets only the lines of the bands that it spans.
     """
     points = let(
-        points=MEASURED_POINTS, result=struct_of(wavelengths="points.lambda_nm", fluxes="points.flux")
+        points=MEASURED_POINTS,
+        result=struct_of(wavelengths="points.lambda_nm", fluxes="points.flux"),
     )
     spectra = with_fields(gather_spectra(saved), points).where("size(wavelengths) > 0")
     bands = f"sequence({_band('array_min(wavelengths)')}, {_band('array_max(wavelengths)')})"
-    known = lines.withColumnRenamed("lambda_nm", "line_nm").selectExpr("*", f"{_band('line_nm')} AS band")
+    known = lines.withColumnRenamed("lambda_nm", "line_nm").selectExpr(
+        "*", f"{_band('line_nm')} AS band"
+    )
     met = spectra.selectExpr("*", f"explode({bands}) AS band").join(as_lookup(known), "band")
     cores = with_fields(met, struct_of(core=_core_samples())).where("core IS NOT NULL")
     return with_fields(cores.drop("band", "samples", "wavelengths", "fluxes"), _moments())
@@ -101,7 +104,9 @@ def wavelength_drift(saved: DataFrame, lines: DataFrame, line: str = "O2_A") ->
     fits = _fit_one_line(saved, lines, line).where("eq_width_nm > 0 AND disperser IS NOT NULL")
     offsets = fits.selectExpr("night", "disperser", "centre_nm - line_nm AS shift")
     groups = median_groups(offsets, ["night", "disperser"]).with_median("typical", "shift")
-    return groups.agg({"scatter_nm": "abs(shift - typical)"}, n="count(*)", offset_nm="min(typical)")
+    return groups.agg(
+        {"scatter_nm": "abs(shift - typical)"}, n="count(*)", offset_nm="min(typical)"
+    )
 
 
 def resolving_power(fits: DataFrame) -> DataFrame:
@@ -123,8 +128,8 @@ def water_vapour_series(
 
     `change_nm` is the difference from the night's previous hour with an exposure.
     """
-    fits = _fit_one_line(saved, lines, line)
-    exposures = fits.where("eq_width_nm IS NOT NULL AND observed_at IS NOT NULL AND airmass > 0").selectExpr(
+    fits = _fit_one_line(saved, lines, line).where("eq_width_nm IS NOT NULL")
+    exposures = fits.where("observed_at IS NOT NULL AND airmass > 0").selectExpr(
         "night",
         f"{hour_start('observed_at')} AS hour_start",
         "eq_width_nm / airmass AS zenith_width",

@@ -22,25 +22,20 @@ def apply_corrections(logbook: DataFrame, correction_lines: DataFrame) -> DataFr
     """Merge accepted correction lines into `revisable` entries, the latest line of a tag winning.
 
     A line replaces all decisive cells together, or adds an entry. It loses to a newer revision
-    that the entry already has, so sheets may be applied in any order, or twice. `revised` marks
-    the entries that these lines have changed or added.
+    that the entry already has, so sheets may be applied in any order, or twice.
     """
+    revision = "struct(received_at, revision_id, sheet_line) AS revision"
     latest = (
         correction_lines.where("verdict = 'accepted'")
-        .selectExpr(
-            "tag",
-            f"struct(struct(received_at, revision_id, sheet_line) AS revision, {_DECISION} AS cells)"
-            " AS line",
-        )
         .groupBy("tag")
-        .agg(F.max("line").alias("line"))
+        .agg(F.expr(f"max(struct({revision}, {', '.join(DECISIVE_CELLS)})) AS line"))
     )
-    merged = logbook.join(latest, "tag", "full").withColumn(
-        "revised", F.expr("line IS NOT NULL AND (revision IS NULL OR line.revision > revision)")
-    )
-    sources = {name: f"line.cells.{name}" for name in DECISIVE_CELLS} | {"revision": "line.revision"}
-    cells = {name: F.expr(f"IF(revised, {source}, {name})") for name, source in sources.items()}
-    return merged.withColumns(cells).drop("line")
+    is_newer = "line IS NOT NULL AND (revision IS NULL OR line.revision > revision)"
+    corrected = {
+        name: F.expr(f"IF({is_newer}, line.{name}, {name})")
+        for name in (*DECISIVE_CELLS, "revision")
+    }
+    return logbook.join(latest, "tag", "full").withColumns(corrected).drop("line")
 
 
 def with_change(logbook: DataFrame) -> DataFrame:
@@ -73,5 +68,7 @@ def observing_conditions(entries: DataFrame) -> DataFrame:
         "min_airmass": "min(airmass)",
         "max_airmass": "max(airmass)",
     }
-    evenings = median_groups(timed, ["evening"]).agg({"median_seeing": "seeing"}, **counts, **weather)
+    evenings = median_groups(timed, ["evening"]).agg(
+        {"median_seeing": "seeing"}, **counts, **weather
+    )
     return evenings.select("evening", *counts, "median_seeing", *weather)

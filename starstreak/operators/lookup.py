@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 BROADCAST_LIMIT_SETTING = "spark.starstreak.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 512 * 2**20
+_DEFAULT_BROADCAST_LIMIT = 256 * 2**20
 
 # Spark estimates sizes from compressed files; rows in memory may be this many times larger.
 _EXPANSION = 32

@@ -9,7 +9,7 @@ again, until few enough values are left to sort.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starstreak.functions.sql import named
@@ -42,17 +42,20 @@ def _narrow(values: DataFrame, ranges: DataFrame, limit: int) -> DataFrame:
                     WHEN value = low THEN -1D
                     WHEN value = high THEN {_HISTOGRAM_CELLS + 1}D
                     ELSE rint({_HISTOGRAM_CELLS} * coalesce({share}, 0D)) END"""
+    searched = ranges.select("grouping", "n_rows", "low", "high").distinct()
     cells = (
-        values.join(as_lookup(ranges), "grouping")
+        values.join(as_lookup(searched), "grouping")
         .where("value >= low AND value <= high")
-        .groupBy("grouping", "n", "slot", "rank", *named(cell=cell))
+        .groupBy("grouping", *named(range_start="low", cell=cell))
         .agg(*named(weight="sum(weight)", n_rows="count(*)", low="min(value)", high="max(value)"))
     )
-    below = "sum(weight) OVER (PARTITION BY grouping, slot ORDER BY cell) - weight"
+    below = "sum(weight) OVER (PARTITION BY grouping, range_start ORDER BY cell) - weight AS below"
+    wanted = ranges.selectExpr("grouping", "low AS range_start", "n", "slot", "rank")
     return (
-        cells.selectExpr("*", f"rank - ({below}) AS rank_in_cell")
-        .where("rank_in_cell >= 1 AND rank_in_cell <= weight")
-        .selectExpr("grouping", "n", "slot", "rank_in_cell AS rank", "n_rows", "low", "high")
+        cells.selectExpr("*", below)
+        .join(as_lookup(wanted), ["grouping", "range_start"])
+        .where("rank > below AND rank <= below + weight")
+        .selectExpr("grouping", "n", "slot", "rank - below AS rank", "n_rows", "low", "high")
     )
 
 
@@ -78,9 +81,9 @@ def values_at_ranks(
     groups = values.groupBy("grouping").agg(
         *named(n="sum(weight)", n_rows="count(*)", low="min(value)", high="max(value)")
     )
-    ranges = pin(groups.selectExpr("*", f"posexplode({ranks}) AS (slot, rank)"))
+    ranges = pin_columnar(groups.selectExpr("*", f"posexplode({ranks}) AS (slot, rank)"))
     while not ranges.where(f"n_rows > {limit} AND low < high").isEmpty():
-        ranges = pin(_narrow(values, ranges, limit))
+        ranges = pin_columnar(_narrow(values, ranges, limit))
     selected = _narrow(values, ranges, limit)
     return selected.selectExpr(*(f"grouping.{key}" for key in keys), "n", "slot", "low AS value")
 
@@ -103,30 +106,27 @@ class MedianGroups:
         result = self.rows.groupBy(*self.keys).agg(*named(**aggregates, n_rows="count(*)"))
         for name, value in medians.items():
             middle = values_at_ranks(self.rows, self.keys, value, _MIDDLE_RANKS)
-            result = self._attach(result, middle.groupBy(*self.keys).agg(F.avg("value").alias(name)))
+            median = middle.groupBy(*self.keys).agg(F.avg("value").alias(name))
+            result = self._attach(result, median)
         return result.select(*self.keys, *aggregates, *medians)
 
     def with_median(self, name: str, value: str) -> "MedianGroups":
         """The same groups, with the group's median of `value` added to every row."""
         if self.fit_in_a_task:
-            rows = self.rows.selectExpr("*", f"percentile({value}, 0.5) OVER ({self._whole}) AS {name}")
-        else:
-            rows = self._attach(self.rows, pin(self.agg({name: value})))
-        return replace(self, rows=rows)
-
-    @property
-    def _whole(self) -> str:
-        return f"PARTITION BY {', '.join(self.keys)}"
+            median = F.percentile(F.expr(value), 0.5).over(Window.partitionBy(*self.keys))
+            return replace(self, rows=self.rows.withColumn(name, median))
+        return replace(self, rows=self._attach(self.rows, pin(self.agg({name: value}))))
 
     def _agg_by_sorting(self, medians: dict[str, str], aggregates: dict[str, str]) -> DataFrame:
-        def if_middle(value: str) -> str:
-            ranked = f"{self._whole} ORDER BY {value} NULLS LAST"
-            count = f"count({value}) OVER ({ranked} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-            return f"IF(abs(2 * row_number() OVER ({ranked}) - 1 - {count}) <= 1, {value}, NULL)"
-
-        marked = self.rows.select("*", *named(**{name: if_middle(value) for name, value in medians.items()}))
-        middles = {name: f"avg({name})" for name in medians}
-        return marked.groupBy(*self.keys).agg(*named(**aggregates, **middles))
+        def if_middle(value: Column) -> Column:
+            ranked = Window.partitionBy(*self.keys).orderBy(value.asc_nulls_last())
+            whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            from_middle = F.row_number().over(ranked) - (F.count(value).over(whole) + 1) / 2
+            return F.when(F.abs(from_middle) < 1, value)
+
+        middles = {name: if_middle(F.expr(value)) for name, value in medians.items()}
+        groups = self.rows.withColumns(middles).groupBy(*self.keys)
+        return groups.agg(*named(**aggregates), *(F.avg(name).alias(name) for name in medians))
 
     def _attach(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
         grouping = f"{_group_of(self.keys)} AS grouping"

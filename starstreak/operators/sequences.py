@@ -19,7 +19,9 @@ def consecutive_pairs(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     others = [name for name in rows.columns if name not in (*keys, *order)]
     pieces = pin(
         rows.repartitionByRange(*keys, *order).selectExpr(
-            *keys, f"struct({', '.join([*order, *others])}) AS this", "spark_partition_id() AS piece"
+            *keys,
+            f"struct({', '.join([*order, *others])}) AS this",
+            "spark_partition_id() AS piece",
         )
     )
     inside = pieces.selectExpr(

@@ -18,7 +18,11 @@ def snr_quantiles(saved: DataFrame, bin_nm: int = 50, accuracy: int = 1000) -> D
     """
     usable = saved.where(f"disperser IS NOT NULL AND {_HAS_FLUX} AND {is_positive('flux_err')}")
     ratios = usable.selectExpr(
-        "path", "d", "disperser", f"{bin_start('lambda_nm', bin_nm)} AS bin_nm", "flux / flux_err AS snr"
+        "path",
+        "d",
+        "disperser",
+        f"{bin_start('lambda_nm', bin_nm)} AS bin_nm",
+        "flux / flux_err AS snr",
     ).distinct()
     percentiles = f"percentile_approx(snr, array(0.1D, 0.5D, 0.9D), {accuracy})"
     return ratios.groupBy("disperser", "bin_nm").agg(
@@ -36,18 +40,12 @@ def wavelength_coverage(saved: DataFrame, bin_nm: int = 50) -> DataFrame:
 
     The samples are sketched once, by night; the overall rows merge the nights' sketches.
     """
-    nightly = (
-        saved.where(_HAS_FLUX)
-        .groupBy("night", *named(bin_nm=bin_start("lambda_nm", bin_nm)))
-        .agg(
-            *named(
-                **{
-                    name: f"hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {_SKETCH_BITS})"
-                    for name in ("path", "target")
-                }
-            )
-        )
-    )
+    sketches = {
+        name: f"hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {_SKETCH_BITS})"
+        for name in ("path", "target")
+    }
+    bins = saved.where(_HAS_FLUX).groupBy("night", *named(bin_nm=bin_start("lambda_nm", bin_nm)))
+    nightly = bins.agg(*named(**sketches))
     merged = nightly.groupingSets([["night", "bin_nm"], ["bin_nm"]], "night", "bin_nm").agg(
         *named(
             all_nights="grouping(night) = 1",

@@ -86,15 +86,23 @@ def best_spectra(summaries: DataFrame, places: int = 3) -> DataFrame:
 
 def _mean_per_wavelength(points: str) -> str:
     """One (lambda_nm, flux) per wavelength. Points rarely share one, so that is checked first."""
+    last = f"coalesce(get(starts, run + 1), size({points})) - 1"
     mean = let(
-        shared=f"filter({points}, point -> point.lambda_nm = wavelength)",
-        result=struct_of(lambda_nm="wavelength", flux=f"{array_sum('shared.flux')} / size(shared)"),
+        shared=f"sequence(start, {last})",
+        result=struct_of(
+            lambda_nm="wavelengths[start]",
+            flux=f"{array_sum('shared', f'{points}[item].flux')} / size(shared)",
+        ),
+    )
+    merged = let(
+        starts=f"""filter(sequence(0, size({points}) - 1),
+                          at -> at = 0 OR wavelengths[at] != get(wavelengths, at - 1))""",
+        result=f"transform(starts, (start, run) -> {mean})",
     )
     return let(
-        wavelengths=f"array_distinct({points}.lambda_nm)",
-        result=f"""IF(size(wavelengths) = size({points}),
-                      arrays_zip({points}.lambda_nm, {points}.flux),
-                      transform(wavelengths, wavelength -> {mean}))""",
+        wavelengths=f"{points}.lambda_nm",
+        result=f"""IF(size(array_distinct(wavelengths)) = size({points}),
+                      arrays_zip({points}.lambda_nm, {points}.flux), {merged})""",
     )
 
 
@@ -109,15 +117,18 @@ def resampled(grid: range = WAVELENGTH_GRID) -> str:
         index = f"{rounding}(({wavelength} - {grid.start}) / {grid.step})"
         return f"int({clamp(index, low, high)})"
 
-    grid_nm = f"({grid.start} + {grid.step} * node)"
-    share = f"({grid_nm} - point.lambda_nm) / (after.lambda_nm - point.lambda_nm)"
-    flux = f"IF({grid_nm} = point.lambda_nm, point.flux, point.flux + (after.flux - point.flux) * {share})"
+    share = "(nm - point.lambda_nm) / (after.lambda_nm - point.lambda_nm)"
+    between = f"point.flux + (after.flux - point.flux) * {share}"
+    value = let(
+        nm=f"{grid.start} + {grid.step} * node",
+        result=struct_of(grid_nm="nm", flux=f"IF(nm = point.lambda_nm, point.flux, {between})"),
+    )
     segment = let(
         after="get(points, place + 1)",
         first_node=grid_index("ceil", "point.lambda_nm", 0, len(grid)),
         last_node=f"""IF(after IS NULL, {grid_index("floor", "point.lambda_nm", -1, len(grid) - 1)},
                          {grid_index("ceil", "after.lambda_nm", 0, len(grid))} - 1)""",
-        result=f"transform({span('first_node', 'last_node')}, node -> {struct_of(grid_nm=grid_nm, flux=flux)})",
+        result=f"transform({span('first_node', 'last_node')}, node -> {value})",
     )
     return let(
         measured=MEASURED_POINTS,

@@ -39,10 +39,11 @@ def centroid_around(x: str, y: str, radius: int) -> str:
 
     Pixels weigh what they have above the box's median. `cx` and `cy` are null if none has any.
     """
+    box_column = let(pixels=column_at("at"), result=pixels_in("pixels", "box_rows"))
     return let(
         box_x=f"sequence({x} - {radius}, {x} + {radius})",
         box_rows=f"sequence({y} - {radius} - y0, {y} + {radius} - y0)",
-        box=f"transform(box_x, at -> {let(pixels=column_at('at'), result=pixels_in('pixels', 'box_rows'))})",
+        box=f"transform(box_x, at -> {box_column})",
         defined="filter(flatten(box), adu -> adu IS NOT NULL)",
         level=array_median("defined"),
         weights="transform(box, pixels -> transform(pixels, adu -> greatest(adu - level, 0D)))",
@@ -97,9 +98,9 @@ def locate_stars(
         only="true" if open_all else "decision = 'attempted'",
     )
     earlier_failure = " OR ".join(condition for condition, _, _ in _FAILURES[:-1])
+    hopeless = f"decision != 'attempted' OR {earlier_failure}"
     centroid = centroid_around("xpos", "ypos", settings.box_radius)
-    centred = with_fields(frames, f"IF(decision != 'attempted' OR {earlier_failure}, NULL, {centroid})")
-    judged = with_fields(centred, _outcome())
+    judged = with_fields(with_fields(frames, f"IF({hopeless}, NULL, {centroid})"), _outcome())
     return judged.selectExpr("*", f"{status_label('path', 'status')} AS label")
 
 
@@ -122,18 +123,18 @@ def refine_centroids(
     or in a box without light. A move spans at most one radius, which bounds the patch to cut.
     """
     radius = settings.box_radius
+    rounded = f"array({nearest_pixel('star.cx')}, {nearest_pixel('star.cy')})"
 
-    def state(star: str, centre_x: str, centre_y: str, rounds: str) -> str:
-        stays = f"{nearest_pixel(f'{star}.cx')} = {centre_x} AND {nearest_pixel(f'{star}.cy')} = {centre_y}"
-        return struct_of(cx=f"{star}.cx", cy=f"{star}.cy", rounds=rounds, converged=stays)
+    def walk_after(rounds: str) -> str:
+        return struct_of(cx="star.cx", cy="star.cy", rounds=rounds, converged=f"{rounded} = centre")
 
-    move = let(
-        centre_x=nearest_pixel("walk.cx"),
-        centre_y=nearest_pixel("walk.cy"),
-        star=centroid_around("centre_x", "centre_y", radius),
-        result=f"IF(star.cx IS NULL, walk, {state('star', 'centre_x', 'centre_y', 'walk.rounds + 1')})",
+    first = let(centre="array(xpos, ypos)", star="struct(cx, cy)", result=walk_after("1"))
+    moved = let(
+        centre=f"array({nearest_pixel('walk.cx')}, {nearest_pixel('walk.cy')})",
+        star=centroid_around("centre[0]", "centre[1]", radius),
+        result=f"IF(star.cx IS NULL, walk, {walk_after('walk.rounds + 1')})",
     )
-    walk = f"""aggregate(array_repeat(0, {max_moves - 1}), {state('struct(cx, cy)', 'xpos', 'ypos', '1')},
-                         (walk, unused) -> IF(walk.converged, walk, {move}))"""
+    walk = f"""aggregate(array_repeat(0, {max_moves - 1}), {first},
+                         (walk, unused) -> IF(walk.converged, walk, {moved}))"""
     stars = found_stars(work, settings, [box_reader(radius * max_moves)])
     return stars.selectExpr("path", f"inline(array({walk}))")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote, unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,7 @@ def run_nights(
     by_night = planned.hint("rebalance", "night").sortWithinPartitions("night")
     work = save_table(by_night, new_folder(spark, "nights"), "work")
 
+    @inheritable_thread_target(spark)
     def run_night(night: str) -> None:
         output.table.replace_partitions(reduction.extract(work.where(F.col("night") == night), run))
         write_bytes(spark, f"{_marker_folder(output_folder)}/{quote(night, safe='')}", b"")
@@ -52,7 +54,9 @@ def run_nights(
     return output
 
 
-def run_night_by_night(root: str, reduction: Reduction, output_folder: str, at_once: int = 8) -> RunOutput:
+def run_night_by_night(
+    root: str, reduction: Reduction, output_folder: str, at_once: int = 8
+) -> RunOutput:
     """Extract every night folder under the root that isn't finished yet."""
     spark = reduction.entries.sparkSession
     pending = sorted(set(find_nights(spark, root)) - finished_nights(spark, output_folder))

@@ -37,5 +37,6 @@ def compare_dispersers(
     """Extract the files, then rank the dispersers by throughput in the table `disperser_report`."""
     spectra = extract_files(files, reduction, output_folder).spectra()
     throughputs = measure_throughput(calibrated_samples(spectra, calibration), bin_nm)
-    ranking = rank_dispersers(throughputs, reduction.dispersers)
-    return save_table(ranking.withColumnRenamed("n_spectra", "n_files"), output_folder, "disperser_report")
+    counted = throughputs.withColumnRenamed("n_spectra", "n_files")
+    ranking = rank_dispersers(counted, reduction.dispersers)
+    return save_table(ranking, output_folder, "disperser_report")

@@ -32,7 +32,9 @@ class LogbookStore:
 
     def read(self) -> DataFrame:
         """The current entries, each with its kind of `change` and the sheet that made it."""
-        return with_change(self._table.read()).select("tag", *DECISIVE_CELLS, "change", "revision_id")
+        return with_change(self._table.read()).select(
+            "tag", *DECISIVE_CELLS, "change", "revision_id"
+        )
 
 
 class CalibrationStore:
@@ -69,7 +71,9 @@ class OutcomeStore:
         self._reports = PartitionedTable(
             spark, f"{folder}/reports", f"{report}, label string", ["run_id", "label"]
         )
-        self._outcomes = PartitionedTable(spark, f"{folder}/outcomes", f"{report}, {digest}", EXPOSURE_KEY)
+        self._outcomes = PartitionedTable(
+            spark, f"{folder}/outcomes", f"{report}, {digest}", EXPOSURE_KEY
+        )
 
     def merge(self, labels: DataFrame) -> None:
         """Upsert the labels of further runs by night and tag, rewriting only their nights."""

@@ -46,7 +46,9 @@ def duplicate_frames(spark: SparkSession, folder: str) -> DataFrame:
 def target_crossmatch(spark: SparkSession, folder: str) -> DataFrame:
     """Each frame's star by the telescope's sky position, whatever name was logged."""
     tables = Tables(spark, folder)
-    positions = fits_images.read_frames(tables.files, fits_images.settings_reader("ra_deg", "dec_deg"))
+    positions = fits_images.read_frames(
+        tables.files, fits_images.settings_reader("ra_deg", "dec_deg")
+    )
     return crossmatch(positions, tables.targets)
 
 

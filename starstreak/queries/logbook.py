@@ -38,7 +38,9 @@ def quality_filter(spark: SparkSession, folder: str) -> DataFrame:
     return triage.keep_unflagged(_decisive_cells(spark, folder))
 
 
-def exposure_triage(spark: SparkSession, folder: str, reject: triage.RejectRule = "skip") -> DataFrame:
+def exposure_triage(
+    spark: SparkSession, folder: str, reject: triage.RejectRule = "skip"
+) -> DataFrame:
     """Whether each listed file is to be processed, decided without opening it."""
     tables = Tables(spark, folder)
     decided = triage.triage(tables.files, tables.entries, reject)

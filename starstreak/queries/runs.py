@@ -47,23 +47,39 @@ def nightly_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.nightly_report(pin(_outcomes(spark, folder).select("night", "status")))
 
 
-def extract_packed_archive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def extract_packed_archive(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The saved spectra of a whole run over the packed archive."""
     tables = Tables(spark, folder)
-    run = extract_files(tables.files, Reduction.from_tables(tables), output or new_folder(spark, "run"))
+    run = extract_files(
+        tables.files, Reduction.from_tables(tables), output or new_folder(spark, "run")
+    )
     return run.spectra()
 
 
-def reprocess_corrected_nights(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Run the archive, apply the logbook corrections, and show each file's outcome before and after."""
+def reprocess_corrected_nights(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Run the archive, apply the logbook's corrections, and show each outcome before and after."""
     tables = Tables(spark, folder)
     reduction = Reduction.from_tables(tables)
     run = extract_files(tables.files, reduction, output or new_folder(spark, "run"))
     before = pin(run.outcomes().selectExpr("path", "status AS old_status"))
     nights = reprocess_corrected(tables.files, reduction, tables.logbook_revisions, run)
-    compared = run.exposures().join(before, "path").join(nights.selectExpr("night", "true AS rerun"), "night", "left")
+    compared = (
+        run.exposures()
+        .join(before, "path")
+        .join(nights.selectExpr("night", "true AS rerun"), "night", "left")
+    )
     return compared.selectExpr(
-        "path", "night", "rerun IS NOT NULL AS rerun", "old_status", "status", "n_samples", "flux_sum"
+        "path",
+        "night",
+        "rerun IS NOT NULL AS rerun",
+        "old_status",
+        "status",
+        "n_samples",
+        "flux_sum",
     )
 
 
@@ -76,15 +92,23 @@ def retry_remote_errors(spark: SparkSession, folder: str, output: str | None = N
     return retried.select("path", "target", "status", "n_samples", "flux_sum")
 
 
-def archive_to_transmission(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def archive_to_transmission(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Each night's atmospheric transmission curve, from the raw images."""
     tables = Tables(spark, folder)
     output = output or new_folder(spark, "run")
-    return measure_atmosphere(tables.files, Reduction.from_tables(tables), tables.calibration, output)
+    return measure_atmosphere(
+        tables.files, Reduction.from_tables(tables), tables.calibration, output
+    )
 
 
-def archive_to_disperser_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def archive_to_disperser_report(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The dispersers ranked by throughput in each wavelength band, from the raw images."""
     tables = Tables(spark, folder)
     output = output or new_folder(spark, "run")
-    return compare_dispersers(tables.files, Reduction.from_tables(tables), tables.calibration, output)
+    return compare_dispersers(
+        tables.files, Reduction.from_tables(tables), tables.calibration, output
+    )

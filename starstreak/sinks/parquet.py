@@ -89,7 +89,9 @@ class PartitionedTable:
 
     @property
     def _folder_value(self) -> str:
-        return f"pmod(xxhash64({', '.join(self.keys)}), {self.buckets})" if self.buckets else "night"
+        if self.buckets:
+            return f"pmod(xxhash64({', '.join(self.keys)}), {self.buckets})"
+        return "night"
 
     def _stored(self) -> DataFrame:
         schema = f"{self.schema}, bucket bigint" if self.buckets else self.schema

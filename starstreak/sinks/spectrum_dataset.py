@@ -12,7 +12,9 @@ class SpectrumDataset:
     """The table `spectra` in an output folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = PartitionedTable(spark, f"{folder}/spectra", schemas.SAVED_SPECTRA, ["path", "d"])
+        self._table = PartitionedTable(
+            spark, f"{folder}/spectra", schemas.SAVED_SPECTRA, ["path", "d"]
+        )
 
     def replace_nights(self, samples: DataFrame) -> None:
         """Save samples, repeated rows once, as all there is of their nights."""

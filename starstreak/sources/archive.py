@@ -11,8 +11,9 @@ import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from starstreak.filesystem import (
@@ -30,8 +31,9 @@ from starstreak.sources.parquet import no_rows
 
 LAYOUTS = ("nightly", "glob")
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_SCHEMA = "path string, modified_at timestamp_ntz, length bigint, location string"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _WHOLE_READ_BYTES = 2**20
 _MIN_TASK_BYTES = 4 * 2**20
@@ -70,10 +72,12 @@ def selected_files(archive: DataFrame, selectors: str | Sequence[str]) -> DataFr
     return _visible_files(archive.where(picked))
 
 
-def _load_listing(reader, root: str, pattern: str, with_content: bool) -> DataFrame:
+def _load_listing(
+    reader: DataFrameReader | DataStreamReader, root: str, pattern: str, with_content: bool
+) -> DataFrame:
     found = (
         reader.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
+        .schema(_BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", True)
         .load(pattern)
     )
@@ -106,7 +110,7 @@ def _children_matching(root: str, globs: Iterable[str]) -> str:
     return f"{escape_glob(root)}/{{{alternatives}}}"
 
 
-def check_layout(layout: str, selectors: str | Sequence[str] = ()) -> None:
+def _check_layout(layout: str, selectors: str | Sequence[str] = ()) -> None:
     """Refuse an unknown layout, and selectors that the layout would ignore."""
     if layout not in LAYOUTS:
         raise ValueError(f"unknown layout {layout!r}; choose one of {', '.join(LAYOUTS)}")
@@ -131,7 +135,7 @@ def list_archive(
         selectors: Files, folders or patterns, as in `selected_files`.
         with_content: Have Hadoop read every file whole, for storage that Arrow can't reach.
     """
-    check_layout(layout, selectors)
+    _check_layout(layout, selectors)
     root = _archive_root(spark, root)
     if layout == "nightly":
         return nightly_files(_list_matches(spark, root, escape_glob(root), with_content))
@@ -161,7 +165,13 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watch_archive(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The files of a nightly archive as a stream. They must arrive by atomic rename."""
+    """The files of a nightly archive as a stream. They must arrive by atomic rename.
+
+    Left alone, Spark looks up each file of a delivery in a task of its own. So unless the session
+    already limits its listing tasks, they are limited to one per core from here on.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     root = qualify(spark, root)
     # By default Spark overlooks files that are stamped a week earlier than the newest one.
     reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)

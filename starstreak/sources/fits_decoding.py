@@ -95,7 +95,8 @@ class Unit:
 
     @property
     def is_image(self) -> bool:
-        return len(self.axes) == 2 and min(self.axes) > 0 and (not self.index or self.kind == "IMAGE")
+        may_be_image = self.index == 0 or self.kind == "IMAGE"
+        return may_be_image and len(self.axes) == 2 and min(self.axes) > 0
 
     def long_text(self, keyword: str) -> str | None:
         """A string value together with the CONTINUE cards that carry it on."""
@@ -179,6 +180,12 @@ def _data_layout(header: Header, is_extension: bool) -> tuple[list[int], int]:
     return axes, n_values * abs(bitpix) // 8
 
 
+def _extension_follows(content: bytes, start: int) -> bool:
+    """Whether an extension starts here, even one cut short. Other trailing bytes are allowed."""
+    opening = content[start : start + 8]
+    return bool(opening) and b"XTENSION".startswith(opening)
+
+
 def read_units(content: bytes) -> list[Unit]:
     """All HDUs of a file, raising `FitsError` at the first fault.
 
@@ -187,7 +194,7 @@ def read_units(content: bytes) -> list[Unit]:
     if content[:8].rstrip(b" ") != b"SIMPLE":
         raise FitsError("not_fits", "the file doesn't start with SIMPLE")
     units, start = [], 0
-    while not units or (start < len(content) and b"XTENSION".startswith(content[start : start + 8])):
+    while not units or _extension_follows(content, start):
         cards, data_start = _read_cards(content, start)
         header = Header((keyword, field) for _, keyword, field in reversed(value_cards(cards)))
         axes, n_bytes = _data_layout(header, is_extension=bool(units))

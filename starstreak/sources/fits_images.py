@@ -164,8 +164,10 @@ def read_headers(files: DataFrame, with_cards: bool = True) -> DataFrame:
             row["cards"] = [(keyword, parse_value(field)[1]) for keyword, field in header.items()]
         return [row]
 
-    fields = f"hdu int, kind string, bitpix int, width int, height int, {settings.schema}, n_cards int"
-    return _unit_rows(files, describe, f"{fields}, cards map<string, string>" if with_cards else fields)
+    fields = ["hdu int, kind string, bitpix int", FRAME_SIZE.schema, settings.schema, "n_cards int"]
+    if with_cards:
+        fields.append("cards map<string, string>")
+    return _unit_rows(files, describe, ", ".join(fields))
 
 
 def _pixel_rows(image: Unit) -> dict[str, np.ndarray]:
@@ -202,7 +204,9 @@ def read_pixel_rows(files: DataFrame, with_adu: bool = True) -> DataFrame:
             return None
         if len(images) < 2:
             return images[0] if images else None
-        figures = {name: np.concatenate([rows[name] for rows in images]) for name in _PIXEL_ROW_FIGURES}
+        figures = {
+            name: np.concatenate([rows[name] for rows in images]) for name in _PIXEL_ROW_FIGURES
+        }
         return {**figures, "adu": [row for rows in images for row in rows["adu"]]}
 
     decoded = map_files(files, read, ", ".join(f"{name} array<{types[name]}>" for name in types))

@@ -38,7 +38,10 @@ def decode_calibration_files(files: DataFrame) -> DataFrame:
 def calibration_points(decoded: DataFrame) -> DataFrame:
     """One row per table row of each sound calibration file, with wavelengths in nanometres."""
     points = decoded.selectExpr(
-        "path", "target", "version", "posexplode(arrays_zip(lambda_nm, ref_flux)) AS (row_no, point)"
+        "path",
+        "target",
+        "version",
+        "posexplode(arrays_zip(lambda_nm, ref_flux)) AS (row_no, point)",
     )
     return points.select("path", "row_no", "target", "version", "point.*")
 

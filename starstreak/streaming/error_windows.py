@@ -25,13 +25,14 @@ class HourlyErrors(LiveTable):
 
     def start(self, labels: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Count a stream of labels, and append those without time or text to `unusable_labels`."""
-        statuses = labels.where(_USABLE).distinct().selectExpr(
+        usable = labels.where(_USABLE).distinct()
+        statuses = usable.selectExpr(
             f"{hour_start('logged_at')} AS hour_start", f"{label_status('label')} AS status"
         )
         hours = statuses.groupBy("hour_start").agg(*named(n="count(*)", **STATUS_COUNTS))
         counting = self._follow(hours.selectExpr("*", f"{_OUTAGE} AS outage"), interval)
 
-        unusable = labels.where(f"NOT ({_USABLE})")
-        writer = unusable.writeStream.format("parquet").option("path", f"{self.folder}/unusable_labels")
+        writer = labels.where(f"NOT ({_USABLE})").writeStream.format("parquet")
+        writer = writer.option("path", f"{self.folder}/unusable_labels")
         checkpoint = f"{self.folder}/checkpoints/unusable_labels"
         return [counting, start_stream(labels.sparkSession, writer, checkpoint, interval)]

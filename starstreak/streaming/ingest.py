@@ -20,4 +20,6 @@ def start_ingest(
     def extract_delivery(files: DataFrame) -> None:
         output.table.upsert(reduction.extract(reduction.plan(files), output.next_run()))
 
-    return for_each_batch(arrivals, extract_delivery, f"{output.folder}/checkpoints/ingest", interval)
+    return for_each_batch(
+        arrivals, extract_delivery, f"{output.folder}/checkpoints/ingest", interval
+    )

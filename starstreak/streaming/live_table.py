@@ -18,7 +18,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def watch_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -36,9 +35,7 @@ def start_stream(
     """
     ship_package(spark)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    # Left alone, Spark looks up each file of a delivery in a task of its own.
-    settings = {**_STATE_SETTINGS, _LISTING_TASKS: spark.sparkContext.defaultParallelism}
-    with session_settings(spark, settings):
+    with session_settings(spark, _STATE_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

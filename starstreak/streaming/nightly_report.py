@@ -19,7 +19,10 @@ class NightlyReport(LiveTable):
     keys = ("night",)
 
     def start(
-        self, work: DataFrame, settings: ExtractionSettings = DEFAULT_SETTINGS, interval: str | None = None
+        self,
+        work: DataFrame,
+        settings: ExtractionSettings = DEFAULT_SETTINGS,
+        interval: str | None = None,
     ) -> StreamingQuery:
         """Follow the work list that `plan_work` makes of arriving files and a fixed logbook."""
         outcomes = locate_stars(work, settings, keep=["modified_at"])

@@ -26,6 +26,8 @@ class LiveTransmission(LiveTable):
         """Follow a stream of samples. Only usable ones are remembered, so as to count them once."""
         usable = transmission_samples(calibrated_samples(samples, calibration), dispersers)
         curves = fit_extinction(
-            usable.dropDuplicates(["path", "d"]), min_airmass="min(airmass)", max_airmass="max(airmass)"
+            usable.dropDuplicates(["path", "d"]),
+            min_airmass="min(airmass)",
+            max_airmass="max(airmass)",
         )
         return self._follow(curves, interval)

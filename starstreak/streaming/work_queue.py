@@ -18,7 +18,8 @@ class WorkQueue(LiveTable):
     """
 
     name = "work_queue"
-    schema = "path string, night string, status string, target string, xpos int, ypos int, line_no bigint"
+    schema = """path string, night string, status string,
+                target string, xpos int, ypos int, line_no bigint"""
     keys = ("path",)
     buckets = None
 

@@ -68,13 +68,19 @@ class Hdu:
 
     @property
     def is_image(self) -> bool:
-        return self.own("XTENSION", "value") in (None, "IMAGE") and self.own("NAXIS") == 2 and min(self.size) > 0
+        return (
+            self.own("XTENSION", "value") in (None, "IMAGE")
+            and self.own("NAXIS") == 2
+            and min(self.size) > 0
+        )
 
     @cached_property
     def pixels(self) -> dict[tuple[int, int], float]:
         """The ADU of the defined pixels, by (x, y)."""
         width, height = self.size
-        stored = struct.unpack_from(f">{width * height}{PIXEL_FORMATS[self.own('BITPIX')]}", self.data)
+        stored = struct.unpack_from(
+            f">{width * height}{PIXEL_FORMATS[self.own('BITPIX')]}", self.data
+        )
         zero, scale = self.own("BZERO") or 0.0, self.own("BSCALE") or 1.0
         blank = self.own("BLANK") if self.own("BITPIX") > 0 else None
         return {
@@ -104,7 +110,9 @@ def parse_file(content: bytes) -> tuple[str, list[Hdu]]:
         axes = [hdu.own(f"NAXIS{n + 1}") for n in range(int(hdu.own("NAXIS") or 0))]
         if hdu.own("BITPIX") not in PIXEL_FORMATS or None in [hdu.own("NAXIS"), *axes]:
             return "bad_header", []
-        n_bytes = int(abs(hdu.own("BITPIX")) / 8 * (math.prod(axes or [0]) + (hdu.own("PCOUNT") or 0)))
+        n_bytes = int(
+            abs(hdu.own("BITPIX")) / 8 * (math.prod(axes or [0]) + (hdu.own("PCOUNT") or 0))
+        )
         content = content[2880 * (card_no // 36 + 1) :]
         if len(content) < n_bytes:
             return "truncated", []
@@ -135,7 +143,9 @@ class Exposure:
 
     def centroid_at(self, x0: int, y0: int) -> dict | None:
         box = [
-            (x, y, adu) for x in range(x0 - 4, x0 + 5) for y, adu in self.column(x, range(y0 - 4, y0 + 5)).items()
+            (x, y, adu)
+            for x in range(x0 - 4, x0 + 5)
+            for y, adu in self.column(x, range(y0 - 4, y0 + 5)).items()
         ]
         background = statistics.median(adu for _, _, adu in box) if box else 0
         lit = [(x, y, adu - background) for x, y, adu in box if adu > background]
@@ -143,7 +153,13 @@ class Exposure:
             return None
         weight = sum(w for _, _, w in lit)
         cx, cy = (sum(pixel[axis] * pixel[2] for pixel in lit) / weight for axis in (0, 1))
-        return {"cx": cx, "cy": cy, "background": background, "weight": weight, "n_pixels": len(box)}
+        return {
+            "cx": cx,
+            "cy": cy,
+            "background": background,
+            "weight": weight,
+            "n_pixels": len(box),
+        }
 
     @cached_property
     def centroid(self) -> dict | None:
@@ -168,7 +184,9 @@ class Exposure:
 
     def sky_pixels(self, x: int) -> list[float]:
         row = nearest(self.centroid["cy"])
-        return list(self.column(x, [y for y in range(row - 7, row + 8) if abs(y - row) >= 4]).values())
+        return list(
+            self.column(x, [y for y in range(row - 7, row + 8) if abs(y - row) >= 4]).values()
+        )
 
     def sky(self, x: int) -> float | None:
         return statistics.median(self.sky_pixels(x)) if self.sky_pixels(x) else None
@@ -216,7 +234,14 @@ class Exposure:
                 if sum(adus) >= 0 and is_positive(gain):
                     flux_err = math.sqrt(sum(adus) / gain) / exptime
             samples.append(
-                {"path": self.path, "d": d, "x": x, "n_pixels": len(adus), "flux": flux, "flux_err": flux_err}
+                {
+                    "path": self.path,
+                    "d": d,
+                    "x": x,
+                    "n_pixels": len(adus),
+                    "flux": flux,
+                    "flux_err": flux_err,
+                }
             )
         return samples
 
@@ -225,7 +250,9 @@ class Exposure:
             return []
         name, cx = self.frame.setting("DISPERSR", "string"), self.centroid["cx"]
         grating = next((row for row in dispersers if row["disperser"] == name), {})
-        lines, distance, pixel = (grating.get(key) for key in ("lines_per_mm", "distance_mm", "pixel_mm"))
+        lines, distance, pixel = (
+            grating.get(key) for key in ("lines_per_mm", "distance_mm", "pixel_mm")
+        )
 
         def wavelength(x):
             if all(map(is_positive, (lines, distance, pixel))):
@@ -234,7 +261,9 @@ class Exposure:
 
         facts = {"night": self.night, "target": self.target, "disperser": name, "cx": cx}
         facts["airmass"] = self.frame.setting("AIRMASS")
-        return [{**sample, **facts, "lambda_nm": wavelength(sample["x"])} for sample in self.samples]
+        return [
+            {**sample, **facts, "lambda_nm": wavelength(sample["x"])} for sample in self.samples
+        ]
 
     @property
     def outcome(self) -> dict:
@@ -270,7 +299,9 @@ def expose(folder: str, paths, entries: list[dict]) -> list[Exposure]:
         logged, xpos, ypos = pointing
         target = catalogue.get((logged or "").upper())
         night = folders[-1] if folders else None
-        exposures.append(Exposure(path, night, contents[path], decision, logged, target, xpos, ypos))
+        exposures.append(
+            Exposure(path, night, contents[path], decision, logged, target, xpos, ypos)
+        )
     return exposures
 
 
@@ -301,7 +332,10 @@ def count_outcomes(exposures: list[Exposure]) -> dict:
         "attempted": attempted,
         "skipped": len(statuses) - attempted,
         "ok": statuses.count("ok"),
-        **{f"{kind}_errors": statuses.count(f"{kind}_error") for kind in ("index", "value", "remote")},
+        **{
+            f"{kind}_errors": statuses.count(f"{kind}_error")
+            for kind in ("index", "value", "remote")
+        },
         "attempted_ratio": attempted / len(statuses) if statuses else None,
         "ok_ratio": statuses.count("ok") / attempted if attempted else None,
         "n_samples": sum(len(exposure.samples) for exposure in exposures),
@@ -319,4 +353,7 @@ def nightly_counts(folder: str) -> list[dict]:
     """The counts of each night, followed by their total."""
     exposures = listed_exposures(folder)
     nights = grouped(exposures, lambda exposure: exposure.night) | {None: exposures}
-    return [{"is_total": night is None, "night": night, **count_outcomes(part)} for night, part in nights.items()]
+    return [
+        {"is_total": night is None, "night": night, **count_outcomes(part)}
+        for night, part in nights.items()
+    ]

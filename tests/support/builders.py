@@ -18,7 +18,13 @@ from starstreak.sources.logbook import logbook_entries
 STORED_TYPES = {8: "u1", 16: ">i2", 32: ">i4", 64: ">i8", -32: ">f4", -64: ">f8"}
 NOON = datetime(2026, 3, 1, 12)
 STAR = {"target": "Vega", "ra_deg": 10.0, "dec_deg": 20.0, "aliases": ["Alpha Lyr", None]}
-GRATING = {"disperser": "G1", "lines_per_mm": 300.0, "distance_mm": 55.0, "pixel_mm": 0.24, "throughput": 0.5}
+GRATING = {
+    "disperser": "G1",
+    "lines_per_mm": 300.0,
+    "distance_mm": 55.0,
+    "pixel_mm": 0.24,
+    "throughput": 0.5,
+}
 
 
 def arrow_table(rows: list[dict], schema: str) -> pa.Table:
@@ -46,23 +52,42 @@ def hdu(cards: list[str], data: bytes = b"") -> bytes:
 
 
 def empty_primary(**keywords) -> bytes:
-    return hdu([card(*item) for item in {"SIMPLE": True, "BITPIX": 8, "NAXIS": 0, **keywords}.items()])
+    return hdu(
+        [card(*item) for item in {"SIMPLE": True, "BITPIX": 8, "NAXIS": 0, **keywords}.items()]
+    )
 
 
 def image(pixels, bitpix: int = -64, extension: bool = False, raw_cards=(), **keywords) -> bytes:
     """An image HDU. A keyword set to None is left out."""
     stored = np.asarray(pixels).astype(STORED_TYPES[bitpix])
     opening = {"XTENSION": "IMAGE"} if extension else {"SIMPLE": True}
-    layout = {**opening, "BITPIX": bitpix, "NAXIS": 2, "NAXIS1": stored.shape[1], "NAXIS2": stored.shape[0]}
-    cards = [card(keyword, value) for keyword, value in (layout | keywords).items() if value is not None]
+    layout = {
+        **opening,
+        "BITPIX": bitpix,
+        "NAXIS": 2,
+        "NAXIS1": stored.shape[1],
+        "NAXIS2": stored.shape[0],
+    }
+    cards = [
+        card(keyword, value) for keyword, value in (layout | keywords).items() if value is not None
+    ]
     return hdu([*cards, *raw_cards], stored.tobytes())
 
 
 def binary_table(columns: dict[str, tuple[str, np.ndarray]], **keywords) -> bytes:
     """A table extension from each column's FITS format and big-endian values."""
     arrays = [values for _, values in columns.values()]
-    rows = [b"".join(values[row : row + 1].tobytes() for values in arrays) for row in range(len(arrays[0]))]
-    layout = {"XTENSION": "BINTABLE", "BITPIX": 8, "NAXIS": 2, "NAXIS1": len(rows[0]), "NAXIS2": len(rows)}
+    rows = [
+        b"".join(values[row : row + 1].tobytes() for values in arrays)
+        for row in range(len(arrays[0]))
+    ]
+    layout = {
+        "XTENSION": "BINTABLE",
+        "BITPIX": 8,
+        "NAXIS": 2,
+        "NAXIS1": len(rows[0]),
+        "NAXIS2": len(rows),
+    }
     layout |= {"PCOUNT": 0, "GCOUNT": 1, "TFIELDS": len(columns)}
     for number, (name, (form, _)) in enumerate(columns.items(), start=1):
         layout |= {f"TTYPE{number}": name, f"TFORM{number}": form}
@@ -116,9 +141,13 @@ def entries(spark: SparkSession, lines: list[dict]) -> DataFrame:
     return logbook_entries(table(spark, schemas.LOGBOOK_LINES, numbered))
 
 
-def work_list(spark: SparkSession, files: dict[str, bytes], lines: list[dict] | None = None) -> DataFrame:
+def work_list(
+    spark: SparkSession, files: dict[str, bytes], lines: list[dict] | None = None
+) -> DataFrame:
     lines = [line(path.split("/")[1]) for path in files] if lines is None else lines
-    return plan_work(packed(spark, files), entries(spark, lines), table(spark, schemas.TARGETS, [STAR]))
+    return plan_work(
+        packed(spark, files), entries(spark, lines), table(spark, schemas.TARGETS, [STAR])
+    )
 
 
 def spectrum(path: str, wavelengths, fluxes, **facts) -> list[dict]:

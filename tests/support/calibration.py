@@ -26,22 +26,37 @@ def file_points(path: str, content: bytes) -> list[dict] | None:
     layout = ">" + "".join(FIELD_FORMATS[table.own(f"TFORM{n}", "value")[-1]] for n in fields)
     wavelength, flux = names.index("WAVELENGTH"), names.index("FLUX")
     per_nm = 10 if table.own(f"TUNIT{wavelength + 1}", "value") == "Angstrom" else 1
-    identity = {"path": path, "target": primary.own("TARGET", "value"), "version": int(primary.own("VERSION"))}
+    identity = {
+        "path": path,
+        "target": primary.own("TARGET", "value"),
+        "version": int(primary.own("VERSION")),
+    }
     return [
-        {**identity, "row_no": row_no, "lambda_nm": finite(row[wavelength] / per_nm), "ref_flux": finite(row[flux])}
+        {
+            **identity,
+            "row_no": row_no,
+            "lambda_nm": finite(row[wavelength] / per_nm),
+            "ref_flux": finite(row[flux]),
+        }
         for row_no, row in enumerate(struct.iter_unpack(layout, table.data))
     ]
 
 
 def delivered_points(folder: str) -> list[dict]:
-    return [point for file in table_rows(folder, "calibration_files") for point in file_points(**file) or []]
+    return [
+        point
+        for file in table_rows(folder, "calibration_files")
+        for point in file_points(**file) or []
+    ]
 
 
 def curve(points: list[dict]) -> list[tuple[float, float]]:
     """One star's (wavelength, flux) in rising wavelength."""
     pairs = {(finite(point["lambda_nm"]), finite(point["ref_flux"])) for point in points}
     by_wavelength = grouped((pair for pair in pairs if None not in pair), lambda pair: pair[0])
-    return sorted((nm, statistics.fmean(flux for _, flux in same)) for nm, same in by_wavelength.items())
+    return sorted(
+        (nm, statistics.fmean(flux for _, flux in same)) for nm, same in by_wavelength.items()
+    )
 
 
 def installed_curves(folder: str) -> dict[str, list[tuple[float, float]]]:

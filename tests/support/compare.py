@@ -37,8 +37,12 @@ def sql_rows(folder: str, name: str) -> list[dict]:
 
 def _sort_key(values: Iterable) -> list:
     """Exact values sort before floats, so that rounding can't change the order of rows."""
-    exact = [(0, 0) if value is None or isinstance(value, float) else (1, value) for value in values]
-    return exact + [(1, round(value, 5)) if isinstance(value, float) else (0, 0) for value in values]
+    exact = [
+        (0, 0) if value is None or isinstance(value, float) else (1, value) for value in values
+    ]
+    return exact + [
+        (1, round(value, 5)) if isinstance(value, float) else (0, 0) for value in values
+    ]
 
 
 def _agree(actual, expected, tolerance: float) -> bool:

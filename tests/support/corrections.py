@@ -8,7 +8,9 @@ from tests.support.compare import sql_rows
 
 CELLS = ("target", "xpos", "ypos", "skip")
 SYNONYMS = {"file": "tag", "object": "target", "x": "xpos", "y": "ypos", "flag": "skip"}
-FLAGS = dict.fromkeys(["true", "t", "yes", "y", "1"], True) | dict.fromkeys(["false", "f", "no", "n", "0"], False)
+FLAGS = dict.fromkeys(["true", "t", "yes", "y", "1"], True) | dict.fromkeys(
+    ["false", "f", "no", "n", "0"], False
+)
 
 
 def parse_line(header: list[str], text: str) -> dict:
@@ -18,14 +20,19 @@ def parse_line(header: list[str], text: str) -> dict:
     values = next(csv.reader([text]))
     if len(values) != len(header):
         return {"verdict": "bad_width", **nothing}
-    cells = {name: values[header.index(name)].strip(" ") if name in header else "" for name in nothing}
+    cells = {
+        name: values[header.index(name)].strip(" ") if name in header else "" for name in nothing
+    }
     if not cells["tag"]:
         return {"verdict": "no_tag", **nothing}
     return {
         "verdict": "accepted",
         "tag": cells["tag"],
         "target": cells["target"] or None,
-        **{axis: int(cells[axis]) if re.fullmatch(r"[+-]?\d{1,9}", cells[axis]) else None for axis in ("xpos", "ypos")},
+        **{
+            axis: int(cells[axis]) if re.fullmatch(r"[+-]?\d{1,9}", cells[axis]) else None
+            for axis in ("xpos", "ypos")
+        },
         "skip": FLAGS.get(cells["skip"].lower()),
     }
 
@@ -46,9 +53,13 @@ def sheet_lines(folder: str) -> list[dict]:
 
 def corrected_entries(folder: str) -> list[dict]:
     original = {entry["tag"]: entry for entry in sql_rows(folder, "logbook_entries")}
-    merged = {tag: {**entry, "change": "kept", "revision_id": None} for tag, entry in original.items()}
+    merged = {
+        tag: {**entry, "change": "kept", "revision_id": None} for tag, entry in original.items()
+    }
     accepted = [line for line in sheet_lines(folder) if line["verdict"] == "accepted"]
-    for line in sorted(accepted, key=lambda line: (line["received_at"], line["revision_id"], line["sheet_line"])):
+    for line in sorted(
+        accepted, key=lambda line: (line["received_at"], line["revision_id"], line["sheet_line"])
+    ):
         if entry := original.get(line["tag"]):
             change = "confirmed" if all(entry[name] == line[name] for name in CELLS) else "updated"
         else:

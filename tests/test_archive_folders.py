@@ -11,7 +11,15 @@ from tests.support import builders as build
 from tests.support.compare import tuples
 
 LISTED = ["007/a.fits", "n1/a.fits", "n1/b c%20.fits", "n2 [x],{y}/été.fits", "n=3/a.fits"]
-IGNORED = ["top.fits", "n1/deep/d.fits", "n1/U.FITS", "n1/notes.txt", "n1/_u.fits", "n1/.h.fits", "_n/a.fits"]
+IGNORED = [
+    "top.fits",
+    "n1/deep/d.fits",
+    "n1/U.FITS",
+    "n1/notes.txt",
+    "n1/_u.fits",
+    "n1/.h.fits",
+    "_n/a.fits",
+]
 
 
 @pytest.fixture(scope="module")
@@ -28,12 +36,15 @@ def paths(files):
 def test_nightly_layout(spark, root, with_content):
     files = with_digest(list_archive(spark, root, with_content=with_content))
     assert tuples(files, "path", "night", "tag", "n_bytes", "sha256") == [
-        (path, *path.split("/"), len(path.encode()), hashlib.sha256(path.encode()).hexdigest()) for path in LISTED
+        (path, *path.split("/"), len(path.encode()), hashlib.sha256(path.encode()).hexdigest())
+        for path in LISTED
     ]
 
 
 def test_listing_reads_no_content(spark, root):
-    assert "content" not in list_archive(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert (
+        "content" not in list_archive(spark, root)._jdf.queryExecution().executedPlan().toString()
+    )
 
 
 @pytest.mark.parametrize("spell", [os.path.relpath, "file://{}/".format, "file:{}".format])
@@ -60,7 +71,10 @@ def test_selectors(spark, root, selectors, picked):
 
 def test_single_nights(spark, root):
     assert find_nights(spark, root) == ["007", "n1", "n2 [x],{y}", "n=3"]
-    assert paths(list_nights(spark, root, ["007", "n2 [x],{y}"])) == ["007/a.fits", "n2 [x],{y}/été.fits"]
+    assert paths(list_nights(spark, root, ["007", "n2 [x],{y}"])) == [
+        "007/a.fits",
+        "n2 [x],{y}/été.fits",
+    ]
 
 
 def test_empty_absent_and_misdescribed_archives(spark, tmp_path):

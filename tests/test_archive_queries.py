@@ -20,7 +20,11 @@ def all_hdus(folder):
 def test_validation_and_quarantine(spark, folder, tmp_path):
     expected = []
     for file in listed_exposures(folder):
-        layout = (len(file.hdus), file.hdus.index(file.frame), *file.frame.size) if file.frame else [None] * 4
+        layout = (
+            (len(file.hdus), file.hdus.index(file.frame), *file.frame.size)
+            if file.frame
+            else [None] * 4
+        )
         names = ("path", "verdict", "n_hdus", "frame_hdu", "width", "height")
         expected.append(dict(zip(names, (file.path, file.verdict, *layout), strict=True)))
     assert_same_rows(archive.fits_validation(spark, folder, str(tmp_path)), expected)
@@ -69,7 +73,10 @@ def test_pixel_rows(spark, folder):
 
 def haversine_arcsec(ra1, dec1, ra2, dec2):
     ra1, dec1, ra2, dec2 = map(math.radians, (ra1, dec1, ra2, dec2))
-    half = math.sin((dec2 - dec1) / 2) ** 2 + math.cos(dec1) * math.cos(dec2) * math.sin((ra2 - ra1) / 2) ** 2
+    half = (
+        math.sin((dec2 - dec1) / 2) ** 2
+        + math.cos(dec1) * math.cos(dec2) * math.sin((ra2 - ra1) / 2) ** 2
+    )
     return 3600 * math.degrees(2 * math.asin(math.sqrt(half)))
 
 
@@ -87,7 +94,12 @@ def test_crossmatch(spark, folder):
             near = [candidate for candidate in distances if candidate[0] <= 60]
             separation, target = min(near, default=(None, None))
             expected.append(
-                {"path": file.path, "target": target, "separation_arcsec": separation, "n_candidates": len(near)}
+                {
+                    "path": file.path,
+                    "target": target,
+                    "separation_arcsec": separation,
+                    "n_candidates": len(near),
+                }
             )
     assert_same_rows(archive.target_crossmatch(spark, folder), expected)
 
@@ -155,7 +167,9 @@ def find_spikes(frame):
     """The tested positions of a frame, and the excess of its spikes."""
     tested, spikes, pixels = [], {}, frame.pixels
     for (x, y), adu in pixels.items():
-        around = [pixels.get((x + dx, y + dy)) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if dx or dy]
+        around = [
+            pixels.get((x + dx, y + dy)) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if dx or dy
+        ]
         if None not in around:
             tested.append((x, y))
             if adu - max(around) > 100 and adu > 3 * max(around):
@@ -169,8 +183,18 @@ def test_hot_pixels_and_cosmic_rays(spark, folder, tmp_path):
         tested, spikes = find_spikes(file.frame)
         n_tested.update(tested)
         for (x, y), excess in spikes.items():
-            spoiled = [row["d"] for row in file.samples if row["x"] == x and y in file.aperture_rows(row["d"])]
-            hit = {"path": file.path, "x": x, "y": y, "adu": file.frame.pixels[x, y], "excess": excess}
+            spoiled = [
+                row["d"]
+                for row in file.samples
+                if row["x"] == x and y in file.aperture_rows(row["d"])
+            ]
+            hit = {
+                "path": file.path,
+                "x": x,
+                "y": y,
+                "adu": file.frame.pixels[x, y],
+                "excess": excess,
+            }
             hits.append({**hit, "spoiled_d": spoiled[0] if spoiled else None})
     hot = {
         (x, y): {

@@ -7,7 +7,12 @@ from starstreak import schemas
 from starstreak.models.forward import extract_by_model
 from starstreak.operators.catalogue import crossmatch
 from starstreak.operators.defects import cosmic_rays, hot_pixels
-from starstreak.operators.extraction import extract_exposures, spectrum_rows, sum_apertures, traced_stars
+from starstreak.operators.extraction import (
+    extract_exposures,
+    spectrum_rows,
+    sum_apertures,
+    traced_stars,
+)
 from starstreak.operators.frames import clipped_sky, frame_quality, pixel_quantiles
 from starstreak.operators.optimal import extract_optimally
 from starstreak.operators.stars import locate_stars, refine_centroids
@@ -51,7 +56,9 @@ def test_the_first_status_that_applies_wins(spark):
 
 def test_planted_star_tilt_and_flux_are_recovered(spark, dispersers):
     counts = np.linspace(900, 300, 56)
-    work = build.work_list(spark, {"n/a.fits": build.exposure(build.scene(counts, (10, 11), tilt=0.01))})
+    work = build.work_list(
+        spark, {"n/a.fits": build.exposure(build.scene(counts, (10, 11), tilt=0.01))}
+    )
     (trace,) = records(traced_stars(work).select("cx", "cy", "slope", "intercept"))
     assert trace == pytest.approx({"cx": 10, "cy": 11, "slope": 0.01, "intercept": 11}, abs=0.002)
     spectrum = spectrum_rows(extract_exposures(work, dispersers))
@@ -84,30 +91,46 @@ def awkward_frames() -> dict[str, bytes]:
 
 def test_awkward_frames_equal_the_plain_computation(spark):
     files = awkward_frames()
-    plain = [Exposure(path, "n", content, "attempted", "Vega", "Vega", 9, 10) for path, content in files.items()]
+    plain = [
+        Exposure(path, "n", content, "attempted", "Vega", "Vega", 9, 10)
+        for path, content in files.items()
+    ]
     expected = [sample for file in plain for sample in file.samples]
     assert_same_rows(sum_apertures(traced_stars(build.work_list(spark, files))), expected)
 
 
 def test_other_settings(spark, dispersers):
-    wide = ExtractionSettings(box_radius=8, sky_inner=9, sky_outer=14, d_min=30, d_max=39, aperture_half_width=7)
+    wide = ExtractionSettings(
+        box_radius=8, sky_inner=9, sky_outer=14, d_min=30, d_max=39, aperture_half_width=7
+    )
     frame = build.exposure(build.scene(star=(12, 20), sigma=2, size=(96, 41)))
     work = build.work_list(spark, {"n/a.fits": frame}, [build.line("a.fits", xpos="12", ypos="19")])
-    np.testing.assert_allclose(fluxes(spectrum_rows(extract_exposures(work, dispersers, wide))), [40] * 10, rtol=0.01)
+    np.testing.assert_allclose(
+        fluxes(spectrum_rows(extract_exposures(work, dispersers, wide))), [40] * 10, rtol=0.01
+    )
     with pytest.raises(ValueError, match="sky bands"):
         ExtractionSettings(sky_inner=8)
 
 
 def test_a_box_walks_onto_a_star_that_the_logbook_misses(spark):
-    work = build.work_list(spark, {"n/a.fits": build.exposure(build.scene(star=(15, 7), sigma=1.2))})
+    work = build.work_list(
+        spark, {"n/a.fits": build.exposure(build.scene(star=(15, 7), sigma=1.2))}
+    )
     (walk,) = records(refine_centroids(work))
-    assert (round(walk["cx"], 2), round(walk["cy"], 2), walk["rounds"], walk["converged"]) == (15, 7, 3, True)
+    assert (round(walk["cx"], 2), round(walk["cy"], 2), walk["rounds"], walk["converged"]) == (
+        15,
+        7,
+        3,
+        True,
+    )
     assert tuples(refine_centroids(work, max_moves=1), "rounds", "converged") == [(1, False)]
 
 
 def test_weighting_lowers_the_noise_and_fills_in_undefined_pixels(spark):
     random = np.random.default_rng(1)
-    files = {f"n/{n}.fits": build.exposure(random.poisson(build.scene(200, sky=100))) for n in range(30)}
+    files = {
+        f"n/{n}.fits": build.exposure(random.poisson(build.scene(200, sky=100))) for n in range(30)
+    }
     traces = traced_stars(build.work_list(spark, files))
     assert fluxes(extract_optimally(traces)).std() < 0.95 * fluxes(sum_apertures(traces)).std()
 
@@ -120,14 +143,20 @@ def test_weighting_lowers_the_noise_and_fills_in_undefined_pixels(spark):
 def test_the_image_model_separates_orders_and_resists_defects(spark, dispersers):
     random = np.random.default_rng(2)
     first_order, widths = np.linspace(9000, 2000, 56), np.gradient(WAVELENGTHS)
-    second_order = 0.2 * np.interp(WAVELENGTHS / 2, WAVELENGTHS, first_order / widths, left=0) * widths / 2
+    second_order = (
+        0.2 * np.interp(WAVELENGTHS / 2, WAVELENGTHS, first_order / widths, left=0) * widths / 2
+    )
     files = {}
     for number in range(12):
-        pixels = random.poisson(build.scene(first_order + second_order, tilt=0.012, sigma=1.4)).astype(float)
+        pixels = random.poisson(
+            build.scene(first_order + second_order, tilt=0.012, sigma=1.4)
+        ).astype(float)
         pixels[10, 60], pixels[15, 70] = np.nan, 5000
         files[f"n/{number}.fits"] = build.exposure(np.minimum(pixels, 2400), SATURATE=2400)
     modelled = extract_by_model(build.work_list(spark, files), dispersers)
-    np.testing.assert_allclose(fluxes(modelled).reshape(12, 56).mean(axis=0), first_order / 10, rtol=0.05)
+    np.testing.assert_allclose(
+        fluxes(modelled).reshape(12, 56).mean(axis=0), first_order / 10, rtol=0.05
+    )
     np.testing.assert_allclose(fluxes(modelled, "fwhm_px"), 2.3548 * 1.4, rtol=0.04)
     np.testing.assert_allclose(fluxes(modelled, "star_flux"), 2000, rtol=0.05)
     assert np.median(fluxes(modelled, "reduced_chi2")) == pytest.approx(1, abs=0.15)
@@ -135,13 +164,18 @@ def test_the_image_model_separates_orders_and_resists_defects(spark, dispersers)
 
 def test_the_image_model_survives_awkward_frames(spark, dispersers):
     work = build.work_list(spark, awkward_frames())
-    assert tuples(extract_by_model(work, dispersers), "path", "d") == tuples(sum_apertures(traced_stars(work)), "path", "d")
+    assert tuples(extract_by_model(work, dispersers), "path", "d") == tuples(
+        sum_apertures(traced_stars(work)), "path", "d"
+    )
 
 
 def test_constant_and_undefined_frames(spark):
     frames = {"a/flat.fits": np.full((7, 9), 0.1), "b/void.fits": np.full((2, 2), np.nan)}
-    files = build.packed(spark, {path: build.image(pixels, SATURATE=0.1) for path, pixels in frames.items()})
-    assert tuples(frame_quality(files), "path", "n_undefined", "n_saturated", "adu_median", "adu_mad") == [
+    files = build.packed(
+        spark, {path: build.image(pixels, SATURATE=0.1) for path, pixels in frames.items()}
+    )
+    quality = frame_quality(files)
+    assert tuples(quality, "path", "n_undefined", "n_saturated", "adu_median", "adu_mad") == [
         ("a/flat.fits", 0, 63, 0.1, 0.0),
         ("b/void.fits", 4, 0, None, None),
     ]
@@ -157,7 +191,9 @@ def test_a_hot_pixel_is_not_a_cosmic_ray(spark):
     frames[1][11, 60] = frames[1][17, 60] = 5000
     files = {f"n/{number}.fits": build.exposure(pixels) for number, pixels in enumerate(frames)}
     files["n/sliver.fits"] = build.image([[1, 900, 1]])
-    assert tuples(hot_pixels(build.packed(spark, files)), "x", "y", "n_tested", "n_spikes") == [(20, 3, 11, 11)]
+    assert tuples(hot_pixels(build.packed(spark, files)), "x", "y", "n_tested", "n_spikes") == [
+        (20, 3, 11, 11)
+    ]
     assert tuples(cosmic_rays(build.work_list(spark, files)), "path", "x", "y", "spoiled_d") == [
         ("n/1.fits", 60, 11, 51),
         ("n/1.fits", 60, 17, None),
@@ -170,7 +206,12 @@ def test_crossmatch_across_the_seam_and_the_pole(spark):
     def at(name, ra, dec):
         return {"path": name, "target": name, "ra_deg": ra, "dec_deg": dec}
 
-    stars = [at("seam b", 359.999, 0.0), at("seam a", 359.999, 0.0), at("pole", 0.0, 89.995), at("lost", np.nan, 0.0)]
+    stars = [
+        at("seam b", 359.999, 0.0),
+        at("seam a", 359.999, 0.0),
+        at("pole", 0.0, 89.995),
+        at("lost", np.nan, 0.0),
+    ]
     frames = [at("1", 0.001, 0.0), at("2", 180.0, 89.995), at("3", 0.0157, 0.0), at("4", None, 0.0)]
     matches = crossmatch(build.table(spark, schema, frames), build.table(spark, schema, stars))
     assert tuples(matches) == [

@@ -24,11 +24,17 @@ def attempted_exposures(folder):
 def test_guarded_map(spark, folder):
     expected = []
     for file in attempted_exposures(folder):
-        status = "value_error" if not file.frame else "ok" if file.points_at_frame else "index_error"
+        status = (
+            "value_error" if not file.frame else "ok" if file.points_at_frame else "index_error"
+        )
         adu = file.frame.pixels.get((file.xpos, file.ypos)) if status == "ok" else None
-        expected.append({"path": file.path, "status": status, "adu": adu, "explained": status != "ok"})
+        expected.append(
+            {"path": file.path, "status": status, "adu": adu, "explained": status != "ok"}
+        )
     actual = extraction.guarded_map(spark, folder)
-    assert_same_rows(actual.selectExpr("path", "status", "adu", "message IS NOT NULL AS explained"), expected)
+    assert_same_rows(
+        actual.selectExpr("path", "status", "adu", "message IS NOT NULL AS explained"), expected
+    )
 
 
 def test_cutouts(spark, folder):
@@ -55,7 +61,12 @@ def test_refined_centroids(spark, folder):
             if not (star := file.centroid_at(*centre)):
                 break
             last_centre, centre = centre, (nearest(star["cx"]), nearest(star["cy"]))
-            expected[file.path] = {"path": file.path, **star, "rounds": count, "converged": centre == last_centre}
+            expected[file.path] = {
+                "path": file.path,
+                **star,
+                "rounds": count,
+                "converged": centre == last_centre,
+            }
             if centre == last_centre:
                 break
     assert_same_rows(extraction.centroid_refine(spark, folder), expected.values())
@@ -83,7 +94,9 @@ def test_pointing_offsets(spark, folder):
 
 def test_target_yield(spark, folder):
     expected = []
-    for name, files in grouped(attempted_exposures(folder), lambda file: file.logged_target.upper()).items():
+    for name, files in grouped(
+        attempted_exposures(folder), lambda file: file.logged_target.upper()
+    ).items():
         good = [file for file in files if file.status == "ok"]
         airmasses = {file.frame.setting("AIRMASS") for file in good} - {None}
         expected.append(
@@ -91,7 +104,9 @@ def test_target_yield(spark, folder):
                 "logged_target": name,
                 **count_outcomes(files),
                 "ok_nights": len({file.night for file in good}),
-                "ok_seconds": sum(filter(is_positive, (file.frame.setting("EXPTIME") for file in good)), 0.0),
+                "ok_seconds": sum(
+                    filter(is_positive, (file.frame.setting("EXPTIME") for file in good)), 0.0
+                ),
                 "min_airmass": min(airmasses, default=None),
                 "max_airmass": max(airmasses, default=None),
             }
@@ -110,7 +125,12 @@ def test_sky(spark, folder):
 
 def test_traces(spark, folder):
     expected = [
-        {"path": file.path, "slope": file.trace[0], "intercept": file.trace[1], "n_columns": len(file.lit_columns)}
+        {
+            "path": file.path,
+            "slope": file.trace[0],
+            "intercept": file.trace[1],
+            "n_columns": len(file.lit_columns),
+        }
         for file in good_exposures(folder)
     ]
     assert_same_rows(extraction.trace_fit(spark, folder), expected)
@@ -126,7 +146,10 @@ def weighted_sample(file, sample):
     sigma = max(statistics.median(widths), 0.5) if widths else 1
     ridge = file.trace[1] + file.trace[0] * d
     bell = {y: math.exp(-((y - ridge) ** 2) / (2 * sigma**2)) for y in file.aperture_rows(d)}
-    pixels = [(adu - sky, bell[y] / sum(bell.values())) for y, adu in file.column(sample["x"], bell).items()]
+    pixels = [
+        (adu - sky, bell[y] / sum(bell.values()))
+        for y, adu in file.column(sample["x"], bell).items()
+    ]
     counts = sum(net for net, _ in pixels)
     for _ in range(5):
         weighed = [(net, share, max(1, sky + counts * share) / gain) for net, share in pixels]
@@ -148,7 +171,12 @@ def test_optimal_extraction(spark, folder):
 
 def test_focus(spark, folder):
     columns = [
-        (row["disperser"], 50 * math.floor(row["lambda_nm"] / 50), file.path, 2.3548 * column["sigma"])
+        (
+            row["disperser"],
+            50 * math.floor(row["lambda_nm"] / 50),
+            file.path,
+            2.3548 * column["sigma"],
+        )
         for file in good_exposures(folder)
         for row in file.spectrum(table_rows(folder, "dispersers"))
         if row["lambda_nm"] and (column := file.lit_columns.get(row["d"])) and column["n_lit"] >= 2
@@ -167,7 +195,10 @@ def test_focus(spark, folder):
 
 
 def test_forward_model_agrees_with_the_aperture_sum_on_bright_samples(spark, folder):
-    modelled = {(row["path"], row["d"]): row for row in records(extraction.forward_model_extract(spark, folder))}
+    modelled = {
+        (row["path"], row["d"]): row
+        for row in records(extraction.forward_model_extract(spark, folder))
+    }
     summed = {(row["path"], row["d"]): row for row in all_spectra(folder)}
     assert modelled.keys() == summed.keys()
     ratios = [

@@ -63,9 +63,14 @@ def test_verdicts(spark):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 3600), st.sampled_from(b"0123456789-. '/=E\xff"))), st.integers(0, 9000))
+@given(
+    st.lists(st.tuples(st.integers(0, 3600), st.sampled_from(b"0123456789-. '/=E\xff"))),
+    st.integers(0, 9000),
+)
 def test_damage_never_raises_anything_but_a_verdict(changes, length):
-    content = bytearray(build.empty_primary() + build.image(SIX, 16, extension=True, PCOUNT=0, BLANK=3, BZERO=1))
+    content = bytearray(
+        build.empty_primary() + build.image(SIX, 16, extension=True, PCOUNT=0, BLANK=3, BZERO=1)
+    )
     for position, byte in changes:
         content[position] = byte
     try:
@@ -86,7 +91,9 @@ def test_only_the_wanted_rows_of_a_large_file_are_fetched():
             return fetched[-1]
 
     frame = frame_of(Metered(pa.BufferReader(build.image(pixels, 32))))
-    np.testing.assert_array_equal(frame.pixels(slice(700, 709), slice(5, 14)), pixels[700:709, 5:14])
+    np.testing.assert_array_equal(
+        frame.pixels(slice(700, 709), slice(5, 14)), pixels[700:709, 5:14]
+    )
     assert sum(map(len, fetched)) < 25_000
 
 
@@ -101,7 +108,9 @@ def test_cards_of_a_long_header(spark):
         "PAIR    = (1, 2)",
         "NOEQUAL   7",
     ]
-    cards = fits_images.read_cards(build.packed(spark, {"n/a.fits": build.image(SIX, raw_cards=raw)}))
+    cards = fits_images.read_cards(
+        build.packed(spark, {"n/a.fits": build.image(SIX, raw_cards=raw)})
+    )
     assert tuples(cards.where("card_no > 4"), "card_no", "keyword", "kind", "value", "number") == [
         (45, "NOTE", "string", " crew's 1/2", None),
         (46, "EXPTIME", "number", "1.5D2", 150.0),
@@ -114,7 +123,9 @@ def test_cards_of_a_long_header(spark):
 
 def test_an_extension_inherits_only_the_settings_it_lacks(spark):
     primary = build.empty_primary(EXPTIME=5, AIRMASS=1.5, GAIN=2, OBJECT="Vega")
-    extension = build.image(SIX, extension=True, AIRMASS="unknown", GAIN=0, OBJECT="", raw_cards=["GAIN    = 9"])
+    extension = build.image(
+        SIX, extension=True, AIRMASS="unknown", GAIN=0, OBJECT="", raw_cards=["GAIN    = 9"]
+    )
     headers = fits_images.read_headers(build.packed(spark, {"n/a.fits": primary + extension}))
     assert tuples(headers, "hdu", "kind", "width", "exptime", "airmass", "gain", "object_name") == [
         (0, "PRIMARY", None, 5.0, 1.5, 2.0, "Vega"),
@@ -133,7 +144,9 @@ def test_pixel_rows_of_every_image(spark):
         (2, 0, [None, 8], 1, 8, 8),
         (2, 1, [None, None], 0, None, None),
     ]
-    alone = fits_images.read_pixel_rows(build.packed(spark, {"n/a.fits": SOUND, "n/b.fits": b"text"}))
+    alone = fits_images.read_pixel_rows(
+        build.packed(spark, {"n/a.fits": SOUND, "n/b.fits": b"text"})
+    )
     assert tuples(alone, "y", "adu") == [(0, [1, 2, 3]), (1, [4, 5, 6])]
 
 
@@ -151,9 +164,12 @@ def test_calibration_columns_are_found_by_name(spark, tmp_path):
         "cut.fits": sound[: 2 * 2880 + 5],
         "no_flux.fits": identity + TABLE,
         "no_table.fits": identity,
-        "text_version.fits": build.empty_primary(TARGET="Vega", VERSION="2") + build.binary_table(columns),
+        "text_version.fits": build.empty_primary(TARGET="Vega", VERSION="2")
+        + build.binary_table(columns),
     }
-    points = load_calibration_folder(spark, build.write_files(tmp_path / "in", files), str(tmp_path))
+    points = load_calibration_folder(
+        spark, build.write_files(tmp_path / "in", files), str(tmp_path)
+    )
     assert tuples(points) == [
         ("deep/sound.fits", 0, "Vega", 2, 400.0, 2.5),
         ("deep/sound.fits", 1, "Vega", 2, 410.5, None),
@@ -179,16 +195,25 @@ def test_export_keeps_odd_names_and_values(spark, tmp_path):
     assert_same_rows(read_spectrum_samples(spark, str(out)), rows + as_nulls, tolerance=0)
 
     files = [path for path in tmp_path.rglob("*") if path.is_file()]
-    assert sorted((str(path.relative_to(out)),) for path in files) == tuples(exported, "output_file")
+    assert sorted((str(path.relative_to(out)),) for path in files) == tuples(
+        exported, "output_file"
+    )
     for path in files:
         _, (_, table) = parse_file(path.read_bytes())
         assert path.stat().st_size % 2880 == 0 and table.own("XTENSION", "value") == "BINTABLE"
-    assert tuples(leftover_files(exported.where("path != '007/a.fits'"), str(out))) == [("007/a_spectrum.fits",)]
+    assert tuples(leftover_files(exported.where("path != '007/a.fits'"), str(out))) == [
+        ("007/a_spectrum.fits",)
+    ]
 
 
 @settings(deadline=None, database=None)
-@given(st.sets(st.from_regex(r"(n|m|\.\.)?/?[a_. /]{0,3}(\.fits)?", fullmatch=True)), st.text("n./_", max_size=3))
+@given(
+    st.sets(st.from_regex(r"(n|m|\.\.)?/?[a_. /]{0,3}(\.fits)?", fullmatch=True)),
+    st.text("n./_", max_size=3),
+)
 def test_spectrum_files_never_collide_or_leave_the_folder(paths, night):
     names = {spectrum_file_name(night, path) for path in paths}
     assert len(names) == len(paths)
-    assert all([segment[0] not in "._" for segment in name.split("/")] == [True, True] for name in names)
+    assert all(
+        [segment[0] not in "._" for segment in name.split("/")] == [True, True] for name in names
+    )

@@ -17,7 +17,9 @@ def run(spark, raised: list, **options):
         return {"square": number**2, "words": ["fine"]}
 
     rows = spark.range(len(raised), numPartitions=1)
-    return guarded_map(rows, routine, "square bigint, words array<string>", ["id"], ["id"], **options)
+    return guarded_map(
+        rows, routine, "square bigint, words array<string>", ["id"], ["id"], **options
+    )
 
 
 def test_expected_errors_become_rows(spark):
@@ -32,7 +34,10 @@ def test_expected_errors_become_rows(spark):
 
 def test_the_first_matching_class_names_the_status(spark):
     errors = {KeyError: "no_key", LookupError: "lookup", IndexError: "never"}
-    assert tuples(run(spark, [KeyError(), IndexError()], errors=errors), "id", "status") == [(0, "no_key"), (1, "lookup")]
+    assert tuples(run(spark, [KeyError(), IndexError()], errors=errors), "id", "status") == [
+        (0, "no_key"),
+        (1, "lookup"),
+    ]
 
 
 def test_any_other_error_fails_the_job(spark):

@@ -25,7 +25,11 @@ LABELS = {
 def labels(spark, *reports):
     """Labels from (run id, hours after noon or None, text)."""
     rows = [
-        {"run_id": run_id, "logged_at": None if hours is None else build.NOON + timedelta(hours=hours), "label": text}
+        {
+            "run_id": run_id,
+            "logged_at": None if hours is None else build.NOON + timedelta(hours=hours),
+            "label": text,
+        }
         for run_id, hours, text in reports
     ]
     return build.table(spark, schemas.RUN_LABELS, rows)
@@ -38,7 +42,10 @@ def test_only_a_whole_final_suffix_is_an_error_and_labels_can_be_rebuilt(spark):
 
 def test_one_file_list_per_status(spark, tmp_path):
     load_run_labels(labels(spark, *((1, 0, text) for text in LABELS)), str(tmp_path))
-    assert tuples(spark.read.parquet(str(tmp_path / "file_lists" / "status=value_error")), "path") == [("a.fits",)]
+    assert (
+        tuples(spark.read.parquet(str(tmp_path / "file_lists" / "status=value_error")), "path")
+        == [("a.fits",)]
+    )
     assert len(list(tmp_path.glob("file_lists/status=*"))) == 4
 
 
@@ -59,7 +66,11 @@ def test_path_keys(spark):
 def test_runs_merge_in_any_order_or_twice(spark, tmp_path, order):
     deliveries = [
         [(1, 1, "file:/007/a.fits"), (1, None, "007/b.fits_IndexError_BAD"), (1, 1, "n2/c.fits")],
-        [(2, 2, "/x/007/a.fits_ValueError_BAD"), (2, 2, "007/b.fits"), (1, 3, "007/b.fits_IndexError_BAD")],
+        [
+            (2, 2, "/x/007/a.fits_ValueError_BAD"),
+            (2, 2, "007/b.fits"),
+            (1, 3, "007/b.fits_IndexError_BAD"),
+        ],
     ]
     store = OutcomeStore(spark, str(tmp_path))
     for number in order:

@@ -49,7 +49,10 @@ LATE = [path for path in FILES if path not in EARLY]
 
 def spectra_of(statuses: dict[str, str]) -> list[dict]:
     good = [path for path, status in statuses.items() if status == "ok"]
-    files = [Exposure(path, path.split("/")[0], FILES[path], "attempted", "Vega", "Vega", 9, 10) for path in good]
+    files = [
+        Exposure(path, path.split("/")[0], FILES[path], "attempted", "Vega", "Vega", 9, 10)
+        for path in good
+    ]
     return [row for file in files for row in file.spectrum([build.GRATING])]
 
 
@@ -69,8 +72,24 @@ class Observatory:
         return build.write_files(self.home / "archive", {path: FILES[path] for path in paths})
 
     def run(self, command: str, *options: str) -> None:
-        inputs = ["--archive", self.archive, "--logbook", str(self.home / "logbook.csv"), "--tables", str(self.home)]
-        arguments = [command, *inputs, "--column", "file", "tag", "--output", str(self.out), *options]
+        inputs = [
+            "--archive",
+            self.archive,
+            "--logbook",
+            str(self.home / "logbook.csv"),
+            "--tables",
+            str(self.home),
+        ]
+        arguments = [
+            command,
+            *inputs,
+            "--column",
+            "file",
+            "tag",
+            "--output",
+            str(self.out),
+            *options,
+        ]
         run_command(self.spark, parse_arguments(arguments))
 
     def stored_files(self, night: str = "*") -> set[Path]:
@@ -90,7 +109,14 @@ def test_a_run_reports_and_a_rerun_replaces(site, capsys):
     site.deliver(FILES)
     site.run("extract")
     site.assert_saved(STATUSES)
-    assert [int(line.split()[-1]) for line in capsys.readouterr().out.splitlines()] == [9, 7, 5, 0, 1, 1]
+    assert [int(line.split()[-1]) for line in capsys.readouterr().out.splitlines()] == [
+        9,
+        7,
+        5,
+        0,
+        1,
+        1,
+    ]
     site.run("extract", "--layout", "glob", "--select", "*/a.fits", "--reject", "target = 'Deneb'")
     site.assert_saved({"007/a.fits": "ok", "n 2/a.fits": "ok"})
 
@@ -108,9 +134,15 @@ def test_an_unknown_layout_is_refused_before_any_work(site):
 
 def test_skipped_files_are_never_opened(site, spark):
     site.deliver(FILES)
-    reduction = Reduction.from_csv(str(site.home / "logbook.csv"), Tables(spark, str(site.home)), {"file": "tag"})
-    unreachable = "IF(tag IN ('flagged.fits', 'unlogged.fits'), 'file:/nowhere', location) AS location"
-    files = list_archive(spark, site.archive).selectExpr("path", "night", "tag", "length", unreachable)
+    reduction = Reduction.from_csv(
+        str(site.home / "logbook.csv"), Tables(spark, str(site.home)), {"file": "tag"}
+    )
+    unreachable = (
+        "IF(tag IN ('flagged.fits', 'unlogged.fits'), 'file:/nowhere', location) AS location"
+    )
+    files = list_archive(spark, site.archive).selectExpr(
+        "path", "night", "tag", "length", unreachable
+    )
     assert dict(tuples(reduction.extract(reduction.plan(files)), "path", "status")) == STATUSES
 
 
@@ -133,7 +165,10 @@ def test_resuming_does_only_unfinished_files_and_ignores_uncommitted_work(site):
     site.deliver(EARLY)
     site.run("extract")
     abandoned = next(iter(site.stored_files("007"))).read_bytes()
-    leftovers = [".spark-staging-dead/night=007/part.parquet", "_temporary/0/task_1_0_m_0/night=007/part.parquet"]
+    leftovers = [
+        ".spark-staging-dead/night=007/part.parquet",
+        "_temporary/0/task_1_0_m_0/night=007/part.parquet",
+    ]
     build.write_files(site.out / "exposures", dict.fromkeys(leftovers, abandoned))
     site.deliver(LATE)
     site.run("resume")
@@ -141,7 +176,10 @@ def test_resuming_does_only_unfinished_files_and_ignores_uncommitted_work(site):
     site.run("resume")
     assert site.stored_files() == stored
     site.assert_saved(STATUSES)
-    assert dict(tuples(site.output.exposures(), "path", "run")) == dict.fromkeys(EARLY, 1) | dict.fromkeys(LATE, 2)
+    assert (
+        dict(tuples(site.output.exposures(), "path", "run"))
+        == dict.fromkeys(EARLY, 1) | dict.fromkeys(LATE, 2)
+    )
 
 
 def test_a_retry_recovers_aliases_and_a_second_one_changes_nothing(site):
@@ -158,7 +196,12 @@ def test_a_corrected_night_loses_its_only_spectrum(site):
     site.deliver(FILES)
     site.run("extract")
     untouched = site.stored_files("007")
-    sheet = "tag,target,x,y,flag\nonly.fits,Vega,9,10,yes\nunlogged.fits,Vega,9,10,\nb.fits,Vega,9,10,false"
+    sheet = (
+        "tag,target,x,y,flag\n"
+        "only.fits,Vega,9,10,yes\n"
+        "unlogged.fits,Vega,9,10,\n"
+        "b.fits,Vega,9,10,false"
+    )
     revision = {"revision_id": 1, "received_at": build.NOON, "csv_text": sheet}
     site.add_table("logbook_revisions", schemas.LOGBOOK_REVISIONS, [revision])
     site.run("reprocess")
@@ -170,10 +213,18 @@ def test_fits_export_can_be_repeated(site, spark):
     site.deliver(FILES)
     for _ in range(2):
         site.run("extract-fits")
-    written = {str(path.relative_to(site.out)) for path in site.out.glob("*/*") if path.parent.name != "_failures"}
-    assert written == {path.replace(".fits", "_spectrum.fits") for path in FILES if STATUSES[path] == "ok"}
+    written = {
+        str(path.relative_to(site.out))
+        for path in site.out.glob("*/*")
+        if path.parent.name != "_failures"
+    }
+    assert written == {
+        path.replace(".fits", "_spectrum.fits") for path in FILES if STATUSES[path] == "ok"
+    }
     assert_same_rows(read_spectrum_samples(spark, str(site.out)), spectra_of(STATUSES))
-    failures = sorted(text for part in site.out.glob("_failures/part*") for text in part.read_text().splitlines())
+    failures = sorted(
+        text for part in site.out.glob("_failures/part*") for text in part.read_text().splitlines()
+    )
     assert failures == ["007/alias.fits_RemoteServiceError_BAD", "007/cut.fits_ValueError_BAD"]
 
 
@@ -184,7 +235,9 @@ def test_science_jobs_recover_the_planted_extinction(site, spark):
     site.run("measure-atmosphere")
     site.run("compare-dispersers")
     curves = spark.read.parquet(str(site.out / "transmission")).selectExpr("round(transmission, 2)")
-    ranking = spark.read.parquet(str(site.out / "disperser_report")).selectExpr("round(of_nominal, 2)")
+    ranking = spark.read.parquet(str(site.out / "disperser_report")).selectExpr(
+        "round(of_nominal, 2)"
+    )
     assert (tuples(curves.distinct()), tuples(ranking.distinct())) == ([(0.5,)], [(0.8,)])
 
 
@@ -199,7 +252,10 @@ def test_ingest_equals_one_batch_run_despite_restarts_and_a_replay(site):
     for delivery in (EARLY, LATE):
         site.deliver(delivery)
         site.run("ingest")
-    assert dict(tuples(site.output.exposures(), "path", "run")) == dict.fromkeys(EARLY, 1) | dict.fromkeys(LATE, 2)
+    assert (
+        dict(tuples(site.output.exposures(), "path", "run"))
+        == dict.fromkeys(EARLY, 1) | dict.fromkeys(LATE, 2)
+    )
     stored = site.stored_files()
     site.run("ingest")
     assert site.stored_files() == stored
@@ -222,5 +278,10 @@ def test_the_live_report_counts_each_file_once(site, spark):
 
 
 def test_a_query_from_the_command_line(spark, folder, tmp_path):
-    run_command(spark, parse_arguments(["query", "fits_validation", "--tables", folder, "--output", str(tmp_path)]))
+    run_command(
+        spark,
+        parse_arguments(
+            ["query", "fits_validation", "--tables", folder, "--output", str(tmp_path)]
+        ),
+    )
     assert {path.name for path in tmp_path.iterdir()} == {"fits_validation", "quarantine"}

@@ -16,9 +16,33 @@ from tests.support import builders as build
 from tests.support.compare import tuples
 
 READINGS = {
-    "xpos": {" +07 ": 7, "-2147483648": -(2**31), "2147483648": None, "9.5": None, "9\n": None, "\t9": None, "٩": None},
-    "skip": {"Y ": True, "tRuE": True, "0": False, "n": False, "?": None, "yes please": None, "": None},
-    "airmass": {"1.": 1.0, "-.5e1": -5.0, "1,5": None, "NaN": None, "1e999": None, "1.5d": None, "0x10": None},
+    "xpos": {
+        " +07 ": 7,
+        "-2147483648": -(2**31),
+        "2147483648": None,
+        "9.5": None,
+        "9\n": None,
+        "\t9": None,
+        "٩": None,
+    },
+    "skip": {
+        "Y ": True,
+        "tRuE": True,
+        "0": False,
+        "n": False,
+        "?": None,
+        "yes please": None,
+        "": None,
+    },
+    "airmass": {
+        "1.": 1.0,
+        "-.5e1": -5.0,
+        "1,5": None,
+        "NaN": None,
+        "1e999": None,
+        "1.5d": None,
+        "0x10": None,
+    },
     "obs_time": {
         " 2025-10-05 02:30:00": datetime(2025, 10, 5, 2, 30),
         "2026-02-30 01:00:00": None,
@@ -33,7 +57,9 @@ READINGS = {
 @pytest.mark.parametrize("column", READINGS)
 def test_cell_types(spark, column):
     entries = build.entries(spark, [{"tag": repr(text), column: text} for text in READINGS[column]])
-    assert [value for _, value in tuples(entries, "line_no", column)] == list(READINGS[column].values())
+    assert [value for _, value in tuples(entries, "line_no", column)] == list(
+        READINGS[column].values()
+    )
 
 
 def test_the_earliest_line_is_the_entry_whole(spark):
@@ -46,7 +72,8 @@ def test_the_earliest_line_is_the_entry_whole(spark):
         build.line("  "),
         build.line(None),
     ]
-    assert tuples(build.entries(spark, lines), "tag", "line_no", "xpos", "seeing", "n_lines", "conflict") == [
+    entries = build.entries(spark, lines)
+    assert tuples(entries, "tag", "line_no", "xpos", "seeing", "n_lines", "conflict") == [
         ("B", 5, 9, None, 1, False),
         ("a", 1, None, None, 2, True),
         ("b", 3, 9, None, 2, False),
@@ -56,21 +83,35 @@ def test_the_earliest_line_is_the_entry_whole(spark):
 def test_csv_with_other_headings_and_quoted_text(spark, tmp_path):
     header = "\N{BOM}Notes,File.Name,TARGET,X,ypos\n"
     parts = {
-        "march 1.csv": header + '"thin, ""high""\ncloud \\",a.fits,Vega,9,10\n,b.fits,Vega,abc,10\n',
+        "march 1.csv": header
+        + '"thin, ""high""\ncloud \\",a.fits,Vega,9,10\n,b.fits,Vega,abc,10\n',
         "march 2.csv": header + "," + "a.fits,Deneb,9,10" + " " * 200 + "\n",
     }
-    folder = build.write_files(tmp_path / "csv", {name: text.encode() for name, text in parts.items()})
+    folder = build.write_files(
+        tmp_path / "csv", {name: text.encode() for name, text in parts.items()}
+    )
     columns = {"file.name": "tag", "X": "xpos", "Notes": "remarks"}
-    assert tuples(read_logbook_csv(spark, folder, columns), "line_no", "remarks")[0] == (1, 'thin, "high"\ncloud \\')
+    assert tuples(read_logbook_csv(spark, folder, columns), "line_no", "remarks")[0] == (
+        1,
+        'thin, "high"\ncloud \\',
+    )
     entries = load_logbook(spark, folder, str(tmp_path), columns)
-    assert tuples(entries, "tag", "target", "xpos", "skip") == [("a.fits", "Vega", 9, None), ("b.fits", "Vega", None, None)]
-    assert tuples(spark.read.parquet(str(tmp_path / "conflicting_lines")), "target") == [("Deneb",), ("Vega",)]
+    assert tuples(entries, "tag", "target", "xpos", "skip") == [
+        ("a.fits", "Vega", 9, None),
+        ("b.fits", "Vega", None, None),
+    ]
+    assert tuples(spark.read.parquet(str(tmp_path / "conflicting_lines")), "target") == [
+        ("Deneb",),
+        ("Vega",),
+    ]
     with pytest.raises(ValueError, match="file name"):
         read_logbook_csv(spark, folder)
 
 
 def test_triage_and_a_rule_of_ones_own(spark):
-    files = build.packed(spark, dict.fromkeys(["n/a.fits", "m/a.fits", "n/b.fits", "n/c.fits", "n/d.fits"], b"x"))
+    files = build.packed(
+        spark, dict.fromkeys(["n/a.fits", "m/a.fits", "n/b.fits", "n/c.fits", "n/d.fits"], b"x")
+    )
     entries = build.entries(
         spark,
         [
@@ -88,13 +129,19 @@ def test_triage_and_a_rule_of_ones_own(spark):
         ("n/d.fits", "not_in_logbook", None),
     ]
     for rule in ("seeing > 2", F.col("seeing") > 2):
-        assert tuples(triage(files, entries, rule).where("status = 'attempted'"), "path") == [("n/b.fits",)]
+        assert tuples(triage(files, entries, rule).where("status = 'attempted'"), "path") == [
+            ("n/b.fits",)
+        ]
 
 
 def sheets(spark, texts: dict[int, str]):
     """Sheets by id; the higher the id, the earlier it was received."""
     rows = [
-        {"revision_id": number, "received_at": build.NOON - timedelta(hours=number), "csv_text": text}
+        {
+            "revision_id": number,
+            "received_at": build.NOON - timedelta(hours=number),
+            "csv_text": text,
+        }
         for number, text in texts.items()
     ]
     return build.table(spark, schemas.LOGBOOK_REVISIONS, rows)
@@ -103,11 +150,13 @@ def sheets(spark, texts: dict[int, str]):
 def test_correction_lines(spark):
     long_note = '"' + 'a, ""b"" ' * 20_000 + '"'
     texts = {
-        1: f'\N{BOM}Note, X ,FILE,tag\r\n\r\n{long_note},"7","a ""1"",2",other\r\n"open,1,a,b\n1,2,3\n,1, ,b',
+        1: f'\N{BOM}Note, X ,FILE,tag\r\n\r\n{long_note},"7","a ""1"",2",other\r\n'
+        '"open,1,a,b\n1,2,3\n,1, ,b',
         2: "object,y\nVega,3\n",
         3: "",
     }
-    assert tuples(correction_lines(sheets(spark, texts)), "revision_id", "sheet_line", "verdict", "tag", "xpos") == [
+    lines = correction_lines(sheets(spark, texts))
+    assert tuples(lines, "revision_id", "sheet_line", "verdict", "tag", "xpos") == [
         (1, 3, "accepted", 'a "1",2', 7),
         (1, 4, "bad_quotes", None, None),
         (1, 5, "bad_width", None, None),
@@ -119,7 +168,10 @@ def test_correction_lines(spark):
 @pytest.mark.parametrize("order", [(1, 2), (2, 1)])
 def test_sheets_may_be_applied_in_any_order_or_twice(spark, tmp_path, order):
     header = "tag,target,xpos,ypos\n"
-    texts = {1: header + "a,Deneb,1,1\na,Deneb,,2\nb,Vega,9,10", 2: header + "a,Altair,3,3\nb,Altair,3,3\nnew,Vega,4,4"}
+    texts = {
+        1: header + "a,Deneb,1,1\na,Deneb,,2\nb,Vega,9,10",
+        2: header + "a,Altair,3,3\nb,Altair,3,3\nnew,Vega,4,4",
+    }
     store = LogbookStore(spark, str(tmp_path))
     store.install(build.entries(spark, [build.line(tag) for tag in "abc"]))
     for number in (*order, order[0]):
@@ -134,7 +186,9 @@ def test_sheets_may_be_applied_in_any_order_or_twice(spark, tmp_path, order):
 
 def test_midnight_does_not_split_an_evening(spark):
     times = {"2026-03-01 12:00:00": "1", "2026-03-02 11:59:59": "2", "2026-03-02 12:00:00": None}
-    entries = build.entries(spark, [build.line(time, obs_time=time, seeing=seeing) for time, seeing in times.items()])
+    entries = build.entries(
+        spark, [build.line(time, obs_time=time, seeing=seeing) for time, seeing in times.items()]
+    )
     assert tuples(observing_conditions(entries), "evening", "n_entries", "median_seeing") == [
         (date(2026, 3, 1), 2, 1.5),
         (date(2026, 3, 2), 1, None),

@@ -1,4 +1,4 @@
-"""Fitted and learned models on spectra and entries made up for the tests, where the truth is known."""
+"""Fitted and learned models on data made up for the tests, where the truth is known."""
 
 import numpy as np
 import pytest
@@ -21,10 +21,20 @@ def bell(wavelengths, centre, sigma):
 
 
 def test_a_planted_gaussian_is_recovered(spark):
-    line = {"line": "band", "lambda_nm": 700.0, "half_width_nm": 50.0, "side_width_nm": 20.0, "origin": "telluric"}
+    line = {
+        "line": "band",
+        "lambda_nm": 700.0,
+        "half_width_nm": 50.0,
+        "side_width_nm": 20.0,
+        "origin": "telluric",
+    }
     rows = build.spectrum("n/a", GRID, 9 * (1 - 0.4 * bell(GRID, 703, 8)))
-    fits = fit_gaussians(build.saved(spark, rows), build.table(spark, schemas.SPECTRAL_LINES, [line]))
-    assert tuples(fits, "amplitude", "centre_nm", "sigma_nm") == [pytest.approx((0.4, 703, 8), abs=1e-3)]
+    fits = fit_gaussians(
+        build.saved(spark, rows), build.table(spark, schemas.SPECTRAL_LINES, [line])
+    )
+    assert tuples(fits, "amplitude", "centre_nm", "sigma_nm") == [
+        pytest.approx((0.4, 703, 8), abs=1e-3)
+    ]
 
 
 def test_a_planted_atmosphere_is_recovered_despite_a_spike(spark):
@@ -50,24 +60,42 @@ def test_a_planted_atmosphere_is_recovered_despite_a_spike(spark):
     for name, truth in {"water_mm": 6, "ozone_du": 250, "aerosol": 0.08, "cloud": 0.4}.items():
         assert abs(full[name] - truth) < full[f"{name}_err"] < 0.3 * truth
     assert (blue["status"], blue["water_mm"], blue["pressure_hpa"]) == ("fitted", None, 780)
-    assert (odd["status"], short["status"], short["cloud"]) == ("no_response", "too_few_samples", None)
+    assert (odd["status"], short["status"], short["cloud"]) == (
+        "no_response",
+        "too_few_samples",
+        None,
+    )
 
 
 def test_scaled_copies_are_not_distinct_shapes(spark):
     def shapes(*slopes):
-        spectra = [build.spectrum(f"n/{n}", GRID, 2**n * (1000 + slope * GRID)) for n, slope in enumerate(slopes)]
+        spectra = [
+            build.spectrum(f"n/{n}", GRID, 2**n * (1000 + slope * GRID))
+            for n, slope in enumerate(slopes)
+        ]
         return spectrum_shapes(build.saved(spark, *spectra))
 
     assert learn_basis(shapes(1, 1, 2, 2, 3)) is None
-    assert tuples(find_anomalies(shapes(1, 2, 3, 4)), "score", "worst_nm", "anomalous") == [(0.0, None, False)] * 4
+    assert (
+        tuples(find_anomalies(shapes(1, 2, 3, 4)), "score", "worst_nm", "anomalous")
+        == [(0.0, None, False)] * 4
+    )
 
 
 def test_a_star_is_classed_without_its_own_spectra(spark):
     random = np.random.default_rng(0)
-    classes = {f"{colour} {n}": colour for colour in ("blue", "red") for n in range(12)} | {"unique": "nebula"}
-    looks = {"blue": (GRID / 600) ** -2, "red": (GRID / 600) ** 2, "nebula": 1 + 5 * bell(GRID, 650, 20)}
+    classes = {f"{colour} {n}": colour for colour in ("blue", "red") for n in range(12)} | {
+        "unique": "nebula"
+    }
+    looks = {
+        "blue": (GRID / 600) ** -2,
+        "red": (GRID / 600) ** 2,
+        "nebula": 1 + 5 * bell(GRID, 650, 20),
+    }
     spectra = [
-        build.spectrum(f"n/{star} {copy}", GRID, looks[colour] * random.normal(1, 0.02, 41), target=star)
+        build.spectrum(
+            f"n/{star} {copy}", GRID, looks[colour] * random.normal(1, 0.02, 41), target=star
+        )
         for star, colour in (classes | {"uncatalogued": "nebula"}).items()
         for copy in range(3)
     ]
@@ -89,7 +117,11 @@ def test_an_entry_is_scored_without_its_own_flag(spark):
         build.line(str(n), seeing=f"{seeing:.2f}", skip=str(seeing + random.normal(0, 0.3) > 2))
         for n, seeing in enumerate(seeings)
     ]
-    lines += [build.line("calm", seeing="0.6", wind="1e300"), build.line("rough", seeing="2.5"), build.line("blank")]
+    lines += [
+        build.line("calm", seeing="0.6", wind="1e300"),
+        build.line("rough", seeing="2.5"),
+        build.line("blank"),
+    ]
 
     def scores(own_flag):
         entries = build.entries(spark, [*lines, build.line("own", seeing="1", skip=own_flag)])
@@ -101,4 +133,6 @@ def test_an_entry_is_scored_without_its_own_flag(spark):
 
 
 def test_a_logbook_without_flags_gives_even_odds(spark):
-    assert tuples(learn_skip_flags(build.entries(spark, [build.line("a")])).scores) == [("a", None, 0.5)]
+    assert tuples(learn_skip_flags(build.entries(spark, [build.line("a")])).scores) == [
+        ("a", None, 0.5)
+    ]

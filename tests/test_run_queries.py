@@ -58,7 +58,9 @@ def test_retry_with_aliases(spark, folder):
         owners = [
             star["target"]
             for star in table_rows(folder, "targets")
-            if name.upper() in [alias.strip(" ").upper() for alias in star["aliases"] or [] if alias]
+            if name.upper() in [
+                alias.strip(" ").upper() for alias in star["aliases"] or [] if alias
+            ]
         ]
         return min(owners, default=None)
 
@@ -72,14 +74,23 @@ def test_retry_with_aliases(spark, folder):
 
 def comparable_samples(folder):
     """The extracted samples with their bin, nominal throughput and ratio to the reference flux."""
-    curves = {target: np.array(points).T for target, points in installed_curves(folder).items() if points}
+    curves = {
+        target: np.array(points).T for target, points in installed_curves(folder).items() if points
+    }
     nominal = {row["disperser"]: row["throughput"] for row in table_rows(folder, "dispersers")}
     for row in all_spectra(folder):
-        if row["target"] in curves and row["lambda_nm"] and is_positive(row["flux"]) and row["airmass"] is not None:
+        if row["target"] in curves and row["lambda_nm"] and is_positive(row["flux"]) and row[
+            "airmass"
+        ] is not None:
             ref_flux = float(np.interp(row["lambda_nm"], *curves[row["target"]], left=0, right=0))
             if ref_flux > 0:
                 bin_nm = 50 * math.floor(row["lambda_nm"] / 50)
-                yield {**row, "bin_nm": bin_nm, "ratio": row["flux"] / ref_flux, "nominal": nominal[row["disperser"]]}
+                yield {
+                    **row,
+                    "bin_nm": bin_nm,
+                    "ratio": row["flux"] / ref_flux,
+                    "nominal": nominal[row["disperser"]],
+                }
 
 
 def fit_on_airmass(samples, ratio):
@@ -88,7 +99,10 @@ def fit_on_airmass(samples, ratio):
     airmasses = [sample["airmass"] for sample in samples]
     if len(set(airmasses)) < 2:
         return counts, None
-    return counts, statistics.linear_regression(airmasses, [math.log(ratio(sample)) for sample in samples])
+    return (
+        counts,
+        statistics.linear_regression(airmasses, [math.log(ratio(sample)) for sample in samples]),
+    )
 
 
 def test_transmission_from_images(spark, folder):
@@ -103,13 +117,21 @@ def test_transmission_from_images(spark, folder):
 
 def test_disperser_ranking_from_images(spark, folder):
     expected = []
-    for samples in grouped(comparable_samples(folder), lambda sample: (sample["disperser"], sample["bin_nm"])).values():
+    for samples in grouped(
+        comparable_samples(folder), lambda sample: (sample["disperser"], sample["bin_nm"])
+    ).values():
         counts, line = fit_on_airmass(samples, lambda sample: sample["ratio"])
         throughput, nominal = line and math.exp(line.intercept), samples[0]["nominal"]
         of_nominal = throughput / nominal if line and is_positive(nominal) else None
-        expected.append(samples[0] | counts | {"throughput": throughput, "of_nominal": of_nominal, "place": None})
+        expected.append(
+            samples[0]
+            | counts
+            | {"throughput": throughput, "of_nominal": of_nominal, "place": None}
+        )
     measured = [row for row in expected if row["throughput"] is not None]
     for rivals in grouped(measured, lambda row: row["bin_nm"]).values():
-        for place, row in enumerate(sorted(rivals, key=lambda row: (-row["throughput"], row["disperser"])), start=1):
+        for place, row in enumerate(
+            sorted(rivals, key=lambda row: (-row["throughput"], row["disperser"])), start=1
+        ):
             row["place"] = place
     assert_same_rows(runs.archive_to_disperser_report(spark, folder), expected)

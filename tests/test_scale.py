@@ -7,7 +7,12 @@ import statistics
 import pytest
 
 from starstreak.operators.lookup import BROADCAST_LIMIT_SETTING, as_lookup
-from starstreak.operators.quantiles import GROUP_LIMIT_SETTING, median_groups, overall_median, values_at_ranks
+from starstreak.operators.quantiles import (
+    GROUP_LIMIT_SETTING,
+    median_groups,
+    overall_median,
+    values_at_ranks,
+)
 from starstreak.operators.sequences import consecutive_pairs
 from starstreak.plans.reduction import Reduction
 from starstreak.queries import extraction, logbook, science, spectra
@@ -40,7 +45,9 @@ def value_groups():
 
 @pytest.mark.parametrize("limit", [10, 100_000])
 def test_medians_are_exact_for_groups_of_any_size(spark, value_groups, limit):
-    pairs = [{"key": key, "value": value} for key, values in value_groups.items() for value in values]
+    pairs = [
+        {"key": key, "value": value} for key, values in value_groups.items() for value in values
+    ]
     rows = build.table(spark, "key string, value double", pairs)
     expected = [{"key": "empty", "n": 1, "middle": None, "spread": None}]
     for key, values in value_groups.items():
@@ -54,7 +61,9 @@ def test_medians_are_exact_for_groups_of_any_size(spark, value_groups, limit):
         centred = groups.with_median("centre", "value")
         actual = centred.agg({"spread": "abs(value - centre)"}, n="count(*)", middle="min(centre)")
         assert_same_rows(actual, expected, tolerance=0)
-        assert overall_median(rows.where("key = 'hot'"), "value") == statistics.median(value_groups["hot"])
+        assert overall_median(rows.where("key = 'hot'"), "value") == statistics.median(
+            value_groups["hot"]
+        )
 
 
 def test_weighted_ranks(spark):
@@ -67,7 +76,10 @@ def test_weighted_ranks(spark):
 
 def test_pairs_are_found_across_the_cuts_of_a_hot_group(spark):
     keys = ["hot"] * 300 + ["a", "b", "b", "z", "z", "z"]
-    rows = [{"key": key, "time": None if turn % 7 == 0 else turn % 5, "turn": turn} for turn, key in enumerate(keys)]
+    rows = [
+        {"key": key, "time": None if turn % 7 == 0 else turn % 5, "turn": turn}
+        for turn, key in enumerate(keys)
+    ]
     in_order = sorted(rows, key=lambda row: (row["time"] is not None, row["time"], row["turn"]))
     expected = [
         (key, this["turn"], following["turn"])
@@ -75,18 +87,28 @@ def test_pairs_are_found_across_the_cuts_of_a_hot_group(spark):
         for this, following in itertools.pairwise(members)
     ]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        pairs = consecutive_pairs(build.table(spark, "key string, time int, turn int", rows), ["key"], ["time", "turn"])
-        assert tuples(pairs.selectExpr("key", "this.turn AS this", "next.turn AS next")) == sorted(expected)
+        pairs = consecutive_pairs(
+            build.table(spark, "key string, time int, turn int", rows), ["key"], ["time", "turn"]
+        )
+        assert tuples(pairs.selectExpr("key", "this.turn AS this", "next.turn AS next")) == sorted(
+            expected
+        )
 
 
-@pytest.mark.parametrize(("limit", "join"), [(100_000, "BroadcastHashJoin"), (50_000, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("limit", "join"), [(100_000, "BroadcastHashJoin"), (50_000, "SortMergeJoin")]
+)
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, limit, join):
     lookup = spark.range(1000).selectExpr("id", "repeat('x', 50) AS text")
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
-        assert any(join in step for step in plan_of(spark.range(10**9).join(as_lookup(lookup), "id")))
+        assert any(
+            join in step for step in plan_of(spark.range(10**9).join(as_lookup(lookup), "id"))
+        )
 
 
-@pytest.mark.parametrize("query", [extraction.aperture_extract, science.calibration_join, spectra.line_fit])
+@pytest.mark.parametrize(
+    "query", [extraction.aperture_extract, science.calibration_join, spectra.line_fit]
+)
 def test_results_are_the_same_without_any_broadcast(spark, folder, query):
     expected = records(query(spark, folder))
     with session_settings(spark, NO_BROADCASTS):
@@ -105,9 +127,14 @@ def test_images_are_decoded_once_and_never_shuffled(spark, folder):
 
 
 def test_triage_reads_neither_images_nor_unused_cells(spark, folder):
-    scans = " ".join(step for step in plan_of(logbook.exposure_triage(spark, folder)) if "FileScan" in step)
+    scans = " ".join(
+        step for step in plan_of(logbook.exposure_triage(spark, folder)) if "FileScan" in step
+    )
     assert not any(column in scans for column in ("content", "remarks", "humidity"))
 
 
 def test_best_spectra_are_cut_before_the_shuffle(spark, folder):
-    assert any("WindowGroupLimit" in step and "Partial" in step for step in plan_of(spectra.best_spectra(spark, folder)))
+    assert any(
+        "WindowGroupLimit" in step and "Partial" in step
+        for step in plan_of(spectra.best_spectra(spark, folder))
+    )

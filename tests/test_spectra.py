@@ -17,11 +17,19 @@ from starstreak.sinks.spectrum_dataset import SpectrumDataset
 from tests.support import builders as build
 from tests.support.compare import tuples
 
-LINE = {"line": "band", "lambda_nm": 500.0, "half_width_nm": 10.0, "side_width_nm": 10.0, "origin": "telluric"}
+LINE = {
+    "line": "band",
+    "lambda_nm": 500.0,
+    "half_width_nm": 10.0,
+    "side_width_nm": 10.0,
+    "origin": "telluric",
+}
 
 
 def test_summary_of_a_ragged_spectrum_loaded_twice(spark):
-    rows = build.spectrum("n/a.fits", [math.inf, 420.0, 410.0, None], [3.0, math.nan, -1.0, 5.0], airmass=math.nan)
+    rows = build.spectrum(
+        "n/a.fits", [math.inf, 420.0, 410.0, None], [3.0, math.nan, -1.0, 5.0], airmass=math.nan
+    )
     rows[3] |= {"flux_err": 0.0, "target": None, "airmass": 1.5}
     assert tuples(summarize_spectra(build.saved(spark, rows, rows))) == [
         ("n/a.fits", "n", "Vega", "G1", build.NOON, 1.5, 4, 1, 1, 410.0, 420.0, 1.0)
@@ -31,7 +39,9 @@ def test_summary_of_a_ragged_spectrum_loaded_twice(spark):
 def test_resampling_bridges_gaps_and_never_extrapolates(spark):
     spectra = build.saved(
         spark,
-        build.spectrum("n/gappy", [430.0, 395.0, 395.0, 410.0, None], [8.0, -1.0, 3.0, math.nan, 9.0]),
+        build.spectrum(
+            "n/gappy", [430.0, 395.0, 395.0, 410.0, None], [8.0, -1.0, 3.0, math.nan, 9.0]
+        ),
         build.spectrum("n/on_node", [1000.0], [7.0]),
         build.spectrum("n/off_grid", [401.0, 409.0], [1.0, 1.0]),
         build.spectrum("n/void", [None], [None]),
@@ -45,14 +55,36 @@ def test_resampling_bridges_gaps_and_never_extrapolates(spark):
 
 
 def test_reference_flux_on_between_and_beyond_the_points(spark):
-    points = [(-5.0, 9.0), (400.0, 1.0), (400.0, 1.0), (400.0, 3.0), (450.0, None), (500.0, 4.0), (1e12, 4.0)]
+    points = [
+        (-5.0, 9.0),
+        (400.0, 1.0),
+        (400.0, 1.0),
+        (400.0, 3.0),
+        (450.0, None),
+        (500.0, 4.0),
+        (1e12, 4.0),
+    ]
     rows = [{"target": "Vega", "lambda_nm": nm, "ref_flux": flux} for nm, flux in points]
-    expected = {-6.0: None, -5.0: 9.0, 400.0: 2.0, 475.0: 3.5, 9000.0: 4.0, 1e12: 4.0, 2e12: None, math.nan: None}
+    expected = {
+        -6.0: None,
+        -5.0: 9.0,
+        400.0: 2.0,
+        475.0: 3.5,
+        9000.0: 4.0,
+        1e12: 4.0,
+        2e12: None,
+        math.nan: None,
+    }
     samples = build.saved(
-        spark, build.spectrum("n/a", expected, [1.0] * 8), build.spectrum("n/b", [475.0], [1.0], target="vega")
+        spark,
+        build.spectrum("n/a", expected, [1.0] * 8),
+        build.spectrum("n/b", [475.0], [1.0], target="vega"),
     )
     calibrated = calibrated_samples(samples, build.table(spark, schemas.CALIBRATION, rows))
-    assert [flux for *_, flux in tuples(calibrated, "path", "d", "ref_flux")] == [*expected.values(), None]
+    assert [flux for *_, flux in tuples(calibrated, "path", "d", "ref_flux")] == [
+        *expected.values(),
+        None,
+    ]
 
 
 def test_line_moments_and_the_cases_without_them(spark):
@@ -65,7 +97,10 @@ def test_line_moments_and_the_cases_without_them(spark):
         "one_sided": [8.0, 6.0, 4.0, 6.0, None],
         "thin_core": [8.0, 6.0, None, 6.0, 8.0],
     }
-    spectra = build.saved(spark, *(build.spectrum(f"n/{name}", wavelengths, fluxes) for name, fluxes in shapes.items()))
+    spectra = build.saved(
+        spark,
+        *(build.spectrum(f"n/{name}", wavelengths, fluxes) for name, fluxes in shapes.items()),
+    )
     fits = fit_lines(spectra, build.table(spark, schemas.SPECTRAL_LINES, [LINE]))
     assert tuples(fits, "path", "eq_width_nm", "centre_nm", "fwhm_nm") == [
         ("n/absorbed", 10.0, 500.0, pytest.approx(2.3548 * math.sqrt(50))),
@@ -85,14 +120,21 @@ def transmission_samples(spark, **nights):
 
 
 def test_degenerate_extinction_fits(spark):
-    samples = transmission_samples(spark, one_airmass=[(1.1, 0), (1.1, 1), (1.1, 2)], steady=[(1, 0.1), (2, 0.1)])
-    assert tuples(fit_extinction(samples), "night", "tau", "r2") == [("one_airmass", None, None), ("steady", 0.0, None)]
+    samples = transmission_samples(
+        spark, one_airmass=[(1.1, 0), (1.1, 1), (1.1, 2)], steady=[(1, 0.1), (2, 0.1)]
+    )
+    assert tuples(fit_extinction(samples), "night", "tau", "r2") == [
+        ("one_airmass", None, None),
+        ("steady", 0.0, None),
+    ]
 
 
 def test_robust_fit_drops_outliers_but_never_the_second_airmass(spark):
     law = [(airmass, -0.3 * airmass) for airmass in np.linspace(1, 2, 30)]
     lopsided = [(1, 0)] * 30 + [(2, 5), (2, -7)]
-    samples = transmission_samples(spark, clear=law, cloudy=[*law, (1.5, -9), (1.2, -1)], lopsided=lopsided, fixed=law[:1])
+    samples = transmission_samples(
+        spark, clear=law, cloudy=[*law, (1.5, -9), (1.2, -1)], lopsided=lopsided, fixed=law[:1]
+    )
     assert tuples(fit_extinction_robustly(samples), "night", "n", "n_kept", "rounds", "tau") == [
         ("clear", 30, 30, 0, pytest.approx(0.3)),
         ("cloudy", 32, 30, 2, pytest.approx(0.3)),
@@ -101,10 +143,21 @@ def test_robust_fit_drops_outliers_but_never_the_second_airmass(spark):
 
 
 def test_only_neighbours_close_in_time_and_airmass_are_paired(spark):
-    sequence = [("A", 0, 1.0, 1.0), ("B", 120, 1.25, 2.0), ("A", 121, 1.0, 0.5), ("C", 242, 1.0, 9.0), ("A", 243, 1.3, 1.0)]
+    sequence = [
+        ("A", 0, 1.0, 1.0),
+        ("B", 120, 1.25, 2.0),
+        ("A", 121, 1.0, 0.5),
+        ("C", 242, 1.0, 9.0),
+        ("A", 243, 1.3, 1.0),
+    ]
     spectra = [
         build.spectrum(
-            f"n/{minute}", [500.0], [flux], disperser=name, airmass=airmass, observed_at=build.NOON + timedelta(minutes=minute)
+            f"n/{minute}",
+            [500.0],
+            [flux],
+            disperser=name,
+            airmass=airmass,
+            observed_at=build.NOON + timedelta(minutes=minute),
         )
         for name, minute, airmass, flux in sequence
     ]
@@ -112,11 +165,18 @@ def test_only_neighbours_close_in_time_and_airmass_are_paired(spark):
 
 
 def test_a_rerun_replaces_only_its_night(spark, tmp_path):
-    nights = {night: build.spectrum(f"{night}/a", [1.0, 2.0], [3.0, None], night=night) for night in ("007", "a=b/%", "")}
+    nights = {
+        night: build.spectrum(f"{night}/a", [1.0, 2.0], [3.0, None], night=night)
+        for night in ("007", "a=b/%", "")
+    }
     dataset = SpectrumDataset(spark, str(tmp_path / "out [1]"))
     dataset.replace_nights(build.saved(spark, *nights.values(), nights[""]))
     dataset.replace_nights(build.saved(spark, build.spectrum("007/b", [1.0], [math.nan])))
-    assert tuples(dataset.inventory()) == [("", 1, 2, 1, 3.0), ("007", 1, 1, 0, None), ("a=b/%", 1, 2, 1, 3.0)]
+    assert tuples(dataset.inventory()) == [
+        ("", 1, 2, 1, 3.0),
+        ("007", 1, 1, 0, None),
+        ("a=b/%", 1, 2, 1, 3.0),
+    ]
     assert tuples(dataset.read().where("isnan(flux)"), "path") == [("007/b",)]
 
 

@@ -31,5 +31,7 @@ def test_refreshed_calibration(spark, folder, tmp_path):
         for number, (nm, flux) in enumerate(points)
     ]
     assert_same_rows(science.calibration_refresh(spark, folder, str(tmp_path)), expected)
-    unsound = [file for file in table_rows(folder, "calibration_files") if file_points(**file) is None]
+    unsound = [
+        file for file in table_rows(folder, "calibration_files") if file_points(**file) is None
+    ]
     assert_same_rows(spark.read.parquet(str(tmp_path / "unsound_files")).select("path"), unsound)

@@ -1,4 +1,4 @@
-"""Streams over delivered tables, restarted between deliveries that come late, twice or out of order."""
+"""Streams that are restarted between deliveries of late, repeated and unordered rows."""
 
 import math
 import uuid
@@ -39,7 +39,10 @@ def test_files_wait_for_lines_and_an_earlier_line_overrules(spark, tmp_path, del
         ("n/a.fits", "attempted", 50),
         ("n/b.fits", "waiting", None),
     ]
-    more_lines = [build.line("a.fits", line_no=3, skip="y"), build.line("b.fits ", line_no=60, xpos="?")]
+    more_lines = [
+        build.line("a.fits", line_no=3, skip="y"),
+        build.line("b.fits ", line_no=60, xpos="?"),
+    ]
     assert queue_after(["n/later.fits"], more_lines) == [
         ("m/a.fits", "flagged", 3),
         ("n/a.fits", "flagged", 3),
@@ -52,11 +55,23 @@ def test_late_labels_count_in_their_hour_and_repeats_once(spark, tmp_path, deliv
     hour = datetime(2025, 10, 5, 2)
 
     def label(text, minutes):
-        return {"run_id": 1, "label": text, "logged_at": None if minutes is None else hour + timedelta(minutes=minutes)}
+        return {
+            "run_id": 1,
+            "label": text,
+            "logged_at": None if minutes is None else hour + timedelta(minutes=minutes),
+        }
 
     failures = [label(f"n/{number}.fits_RemoteServiceError_BAD", 59) for number in range(3)]
-    deliver("watch-errors", schemas.RUN_LABELS, [*failures[:2], label("n/a.fits", 0), label("n/z.fits", 60_000)])
-    deliver("watch-errors", schemas.RUN_LABELS, [*failures, label("", 1), label(None, 1), label("n/b.fits", None)])
+    deliver(
+        "watch-errors",
+        schemas.RUN_LABELS,
+        [*failures[:2], label("n/a.fits", 0), label("n/z.fits", 60_000)],
+    )
+    deliver(
+        "watch-errors",
+        schemas.RUN_LABELS,
+        [*failures, label("", 1), label(None, 1), label("n/b.fits", None)],
+    )
     assert tuples(HourlyErrors(spark, str(tmp_path)).read()) == [
         (hour, 4, 1, 0, 0, 3, True),
         (hour + timedelta(hours=1000), 1, 1, 0, 0, 0, False),
@@ -74,4 +89,6 @@ def test_a_curve_appears_with_the_second_airmass_and_samples_count_once(spark, t
     deliver("watch-transmission", schemas.SAVED_SPECTRA, high + high, "--tables", str(tmp_path))
     assert tuples(curves.read()) == [("n", 500, 1, 1.0, 1.0, None, None)]
     deliver("watch-transmission", schemas.SAVED_SPECTRA, high + low, "--tables", str(tmp_path))
-    assert tuples(curves.read()) == [("n", 500, 2, 1.0, 2.0, pytest.approx(math.log(2)), pytest.approx(0.5))]
+    assert tuples(curves.read()) == [
+        ("n", 500, 2, 1.0, 2.0, pytest.approx(math.log(2)), pytest.approx(0.5))
+    ]
