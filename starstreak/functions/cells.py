@@ -16,8 +16,8 @@ def _whole_cell(pattern: str) -> str:
     return rf"r'^ *({pattern}) *\z'"
 
 
-def _typed(cell: str, pattern: str, sql_type: str) -> str:
-    return f"IF({cell} RLIKE {_whole_cell(pattern)}, try_cast({cell} AS {sql_type}), NULL)"
+def _if_matches(cell: str, pattern: str, value: str) -> str:
+    return f"IF({cell} RLIKE {_whole_cell(pattern)}, {value}, NULL)"
 
 
 def text_cell(cell: str) -> str:
@@ -27,17 +27,17 @@ def text_cell(cell: str) -> str:
 
 def integer_cell(cell: str) -> str:
     """An optional sign and digits that fit 32 bits; '9.5' is not an integer."""
-    return _typed(cell, _INTEGER, "INT")
+    return _if_matches(cell, _INTEGER, f"try_cast({cell} AS INT)")
 
 
 def decimal_cell(cell: str) -> str:
     """A finite decimal number with an optional exponent; '1,5' and 'NaN' are not numbers."""
-    return finite(_typed(cell, _DECIMAL, "DOUBLE"))
+    return _if_matches(cell, _DECIMAL, finite(f"try_cast({cell} AS DOUBLE)"))
 
 
 def time_cell(cell: str) -> str:
     """A valid time written as 'yyyy-MM-dd HH:mm:ss'."""
-    return _typed(cell, _TIMESTAMP, "TIMESTAMP_NTZ")
+    return _if_matches(cell, _TIMESTAMP, f"try_cast({cell} AS TIMESTAMP_NTZ)")
 
 
 def flag_cell(cell: str) -> str:

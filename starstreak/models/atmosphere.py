@@ -26,7 +26,7 @@ from starstreak.operators.extinction import AEROSOL_EXPONENT, BIN_NM, PIVOT_NM
 from starstreak.operators.gratings import with_nominal_throughput
 from starstreak.operators.lookup import as_lookup
 from starstreak.operators.records import map_records
-from starstreak.scratch import pin, pin_columnar
+from starstreak.scratch import pin_columnar
 
 # Centre and standard deviation in nm of each band, at the spectrograph's resolution.
 _OZONE_BAND = (595.0, 58.0)
@@ -132,7 +132,7 @@ def _gather_losses(calibrated: DataFrame, dispersers: DataFrame) -> DataFrame:
     usable = f"collect_list({sample}) FILTER (WHERE flux > 0 AND ref_flux > 0 AND lambda_nm > 0)"
     facts = {name: f"min({name})" for name in ("night", "target", "disperser", "airmass")}
     spectra = calibrated.groupBy("path").agg(*named(**facts, usable=f"sort_array({usable})"))
-    responses = as_lookup(pin(_smooth_responses(calibrated)))
+    responses = as_lookup(_smooth_responses(calibrated))
     known = with_nominal_throughput(spectra, dispersers).join(responses, "disperser", "left")
     judged = known.selectExpr(
         "*",

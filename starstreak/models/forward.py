@@ -30,7 +30,7 @@ from starstreak.sources.fits_images import settings_reader
 # Prior widths of the star's x, y and log sigma.
 _STAR_LEEWAY = np.array([1.0, 1.0, 0.5])
 # Prior widths of the trace's height and climb, and of the parabola that the log sigma follows.
-_STREAK_LEEWAY = np.array([1.0, 1.0, 0.4, 0.3, 0.3])
+_STREAK_LEEWAY = np.array([1.0, 1.0, 0.35, 0.2, 0.2])
 
 _FIT_SCHEMA = """
     star_x double, star_y double, star_flux double, reduced_chi2 double,

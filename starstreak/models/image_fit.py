@@ -73,8 +73,8 @@ def fit_light(
 ) -> LightFit:
     """Fit a profile to pixels with Poisson noise, ignoring NaN and weighting spikes down.
 
-    Each parameter has a Gaussian prior of width `leeway` around `start`, and moves by at most
-    that much in one step, so a faint or empty image can't run away.
+    Each parameter has a Gaussian prior of width `leeway` around `start`, and stays within twice
+    that, so the fit can't run away on a faint, empty or crowded image.
     """
     defined = ~np.isnan(adu)
     adu, gain = np.nan_to_num(adu), gain[:, None, None]
@@ -88,6 +88,7 @@ def fit_light(
             break
         *_, slopes = regression.fit(derivatives * light)
         parameters += _gauss_newton_step(slopes, weights, residuals, start - parameters, leeway)
+        parameters = parameters.clip(start - 2 * leeway, start + 2 * leeway)
         variance = np.maximum(adu - residuals, 1) / gain
         allowed = _OUTLIER_DEVIATIONS**2 * (variance + (_PROFILE_ERROR * light * shares) ** 2)
         trust = 1 if step < 2 else allowed / np.maximum(residuals**2, allowed)

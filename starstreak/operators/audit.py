@@ -54,7 +54,7 @@ def duplicate_files(files: DataFrame) -> DataFrame:
     groups = digests.groupBy("sha256", "length").agg(
         *named(keeper="min(struct(modified_at, path)).path", n_copies="count(*)")
     )
-    copies = digests.join(as_lookup(pin(groups.where("n_copies > 1"))), ["sha256", "length"])
+    copies = digests.join(as_lookup(groups.where("n_copies > 1")), ["sha256", "length"])
     return copies.selectExpr("path", "keeper", "path = keeper AS is_keeper", "n_copies", "length")
 
 

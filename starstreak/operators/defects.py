@@ -98,7 +98,7 @@ def cosmic_rays(work: DataFrame, settings: ExtractionSettings = DEFAULT_SETTINGS
     d = f"x - {nearest_pixel('cx')}"
     in_aperture = f"""{d} BETWEEN {settings.d_min} AND {settings.d_max}
                       AND abs(y - {aperture_row(d)}) <= {settings.aperture_half_width}"""
-    hot = as_lookup(pin(_hot_positions(frames).select("x", "y")))
+    hot = as_lookup(_hot_positions(frames).select("x", "y"))
     return spikes.join(hot, ["x", "y"], "left_anti").selectExpr(
         "path", "x", "y", "adu", "excess", f"IF({in_aperture}, {d}, NULL) AS spoiled_d"
     )

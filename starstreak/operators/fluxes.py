@@ -12,7 +12,7 @@ from starstreak.operators.extinction import (
 )
 from starstreak.operators.lookup import as_lookup
 from starstreak.operators.quantiles import median_groups
-from starstreak.scratch import pin, pin_columnar
+from starstreak.scratch import pin_columnar
 
 # A correction outside this range marks a failed fit.
 _PLAUSIBLE_FACTORS = (0.001, 1000.0)
@@ -28,8 +28,8 @@ def calibrate_fluxes(
     """
     samples = pin_columnar(calibrated)
     laws = fit_extinction(transmission_samples(samples, dispersers, bin_nm))
-    depths = pin(laws.select(*NIGHT_AND_BIN, "tau"))
-    throughputs = pin(measure_throughput(samples, bin_nm).select(*DISPERSER_AND_BIN, "throughput"))
+    depths = laws.select(*NIGHT_AND_BIN, "tau")
+    throughputs = measure_throughput(samples, bin_nm).select(*DISPERSER_AND_BIN, "throughput")
     corrected = (
         samples.selectExpr("*", f"{bin_start('lambda_nm', bin_nm)} AS bin_nm")
         .join(as_lookup(depths), list(NIGHT_AND_BIN), "left")

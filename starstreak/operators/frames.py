@@ -4,6 +4,7 @@ A frame may hold millions of pixels, so each is reduced with NumPy in the task t
 and only the figures travel on.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -64,12 +65,13 @@ def clipped_sky(files: DataFrame, deviations: float = 3.0, max_clips: int = 10)
         while True:
             median = _middle(kept)
             offsets = kept - median
-            noise = offsets.std()
-            near = np.abs(offsets) <= deviations * noise
-            if clips == max_clips or near.all() or not near.any():
-                sky = median + offsets.mean()
+            skew = offsets.sum() / len(kept)
+            noise = math.sqrt(max(offsets @ offsets / len(kept) - skew**2, 0))
+            near = kept[np.abs(offsets) <= deviations * noise]
+            if clips == max_clips or len(near) in (0, len(kept)):
+                sky = median + skew
                 return {"sky": sky, "noise": noise, "n_kept": len(kept), "rounds": clips}
-            kept, clips = kept[near], clips + 1
+            kept, clips = near, clips + 1
 
     reader = FrameReader("sky double, noise double, n_kept bigint, rounds int", clip)
     return read_valid_frames(files, reader).where("n_kept > 0")

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from starstreak.scratch import pin
+
 BROADCAST_LIMIT_SETTING = "spark.starstreak.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 256 * 2**20
 
@@ -31,13 +33,12 @@ def _measured_bytes(rows: DataFrame) -> int:
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Mark the narrow side of a join for broadcast, if a check of its size allows that.
 
-    Rows whose source files are tiny pass at once. Otherwise they are measured in a pass of their
-    own, which costs far less than shuffling images or samples. Above the limit, set by
-    `spark.starstreak.broadcastLimitBytes`, the join becomes a sort-merge join, which spills to
-    disk and whose hot keys adaptive execution splits.
+    Rows whose source files are tiny pass at once. Others are pinned and measured, which costs far
+    less than shuffling images or samples. Above `spark.starstreak.broadcastLimitBytes` the join
+    becomes a sort-merge join, which spills to disk and whose hot keys adaptive execution splits.
     """
-    conf = rows.sparkSession.conf
-    limit = int(conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    if _planned_bytes(rows) * _EXPANSION <= limit or _measured_bytes(rows) <= limit:
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    if _planned_bytes(rows) * _EXPANSION <= limit:
         return F.broadcast(rows)
-    return rows.hint("merge")
+    pinned = pin(rows)
+    return F.broadcast(pinned) if _measured_bytes(pinned) <= limit else pinned.hint("merge")

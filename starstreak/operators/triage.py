@@ -17,8 +17,11 @@ def _is_rejected(reject: RejectRule) -> Column:
 
 
 def join_logbook(files: DataFrame, entries: DataFrame, how: str = "left") -> DataFrame:
-    """Give each file the entry of its tag. Equal names in different nights share one entry."""
-    return files.join(as_lookup(entries), "tag", how)
+    """Give each file the entry of its tag. Equal names in different nights share one entry.
+
+    Files without their bytes are as cheap to shuffle as the logbook, so Spark may choose.
+    """
+    return files.join(as_lookup(entries) if "content" in files.columns else entries, "tag", how)
 
 
 def with_pointing(entries: DataFrame) -> DataFrame:

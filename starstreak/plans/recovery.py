@@ -3,26 +3,45 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starstreak.operators.catalogue import alias_names, resolve_targets
 from starstreak.operators.logbook import apply_corrections, revisable, with_change
 from starstreak.operators.lookup import as_lookup
 from starstreak.operators.triage import triage
 from starstreak.plans.reduction import Reduction
-from starstreak.scratch import pin
+from starstreak.scratch import pin, pin_columnar
 from starstreak.sinks.run_output import RunOutput
 from starstreak.sources.corrections import correction_lines
 
 
-def resume_run(files: DataFrame, reduction: Reduction, output: RunOutput) -> None:
+def _instalments(files: DataFrame, max_files: int) -> list[list[str]]:
+    """The nights of some files, in order, cut into lists of about `max_files` files each."""
+    instalments, n_files = [], max_files
+    for night, count in sorted(files.groupBy("night").count().collect()):
+        if n_files + count > max_files:
+            instalments.append([])
+            n_files = 0
+        instalments[-1].append(night)
+        n_files += count
+    return instalments
+
+
+def resume_run(
+    files: DataFrame, reduction: Reduction, output: RunOutput, files_per_commit: int = 500_000
+) -> None:
     """Extract the files that the output doesn't record yet, and add them to it.
 
-    Skipped and failed files count as finished. Whatever a stopped run computed without
-    committing it is in no table, and is simply done again.
+    Results are committed a few nights at a time, so a long run, also a first one, can be stopped
+    and resumed again. Skipped and failed files count as finished. Whatever a stopped run computed
+    without committing it is in no table, and is simply done again.
     """
     if output.table.exists():
-        files = files.join(as_lookup(output.table.read().select("path")), "path", "left_anti")
-    output.table.upsert(reduction.extract(reduction.plan(files), output.next_run()))
+        finished = pin_columnar(output.table.read().select("path"))
+        files = files.join(as_lookup(finished), "path", "left_anti")
+    run, work = output.next_run(), reduction.plan(files)
+    for nights in _instalments(files, files_per_commit):
+        output.table.upsert(reduction.extract(work.where(F.col("night").isin(nights)), run))
 
 
 def reprocess_corrected(

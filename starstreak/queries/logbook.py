@@ -15,7 +15,7 @@ from starstreak.sources.tables import Tables
 def logbook_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every listed file with its whole logbook entry, or with nulls if it has none."""
     tables = Tables(spark, folder)
-    joined = triage.join_logbook(tables.files, tables.entries)
+    joined = triage.join_logbook(tables.manifest, tables.entries)
     return joined.select("path", "night", *tables.entries.columns)
 
 
@@ -43,14 +43,14 @@ def exposure_triage(
 ) -> DataFrame:
     """Whether each listed file is to be processed, decided without opening it."""
     tables = Tables(spark, folder)
-    decided = triage.triage(tables.files, tables.entries, reject)
+    decided = triage.triage(tables.manifest, tables.entries, reject)
     return decided.select("path", "night", "tag", "status", "target", "xpos", "ypos", "line_no")
 
 
 def target_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each usable exposure's hand-typed target, resolved against the catalogue."""
     tables = Tables(spark, folder)
-    attempted = triage.attempted_files(tables.files, tables.entries)
+    attempted = triage.attempted_files(tables.manifest, tables.entries)
     return resolve_targets(attempted, main_names(tables.targets)).selectExpr(
         "path", "logged_target", "target IS NOT NULL AS found", "target", "ra_deg", "dec_deg"
     )

@@ -81,21 +81,22 @@ def _load_listing(
         .option("recursiveFileLookup", True)
         .load(pattern)
     )
-    return found.selectExpr(
+    listing = found.selectExpr(
         f"substring(path, {len(root.rstrip('/')) + 2}) AS path",
         "timestampadd(MILLISECOND, unix_millis(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
         " AS modified_at",
         "length",
         "content" if with_content else "path AS location",
     )
+    # Spark cuts tasks by file size, which makes far too many when no file is opened.
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    return listing if with_content else listing.coalesce(cores)
 
 
 def _list_matches(spark: SparkSession, root: str, pattern: str, with_content: bool) -> DataFrame:
     if not has_match(spark, pattern):
         return no_rows(spark, _LISTING_SCHEMA)
-    listing = _load_listing(spark.read, root, pattern, with_content)
-    # Spark cuts tasks by file size, which makes far too many when no file is opened.
-    return listing if with_content else listing.coalesce(spark.sparkContext.defaultParallelism)
+    return _load_listing(spark.read, root, pattern, with_content)
 
 
 def _archive_root(spark: SparkSession, root: str) -> str:

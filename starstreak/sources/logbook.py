@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starstreak.filesystem import escape_glob
 from starstreak.functions.cells import decimal_cell, flag_cell, integer_cell, text_cell, time_cell
@@ -29,10 +30,18 @@ CELL_TYPES = {
 # The cells that decide whether and how an exposure is processed.
 DECISIVE_CELLS = ("target", "xpos", "ypos", "skip")
 
-_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
+_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"'}
 _LINES_PER_FILE = 2**33
 
 
+def _read_records(spark: SparkSession, location: str) -> DataFrame:
+    """Read every cell as text. Several files are refused unless they have the same header."""
+    reader = spark.read.options(**_CSV_OPTIONS)
+    found = reader.csv(escape_glob(location))
+    schema = StructType([StructField(heading, StringType()) for heading in found.columns])
+    return reader.csv(escape_glob(location), schema, enforceSchema=len(found.inputFiles()) == 1)
+
+
 def _number_lines(records: DataFrame) -> DataFrame:
     """Number records in the order of writing: by file name, then by position in the file.
 
@@ -54,8 +63,7 @@ def read_logbook_csv(
     `columns` maps other header names to the logbook's own. Absent columns are null, and without
     a `line_no` column the lines are numbered in the order of writing.
     """
-    reader = spark.read.options(**_CSV_OPTIONS)
-    records = reader.csv(escape_glob(location), inferSchema=False)
+    records = _read_records(spark, location)
     renamed = {theirs.strip().lower(): ours for theirs, ours in (columns or {}).items()}
     cells = {}
     for heading in records.columns:

@@ -40,6 +40,11 @@ class Tables:
         """The packed images that follow the nightly layout."""
         return nightly_files(self.images)
 
+    @cached_property
+    def manifest(self) -> DataFrame:
+        """The same files without their bytes."""
+        return self.files.drop("content")
+
     @cached_property
     def entries(self) -> DataFrame:
         """The logbook, as one typed entry per tag."""

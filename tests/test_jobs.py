@@ -3,9 +3,12 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from starstreak import schemas
 from starstreak.cli import parse_arguments, run_command
+from starstreak.plans.recovery import resume_run
 from starstreak.plans.reduction import Reduction
 from starstreak.sinks.run_output import RunOutput
 from starstreak.sources.archive import list_archive
@@ -71,6 +74,10 @@ class Observatory:
     def deliver(self, paths) -> str:
         return build.write_files(self.home / "archive", {path: FILES[path] for path in paths})
 
+    def reduction(self) -> Reduction:
+        tables = Tables(self.spark, str(self.home))
+        return Reduction.from_csv(str(self.home / "logbook.csv"), tables, {"file": "tag"})
+
     def run(self, command: str, *options: str) -> None:
         inputs = [
             "--archive",
@@ -134,9 +141,7 @@ def test_an_unknown_layout_is_refused_before_any_work(site):
 
 def test_skipped_files_are_never_opened(site, spark):
     site.deliver(FILES)
-    reduction = Reduction.from_csv(
-        str(site.home / "logbook.csv"), Tables(spark, str(site.home)), {"file": "tag"}
-    )
+    reduction = site.reduction()
     unreachable = (
         "IF(tag IN ('flagged.fits', 'unlogged.fits'), 'file:/nowhere', location) AS location"
     )
@@ -182,6 +187,18 @@ def test_resuming_does_only_unfinished_files_and_ignores_uncommitted_work(site):
     )
 
 
+def test_a_run_that_dies_keeps_what_it_had_committed(site, spark):
+    site.deliver(FILES)
+    files = list_archive(spark, site.archive)
+    unreachable = F.expr("IF(night = 'n3', 'file:/nowhere', location)")
+    with pytest.raises(PythonException, match="nowhere"):
+        resume_run(files.withColumn("location", unreachable), site.reduction(), site.output, 5)
+    # The four files of the first night were one instalment; the other five failed together.
+    site.assert_saved({path: STATUSES[path] for path in FILES if path.startswith("007")})
+    resume_run(files, site.reduction(), site.output)
+    site.assert_saved(STATUSES)
+
+
 def test_a_retry_recovers_aliases_and_a_second_one_changes_nothing(site):
     site.deliver(FILES)
     site.run("extract")

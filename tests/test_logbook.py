@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from starstreak import schemas
@@ -108,6 +109,15 @@ def test_csv_with_other_headings_and_quoted_text(spark, tmp_path):
         read_logbook_csv(spark, folder)
 
 
+def test_blank_headings_are_ignored_but_differing_headers_are_refused(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("tag,,xpos,\na.fits,,9,\n")
+    assert tuples(read_logbook_csv(spark, str(tmp_path)), "tag", "xpos") == [("a.fits", "9")]
+    (tmp_path / "1.csv").write_text("tag,xpos,ypos\na.fits,9,10\n")
+    (tmp_path / "2.csv").write_text("tag,ypos,xpos\nb.fits,10,9\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_logbook_csv(spark, str(tmp_path))
+
+
 def test_triage_and_a_rule_of_ones_own(spark):
     files = build.packed(
         spark, dict.fromkeys(["n/a.fits", "m/a.fits", "n/b.fits", "n/c.fits", "n/d.fits"], b"x")
