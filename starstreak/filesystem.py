@@ -28,12 +28,6 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether a Hadoop glob pattern matches anything."""
-    filesystem, path = hadoop_path(spark, pattern)
-    return bool(filesystem.globStatus(path))
-
-
 def child_names(spark: SparkSession, folder: str, folders_only: bool = False) -> list[str]:
     """The names directly inside a small folder; none if it doesn't exist."""
     filesystem, path = hadoop_path(spark, folder)

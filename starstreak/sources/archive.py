@@ -9,22 +9,14 @@ others only the byte ranges that are used.
 
 import math
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from starstreak.filesystem import (
-    FileBytes,
-    arrow_path,
-    child_names,
-    escape_glob,
-    exists,
-    has_match,
-    qualify,
-)
+from starstreak.filesystem import FileBytes, arrow_path, child_names, escape_glob, exists, qualify
 from starstreak.functions.paths import is_hidden, night_of, tag_of
 from starstreak.operators.records import EXPECTED_ERRORS, Routine, guard, map_records
 from starstreak.sources.parquet import no_rows
@@ -61,26 +53,29 @@ def _selector_list(selectors: str | Sequence[str]) -> list[str]:
     return [selector.strip("/") for selector in given]
 
 
+def _any_of(wildcards: Iterable[str]) -> str:
+    """A regular expression for what any of these patterns matches."""
+    alternatives = ("[^/]*".join(map(re.escape, text.split("*"))) for text in wildcards)
+    return f"(?:{'|'.join(alternatives)})"
+
+
 def selected_files(archive: DataFrame, selectors: str | Sequence[str]) -> DataFrame:
     """The files that a selector matches, or that lie directly in a folder it matches.
 
     Selectors are relative to the archive root, and `*` stands for any characters but '/'. Hidden
     and empty files are never picked, and a file picked several times appears once.
     """
-    patterns = ["[^/]*".join(map(re.escape, text.split("*"))) for text in _selector_list(selectors)]
-    picked = F.col("path").rlike(rf"^(?:{'|'.join(patterns)})(?:/[^/]+)?\z")
+    picked = F.col("path").rlike(rf"^{_any_of(_selector_list(selectors))}(?:/[^/]+)?\z")
     return _visible_files(archive.where(picked))
 
 
 def _load_listing(
-    reader: DataFrameReader | DataStreamReader, root: str, pattern: str, with_content: bool
+    reader: DataFrameReader | DataStreamReader,
+    root: str,
+    places: str | list[str],
+    with_content: bool = False,
 ) -> DataFrame:
-    found = (
-        reader.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .option("recursiveFileLookup", True)
-        .load(pattern)
-    )
+    found = reader.load(places, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
     listing = found.selectExpr(
         f"substring(path, {len(root.rstrip('/')) + 2}) AS path",
         "timestampadd(MILLISECOND, unix_millis(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
@@ -93,24 +88,23 @@ def _load_listing(
     return listing if with_content else listing.coalesce(cores)
 
 
-def _list_matches(spark: SparkSession, root: str, pattern: str, with_content: bool) -> DataFrame:
-    if not has_match(spark, pattern):
+def _list_children(
+    spark: SparkSession, root: str, wanted: Callable[[str], object], with_content: bool = False
+) -> DataFrame:
+    """List everything under those entries of the root whose names are wanted."""
+    places = [f"{root}/{name}" for name in child_names(spark, root) if wanted(name)]
+    if not places:
         return no_rows(spark, _LISTING_SCHEMA)
-    return _load_listing(spark.read, root, pattern, with_content)
+    # Globbing is off because Hadoop can't match a pattern against a name with a colon.
+    return _load_listing(spark.read.option("__globPaths__", False), root, places, with_content)
 
 
-def _archive_root(spark: SparkSession, root: str) -> str:
+def _existing_folder(spark: SparkSession, root: str) -> str:
     if not exists(spark, root):
-        raise FileNotFoundError(f"no archive at {root}")
+        raise FileNotFoundError(f"no folder at {root}")
     return qualify(spark, root)
 
 
-def _children_matching(root: str, globs: Iterable[str]) -> str:
-    """One Hadoop pattern for the entries of the root that match any of these patterns."""
-    alternatives = ",".join(glob.replace(",", r"\,") for glob in sorted(set(globs)))
-    return f"{escape_glob(root)}/{{{alternatives}}}"
-
-
 def _check_layout(layout: str, selectors: str | Sequence[str] = ()) -> None:
     """Refuse an unknown layout, and selectors that the layout would ignore."""
     if layout not in LAYOUTS:
@@ -137,32 +131,30 @@ def list_archive(
         with_content: Have Hadoop read every file whole, for storage that Arrow can't reach.
     """
     _check_layout(layout, selectors)
-    root = _archive_root(spark, root)
+    root = _existing_folder(spark, root)
     if layout == "nightly":
-        return nightly_files(_list_matches(spark, root, escape_glob(root), with_content))
-    first_segments = [selector.split("/")[0] for selector in _selector_list(selectors)]
-    globs = ("*".join(map(escape_glob, segment.split("*"))) for segment in first_segments)
-    listing = _list_matches(spark, root, _children_matching(root, globs), with_content)
-    return selected_files(listing, selectors)
+        return nightly_files(_load_listing(spark.read, root, escape_glob(root), with_content))
+    reachable = re.compile(_any_of(text.split("/")[0] for text in _selector_list(selectors)))
+    return selected_files(_list_children(spark, root, reachable.fullmatch, with_content), selectors)
 
 
 def find_nights(spark: SparkSession, root: str) -> list[str]:
     """The names of the visible folders directly under an archive root."""
-    folders = child_names(spark, _archive_root(spark, root), folders_only=True)
+    folders = child_names(spark, _existing_folder(spark, root), folders_only=True)
     return [name for name in folders if not name.startswith((".", "_"))]
 
 
 def list_nights(spark: SparkSession, root: str, nights: Iterable[str]) -> DataFrame:
     """List the image files of some nights of a nightly archive, without looking at the others."""
-    root = _archive_root(spark, root)
-    pattern = _children_matching(root, map(escape_glob, nights))
-    return nightly_files(_list_matches(spark, root, pattern, with_content=False))
+    wanted = set(nights)
+    listing = _list_children(spark, _existing_folder(spark, root), lambda name: name in wanted)
+    return nightly_files(listing)
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """List all visible, non-empty files at any depth under a folder, without opening them."""
-    folder = qualify(spark, folder)
-    return _visible_files(_list_matches(spark, folder, escape_glob(folder), with_content=False))
+    folder = _existing_folder(spark, folder)
+    return _visible_files(_load_listing(spark.read, folder, escape_glob(folder)))
 
 
 def watch_archive(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
@@ -176,7 +168,7 @@ def watch_archive(spark: SparkSession, root: str, files_per_batch: int = 100_000
     root = qualify(spark, root)
     # By default Spark overlooks files that are stamped a week earlier than the newest one.
     reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
-    return nightly_files(_load_listing(reader, root, escape_glob(root), with_content=False))
+    return nightly_files(_load_listing(reader, root, escape_glob(root)))
 
 
 def spread_by_size(files: DataFrame, total_bytes: int | None = None) -> DataFrame:

@@ -47,7 +47,8 @@ def _sort_key(values: Iterable) -> list:
 
 def _agree(actual, expected, tolerance: float) -> bool:
     if isinstance(actual, float) and expected is not None:
-        return math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance)
     return actual == expected
 
 

@@ -10,7 +10,7 @@ from starstreak.sources.archive import find_nights, list_archive, list_nights, w
 from tests.support import builders as build
 from tests.support.compare import tuples
 
-LISTED = ["007/a.fits", "n1/a.fits", "n1/b c%20.fits", "n2 [x],{y}/été.fits", "n=3/a.fits"]
+LISTED = ["007/a.fits", "n1/a.fits", "n1/b c%20.fits", "n2 [x],{y}/été.fits", "n=3:4/a.fits"]
 IGNORED = [
     "top.fits",
     "n1/deep/d.fits",
@@ -61,7 +61,7 @@ def test_any_spelling_of_the_root_gives_the_same_payloads(spark, root, spell):
         ("n1/", ["n1/U.FITS", "n1/a.fits", "n1/b c%20.fits", "n1/notes.txt"]),
         ("n1/d*", ["n1/deep/d.fits"]),
         ("n2 [x],{y}/*", ["n2 [x],{y}/été.fits"]),
-        (["*/a.fits", "n1/a.fits", "1999*"], ["007/a.fits", "n1/a.fits", "n=3/a.fits"]),
+        (["*/a.fits", "n1/a.fits", "1999*"], ["007/a.fits", "n1/a.fits", "n=3:4/a.fits"]),
         (["N1", "n?", "_n"], []),
     ],
 )
@@ -70,7 +70,7 @@ def test_selectors(spark, root, selectors, picked):
 
 
 def test_single_nights(spark, root):
-    assert find_nights(spark, root) == ["007", "n1", "n2 [x],{y}", "n=3"]
+    assert find_nights(spark, root) == ["007", "n1", "n2 [x],{y}", "n=3:4"]
     assert paths(list_nights(spark, root, ["007", "n2 [x],{y}"])) == [
         "007/a.fits",
         "n2 [x],{y}/été.fits",
