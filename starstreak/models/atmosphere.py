@@ -145,7 +145,11 @@ def _gather_losses(calibrated: DataFrame, dispersers: DataFrame) -> DataFrame:
     loss = f"coalesce({parabola}, ln(nominal)) - item.log_ratio"
     fitted = "IF(status = 'fitted', usable, NULL)"
     return judged.selectExpr(
-        *("path", "night", "target", "airmass", "status"),
+        "path",
+        "night",
+        "target",
+        "airmass",
+        "status",
         f"{tag_of('path')} AS tag",
         "size(usable) AS n_samples",
         f"{fitted}.nm AS wavelengths",

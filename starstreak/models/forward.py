@@ -32,6 +32,10 @@ _STAR_LEEWAY = np.array([1.0, 1.0, 0.5])
 # Prior widths of the trace's height and climb, and of the parabola that the log sigma follows.
 _STREAK_LEEWAY = np.array([1.0, 1.0, 0.35, 0.2, 0.2])
 
+_WORKING_BYTES_PER_PIXEL = 400
+# How far a true spectrum bends from one sample to the next, as a share of its flux.
+_ROUGHNESS = 0.02
+
 _FIT_SCHEMA = """
     star_x double, star_y double, star_flux double, reduced_chi2 double,
     total array<double>, total_err array<double>, overlap array<double>, sky array<double>,
@@ -39,7 +43,7 @@ _FIT_SCHEMA = """
 
 
 def _fit_star(box: np.ndarray, gain: np.ndarray, centre: np.ndarray, radius: int) -> LightFit:
-    """A round Gaussian; its position is measured from the middle of the box."""
+    """A circular Gaussian; its position is measured from the middle of the box."""
     x, y = np.indices((2 * radius + 1,) * 2).reshape(2, 1, 1, -1) - radius
 
     def profile(parameters):
@@ -90,7 +94,7 @@ def _second_order(wavelengths: np.ndarray, fluxes: np.ndarray) -> np.ndarray:
 
 def _order_sums(total: np.ndarray, error: np.ndarray, overlap: np.ndarray) -> dict[str, np.ndarray]:
     """Regress the kinks of each spectrum on those of its second order, which sets in abruptly."""
-    variance = 6 * (error[:, 1:-1] ** 2 + (0.02 * total[:, 1:-1]) ** 2)
+    variance = 6 * (error[:, 1:-1] ** 2 + (_ROUGHNESS * total[:, 1:-1]) ** 2)
     kinks, expected = np.diff(total, 2), np.diff(overlap, 2)
     weights = np.where(np.isnan(kinks), np.nan, expected / variance)
     return {
@@ -99,32 +103,35 @@ def _order_sums(total: np.ndarray, error: np.ndarray, overlap: np.ndarray) -> di
     }
 
 
+def _streak_start(
+    batch: pa.RecordBatch, middle_row: np.ndarray, star: LightFit, settings: ExtractionSettings
+) -> np.ndarray:
+    """Start on the fitted trace, with the star's own blur all along it."""
+    half_length = (settings.d_max - settings.d_min) / 2
+    slope = numbers(batch["slope"])
+    start = np.zeros((len(batch), len(_STREAK_LEEWAY)))
+    start[:, 0] = numbers(batch["intercept"]) + slope * (settings.d_min + half_length) - middle_row
+    start[:, 1] = slope * half_length
+    start[:, 2] = star.parameters[:, 2]
+    return start
+
+
 def _fit_images(batch: pa.RecordBatch, settings: ExtractionSettings) -> dict:
-    cx, cy, gain, exptime, saturate, intercept, slope = (
-        numbers(batch[name])
-        for name in ("cx", "cy", "gain", "exptime", "saturate", "intercept", "slope")
-    )
-    box, band = (matrix(batch[name]) for name in ("box", "band"))
+    """Fit star and streak. Without a gain the fit assumes 1, and gives no errors."""
+    gain, exptime, saturate = (numbers(batch[name]) for name in ("gain", "exptime", "saturate"))
+    box, band = matrix(batch["box"]), matrix(batch["band"])
     for pixels in (box, band):
         pixels[pixels >= saturate[:, None]] = np.nan
-    origin = np.floor(np.column_stack([cx, cy]) + 0.5)
     assumed_gain = np.where(gain > 0, gain, 1.0)
-    star = _fit_star(box, assumed_gain, np.column_stack([cx, cy]) - origin, settings.box_radius)
 
-    half_length = (settings.d_max - settings.d_min) / 2
-    middle = settings.d_min + half_length
-    start = np.zeros((len(batch), len(_STREAK_LEEWAY)))
-    start[:, :3] = np.column_stack(
-        [
-            intercept + slope * middle - origin[:, 1],
-            slope * half_length,
-            star.parameters[:, 2].clip(-0.7, 1.2),
-        ]
-    )
+    centroid = np.column_stack([numbers(batch["cx"]), numbers(batch["cy"])])
+    origin = np.floor(centroid + 0.5)
+    star = _fit_star(box, assumed_gain, centroid - origin, settings.box_radius)
+
+    columns = band.reshape(len(batch), settings.n_samples, -1)
     along = np.linspace(-1, 1, settings.n_samples)
-    streak = _fit_streak(
-        band.reshape(len(batch), settings.n_samples, -1), assumed_gain, start, along
-    )
+    start = _streak_start(batch, origin[:, 1], star, settings)
+    streak = _fit_streak(columns, assumed_gain, start, along)
 
     per_second = 1 / np.where(exptime > 0, exptime, np.nan)[:, None]
     total = streak.light * per_second
@@ -170,21 +177,19 @@ def _fit_exposures(
     traces = with_geometry(fit_traces(found_stars(work, settings, readers), settings), dispersers)
     distances = f"sequence({settings.d_min}, {settings.d_max})"
     windows = traces.selectExpr(
-        *("path", "night", "target", "disperser"),
+        "*",
         f"width - 1 - {nearest_pixel('cx')} AS last_d",
         f"transform({distances}, d -> {grating_wavelength('d', 'cx')}) AS lambda_nm",
-        *("cx", "cy", "gain", "exptime", "saturate", "intercept", "slope"),
         f"{_window(-radius, radius, radius)} AS box",
         f"{_window(settings.d_min, settings.d_max, settings.sky_outer)} AS band",
     )
-    keep = ["path", "night", "target", "disperser", "last_d", "lambda_nm"]
     return map_batches(
         windows,
         lambda batch: _fit_images(batch, settings),
         _FIT_SCHEMA,
-        windows.columns,
-        keep,
-        "400 * size(band)",
+        inputs=["box", "band", "cx", "cy", "intercept", "slope", "gain", "exptime", "saturate"],
+        keep=["path", "night", "target", "disperser", "last_d", "lambda_nm"],
+        row_bytes=f"{_WORKING_BYTES_PER_PIXEL} * size(band)",
     )
 
 
@@ -211,9 +216,17 @@ def extract_by_model(
     return columns.where(f"{settings.d_min} + place <= last_d").selectExpr(
         "path",
         f"{settings.d_min} + place AS d",
-        *("night", "target", "disperser", "fit.lambda_nm"),
+        "night",
+        "target",
+        "disperser",
+        "fit.lambda_nm",
         "fit.total - order_ratio * fit.overlap AS flux",
         "fit.total_err AS flux_err",
         "order_ratio * fit.overlap AS second_order_flux",
-        *("fit.sky", "fit.fwhm AS fwhm_px", "star_x", "star_y", "star_flux", "reduced_chi2"),
+        "fit.sky",
+        "fit.fwhm AS fwhm_px",
+        "star_x",
+        "star_y",
+        "star_flux",
+        "reduced_chi2",
     )

@@ -107,7 +107,10 @@ def fit_gaussians(saved: DataFrame, lines: DataFrame) -> DataFrame:
     grid_bytes = f"n_core * {8 * len(_CENTRES) * _SIGMA_FAMILIES.size}"
     fitted = map_batches(scaled, _fit_batch, schema, ["offsets", "depths"], keep, grid_bytes)
     return fitted.selectExpr(
-        *("path", "line", "n_core AS n", "amplitude"),
+        "path",
+        "line",
+        "n_core AS n",
+        "amplitude",
         "line_nm + centre * half_width_nm AS centre_nm",
         "sigma * half_width_nm AS sigma_nm",
         "rss",

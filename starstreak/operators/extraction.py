@@ -188,13 +188,14 @@ def sum_apertures(traces: DataFrame, settings: ExtractionSettings = DEFAULT_SETT
 def extract_exposures(
     work: DataFrame, dispersers: DataFrame, settings: ExtractionSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """One row per file of a work list: its outcome and, if that is `ok`, its spectrum.
+    """One row per file of a work list: its pointing, its outcome and, if `ok`, its spectrum.
 
     `samples` holds (d, lambda_nm, flux, flux_err) in rising d. Wavelengths are null for a
     disperser whose geometry isn't known.
     """
     traces = fit_traces(locate_stars(work, settings, streak_readers(settings)), settings)
-    facts = ["path", "night", "status", "label", "message", "target", "disperser", "airmass", "cx"]
+    outcome = ["path", "night", "status", "label", "message", "logged_target", "xpos", "ypos"]
+    facts = [*outcome, "target", "disperser", "airmass", "cx"]
     summed = traces.selectExpr(*facts, f"{_aperture_samples(settings)} AS sums")
     sample = struct_of(
         d="item.d",

@@ -38,7 +38,10 @@ def calibrate_fluxes(
     )
     factor = "IF(factor BETWEEN {}D AND {}D, factor, NULL)".format(*_PLAUSIBLE_FACTORS)
     return corrected.selectExpr(
-        *("path", "d", "target", "bin_nm"),
+        "path",
+        "d",
+        "target",
+        "bin_nm",
         f"flux * {factor} AS true_flux",
         f"flux_err * {factor} AS true_err",
     )

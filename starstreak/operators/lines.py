@@ -12,6 +12,7 @@ from starstreak.operators.lookup import as_lookup
 from starstreak.operators.quantiles import median_groups
 from starstreak.operators.spectra import MEASURED_POINTS, gather_spectra
 
+# Spectra and lines are joined on wide wavelength bands; the last band is open-ended.
 _BAND_NM = 400
 _LAST_BAND = 25
 
@@ -83,9 +84,8 @@ def fit_lines(saved: DataFrame, lines: DataFrame) -> DataFrame:
     )
     spectra = with_fields(gather_spectra(saved), points).where("size(wavelengths) > 0")
     bands = f"sequence({_band('array_min(wavelengths)')}, {_band('array_max(wavelengths)')})"
-    known = lines.withColumnRenamed("lambda_nm", "line_nm").selectExpr(
-        "*", f"{_band('line_nm')} AS band"
-    )
+    banded = lines.selectExpr("*", f"{_band('lambda_nm')} AS band")
+    known = banded.withColumnRenamed("lambda_nm", "line_nm")
     met = spectra.selectExpr("*", f"explode({bands}) AS band").join(as_lookup(known), "band")
     cores = with_fields(met, struct_of(core=_core_samples())).where("core IS NOT NULL")
     return with_fields(cores.drop("band", "samples", "wavelengths", "fluxes"), _moments())
@@ -141,6 +141,10 @@ def water_vapour_series(
     )
     previous = "lag(zenith_width_nm) OVER (PARTITION BY night ORDER BY hour_start)"
     return hours.selectExpr(
-        *("night", "hour_start", "n", "zenith_width_nm", "mean_humidity"),
+        "night",
+        "hour_start",
+        "n",
+        "zenith_width_nm",
+        "mean_humidity",
         f"zenith_width_nm - {previous} AS change_nm",
     )

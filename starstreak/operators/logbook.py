@@ -54,7 +54,13 @@ def observing_conditions(entries: DataFrame) -> DataFrame:
     """For each evening with timed entries: how many were flagged, and the weather they record."""
     timed = entries.where("obs_time IS NOT NULL").selectExpr(
         f"{evening_of('obs_time')} AS evening",
-        *("skip", "target", "seeing", "humidity", "pressure", "wind", "airmass"),
+        "skip",
+        "target",
+        "seeing",
+        "humidity",
+        "pressure",
+        "wind",
+        "airmass",
     )
     counts = {
         "n_entries": "count(*)",

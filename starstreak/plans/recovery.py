@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starstreak.operators.catalogue import alias_names, resolve_targets
 from starstreak.operators.logbook import apply_corrections, revisable, with_change
 from starstreak.operators.lookup import as_lookup
-from starstreak.operators.triage import triage
 from starstreak.plans.reduction import Reduction
 from starstreak.scratch import pin, pin_columnar
 from starstreak.sinks.run_output import RunOutput
@@ -64,12 +63,14 @@ def reprocess_corrected(
 def retry_with_aliases(files: DataFrame, reduction: Reduction, output: RunOutput) -> DataFrame:
     """Extract the files whose target wasn't found again, now looking it up among the aliases.
 
-    Their rows in the output are replaced and all others stay. Returns the retried files' new rows.
+    Their pointings come from the output, so corrections made since the logbook was written stay in
+    force. Only their rows are replaced. Returns the retried files' new rows.
     """
     run = output.next_run()
-    unresolved = output.outcomes().where("status = 'remote_error'").select("path")
-    retried = files.join(as_lookup(unresolved), "path", "left_semi")
-    triaged = triage(retried, reduction.entries, reduction.reject)
-    work = resolve_targets(triaged, alias_names(reduction.targets))
+    unresolved = output.exposures().where("status = 'remote_error'")
+    pointings = unresolved.selectExpr(
+        "path", "'attempted' AS status", "logged_target AS target", "xpos", "ypos"
+    )
+    work = resolve_targets(files.join(as_lookup(pointings), "path"), alias_names(reduction.targets))
     output.table.upsert(reduction.extract(work, run))
     return output.exposures().where(f"run = {run}")

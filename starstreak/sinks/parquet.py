@@ -64,7 +64,7 @@ class PartitionedTable:
         return self._stored().where(wanted).select(*self._columns)
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
+        """Make these rows the whole table, which is empty while they are being computed."""
         self._write(rows, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:

@@ -8,6 +8,7 @@ from starstreak.sinks.parquet import PartitionedTable
 
 _SCHEMA = """
     path string, night string, status string, label string, message string, run int,
+    logged_target string, xpos int, ypos int,
     target string, disperser string, airmass double, cx double,
     samples array<struct<d: int, lambda_nm: double, flux: double, flux_err: double>>"""
 

@@ -40,6 +40,9 @@ class WorkQueue(LiveTable):
             "concat(night, '/', tag) AS path",
             "night",
             "coalesce(entry.status, 'waiting') AS status",
-            *("entry.target", "entry.xpos", "entry.ypos", "entry.line_no"),
+            "entry.target",
+            "entry.xpos",
+            "entry.ypos",
+            "entry.line_no",
         )
         return self._follow(queue, interval)

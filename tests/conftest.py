@@ -7,14 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from starstreak.session import build_session
+from tests.support.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone is far from UTC, so that any dependence on it shows."""
+    """A session that tries tasks twice, in a time zone far from UTC so that dependence shows."""
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Adelaide",
@@ -36,11 +37,23 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def folder(data_root) -> str:
+def sample_folder(data_root) -> str:
     """The sample tables that queries are checked on; TEST_TABLES picks another set."""
     return str(data_root / os.environ.get("TEST_TABLES", "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def odd_folder(spark, tmp_path_factory) -> str:
+    """A few odd rows per table. Their schemas are parsed by the session."""
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="module", params=["sample_folder", "odd_folder"])
+def folder(request) -> str:
+    """Each of the two sets of tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_folder(data_root, tmp_path_factory) -> str:
     """The sample tables without any rows."""

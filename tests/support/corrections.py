@@ -8,9 +8,10 @@ from tests.support.compare import sql_rows
 
 CELLS = ("target", "xpos", "ypos", "skip")
 SYNONYMS = {"file": "tag", "object": "target", "x": "xpos", "y": "ypos", "flag": "skip"}
-FLAGS = dict.fromkeys(["true", "t", "yes", "y", "1"], True) | dict.fromkeys(
-    ["false", "f", "no", "n", "0"], False
-)
+FLAGS = {
+    **dict.fromkeys(["true", "t", "yes", "y", "1"], True),
+    **dict.fromkeys(["false", "f", "no", "n", "0"], False),
+}
 
 
 def parse_line(header: list[str], text: str) -> dict:

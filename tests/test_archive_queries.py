@@ -1,4 +1,4 @@
-"""Queries on headers and whole frames, compared with plain Python on the sample tables."""
+"""Queries on headers and whole frames, compared with plain Python on sample and odd tables."""
 
 import bisect
 import math
@@ -6,9 +6,9 @@ import statistics
 from collections import Counter
 
 from starstreak.operators.frames import PERMILLES
-from starstreak.queries import archive
+from starstreak.queries import archive, logbook
 from tests.support.brute_force import grouped, listed_exposures, table_rows, valid_exposures
-from tests.support.compare import assert_same_rows, records, tuples
+from tests.support.compare import assert_same_rows, records, sql_rows, tuples
 
 
 def all_hdus(folder):
@@ -55,6 +55,28 @@ def test_headers(spark, folder):
     assert_same_rows(archive.fits_headers(spark, folder), expected)
 
 
+def test_headers_against_the_logbook(spark, folder):
+    def differ(first, second):
+        if first is None or second is None:
+            return None
+        if isinstance(first, float):
+            return abs(first - second) > 0.125
+        return first.strip(" ").upper() != second.upper()
+
+    entries = {entry["tag"]: entry for entry in sql_rows(folder, "logbook_entries")}
+    expected = []
+    for file in valid_exposures(folder):
+        entry, setting = entries.get(file.path.split("/")[1], {}), file.frame.setting
+        differences = {
+            "target_differs": differ(setting("OBJECT", "string"), entry.get("target")),
+            "disperser_differs": differ(setting("DISPERSR", "string"), entry.get("disperser")),
+            "airmass_differs": differ(setting("AIRMASS"), entry.get("airmass")),
+        }
+        if any(differences.values()):
+            expected.append({"path": file.path, **differences})
+    assert_same_rows(logbook.header_logbook_check(spark, folder), expected)
+
+
 def test_pixel_rows(spark, folder):
     expected = []
     for key, hdu in all_hdus(folder):

@@ -20,7 +20,9 @@ from starstreak.settings import ExtractionSettings
 from tests.support import builders as build
 from tests.support.brute_force import Exposure
 from tests.support.compare import assert_same_rows, records, tuples
+from tests.support.odd_tables import awkward_frames
 
+AWKWARD = {f"n/{name}": content for name, content in awkward_frames().items()}
 WAVELENGTHS = 1e6 * np.sin(np.arctan(np.arange(24, 80) * 0.24 / 55)) / 300
 
 
@@ -66,37 +68,13 @@ def test_planted_star_tilt_and_flux_are_recovered(spark, dispersers):
     np.testing.assert_allclose(fluxes(spectrum, "lambda_nm"), WAVELENGTHS, atol=0.01)
 
 
-def awkward_frames() -> dict[str, bytes]:
-    random = np.random.default_rng(5)
-    holed = random.poisson(build.scene()).astype(float)
-    holed[random.random(holed.shape) < 0.3] = np.nan
-    holed[:, 40], holed[8:13, 41], holed[:7, 42], holed[14:, 42] = np.nan, np.nan, np.nan, np.nan
-    steep = np.zeros((400, 96))
-    steep[10, 9], steep[7, 33], steep[13, 34] = 100, 5, 5
-    steep[18:] = random.poisson(20, (382, 96))
-    dark = np.zeros((21, 96))
-    dark[10, 9] = dark[11, 9] = dark[9, 50] = 7
-    return {
-        "n/holed.fits": build.exposure(holed),
-        "n/steep.fits": build.exposure(steep),
-        "n/dark.fits": build.exposure(dark),
-        "n/low.fits": build.exposure(holed[:12]),
-        "n/narrow.fits": build.exposure(holed[:, :38]),
-        "n/no_room.fits": build.exposure(holed[:, :20]),
-        "n/negative.fits": build.exposure(holed - 400),
-        "n/untimed.fits": build.exposure(holed, EXPTIME=0),
-        "n/no_gain.fits": build.exposure(holed, GAIN=None),
-    }
-
-
 def test_awkward_frames_equal_the_plain_computation(spark):
-    files = awkward_frames()
     plain = [
         Exposure(path, "n", content, "attempted", "Vega", "Vega", 9, 10)
-        for path, content in files.items()
+        for path, content in AWKWARD.items()
     ]
     expected = [sample for file in plain for sample in file.samples]
-    assert_same_rows(sum_apertures(traced_stars(build.work_list(spark, files))), expected)
+    assert_same_rows(sum_apertures(traced_stars(build.work_list(spark, AWKWARD))), expected)
 
 
 def test_other_settings(spark, dispersers):
@@ -117,12 +95,8 @@ def test_a_box_walks_onto_a_star_that_the_logbook_misses(spark):
         spark, {"n/a.fits": build.exposure(build.scene(star=(15, 7), sigma=1.2))}
     )
     (walk,) = records(refine_centroids(work))
-    assert (round(walk["cx"], 2), round(walk["cy"], 2), walk["rounds"], walk["converged"]) == (
-        15,
-        7,
-        3,
-        True,
-    )
+    assert (walk["cx"], walk["cy"]) == pytest.approx((15, 7), abs=0.005)
+    assert (walk["rounds"], walk["converged"]) == (3, True)
     assert tuples(refine_centroids(work, max_moves=1), "rounds", "converged") == [(1, False)]
 
 
@@ -163,10 +137,9 @@ def test_the_image_model_separates_orders_and_resists_defects(spark, dispersers)
 
 
 def test_the_image_model_survives_awkward_frames(spark, dispersers):
-    work = build.work_list(spark, awkward_frames())
-    assert tuples(extract_by_model(work, dispersers), "path", "d") == tuples(
-        sum_apertures(traced_stars(work)), "path", "d"
-    )
+    work = build.work_list(spark, AWKWARD)
+    modelled, summed = extract_by_model(work, dispersers), sum_apertures(traced_stars(work))
+    assert tuples(modelled, "path", "d") == tuples(summed, "path", "d")
 
 
 def test_constant_and_undefined_frames(spark):

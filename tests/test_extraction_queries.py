@@ -1,4 +1,4 @@
-"""Each step of the extraction, compared with plain Python on the sample tables."""
+"""Each step of the extraction, compared with plain Python on sample and odd tables."""
 
 import math
 import statistics
@@ -194,12 +194,12 @@ def test_focus(spark, folder):
     assert_same_rows(extraction.disperser_focus(spark, folder), expected)
 
 
-def test_forward_model_agrees_with_the_aperture_sum_on_bright_samples(spark, folder):
+def test_forward_model_agrees_with_the_aperture_sum_on_bright_samples(spark, sample_folder):
     modelled = {
         (row["path"], row["d"]): row
-        for row in records(extraction.forward_model_extract(spark, folder))
+        for row in records(extraction.forward_model_extract(spark, sample_folder))
     }
-    summed = {(row["path"], row["d"]): row for row in all_spectra(folder)}
+    summed = {(row["path"], row["d"]): row for row in all_spectra(sample_folder)}
     assert modelled.keys() == summed.keys()
     ratios = [
         (modelled[key]["flux"] or 0) / row["flux"]

@@ -7,10 +7,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from starstreak.filesystem import FileBytes
 from starstreak.operators.spectra import gather_spectra
 from starstreak.plans.intake import load_calibration_folder
+from starstreak.session import session_settings
 from starstreak.sinks.fits_folder import export_spectra, leftover_files, spectrum_file_name
 from starstreak.sources import fits_images
 from starstreak.sources.fits_decoding import FitsError, first_image, read_units
@@ -206,6 +208,24 @@ def test_export_keeps_odd_names_and_values(spark, tmp_path):
     ]
 
 
+def test_a_task_that_dies_half_way_leaves_no_trace_after_its_retry(spark, tmp_path):
+    def die_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 30 and TaskContext.get().attemptNumber() == 0:
+                (tmp_path / "died").touch()
+                raise OSError("the executor is lost")
+            yield batch
+
+    spectra = [build.spectrum(f"n/{number}.fits", [500.0], [1.0]) for number in range(40)]
+    gathered = gather_spectra(build.saved(spark, *spectra), ["flux", "flux_err"]).coalesce(1)
+    out = tmp_path / "out"
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
+        export_spectra(gathered.mapInArrow(die_once, gathered.schema), str(out))
+    assert (tmp_path / "died").exists()
+    assert sum(path.is_file() for path in out.rglob("*")) == 40
+    assert_same_rows(read_spectrum_samples(spark, str(out)), [row for (row,) in spectra])
+
+
 @settings(deadline=None, database=None)
 @given(
     st.sets(st.from_regex(r"(n|m|\.\.)?/?[a_. /]{0,3}(\.fits)?", fullmatch=True)),

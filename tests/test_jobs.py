@@ -48,6 +48,7 @@ STATUSES = dict.fromkeys(FILES, "ok") | {
 }
 EARLY = ["007/a.fits", "007/cut.fits", "n 2/flagged.fits"]
 LATE = [path for path in FILES if path not in EARLY]
+RUN_NUMBERS = dict.fromkeys(EARLY, 1) | dict.fromkeys(LATE, 2)
 
 
 def spectra_of(statuses: dict[str, str]) -> list[dict]:
@@ -79,25 +80,9 @@ class Observatory:
         return Reduction.from_csv(str(self.home / "logbook.csv"), tables, {"file": "tag"})
 
     def run(self, command: str, *options: str) -> None:
-        inputs = [
-            "--archive",
-            self.archive,
-            "--logbook",
-            str(self.home / "logbook.csv"),
-            "--tables",
-            str(self.home),
-        ]
-        arguments = [
-            command,
-            *inputs,
-            "--column",
-            "file",
-            "tag",
-            "--output",
-            str(self.out),
-            *options,
-        ]
-        run_command(self.spark, parse_arguments(arguments))
+        arguments = [command, "--archive", self.archive, "--tables", str(self.home)]
+        arguments += ["--logbook", str(self.home / "logbook.csv"), "--column", "file", "tag"]
+        run_command(self.spark, parse_arguments([*arguments, "--output", str(self.out), *options]))
 
     def stored_files(self, night: str = "*") -> set[Path]:
         return set(self.out.glob(f"exposures/night={night}/*.parquet"))
@@ -116,14 +101,8 @@ def test_a_run_reports_and_a_rerun_replaces(site, capsys):
     site.deliver(FILES)
     site.run("extract")
     site.assert_saved(STATUSES)
-    assert [int(line.split()[-1]) for line in capsys.readouterr().out.splitlines()] == [
-        9,
-        7,
-        5,
-        0,
-        1,
-        1,
-    ]
+    printed_counts = [int(line.split()[-1]) for line in capsys.readouterr().out.splitlines()]
+    assert printed_counts == [9, 7, 5, 0, 1, 1]
     site.run("extract", "--layout", "glob", "--select", "*/a.fits", "--reject", "target = 'Deneb'")
     site.assert_saved({"007/a.fits": "ok", "n 2/a.fits": "ok"})
 
@@ -181,10 +160,7 @@ def test_resuming_does_only_unfinished_files_and_ignores_uncommitted_work(site):
     site.run("resume")
     assert site.stored_files() == stored
     site.assert_saved(STATUSES)
-    assert (
-        dict(tuples(site.output.exposures(), "path", "run"))
-        == dict.fromkeys(EARLY, 1) | dict.fromkeys(LATE, 2)
-    )
+    assert dict(tuples(site.output.exposures(), "path", "run")) == RUN_NUMBERS
 
 
 def test_a_run_that_dies_keeps_what_it_had_committed(site, spark):
@@ -226,6 +202,17 @@ def test_a_corrected_night_loses_its_only_spectrum(site):
     assert site.stored_files("007") == untouched
 
 
+def test_a_retry_keeps_to_the_corrected_pointing(site):
+    site.deliver(["n3/only.fits"])
+    site.run("extract")
+    sheet = "tag,target,x,y\nonly.fits,Alpha Lyr,500,10"
+    revision = {"revision_id": 1, "received_at": build.NOON, "csv_text": sheet}
+    site.add_table("logbook_revisions", schemas.LOGBOOK_REVISIONS, [revision])
+    site.run("reprocess")
+    site.run("retry")
+    site.assert_saved({"n3/only.fits": "index_error"})
+
+
 def test_fits_export_can_be_repeated(site, spark):
     site.deliver(FILES)
     for _ in range(2):
@@ -269,10 +256,7 @@ def test_ingest_equals_one_batch_run_despite_restarts_and_a_replay(site):
     for delivery in (EARLY, LATE):
         site.deliver(delivery)
         site.run("ingest")
-    assert (
-        dict(tuples(site.output.exposures(), "path", "run"))
-        == dict.fromkeys(EARLY, 1) | dict.fromkeys(LATE, 2)
-    )
+    assert dict(tuples(site.output.exposures(), "path", "run")) == RUN_NUMBERS
     stored = site.stored_files()
     site.run("ingest")
     assert site.stored_files() == stored
@@ -294,11 +278,22 @@ def test_the_live_report_counts_each_file_once(site, spark):
     ]
 
 
-def test_a_query_from_the_command_line(spark, folder, tmp_path):
-    run_command(
-        spark,
-        parse_arguments(
-            ["query", "fits_validation", "--tables", folder, "--output", str(tmp_path)]
-        ),
-    )
-    assert {path.name for path in tmp_path.iterdir()} == {"fits_validation", "quarantine"}
+def test_commands_that_make_tables(site, spark, odd_folder):
+    site.deliver(FILES)
+    commands = [
+        ["list-files", "--archive", site.archive],
+        ["load-logbook", "--logbook", str(site.home / "logbook.csv"), "--column", "file", "tag"],
+        ["load-calibration", "--inbox", site.archive],
+        ["query", "fits_validation", "--tables", odd_folder],
+    ]
+    for command in commands:
+        run_command(spark, parse_arguments([*command, "--output", str(site.out)]))
+    assert {path.name: spark.read.parquet(str(path)).count() for path in site.out.iterdir()} == {
+        "manifest": 9,
+        "entries": 7,
+        "conflicting_lines": 0,
+        "points": 0,
+        "unsound_files": 9,
+        "fits_validation": 31,
+        "quarantine": 4,
+    }

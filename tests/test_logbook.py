@@ -86,7 +86,7 @@ def test_csv_with_other_headings_and_quoted_text(spark, tmp_path):
     parts = {
         "march 1.csv": header
         + '"thin, ""high""\ncloud \\",a.fits,Vega,9,10\n,b.fits,Vega,abc,10\n',
-        "march 2.csv": header + "," + "a.fits,Deneb,9,10" + " " * 200 + "\n",
+        "march 2.csv": header + ",a.fits,Deneb,9,10" + " " * 200 + "\n",
     }
     folder = build.write_files(
         tmp_path / "csv", {name: text.encode() for name, text in parts.items()}

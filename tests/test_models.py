@@ -84,9 +84,8 @@ def test_scaled_copies_are_not_distinct_shapes(spark):
 
 def test_a_star_is_classed_without_its_own_spectra(spark):
     random = np.random.default_rng(0)
-    classes = {f"{colour} {n}": colour for colour in ("blue", "red") for n in range(12)} | {
-        "unique": "nebula"
-    }
+    classes = {f"{colour} {n}": colour for colour in ("blue", "red") for n in range(12)}
+    classes["unique"] = "nebula"
     looks = {
         "blue": (GRID / 600) ** -2,
         "red": (GRID / 600) ** 2,

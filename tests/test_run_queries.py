@@ -1,4 +1,4 @@
-"""Whole runs over the packed archive, compared with plain Python on the sample tables."""
+"""Whole runs over the packed archive, compared with plain Python on sample and odd tables."""
 
 import math
 import statistics
@@ -79,9 +79,8 @@ def comparable_samples(folder):
     }
     nominal = {row["disperser"]: row["throughput"] for row in table_rows(folder, "dispersers")}
     for row in all_spectra(folder):
-        if row["target"] in curves and row["lambda_nm"] and is_positive(row["flux"]) and row[
-            "airmass"
-        ] is not None:
+        is_measured = row["lambda_nm"] and is_positive(row["flux"]) and row["airmass"] is not None
+        if is_measured and row["target"] in curves:
             ref_flux = float(np.interp(row["lambda_nm"], *curves[row["target"]], left=0, right=0))
             if ref_flux > 0:
                 bin_nm = 50 * math.floor(row["lambda_nm"] / 50)

@@ -109,16 +109,16 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, limit, join):
 @pytest.mark.parametrize(
     "query", [extraction.aperture_extract, science.calibration_join, spectra.line_fit]
 )
-def test_results_are_the_same_without_any_broadcast(spark, folder, query):
-    expected = records(query(spark, folder))
+def test_results_are_the_same_without_any_broadcast(spark, sample_folder, query):
+    expected = records(query(spark, sample_folder))
     with session_settings(spark, NO_BROADCASTS):
-        shuffled = query(spark, folder)
+        shuffled = query(spark, sample_folder)
         assert not any("Broadcast" in step for step in plan_of(shuffled))
         assert_same_rows(shuffled, expected)
 
 
-def test_images_are_decoded_once_and_never_shuffled(spark, folder):
-    tables = Tables(spark, folder)
+def test_images_are_decoded_once_and_never_shuffled(spark, sample_folder):
+    tables = Tables(spark, sample_folder)
     reduction = Reduction.from_tables(tables)
     plan = plan_of(reduction.extract(reduction.plan(tables.files)))
     (scan,) = [place for place, step in enumerate(plan) if "FileScan" in step and "content" in step]
@@ -126,15 +126,17 @@ def test_images_are_decoded_once_and_never_shuffled(spark, folder):
     assert not any("Exchange" in step for step in plan[:scan])
 
 
-def test_triage_reads_neither_images_nor_unused_cells(spark, folder):
+def test_triage_reads_neither_images_nor_unused_cells(spark, sample_folder):
     scans = " ".join(
-        step for step in plan_of(logbook.exposure_triage(spark, folder)) if "FileScan" in step
+        step
+        for step in plan_of(logbook.exposure_triage(spark, sample_folder))
+        if "FileScan" in step
     )
     assert not any(column in scans for column in ("content", "remarks", "humidity"))
 
 
-def test_best_spectra_are_cut_before_the_shuffle(spark, folder):
+def test_best_spectra_are_cut_before_the_shuffle(spark, sample_folder):
     assert any(
         "WindowGroupLimit" in step and "Partial" in step
-        for step in plan_of(spectra.best_spectra(spark, folder))
+        for step in plan_of(spectra.best_spectra(spark, sample_folder))
     )

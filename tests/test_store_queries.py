@@ -1,4 +1,4 @@
-"""Corrections and calibration deliveries, compared with plain Python on the sample tables."""
+"""Corrections and calibration deliveries, compared with plain Python on sample and odd tables."""
 
 from operator import itemgetter
 
