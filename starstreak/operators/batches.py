@@ -62,7 +62,11 @@ def _to_arrow(values: Sequence, arrow_type: pa.DataType) -> pa.Array:
 
 
 def _slices(batch: pa.RecordBatch) -> Batches:
-    _, starts = np.unique(np.cumsum(batch["_row_bytes"]) // _SLICE_BYTES, return_index=True)
+    """Cut a batch by size. A large row goes alone, so that no others are padded to its length."""
+    sizes = batch["_row_bytes"].to_numpy()
+    is_large = sizes > _SLICE_BYTES // 8
+    overflows = np.diff(np.cumsum(sizes) // _SLICE_BYTES, prepend=-1) > 0
+    starts = np.flatnonzero(overflows | is_large | np.roll(is_large, 1))
     for start, length in zip(starts, np.diff(starts, append=len(batch)), strict=True):
         yield batch.slice(start, length)
 

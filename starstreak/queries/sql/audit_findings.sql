@@ -1,6 +1,7 @@
 -- Where the archive and the logbook disagree.
 WITH files AS $listed_files, entries AS $logbook_entries
-SELECT 'ignored_file' AS finding, path AS name, 1::BIGINT AS n FROM images ANTI JOIN files USING (path)
+SELECT 'ignored_file' AS finding, path AS name, 1::BIGINT AS n
+FROM images ANTI JOIN files USING (path)
 UNION ALL
 SELECT 'unlogged_file', path, 1 FROM files ANTI JOIN entries USING (tag)
 UNION ALL

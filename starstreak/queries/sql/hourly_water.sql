@@ -5,8 +5,10 @@ WITH hours AS (
     FROM $line_moments
     JOIN $spectrum_summaries AS spectra USING (path)
     LEFT JOIN $logbook_entries ON tag = string_split(path, '/')[-1]
-    WHERE line = 'H2O' AND eq_width_nm IS NOT NULL AND observed_at IS NOT NULL AND spectra.airmass > 0
+    WHERE line = 'H2O' AND eq_width_nm IS NOT NULL
+      AND observed_at IS NOT NULL AND spectra.airmass > 0
     GROUP BY night, hour_start
 )
-SELECT *, zenith_width_nm - lag(zenith_width_nm) OVER (PARTITION BY night ORDER BY hour_start) AS change_nm
+SELECT *, zenith_width_nm - lag(zenith_width_nm) OVER through_night AS change_nm
 FROM hours
+WINDOW through_night AS (PARTITION BY night ORDER BY hour_start)

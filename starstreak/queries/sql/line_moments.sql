@@ -6,7 +6,8 @@ WITH cores AS $line_cores, centres AS (
     FROM cores
     GROUP BY path, line
 ), spreads AS (
-    SELECT centres.*, sum(depth * width * (lambda_nm - centre_nm) ^ 2) / nullif(eq_width_nm, 0) AS variance
+    SELECT centres.*,
+           sum(depth * width * (lambda_nm - centre_nm) ^ 2) / nullif(eq_width_nm, 0) AS variance
     FROM centres JOIN cores USING (path, line)
     GROUP BY path, line, n_core, eq_width_nm, centre_nm
 )

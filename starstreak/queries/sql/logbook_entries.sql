@@ -9,8 +9,9 @@ WITH cells AS (
            IF(length(obs_time) = 19, try_strptime(obs_time, '%Y-%m-%d %H:%M:%S'), NULL) AS obs_time,
            disperser,
            list_filter(
-               [TRY_CAST(regexp_extract(COLUMNS('airmass|seeing|humidity|pressure|temperature|wind'),
-                                        '^[0-9.eE+-]+\z') AS DOUBLE)],
+               [TRY_CAST(regexp_extract(
+                   COLUMNS('airmass|seeing|humidity|pressure|temperature|wind'),
+                   '^[0-9.eE+-]+\z') AS DOUBLE)],
                lambda number: isfinite(number))[1] AS "\0"
     FROM cells
     WHERE tag IS NOT NULL

@@ -2,7 +2,8 @@
 WITH ordered AS (
     SELECT *, row_number() OVER (PARTITION BY night, target ORDER BY observed_at, path) AS turn
     FROM $spectrum_summaries
-    WHERE target IS NOT NULL AND disperser IS NOT NULL AND observed_at IS NOT NULL AND airmass IS NOT NULL
+    WHERE target IS NOT NULL AND disperser IS NOT NULL
+      AND observed_at IS NOT NULL AND airmass IS NOT NULL
 ), lit AS (
     SELECT * FROM $resampled_spectra WHERE flux > 0
 )

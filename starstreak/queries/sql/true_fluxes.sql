@@ -1,7 +1,9 @@
 -- Each sample with atmosphere and instrument removed.
 WITH corrections AS (
     SELECT samples.*, exp(tau * airmass) / nullif(throughput, 0) AS factor
-    FROM (SELECT *, (20 * floor(lambda_nm / 20))::INTEGER AS bin_nm FROM $distinct_samples) AS samples
+    FROM (
+        SELECT *, (20 * floor(lambda_nm / 20))::INTEGER AS bin_nm FROM $distinct_samples
+    ) AS samples
     LEFT JOIN $extinction_laws USING (night, bin_nm)
     LEFT JOIN $disperser_throughputs USING (disperser, bin_nm)
 )

@@ -16,9 +16,6 @@ from starstreak.scratch import new_folder
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
 _supplied_contexts = weakref.WeakSet()

@@ -45,4 +45,4 @@ class RunOutput:
         """A run number that no saved row has."""
         if not self.table.exists():
             return 1
-        return self.table.read().selectExpr("coalesce(max(run), 0) + 1").first()[0]
+        return self.table.read().selectExpr("coalesce(max(run), 1) + 1").first()[0]
