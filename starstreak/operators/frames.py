@@ -65,11 +65,11 @@ def clipped_sky(files: DataFrame, deviations: float = 3.0, max_clips: int = 10)
         while True:
             median = _middle(kept)
             offsets = kept - median
-            skew = offsets.sum() / len(kept)
-            noise = math.sqrt(max(offsets @ offsets / len(kept) - skew**2, 0))
+            excess = offsets.sum() / len(kept)
+            noise = math.sqrt(max(offsets @ offsets / len(kept) - excess**2, 0))
             near = kept[np.abs(offsets) <= deviations * noise]
             if clips == max_clips or len(near) in (0, len(kept)):
-                sky = median + skew
+                sky = median + excess
                 return {"sky": sky, "noise": noise, "n_kept": len(kept), "rounds": clips}
             kept, clips = near, clips + 1
 

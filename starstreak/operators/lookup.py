@@ -10,7 +10,7 @@ BROADCAST_LIMIT_SETTING = "spark.starstreak.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 256 * 2**20
 
 # Spark estimates sizes from compressed files; rows in memory may be this many times larger.
-_EXPANSION = 32
+_EXPANSION = 128
 
 
 def _planned_bytes(rows: DataFrame) -> int:

@@ -1,7 +1,5 @@
 """Deciding from the logbook alone which files are worth opening."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,12 +66,7 @@ def attempted_files(files: DataFrame, entries: DataFrame, reject: RejectRule = "
     return join_logbook(files, pointings.select("tag", "target", "xpos", "ypos"), "inner")
 
 
-def attach_payloads(
-    files: DataFrame,
-    entries: DataFrame,
-    reject: RejectRule = "skip",
-    keep: Sequence[str] = ("path",),
-) -> DataFrame:
+def attach_payloads(files: DataFrame, entries: DataFrame, reject: RejectRule = "skip") -> DataFrame:
     """The pointing and whole `content` of the files that pass triage."""
     payloads = with_content(attempted_files(files, entries, reject))
-    return payloads.select(*keep, "target", "xpos", "ypos", "content")
+    return payloads.select("path", "target", "xpos", "ypos", "content")

@@ -171,13 +171,12 @@ def watch_archive(spark: SparkSession, root: str, files_per_batch: int = 100_000
     return nightly_files(_load_listing(reader, root, escape_glob(root)))
 
 
-def spread_by_size(files: DataFrame, total_bytes: int | None = None) -> DataFrame:
+def _spread_by_size(files: DataFrame) -> DataFrame:
     """Deal unopened files out to tasks by their size on disk, which their rows don't show Spark."""
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.isStreaming:
         return files.repartition(cores, "path")
-    if total_bytes is None:
-        total_bytes = files.selectExpr("coalesce(sum(length), 0)").first()[0]
+    total_bytes = files.selectExpr("coalesce(sum(length), 0)").first()[0]
     task_bytes = min(max(total_bytes / cores, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
     return files.repartition(max(math.ceil(total_bytes / task_bytes), 1), "path")
 
@@ -208,7 +207,7 @@ def map_files(
             return routine(opened.read() if small else FileBytes(opened), *values)
 
     if source == "location":
-        files = spread_by_size(files)
+        files = _spread_by_size(files)
     wanted = files.selectExpr("*", f"IF({only}, {source}, NULL) AS _file")
     size = "octet_length(_file)" if source == "content" else "length"
     return map_records(wanted, on_file, schema, ["_file", *inputs], keep, row_bytes=size)

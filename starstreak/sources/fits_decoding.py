@@ -141,10 +141,12 @@ class Unit:
         raise FitsError("no_column", f"the table has no scalar numeric column {name}")
 
     def _physical(self, stored: np.ndarray, zero: str, scale: str, blank: str) -> np.ndarray:
-        values = stored.astype(np.float64)
-        if (factor := self.header.number(scale, 1.0)) != 1:
-            values *= factor
-        values += self.header.number(zero, 0.0)
+        offset, factor = self.header.number(zero, 0.0), self.header.number(scale, 1.0)
+        if stored.dtype == ">i8" and (offset, factor) == (2**63, 1):
+            # Unsigned 64-bit values would lose their low bits if the offset were added as a float.
+            values = (stored.view(">u8") ^ np.uint64(2**63)).astype(np.float64)
+        else:
+            values = offset + factor * stored.astype(np.float64)
         if stored.dtype.kind == "f":
             values[np.isinf(values)] = np.nan
         elif (marker := self.header.integer(blank)) is not None:

@@ -202,8 +202,8 @@ def read_pixel_rows(files: DataFrame, with_adu: bool = True) -> DataFrame:
             images = [_pixel_rows(unit) for unit in read_units(content) if unit.is_image]
         except FitsError:
             return None
-        if len(images) < 2:
-            return images[0] if images else None
+        if not images:
+            return None
         figures = {
             name: np.concatenate([rows[name] for rows in images]) for name in _PIXEL_ROW_FIGURES
         }

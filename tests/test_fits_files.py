@@ -38,6 +38,8 @@ def test_every_pixel_format_gives_the_same_adu(bitpix):
 def test_scaling_and_undefined_pixels():
     unsigned = frame_of(build.image([[-32768, 32767, 7]], 16, BZERO=32768, BLANK=7))
     np.testing.assert_array_equal(unsigned.pixels(), [[0, 65535, np.nan]])
+    wide = frame_of(build.image([[5 - 2**63]], 64, BZERO=2**63))
+    assert wide.pixels().tolist() == [[5]]
     floats = frame_of(build.image([[np.inf, np.nan, 7]], -32, BSCALE=0.5, BLANK=7))
     np.testing.assert_array_equal(floats.pixels(), [[np.nan, np.nan, 3.5]])
 
@@ -139,17 +141,19 @@ def test_an_extension_inherits_only_the_settings_it_lacks(spark):
 
 def test_pixel_rows_of_every_image(spark):
     second = build.image([[np.nan, 8], [np.nan, np.nan]], extension=True)
-    rows = fits_images.read_pixel_rows(build.packed(spark, {"n/a.fits": SOUND + TABLE + second}))
-    assert tuples(rows, "hdu", "y", "adu", "n_defined", "adu_sum", "x_moment") == [
-        (0, 0, [1, 2, 3], 3, 6, 8),
-        (0, 1, [4, 5, 6], 3, 15, 17),
-        (2, 0, [None, 8], 1, 8, 8),
-        (2, 1, [None, None], 0, None, None),
+    files = {
+        "n/a.fits": SOUND + TABLE + second,
+        "n/b.fits": build.image([[7]]),
+        "n/c.fits": b"text",
+    }
+    rows = fits_images.read_pixel_rows(build.packed(spark, files).coalesce(1))
+    assert tuples(rows, "path", "hdu", "y", "adu", "n_defined", "adu_sum", "x_moment") == [
+        ("n/a.fits", 0, 0, [1, 2, 3], 3, 6, 8),
+        ("n/a.fits", 0, 1, [4, 5, 6], 3, 15, 17),
+        ("n/a.fits", 2, 0, [None, 8], 1, 8, 8),
+        ("n/a.fits", 2, 1, [None, None], 0, None, None),
+        ("n/b.fits", 0, 0, [7], 1, 7, 0),
     ]
-    alone = fits_images.read_pixel_rows(
-        build.packed(spark, {"n/a.fits": SOUND, "n/b.fits": b"text"})
-    )
-    assert tuples(alone, "y", "adu") == [(0, [1, 2, 3]), (1, [4, 5, 6])]
 
 
 def test_calibration_columns_are_found_by_name(spark, tmp_path):
