@@ -19,6 +19,7 @@ from starstreak.session import build_session
 from starstreak.sinks.fits_folder import leftover_files
 from starstreak.sinks.parquet import save_table
 from starstreak.sinks.run_output import RunOutput
+from starstreak.sinks.spectrum_dataset import SpectrumDataset
 from starstreak.sources.archive import LAYOUTS, list_archive, watch_archive
 from starstreak.sources.tables import Tables
 from starstreak.streaming.error_windows import HourlyErrors
@@ -55,6 +56,17 @@ def list_files(tables: Tables, args: Namespace) -> None:
     save_table(files, args.output, "manifest")
 
 
+def pack_archive(tables: Tables, args: Namespace) -> None:
+    """Copy an archive's files into the table `images`, for the ready-made queries."""
+    intake.pack_archive(tables.spark, args.archive, args.output)
+
+
+def publish(tables: Tables, args: Namespace) -> None:
+    """Put a run's spectra into the table `saved_spectra`, in place of those of the same nights."""
+    spectra = RunOutput(tables.spark, args.run).as_saved_spectra()
+    SpectrumDataset(tables.spark, args.output).replace_nights(spectra)
+
+
 def load_logbook(tables: Tables, args: Namespace) -> None:
     """Type a logbook CSV as the table `entries`, and set its conflicting lines aside."""
     entries = intake.load_logbook(tables.spark, args.logbook, args.output, dict(args.column))
@@ -175,6 +187,7 @@ _OPTIONS = {
         "required": True,
         "help": "folder of targets.parquet, dispersers.parquet and so on",
     },
+    "--run": {"required": True, "help": "output folder of an extraction"},
     "--inbox": {"required": True, "help": "folder that files are delivered to"},
     "--layout": {"choices": LAYOUTS, "default": "nightly", "help": "how the files are found"},
     "--select": {
@@ -211,6 +224,8 @@ _COMMANDS: dict[Callable[[Tables, Namespace], None], Sequence[str]] = {
     watch_errors: ("--inbox", "--interval"),
     watch_transmission: ("--inbox", "--tables", "--interval"),
     list_files: ("--archive", "--layout", "--select"),
+    pack_archive: ("--archive",),
+    publish: ("--run",),
     load_logbook: ("--logbook", "--column"),
     load_calibration: ("--inbox",),
     query: ("name", "--tables"),

@@ -21,7 +21,7 @@ from starstreak.operators.patches import (
 )
 from starstreak.operators.stars import found_stars, locate_stars
 from starstreak.settings import DEFAULT_SETTINGS, ExtractionSettings
-from starstreak.sources.fits_images import FrameReader, settings_reader
+from starstreak.sources.fits_images import OBSERVING_TIME, FrameReader, settings_reader
 
 SPECTRUM_COLUMNS = (
     "path",
@@ -193,9 +193,11 @@ def extract_exposures(
     `samples` holds (d, lambda_nm, flux, flux_err) in rising d. Wavelengths are null for a
     disperser whose geometry isn't known.
     """
-    traces = fit_traces(locate_stars(work, settings, streak_readers(settings)), settings)
+    stars = locate_stars(work, settings, [*streak_readers(settings), OBSERVING_TIME])
+    timed = stars.selectExpr("*", "try_cast(date_obs AS TIMESTAMP_NTZ) AS observed_at")
+    traces = fit_traces(timed, settings)
     outcome = ["path", "night", "status", "label", "message", "logged_target", "xpos", "ypos"]
-    facts = [*outcome, "target", "disperser", "airmass", "cx"]
+    facts = [*outcome, "target", "disperser", "observed_at", "airmass", "cx"]
     summed = traces.selectExpr(*facts, f"{_aperture_samples(settings)} AS sums")
     sample = struct_of(
         d="item.d",
@@ -208,6 +210,6 @@ def extract_exposures(
     )
 
 
-def spectrum_rows(exposures: DataFrame) -> DataFrame:
+def spectrum_rows(exposures: DataFrame, *extra_columns: str) -> DataFrame:
     """The spectra of extracted exposures, one row per sample."""
-    return exposures.selectExpr("*", "inline(samples)").select(*SPECTRUM_COLUMNS)
+    return exposures.selectExpr("*", "inline(samples)").select(*SPECTRUM_COLUMNS, *extra_columns)

@@ -12,6 +12,8 @@ from starstreak.operators.lookup import as_lookup
 from starstreak.operators.quantiles import median_groups
 from starstreak.operators.spectra import MEASURED_POINTS, gather_spectra
 
+LINE_FIT_COLUMNS = ("path", "line", "n_core", "eq_width_nm", "centre_nm", "fwhm_nm")
+
 # Spectra and lines are joined on wide wavelength bands; the last band is open-ended.
 _BAND_NM = 400
 _LAST_BAND = 25

@@ -59,14 +59,13 @@ def centroid_around(x: str, y: str, radius: int) -> str:
     )
 
 
-def _outcome() -> str:
-    failures = " ".join(
-        f"WHEN {condition} THEN {struct_of(status=repr(status), message=message)}"
-        for condition, status, message in _FAILURES
-    )
-    skipped = struct_of(status="decision", message="NULL")
-    good = struct_of(status="'ok'", message="NULL")
-    return f"CASE WHEN decision != 'attempted' THEN {skipped} {failures} ELSE {good} END"
+def _outcome_columns() -> list[str]:
+    statuses = " ".join(f"WHEN {failed} THEN '{status}'" for failed, status, _ in _FAILURES)
+    messages = " ".join(f"WHEN {failed} THEN {message}" for failed, _, message in _FAILURES)
+    return [
+        f"CASE WHEN decision != 'attempted' THEN decision {statuses} ELSE 'ok' END AS status",
+        f"CASE WHEN decision != 'attempted' THEN NULL {messages} END AS message",
+    ]
 
 
 def locate_stars(
@@ -100,7 +99,8 @@ def locate_stars(
     earlier_failure = " OR ".join(condition for condition, _, _ in _FAILURES[:-1])
     hopeless = f"decision != 'attempted' OR {earlier_failure}"
     centroid = centroid_around("xpos", "ypos", settings.box_radius)
-    judged = with_fields(with_fields(frames, f"IF({hopeless}, NULL, {centroid})"), _outcome())
+    centred = with_fields(frames, f"IF({hopeless}, NULL, {centroid})")
+    judged = centred.selectExpr("*", *_outcome_columns())
     return judged.selectExpr("*", f"{status_label('path', 'status')} AS label")
 
 

@@ -1,4 +1,4 @@
-"""Taking in files from outside: each job returns what it read and sets the faulty part aside."""
+"""Taking in files from outside: each job returns what it read and sets any faulty part aside."""
 
 from collections.abc import Mapping
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starstreak.operators.history import classify_labels
 from starstreak.scratch import pin
 from starstreak.sinks.parquet import save_table
-from starstreak.sources.archive import list_folder
+from starstreak.sources.archive import list_folder, with_content
 from starstreak.sources.corrections import correction_lines
 from starstreak.sources.fits_images import validate_files
 from starstreak.sources.fits_tables import (
@@ -17,6 +17,8 @@ from starstreak.sources.fits_tables import (
 )
 from starstreak.sources.logbook import conflicting_lines, logbook_entries, read_logbook_csv
 
+_ROW_GROUP_BYTES = 32 * 2**20
+
 
 def load_logbook(
     spark: SparkSession, csv: str, output_folder: str, columns: Mapping[str, str] | None = None
@@ -37,6 +39,19 @@ def load_corrections(sheets: DataFrame, output_folder: str) -> DataFrame:
     return lines.drop("received_at", "raw_text")
 
 
+def pack_archive(spark: SparkSession, root: str, tables_folder: str) -> DataFrame:
+    """Copy the visible files of an archive folder into the table `images`.
+
+    A reader unpacks thousands of rows of a row group at once, which for large images is more
+    than an executor holds. Row groups are therefore sized by the files' unpacked bytes.
+    """
+    files = list_folder(spark, root)
+    mean_length = files.selectExpr("coalesce(avg(length), 1)").first()[0]
+    options = {"parquet.block.row.count.limit": max(int(_ROW_GROUP_BYTES / mean_length), 1)}
+    packed = with_content(files).select("path", "modified_at", "length", "content")
+    return save_table(packed, tables_folder, "images.parquet", **options)
+
+
 def check_images(files: DataFrame, output_folder: str) -> DataFrame:
     """The verdict on every image file. Faulty ones are listed in `quarantine` with the reason."""
     verdicts = pin(validate_files(files))

@@ -1,10 +1,11 @@
-"""From raw images to the two results the observations are made for, each in one job."""
+"""From raw images to the results that the observations are made for, each in one job."""
 
 from pyspark.sql import DataFrame
 
 from starstreak.operators.calibration import calibrated_samples
 from starstreak.operators.dispersers import measure_throughput, rank_dispersers
 from starstreak.operators.extinction import fit_extinction, transmission_samples
+from starstreak.operators.lines import LINE_FIT_COLUMNS, fit_lines
 from starstreak.plans.archive_run import extract_files
 from starstreak.plans.reduction import Reduction
 from starstreak.sinks.parquet import save_table
@@ -40,3 +41,12 @@ def compare_dispersers(
     counted = throughputs.withColumnRenamed("n_spectra", "n_files")
     ranking = rank_dispersers(counted, reduction.dispersers)
     return save_table(ranking, output_folder, "disperser_report")
+
+
+def measure_lines(
+    files: DataFrame, reduction: Reduction, lines: DataFrame, output_folder: str
+) -> DataFrame:
+    """Extract the files, then measure the known lines of each spectrum in the table `line_fits`."""
+    spectra = extract_files(files, reduction, output_folder).as_saved_spectra()
+    fits = fit_lines(spectra, lines).select(*LINE_FIT_COLUMNS)
+    return save_table(fits, output_folder, "line_fits")

@@ -7,7 +7,7 @@ from starstreak.operators.stars import locate_stars, plan_work
 from starstreak.plans.archive_run import extract_files
 from starstreak.plans.recovery import reprocess_corrected, retry_with_aliases
 from starstreak.plans.reduction import Reduction
-from starstreak.plans.science import compare_dispersers, measure_atmosphere
+from starstreak.plans.science import compare_dispersers, measure_atmosphere, measure_lines
 from starstreak.scratch import new_folder, pin
 from starstreak.sinks.parquet import save_table
 from starstreak.sources.tables import Tables
@@ -112,3 +112,10 @@ def archive_to_disperser_report(
     return compare_dispersers(
         tables.files, Reduction.from_tables(tables), tables.calibration, output
     )
+
+
+def archive_to_line_fits(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Strength, centre and width of each known line in every spectrum, from the raw images."""
+    tables = Tables(spark, folder)
+    output = output or new_folder(spark, "run")
+    return measure_lines(tables.files, Reduction.from_tables(tables), tables.spectral_lines, output)

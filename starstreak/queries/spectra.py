@@ -8,7 +8,7 @@ from starstreak.models.gaussian_lines import fit_gaussians
 from starstreak.models.spectral_class import learn_classes
 from starstreak.operators import sketches, spectra
 from starstreak.operators.gratings import recalibrate_wavelengths
-from starstreak.operators.lines import fit_lines
+from starstreak.operators.lines import LINE_FIT_COLUMNS, fit_lines
 from starstreak.scratch import new_folder
 from starstreak.sinks.fits_folder import export_spectra
 from starstreak.sinks.spectrum_dataset import SpectrumDataset
@@ -61,8 +61,7 @@ def spectrum_resample(spark: SparkSession, folder: str) -> DataFrame:
 def line_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Strength, centre and width of each known line in every spectrum."""
     tables = Tables(spark, folder)
-    fits = fit_lines(tables.saved_spectra, tables.spectral_lines)
-    return fits.select("path", "line", "n_core", "eq_width_nm", "centre_nm", "fwhm_nm")
+    return fit_lines(tables.saved_spectra, tables.spectral_lines).select(*LINE_FIT_COLUMNS)
 
 
 def gaussian_line_fit(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,12 +16,12 @@ _WRITERS_PER_FOLDER = 4
 
 
 def save_table(
-    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), **options
 ) -> DataFrame:
     """Write rows as the table `name` in a folder, in place of its last version, and read it."""
     location = f"{folder}/{name}"
     writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-    writer.parquet(location, "overwrite")
+    writer.options(**options).parquet(location, "overwrite")
     return read_parquet(rows.sparkSession, location, rows.schema)
 
 

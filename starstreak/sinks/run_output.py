@@ -9,7 +9,7 @@ from starstreak.sinks.parquet import PartitionedTable
 _SCHEMA = """
     path string, night string, status string, label string, message string, run int,
     logged_target string, xpos int, ypos int,
-    target string, disperser string, airmass double, cx double,
+    target string, disperser string, observed_at timestamp_ntz, airmass double, cx double,
     samples array<struct<d: int, lambda_nm: double, flux: double, flux_err: double>>"""
 
 
@@ -37,6 +37,10 @@ class RunOutput:
         """All spectra, one row per sample."""
         return spectrum_rows(self.table.read())
 
+    def as_saved_spectra(self) -> DataFrame:
+        """The spectra with their time of observation, as the analyses of saved spectra need."""
+        return spectrum_rows(self.table.read(), "observed_at")
+
     def report(self) -> DataFrame:
         """The counts of files found, attempted, good and failed, in one row."""
         return run_report(self.outcomes())

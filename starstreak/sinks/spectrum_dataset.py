@@ -9,11 +9,11 @@ from starstreak.sinks.parquet import PartitionedTable
 
 
 class SpectrumDataset:
-    """The table `spectra` in an output folder."""
+    """The table `saved_spectra` in a folder, where `Tables` and so all analyses can find it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = PartitionedTable(
-            spark, f"{folder}/spectra", schemas.SAVED_SPECTRA, ["path", "d"]
+            spark, f"{folder}/saved_spectra.parquet", schemas.SAVED_SPECTRA, ["path", "d"]
         )
 
     def replace_nights(self, samples: DataFrame) -> None:

@@ -93,6 +93,11 @@ class Unit:
     def kind(self) -> str | None:
         return self.header.text("XTENSION") if self.index else "PRIMARY"
 
+    @property
+    def inherited(self) -> Header:
+        """The header, completed by the primary header's cards for the keywords that it lacks."""
+        return Header(self.primary | self.header) if self.index else self.header
+
     @property
     def is_image(self) -> bool:
         may_be_image = self.index == 0 or self.kind == "IMAGE"

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from starstreak.sources.archive import map_files
 from starstreak.sources.fits_decoding import (
     FitsError,
-    Header,
     Unit,
     first_image,
     parse_value,
@@ -50,13 +49,16 @@ class FrameReader:
 FRAME_SIZE = FrameReader(
     "width int, height int", lambda frame: {"width": frame.axes[0], "height": frame.axes[1]}
 )
+OBSERVING_TIME = FrameReader(
+    "date_obs string", lambda frame: {"date_obs": frame.inherited.text("DATE-OBS")}
+)
 
 
 def settings_reader(*names: str) -> FrameReader:
     """Read observing settings. An extension takes the ones it lacks from the primary header."""
 
     def read(unit: Unit) -> dict:
-        header = Header(unit.primary | unit.header) if unit.index else unit.header
+        header = unit.inherited
         return {
             name: header.number(NUMBER_KEYWORDS[name])
             if name in NUMBER_KEYWORDS

@@ -44,7 +44,7 @@ def sample_folder(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd_folder(spark, tmp_path_factory) -> str:
-    """A few odd rows per table. Their schemas are parsed by the session."""
+    """A few odd rows per table. Parsing their schemas needs the session to be running."""
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 

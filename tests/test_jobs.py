@@ -10,6 +10,7 @@ from starstreak import schemas
 from starstreak.cli import parse_arguments, run_command
 from starstreak.plans.recovery import resume_run
 from starstreak.plans.reduction import Reduction
+from starstreak.queries.spectra import spectrum_summary
 from starstreak.sinks.run_output import RunOutput
 from starstreak.sources.archive import list_archive
 from starstreak.sources.fits_tables import read_spectrum_samples
@@ -28,7 +29,7 @@ FILES = {
     "n 2/flagged.fits": build.exposure(),
     "n 2/narrow.fits": build.exposure(build.scene(size=(20, 21))),
     "n 2/unlogged.fits": build.exposure(),
-    "n3/only.fits": build.exposure(),
+    "n3/only.fits": build.exposure(**{"DATE-OBS": build.NOON.isoformat()}),
 }
 LOGBOOK = """\
 file,target,xpos,ypos,skip
@@ -278,6 +279,24 @@ def test_the_live_report_counts_each_file_once(site, spark):
     ]
 
 
+def test_a_packed_archive_and_published_spectra_serve_the_queries(site, spark):
+    site.deliver(FILES)
+    site.run("extract")
+    tables = str(site.home)
+    for command in (
+        ["pack-archive", "--archive", site.archive],
+        ["publish", "--run", str(site.out)],
+    ):
+        run_command(spark, parse_arguments([*command, "--output", tables]))
+    assert dict(tuples(Tables(spark, tables).files, "path", "content")) == FILES
+    assert tuples(spectrum_summary(spark, tables), "night", "observed_at", "n_samples") == [
+        ("007", None, 56),
+        ("007", None, 56),
+        ("n 2", None, 56),
+        ("n3", build.NOON, 56),
+    ]
+
+
 def test_commands_that_make_tables(site, spark, odd_folder):
     site.deliver(FILES)
     commands = [

@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 
+from starstreak import schemas
 from starstreak.queries import runs
 from tests.support.brute_force import (
     all_spectra,
@@ -17,8 +18,9 @@ from tests.support.brute_force import (
     nightly_counts,
     table_rows,
 )
+from tests.support.builders import write_table
 from tests.support.calibration import installed_curves
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.corrections import corrected_entries
 
 
@@ -72,6 +74,14 @@ def test_retry_with_aliases(spark, folder):
     assert_same_rows(runs.retry_remote_errors(spark, folder), expected)
 
 
+def test_line_fits_from_images(spark, folder, tmp_path):
+    lines = table_rows(folder, "spectral_lines")
+    write_table(tmp_path / "spectral_lines.parquet", schemas.SPECTRAL_LINES, lines)
+    write_table(tmp_path / "saved_spectra.parquet", schemas.SAVED_SPECTRA, all_spectra(folder))
+    expected = sql_rows(str(tmp_path), "line_moments")
+    assert_same_rows(runs.archive_to_line_fits(spark, folder), expected)
+
+
 def comparable_samples(folder):
     """The extracted samples with their bin, nominal throughput and ratio to the reference flux."""
     curves = {
