@@ -259,5 +259,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         run_command(spark, args)
     finally:
-        release_pinned(spark)
+        release_pinned()
         spark.stop()

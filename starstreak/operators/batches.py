@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starstreak.session import ship_package
+from starstreak.shipping import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
 _SLICE_BYTES = 8 * 2**20
 _STALL_SECONDS = 10.0
+_MAX_WAITING_BATCHES = 4
 
 
 def as_struct(schema: str | StructType) -> StructType:
@@ -72,30 +73,36 @@ def _slices(batch: pa.RecordBatch) -> Batches:
 
 
 def read_ahead_on_stall(
-    batches: Batches, process: Callable[[pa.RecordBatch], Batches], patience: float = _STALL_SECONDS
+    batches: Batches,
+    process: Callable[[Batches], Batches],
+    patience: float = _STALL_SECONDS,
+    max_waiting: int = _MAX_WAITING_BATCHES,
 ) -> Batches:
-    """Yield the results of each batch, taking in further input if sending one stalls.
+    """Yield the results of `process`, taking in a little further input if sending one stalls.
 
     A worker's input and output share one TCP connection. If the kernel drops a segment while both
     directions are full, nothing moves until the worker reads again, so without this the task
-    would hang for good.
+    would hang for good. At most `max_waiting` batches are held, however slow the receiver is.
     """
     waiting = deque()
 
+    def inputs() -> Batches:
+        while (batch := waiting.popleft() if waiting else next(batches, None)) is not None:
+            yield batch
+
     def read_until(sent: threading.Event) -> None:
-        while not sent.wait(patience):
+        while len(waiting) < max_waiting and not sent.wait(patience):
             waiting.extend(itertools.islice(batches, 1))
 
     with ThreadPoolExecutor(1) as reader:
-        while (batch := waiting.popleft() if waiting else next(batches, None)) is not None:
-            for result in process(batch):
-                sent = threading.Event()
-                reading = reader.submit(read_until, sent)
-                try:
-                    yield result
-                finally:
-                    sent.set()
-                reading.result()
+        for result in process(inputs()):
+            sent = threading.Event()
+            reading = reader.submit(read_until, sent)
+            try:
+                yield result
+            finally:
+                sent.set()
+            reading.result()
 
 
 def map_batches(
@@ -121,8 +128,8 @@ def map_batches(
     added = as_struct(schema)
     arrow_fields = to_arrow_schema(added)
 
-    def process(batch: pa.RecordBatch) -> Batches:
-        for part in _slices(batch):
+    def process(batches: Batches) -> Batches:
+        for part in itertools.chain.from_iterable(map(_slices, batches)):
             results = routine(part)
             columns = [part[name] for name in keep]
             columns += [_to_arrow(results[field.name], field.type) for field in arrow_fields]

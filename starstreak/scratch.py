@@ -1,27 +1,43 @@
-"""Working space on the shared storage that the cluster names in `spark.checkpoint.dir`."""
+"""Working space on the shared storage that the cluster names in `spark.checkpoint.dir`.
 
-import tempfile
+Everything that is pinned belongs to the innermost `scratch_scope` and goes when that scope ends.
+What is pinned outside any scope stays until `release_pinned` is called.
+"""
+
+import functools
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from starstreak.filesystem import hadoop_path, qualify
+from starstreak.session import session_settings
 from starstreak.sources.parquet import read_parquet
 
-_pinned_folders: list[str] = []
+Pinned = list[tuple[SparkSession, str]]
+
+_unscoped: Pinned = []
+_owner: ContextVar[Pinned] = ContextVar("scratch_owner", default=_unscoped)
+
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach.
+
+    Only a local session may leave it unset. It then works inside the application's own folder,
+    which Spark removes when it stops.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starstreak-"))
+    context.setCheckpointDir(f"{SparkFiles.getRootDirectory()}/checkpoints")
     return context.getCheckpointDir()
 
 
@@ -47,19 +63,60 @@ def pin(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    pinned = rows.checkpoint()
+    folder = pinned._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if folder.isDefined():
+        _owner.get().append((spark, folder.get()))
+    return pinned
+
+
+def _write_table(rows: DataFrame, owner: Pinned) -> DataFrame:
+    spark = rows.sparkSession
+    folder = new_folder(spark, "rows")
+    owner.append((spark, folder))
+    with session_settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(folder, compression="zstd")
+    return read_parquet(spark, folder, rows.schema)
 
 
 def pin_columnar(rows: DataFrame) -> DataFrame:
-    """Like `pin`, as a Parquet table: slower to set up, but far faster to scan again and again."""
-    folder = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
-    _pinned_folders.append(folder)
-    return read_parquet(rows.sparkSession, folder, rows.schema)
+    """Like `pin`, as a Parquet table: slower to set up, but smaller and far faster to scan.
+
+    The shuffle files that led to the table are freed at once, since nothing will need them again.
+    """
+    return _write_table(rows, _owner.get())
 
 
-def release_pinned(spark: SparkSession) -> None:
-    """Remove the tables that `pin_columnar` made in this process, once no result needs them."""
-    while _pinned_folders:
-        filesystem, path = hadoop_path(spark, _pinned_folders.pop())
+def _release(owner: Pinned) -> None:
+    while owner:
+        filesystem, path = hadoop_path(*owner.pop())
         filesystem.delete(path, True)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove all that is pinned inside a block, or a decorated function, when it ends."""
+    owner: Pinned = []
+    token = _owner.set(owner)
+    try:
+        yield
+    finally:
+        _owner.reset(token)
+        _release(owner)
+
+
+def pins_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Run a job in a scope of its own, and keep only its result, pinned in the caller's scope."""
+
+    @functools.wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        caller = _owner.get()
+        with scratch_scope():
+            return _write_table(job(*args, **kwargs), caller)
+
+    return run
+
+
+def release_pinned() -> None:
+    """Remove what this process pinned outside any scope, once no result needs it."""
+    _release(_unscoped)

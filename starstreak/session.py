@@ -1,26 +1,15 @@
-"""Starting a Spark session and making this package available to its workers."""
+"""Starting a Spark session and changing its settings."""
 
-import io
-import threading
-import weakref
-import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from starstreak.filesystem import write_bytes
-from starstreak.scratch import new_folder
-
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-_supplied_contexts = weakref.WeakSet()
-_shipping = threading.Lock()
-
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Master and resources come from `settings` or `spark-submit`."""
@@ -42,22 +31,3 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the Python workers, once per application.
-
-    Nothing is sent if the package was itself imported from an archive, as with `--py-files`.
-    """
-    package = Path(__file__).parent
-    with _shipping:
-        if spark.sparkContext in _supplied_contexts or not package.is_dir():
-            return
-        buffer = io.BytesIO()
-        with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        location = f"{new_folder(spark, 'package')}.zip"
-        write_bytes(spark, location, buffer.getvalue())
-        spark.sparkContext.addPyFile(location)
-        _supplied_contexts.add(spark.sparkContext)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starstreak.filesystem import escape_glob
-from starstreak.session import session_settings, ship_package
+from starstreak.session import session_settings
+from starstreak.shipping import ship_package
 from starstreak.sinks.parquet import PartitionedTable
 
 # Data may be any number of days late, so no watermark expires state. RocksDB keeps it off the

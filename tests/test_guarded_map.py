@@ -45,6 +45,10 @@ def test_any_other_error_fails_the_job(spark):
         run(spark, [None, ZeroDivisionError()]).collect()
 
 
+def shout(batches):
+    return map(str.upper, batches)
+
+
 def test_input_is_read_ahead_only_while_sending_stalls():
     taken, exhausted = [], threading.Event()
 
@@ -54,11 +58,20 @@ def test_input_is_read_ahead_only_while_sending_stalls():
             yield batch
         exhausted.set()
 
-    prompt = read_ahead_on_stall(batches(), str.upper)
+    prompt = read_ahead_on_stall(batches(), shout)
     assert (next(prompt), taken) == ("A", ["a"])
     prompt.close()
 
-    stalled = read_ahead_on_stall(batches(), str.upper, patience=0.01)
+    stalled = read_ahead_on_stall(batches(), shout, patience=0.01)
     assert next(stalled) == "A"
     assert exhausted.wait(10)
     assert list(stalled) == ["B", "C"]
+
+
+def test_a_long_stall_holds_only_a_few_batches():
+    batches = iter("abcdef")
+    stalled = read_ahead_on_stall(batches, shout, patience=0.001, max_waiting=2)
+    assert next(stalled) == "A"
+    threading.Event().wait(0.5)
+    stalled.close()
+    assert list(batches) == ["d", "e", "f"]

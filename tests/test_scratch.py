@@ -1,11 +1,20 @@
 """Where intermediate results go, and what is removed again."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from starstreak.filesystem import exists, qualify
-from starstreak.scratch import pin_columnar, release_pinned, shared_folder, staging_folder
+from starstreak.scratch import (
+    pin,
+    pin_columnar,
+    pins_result,
+    release_pinned,
+    scratch_scope,
+    shared_folder,
+    staging_folder,
+)
 from tests.support.compare import tuples
 
 
@@ -34,5 +43,33 @@ def test_pinned_tables_lie_in_the_shared_folder_until_released(spark):
     (file,) = pinned.inputFiles()
     assert tuples(pinned) == [(0,), (1,)]
     assert qualify(spark, file).startswith(qualify(spark, shared_folder(spark)))
-    release_pinned(spark)
+    release_pinned()
     assert not exists(spark, file) and exists(spark, shared_folder(spark))
+
+
+def scratch_files(spark) -> set[Path]:
+    folder = Path(qualify(spark, shared_folder(spark)).removeprefix("file:"))
+    return set(folder.rglob("part-*"))
+
+
+def test_a_scope_removes_what_was_pinned_inside_it_even_on_failure(spark):
+    earlier = pin_columnar(spark.range(2))
+    before = scratch_files(spark)
+    with pytest.raises(InterruptedError), scratch_scope():
+        pin(pin_columnar(spark.range(3)))
+        assert scratch_files(spark) - before
+        raise InterruptedError
+    assert not scratch_files(spark) - before
+    assert earlier.count() == 2
+
+
+def test_a_job_leaves_only_its_result_behind(spark):
+    @pins_result
+    def doubled(rows):
+        return pin(pin_columnar(rows)).selectExpr("2 * id AS id").coalesce(1)
+
+    before = scratch_files(spark)
+    with scratch_scope():
+        assert sorted(tuples(doubled(spark.range(2)))) == [(0,), (2,)]
+        assert len(scratch_files(spark) - before) == 1
+    assert not scratch_files(spark) - before
