@@ -26,8 +26,8 @@ def ship_package(spark: SparkSession) -> None:
             return
         buffer = io.BytesIO()
         with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+            for file in (*package.rglob("*.py"), *package.rglob("*.sql")):
+                archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
         location = f"{new_folder(spark, 'package')}.zip"
         write_bytes(spark, location, buffer.getvalue())
         spark.sparkContext.addPyFile(location)
