@@ -13,7 +13,7 @@ from starstreak.llm.arrays import GOLDEN, mix, offsets_of, ranges
 SPACE = ord(" ")
 
 _PADDING = b" " * 8
-_LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
+LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 _TO_LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 
 
@@ -79,13 +79,13 @@ class Texts:
     def span_hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """A 64-bit hash of the bytes in each span, which is the same in every process."""
         chunks, lengths = self.chunks(), stops - starts
-        hashes = chunks[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+        hashes = chunks[starts] & LOW_BYTES[np.minimum(lengths, 8)]
         hashes += lengths.astype(np.uint64) * GOLDEN
         long = np.flatnonzero(lengths > 8)
         n_more = (lengths[long] - 1) // 8
         at = ranges(1, n_more) * 8
         more = chunks[np.repeat(starts[long], n_more) + at]
-        more &= _LOW_BYTES[np.minimum(np.repeat(lengths[long], n_more) - at, 8)]
+        more &= LOW_BYTES[np.minimum(np.repeat(lengths[long], n_more) - at, 8)]
         more = mix(more + at.astype(np.uint64) * GOLDEN)
         hashes[long] += np.add.reduceat(more, offsets_of(n_more)[:-1])
         return mix(hashes)
