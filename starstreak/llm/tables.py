@@ -15,3 +15,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
             `benchmark` (item_id, text) or `embeddings` (vec_id, embedding).
     """
     return spark.read.parquet(escape_glob(f"{folder}/{name}.parquet"))
+
+
+def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The `doc_id` of the documents that are labelled as being of good quality."""
+    return read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
