@@ -1,14 +1,80 @@
 """Ready-made queries: each operator with its production settings, on a whole table of a corpus.
 
-Each takes a session and the folder of the tables. Texts and token ids are reported as digests; call
+Each takes a session and the folder of the tables. Most report texts and token ids as digests; call
 the operators themselves to get them in full.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starstreak.llm.byte_bpe import encode_and_decode, load_tokenizer
+from starstreak.llm.decontamination import find_contamination
+from starstreak.llm.embedding_dedup import near_duplicate_vectors
+from starstreak.llm.language_id import identify_languages, train_language_model
+from starstreak.llm.line_dedup import remove_boilerplate
+from starstreak.llm.minmax_dedup import NearDuplicateSettings, near_duplicates
+from starstreak.llm.quality import classify_quality
 from starstreak.llm.substring_dedup import remove_repeated_words
 from starstreak.llm.suffix_dedup import remove_repeated_bytes
-from starstreak.llm.tables import read_table
+from starstreak.llm.tables import read_table, trusted_ids
+from starstreak.llm.toxicity import (
+    calibrate_thresholds,
+    flag_toxic,
+    toxicity_scores,
+    train_toxicity_model,
+)
+from starstreak.scratch import pin_columnar, pins_result
+
+
+def _fold(n_folds: int) -> Column:
+    """The part that a document falls in, by a rule that any other tool can repeat."""
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds
+
+
+@pins_result
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score, judged at 0.5 and at its language's calibrated threshold.
+
+    The labels of a fifth of the documents are `held_out` from everything, so that the result can
+    be evaluated. Of the others, a fifth calibrates the thresholds and the rest trains the model.
+    """
+    documents, held_out = read_table(spark, folder, "documents"), _fold(5).eqNullSafe(0)
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    calibrates = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    model = train_toxicity_model(documents, labels.where(~calibrates))
+    scores = pin_columnar(toxicity_scores(documents, model))
+    return flag_toxic(scores, calibrate_thresholds(scores, labels.where(calibrates))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        F.expr("int(score >= 0.5) AS predicted"),
+        F.col("threshold").alias("language_threshold"),
+        F.col("toxic").alias("flagged"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.85 between five-word shingles."""
+    settings = NearDuplicateSettings(threshold=0.85)
+    return near_duplicates(read_table(spark, folder, "documents"), settings)
+
+
+def benchmark_quotations(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that each document quotes with at most one edit in ten characters."""
+    documents = read_table(spark, folder, "documents")
+    return find_contamination(documents, read_table(spark, folder, "benchmark"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of links and its group of near copies, at a cosine of 0.9."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.9)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeliest language. A quarter of them are `held_out` from training."""
+    documents, held_out = read_table(spark, folder, "documents"), _fold(4).eqNullSafe(2)
+    guesses = identify_languages(documents, train_language_model(documents.where(~held_out)))
+    return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
 
 
 def repeated_word_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,6 +83,17 @@ def repeated_word_runs(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept, 256) AS kept_sha256")
 
 
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the ids decoded again."""
+    tokens = encode_and_decode(read_table(spark, folder, "documents"), load_tokenizer())
+    return tokens.selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(ids, ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
 def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the strings of 200 bytes that the corpus repeats."""
     cleaned = remove_repeated_bytes(read_table(spark, folder, "documents"), min_bytes=200)
@@ -27,3 +104,15 @@ def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a model of the trusted ones, and whether to keep it."""
+    return classify_quality(read_table(spark, folder, "documents"), trusted_ids(spark, folder))
+
+
+def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines whose template ten or more different texts hold."""
+    return remove_boilerplate(read_table(spark, folder, "documents")).selectExpr(
+        "document.doc_id", "bigint(size(dropped_lines)) AS n_dropped", "dropped_lines", "text"
+    )
