@@ -32,6 +32,7 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 _LONG_WORD_BYTES = 256
 _REMEMBERED_BYTES = 4 * 2**20
 _ENCODING_SLICE = 2 * 2**20
+_DECODING_SLICE = 2**18
 _DUCKDB_SETTINGS = {"threads": 1, "temp_directory": ""}
 
 
@@ -133,9 +134,13 @@ class Codec:
 
     def decode(self, column: pa.ListArray) -> list[bytes | None]:
         """The bytes of each list of ids, or None if it holds an id that is null or unknown."""
+        parts = slices([pa.record_batch({"ids": column})], "ids", _DECODING_SLICE)
+        return [text for part in parts for text in self._join_bytes(part["ids"])]
+
+    def _join_bytes(self, column: pa.ListArray) -> list[bytes | None]:
         lengths = column.value_lengths().fill_null(0).to_numpy()
-        columns = [np.int32(owners(lengths)), np.int32(ranges(0, lengths)), column.flatten()]
-        self._database.register("document_tokens", pa.table(columns, ["document", "position", "token"]))
+        rows = [np.int32(owners(lengths)), np.int32(ranges(0, lengths)), column.flatten()]
+        self._database.register("document_tokens", pa.table(rows, ["document", "position", "token"]))
         decoded = [None if length else b"" for length in lengths]
         for row, raw, n_known in self._database.execute(_statement("join_token_bytes")).fetchall():
             if n_known == lengths[row]:

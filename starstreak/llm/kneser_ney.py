@@ -320,8 +320,8 @@ def _score(texts: DataFrame, model: TrigramModel, n_tasks: int) -> DataFrame:
 def perplexities(documents: DataFrame, model: TrigramModel, passes: int = 2) -> DataFrame:
     """Score every whole text.
 
-    Rows that share a `doc_id` are scored as one document, which leaves the perplexity of repeated
-    rows as it is. Rows without a `doc_id` are told apart by their texts.
+    Rows that share a `doc_id` are scored as one document: repeated rows add up their tokens and
+    keep their perplexity. Rows without a `doc_id` are told apart by their texts.
 
     Args:
         documents: Rows with `doc_id` and `text`.

@@ -43,10 +43,10 @@ def odd_rows(first_id: int = 9000) -> Rows:
 
 
 def documents_of(spark: SparkSession, rows: Rows, partitions: int = 3) -> DataFrame:
-    """Rows of id and text, with further columns whose names invite a clash."""
+    """Rows of id and text, with a null language and further columns whose names invite a clash."""
     ids, texts = [row[0] for row in rows], [row[1] for row in rows]
     table = pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})
-    extras = [F.lit("extra").alias(name) for name in CLASHING_NAMES]
+    extras = [F.expr("string(NULL) AS lang"), *(F.lit("x").alias(name) for name in CLASHING_NAMES)]
     return spark.createDataFrame(table).repartition(partitions).select("*", *extras)
 
 
@@ -59,3 +59,12 @@ def table_rows(folder: str, name: str, *columns: str) -> list[tuple]:
 def bag(rows) -> list[tuple]:
     """Rows in an order that depends only on their values."""
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=repr)
+
+
+def least_reachable(links) -> dict[int, int]:
+    """The smallest node of each linked node's component."""
+    groups: dict[int, set[int]] = {}
+    for left, right in links:
+        joined = groups.get(left, {left}) | groups.get(right, {right})
+        groups.update(dict.fromkeys(joined, joined))
+    return {node: min(group) for node, group in groups.items()}
