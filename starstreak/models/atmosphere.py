@@ -1,7 +1,8 @@
-"""A physical atmosphere fitted to every saved spectrum.
+"""A physical atmosphere fitted to every saved spectrum, together with the instrument's response.
 
-The light lost on the way, `-ln(flux / (ref_flux * response))`, is modelled as the sum of
+The light lost on the way, `-ln(flux / ref_flux)`, is modelled as the sum of
 
+- the disperser's response, a smooth curve that all its spectra share;
 - molecular scattering, fixed by the logged pressure (Hansen & Travis 1974);
 - aerosols, a power law whose optical depth at 550 nm is fitted;
 - ozone's broad Chappuis band, in Dobson units;
@@ -9,24 +10,27 @@ The light lost on the way, `-ln(flux / (ref_flux * response))`, is modelled as t
 - oxygen's A band, fitted only to keep it out of the other terms;
 - cloud, which dims all wavelengths alike.
 
-The model is linear in these terms. Weak priors keep short spectra solvable, and samples far from
-the fit are weighted down, so that a spike doesn't pull it.
+Each spectrum's atmosphere scatters around a mean, which is fitted along with the response; only
+the change with airmass tells those two apart. The model is linear and its priors are Gaussian, so
+one method serves five spectra and five million: each spectrum is reduced to its normal equations,
+its own terms are eliminated, and the rest is summed per disperser and solved. The response's
+uncertainty then enters every spectrum's errors, and no absorber may go below zero.
 """
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
-from numpy.polynomial.polynomial import polyfit
+from numpy.polynomial.legendre import legvander
 from pyspark.sql import DataFrame
 
 from starstreak.functions.paths import tag_of
 from starstreak.functions.sql import named, struct_of
 from starstreak.operators.batches import map_batches, matrix, numbers
-from starstreak.operators.dispersers import measure_throughput
-from starstreak.operators.extinction import AEROSOL_EXPONENT, BIN_NM, PIVOT_NM
+from starstreak.operators.extinction import AEROSOL_EXPONENT, PIVOT_NM
 from starstreak.operators.gratings import with_nominal_throughput
 from starstreak.operators.lookup import as_lookup
-from starstreak.operators.records import map_records
-from starstreak.scratch import pin_columnar
+from starstreak.scratch import pin, pins_result
 
 # Centre and standard deviation in nm of each band, at the spectrograph's resolution.
 _OZONE_BAND = (595.0, 58.0)
@@ -37,18 +41,34 @@ _OZONE_DEPTH_PER_DOBSON = 1.37e-4
 _WATER_DEPTH_AT_1_MM = 0.15
 _WATER_GROWTH = 0.6
 _SEA_LEVEL_HPA = 1013.25
+_RANGE_NM = (300, 1200)
+_HORIZON_AIRMASS = 40
 
-# Prior mean and standard deviation of each fitted term.
+# For each term: the usual mean, how far a site's mean may be from it, and one spectrum from that.
 _PRIORS = {
-    "cloud": (0.0, 3.0),
-    "aerosol": (0.05, 0.3),
-    "ozone_du": (300.0, 300.0),
-    "water_depth": (0.3, 1.0),
-    "oxygen_depth": (0.2, 1.0),
+    "cloud": (0.0, 0.2, 1.0),
+    "aerosol": (0.05, 0.1, 0.1),
+    "ozone_du": (300.0, 100.0, 100.0),
+    "water_depth": (0.3, 0.5, 0.5),
+    "oxygen_depth": (0.2, 0.5, 0.3),
 }
+_USUAL, _MEAN_SIGMA, _SCATTER = np.array(list(_PRIORS.values())).T
+_ABSORBERS = range(1, len(_PRIORS))
+
+# Prior widths of the Legendre coefficients of the log response, relative to the nominal throughput.
+# A stiffer curve would pass off what it can't follow as ozone.
+_RESPONSE_SIGMA = np.array([0.4, 1.5, 1.5, 0.6, 0.4, 0.3, 0.2, 0.1, 0.1, 0.05, 0.05])
+_UNLISTED_LEVEL_SIGMA = 3.0
+_MAX_LEVEL_ERROR = 0.5
+
+# The unknowns, in units of their prior widths, are the shared response and mean atmosphere, and a
+# spectrum's own departure from that mean. In a system of equations the observations come between.
+_N_SHARED = len(_RESPONSE_SIGMA) + len(_PRIORS)
+_KEPT, _OWN = slice(_N_SHARED + 1), slice(_N_SHARED + 1, None)
+
 _MODEL_ERROR = 0.02
 _OUTLIER_DEVIATIONS = 3.0
-_REWEIGHTINGS = 4
+_REWEIGHTINGS = 5
 _MIN_SAMPLES = 10
 
 
@@ -75,95 +95,147 @@ def _terms(wavelength_nm: np.ndarray, airmass: np.ndarray) -> np.ndarray:
     return np.stack(terms, axis=-1)
 
 
-def _fit_batch(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+def _square(column: pa.ListArray) -> np.ndarray:
+    """A column of flattened square matrices."""
+    flat = matrix(column)
+    size = round(flat.shape[1] ** 0.5)
+    return flat.reshape(len(flat), size, size)
+
+
+def _own_covariance(equations: np.ndarray) -> np.ndarray:
+    return np.linalg.inv(equations[:, _OWN, _OWN] + np.eye(len(_PRIORS)))
+
+
+def _reduce_spectra(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """Each spectrum's normal `equations`, and the `evidence` left without its own terms.
+
+    Samples far from a fit to the spectrum alone are weighted down, so that a spike can't pull.
+    """
     wavelengths, airmass = matrix(batch["wavelengths"]), numbers(batch["airmass"])[:, None]
     scattering = rayleigh_depth(wavelengths, numbers(batch["pressure_hpa"])[:, None])
-    losses = matrix(batch["losses"]) - airmass * scattering
-    precision = np.nan_to_num(1 / np.hypot(matrix(batch["errors"]), _MODEL_ERROR))
-    prior_mean, prior_sigma = np.array(list(_PRIORS.values())).T
-    terms = np.nan_to_num(_terms(wavelengths, airmass))
-    design = terms * prior_sigma * precision[..., None]
-    observed = (np.nan_to_num(losses) - terms @ prior_mean) * precision
-    trust = np.ones_like(observed)
+    terms = _terms(wavelengths, airmass)
+    observed = matrix(batch["losses"]) - airmass * scattering - terms @ _USUAL
+    response = legvander(np.interp(wavelengths, _RANGE_NM, (-1, 1)), len(_RESPONSE_SIGMA) - 1)
+    columns = response * _RESPONSE_SIGMA, terms * _MEAN_SIGMA, observed[..., None], terms * _SCATTER
+    precision = 1 / np.hypot(matrix(batch["errors"]), _MODEL_ERROR)
+    rows = np.nan_to_num(np.concatenate(columns, axis=-1) * precision[..., None])
+
+    design, target = np.delete(rows, _N_SHARED, axis=-1), rows[..., _N_SHARED, None]
+    trust = np.ones_like(target)
     for _ in range(_REWEIGHTINGS):
-        weighted = design.mT * trust[:, None]
-        covariance = np.linalg.inv(weighted @ design + np.eye(len(_PRIORS)))
-        solution = covariance @ (weighted @ observed[..., None])
-        misses = observed - (design @ solution)[..., 0]
-        trust = 1 / np.maximum((misses / _OUTLIER_DEVIATIONS) ** 2, 1)
-    n_samples = (precision > 0).sum(axis=1)
-    freedom = np.where(n_samples > len(_PRIORS), n_samples - len(_PRIORS), np.nan)
-    reduced_chi2 = (trust * misses**2).sum(axis=1) / freedom
-    values = np.where(freedom[:, None] > 0, prior_mean + prior_sigma * solution[..., 0], np.nan)
-    variances = covariance.diagonal(axis1=1, axis2=2) * np.maximum(reduced_chi2, 1)[:, None]
-    errors = prior_sigma * np.sqrt(variances)
+        weighted = (design * trust).mT
+        solution = np.linalg.solve(weighted @ design + np.eye(design.shape[-1]), weighted @ target)
+        trust = 1 / np.maximum(((target - design @ solution) / _OUTLIER_DEVIATIONS) ** 2, 1)
+
+    equations = (rows * trust).mT @ rows
+    coupling = equations[:, _OWN, _KEPT]
+    evidence = equations[:, _KEPT, _KEPT] - coupling.mT @ _own_covariance(equations) @ coupling
+    flat = (len(batch), -1)
+    return {"equations": equations.reshape(flat), "evidence": evidence.reshape(flat)}
+
+
+def _solve_dispersers(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """Each disperser's `shared` unknowns, from the summed evidence of all its spectra."""
+    evidence = _square(batch["evidence"])
+    information = evidence[:, :-1, :-1] + np.eye(_N_SHARED)
+    unlisted = np.isnan(numbers(batch["nominal"]))
+    information[unlisted, 0, 0] += (_RESPONSE_SIGMA[0] / _UNLISTED_LEVEL_SIGMA) ** 2 - 1
+    covariance = np.linalg.inv(information)
     return {
-        **dict(zip(_PRIORS, values.T, strict=True)),
-        **{f"{name}_err": error for name, error in zip(_PRIORS, errors.T, strict=True)},
-        "reduced_chi2": reduced_chi2,
+        "shared": np.matvec(covariance, evidence[:, :-1, -1]),
+        "covariance": covariance.reshape(len(batch), -1),
+        "level_err": _RESPONSE_SIGMA[0] * np.sqrt(covariance[:, 0, 0]),
     }
 
 
-def _smooth_responses(calibrated: DataFrame) -> DataFrame:
-    """The log of each disperser's measured throughput as a parabola in micrometres.
+def _nearest_physical(values: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+    """The most probable terms without a negative absorber.
 
-    A smooth curve can't soak up the absorption bands, as a value per bin would.
+    Every choice of absorbers to hold at zero is tried, and the other terms follow as their
+    covariance demands. Of the choices that leave none negative, the least costly is the optimum.
     """
+    best = values.copy()
+    least_cost = np.where((values[:, _ABSORBERS] >= 0).all(axis=1), 0, np.inf)
+    for held in (list(choice) for n in _ABSORBERS for choice in combinations(_ABSORBERS, n)):
+        strain = np.linalg.solve(covariance[:, held][:, :, held], values[:, held, None])[..., 0]
+        moved = values - np.matvec(covariance[:, :, held], strain)
+        moved[:, held] = 0
+        cost = np.vecdot(values[:, held], strain)
+        better = (moved[:, _ABSORBERS] >= 0).all(axis=1) & (cost < least_cost)
+        best[better], least_cost[better] = moved[better], cost[better]
+    return best
 
-    def fit_parabola(bins: list[dict]) -> dict:
-        microns, log_throughput, n = np.array([list(row.values()) for row in bins]).T
-        return {"response": polyfit(microns, log_throughput, 2, w=np.sqrt(n))}
 
-    measured = measure_throughput(calibrated).where("throughput BETWEEN 1e-6 AND 1e6 AND n >= 20")
-    point = f"struct((bin_nm + {BIN_NM / 2}D) / 1000, ln(throughput), n)"
-    curves = (
-        measured.groupBy("disperser")
-        .agg(*named(bins=f"sort_array(collect_list({point}))"))
-        .where("size(bins) >= 10")
-    )
-    return map_records(curves, fit_parabola, "response array<double>", ["bins"], ["disperser"])
+def _fit_spectra(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """Each spectrum's terms, given its disperser's shared unknowns and their covariance."""
+    equations, shared = _square(batch["equations"]), matrix(batch["shared"])
+    own_covariance = _own_covariance(equations)
+    sensitivity = -own_covariance @ equations[:, _OWN, _KEPT]
+    kept = np.column_stack([shared, -np.ones(len(batch))])
+    solution = np.hstack([kept, np.matvec(sensitivity, kept)])
+    chi2 = np.vecdot(solution, np.matvec(equations, solution))
+    reduced_chi2 = np.maximum(chi2, 0) / (numbers(batch["n_samples"]) - len(_PRIORS))
+
+    to_mean = np.hstack([np.zeros((len(_PRIORS), len(_RESPONSE_SIGMA))), np.diag(_MEAN_SIGMA)])
+    by_shared = to_mean + _SCATTER[:, None] * sensitivity[..., :-1]
+    covariance = by_shared @ _square(batch["covariance"]) @ by_shared.mT
+    inflation = np.maximum(reduced_chi2, 1)[:, None, None]
+    covariance += np.outer(_SCATTER, _SCATTER) * own_covariance * inflation
+    unbounded = _USUAL + shared @ to_mean.T + _SCATTER * solution[:, _OWN]
+    values = _nearest_physical(unbounded, covariance)
+    errors = np.sqrt(covariance.diagonal(axis1=1, axis2=2))
+    return {
+        **dict(zip(_PRIORS, values.T, strict=True)),
+        **{f"{name}_err": error for name, error in zip(_PRIORS, errors.T, strict=True)},
+        "reduced_chi2": reduced_chi2,
+    }
 
 
 def _gather_losses(calibrated: DataFrame, dispersers: DataFrame) -> DataFrame:
-    """One row per spectrum, with its `status` and, if it can be fitted, its usable samples."""
+    """One row per spectrum, with its usable samples and any `obstacle` to fitting it."""
     sample = struct_of(
-        nm="lambda_nm", log_ratio="ln(flux / ref_flux)", error="coalesce(flux_err / flux, 0D)"
+        nm="lambda_nm", loss="ln(ref_flux) - ln(flux)", error="coalesce(flux_err / flux, 0D)"
     )
-    usable = f"collect_list({sample}) FILTER (WHERE flux > 0 AND ref_flux > 0 AND lambda_nm > 0)"
+    is_usable = f"flux > 0 AND ref_flux > 0 AND lambda_nm BETWEEN {_RANGE_NM[0]} AND {_RANGE_NM[1]}"
+    usable = f"sort_array(collect_list({sample}) FILTER (WHERE {is_usable}))"
     facts = {name: f"min({name})" for name in ("night", "target", "disperser", "airmass")}
-    spectra = calibrated.groupBy("path").agg(*named(**facts, usable=f"sort_array({usable})"))
-    responses = as_lookup(_smooth_responses(calibrated))
-    known = with_nominal_throughput(spectra, dispersers).join(responses, "disperser", "left")
-    judged = known.selectExpr(
-        "*",
-        f"""CASE WHEN size(usable) < {_MIN_SAMPLES} THEN 'too_few_samples'
-                 WHEN NOT coalesce(airmass > 0, false) THEN 'no_airmass'
-                 WHEN response IS NULL AND nominal IS NULL THEN 'no_response'
-                 ELSE 'fitted' END AS status""",
-    )
-    parabola = "response[0] + (response[1] + response[2] * item.nm / 1000) * item.nm / 1000"
-    loss = f"coalesce({parabola}, ln(nominal)) - item.log_ratio"
-    fitted = "IF(status = 'fitted', usable, NULL)"
-    return judged.selectExpr(
+    spectra = calibrated.groupBy("path").agg(*named(**facts, usable=usable))
+    centre, sigma = _WATER_BAND
+    return with_nominal_throughput(spectra, dispersers).selectExpr(
         "path",
-        "night",
-        "target",
-        "airmass",
-        "status",
+        *facts,
+        "nominal",
+        f"""CASE WHEN size(usable) < {_MIN_SAMPLES} THEN 'too_few_samples'
+                 WHEN (airmass > 0 AND airmass <= {_HORIZON_AIRMASS}) IS NOT TRUE THEN 'no_airmass'
+                 WHEN disperser IS NULL THEN 'no_response' END AS obstacle""",
         f"{tag_of('path')} AS tag",
         "size(usable) AS n_samples",
-        f"{fitted}.nm AS wavelengths",
-        f"transform({fitted}, item -> {loss}) AS losses",
-        f"{fitted}.error AS errors",
+        f"exists(usable.nm, nm -> abs(nm - {centre}D) <= {sigma}D) AS sees_water",
+        "usable.nm AS wavelengths",
+        "transform(usable.loss, loss -> loss + coalesce(ln(nominal), 0D)) AS losses",
+        "usable.error AS errors",
+    )
+
+
+def _fit_responses(reduced: DataFrame) -> DataFrame:
+    """The shared unknowns of each disperser whose level the data and its listing can determine."""
+    cells = reduced.selectExpr("disperser", "nominal", "posexplode(evidence) AS (cell, value)")
+    totals = cells.groupBy("disperser", "nominal", "cell").agg(*named(value="sum(value)"))
+    systems = totals.groupBy("disperser", "nominal").agg(
+        *named(evidence="sort_array(collect_list(struct(cell, value))).value")
     )
+    schema = "shared array<double>, covariance array<double>, level_err double"
+    solved = map_batches(systems, _solve_dispersers, schema, ["evidence", "nominal"], ["disperser"])
+    return solved.where(f"level_err <= {_MAX_LEVEL_ERROR}")
 
 
 def _water_mm(band_depth: str) -> str:
     """SQL for the zenith column of water that gives a band this deep; null if it isn't seen."""
     slant = f"pow(({band_depth}) / {_WATER_DEPTH_AT_1_MM}D, 1 / {_WATER_GROWTH}D)"
-    return f"IF(sees_water, {slant} / airmass, NULL)"
+    return f"IF(sees_water, try_divide({slant}, airmass), NULL)"
 
 
+@pins_result
 def fit_atmospheres(
     calibrated: DataFrame,
     dispersers: DataFrame,
@@ -172,33 +244,42 @@ def fit_atmospheres(
 ) -> DataFrame:
     """One row per spectrum: its water column, ozone, aerosols and cloud, each with its error.
 
-    `calibrated` are `calibrated_samples` with `flux_err`. The instrument's response is measured
-    from all of them, or is the nominal throughput for a rarely used disperser; `cloud` is an
-    optical depth relative to it. The site's pressure stands in where the logbook has none. The
-    values are null where `status` isn't `fitted`, and water is null if its band isn't covered.
+    `calibrated` are `calibrated_samples` with `flux_err`. The site's pressure stands in where the
+    logbook has none. Cloud can't be told from a dim instrument, so its optical depth is relative
+    to the disperser's average exposure, and negative for a clearer one.
+
+    The values are null unless `status` is `fitted`, and water is null if its band isn't covered.
+    `no_response` marks a spectrum without a disperser, or with one that is neither listed with a
+    throughput nor used often enough to measure it.
     """
     pressures = entries.where("pressure BETWEEN 300 AND 1100").select("tag", "pressure")
-    spectra = _gather_losses(pin_columnar(calibrated), dispersers)
-    centre, sigma = _WATER_BAND
-    logged = spectra.join(pressures, "tag", "left").selectExpr(
-        "*",
-        f"coalesce(pressure, {site_pressure_hpa}D) AS pressure_hpa",
-        f"exists(wavelengths, nm -> abs(nm - {centre}D) <= {sigma}D) AS sees_water",
+    logged = _gather_losses(calibrated, dispersers).join(pressures, "tag", "left")
+    pressure = f"coalesce(pressure, {site_pressure_hpa}D) AS pressure_hpa"
+    spectra = pin(logged.selectExpr("*", pressure))
+    reduced = map_batches(
+        spectra.where("obstacle IS NULL"),
+        _reduce_spectra,
+        "equations array<double>, evidence array<double>",
+        inputs=["wavelengths", "losses", "errors", "airmass", "pressure_hpa"],
+        keep=["path", "disperser", "nominal", "n_samples"],
+        row_bytes="600 * n_samples",
     )
-    facts = ["path", "night", "target", "airmass", "pressure_hpa", "status", "n_samples"]
+    reduced = pin(reduced)
     figures = [*(name + part for name in _PRIORS for part in ("", "_err")), "reduced_chi2"]
     fits = map_batches(
-        logged,
-        _fit_batch,
+        reduced.join(as_lookup(_fit_responses(reduced)), "disperser"),
+        _fit_spectra,
         ", ".join(f"{name} double" for name in figures),
-        inputs=["wavelengths", "losses", "errors"],
-        keep=[*facts, "sees_water"],
-        row_bytes="200 * n_samples",
+        inputs=["equations", "shared", "covariance", "n_samples"],
+        keep=["path"],
+        row_bytes="24 * size(equations)",
     )
-    depth = "greatest(water_depth, 0D)"
-    return fits.selectExpr(
-        *facts,
-        f"{_water_mm(depth)} AS water_mm",
-        f"{_water_mm(f'{depth} + water_depth_err')} - {_water_mm(depth)} AS water_mm_err",
+    water, more_water = _water_mm("water_depth"), _water_mm("water_depth + water_depth_err")
+    return spectra.join(fits, "path", "left").selectExpr(
+        *("path", "night", "target", "airmass", "pressure_hpa"),
+        "coalesce(obstacle, IF(cloud IS NULL, 'no_response', 'fitted')) AS status",
+        "n_samples",
+        f"{water} AS water_mm",
+        f"{more_water} - {water} AS water_mm_err",
         *(name for name in figures if "_depth" not in name),
     )

@@ -5,25 +5,26 @@ length, a sky level per column, and the second diffraction order, which lays a f
 light over the red end. Unlike a plain sum it recovers light outside the aperture and in undefined
 or saturated pixels, and it resists cosmic rays.
 
-Each image is fitted where it is decoded. The second order's strength belongs to the disperser and
-is faint in one image, so it is estimated from all exposures together and then taken out of each.
+The unknowns are the first-order fluxes, each of which lights its own column and, in the second
+order, those of twice its wavelength. Both orders share a column's profile, so the least-squares fit
+can be done in two exact steps: the light of each column with its error, and then the fluxes that
+explain these. The second order's strength comes from the header; without it, a filter blocks it.
+Spectra keep the resolution that the blur gives them: sharpening them would only add noise.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starstreak.functions.numbers import FWHM_PER_SIGMA, clamp, nearest_pixel
+from starstreak.functions.numbers import FWHM_PER_SIGMA, nearest_pixel
 from starstreak.functions.optics import grating_wavelength
-from starstreak.functions.sql import let, named
+from starstreak.functions.sql import let
 from starstreak.models.image_fit import LightFit, fit_light
 from starstreak.operators.batches import map_batches, matrix, numbers
 from starstreak.operators.extraction import fit_traces
 from starstreak.operators.gratings import with_geometry
-from starstreak.operators.lookup import as_lookup
 from starstreak.operators.patches import column_at, patch_reader
 from starstreak.operators.stars import found_stars
-from starstreak.scratch import pin
 from starstreak.settings import DEFAULT_SETTINGS, ExtractionSettings
 from starstreak.sources.fits_images import settings_reader
 
@@ -33,13 +34,11 @@ _STAR_LEEWAY = np.array([1.0, 1.0, 0.5])
 _STREAK_LEEWAY = np.array([1.0, 1.0, 0.35, 0.2, 0.2])
 
 _WORKING_BYTES_PER_PIXEL = 400
-# How far a true spectrum bends from one sample to the next, as a share of its flux.
-_ROUGHNESS = 0.02
 
 _FIT_SCHEMA = """
     star_x double, star_y double, star_flux double, reduced_chi2 double,
-    total array<double>, total_err array<double>, overlap array<double>, sky array<double>,
-    fwhm array<double>, order_evidence double, order_information double"""
+    flux array<double>, flux_err array<double>, second_order_flux array<double>,
+    sky array<double>, fwhm_px array<double>"""
 
 
 def _fit_star(box: np.ndarray, gain: np.ndarray, centre: np.ndarray, radius: int) -> LightFit:
@@ -79,28 +78,42 @@ def _fit_streak(
     return fit_light(band, gain, profile, start, _STREAK_LEEWAY)
 
 
-def _second_order(wavelengths: np.ndarray, fluxes: np.ndarray) -> np.ndarray:
-    """What a second order as strong as the first would add to each sample of one spectrum.
+def _star_wings(star: LightFit, settings: ExtractionSettings) -> np.ndarray:
+    """The light that each fitted star casts on the pixels of its streak."""
+    centre_x, centre_y, log_sigma = star.parameters.T[..., None, None]
+    x = np.arange(settings.d_min, settings.d_max + 1)[:, None]
+    y = np.arange(-settings.sky_outer, settings.sky_outer + 1)
+    variance = np.exp(2 * log_sigma)
+    bell = np.exp(-((x - centre_x) ** 2 + (y - centre_y) ** 2) / (2 * variance))
+    return np.nan_to_num(star.light[..., None]) * bell / (2 * np.pi * variance)
 
-    It is the light of half the wavelength, spread over twice as many pixels.
+
+def _order_matrix(wavelengths: np.ndarray, widths: np.ndarray, ratio: float) -> np.ndarray:
+    """The light in each column per unit of first-order flux in each column.
+
+    The second order brings the light of half the wavelength, spread over twice as many pixels.
     """
-    known = ~np.isnan(wavelengths + fluxes)
-    if known.sum() < 2:
-        return np.zeros_like(fluxes)
-    widths = np.gradient(wavelengths)
-    density = np.interp(wavelengths / 2, wavelengths[known], (fluxes / widths)[known], left=0)
-    return density * widths / 2
-
-
-def _order_sums(total: np.ndarray, error: np.ndarray, overlap: np.ndarray) -> dict[str, np.ndarray]:
-    """Regress the kinks of each spectrum on those of its second order, which sets in abruptly."""
-    variance = 6 * (error[:, 1:-1] ** 2 + (_ROUGHNESS * total[:, 1:-1]) ** 2)
-    kinks, expected = np.diff(total, 2), np.diff(overlap, 2)
-    weights = np.where(np.isnan(kinks), np.nan, expected / variance)
-    return {
-        "order_evidence": np.nansum(weights * kinks, axis=1),
-        "order_information": np.nansum(weights * expected, axis=1),
-    }
+    mixing = np.eye(len(wavelengths))
+    rows = np.flatnonzero(wavelengths / 2 >= wavelengths[0])
+    places = np.interp(wavelengths[rows] / 2, wavelengths, np.arange(len(wavelengths)))
+    for sources, shares in ((np.floor(places), 1 - places % 1), (np.ceil(places), places % 1)):
+        sources = sources.astype(int)
+        mixing[rows, sources] += ratio * shares * widths[rows] / (2 * widths[sources])
+    return mixing
+
+
+def _separate_orders(
+    light: np.ndarray, error: np.ndarray, wavelengths: np.ndarray, ratio: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """One spectrum's first-order fluxes, with errors that include those of the blue columns."""
+    known = ~np.isnan(light + wavelengths)
+    flux, flux_err = light.copy(), error.copy()
+    if ratio > 0 and known.sum() > 1:
+        mixing = _order_matrix(wavelengths[known], np.gradient(wavelengths)[known], ratio)
+        unmixing = np.linalg.inv(mixing)
+        flux[known] = unmixing @ light[known]
+        flux_err[known] = np.sqrt(unmixing**2 @ error[known] ** 2)
+    return flux, flux_err
 
 
 def _streak_start(
@@ -128,7 +141,7 @@ def _fit_images(batch: pa.RecordBatch, settings: ExtractionSettings) -> dict:
     origin = np.floor(centroid + 0.5)
     star = _fit_star(box, assumed_gain, centroid - origin, settings.box_radius)
 
-    columns = band.reshape(len(batch), settings.n_samples, -1)
+    columns = band.reshape(len(batch), settings.n_samples, -1) - _star_wings(star, settings)
     along = np.linspace(-1, 1, settings.n_samples)
     start = _streak_start(batch, origin[:, 1], star, settings)
     streak = _fit_streak(columns, assumed_gain, start, along)
@@ -136,22 +149,19 @@ def _fit_images(batch: pa.RecordBatch, settings: ExtractionSettings) -> dict:
     per_second = 1 / np.where(exptime > 0, exptime, np.nan)[:, None]
     total = streak.light * per_second
     error = streak.light_err * per_second * np.where(gain > 0, 1, np.nan)[:, None]
-    wavelengths = matrix(batch["lambda_nm"])
-    overlap = np.stack(
-        [_second_order(*spectrum) for spectrum in zip(wavelengths, total, strict=True)]
-    )
+    spectra = total, error, matrix(batch["lambda_nm"]), numbers(batch["order_ratio"])
+    flux, flux_err = np.stack(list(map(_separate_orders, *spectra)), axis=1)
     star_x, star_y = (origin + star.parameters[:, :2]).T
     return {
         "star_x": star_x,
         "star_y": star_y,
         "star_flux": (star.light * per_second)[:, 0],
         "reduced_chi2": streak.reduced_chi2,
-        "total": total,
-        "total_err": error,
-        "overlap": overlap,
+        "flux": flux,
+        "flux_err": flux_err,
+        "second_order_flux": total - flux,
         "sky": streak.sky,
-        "fwhm": FWHM_PER_SIGMA * _streak_sigma(streak.parameters, along),
-        **_order_sums(total, error, overlap),
+        "fwhm_px": FWHM_PER_SIGMA * _streak_sigma(streak.parameters, along),
     }
 
 
@@ -169,14 +179,14 @@ def _window(first_dx: int, last_dx: int, half_height: int) -> str:
 def _fit_exposures(
     work: DataFrame, dispersers: DataFrame, settings: ExtractionSettings
 ) -> DataFrame:
-    radius = settings.box_radius
+    radius, header = settings.box_radius, ["gain", "exptime", "saturate", "order_ratio"]
     readers = [
         patch_reader(2 * radius, 2 * radius + settings.d_max, 2 * radius + settings.sky_outer),
-        settings_reader("exptime", "gain", "saturate", "disperser"),
+        settings_reader(*header, "disperser", keywords=settings.keywords),
     ]
-    traces = with_geometry(fit_traces(found_stars(work, settings, readers), settings), dispersers)
+    traces = fit_traces(found_stars(work, settings, readers), settings)
     distances = f"sequence({settings.d_min}, {settings.d_max})"
-    windows = traces.selectExpr(
+    windows = with_geometry(traces, dispersers, settings.pixel_mm).selectExpr(
         "*",
         f"width - 1 - {nearest_pixel('cx')} AS last_d",
         f"transform({distances}, d -> {grating_wavelength('d', 'cx')}) AS lambda_nm",
@@ -187,7 +197,7 @@ def _fit_exposures(
         windows,
         lambda batch: _fit_images(batch, settings),
         _FIT_SCHEMA,
-        inputs=["box", "band", "cx", "cy", "intercept", "slope", "gain", "exptime", "saturate"],
+        inputs=["box", "band", "cx", "cy", "intercept", "slope", *header],
         keep=["path", "night", "target", "disperser", "last_d", "lambda_nm"],
         row_bytes=f"{_WORKING_BYTES_PER_PIXEL} * size(band)",
     )
@@ -198,33 +208,19 @@ def extract_by_model(
 ) -> DataFrame:
     """One row per streak column of each good file, with its first-order `flux` in ADU per second.
 
-    `second_order_flux` is what was taken out of the column, and `fwhm_px` the fitted blur. The
+    `second_order_flux` is the rest of the column's light, and `fwhm_px` the fitted blur. The
     last four columns describe the exposure: its direct image, and how well its streak is fitted.
     """
-    fits = pin(_fit_exposures(work, dispersers, settings))
-    ratio = clamp("try_divide(sum(order_evidence), sum(order_information))", "0D", "1D")
-    ratios = fits.groupBy("disperser").agg(*named(order_ratio=ratio))
-    columns = (
-        fits.join(as_lookup(ratios), "disperser", "left")
-        .fillna({"order_ratio": 0.0})
-        .selectExpr(
-            "*",
-            "posexplode(arrays_zip(lambda_nm, total, total_err, overlap, sky, fwhm))"
-            " AS (place, fit)",
-        )
-    )
+    per_column = "arrays_zip(lambda_nm, flux, flux_err, second_order_flux, sky, fwhm_px)"
+    fits = _fit_exposures(work, dispersers, settings)
+    columns = fits.selectExpr("*", f"posexplode({per_column}) AS (place, fit)")
     return columns.where(f"{settings.d_min} + place <= last_d").selectExpr(
         "path",
         f"{settings.d_min} + place AS d",
         "night",
         "target",
         "disperser",
-        "fit.lambda_nm",
-        "fit.total - order_ratio * fit.overlap AS flux",
-        "fit.total_err AS flux_err",
-        "order_ratio * fit.overlap AS second_order_flux",
-        "fit.sky",
-        "fit.fwhm AS fwhm_px",
+        "fit.*",
         "star_x",
         "star_y",
         "star_flux",

@@ -8,21 +8,16 @@ its mean residual, so stars drop out of the equations and may be any number. Wha
 has one unknown per disperser and night.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starstreak.functions.arrays import array_sum
 from starstreak.functions.sql import let, named, struct_of, with_fields
-from starstreak.operators.batches import numbers, sum_batches
+from starstreak.models.linear_solver import solve
 from starstreak.operators.lookup import as_lookup
 from starstreak.operators.spectra import gather_spectra
-from starstreak.scratch import pin
-
-_MAX_UNKNOWNS = 1_000_000
-_TOLERANCE = 1e-13
+from starstreak.scratch import pin, pins_result, scratch_scope
 
 
 def _cell_sums(saved: DataFrame, band_nm: tuple[int, int]) -> DataFrame:
@@ -46,90 +41,76 @@ def _cell_sums(saved: DataFrame, band_nm: tuple[int, int]) -> DataFrame:
 
 
 def _list_unknowns(cells: DataFrame) -> pa.Table:
-    """The kind, name and number of spectra of each disperser and night."""
+    """The kind, name, number of spectra and `slot` of each disperser and night."""
     involved = cells.selectExpr(
         "stack(2, 'disperser', disperser, 'night', night) AS (kind, name)", "n"
     )
-    unknowns = (
-        involved.groupBy("kind", "name").agg(*named(n="sum(n)")).limit(_MAX_UNKNOWNS + 1).toArrow()
-    )
-    if len(unknowns) > _MAX_UNKNOWNS:
-        raise ValueError(f"more than {_MAX_UNKNOWNS} dispersers and nights")
-    return unknowns.sort_by([("kind", "ascending"), ("name", "ascending")])
+    unknowns = involved.groupBy("kind", "name").agg(*named(n="sum(n)")).toArrow()
+    in_order = unknowns.sort_by([("kind", "ascending"), ("name", "ascending")])
+    return in_order.append_column("slot", pa.array(np.arange(len(unknowns))))
 
 
-def _gradients(
-    stars: DataFrame, slots: dict, trials: np.ndarray, data_weights: np.ndarray
-) -> np.ndarray:
-    """Half the gradient of the squared residuals at each column of `trials`, in one pass.
+def _with_unknowns(cells: DataFrame, unknowns: pa.Table, column: str) -> DataFrame:
+    """Add one column of the unknowns to each cell, as `of_disperser` and `of_night`."""
+    known = cells.sparkSession.createDataFrame(unknowns)
+    for kind in ("disperser", "night"):
+        values = known.where(f"kind = '{kind}'").selectExpr(
+            f"name AS {kind}", f"{column} AS of_{kind}"
+        )
+        cells = cells.join(as_lookup(values), kind)
+    return cells
 
-    A column's levels are multiplied by its `data_weights`. With 0 this gives the product of the
-    normal matrix with the column; with 1 and a column of zeros, minus the right-hand side.
-    """
 
-    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-        gradient = np.zeros(trials.shape)
-        for star in batch["cells"]:
-            cells = star.values
-            dispersers, nights = (
-                [slots[kind, name] for name in cells.field(kind).to_pylist()]
-                for kind in ("disperser", "night")
-            )
-            n, a, aa, y, ay = (
-                numbers(cells.field(name))[:, None] for name in ("n", "a", "aa", "y", "ay")
-            )
-            residual = n * trials[dispersers] - a * trials[nights] - y * data_weights
-            airmass_moment = a * trials[dispersers] - aa * trials[nights] - ay * data_weights
-            mean_residual = residual.sum(axis=0) / n.sum()
-            np.add.at(gradient, dispersers, residual - n * mean_residual)
-            np.add.at(gradient, nights, a * mean_residual - airmass_moment)
-        return gradient
-
-    return sum_batches(stars, of_batch, trials.shape)
-
-
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
-) -> np.ndarray:
-    solution, residual = np.zeros_like(target), target.copy()
-    direction = residual / diagonal
-    energy = first_energy = residual @ direction
-    while energy > _TOLERANCE**2 * first_energy:
-        image = multiply(direction)
-        step = energy / (direction @ image)
-        solution += step * direction
-        residual -= step * image
-        energy, last_energy = residual @ (residual / diagonal), energy
-        direction = residual / diagonal + energy / last_energy * direction
-    return solution
-
-
-def _solve(cells: DataFrame, unknowns: pa.Table, ridge: float, direct_limit: int) -> np.ndarray:
-    """Few unknowns are solved directly from one pass, many by iteration without a matrix."""
-    size = len(unknowns)
-    slots = {(row["kind"], row["name"]): slot for slot, row in enumerate(unknowns.to_pylist())}
-    # However often a star is observed, it has at most one cell per disperser and night.
-    stars = cells.groupBy("target").agg(
-        *named(cells="collect_list(struct(disperser, night, n, a, aa, y, ay))")
-    )
-    if size <= direct_limit:
-        probes = np.eye(size + 1)
-        system = _gradients(stars, slots, probes[:size], probes[size])
-        return np.linalg.solve(system[:, :size] + ridge * np.eye(size), -system[:, size])
-    stars = pin(stars)
+def _collect_sums(entries: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """Add up rows of `slot`, `trial` and `value` as a matrix."""
+    sums = entries.groupBy("slot", "trial").agg(*named(value="sum(value)")).toArrow()
+    result = np.zeros(shape)
+    result[sums["slot"].to_numpy(), sums["trial"].to_numpy()] = sums["value"].to_numpy()
+    return result
 
-    def multiply(vector: np.ndarray) -> np.ndarray:
-        return _gradients(stars, slots, vector[:, None], np.zeros(1))[:, 0] + ridge * vector
 
-    target = -_gradients(stars, slots, np.zeros((size, 1)), np.ones(1))[:, 0]
-    return _conjugate_gradients(multiply, target, unknowns["n"].to_numpy() + ridge)
+def _solve(cells: DataFrame, unknowns: pa.Table, ridge: float) -> np.ndarray:
+    """Solve the normal equations without the stars, whose matrix is `direct - links' * links`.
 
+    Both are sparse tables, so a product is a few joins and sums, and no star's cells ever meet.
+    """
+    stars = cells.groupBy("target").agg(*named(root="sqrt(sum(n))", mean="sum(y) / sum(n)"))
+    cells = _with_unknowns(cells, unknowns, "slot").join(as_lookup(stars), "target")
+    links = cells.selectExpr(
+        "target",
+        """stack(2, of_disperser, n / root, y - n * mean,
+                    of_night, -a / root, a * mean - ay) AS (slot, weight, pull)""",
+    )
+    links = pin(links.groupBy("target", "slot").agg(*named(weight="sum(weight)", pull="sum(pull)")))
+    direct = cells.selectExpr(
+        """stack(4, of_disperser, of_disperser, double(n),
+                    of_night, of_night, aa,
+                    of_disperser, of_night, -a,
+                    of_night, of_disperser, -a) AS (row, slot, weight)"""
+    )
+    direct = pin(direct.groupBy("row", "slot").agg(*named(weight="sum(weight)")))
+
+    @scratch_scope()
+    def multiply(trials: np.ndarray) -> np.ndarray:
+        slot, trial = np.nonzero(trials)
+        entries = pa.table({"slot": slot, "trial": trial, "value": trials[slot, trial]})
+        given = as_lookup(cells.sparkSession.createDataFrame(entries))
+        by_star = links.join(given, "slot").groupBy("target", "trial")
+        star_terms = as_lookup(by_star.agg(*named(value="-sum(weight * value)")))
+        absorbed = links.join(star_terms, "target")
+        parts = absorbed.selectExpr("slot", "trial", "weight * value AS value").union(
+            direct.join(given, "slot").selectExpr("row", "trial", "weight * value")
+        )
+        return _collect_sums(parts, trials.shape) + ridge * trials
+
+    pulls = links.selectExpr("slot", "0 AS trial", "pull AS value")
+    target = _collect_sums(pulls, (len(unknowns), 1))[:, 0]
+    return solve(multiply, target, unknowns["n"].to_numpy() + ridge)
 
+
+@pins_result
 def self_calibrate(
-    saved: DataFrame,
-    band_nm: tuple[int, int] = (550, 650),
-    ridge: float = 0.1,
-    direct_limit: int = 1000,
+    saved: DataFrame, band_nm: tuple[int, int] = (550, 650), ridge: float = 0.1
 ) -> DataFrame:
     """One row per target, disperser and night (`kind`, `name`): its `n` spectra and its `factor`.
 
@@ -138,16 +119,12 @@ def self_calibrate(
     """
     cells = pin(_cell_sums(saved, band_nm))
     unknowns = _list_unknowns(cells)
-    values = pa.array(_solve(cells, unknowns, ridge, direct_limit))
-    solved = saved.sparkSession.createDataFrame(unknowns.append_column("value", values))
-    for kind in ("disperser", "night"):
-        terms = solved.where(f"kind = '{kind}'").selectExpr(
-            f"name AS {kind}", f"value AS {kind}_value"
-        )
-        cells = cells.join(as_lookup(terms), kind)
-    stars = cells.groupBy(*named(kind="'target'", name="target")).agg(
-        *named(n="sum(n)", factor="exp(sum(y - n * disperser_value + a * night_value) / sum(n))")
+    solved = unknowns.append_column("value", pa.array(_solve(cells, unknowns, ridge)))
+    by_star = _with_unknowns(cells, solved, "value").groupBy(*named(kind="'target'", name="target"))
+    stars = by_star.agg(
+        *named(n="sum(n)", factor="exp(sum(y - n * of_disperser + a * of_night) / sum(n))")
     )
-    return stars.unionByName(
-        solved.selectExpr("kind", "name", "n", "exp(IF(kind = 'night', -value, value)) AS factor")
+    others = saved.sparkSession.createDataFrame(solved).selectExpr(
+        "kind", "name", "n", "exp(IF(kind = 'night', -value, value)) AS factor"
     )
+    return stars.unionByName(others)

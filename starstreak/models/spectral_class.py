@@ -25,11 +25,6 @@ from starstreak.sources.parquet import read_parquet
 _MODEL_SCHEMA = """fold int, dispersers array<string>,
                    classes array<struct<name: string, bias: double, weights: array<double>>>"""
 _ALL_FOLDS = -1
-
-# The commonest dispersers get an indicator feature each; rarer ones share the baseline.
-_DISPERSER_FEATURES = 16
-_N_FEATURES = len(SHAPE_GRID) + 2 + _DISPERSER_FEATURES
-_MAX_CLASSES = 500
 _SHRINKAGE = 1e-4
 
 
@@ -59,21 +54,21 @@ def _with_features(shapes: DataFrame) -> DataFrame:
     features = f"""concat(
         transform(shape, value -> ln({clamp("value", "0.02D", "20D")})),
         array({clamp("airmass", "0D", "5D")}, double(airmass IS NULL)),
-        transform(sequence(0, {_DISPERSER_FEATURES - 1}),
-                  at -> coalesce(double(get(dispersers, at) = disperser), 0D)))"""
+        transform(dispersers, name -> double(name <=> disperser)))"""
     return with_fields(shapes, struct_of(features=features))
 
 
 def _discriminant(moments: np.ndarray, names: list[str]) -> list[dict]:
     """Each class's linear score, from the products of [features, class indicators]."""
-    counts = np.diag(moments)[_N_FEATURES:]
+    n_features = len(moments) - len(names)
+    counts = np.diag(moments)[n_features:]
     seen = np.flatnonzero(counts > 0.5)
     if not len(seen):
         return []
     counts = counts[seen]
-    means = moments[_N_FEATURES + seen, :_N_FEATURES] / counts[:, None]
-    within = (moments[:_N_FEATURES, :_N_FEATURES] - (means.T * counts) @ means) / counts.sum()
-    weights = np.linalg.solve(within + _SHRINKAGE * np.eye(_N_FEATURES), means.T).T
+    means = moments[n_features + seen, :n_features] / counts[:, None]
+    within = (moments[:n_features, :n_features] - (means.T * counts) @ means) / counts.sum()
+    weights = np.linalg.solve(within + _SHRINKAGE * np.eye(n_features), means.T).T
     biases = np.log(counts / counts.sum()) - (weights * means).sum(axis=1) / 2
     return [
         {"name": names[index], "bias": bias, "weights": row}
@@ -81,17 +76,25 @@ def _discriminant(moments: np.ndarray, names: list[str]) -> list[dict]:
     ]
 
 
-def _commonest(rows: DataFrame, column: str, count: int) -> list[str]:
-    frequencies = rows.where(f"{column} IS NOT NULL").groupBy(column).count()
-    return [row[0] for row in frequencies.orderBy(F.desc("count"), column).take(count)]
+def _distinct(rows: DataFrame, column: str) -> list[str]:
+    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
+
+
+def _deal_folds(stars: DataFrame, folds: int) -> DataFrame:
+    """Deal labelled stars to the folds in turn, class by class, so that every class is spread."""
+    sizes = stars.groupBy("known_class").count()
+    before = "sum(count) OVER (ORDER BY known_class) - count AS start"
+    starts = sizes.selectExpr("known_class", before)
+    turn = "start + row_number() OVER (PARTITION BY known_class ORDER BY xxhash64(target), target)"
+    return stars.join(starts, "known_class").selectExpr(
+        "target", "known_class", f"int(({turn}) % {folds}) AS fold"
+    )
 
 
 def _train(labelled: DataFrame, folds: int) -> DataFrame:
-    names = _commonest(labelled, "known_class", _MAX_CLASSES + 1)
-    if len(names) > _MAX_CLASSES:
-        raise ValueError(f"the catalogue has more than {_MAX_CLASSES} spectral classes")
-    dispersers = _commonest(labelled, "disperser", _DISPERSER_FEATURES)
-    size = _N_FEATURES + len(names)
+    """Fit all models, with a feature for every disperser and a score for every class there is."""
+    names, dispersers = _distinct(labelled, "known_class"), _distinct(labelled, "disperser")
+    size = len(SHAPE_GRID) + 2 + len(dispersers) + len(names)
 
     def fold_moments(batch: pa.RecordBatch) -> np.ndarray:
         labels = np.array(batch["known_class"].to_pylist(), dtype=object)
@@ -131,13 +134,11 @@ def learn_classes(shapes: DataFrame, targets: DataFrame, folds: int = 10) -> Cla
 
     Folds hold whole stars, so a labelled spectrum is classed without any spectrum of its star.
     """
-    labels = targets.selectExpr("target", "spectral_class AS known_class")
-    fold = f"IF(known_class IS NULL, {_ALL_FOLDS}, int(pmod(xxhash64(target), {folds}))) AS fold"
-    folded = pin(
-        shapes.join(as_lookup(labels), "target", "left").selectExpr(
-            "path", "target", "known_class", "airmass", "disperser", "shape", fold
-        )
-    )
+    shapes = pin(shapes.select("path", "target", "airmass", "disperser", "shape"))
+    labels = targets.selectExpr("target", "spectral_class AS known_class").dropna()
+    observed = labels.join(shapes.select("target").distinct(), "target")
+    folded = shapes.join(as_lookup(pin(_deal_folds(observed, folds))), "target", "left")
+    folded = folded.fillna({"fold": _ALL_FOLDS})
     models = _train(folded.where("known_class IS NOT NULL"), folds)
     predicted = _predict(folded, models).select("path", "target", "known_class", "predicted_class")
     return ClassTraining(models, pin(predicted))

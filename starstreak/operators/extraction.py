@@ -19,9 +19,10 @@ from starstreak.operators.patches import (
     pixels_in,
     rows_around,
 )
+from starstreak.operators.scouting import streak_patch_reader
 from starstreak.operators.stars import found_stars, locate_stars
 from starstreak.settings import DEFAULT_SETTINGS, ExtractionSettings
-from starstreak.sources.fits_images import OBSERVING_TIME, FrameReader, settings_reader
+from starstreak.sources.fits_images import FrameReader, settings_reader
 
 SPECTRUM_COLUMNS = (
     "path",
@@ -36,28 +37,17 @@ SPECTRUM_COLUMNS = (
     "flux_err",
 )
 
-_STAR_ROW = f"{nearest_pixel('cy')} - y0"
-
-
-def streak_readers(settings: ExtractionSettings) -> list[FrameReader]:
-    """Read the header values and every pixel that an extraction can touch.
+DIAGNOSTICS_TYPE = """struct<
+    cy: double, miss: double, intercept: double, slope: double, n_columns: int, trace_rms: double,
+    n_samples: bigint, n_no_flux: bigint, n_cut: bigint, n_saturated: bigint, mean_sky: double>"""
 
-    The trace is fitted to centres inside the trace band, so it climbs at most one band's height
-    per column. The patch is tall enough even for that, and no aperture is ever cut short.
-    """
-    band = settings.trace_half_width
-    steepest_trace = band + 2 * band * (settings.n_samples - 1) + settings.aperture_half_width
-    radius = settings.box_radius
-    rows = radius + max(settings.sky_outer, steepest_trace)
-    return [
-        patch_reader(left=radius, right=radius + settings.d_max, rows=rows),
-        settings_reader("exptime", "gain", "airmass", "disperser"),
-    ]
+_STAR_ROW = f"{nearest_pixel('cy')} - y0"
 
 
-def _sky_offsets(settings: ExtractionSettings) -> list[int]:
-    distances = range(settings.sky_inner, settings.sky_outer + 1)
-    return [sign * distance for sign in (-1, 1) for distance in distances]
+def streak_readers(settings: ExtractionSettings, *more_settings: str) -> list[FrameReader]:
+    """Read every pixel that an extraction touches, its header values and any further ones."""
+    names = "exptime", "gain", "airmass", "disperser", *more_settings
+    return [streak_patch_reader(settings), settings_reader(*names, keywords=settings.keywords)]
 
 
 def _offsets_within(half_width: int) -> range:
@@ -72,7 +62,7 @@ def sky_levels(work: DataFrame, settings: ExtractionSettings = DEFAULT_SETTINGS)
         result=struct_of(x="x", sky=array_median("band"), n_pixels="size(band)"),
     )
     levels = let(
-        sky_rows=rows_around(_STAR_ROW, _sky_offsets(settings)),
+        sky_rows=rows_around(_STAR_ROW, settings.sky_offsets),
         result=f"transform(patch, (pixels, x) -> {level})",
     )
     return found_stars(work, settings, [bands]).selectExpr("path", f"inline({levels})")
@@ -97,7 +87,7 @@ def _streak_columns(settings: ExtractionSettings) -> str:
     return let(
         star_x=nearest_pixel("cx"),
         star_y=f"double({nearest_pixel('cy')})",
-        sky_rows=rows_around(_STAR_ROW, _sky_offsets(settings)),
+        sky_rows=rows_around(_STAR_ROW, settings.sky_offsets),
         band_rows=rows_around(_STAR_ROW, band),
         result=f"transform({distances}, d -> {column})",
     )
@@ -185,28 +175,63 @@ def sum_apertures(traces: DataFrame, settings: ExtractionSettings = DEFAULT_SETT
     return traces.selectExpr("path", f"inline({samples})")
 
 
+def _diagnostics(settings: ExtractionSettings) -> str:
+    """A struct of `DIAGNOSTICS_TYPE`, for a good exposure whose apertures are in `sums`."""
+
+    def count(condition: str) -> str:
+        return f"bigint(size(filter(sums, item -> {condition})))"
+
+    squares = array_sum("streak", "coalesce(pow(item.centre - intercept - slope * item.d, 2), 0D)")
+    skies = "filter(streak.sky, sky -> sky IS NOT NULL)"
+    return struct_of(
+        cy="cy",
+        miss="hypot(cx - xpos, cy - ypos)",
+        intercept="intercept",
+        slope="slope",
+        n_columns="n_columns",
+        trace_rms=f"IF(n_columns < 3, NULL, sqrt({squares} / n_columns))",
+        n_samples="bigint(size(sums))",
+        n_no_flux=count("item.flux IS NULL"),
+        n_cut=count(f"item.n_pixels <= {2 * settings.aperture_half_width}"),
+        n_saturated=f"IF(saturate IS NULL, NULL, {count('item.peak >= saturate')})",
+        mean_sky=f"try_divide({array_sum(skies)}, size({skies}))",
+    )
+
+
 def extract_exposures(
-    work: DataFrame, dispersers: DataFrame, settings: ExtractionSettings = DEFAULT_SETTINGS
+    work: DataFrame,
+    dispersers: DataFrame,
+    settings: ExtractionSettings = DEFAULT_SETTINGS,
+    diagnostics: bool = False,
 ) -> DataFrame:
     """One row per file of a work list: its pointing, its outcome and, if `ok`, its spectrum.
 
     `samples` holds (d, lambda_nm, flux, flux_err) in rising d. Wavelengths are null for a
     disperser whose geometry isn't known.
+
+    If asked for, a good file's `diagnostics` tell why its spectrum may be poor: the star's row and
+    its distance from the logged position (`miss`); the trace and its scatter; how many samples
+    have no flux, an aperture that is cut short, or a saturated pixel; and the mean sky level.
     """
-    stars = locate_stars(work, settings, [*streak_readers(settings), OBSERVING_TIME])
+    stars = locate_stars(work, settings, streak_readers(settings, "date_obs", "saturate"))
     timed = stars.selectExpr("*", "try_cast(date_obs AS TIMESTAMP_NTZ) AS observed_at")
-    traces = fit_traces(timed, settings)
     outcome = ["path", "night", "status", "label", "message", "logged_target", "xpos", "ypos"]
     facts = [*outcome, "target", "disperser", "observed_at", "airmass", "cx"]
-    summed = traces.selectExpr(*facts, f"{_aperture_samples(settings)} AS sums")
+    checks = {"n_pixels": "size(aperture)", "peak": "array_max(aperture)"} if diagnostics else {}
+    measured = f"IF(cx IS NULL, NULL, {_diagnostics(settings)})" if diagnostics else "NULL"
+    summed = (
+        fit_traces(timed, settings)
+        .selectExpr("*", f"{_aperture_samples(settings, **checks)} AS sums")
+        .selectExpr(*facts, "sums", f"CAST({measured} AS {DIAGNOSTICS_TYPE}) AS diagnostics")
+    )
     sample = struct_of(
         d="item.d",
         lambda_nm=grating_wavelength("item.d", "cx"),
         flux="item.flux",
         flux_err="item.flux_err",
     )
-    return with_geometry(summed, dispersers).selectExpr(
-        *facts, f"transform(sums, item -> {sample}) AS samples"
+    return with_geometry(summed, dispersers, settings.pixel_mm).selectExpr(
+        *facts, f"transform(sums, item -> {sample}) AS samples", "diagnostics"
     )
 
 

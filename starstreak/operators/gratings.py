@@ -1,6 +1,7 @@
 """Attaching what is known about each disperser to samples and exposures."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starstreak.functions.numbers import finite, positive
 from starstreak.functions.optics import grating_wavelength
@@ -12,8 +13,15 @@ def _with_positive(rows: DataFrame, dispersers: DataFrame, **sources: str) -> Da
     return rows.join(as_lookup(dispersers.selectExpr("disperser", *values)), "disperser", "left")
 
 
-def with_geometry(rows: DataFrame, dispersers: DataFrame) -> DataFrame:
-    """Add the three values of the grating equation, each null unless known and positive."""
+def with_geometry(
+    rows: DataFrame, dispersers: DataFrame, pixel_mm: float | None = None
+) -> DataFrame:
+    """Add the three values of the grating equation, each null unless known and positive.
+
+    A camera's own `pixel_mm` takes the place of every disperser's.
+    """
+    if pixel_mm is not None:
+        dispersers = dispersers.withColumn("pixel_mm", F.lit(float(pixel_mm)))
     names = ("lines_per_mm", "distance_mm", "pixel_mm")
     return _with_positive(rows, dispersers, **{name: name for name in names})
 

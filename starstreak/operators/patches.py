@@ -6,6 +6,7 @@ patch leaves the decoder, so the cost of everything downstream is independent of
 """
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,22 +14,27 @@ from starstreak.sources.fits_decoding import Unit
 from starstreak.sources.fits_images import FrameReader, read_frames
 
 WHOLE_FRAME = 2**32
+PATCH_SCHEMA = "x0 int, y0 int, patch array<array<double>>"
+
+
+def cut_patch(
+    frame: Unit, xpos: int | None, ypos: int | None, left: int, right: int, rows: int
+) -> dict:
+    """The pixels up to so many columns left and right of (xpos, ypos), and rows either way."""
+    if xpos is None:
+        return {}
+    width, height = frame.axes
+    x0, x_stop = max(xpos - left, 0), min(xpos + right + 1, width)
+    y0, y_stop = max(ypos - rows, 0), min(ypos + rows + 1, height)
+    if x0 >= x_stop or y0 >= y_stop:
+        return {}
+    return {"x0": x0, "y0": y0, "patch": frame.pixels(slice(y0, y_stop), slice(x0, x_stop)).T}
 
 
 def patch_reader(left: int, right: int, rows: int) -> FrameReader:
-    """Read the pixels up to so many columns left and right of (xpos, ypos), and rows either way."""
-
-    def cut(frame: Unit, xpos: int | None, ypos: int | None) -> dict:
-        if xpos is None:
-            return {}
-        width, height = frame.axes
-        x0, x_stop = max(xpos - left, 0), min(xpos + right + 1, width)
-        y0, y_stop = max(ypos - rows, 0), min(ypos + rows + 1, height)
-        if x0 >= x_stop or y0 >= y_stop:
-            return {}
-        return {"x0": x0, "y0": y0, "patch": frame.pixels(slice(y0, y_stop), slice(x0, x_stop)).T}
-
-    return FrameReader("x0 int, y0 int, patch array<array<double>>", cut, ("xpos", "ypos"))
+    """Read a patch of a fixed size around each logged position."""
+    cut = partial(cut_patch, left=left, right=right, rows=rows)
+    return FrameReader(PATCH_SCHEMA, cut, ("xpos", "ypos"))
 
 
 def box_reader(radius: int) -> FrameReader:

@@ -1,11 +1,27 @@
-"""Tunable geometry of the extraction."""
+"""What the extraction has to know about a camera: its geometry and its header keywords."""
 
 from dataclasses import dataclass
 
 
+@dataclass(frozen=True)
+class HeaderKeywords:
+    """The header keyword under which a camera records each observing setting."""
+
+    exptime: str = "EXPTIME"
+    airmass: str = "AIRMASS"
+    gain: str = "GAIN"
+    saturate: str = "SATURATE"
+    ra_deg: str = "RA"
+    dec_deg: str = "DEC"
+    order_ratio: str = "ORDER2"
+    disperser: str = "DISPERSR"
+    object_name: str = "OBJECT"
+    date_obs: str = "DATE-OBS"
+
+
 @dataclass(frozen=True)
 class ExtractionSettings:
-    """Where star, sky and streak are looked for, in whole pixels.
+    """Where star, sky and streak are looked for, in whole pixels, and how headers are read.
 
     Attributes:
         box_radius: Half the side of the box around the logged position that holds the star.
@@ -14,6 +30,10 @@ class ExtractionSettings:
         d_min: Distance along x from the star to the first sample of the spectrum.
         d_max: Distance along x from the star to the last sample.
         aperture_half_width: Rows summed on either side of the fitted trace.
+        trace_half_width: Rows on either side of the star's in which the streak is followed; by
+            default all those between the two sky bands.
+        pixel_mm: The camera's pixel size, if it isn't the one in the table of dispersers.
+        keywords: The camera's header keywords.
     """
 
     box_radius: int = 4
@@ -22,24 +42,32 @@ class ExtractionSettings:
     d_min: int = 24
     d_max: int = 79
     aperture_half_width: int = 2
+    trace_half_width: int | None = None
+    pixel_mm: float | None = None
+    keywords: HeaderKeywords = HeaderKeywords()
 
     def __post_init__(self):
-        if min(self.box_radius, self.aperture_half_width) < 0:
-            raise ValueError("box_radius and aperture_half_width must not be negative")
+        if self.trace_half_width is None:
+            object.__setattr__(self, "trace_half_width", self.sky_inner - 1)
         if not 1 <= self.sky_inner <= self.sky_outer:
             raise ValueError("the sky bands need 1 <= sky_inner <= sky_outer")
+        if min(self.box_radius, self.aperture_half_width, self.trace_half_width) < 0:
+            raise ValueError("box_radius and the half widths must not be negative")
         if not 0 <= self.d_min <= self.d_max:
             raise ValueError("the streak needs 0 <= d_min <= d_max")
-
-    @property
-    def trace_half_width(self) -> int:
-        """The streak is followed in the rows between the two sky bands."""
-        return self.sky_inner - 1
+        if self.pixel_mm is not None and not self.pixel_mm > 0:
+            raise ValueError("pixel_mm must be positive")
 
     @property
     def n_samples(self) -> int:
         """The length of a spectrum that doesn't leave its frame."""
         return self.d_max - self.d_min + 1
 
+    @property
+    def sky_offsets(self) -> list[int]:
+        """The rows of the two sky bands, counted from the star's."""
+        distances = range(self.sky_inner, self.sky_outer + 1)
+        return [sign * distance for sign in (-1, 1) for distance in distances]
+
 
 DEFAULT_SETTINGS = ExtractionSettings()

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
+from starstreak.settings import HeaderKeywords
 from starstreak.sources.archive import map_files
 from starstreak.sources.fits_decoding import (
     FitsError,
@@ -20,16 +21,8 @@ from starstreak.sources.fits_decoding import (
     value_cards,
 )
 
-# Header keywords of the observing settings, by column.
-NUMBER_KEYWORDS = {
-    "exptime": "EXPTIME",
-    "airmass": "AIRMASS",
-    "gain": "GAIN",
-    "saturate": "SATURATE",
-    "ra_deg": "RA",
-    "dec_deg": "DEC",
-}
-TEXT_KEYWORDS = {"disperser": "DISPERSR", "object_name": "OBJECT"}
+_NUMBER_SETTINGS = ("exptime", "airmass", "gain", "saturate", "ra_deg", "dec_deg")
+_TEXT_SETTINGS = ("disperser", "object_name", "date_obs")
 
 _PIXEL_ROW_FIGURES = {
     **dict.fromkeys(["hdu", "y", "n_pixels", "n_defined"], "int"),
@@ -49,24 +42,20 @@ class FrameReader:
 FRAME_SIZE = FrameReader(
     "width int, height int", lambda frame: {"width": frame.axes[0], "height": frame.axes[1]}
 )
-OBSERVING_TIME = FrameReader(
-    "date_obs string", lambda frame: {"date_obs": frame.inherited.text("DATE-OBS")}
-)
 
 
-def settings_reader(*names: str) -> FrameReader:
+def settings_reader(*names: str, keywords: HeaderKeywords = HeaderKeywords()) -> FrameReader:
     """Read observing settings. An extension takes the ones it lacks from the primary header."""
+    wanted = {name: getattr(keywords, name) for name in names}
 
     def read(unit: Unit) -> dict:
         header = unit.inherited
         return {
-            name: header.number(NUMBER_KEYWORDS[name])
-            if name in NUMBER_KEYWORDS
-            else header.text(TEXT_KEYWORDS[name]) or None
-            for name in names
+            name: header.text(keyword) or None if name in _TEXT_SETTINGS else header.number(keyword)
+            for name, keyword in wanted.items()
         }
 
-    fields = [f"{name} {'double' if name in NUMBER_KEYWORDS else 'string'}" for name in names]
+    fields = [f"{name} {'string' if name in _TEXT_SETTINGS else 'double'}" for name in names]
     return FrameReader(", ".join(fields), read)
 
 
@@ -144,12 +133,14 @@ def read_cards(files: DataFrame) -> DataFrame:
     return _unit_rows(files, describe, fields)
 
 
-def read_headers(files: DataFrame, with_cards: bool = True) -> DataFrame:
+def read_headers(
+    files: DataFrame, with_cards: bool = True, keywords: HeaderKeywords = HeaderKeywords()
+) -> DataFrame:
     """One row per HDU: its kind, size and observing settings, and its `cards` as a map.
 
     Of a repeated keyword the first card counts. Leaving the map out saves parsing all cards.
     """
-    settings = settings_reader(*NUMBER_KEYWORDS, *TEXT_KEYWORDS)
+    settings = settings_reader(*_NUMBER_SETTINGS, "disperser", "object_name", keywords=keywords)
 
     def describe(unit):
         header = unit.header

@@ -6,6 +6,8 @@ import pytest
 from starstreak import schemas
 from starstreak.models.atmosphere import fit_atmospheres
 from starstreak.models.gaussian_lines import fit_gaussians
+from starstreak.models.linear_solver import ConvergenceError, solve
+from starstreak.models.self_calibration import self_calibrate
 from starstreak.models.shapes import SHAPE_GRID, find_anomalies, learn_basis, spectrum_shapes
 from starstreak.models.skip_flag import learn_skip_flags
 from starstreak.models.spectral_class import learn_classes
@@ -37,34 +39,117 @@ def test_a_planted_gaussian_is_recovered(spark):
     ]
 
 
-def test_a_planted_atmosphere_is_recovered_despite_a_spike(spark):
-    nm, airmass = np.linspace(380, 1050, 56), 1.5
-    rayleigh = 0.0973 * (nm / 550) ** -4.09 * 700 / 1013.25
-    depth = rayleigh + 0.08 * (nm / 550) ** -1.3 + 250 * 1.37e-4 * bell(nm, 595, 58)
-    bands = 0.15 * (6 * airmass) ** 0.6 * bell(nm, 942, 20) + 0.3 * bell(nm, 764.5, 15)
-    flux = 1000 * 0.5 * np.exp(-0.4 - airmass * depth - bands)
-    flux[20] *= 5
-    spectra = build.saved(
-        spark,
-        build.spectrum("n/full.fits", nm, flux),
-        build.spectrum("n/blue.fits", nm[:30], flux[:30]),
-        build.spectrum("n/short.fits", nm[:3], flux[:3]),
-        build.spectrum("n/odd.fits", nm, flux, disperser="unlisted"),
-    ).replace(1.0, airmass, "airmass")
+def planted_atmospheres(n_spectra: int, **fixed) -> tuple[list[list[dict]], list[dict]]:
+    """Noisy spectra with a spike each, through a blazed grating, and the air that each one saw."""
+    random, nm = np.random.default_rng(n_spectra), np.linspace(380, 1050, 56)
+    response = 0.55 * np.sinc(0.7 * (620 / nm - 1)) ** 2 * (1 - 0.3 * (nm / 1050) ** 2)
+    spectra, truths = [], []
+    for number in range(n_spectra):
+        airmass = random.uniform(1, 2.2)
+        ranges = dict(water_mm=(2, 9), ozone_du=(180, 280), aerosol=(0, 0.15), cloud=(0, 0.2))
+        air = {name: random.uniform(*limits) for name, limits in ranges.items()} | fixed
+        depth = 0.0973 * (nm / 550) ** -4.09 * 780 / 1013.25 + air["aerosol"] * (nm / 550) ** -1.3
+        depth += air["ozone_du"] * 1.37e-4 * bell(nm, 595, 58)
+        bands = 0.15 * (air["water_mm"] * airmass) ** 0.6 * bell(nm, 942, 20)
+        flux = 1000 * response * np.exp(-air["cloud"] - airmass * depth - bands)
+        flux *= np.exp(-0.3 * bell(nm, 764.5, 15)) * random.normal(1, 0.02, 56)
+        flux[random.integers(56)] *= 5
+        spectra.append(build.spectrum(f"n/{number:04}.fits", nm, flux, airmass=airmass))
+        truths.append(air)
+    return spectra, truths
+
+
+def atmosphere_fits(spark, spectra, lines=()) -> list[dict]:
     fits = fit_atmospheres(
-        calibrated_samples(spectra, build.flat_calibration(spark)),
+        calibrated_samples(build.saved(spark, *spectra), build.flat_calibration(spark)),
         build.table(spark, schemas.DISPERSERS, [build.GRATING]),
-        build.entries(spark, [build.line("full.fits", pressure="700")]),
+        build.entries(spark, lines),
     )
-    blue, full, odd, short = records(fits.orderBy("path"))
-    for name, truth in {"water_mm": 6, "ozone_du": 250, "aerosol": 0.08, "cloud": 0.4}.items():
-        assert abs(full[name] - truth) < full[f"{name}_err"] < 0.3 * truth
-    assert (blue["status"], blue["water_mm"], blue["pressure_hpa"]) == ("fitted", None, 780)
-    assert (odd["status"], short["status"], short["cloud"]) == (
-        "no_response",
-        "too_few_samples",
-        None,
+    return records(fits.orderBy("path"))
+
+
+@pytest.mark.parametrize(("n_spectra", "ozone_err"), [(5, 110), (500, 60)])
+def test_planted_air_is_recovered_within_the_errors_at_any_size(spark, n_spectra, ozone_err):
+    spectra, truths = planted_atmospheres(n_spectra)
+    fits = atmosphere_fits(spark, spectra)
+    for name in truths[0]:
+        pulls = [(fit[name] - air[name]) / fit[f"{name}_err"] for fit, air in zip(fits, truths)]
+        assert np.quantile(np.abs(pulls), 0.95) < 2.5, name
+    assert np.median([fit["ozone_du_err"] for fit in fits]) < ozone_err
+    assert np.median([fit["water_mm_err"] for fit in fits]) < 0.5
+
+
+def test_absorbers_that_are_absent_are_never_negative(spark):
+    fits = atmosphere_fits(spark, planted_atmospheres(400, ozone_du=0, aerosol=0, water_mm=0)[0])
+    for name in ("ozone_du", "aerosol", "water_mm"):
+        assert min(fit[name] for fit in fits) == 0
+
+
+def test_spectra_that_cannot_be_fitted_say_why(spark):
+    (full,), _ = planted_atmospheres(1)
+
+    def variant(name, samples=full, **facts):
+        return [sample | facts | {"path": f"n/{name}.fits"} for sample in samples]
+
+    spectra = [variant("a"), variant("b", full[:30]), variant("c", full[:9])]
+    spectra += [variant("d", airmass=0), variant("e", disperser=None), variant("f", disperser="?")]
+    fits = atmosphere_fits(spark, spectra, [build.line("a.fits", pressure="700")])
+    assert [(fit["status"], fit["pressure_hpa"], fit["water_mm"] is None) for fit in fits] == [
+        ("fitted", 700, False),
+        ("fitted", 780, True),
+        ("too_few_samples", 780, True),
+        ("no_airmass", 780, True),
+        ("no_response", 780, True),
+        ("no_response", 780, True),
+    ]
+
+
+def test_self_calibration_of_more_than_a_thousand_nights(spark):
+    random, n_nights, n_spectra = np.random.default_rng(4), 1100, 4400
+    star = np.where(random.random(n_spectra) < 0.4, 0, random.integers(30, size=n_spectra))
+    disperser, night = random.integers(3, size=n_spectra), np.arange(n_spectra) % n_nights
+    airmass, log_level = random.uniform(1, 2, n_spectra), random.normal(star, 0.3)
+    design = np.hstack(
+        [np.eye(3)[disperser], -airmass[:, None] * np.eye(n_nights)[night], np.eye(30)[star]]
     )
+    ridge = np.diag(np.repeat([0.1, 0], [3 + n_nights, 30]))
+    expected = np.linalg.solve(design.T @ design + ridge, design.T @ log_level)
+    expected[3 : 3 + n_nights] *= -1
+
+    def observation(n: int) -> list[dict]:
+        facts = {"target": f"{star[n]:02}", "disperser": str(disperser[n]), "airmass": airmass[n]}
+        return build.spectrum(f"{night[n]:04}/{n}", [600.0], [np.exp(log_level[n])], **facts)
+
+    solved = self_calibrate(build.saved(spark, *map(observation, range(n_spectra))))
+    factors = [factor for *_, factor in tuples(solved, "kind", "name", "factor")]
+    np.testing.assert_allclose(np.log(factors), expected, atol=1e-8)
+
+
+def test_the_solver_reports_a_system_that_it_cannot_solve():
+    with pytest.raises(ConvergenceError):
+        solve(lambda trials: np.diag([1.0, 0.0]) @ trials, np.ones(2), np.ones(2))
+
+
+def class_training(spark, stars: list[tuple[str, str]]):
+    """Train on one flat spectrum for each pair of spectral class and disperser."""
+    spectra = [
+        build.spectrum(f"n/{number}", GRID, GRID * 0 + 1, target=str(number), disperser=disperser)
+        for number, (_, disperser) in enumerate(stars)
+    ]
+    labels = [{"target": str(n), "spectral_class": label} for n, (label, _) in enumerate(stars)]
+    shapes = spectrum_shapes(build.saved(spark, *spectra))
+    return learn_classes(shapes, build.table(spark, schemas.TARGETS, labels), folds=2)
+
+
+def test_two_labelled_stars_never_share_a_fold(spark):
+    predictions = class_training(spark, [("blue", "G1"), ("red", "G1")]).predictions
+    swapped = [("blue", "red"), ("red", "blue")]
+    assert tuples(predictions, "known_class", "predicted_class") == swapped
+
+
+def test_every_one_of_many_dispersers_gets_a_feature(spark):
+    stars = [(f"class {number}", f"G{number}") for number in range(20)] * 2
+    assert tuples(class_training(spark, stars).accuracy()) == [(40, 1.0)]
 
 
 def test_scaled_copies_are_not_distinct_shapes(spark):
