@@ -4,6 +4,7 @@ import argparse
 import inspect
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +15,9 @@ from starstreak.plans.fits_export import extract_to_fits
 from starstreak.plans.nightly import report_nights, run_night_by_night, run_nights
 from starstreak.plans.reduction import Reduction
 from starstreak.queries.registry import all_queries
-from starstreak.scratch import release_pinned
+from starstreak.scratch import scratch_scope
 from starstreak.session import build_session
+from starstreak.settings import ExtractionSettings, HeaderKeywords
 from starstreak.sinks.fits_folder import leftover_files
 from starstreak.sinks.parquet import save_table
 from starstreak.sinks.run_output import RunOutput
@@ -29,7 +31,27 @@ from starstreak.streaming.nightly_report import NightlyReport
 from starstreak.streaming.transmission import LiveTransmission
 from starstreak.streaming.work_queue import WorkQueue
 
-_SHOWN_ROWS = 1000
+# The options that set the extraction's geometry: a field of `ExtractionSettings` each.
+_GEOMETRY = {
+    "box_radius": (int, "pixels that the star's box reaches each way"),
+    "sky_inner": (int, "rows from the star to the near edge of each sky band"),
+    "sky_outer": (int, "rows from the star to the far edge of each sky band"),
+    "trace_half_width": (int, "rows each way in which the streak is followed"),
+    "aperture_half_width": (int, "rows each way that are summed along the trace"),
+    "d_min": (int, "columns from the star to the first sample"),
+    "d_max": (int, "columns from the star to the last sample"),
+    "pixel_mm": (float, "the camera's pixel size, in place of the dispersers' own"),
+}
+
+
+def _reduction_options(args: Namespace) -> dict:
+    geometry = {name: getattr(args, name) for name in _GEOMETRY if hasattr(args, name)}
+    return {
+        "columns": dict(args.column),
+        "reject": args.reject,
+        "settings": ExtractionSettings(**geometry, keywords=HeaderKeywords(**dict(args.keyword))),
+        "diagnostics": args.diagnostics,
+    }
 
 
 def _run_inputs(args: Namespace) -> dict:
@@ -37,23 +59,23 @@ def _run_inputs(args: Namespace) -> dict:
         "root": args.archive,
         "logbook_csv": args.logbook,
         "output_folder": args.output,
-        "columns": dict(args.column),
-        "reject": args.reject,
+        "layout": args.layout,
+        "selectors": args.select,
+        **_reduction_options(args),
     }
 
 
 def _reduction(tables: Tables, args: Namespace) -> Reduction:
-    return Reduction.from_csv(args.logbook, tables, dict(args.column), reject=args.reject)
+    return Reduction.from_csv(args.logbook, tables, **_reduction_options(args))
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+def _files(tables: Tables, args: Namespace) -> DataFrame:
+    return list_archive(tables.spark, args.archive, args.layout, args.select)
 
 
 def list_files(tables: Tables, args: Namespace) -> None:
     """List an archive's image files without opening them, as the table `manifest`."""
-    files = list_archive(tables.spark, args.archive, args.layout, args.select)
-    save_table(files, args.output, "manifest")
+    save_table(_files(tables, args), args.output, "manifest")
 
 
 def pack_archive(tables: Tables, args: Namespace) -> None:
@@ -63,8 +85,7 @@ def pack_archive(tables: Tables, args: Namespace) -> None:
 
 def publish(tables: Tables, args: Namespace) -> None:
     """Put a run's spectra into the table `saved_spectra`, in place of those of the same nights."""
-    spectra = RunOutput(tables.spark, args.run).as_saved_spectra()
-    SpectrumDataset(tables.spark, args.output).replace_nights(spectra)
+    SpectrumDataset(tables.spark, args.output).publish(RunOutput(tables.spark, args.run))
 
 
 def load_logbook(tables: Tables, args: Namespace) -> None:
@@ -81,58 +102,59 @@ def load_calibration(tables: Tables, args: Namespace) -> None:
 
 def extract(tables: Tables, args: Namespace) -> None:
     """Extract a whole archive, or the selected files, in place of any earlier output."""
-    run_archive(tables, layout=args.layout, selectors=args.select, **_run_inputs(args))
+    run_archive(tables, **_run_inputs(args))
 
 
 def extract_nights(tables: Tables, args: Namespace) -> None:
-    """Extract the given nights, or else all unfinished ones, each in a job of its own."""
+    """Extract the given nights, or else all unfinished ones, and count them in `night_counts`."""
     if args.night:
         output = run_nights(args.archive, args.night, _reduction(tables, args), args.output)
     else:
         output = run_night_by_night(args.archive, _reduction(tables, args), args.output)
-    _show(report_nights(output).orderBy("is_total", "night"))
+    report_nights(output)
+    print_report(output.outcomes())
 
 
 def extract_fits(tables: Tables, args: Namespace) -> None:
     """Extract each usable image into a FITS file of its own, and list the files that failed."""
-    exported = extract_to_fits(tables, **_run_inputs(args))
-    _show(exported.selectExpr("count(*) AS attempted", "count(output_file) AS written"))
-    if n_left := leftover_files(exported, args.output).count():
-        print(f"files left from runs on other input: {n_left}")
+    manifest = extract_to_fits(tables, allow_stale=args.allow_stale, **_run_inputs(args))
+    if args.allow_stale:
+        print(f"stale files    {leftover_files(manifest, args.output).count()}")
 
 
 def resume(tables: Tables, args: Namespace) -> None:
     """Finish a stopped run: extract only the files that the output doesn't record."""
-    files, output = list_archive(tables.spark, args.archive), RunOutput(tables.spark, args.output)
-    recovery.resume_run(files, _reduction(tables, args), output)
-    print_report(output)
+    output = RunOutput(tables.spark, args.output)
+    recovery.resume_run(_files(tables, args), _reduction(tables, args), output)
+    print_report(output.outcomes())
 
 
 def retry(tables: Tables, args: Namespace) -> None:
     """Extract the files whose target wasn't found again, now accepting catalogue aliases."""
-    files, output = list_archive(tables.spark, args.archive), RunOutput(tables.spark, args.output)
-    recovery.retry_with_aliases(files, _reduction(tables, args), output)
-    print_report(output)
+    output = RunOutput(tables.spark, args.output)
+    recovery.retry_with_aliases(_files(tables, args), _reduction(tables, args), output)
+    print_report(output.outcomes())
 
 
 def reprocess(tables: Tables, args: Namespace) -> None:
-    """Apply the table `logbook_revisions` and extract the nights that it affects again."""
-    files, output = list_archive(tables.spark, args.archive), RunOutput(tables.spark, args.output)
+    """Apply `logbook_revisions`, redo the nights affected and list them in `reprocessed_nights`."""
+    files, output = _files(tables, args), RunOutput(tables.spark, args.output)
     sheets = tables.logbook_revisions
-    _show(recovery.reprocess_corrected(files, _reduction(tables, args), sheets, output))
-    print_report(output)
+    nights = recovery.reprocess_corrected(files, _reduction(tables, args), sheets, output)
+    save_table(nights, args.output, "reprocessed_nights")
+    print_report(output.outcomes())
 
 
 def measure_atmosphere(tables: Tables, args: Namespace) -> None:
-    """Extract an archive and fit each night's transmission curve."""
-    files, reduction = list_archive(tables.spark, args.archive), _reduction(tables, args)
-    _show(science.measure_atmosphere(files, reduction, tables.calibration, args.output))
+    """Extract an archive and save each night's transmission curve in `transmission`."""
+    files, reduction = _files(tables, args), _reduction(tables, args)
+    science.measure_atmosphere(files, reduction, tables.calibration, args.output).show()
 
 
 def compare_dispersers(tables: Tables, args: Namespace) -> None:
-    """Extract an archive and rank the dispersers by throughput."""
-    files, reduction = list_archive(tables.spark, args.archive), _reduction(tables, args)
-    _show(science.compare_dispersers(files, reduction, tables.calibration, args.output))
+    """Extract an archive and rank the dispersers by throughput in `disperser_report`."""
+    files, reduction = _files(tables, args), _reduction(tables, args)
+    science.compare_dispersers(files, reduction, tables.calibration, args.output).show()
 
 
 def ingest(tables: Tables, args: Namespace) -> None:
@@ -140,13 +162,14 @@ def ingest(tables: Tables, args: Namespace) -> None:
     arrivals = watch_archive(tables.spark, args.archive)
     output = RunOutput(tables.spark, args.output)
     start_ingest(arrivals, _reduction(tables, args), output, args.interval).awaitTermination()
-    print_report(output)
+    print_report(output.outcomes())
 
 
 def watch_nights(tables: Tables, args: Namespace) -> None:
     """Keep each night's counts of good and failed files current as images arrive."""
-    work = _reduction(tables, args).plan(watch_archive(tables.spark, args.archive))
-    NightlyReport(tables.spark, args.output).start(work, interval=args.interval).awaitTermination()
+    reduction, report = _reduction(tables, args), NightlyReport(tables.spark, args.output)
+    work = reduction.plan(watch_archive(tables.spark, args.archive))
+    report.start(work, reduction.settings, args.interval).awaitTermination()
 
 
 def watch_queue(tables: Tables, args: Namespace) -> None:
@@ -178,7 +201,19 @@ def query(tables: Tables, args: Namespace) -> None:
     save_table(chosen(tables.spark, tables.folder, **options), args.output, args.name).show()
 
 
+def _keyword(text: str) -> tuple[str, str]:
+    setting, _, keyword = text.partition("=")
+    if setting not in asdict(HeaderKeywords()) or not keyword:
+        raise argparse.ArgumentTypeError(f"{text} isn't SETTING=KEYWORD for a known setting")
+    return setting, keyword
+
+
+_GEOMETRY_OPTIONS = {
+    f"--{name.replace('_', '-')}": {"type": kind, "default": argparse.SUPPRESS, "help": meaning}
+    for name, (kind, meaning) in _GEOMETRY.items()
+}
 _OPTIONS = {
+    **_GEOMETRY_OPTIONS,
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--output": {"required": True, "help": "folder for all results, on shared storage"},
     "--archive": {"required": True, "help": "folder of the FITS images"},
@@ -204,26 +239,41 @@ _OPTIONS = {
         "help": "read a logbook heading as one of the usual columns",
     },
     "--reject": {"default": "skip", "help": "SQL condition on a logbook entry that flags its file"},
+    "--keyword": {
+        "type": _keyword,
+        "nargs": "+",
+        "action": "extend",
+        "default": [],
+        "metavar": "SETTING=KEYWORD",
+        "help": f"the camera's header keyword for: {', '.join(asdict(HeaderKeywords()))}",
+    },
+    "--diagnostics": {"action": "store_true", "help": "also save what was measured on each image"},
+    "--allow-stale": {
+        "action": "store_true",
+        "help": "go on if spectra of an earlier export won't be replaced; they stay, unlisted",
+    },
     "--interval": {"help": "keep running, and look for news this often, such as '1 minute'"},
     "--log-level": {"default": "ERROR", "help": "Spark's log level"},
 }
 
-_RUN = ("--archive", "--logbook", "--tables", "--column", "--reject")
+_FILES = ("--archive", "--layout", "--select")
+_REDUCTION = ("--logbook", "--tables", "--column", "--reject", "--keyword", *_GEOMETRY_OPTIONS)
+_RUN = (*_FILES, *_REDUCTION, "--diagnostics")
 _COMMANDS: dict[Callable[[Tables, Namespace], None], Sequence[str]] = {
-    extract: (*_RUN, "--layout", "--select"),
-    extract_nights: (*_RUN, "--night"),
-    extract_fits: _RUN,
+    extract: _RUN,
+    extract_nights: ("--archive", *_REDUCTION, "--diagnostics", "--night"),
+    extract_fits: (*_RUN, "--allow-stale"),
     resume: _RUN,
     retry: _RUN,
     reprocess: _RUN,
     measure_atmosphere: _RUN,
     compare_dispersers: _RUN,
-    ingest: (*_RUN, "--interval"),
-    watch_nights: (*_RUN, "--interval"),
+    ingest: ("--archive", *_REDUCTION, "--diagnostics", "--interval"),
+    watch_nights: ("--archive", *_REDUCTION, "--interval"),
     watch_queue: ("--archive", "--inbox", "--reject", "--interval"),
     watch_errors: ("--inbox", "--interval"),
     watch_transmission: ("--inbox", "--tables", "--interval"),
-    list_files: ("--archive", "--layout", "--select"),
+    list_files: _FILES,
     pack_archive: ("--archive",),
     publish: ("--run",),
     load_logbook: ("--logbook", "--column"),
@@ -246,6 +296,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
     return parser.parse_args(arguments)
 
 
+@scratch_scope()
 def run_command(spark: SparkSession, args: Namespace) -> None:
     """Run a parsed command in a session."""
     args.job(Tables(spark, args.tables), args)
@@ -259,5 +310,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         run_command(spark, args)
     finally:
-        release_pinned()
         spark.stop()

@@ -10,6 +10,7 @@ from starstreak.functions.numbers import is_finite
 from starstreak.functions.optics import separation_arcsec, unit_vector
 from starstreak.functions.sql import named
 from starstreak.operators.lookup import as_lookup
+from starstreak.sources.packed import join_to_files
 
 _AXES = ("x", "y", "z")
 
@@ -39,7 +40,7 @@ def resolve_targets(rows: DataFrame, name_index: DataFrame) -> DataFrame:
     """
     logged = rows.withColumnRenamed("target", "logged_target")
     same_name = F.expr(f"{name_key('logged_target')} = name_key")
-    return logged.join(as_lookup(name_index), same_name, "left").drop("name_key")
+    return join_to_files(logged, name_index, same_name, "left").drop("name_key")
 
 
 def _directions(rows: DataFrame, key: str, prefix: str) -> DataFrame:

@@ -11,6 +11,7 @@ from starstreak.operators.gratings import with_geometry, with_nominal_throughput
 from starstreak.operators.quantiles import median_groups
 from starstreak.operators.sequences import consecutive_pairs
 from starstreak.operators.spectra import exposure_facts, gather_spectra, resampled
+from starstreak.scratch import pins_result
 from starstreak.settings import DEFAULT_SETTINGS, ExtractionSettings
 
 DISPERSER_AND_BIN = ("disperser", "bin_nm")
@@ -41,6 +42,7 @@ def rank_dispersers(throughputs: DataFrame, dispersers: DataFrame) -> DataFrame:
     )
 
 
+@pins_result
 def measure_focus(
     traces: DataFrame,
     dispersers: DataFrame,
@@ -53,7 +55,7 @@ def measure_focus(
     columns = traces.selectExpr(
         "path", "disperser", "cx", f"inline(transform({resolved}, column -> {width}))"
     )
-    binned = with_geometry(columns, dispersers).selectExpr(
+    binned = with_geometry(columns, dispersers, settings.pixel_mm).selectExpr(
         "disperser", f"{bin_start(grating_wavelength('d', 'cx'), bin_nm)} AS bin_nm", "path", "fwhm"
     )
     return median_groups(binned.where("bin_nm IS NOT NULL"), DISPERSER_AND_BIN).agg(

@@ -1,6 +1,6 @@
 """Joining a narrow lookup table to bulky rows without moving the bulky rows, where possible."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
@@ -30,20 +30,25 @@ def _measured_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
-def broadcast_limit(spark: SparkSession, default: int = _DEFAULT_BROADCAST_LIMIT) -> int:
-    """The most bytes that may be broadcast: the session's setting, or else `default`."""
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
+def sized_lookup(
+    rows: DataFrame, default_limit: int = _DEFAULT_BROADCAST_LIMIT
+) -> tuple[DataFrame, bool]:
+    """The result of `as_lookup`, and whether it is going to be broadcast."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(default_limit)))
+    if _planned_bytes(rows) * _EXPANSION <= limit:
+        return F.broadcast(rows), True
+    pinned = pin(rows)
+    if _measured_bytes(pinned) <= limit:
+        return F.broadcast(pinned), True
+    return pinned.hint("merge"), False
 
 
 def as_lookup(rows: DataFrame, default_limit: int = _DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Mark the narrow side of a join for broadcast, if a check of its size allows that.
 
     Rows whose source files are tiny pass at once. Others are pinned and measured, which costs far
-    less than shuffling images or samples. Above `spark.starstreak.broadcastLimitBytes` the join
-    becomes a sort-merge join, which spills to disk and whose hot keys adaptive execution splits.
+    less than shuffling images or samples. Above `spark.starstreak.broadcastLimitBytes`, or else
+    `default_limit`, the join becomes a sort-merge join, which spills to disk and whose hot keys
+    adaptive execution splits.
     """
-    limit = broadcast_limit(rows.sparkSession, default_limit)
-    if _planned_bytes(rows) * _EXPANSION <= limit:
-        return F.broadcast(rows)
-    pinned = pin(rows)
-    return F.broadcast(pinned) if _measured_bytes(pinned) <= limit else pinned.hint("merge")
+    return sized_lookup(rows, default_limit)[0]

@@ -51,7 +51,8 @@ def with_sample_totals(spectra: DataFrame) -> DataFrame:
 
 def target_yield(work: DataFrame, settings: ExtractionSettings = DEFAULT_SETTINGS) -> DataFrame:
     """For each logged target, in upper case: its outcomes and what its good exposures cover."""
-    readers = [box_reader(settings.box_radius), settings_reader("exptime", "airmass")]
+    header = settings_reader("exptime", "airmass", keywords=settings.keywords)
+    readers = [box_reader(settings.box_radius), header]
     outcomes = locate_stars(work.where("status = 'attempted'"), settings, readers)
     return outcomes.groupBy(*named(logged_target="upper(logged_target)")).agg(
         *named(

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starstreak.operators.lookup import as_lookup
 from starstreak.sources.archive import with_content
+from starstreak.sources.packed import join_to_files
 
 # A condition on a logbook entry, as SQL text or a column. Null counts as not rejected.
 RejectRule = str | Column
@@ -19,7 +19,9 @@ def join_logbook(files: DataFrame, entries: DataFrame, how: str = "left") -> Dat
 
     Files without their bytes are as cheap to shuffle as the logbook, so Spark may choose.
     """
-    return files.join(as_lookup(entries) if "content" in files.columns else entries, "tag", how)
+    if "content" in files.columns:
+        return join_to_files(files, entries, "tag", how)
+    return files.join(entries, "tag", how)
 
 
 def with_pointing(entries: DataFrame) -> DataFrame:

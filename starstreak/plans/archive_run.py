@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from starstreak.operators.reports import run_report
 from starstreak.plans.reduction import Reduction
+from starstreak.scratch import scratch_scope
 from starstreak.sinks.run_output import RunOutput
 from starstreak.sources.archive import list_archive
 from starstreak.sources.tables import Tables
@@ -18,15 +20,16 @@ value errors   {value_errors}
 remote errors  {remote_errors}"""
 
 
-def print_report(output: RunOutput) -> None:
+def print_report(outcomes: DataFrame) -> None:
     """Print how many files a run found, attempted and extracted, and its errors by kind."""
-    print(_REPORT.format(**output.report().first().asDict()))
+    print(_REPORT.format(**run_report(outcomes).first().asDict()))
 
 
+@scratch_scope()
 def extract_files(files: DataFrame, reduction: Reduction, output_folder: str) -> RunOutput:
     """Extract files and save their spectra and outcomes, in place of all earlier output."""
     output = RunOutput(files.sparkSession, output_folder)
-    output.table.replace_all(reduction.extract(reduction.plan(files)))
+    output.replace_all(reduction.extract(reduction.plan(files)))
     return output
 
 
@@ -52,9 +55,9 @@ def run_archive(
         layout: `nightly` for all of `<night>/<name>.fits`, or `glob` for what `selectors` pick.
             Any other layout is refused before work starts.
         selectors: A file, folder or pattern relative to the root, or a list of these.
-        options: The `columns`, `settings` and `reject` of `Reduction.from_csv`.
+        options: The `columns`, `settings`, `reject` and `diagnostics` of `Reduction.from_csv`.
     """
     files = list_archive(tables.spark, root, layout, selectors)
     output = extract_files(files, Reduction.from_csv(logbook_csv, tables, **options), output_folder)
-    print_report(output)
+    print_report(output.outcomes())
     return output

@@ -1,35 +1,54 @@
 """Extracting an archive straight into one FITS spectrum file per image."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from starstreak.operators.reports import with_sample_totals
+from starstreak.plans.archive_run import print_report
 from starstreak.plans.reduction import Reduction
+from starstreak.scratch import scratch_scope
 from starstreak.sinks.fits_folder import export_spectra
 from starstreak.sources.archive import list_archive
 from starstreak.sources.fits_tables import read_spectrum_files
 from starstreak.sources.tables import Tables
 
 
+@scratch_scope()
 def extract_to_fits(
-    tables: Tables, root: str, logbook_csv: str, output_folder: str, **options
+    tables: Tables,
+    root: str,
+    logbook_csv: str,
+    output_folder: str,
+    layout: str = "nightly",
+    selectors: str | Sequence[str] = (),
+    allow_stale: bool = False,
+    **options,
 ) -> DataFrame:
-    """Write `<night>/<name>_spectrum.fits` for every good image of a nightly archive.
+    """Write one FITS table for every good image of an archive, and print the run's report.
 
     The logbook is consulted first, so skipped files are never opened. The labels of the failed
-    files are written as text to `_failures`. Returns the path, label and `output_file` of every
-    attempted file. The arguments are those of `run_archive`.
+    files are written as text to `_failures`. For `allow_stale` see `export_spectra`; the other
+    arguments are those of `run_archive`.
+
+    Returns:
+        The export's manifest: the outcome and `output_file` of every picked file, and its
+        `diagnostics` if they were asked for.
     """
+    files = list_archive(tables.spark, root, layout, selectors)
     reduction = Reduction.from_csv(logbook_csv, tables, **options)
-    work = reduction.plan(list_archive(tables.spark, root)).where("status = 'attempted'")
-    exported = export_spectra(reduction.extract(work), output_folder, keep=["path", "label"])
-    failures = exported.where("output_file IS NULL").select("label").hint("rebalance")
-    failures.write.mode("overwrite").text(f"{output_folder}/_failures")
-    return exported
+    outcome = ["path", "night", "status", "label", "message", "diagnostics"]
+    exposures = reduction.extract(reduction.plan(files))
+    manifest = export_spectra(exposures, output_folder, outcome, allow_stale)
+    failures = manifest.where("output_file IS NULL AND label IS NOT NULL").select("label")
+    failures.hint("rebalance").write.mode("overwrite").text(f"{output_folder}/_failures")
+    print_report(manifest)
+    return manifest
 
 
-def verify_export(exported: DataFrame, output_folder: str) -> DataFrame:
-    """Add the `n_samples` and `flux_sum` that each exported file holds when it is read back."""
-    saved = with_sample_totals(read_spectrum_files(exported.sparkSession, output_folder))
+def verify_export(manifest: DataFrame, output_folder: str) -> DataFrame:
+    """The attempted files, with the `n_samples` and `flux_sum` that their spectrum files hold."""
+    saved = with_sample_totals(read_spectrum_files(manifest.sparkSession, output_folder))
     totals = saved.select("output_file", "n_samples", "flux_sum")
-    checked = exported.join(totals, "output_file", "left")
-    return checked.select(*exported.columns, "n_samples", "flux_sum")
+    checked = manifest.where("label IS NOT NULL").join(totals, "output_file", "left")
+    return checked.select("path", "label", "output_file", "n_samples", "flux_sum")

@@ -2,30 +2,26 @@
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import quote, unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starstreak.filesystem import child_names, write_bytes
 from starstreak.operators.reports import nightly_report
 from starstreak.plans.reduction import Reduction
-from starstreak.scratch import new_folder
+from starstreak.scratch import pin_columnar, scratch_scope
 from starstreak.sinks.parquet import save_table
 from starstreak.sinks.run_output import RunOutput
 from starstreak.sources.archive import find_nights, list_nights
 
 
-def _marker_folder(output_folder: str) -> str:
-    return f"{output_folder}/finished_nights"
-
-
-def finished_nights(spark: SparkSession, output_folder: str) -> set[str]:
-    """The nights whose extraction into an output folder has been completed."""
-    return {unquote(name) for name in child_names(spark, _marker_folder(output_folder))}
+def unfinished_nights(files: DataFrame, output: RunOutput) -> list[str]:
+    """The nights with a file that the output doesn't record, whatever else has written to it."""
+    missing = files.join(output.outcomes(), "path", "left_anti").select("night").distinct()
+    return sorted(row["night"] for row in missing.collect())
 
 
+@scratch_scope()
 def run_nights(
     root: str, nights: Sequence[str], reduction: Reduction, output_folder: str, at_once: int = 8
 ) -> RunOutput:
@@ -41,13 +37,12 @@ def run_nights(
         return output
     run = output.next_run()
     planned = reduction.plan(list_nights(spark, root, nights))
-    by_night = planned.hint("rebalance", "night").sortWithinPartitions("night")
-    work = save_table(by_night, new_folder(spark, "nights"), "work")
+    work = pin_columnar(planned.hint("rebalance", "night").sortWithinPartitions("night"))
 
     @inheritable_thread_target(spark)
+    @scratch_scope()
     def run_night(night: str) -> None:
         output.table.replace_partitions(reduction.extract(work.where(F.col("night") == night), run))
-        write_bytes(spark, f"{_marker_folder(output_folder)}/{quote(night, safe='')}", b"")
 
     with ThreadPoolExecutor(at_once) as pool:
         list(pool.map(run_night, dict.fromkeys(nights)))
@@ -59,10 +54,12 @@ def run_night_by_night(
 ) -> RunOutput:
     """Extract every night folder under the root that isn't finished yet."""
     spark = reduction.entries.sparkSession
-    pending = sorted(set(find_nights(spark, root)) - finished_nights(spark, output_folder))
+    files = list_nights(spark, root, find_nights(spark, root))
+    pending = unfinished_nights(files, RunOutput(spark, output_folder))
     return run_nights(root, pending, reduction, output_folder, at_once)
 
 
 def report_nights(output: RunOutput) -> DataFrame:
-    """Each night's counts of files and saved samples, and their total."""
-    return nightly_report(output.exposures(), n_samples="n_samples")
+    """Save each night's counts of files and samples, and their total, as `night_counts`."""
+    report = nightly_report(output.exposures(), n_samples="n_samples")
+    return save_table(report, output.folder, "night_counts")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from starstreak.operators.catalogue import alias_names, resolve_targets
 from starstreak.operators.logbook import apply_corrections, revisable, with_change
-from starstreak.operators.lookup import as_lookup
 from starstreak.plans.reduction import Reduction
-from starstreak.scratch import pin, pin_columnar
+from starstreak.scratch import pin, pin_columnar, pins_result, scratch_scope
 from starstreak.sinks.run_output import RunOutput
 from starstreak.sources.corrections import correction_lines
+from starstreak.sources.packed import join_to_files
 
 
 def _instalments(files: DataFrame, max_files: int) -> list[list[str]]:
@@ -26,6 +26,7 @@ def _instalments(files: DataFrame, max_files: int) -> list[list[str]]:
     return instalments
 
 
+@scratch_scope()
 def resume_run(
     files: DataFrame, reduction: Reduction, output: RunOutput, files_per_commit: int = 500_000
 ) -> None:
@@ -35,31 +36,33 @@ def resume_run(
     and resumed again. Skipped and failed files count as finished. Whatever a stopped run computed
     without committing it is in no table, and is simply done again.
     """
-    if output.table.exists():
-        finished = pin_columnar(output.table.read().select("path"))
-        files = files.join(as_lookup(finished), "path", "left_anti")
+    finished = pin_columnar(output.outcomes().select("path"))
+    files = join_to_files(files, finished, "path", "left_anti")
     run, work = output.next_run(), reduction.plan(files)
     for nights in _instalments(files, files_per_commit):
         output.table.upsert(reduction.extract(work.where(F.col("night").isin(nights)), run))
 
 
+@pins_result
 def reprocess_corrected(
     files: DataFrame, reduction: Reduction, sheets: DataFrame, output: RunOutput
 ) -> DataFrame:
     """Merge correction sheets into the logbook and extract the affected nights again.
 
-    A night is affected if a correction adds or alters the entry of one of its files. Its output
-    is replaced whole, so a file that is no longer good loses its spectrum. Returns these nights.
+    A night is affected if a correction adds or alters the entry of one of its files. The rows
+    of all its given files are replaced, so a file that is no longer good loses its spectrum.
+    Returns these nights.
     """
     corrected = pin(apply_corrections(revisable(reduction.entries), correction_lines(sheets)))
     altered = with_change(corrected).where("change IN ('inserted', 'updated')")
     nights = pin(files.join(altered, "tag", "left_semi").select("night").distinct())
-    affected = files.join(as_lookup(nights), "night", "left_semi")
+    affected = join_to_files(files, nights, "night", "left_semi")
     work = replace(reduction, entries=corrected).plan(affected)
-    output.table.replace_partitions(reduction.extract(work, output.next_run()))
+    output.table.upsert(reduction.extract(work, output.next_run()))
     return nights
 
 
+@scratch_scope()
 def retry_with_aliases(files: DataFrame, reduction: Reduction, output: RunOutput) -> DataFrame:
     """Extract the files whose target wasn't found again, now looking it up among the aliases.
 
@@ -71,6 +74,7 @@ def retry_with_aliases(files: DataFrame, reduction: Reduction, output: RunOutput
     pointings = unresolved.selectExpr(
         "path", "'attempted' AS status", "logged_target AS target", "xpos", "ypos"
     )
-    work = resolve_targets(files.join(as_lookup(pointings), "path"), alias_names(reduction.targets))
+    pointed = join_to_files(files, pointings, "path", "inner")
+    work = resolve_targets(pointed, alias_names(reduction.targets))
     output.table.upsert(reduction.extract(work, run))
     return output.exposures().where(f"run = {run}")

@@ -22,6 +22,7 @@ class Reduction:
     dispersers: DataFrame
     settings: ExtractionSettings = DEFAULT_SETTINGS
     reject: RejectRule = "skip"
+    diagnostics: bool = False
 
     @classmethod
     def from_tables(cls, tables: Tables, **options) -> "Reduction":
@@ -42,5 +43,5 @@ class Reduction:
 
     def extract(self, work: DataFrame, run: int = 1) -> DataFrame:
         """The outcome and spectrum of every file of a work list, as rows of a `RunOutput`."""
-        exposures = extract_exposures(work, self.dispersers, self.settings)
+        exposures = extract_exposures(work, self.dispersers, self.settings, self.diagnostics)
         return exposures.selectExpr("*", f"{run} AS run")

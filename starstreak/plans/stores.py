@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starstreak.operators.calibration import newest_curves, reference_curves
 from starstreak.operators.history import EXPOSURE_KEY, current_outcomes, exposure_reports
 from starstreak.operators.logbook import REVISION_TYPE, apply_corrections, revisable, with_change
-from starstreak.scratch import pin
+from starstreak.scratch import pin, scratch_scope
 from starstreak.sinks.parquet import PartitionedTable
 from starstreak.sources.corrections import correction_lines
 from starstreak.sources.logbook import DECISIVE_CELLS
@@ -22,9 +22,11 @@ class LogbookStore:
         self._table = PartitionedTable(spark, f"{folder}/logbook", schema, ["tag"], buckets)
 
     def install(self, entries: DataFrame) -> None:
-        """Start afresh from the observers' own entries."""
-        self._table.replace_all(revisable(entries))
+        """Start from the observers' own entries, unless the store is there already."""
+        if self._table.read().isEmpty():
+            self._table.replace_all(revisable(entries))
 
+    @scratch_scope()
     def correct(self, sheets: DataFrame) -> None:
         """Upsert the accepted lines of correction sheets. An older line never beats a newer one."""
         lines = pin(correction_lines(sheets).where("verdict = 'accepted'").drop("raw_text"))
@@ -45,8 +47,10 @@ class CalibrationStore:
         self._table = PartitionedTable(spark, f"{folder}/calibration", schema, ["target"], buckets)
 
     def install(self, points: DataFrame) -> None:
-        """Start afresh from a table of points."""
-        self._table.replace_all(reference_curves(points).selectExpr("*", "string(NULL) AS source"))
+        """Start from a table of points, unless the store is there already."""
+        if self._table.read().isEmpty():
+            curves = reference_curves(points)
+            self._table.replace_all(curves.selectExpr("*", "string(NULL) AS source"))
 
     def refresh(self, delivered_points: DataFrame) -> None:
         """Put each delivered star's newest file in place of its whole curve."""
@@ -75,6 +79,7 @@ class OutcomeStore:
             spark, f"{folder}/outcomes", f"{report}, {digest}", EXPOSURE_KEY
         )
 
+    @scratch_scope()
     def merge(self, labels: DataFrame) -> None:
         """Upsert the labels of further runs by night and tag, rewriting only their nights."""
         reports = pin(exposure_reports(labels))

@@ -58,6 +58,15 @@ def extract_packed_archive(
     return run.spectra()
 
 
+def extraction_diagnostics(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """What a run measured on each good image, to explain a poor spectrum without the image."""
+    tables = Tables(spark, folder)
+    reduction = Reduction.from_tables(tables, diagnostics=True)
+    return extract_files(tables.files, reduction, output or new_folder(spark, "run")).diagnostics()
+
+
 def reprocess_corrected_nights(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:

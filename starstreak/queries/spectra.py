@@ -30,9 +30,8 @@ def spectrum_sink(spark: SparkSession, folder: str, output: str | None = None) -
 def spectrum_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the spectra as one FITS table per exposure, and read that folder back as samples."""
     output = output or new_folder(spark, "fits")
-    export_spectra(
-        spectra.gather_spectra(Tables(spark, folder).saved_spectra, ["flux", "flux_err"]), output
-    )
+    gathered = spectra.gather_spectra(Tables(spark, folder).saved_spectra, ["flux", "flux_err"])
+    export_spectra(gathered, output, allow_stale=True)
     return read_spectrum_samples(spark, output)
 
 

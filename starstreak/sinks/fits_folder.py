@@ -7,17 +7,25 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starstreak.filesystem import arrow_path, qualify
+from starstreak.filesystem import arrow_path, exists, qualify
 from starstreak.operators.batches import map_batches, numbers
-from starstreak.scratch import pin, staging_folder
+from starstreak.operators.records import map_records
+from starstreak.scratch import pin, scratch_scope, staging_folder
 from starstreak.sinks.fits_encoding import SAMPLE_TYPE, encode_spectrum
+from starstreak.sinks.parquet import save_table
 from starstreak.sources.archive import list_folder
-from starstreak.sources.fits_tables import SPECTRUM_KEYWORDS
+from starstreak.sources.fits_tables import MANIFEST, NUMBER_KEYWORDS, TEXT_KEYWORDS
 
 _VISIBLE_FOLDER = re.compile(r"[^/._\x00][^/\x00]{0,59}")
 _PLAIN_IMAGE_NAME = re.compile(r"([A-Za-z0-9][A-Za-z0-9 ._+-]{0,199})\.fits")
+_SUFFIX = "_spectrum.fits"
+
+
+class StaleSpectraError(FileExistsError):
+    """An export would leave spectra of an earlier one beside its own."""
 
 
 def _digest_name(text: str) -> str:
@@ -32,7 +40,7 @@ def spectrum_file_name(night: str | None, path: str) -> str:
     folder = night if night and _VISIBLE_FOLDER.fullmatch(night) else _digest_name(night or "")
     parent, _, name = path.rpartition("/")
     plain = _PLAIN_IMAGE_NAME.fullmatch(name) if parent == folder else None
-    return f"{folder}/{plain[1] if plain else _digest_name(path)}_spectrum.fits"
+    return f"{folder}/{plain[1] if plain else _digest_name(path)}{_SUFFIX}"
 
 
 def _sample_tables(samples: pa.ListArray) -> list[np.ndarray]:
@@ -53,16 +61,56 @@ def _publish(content: bytes, staging: str, location: str) -> None:
     filesystem.move(staged, final)
 
 
-def export_spectra(exposures: DataFrame, folder: str, keep: Sequence[str] = ("path",)) -> DataFrame:
+def _spectrum_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files in a folder that are named as exported spectra are."""
+    files = list_folder(spark, folder).where(F.col("tag").endswith(_SUFFIX))
+    return files.selectExpr("path AS output_file")
+
+
+def _refuse_stale_files(exposures: DataFrame, folder: str) -> None:
+    names = map_records(
+        exposures.where("samples IS NOT NULL"),
+        lambda night, path: {"output_file": spectrum_file_name(night, path)},
+        "output_file string",
+        inputs=["night", "path"],
+        keep=[],
+    )
+    stale = _spectrum_files(exposures.sparkSession, folder).join(names, "output_file", "left_anti")
+    n_stale, example = stale.selectExpr("count(*)", "min(output_file)").first()
+    if n_stale:
+        raise StaleSpectraError(
+            f"{folder} holds {n_stale} spectra, such as {example}, that this export wouldn't"
+            " replace; choose another folder, remove them, or allow stale files"
+        )
+
+
+@scratch_scope()
+def export_spectra(
+    exposures: DataFrame, folder: str, keep: Sequence[str] = ("path",), allow_stale: bool = False
+) -> DataFrame:
     """Write each exposure's `samples`, unless they are null, in place of its earlier file.
 
-    A row needs path, night, target, disperser and airmass. Names and contents follow from the
-    rows alone, so retried tasks and repeated runs give the same files. The result has the `keep`
-    columns and each row's `output_file` below the folder.
+    Names and contents follow from the rows alone, so retried tasks and repeated runs give the same
+    files. The export ends by saving a manifest, and only the files that it lists are read back.
+
+    Args:
+        exposures: Rows with path, night, target, disperser, airmass, samples and optionally cx.
+        folder: Receives a folder per night, and the manifest.
+        keep: The columns to record in the manifest.
+        allow_stale: An earlier export's file may have no successor in this one, and the library
+            never deletes it. By default that raises `StaleSpectraError` before anything is
+            written. If allowed, the file stays where it is, but leaves the manifest.
+
+    Returns:
+        The manifest: the `keep` columns and each row's `output_file` below the folder, if any.
     """
     spark = exposures.sparkSession
     folder = qualify(spark, folder)
-    keywords = {**SPECTRUM_KEYWORDS, "airmass": "AIRMASS"}
+    if exists(spark, folder) and not allow_stale:
+        exposures = pin(exposures)
+        _refuse_stale_files(exposures, folder)
+    all_keywords = TEXT_KEYWORDS | NUMBER_KEYWORDS
+    keywords = {name: all_keywords[name] for name in all_keywords if name in exposures.columns}
 
     with staging_folder(spark, folder) as staging:
 
@@ -75,7 +123,7 @@ def export_spectra(exposures: DataFrame, folder: str, keep: Sequence[str] = ("pa
 
         def export_batch(batch: pa.RecordBatch) -> dict:
             rows = zip(
-                batch.select(["night", *keywords]).to_pylist(),
+                batch.select(list(keywords)).to_pylist(),
                 _sample_tables(batch["samples"]),
                 batch["samples"].is_valid().to_pylist(),
                 strict=True,
@@ -83,11 +131,11 @@ def export_spectra(exposures: DataFrame, folder: str, keep: Sequence[str] = ("pa
             names = [export(facts, samples) if wanted else None for facts, samples, wanted in rows]
             return {"output_file": names}
 
-        inputs = ["night", *keywords, "samples"]
-        return pin(map_batches(exposures, export_batch, "output_file string", inputs, keep))
+        inputs = [*keywords, "samples"]
+        exported = pin(map_batches(exposures, export_batch, "output_file string", inputs, keep))
+    return save_table(exported, folder, MANIFEST)
 
 
-def leftover_files(exported: DataFrame, folder: str) -> DataFrame:
-    """The files in an export folder that aren't among `exported`. Nothing removes them."""
-    present = list_folder(exported.sparkSession, folder).selectExpr("path AS output_file")
-    return present.join(exported, "output_file", "left_anti")
+def leftover_files(manifest: DataFrame, folder: str) -> DataFrame:
+    """The spectrum files in an export folder that a manifest doesn't list."""
+    return _spectrum_files(manifest.sparkSession, folder).join(manifest, "output_file", "left_anti")

@@ -1,6 +1,6 @@
 """Parquet output that a job can safely write again."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starstreak.filesystem import exists
-from starstreak.scratch import pin
+from starstreak.scratch import pin, scratch_scope
 from starstreak.sources.parquet import no_rows, read_parquet
 
 _WRITERS_PER_FOLDER = 4
+_PARTITION_NAMING = "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils"
 
 
 def save_table(
@@ -71,6 +72,16 @@ class PartitionedTable:
         """Make these rows the whole content of the folders they belong in; leave the others."""
         self._write(rows, "dynamic")
 
+    def empty_nights(self, nights: Iterable[str | None]) -> None:
+        """Leave these nights without rows, which `replace_partitions` has no way to say."""
+        naming = getattr(self.spark._jvm, _PARTITION_NAMING)
+        nothing = no_rows(self.spark, self.schema).drop("night")
+        for night in nights:
+            folder = f"{self.location}/{naming.getPartitionPathString('night', night)}"
+            if exists(self.spark, folder):
+                nothing.write.parquet(folder, "overwrite")
+
+    @scratch_scope()
     def upsert(self, changes: DataFrame) -> None:
         """Add rows in place of all stored rows with the same keys. Repeating it changes nothing."""
         if self.exists():

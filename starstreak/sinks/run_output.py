@@ -1,45 +1,75 @@
 """The saved result of extracting an archive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starstreak.operators.extraction import spectrum_rows
+from starstreak.operators.extraction import DIAGNOSTICS_TYPE, spectrum_rows
 from starstreak.operators.reports import run_report, with_sample_totals
 from starstreak.sinks.parquet import PartitionedTable
 
-_SCHEMA = """
+_SCHEMA = f"""
     path string, night string, status string, label string, message string, run int,
     logged_target string, xpos int, ypos int,
     target string, disperser string, observed_at timestamp_ntz, airmass double, cx double,
-    samples array<struct<d: int, lambda_nm: double, flux: double, flux_err: double>>"""
+    samples array<struct<d: int, lambda_nm: double, flux: double, flux_err: double>>,
+    diagnostics {DIAGNOSTICS_TYPE}"""
 
 
 class RunOutput:
     """The table `exposures` in an output folder: one row per listed file, in a folder per night.
 
-    A row holds both the file's outcome and its spectrum, so the two are saved and replaced as
-    one: no spectrum exists without its outcome, and none outlives it. A file is finished exactly
-    when its row is there, and `run` numbers the run that put it there.
+    A row holds the file's outcome, its spectrum and any diagnostics, so these are saved and
+    replaced as one: no spectrum exists without its outcome, and none outlives it. A file is
+    finished exactly when its row is there, and `run` numbers the run that put it there.
+
+    A stream adds its rows to `deliveries` instead, each batch in a folder of its own, so that it
+    never reads or rewrites earlier ones. Where both hold a file, as after a retry, the row in
+    `exposures` counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self.table = PartitionedTable(spark, f"{folder}/exposures", _SCHEMA, ["path"])
+        self._deliveries = replace(self.table, location=f"{folder}/deliveries")
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make these rows the whole output."""
+        self.table.replace_all(rows)
+        if self._deliveries.exists():
+            self._deliveries.replace_all(rows.limit(0))
+
+    def add_delivery(self, number: int, rows: DataFrame) -> None:
+        """Save the rows of one batch of a stream. Saving the same batch again changes nothing."""
+        location = f"{self._deliveries.location}/delivery={number}"
+        replace(self.table, location=location).replace_partitions(rows)
+
+    def _rows(self) -> DataFrame:
+        stored = self.table.read()
+        if not self._deliveries.exists():
+            return stored
+        return stored.unionByName(self._deliveries.read().join(stored, "path", "left_anti"))
 
     def exposures(self) -> DataFrame:
         """Every file's row, with the totals of its samples."""
-        return with_sample_totals(self.table.read())
+        return with_sample_totals(self._rows())
 
     def outcomes(self) -> DataFrame:
         """Every file's status, label and error message."""
-        return self.table.read().select("path", "night", "status", "label", "message")
+        return self._rows().select("path", "night", "status", "label", "message")
 
     def spectra(self) -> DataFrame:
         """All spectra, one row per sample."""
-        return spectrum_rows(self.table.read())
+        return spectrum_rows(self._rows())
 
     def as_saved_spectra(self) -> DataFrame:
         """The spectra with their time of observation, as the analyses of saved spectra need."""
-        return spectrum_rows(self.table.read(), "observed_at")
+        return spectrum_rows(self._rows(), "observed_at")
+
+    def diagnostics(self) -> DataFrame:
+        """What was measured on each good image, as far as its run was asked to keep that."""
+        kept = self._rows().where("diagnostics IS NOT NULL")
+        return kept.select("path", "night", "cx", "diagnostics.*")
 
     def report(self) -> DataFrame:
         """The counts of files found, attempted, good and failed, in one row."""
@@ -47,6 +77,6 @@ class RunOutput:
 
     def next_run(self) -> int:
         """A run number that no saved row has."""
-        if not self.table.exists():
+        if not (self.table.exists() or self._deliveries.exists()):
             return 1
-        return self.table.read().selectExpr("coalesce(max(run), 1) + 1").first()[0]
+        return self._rows().selectExpr("coalesce(max(run), 1) + 1").first()[0]

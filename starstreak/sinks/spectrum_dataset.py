@@ -6,6 +6,7 @@ from starstreak import schemas
 from starstreak.functions.numbers import finite
 from starstreak.functions.sql import named
 from starstreak.sinks.parquet import PartitionedTable
+from starstreak.sinks.run_output import RunOutput
 
 
 class SpectrumDataset:
@@ -20,6 +21,12 @@ class SpectrumDataset:
         """Save samples, repeated rows once, as all there is of their nights."""
         self._table.replace_partitions(samples.distinct())
 
+    def publish(self, run: RunOutput) -> None:
+        """Give every night of a run just that run's spectra, even if it has none."""
+        self.replace_nights(run.as_saved_spectra())
+        nights = run.exposures().groupBy("night").agg(*named(n_samples="sum(n_samples)"))
+        self._table.empty_nights(row["night"] for row in nights.where("n_samples = 0").collect())
+
     def read(self) -> DataFrame:
         """All samples. Spark files an empty night name as null, which is undone here."""
         return self._table.read().fillna({"night": ""})

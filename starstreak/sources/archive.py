@@ -2,9 +2,9 @@
 
 An archive is a folder of FITS files, or a table that packs them as (path, length, content). Both
 give a *files* DataFrame with `path` (relative to the root), `night`, `tag` and `length`. Packed
-files carry their `content`. Files in a folder carry only their `location`, and are opened by the
-task that needs them, after all joins and filters: a rejected file is never read, and of the
-others only the byte ranges that are used.
+files carry their `content`, or the address that it is `stored_at`. Files in a folder carry only
+their `location`, and are opened by the task that needs them, after all joins and filters: a
+rejected file is never read, and of the others only the byte ranges that are used.
 """
 
 import math
@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from starstreak.filesystem import FileBytes, arrow_path, child_names, escape_glob, exists, qualify
 from starstreak.functions.paths import is_hidden, night_of, tag_of
 from starstreak.operators.records import EXPECTED_ERRORS, Routine, guard, map_records
+from starstreak.scratch import pin
+from starstreak.sources.packed import SPLIT, fetch_content
 from starstreak.sources.parquet import no_rows
 
 LAYOUTS = ("nightly", "glob")
@@ -171,14 +173,18 @@ def watch_archive(spark: SparkSession, root: str, files_per_batch: int = 100_000
     return nightly_files(_load_listing(reader, root, escape_glob(root)))
 
 
-def _spread_by_size(files: DataFrame) -> DataFrame:
-    """Deal unopened files out to tasks by their size on disk, which their rows don't show Spark."""
+def _spread_by_size(files: DataFrame, opened: str, keys: Sequence[str]) -> DataFrame:
+    """Deal unread files out to tasks by the size of those to be `opened`, which Spark can't see.
+
+    The list is pinned first, so that the joins behind it aren't run a second time.
+    """
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.isStreaming:
-        return files.repartition(cores, "path")
-    total_bytes = files.selectExpr("coalesce(sum(length), 0)").first()[0]
+        return files.repartition(cores, *keys)
+    files = pin(files)
+    total_bytes = files.where(opened).selectExpr("coalesce(sum(length), 0)").first()[0]
     task_bytes = min(max(total_bytes / cores, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
-    return files.repartition(max(math.ceil(total_bytes / task_bytes), 1), "path")
+    return files.repartition(max(math.ceil(total_bytes / task_bytes), 1), *keys)
 
 
 def map_files(
@@ -194,6 +200,10 @@ def map_files(
     The content is `bytes` or a `FileBytes`. Files for which the SQL condition `only` doesn't hold
     aren't opened, and get nulls.
     """
+    if "stored_at" in files.columns and "content" not in files.columns:
+        addresses = _spread_by_size(files, only, SPLIT)
+        if_wanted = F.when(F.expr(only), F.col("stored_at"))
+        files = fetch_content(addresses.withColumn("stored_at", if_wanted))
     source = "content" if "content" in files.columns else "location"
 
     def on_file(file, *values):
@@ -207,7 +217,7 @@ def map_files(
             return routine(opened.read() if small else FileBytes(opened), *values)
 
     if source == "location":
-        files = _spread_by_size(files)
+        files = _spread_by_size(files, only, ["location"])
     wanted = files.selectExpr("*", f"IF({only}, {source}, NULL) AS _file")
     size = "octet_length(_file)" if source == "content" else "length"
     return map_records(wanted, on_file, schema, ["_file", *inputs], keep, row_bytes=size)
@@ -229,11 +239,11 @@ def with_content(files: DataFrame) -> DataFrame:
     """The files with all their bytes in a `content` column."""
     if "content" in files.columns:
         return files
-    keep = [name for name in files.columns if name != "location"]
+    keep = [name for name in files.columns if name not in ("location", "stored_at")]
     return map_files(files, lambda content: {"content": content[:]}, "content binary", keep=keep)
 
 
 def with_digest(files: DataFrame) -> DataFrame:
     """The files with `n_bytes` and a hexadecimal `sha256` standing in for all their bytes."""
     digests = ["bigint(octet_length(content)) AS n_bytes", "sha2(content, 256) AS sha256"]
-    return with_content(files).selectExpr("*", *digests).drop("content")
+    return with_content(files).selectExpr("*", *digests).drop("content", "stored_at")

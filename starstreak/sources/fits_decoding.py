@@ -21,7 +21,7 @@ _FIELD_BITS = dict(L=8, X=1, B=8, I=16, J=32, K=64, A=8, E=32, D=64, C=64, M=128
 
 _COMMENTARY = ("COMMENT", "HISTORY", "")
 _CARD = re.compile("(.{8})= (.{70})|.{80}", re.DOTALL)
-_UP_TO_END = re.compile(b"((?:.{80})*?)END {5}.{72}", re.DOTALL)
+_UP_TO_END = re.compile(b"((?:(?!END {5}).{80})*+)END {5}.{72}", re.DOTALL)
 _STRING = re.compile(r" *'((?:[^']|'')*+)'")
 _NUMBER = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[DEde][+-]?[0-9]+)?")
 _FIELD_FORMAT = re.compile(r" *([0-9]*)([LXBIJKAEDCMPQ])")
@@ -160,13 +160,18 @@ class Unit:
 
 
 def _read_cards(content: bytes, start: int) -> tuple[str, int]:
-    """The cards before END of the header at `start`, and the offset at which its data begin."""
-    blocks = []
-    for block_start in range(start, len(content), BLOCK_BYTES):
-        block = content[block_start : block_start + BLOCK_BYTES]
-        if last := _UP_TO_END.match(block):
-            return b"".join([*blocks, last[1]]).decode("latin-1"), block_start + BLOCK_BYTES
-        blocks.append(block)
+    """The cards before END of the header at `start`, and the offset at which its data begin.
+
+    Each read is four times as long as the last, so a file without END costs only a few requests.
+    """
+    chunks, position, size = [], start, BLOCK_BYTES
+    while position < len(content):
+        chunk = content[position : position + size]
+        if last := _UP_TO_END.match(chunk):
+            cards = b"".join([*chunks, last[1]])
+            return cards.decode("latin-1"), start + (len(cards) // BLOCK_BYTES + 1) * BLOCK_BYTES
+        chunks.append(chunk)
+        position, size = position + size, 4 * size
     raise FitsError("bad_header", f"the header at byte {start} has no END card")
 
 

@@ -5,11 +5,17 @@ from urllib.parse import unquote
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from starstreak.filesystem import exists
 from starstreak.sources.archive import list_folder, map_files
 from starstreak.sources.fits_decoding import FitsError, first_table, read_units
+from starstreak.sources.parquet import read_parquet
 
-# Header keywords of an exported spectrum's text facts, by column. Values are percent-encoded.
-SPECTRUM_KEYWORDS = {"path": "IMAGE", "target": "TARGET", "disperser": "DISPERSR"}
+# Header keywords of an exported spectrum's facts, by column. Texts are percent-encoded.
+TEXT_KEYWORDS = {"path": "IMAGE", "night": "NIGHT", "target": "TARGET", "disperser": "DISPERSR"}
+NUMBER_KEYWORDS = {"airmass": "AIRMASS", "cx": "STARX"}
+
+# The table, below an export's folder, that lists its files.
+MANIFEST = "_export/manifest"
 
 
 def _decode_reference(content: bytes) -> dict:
@@ -53,10 +59,10 @@ def unsound_files(decoded: DataFrame) -> DataFrame:
 
 def _decode_spectrum(content: bytes) -> dict:
     table = first_table(read_units(content))
-    texts = {name: table.long_text(keyword) for name, keyword in SPECTRUM_KEYWORDS.items()}
+    texts = {name: table.long_text(keyword) for name, keyword in TEXT_KEYWORDS.items()}
     return {
         **{name: unquote(text) for name, text in texts.items() if text is not None},
-        "airmass": table.header.number("AIRMASS"),
+        **{name: table.header.number(keyword) for name, keyword in NUMBER_KEYWORDS.items()},
         "d": table.table_column("d")[0].astype(np.int32),
         **{name: table.table_column(name)[0] for name in ("lambda_nm", "flux", "flux_err")},
     }
@@ -65,17 +71,21 @@ def _decode_spectrum(content: bytes) -> dict:
 def read_spectrum_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per exported spectrum file: its `output_file`, exposure facts and `samples`.
 
-    `path` names the source image. Exports are written atomically, so a damaged file is not
-    expected and fails the job.
+    `path` names the source image. If the folder has a manifest, only the files in it are read.
+    Exports are written atomically, so a damaged file is not expected and fails the job.
     """
-    schema = """path string, target string, disperser string, airmass double, d array<int>,
-                lambda_nm array<double>, flux array<double>, flux_err array<double>"""
+    schema = """
+        path string, night string, target string, disperser string, airmass double, cx double,
+        d array<int>, lambda_nm array<double>, flux array<double>, flux_err array<double>"""
     files = list_folder(spark, folder).withColumnRenamed("path", "output_file")
     files = files.where("endswith(tag, '.fits')")
+    if exists(spark, f"{folder}/{MANIFEST}"):
+        manifest = read_parquet(spark, f"{folder}/{MANIFEST}", "output_file string")
+        files = files.join(manifest, "output_file", "left_semi")
     return map_files(files, _decode_spectrum, schema, keep=["output_file"]).selectExpr(
         "output_file",
-        *SPECTRUM_KEYWORDS,
-        "airmass",
+        *TEXT_KEYWORDS,
+        *NUMBER_KEYWORDS,
         "arrays_zip(d, lambda_nm, flux, flux_err) AS samples",
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starstreak import schemas
 from starstreak.sources.archive import nightly_files
 from starstreak.sources.logbook import logbook_entries
+from starstreak.sources.packed import with_addresses
 from starstreak.sources.parquet import read_parquet
 
 
@@ -30,6 +31,8 @@ class Tables:
     calibration_files = _table("calibration_files", schemas.CALIBRATION_FILES)
     dispersers = _table("dispersers", schemas.DISPERSERS)
     spectral_lines = _table("spectral_lines", schemas.SPECTRAL_LINES)
+    wide_images = _table("wide_images", schemas.IMAGES)
+    wide_logbook = _table("wide_logbook", schemas.LOGBOOK_LINES)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -38,12 +41,12 @@ class Tables:
     @cached_property
     def files(self) -> DataFrame:
         """The packed images that follow the nightly layout."""
-        return nightly_files(self.images)
+        return nightly_files(with_addresses(self.images))
 
     @cached_property
     def manifest(self) -> DataFrame:
         """The same files without their bytes."""
-        return self.files.drop("content")
+        return self.files.drop("content", "stored_at")
 
     @cached_property
     def entries(self) -> DataFrame:

@@ -14,11 +14,12 @@ def start_ingest(
     """Add the spectra and outcomes of arriving files, such as `watch_archive`'s, to an output.
 
     The checkpoint remembers which files were taken, so a late file of an old night is simply a
-    new file. Rows are upserted by path: earlier deliveries stay, and a replayed one adds nothing.
+    new file. Each batch is a run of its own, saved under its number: earlier deliveries are neither
+    read nor rewritten, and a replayed one adds nothing.
     """
 
-    def extract_delivery(files: DataFrame) -> None:
-        output.table.upsert(reduction.extract(reduction.plan(files), output.next_run()))
+    def extract_delivery(files: DataFrame, batch_id: int) -> None:
+        output.add_delivery(batch_id, reduction.extract(reduction.plan(files), run=batch_id + 1))
 
     return for_each_batch(
         arrivals, extract_delivery, f"{output.folder}/checkpoints/ingest", interval

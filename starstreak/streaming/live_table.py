@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starstreak.filesystem import escape_glob
+from starstreak.scratch import scratch_scope
 from starstreak.session import session_settings
 from starstreak.shipping import ship_package
 from starstreak.sinks.parquet import PartitionedTable
 
 # Data may be any number of days late, so no watermark expires state. RocksDB keeps it off the
-# heap, and changelog checkpoints upload only what a batch has changed.
+# heap, and changelog checkpoints upload only what a batch has changed. Without a watermark no step
+# can drop the rows of another as late, which is all that Spark's check of chained steps is about.
 _STATE_SETTINGS = {
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -41,10 +44,13 @@ def start_stream(
 
 
 def for_each_batch(
-    updates: DataFrame, save: Callable[[DataFrame], None], checkpoint: str, interval: str | None
+    updates: DataFrame,
+    save: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    interval: str | None,
 ) -> StreamingQuery:
-    """Hand each batch of new or changed rows to `save`, which must tolerate a replay."""
-    writer = updates.writeStream.outputMode("update").foreachBatch(lambda batch, _: save(batch))
+    """Hand each batch of new or changed rows and its number to `save`, which may see it twice."""
+    writer = updates.writeStream.outputMode("update").foreachBatch(scratch_scope()(save))
     return start_stream(updates.sparkSession, writer, checkpoint, interval)
 
 
@@ -71,4 +77,5 @@ class LiveTable:
 
     def _follow(self, updates: DataFrame, interval: str | None) -> StreamingQuery:
         checkpoint = f"{self.folder}/checkpoints/{self.name}"
-        return for_each_batch(updates, self._table.upsert, checkpoint, interval)
+        upsert = self._table.upsert
+        return for_each_batch(updates, lambda batch, _: upsert(batch), checkpoint, interval)

@@ -1,13 +1,29 @@
 """Each night's transmission curve, kept current while spectrum samples arrive."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starstreak.operators.calibration import calibrated_samples
 from starstreak.operators.extinction import NIGHT_AND_BIN, fit_extinction, transmission_samples
 from starstreak.streaming.live_table import LiveTable
 
 
+def _unseen_samples(
+    _path: tuple, parts: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Pass on those samples of one spectrum whose `d` isn't in its state yet."""
+    seen = set(state.get[0]) if state.exists else set()
+    for part in parts:
+        unseen = {d: row for row, d in enumerate(part["d"].tolist()) if d not in seen}
+        seen.update(unseen)
+        yield part.take(list(unseen.values()))
+    state.update((sorted(seen),))
+
+
 class LiveTransmission(LiveTable):
     """One row per night and wavelength bin, equal to the batch fit of all samples so far."""
 
@@ -23,11 +39,10 @@ class LiveTransmission(LiveTable):
         dispersers: DataFrame,
         interval: str | None = None,
     ) -> StreamingQuery:
-        """Follow a stream of samples. Only usable ones are remembered, so as to count them once."""
+        """Follow a stream of samples. To count each once, the state has a row per spectrum."""
         usable = transmission_samples(calibrated_samples(samples, calibration), dispersers)
-        curves = fit_extinction(
-            usable.dropDuplicates(["path", "d"]),
-            min_airmass="min(airmass)",
-            max_airmass="max(airmass)",
+        unseen = usable.groupBy("path").applyInPandasWithState(
+            _unseen_samples, usable.schema, "seen array<int>", "append", GroupStateTimeout.NoTimeout
         )
+        curves = fit_extinction(unseen, min_airmass="min(airmass)", max_airmass="max(airmass)")
         return self._follow(curves, interval)

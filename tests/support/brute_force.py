@@ -121,6 +121,36 @@ def parse_file(content: bytes) -> tuple[str, list[Hdu]]:
     return ("valid" if any(hdu.is_image for hdu in hdus) else "no_image"), hdus
 
 
+@dataclass(frozen=True)
+class Camera:
+    """A camera's table of images, the sizes of its extraction and its header keywords."""
+
+    images: str = "images"
+    box: int = 4
+    sky: tuple[int, int] = (4, 7)
+    trace: int = 3
+    aperture: int = 2
+    distances: range = range(24, 80)
+    pixel_mm: float | None = None
+    keywords: tuple[str, ...] = ("EXPTIME", "GAIN", "AIRMASS", "DISPERSR")
+
+
+WIDE = Camera(
+    images="wide_images",
+    box=12,
+    sky=(14, 22),
+    trace=10,
+    aperture=7,
+    distances=range(200, 800),
+    pixel_mm=0.024,
+    keywords=("EXPOSURE", "EGAIN", "SECZ", "GRATING"),
+)
+
+
+def around(middle: int, reach: int) -> range:
+    return range(middle - reach, middle + reach + 1)
+
+
 @dataclass
 class Exposure:
     """One file with its triage decision, and everything that follows from its pixels."""
@@ -133,6 +163,7 @@ class Exposure:
     target: str | None
     xpos: int | None
     ypos: int | None
+    camera: Camera = Camera()
 
     def __post_init__(self):
         self.verdict, self.hdus = parse_file(self.content)
@@ -144,8 +175,8 @@ class Exposure:
     def centroid_at(self, x0: int, y0: int) -> dict | None:
         box = [
             (x, y, adu)
-            for x in range(x0 - 4, x0 + 5)
-            for y, adu in self.column(x, range(y0 - 4, y0 + 5)).items()
+            for x in around(x0, self.camera.box)
+            for y, adu in self.column(x, around(y0, self.camera.box)).items()
         ]
         background = statistics.median(adu for _, _, adu in box) if box else 0
         lit = [(x, y, adu - background) for x, y, adu in box if adu > background]
@@ -183,10 +214,9 @@ class Exposure:
         return "ok" if self.centroid else "value_error"
 
     def sky_pixels(self, x: int) -> list[float]:
-        row = nearest(self.centroid["cy"])
-        return list(
-            self.column(x, [y for y in range(row - 7, row + 8) if abs(y - row) >= 4]).values()
-        )
+        row, (inner, outer) = nearest(self.centroid["cy"]), self.camera.sky
+        bands = [y for y in around(row, outer) if abs(y - row) >= inner]
+        return list(self.column(x, bands).values())
 
     def sky(self, x: int) -> float | None:
         return statistics.median(self.sky_pixels(x)) if self.sky_pixels(x) else None
@@ -194,14 +224,14 @@ class Exposure:
     @cached_property
     def streak_x(self) -> dict[int, int]:
         star_x = nearest(self.centroid["cx"])
-        return {d: star_x + d for d in range(24, 80) if star_x + d < self.frame.size[0]}
+        return {d: star_x + d for d in self.camera.distances if star_x + d < self.frame.size[0]}
 
     @cached_property
     def lit_columns(self) -> dict[int, dict]:
         row, lit = nearest(self.centroid["cy"]), {}
         for d, x in self.streak_x.items():
             sky = self.sky(x)
-            band = self.column(x, range(row - 3, row + 4)) if sky is not None else {}
+            band = self.column(x, around(row, self.camera.trace)) if sky is not None else {}
             if weights := {y: adu - sky for y, adu in band.items() if adu > sky}:
                 total = sum(weights.values())
                 centre = sum(y * w for y, w in weights.items()) / total
@@ -218,14 +248,13 @@ class Exposure:
         return statistics.linear_regression(list(self.lit_columns), centres)
 
     def aperture_rows(self, d: int) -> range:
-        middle = nearest(self.trace[1] + self.trace[0] * d)
-        return range(middle - 2, middle + 3)
+        return around(nearest(self.trace[1] + self.trace[0] * d), self.camera.aperture)
 
     @cached_property
     def samples(self) -> list[dict]:
         if self.status != "ok":
             return []
-        exptime, gain, samples = self.frame.setting("EXPTIME"), self.frame.setting("GAIN"), []
+        (exptime, gain), samples = map(self.frame.setting, self.camera.keywords[:2]), []
         for d, x in self.streak_x.items():
             adus, sky = list(self.column(x, self.aperture_rows(d)).values()), self.sky(x)
             flux = flux_err = None
@@ -248,11 +277,12 @@ class Exposure:
     def spectrum(self, dispersers: list[dict]) -> list[dict]:
         if not self.samples:
             return []
-        name, cx = self.frame.setting("DISPERSR", "string"), self.centroid["cx"]
+        name, cx = self.frame.setting(self.camera.keywords[3], "string"), self.centroid["cx"]
         grating = next((row for row in dispersers if row["disperser"] == name), {})
         lines, distance, pixel = (
             grating.get(key) for key in ("lines_per_mm", "distance_mm", "pixel_mm")
         )
+        pixel = self.camera.pixel_mm or pixel
 
         def wavelength(x):
             if all(map(is_positive, (lines, distance, pixel))):
@@ -260,11 +290,34 @@ class Exposure:
             return None
 
         facts = {"night": self.night, "target": self.target, "disperser": name, "cx": cx}
-        facts["airmass"] = self.frame.setting("AIRMASS")
+        facts["airmass"] = self.frame.setting(self.camera.keywords[2])
         return [
             {**sample, **facts, "lambda_nm": wavelength(sample["x"])} for sample in self.samples
         ]
 
+    @property
+    def diagnostics(self) -> dict:
+        slope, intercept = self.trace
+        misses = [lit["centre"] - intercept - slope * d for d, lit in self.lit_columns.items()]
+        columns = self.streak_x.items()
+        apertures = [self.column(x, self.aperture_rows(d)).values() for d, x in columns]
+        skies = [sky for x in self.streak_x.values() if (sky := self.sky(x)) is not None]
+        limit = self.frame.setting("SATURATE")
+        saturated = (max(adus, default=-math.inf) >= limit for adus in apertures)
+        return {
+            **self.outcome,
+            **self.centroid,
+            "miss": math.hypot(self.centroid["cx"] - self.xpos, self.centroid["cy"] - self.ypos),
+            "intercept": intercept,
+            "slope": slope,
+            "n_columns": len(misses),
+            "trace_rms": math.hypot(*misses) / math.sqrt(len(misses)) if len(misses) > 2 else None,
+            "n_no_flux": sum(sample["flux"] is None for sample in self.samples),
+            "n_cut": sum(len(adus) < 5 for adus in apertures),
+            "n_saturated": None if limit is None else sum(saturated),
+            "mean_sky": statistics.mean(skies) if skies else None,
+        }
+
     @property
     def outcome(self) -> dict:
         fluxes = [sample["flux"] for sample in self.samples if sample["flux"] is not None]
@@ -279,9 +332,9 @@ class Exposure:
         }
 
 
-def expose(folder: str, paths, entries: list[dict]) -> list[Exposure]:
+def expose(folder: str, paths, entries: list[dict], camera: Camera = Camera()) -> list[Exposure]:
     """The given files of the images table under the given logbook entries."""
-    contents = {row["path"]: row["content"] for row in table_rows(folder, "images")}
+    contents = {row["path"]: row["content"] for row in table_rows(folder, camera.images)}
     names = sorted((row["target"] for row in table_rows(folder, "targets")), reverse=True)
     catalogue = {name.strip(" ").upper(): name for name in names}
     by_tag = {entry["tag"]: entry for entry in entries}
@@ -300,7 +353,7 @@ def expose(folder: str, paths, entries: list[dict]) -> list[Exposure]:
         target = catalogue.get((logged or "").upper())
         night = folders[-1] if folders else None
         exposures.append(
-            Exposure(path, night, contents[path], decision, logged, target, xpos, ypos)
+            Exposure(path, night, contents[path], decision, logged, target, xpos, ypos, camera)
         )
     return exposures
 

@@ -27,6 +27,17 @@ GRATING = {
 }
 
 
+class CountedBytes(bytes):
+    """A file that notes the length of every read."""
+
+    def __init__(self, _content: bytes):
+        self.reads = []
+
+    def __getitem__(self, part: slice) -> bytes:
+        self.reads.append(len(data := super().__getitem__(part)))
+        return data
+
+
 def arrow_table(rows: list[dict], schema: str) -> pa.Table:
     """Rows in a schema; columns that a row leaves out are null."""
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))

@@ -15,8 +15,10 @@ from starstreak.operators.extraction import (
 )
 from starstreak.operators.frames import clipped_sky, frame_quality, pixel_quantiles
 from starstreak.operators.optimal import extract_optimally
+from starstreak.operators.scouting import streak_patch_reader
 from starstreak.operators.stars import locate_stars, refine_centroids
 from starstreak.settings import ExtractionSettings
+from starstreak.sources.fits_decoding import first_image, read_units
 from tests.support import builders as build
 from tests.support.brute_force import Exposure
 from tests.support.compare import assert_same_rows, records, tuples
@@ -77,6 +79,28 @@ def test_awkward_frames_equal_the_plain_computation(spark):
     assert_same_rows(sum_apertures(traced_stars(build.work_list(spark, AWKWARD))), expected)
 
 
+def test_a_level_trace_on_a_full_frame_is_read_from_its_band_alone():
+    content = build.CountedBytes(build.exposure(build.scene(star=(700, 1000), size=(2048, 2048))))
+    reader = streak_patch_reader(ExtractionSettings(d_max=1000))
+    assert reader.read(first_image(read_units(content)), 700, 1000)["patch"].shape == (1009, 23)
+    assert sum(content.reads) < 400_000
+
+
+def test_no_aperture_is_cut_however_few_columns_steer_the_trace(spark):
+    random, files = np.random.default_rng(4), {}
+    for number in range(40):
+        pixels = random.poisson(20, (500, 96)).astype(float)
+        pixels[238:263] = 0
+        pixels[250 + number % 7 - 3 :][: 1 + number % 2, 9] = 100
+        pixels[random.integers(246, 255, 4), 33 + random.integers(2 + number, size=4)] = 5
+        files[f"n/{number}.fits"] = build.exposure(pixels)
+    lines = [build.line(path[2:], ypos="250") for path in files]
+    pointing = "attempted", "Vega", "Vega", 9, 250
+    plain = [Exposure(path, "n", content, *pointing) for path, content in files.items()]
+    expected = [sample for file in plain for sample in file.samples]
+    assert_same_rows(sum_apertures(traced_stars(build.work_list(spark, files, lines))), expected)
+
+
 def test_other_settings(spark, dispersers):
     wide = ExtractionSettings(
         box_radius=8, sky_inner=9, sky_outer=14, d_min=30, d_max=39, aperture_half_width=7
@@ -126,7 +150,7 @@ def test_the_image_model_separates_orders_and_resists_defects(spark, dispersers)
             build.scene(first_order + second_order, tilt=0.012, sigma=1.4)
         ).astype(float)
         pixels[10, 60], pixels[15, 70] = np.nan, 5000
-        files[f"n/{number}.fits"] = build.exposure(np.minimum(pixels, 2400), SATURATE=2400)
+        files[f"n/{number}.fits"] = build.exposure(pixels.clip(max=2400), SATURATE=2400, ORDER2=0.2)
     modelled = extract_by_model(build.work_list(spark, files), dispersers)
     np.testing.assert_allclose(
         fluxes(modelled).reshape(12, 56).mean(axis=0), first_order / 10, rtol=0.05
@@ -136,6 +160,21 @@ def test_the_image_model_separates_orders_and_resists_defects(spark, dispersers)
     assert np.median(fluxes(modelled, "reduced_chi2")) == pytest.approx(1, abs=0.15)
 
 
+def test_the_image_model_s_errors_match_its_scatter_under_a_second_order(spark, dispersers):
+    random, widths = np.random.default_rng(3), np.gradient(WAVELENGTHS)
+    first_order = np.geomspace(30_000, 300, 56)
+    density = np.interp(WAVELENGTHS / 2, WAVELENGTHS, first_order / widths, left=0)
+    second_order = density * widths / 2
+    scene = build.scene(first_order + second_order, tilt=0.01, sigma=1.1)
+    files = {f"n/{n}.fits": build.exposure(random.poisson(scene), ORDER2=1.0) for n in range(150)}
+    modelled = extract_by_model(build.work_list(spark, files), dispersers)
+    flux, error = (fluxes(modelled, name).reshape(150, 56) for name in ("flux", "flux_err"))
+    pulls = (flux - first_order / 10) / error
+    for columns in (second_order == 0, second_order > 0):
+        assert pulls[:, columns].mean() == pytest.approx(0, abs=0.06)
+        assert pulls[:, columns].std() == pytest.approx(1, abs=0.06)
+
+
 def test_the_image_model_survives_awkward_frames(spark, dispersers):
     work = build.work_list(spark, AWKWARD)
     modelled, summed = extract_by_model(work, dispersers), sum_apertures(traced_stars(work))

@@ -9,9 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 
+from starstreak import schemas
 from starstreak.filesystem import FileBytes
 from starstreak.operators.spectra import gather_spectra
 from starstreak.plans.intake import load_calibration_folder
+from starstreak.queries.spectra import spectrum_scan
 from starstreak.session import session_settings
 from starstreak.sinks.fits_folder import export_spectra, leftover_files, spectrum_file_name
 from starstreak.sources import fits_images
@@ -200,7 +202,7 @@ def test_export_keeps_odd_names_and_values(spark, tmp_path):
     as_nulls = build.spectrum("n2/b.fits", [None], [None], airmass=None)
     assert_same_rows(read_spectrum_samples(spark, str(out)), rows + as_nulls, tolerance=0)
 
-    files = [path for path in tmp_path.rglob("*") if path.is_file()]
+    files = [path for path in tmp_path.rglob("*") if path.is_file() and "_export" not in path.parts]
     assert sorted((str(path.relative_to(out)),) for path in files) == tuples(
         exported, "output_file"
     )
@@ -226,7 +228,7 @@ def test_a_task_that_dies_half_way_leaves_no_trace_after_its_retry(spark, tmp_pa
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
         export_spectra(gathered.mapInArrow(die_once, gathered.schema), str(out))
     assert (tmp_path / "died").exists()
-    assert sum(path.is_file() for path in out.rglob("*")) == 40
+    assert sum(path.is_file() and "_export" not in path.parts for path in out.rglob("*")) == 40
     assert_same_rows(read_spectrum_samples(spark, str(out)), [row for (row,) in spectra])
 
 
@@ -241,3 +243,17 @@ def test_spectrum_files_never_collide_or_leave_the_folder(paths, night):
     assert all(
         [segment[0] not in "._" for segment in name.split("/")] == [True, True] for name in names
     )
+
+
+def test_a_large_file_without_an_end_card_costs_few_reads():
+    content = build.CountedBytes(b"SIMPLE  =" + b" " * 2**25)
+    with pytest.raises(FitsError, match="no END"):
+        read_units(content)
+    assert len(content.reads) < 12
+
+
+def test_a_spectrum_that_a_rerun_lacks_is_not_read_back(spark, tmp_path):
+    first, second = (build.spectrum(f"n/{name}.fits", [500.0], [1.0]) for name in "ab")
+    for samples in (first + second, first):
+        build.write_table(tmp_path / "saved_spectra.parquet", schemas.SAVED_SPECTRA, samples)
+        assert_same_rows(spectrum_scan(spark, str(tmp_path), str(tmp_path / "out")), samples)

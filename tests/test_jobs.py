@@ -2,22 +2,25 @@
 
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from starstreak import schemas
 from starstreak.cli import parse_arguments, run_command
+from starstreak.operators.extraction import spectrum_rows
 from starstreak.plans.recovery import resume_run
 from starstreak.plans.reduction import Reduction
 from starstreak.queries.spectra import spectrum_summary
+from starstreak.sinks.fits_folder import StaleSpectraError
 from starstreak.sinks.run_output import RunOutput
 from starstreak.sources.archive import list_archive
-from starstreak.sources.fits_tables import read_spectrum_samples
+from starstreak.sources.fits_tables import read_spectrum_files, read_spectrum_samples
 from starstreak.sources.tables import Tables
 from starstreak.streaming.nightly_report import NightlyReport
 from tests.support import builders as build
-from tests.support.brute_force import Exposure
+from tests.support.brute_force import WIDE, Exposure
 from tests.support.compare import assert_same_rows, tuples
 
 FILES = {
@@ -146,6 +149,25 @@ def test_finished_nights_are_left_alone(site):
     site.assert_saved(STATUSES)
 
 
+def test_a_restart_restores_the_nights_that_another_run_displaced(site, spark):
+    site.deliver(FILES)
+    site.run("extract-nights")
+    site.run("extract", "--layout", "glob", "--select", "007/a.fits")
+    site.run("extract-nights")
+    site.assert_saved(STATUSES)
+    counts = spark.read.parquet(str(site.out / "night_counts"))
+    assert tuples(counts, "night", "found") == [(None, 9), ("007", 4), ("n 2", 4), ("n3", 1)]
+
+
+def test_diagnostics_change_no_spectrum_and_go_with_their_run(site):
+    site.deliver(FILES)
+    site.run("extract", "--diagnostics")
+    site.assert_saved(STATUSES)
+    assert tuples(site.output.diagnostics(), "n_samples") == [(0,), *[(56,)] * 4]
+    site.run("extract")
+    assert site.output.diagnostics().isEmpty()
+
+
 def test_resuming_does_only_unfinished_files_and_ignores_uncommitted_work(site):
     site.deliver(EARLY)
     site.run("extract")
@@ -221,7 +243,7 @@ def test_fits_export_can_be_repeated(site, spark):
     written = {
         str(path.relative_to(site.out))
         for path in site.out.glob("*/*")
-        if path.parent.name != "_failures"
+        if not path.parent.name.startswith("_")
     }
     assert written == {
         path.replace(".fits", "_spectrum.fits") for path in FILES if STATUSES[path] == "ok"
@@ -233,6 +255,53 @@ def test_fits_export_can_be_repeated(site, spark):
     assert failures == ["007/alias.fits_RemoteServiceError_BAD", "007/cut.fits_ValueError_BAD"]
 
 
+def test_a_fits_rerun_that_loses_spectra_is_refused_or_does_not_read_them_back(site, spark):
+    site.deliver(FILES)
+    site.run("extract-fits")
+    written = {path: path.stat().st_mtime_ns for path in site.out.rglob("*")}
+    (site.home / "logbook.csv").write_text(LOGBOOK.replace("b.fits,Vega,9", "b.fits,Vega,500"))
+    without_a_night = ["--layout", "glob", "--select", "007", "n 2"]
+    with pytest.raises(StaleSpectraError, match="2 spectra"):
+        site.run("extract-fits", *without_a_night)
+    assert {path: path.stat().st_mtime_ns for path in site.out.rglob("*")} == written
+
+    (site.out / "007" / "notes.fits").write_text("someone else's file")
+    site.run("extract-fits", *without_a_night, "--allow-stale")
+    remaining = STATUSES | {"007/b.fits": "index_error", "n3/only.fits": "gone"}
+    assert_same_rows(read_spectrum_samples(spark, str(site.out)), spectra_of(remaining))
+    assert (site.out / "007" / "notes.fits").read_text() == "someone else's file"
+
+
+def test_another_camera_is_described_on_the_command_line(site, spark):
+    random = np.random.default_rng(0)
+    cards = {"EXPOSURE": 4.0, "EGAIN": 2.0, "SECZ": 1.5, "GRATING": "G1", "DISPERSR": "other"}
+    scene = build.scene(star=(14, 19), sigma=3, size=(848, 52))
+    paths = ["run1/n/a.fits", "run2/n/a.fits", "trials/n/a.fits"]
+    files = {path: build.exposure(random.poisson(scene), **cards) for path in paths}
+    build.write_files(site.home / "archive", files)
+    camera = """--box-radius 12 --sky-inner 14 --sky-outer 22 --trace-half-width 10 --pixel-mm 0.024
+        --aperture-half-width 7 --d-min 200 --d-max 799 --layout glob --select run*/*/*.fits
+        --keyword exptime=EXPOSURE gain=EGAIN airmass=SECZ disperser=GRATING"""
+    site.run("extract-fits", *camera.split())
+    pointing = "attempted", "vega", "Vega", 9, 10
+    plain = [Exposure(path, "n", files[path], *pointing, WIDE) for path in paths]
+    assert_same_rows(
+        spectrum_rows(read_spectrum_files(spark, str(site.out))),
+        [row for file in plain[:2] for row in file.spectrum([build.GRATING])],
+    )
+
+
+def test_publishing_empties_a_night_that_has_lost_its_spectra(site, spark):
+    site.deliver(FILES)
+    publish = parse_arguments(["publish", "--run", str(site.out), "--output", str(site.home)])
+    site.run("extract")
+    run_command(spark, publish)
+    site.run("extract", "--layout", "glob", "--select", "n*", "--reject", "skip OR tag = 'a.fits'")
+    run_command(spark, publish)
+    published = Tables(spark, str(site.home)).saved_spectra
+    assert tuples(published.groupBy("night").count()) == [("007", 112), ("n3", 56)]
+
+
 def test_science_jobs_recover_the_planted_extinction(site, spark):
     site.deliver(["007/a.fits", "007/b.fits"])
     ends = [{"target": "Vega", "lambda_nm": nm, "ref_flux": 200.0} for nm in (300.0, 1200.0)]
@@ -254,16 +323,20 @@ def forget_last_commit(checkpoint: Path) -> None:
 
 
 def test_ingest_equals_one_batch_run_despite_restarts_and_a_replay(site):
-    for delivery in (EARLY, LATE):
+    stored = []
+    for delivery in (EARLY, LATE, []):
         site.deliver(delivery)
         site.run("ingest")
+        stored.append(set(site.out.rglob("*.parquet")))
     assert dict(tuples(site.output.exposures(), "path", "run")) == RUN_NUMBERS
-    stored = site.stored_files()
-    site.run("ingest")
-    assert site.stored_files() == stored
+    assert stored[0] < stored[1] == stored[2]
     forget_last_commit(site.out / "checkpoints" / "ingest")
     site.run("ingest")
     site.assert_saved(STATUSES)
+    site.run("retry")
+    site.assert_saved(STATUSES | {"007/alias.fits": "ok"})
+    site.run("extract", "--layout", "glob", "--select", "n3")
+    site.assert_saved({"n3/only.fits": "ok"})
 
 
 def test_the_live_report_counts_each_file_once(site, spark):

@@ -144,3 +144,8 @@ def test_disperser_ranking_from_images(spark, folder):
         ):
             row["place"] = place
     assert_same_rows(runs.archive_to_disperser_report(spark, folder), expected)
+
+
+def test_extraction_diagnostics(spark, folder):
+    expected = [file.diagnostics for file in listed_exposures(folder) if file.status == "ok"]
+    assert_same_rows(runs.extraction_diagnostics(spark, folder), expected)

@@ -4,6 +4,7 @@ import itertools
 import random
 import statistics
 
+import pyarrow.parquet as pq
 import pytest
 
 from starstreak.operators.lookup import BROADCAST_LIMIT_SETTING, as_lookup
@@ -14,6 +15,8 @@ from starstreak.operators.quantiles import (
     values_at_ranks,
 )
 from starstreak.operators.sequences import consecutive_pairs
+from starstreak.plans.archive_run import extract_files
+from starstreak.plans.recovery import resume_run, retry_with_aliases
 from starstreak.plans.reduction import Reduction
 from starstreak.queries import extraction, logbook, science, spectra
 from starstreak.session import session_settings
@@ -126,6 +129,36 @@ def test_images_are_decoded_once_and_never_shuffled(spark, sample_folder):
     assert not any("Exchange" in step for step in plan[:scan])
 
 
+def test_images_stay_in_place_without_any_broadcast(spark, odd_folder, tmp_path, monkeypatch):
+    images = pq.read_table(f"{odd_folder}/images.parquet")
+    layout = {"max_rows_per_file": 12, "row_group_size": 5}
+    pq.write_to_dataset(images, tmp_path / "a b%" / "images.parquet", **layout)
+    files = Tables(spark, str(tmp_path / "a b%")).files
+    reduction = Reduction.from_tables(Tables(spark, odd_folder))
+
+    def extract_resume_and_retry(folder: str) -> list[dict]:
+        output = extract_files(files.where("tag < '3'"), reduction, str(tmp_path / folder))
+        resume_run(files, reduction, output)
+        retry_with_aliases(files, reduction, output)
+        return records(output.exposures().orderBy("path"))
+
+    def noting_plans(*arguments):
+        plans.append(plan_of(exposures := extract(*arguments)))
+        return exposures
+
+    expected, plans, extract = extract_resume_and_retry("small"), [], Reduction.extract
+    monkeypatch.setattr(Reduction, "extract", noting_plans)
+    with session_settings(spark, NO_BROADCASTS):
+        assert extract_resume_and_retry("large") == expected
+        assert not any("content" in step for step in plan_of(reduction.plan(files)))
+    assert len(plans) == 3
+    for plan in plans:
+        with_content = [place for place, step in enumerate(plan) if "content#" in step]
+        decoding, fetching = [place for place, step in enumerate(plan) if "MapInArrow" in step]
+        assert decoding < min(with_content) and max(with_content) == fetching
+        assert not any("Exchange" in step or "Sort" in step for step in plan[decoding:fetching])
+
+
 def test_triage_reads_neither_images_nor_unused_cells(spark, sample_folder):
     scans = " ".join(
         step

@@ -2,10 +2,12 @@
 
 from operator import itemgetter
 
+from starstreak import schemas
 from starstreak.queries import logbook, science
+from tests.support import builders as build
 from tests.support.brute_force import grouped, table_rows
 from tests.support.calibration import curve, delivered_points, file_points, installed_curves
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, tuples
 from tests.support.corrections import corrected_entries, sheet_lines
 
 
@@ -35,3 +37,14 @@ def test_refreshed_calibration(spark, folder, tmp_path):
         file for file in table_rows(folder, "calibration_files") if file_points(**file) is None
     ]
     assert_same_rows(spark.read.parquet(str(tmp_path / "unsound_files")).select("path"), unsound)
+
+
+def test_a_second_upsert_keeps_the_newer_sheet_of_the_first(spark, tmp_path):
+    lines = [build.line("a", line_no=1)]
+    build.write_table(tmp_path / "logbook.parquet", schemas.LOGBOOK_LINES, lines)
+    for number, target in ((2, "Deneb"), (1, "Altair")):
+        sheet = {"revision_id": number, "received_at": build.NOON.replace(minute=number)}
+        sheets = [sheet | {"csv_text": f"tag,target,xpos,ypos\na,{target},1,1"}]
+        build.write_table(tmp_path / "logbook_revisions.parquet", schemas.LOGBOOK_REVISIONS, sheets)
+        entries = logbook.logbook_upsert(spark, str(tmp_path), str(tmp_path / "out"))
+        assert tuples(entries, "target", "revision_id") == [("Deneb", 2)]

@@ -92,3 +92,9 @@ def test_a_curve_appears_with_the_second_airmass_and_samples_count_once(spark, t
     assert tuples(curves.read()) == [
         ("n", 500, 2, 1.0, 2.0, pytest.approx(math.log(2)), pytest.approx(0.5))
     ]
+    later = build.spectrum("n/a.fits", [500.0, 505.0], [4.0, 4.0], airmass=1.0)
+    deliver("watch-transmission", schemas.SAVED_SPECTRA, later, "--tables", str(tmp_path))
+    assert tuples(curves.read(), "n") == [(3,)]
+    checkpoint = str(tmp_path / "checkpoints" / LiveTransmission.name)
+    state = spark.read.format("statestore").option("operatorId", 1).load(checkpoint)
+    assert tuples(state.select("key.path")) == [("n/a.fits",), ("n/b.fits",)]
