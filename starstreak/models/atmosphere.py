@@ -8,6 +8,7 @@ The light lost on the way, `-ln(flux / ref_flux)`, is modelled as the sum of
 - ozone's broad Chappuis band, in Dobson units;
 - water's band at 942 nm, whose depth grows as a power of the slant column (Bruegge et al. 1992);
 - oxygen's A band, fitted only to keep it out of the other terms;
+- changes to the shape of these two bands, which vary with the instrument and keep their area;
 - cloud, which dims all wavelengths alike.
 
 Each spectrum's atmosphere scatters around a mean, which is fitted along with the response; only
@@ -17,10 +18,11 @@ its own terms are eliminated, and the rest is summed per disperser and solved. T
 uncertainty then enters every spectrum's errors, and no absorber may go below zero.
 """
 
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
+from numpy.polynomial.hermite_e import hermevander
 from numpy.polynomial.legendre import legvander
 from pyspark.sql import DataFrame
 
@@ -34,26 +36,32 @@ from starstreak.scratch import pin, pins_result
 
 # Centre and standard deviation in nm of each band, at the spectrograph's resolution.
 _OZONE_BAND = (595.0, 58.0)
-_OXYGEN_BAND = (764.5, 15.0)
-_WATER_BAND = (942.0, 20.0)
+_OXYGEN_BAND = (762.0, 12.0)
+_WATER_BAND = (940.0, 17.0)
 
 _OZONE_DEPTH_PER_DOBSON = 1.37e-4
-_WATER_DEPTH_AT_1_MM = 0.15
-_WATER_GROWTH = 0.6
+_WATER_DEPTH_AT_1_MM = 0.176
+_BAND_GROWTH = 0.6
 _SEA_LEVEL_HPA = 1013.25
 _RANGE_NM = (300, 1200)
 _HORIZON_AIRMASS = 40
 
+# The Gauss-Hermite terms by which a band may depart from its usual shape, and their sizes.
+_SHAPE_CHANGES = {"shift": 0.2, "blur": 0.1, "skew": 0.03, "wings": 0.01}
+
 # For each term: the usual mean, how far a site's mean may be from it, and one spectrum from that.
 _PRIORS = {
     "cloud": (0.0, 0.2, 1.0),
     "aerosol": (0.05, 0.1, 0.1),
-    "ozone_du": (300.0, 100.0, 100.0),
+    "ozone_du": (300.0, 100.0, 50.0),
     "water_depth": (0.3, 0.5, 0.5),
+    **{f"water_{change}": (0.0, size, size) for change, size in _SHAPE_CHANGES.items()},
     "oxygen_depth": (0.2, 0.5, 0.3),
+    **{f"oxygen_{change}": (0.0, size, size) for change, size in _SHAPE_CHANGES.items()},
 }
 _USUAL, _MEAN_SIGMA, _SCATTER = np.array(list(_PRIORS.values())).T
-_ABSORBERS = range(1, len(_PRIORS))
+_ABSORBERS = np.flatnonzero(_USUAL > 0)
+_FIGURES = [name + part for name in ("cloud", "aerosol", "ozone_du") for part in ("", "_err")]
 
 # Prior widths of the Legendre coefficients of the log response, relative to the nominal throughput.
 # A stiffer curve would pass off what it can't follow as ozone.
@@ -71,6 +79,9 @@ _OUTLIER_DEVIATIONS = 3.0
 _REWEIGHTINGS = 5
 _MIN_SAMPLES = 10
 
+_FIT_INPUTS = ["wavelengths", "losses", "errors", "airmass", "pressure_hpa", "n_samples"]
+_WORKING_BYTES = "1000 * (n_samples + 30)"
+
 
 def rayleigh_depth(wavelength_nm: np.ndarray, pressure_hpa: np.ndarray) -> np.ndarray:
     """The zenith optical depth of molecular scattering."""
@@ -82,15 +93,18 @@ def rayleigh_depth(wavelength_nm: np.ndarray, pressure_hpa: np.ndarray) -> np.nd
 def _terms(wavelength_nm: np.ndarray, airmass: np.ndarray) -> np.ndarray:
     """The loss of light per unit of each fitted term, in the order of the priors."""
 
-    def band(centre: float, sigma: float) -> np.ndarray:
-        return np.exp(-0.5 * ((wavelength_nm - centre) / sigma) ** 2)
+    def band(centre: float, sigma: float, path: np.ndarray) -> list[np.ndarray]:
+        """A Gaussian, followed by its changes of shape."""
+        offset = (wavelength_nm - centre) / sigma
+        bell = path * np.exp(-0.5 * offset**2)
+        return list(bell * np.moveaxis(hermevander(offset, len(_SHAPE_CHANGES)), -1, 0))
 
     terms = [
         np.ones_like(wavelength_nm),
         airmass * (wavelength_nm / PIVOT_NM) ** AEROSOL_EXPONENT,
-        airmass * _OZONE_DEPTH_PER_DOBSON * band(*_OZONE_BAND),
-        band(*_WATER_BAND),
-        band(*_OXYGEN_BAND),
+        band(*_OZONE_BAND, airmass * _OZONE_DEPTH_PER_DOBSON)[0],
+        *band(*_WATER_BAND, airmass**_BAND_GROWTH),
+        *band(*_OXYGEN_BAND, airmass**_BAND_GROWTH),
     ]
     return np.stack(terms, axis=-1)
 
@@ -106,8 +120,8 @@ def _own_covariance(equations: np.ndarray) -> np.ndarray:
     return np.linalg.inv(equations[:, _OWN, _OWN] + np.eye(len(_PRIORS)))
 
 
-def _reduce_spectra(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-    """Each spectrum's normal `equations`, and the `evidence` left without its own terms.
+def _normal_equations(batch: pa.RecordBatch) -> np.ndarray:
+    """Each spectrum's weighted products of the model's columns and its observations.
 
     Samples far from a fit to the spectrum alone are weighted down, so that a spike can't pull.
     """
@@ -126,12 +140,15 @@ def _reduce_spectra(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         weighted = (design * trust).mT
         solution = np.linalg.solve(weighted @ design + np.eye(design.shape[-1]), weighted @ target)
         trust = 1 / np.maximum(((target - design @ solution) / _OUTLIER_DEVIATIONS) ** 2, 1)
+    return (rows * trust).mT @ rows
+
 
-    equations = (rows * trust).mT @ rows
+def _weigh_evidence(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """What each spectrum says about the shared unknowns: its equations without its own terms."""
+    equations = _normal_equations(batch)
     coupling = equations[:, _OWN, _KEPT]
     evidence = equations[:, _KEPT, _KEPT] - coupling.mT @ _own_covariance(equations) @ coupling
-    flat = (len(batch), -1)
-    return {"equations": equations.reshape(flat), "evidence": evidence.reshape(flat)}
+    return {"evidence": evidence.reshape(len(batch), -1)}
 
 
 def _solve_dispersers(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
@@ -156,7 +173,8 @@ def _nearest_physical(values: np.ndarray, covariance: np.ndarray) -> np.ndarray:
     """
     best = values.copy()
     least_cost = np.where((values[:, _ABSORBERS] >= 0).all(axis=1), 0, np.inf)
-    for held in (list(choice) for n in _ABSORBERS for choice in combinations(_ABSORBERS, n)):
+    choices = (combinations(_ABSORBERS, n + 1) for n in range(len(_ABSORBERS)))
+    for held in map(list, chain.from_iterable(choices)):
         strain = np.linalg.solve(covariance[:, held][:, :, held], values[:, held, None])[..., 0]
         moved = values - np.matvec(covariance[:, :, held], strain)
         moved[:, held] = 0
@@ -168,7 +186,7 @@ def _nearest_physical(values: np.ndarray, covariance: np.ndarray) -> np.ndarray:
 
 def _fit_spectra(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     """Each spectrum's terms, given its disperser's shared unknowns and their covariance."""
-    equations, shared = _square(batch["equations"]), matrix(batch["shared"])
+    equations, shared = _normal_equations(batch), matrix(batch["shared"])
     own_covariance = _own_covariance(equations)
     sensitivity = -own_covariance @ equations[:, _OWN, _KEPT]
     kept = np.column_stack([shared, -np.ones(len(batch))])
@@ -217,11 +235,15 @@ def _gather_losses(calibrated: DataFrame, dispersers: DataFrame) -> DataFrame:
     )
 
 
-def _fit_responses(reduced: DataFrame) -> DataFrame:
+def _fit_responses(spectra: DataFrame) -> DataFrame:
     """The shared unknowns of each disperser whose level the data and its listing can determine."""
-    cells = reduced.selectExpr("disperser", "nominal", "posexplode(evidence) AS (cell, value)")
-    totals = cells.groupBy("disperser", "nominal", "cell").agg(*named(value="sum(value)"))
-    systems = totals.groupBy("disperser", "nominal").agg(
+    group = ["disperser", "nominal"]
+    weighed = map_batches(
+        spectra, _weigh_evidence, "evidence array<double>", _FIT_INPUTS, group, _WORKING_BYTES
+    )
+    cells = weighed.selectExpr(*group, "posexplode(evidence) AS (cell, value)")
+    totals = cells.groupBy(*group, "cell").agg(*named(value="sum(value)"))
+    systems = totals.groupBy(*group).agg(
         *named(evidence="sort_array(collect_list(struct(cell, value))).value")
     )
     schema = "shared array<double>, covariance array<double>, level_err double"
@@ -230,9 +252,9 @@ def _fit_responses(reduced: DataFrame) -> DataFrame:
 
 
 def _water_mm(band_depth: str) -> str:
-    """SQL for the zenith column of water that gives a band this deep; null if it isn't seen."""
-    slant = f"pow(({band_depth}) / {_WATER_DEPTH_AT_1_MM}D, 1 / {_WATER_GROWTH}D)"
-    return f"IF(sees_water, try_divide({slant}, airmass), NULL)"
+    """SQL for the column of water whose band has this zenith depth; null if it isn't seen."""
+    column = f"pow(({band_depth}) / {_WATER_DEPTH_AT_1_MM}D, 1 / {_BAND_GROWTH}D)"
+    return f"IF(sees_water, {column}, NULL)"
 
 
 @pins_result
@@ -256,23 +278,15 @@ def fit_atmospheres(
     logged = _gather_losses(calibrated, dispersers).join(pressures, "tag", "left")
     pressure = f"coalesce(pressure, {site_pressure_hpa}D) AS pressure_hpa"
     spectra = pin(logged.selectExpr("*", pressure))
-    reduced = map_batches(
-        spectra.where("obstacle IS NULL"),
-        _reduce_spectra,
-        "equations array<double>, evidence array<double>",
-        inputs=["wavelengths", "losses", "errors", "airmass", "pressure_hpa"],
-        keep=["path", "disperser", "nominal", "n_samples"],
-        row_bytes="600 * n_samples",
-    )
-    reduced = pin(reduced)
-    figures = [*(name + part for name in _PRIORS for part in ("", "_err")), "reduced_chi2"]
+    usable = spectra.where("obstacle IS NULL")
+    figures = [*_FIGURES, "water_depth", "water_depth_err", "reduced_chi2"]
     fits = map_batches(
-        reduced.join(as_lookup(_fit_responses(reduced)), "disperser"),
+        usable.join(as_lookup(_fit_responses(usable)), "disperser"),
         _fit_spectra,
         ", ".join(f"{name} double" for name in figures),
-        inputs=["equations", "shared", "covariance", "n_samples"],
+        inputs=[*_FIT_INPUTS, "shared", "covariance"],
         keep=["path"],
-        row_bytes="24 * size(equations)",
+        row_bytes=_WORKING_BYTES,
     )
     water, more_water = _water_mm("water_depth"), _water_mm("water_depth + water_depth_err")
     return spectra.join(fits, "path", "left").selectExpr(
@@ -281,5 +295,6 @@ def fit_atmospheres(
         "n_samples",
         f"{water} AS water_mm",
         f"{more_water} - {water} AS water_mm_err",
-        *(name for name in figures if "_depth" not in name),
+        *_FIGURES,
+        "reduced_chi2",
     )
