@@ -22,7 +22,10 @@ Pinned = list[tuple[SparkSession, str]]
 _unscoped: Pinned = []
 _owner: ContextVar[Pinned] = ContextVar("scratch_owner", default=_unscoped)
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_TABLE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -74,7 +77,7 @@ def _write_table(rows: DataFrame, owner: Pinned) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
     owner.append((spark, folder))
-    with session_settings(spark, _FREE_SHUFFLE_FILES):
+    with session_settings(spark, _TABLE_SETTINGS):
         rows.write.parquet(folder, compression="zstd")
     return read_parquet(spark, folder, rows.schema)
 
@@ -83,6 +86,7 @@ def pin_columnar(rows: DataFrame) -> DataFrame:
     """Like `pin`, as a Parquet table: slower to set up, but smaller and far faster to scan.
 
     The shuffle files that led to the table are freed at once, since nothing will need them again.
+    Skewed joins on the way are split even where that costs a further shuffle.
     """
     return _write_table(rows, _owner.get())
 
