@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starstreak.llm.documents import narrow_side
 from starstreak.scratch import pin_columnar
 
 
@@ -24,7 +25,7 @@ def spanning_links(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.n
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("id").agg(F.min("parent").alias("least"))
+    return narrow_side(edges.groupBy("id").agg(F.min("parent").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its other parents to its least parent."""
     moved = edges.join(_least_parents(edges), "id")
-    return moved.selectExpr("if(parent = least, id, parent) AS id", "least AS parent").distinct()
+    return moved.selectExpr("IF(parent = least, id, parent) AS id", "least AS parent").distinct()
 
 
 def _forms_stars(edges: DataFrame) -> bool:
@@ -49,8 +50,8 @@ def _forms_stars(edges: DataFrame) -> bool:
 def connected_components(links: DataFrame) -> DataFrame:
     """Find components by alternating large and small stars (Kiveris et al. 2014).
 
-    A round is two aggregations and two joins, and no node's neighbours are ever gathered. The
-    number of rounds grows with the logarithm of a component's size. Each round is pinned.
+    A pass is two aggregations and two joins, and no node's neighbours are ever gathered. The
+    number of passes grows with the logarithm of a component's size. Each pass is pinned.
 
     Args:
         links: Pairs `id`, `other` in any order, possibly repeated. Nulls link nothing.

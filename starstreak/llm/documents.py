@@ -35,5 +35,9 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 
 def narrow_side(rows: DataFrame) -> DataFrame:
-    """Findings that grow with the corpus: broadcast if measured to be small, else merge-joined."""
+    """Findings that grow with the corpus: broadcast if measured to be small, else merge-joined.
+
+    It also matters where a key may be hot. Spark can't split a skewed join whose other side comes
+    straight from an aggregation by the same key, but it can once that side has been pinned here.
+    """
     return as_lookup(rows, _LOOKUP_LIMIT)

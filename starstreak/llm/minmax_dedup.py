@@ -10,6 +10,7 @@ candidates, and every link is confirmed on the full sets.
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -140,13 +141,16 @@ def _confirm(placements: DataFrame, texts: DataFrame, settings: NearDuplicateSet
     return compare_tiles(placements, texts, add_sets, link, "id bigint, other bigint")
 
 
-def _components(documents: DataFrame, signed: DataFrame, settings: NearDuplicateSettings):
+def _components(
+    documents: DataFrame, signed: DataFrame, settings: NearDuplicateSettings
+) -> DataFrame:
     """Connect equal sets by their digests, and one representative of each by confirmed links."""
-    firsts = signed.groupBy(*KEY).agg(F.min("id").alias("other"))
+    sets = signed.groupBy(*KEY).agg(F.min("id").alias("other"), F.count("*").alias("n"))
+    firsts = narrow_side(sets.where("n > 1"))
     copies = pin_columnar(signed.join(firsts, KEY).where("other < id").select("id", *KEY, "other"))
     originals = signed.join(copies, ["id", *KEY], "left_anti")
     entries = originals.selectExpr("id", "explode(buckets) AS bucket", "true AS at_home")
-    places = F.greatest(F.ceil(F.max("n_shingles") / _SHINGLES_PER_PLACE), F.lit(1))
+    places = F.least(F.ceil(F.max("n_shingles") / _SHINGLES_PER_PLACE), F.lit(settings.block_size))
     loads = signed.groupBy("id").agg(places.alias("load"))
     members = pin_columnar(neighbourhoods(entries).join(loads, "id"))
     texts = documents.selectExpr("doc_id AS id", "text AS payload")
@@ -154,7 +158,7 @@ def _components(documents: DataFrame, signed: DataFrame, settings: NearDuplicate
     texts = pin_columnar(texts.distinct())
 
     n_blocks = F.ceil(F.sum("load") / settings.block_size).alias("n_blocks")
-    sizes = members.groupBy("leader").agg(n_blocks)
+    sizes = narrow_side(members.groupBy("leader").agg(n_blocks))
     links = _confirm(tiles_within_blocks(members.join(sizes, "leader")), texts, settings)
     components = connected_components(links.union(copies.select("id", "other")))
 
@@ -186,7 +190,7 @@ def near_duplicates(
     """
     documents = id_and_text(documents)
     schema = f"id bigint, n_shingles bigint, {KEY_FIELDS}, buckets array<bigint>"
-    signed = map_slices(documents, lambda batch: _sign(batch, settings), schema, size=_SIGNING_SLICE)
+    signed = map_slices(documents, partial(_sign, settings=settings), schema, size=_SIGNING_SLICE)
     signed = pin_columnar(signed)
     components = _components(documents, signed.where("n_shingles > 0 AND id IS NOT NULL"), settings)
     return signed.join(components, "id", "left").selectExpr(

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starstreak.functions.sql import struct_of
+from starstreak.llm.documents import narrow_side
 from starstreak.llm.tasks import Columns, key_offsets, map_partitions, slices, whole_groups
 from starstreak.operators.batches import Batches
 
@@ -32,7 +34,7 @@ def neighbourhoods(entries: DataFrame) -> DataFrame:
         F.min(F.when(F.col("at_home"), F.col("id"))).alias("leader"), F.count("*").alias("n")
     )
     shared = buckets.where("n > 1 AND leader IS NOT NULL").select("bucket", "leader")
-    return entries.join(shared, "bucket").select("leader", "id").distinct()
+    return entries.join(narrow_side(shared), "bucket").select("leader", "id").distinct()
 
 
 def tiles_within_blocks(members: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def tiles_within_blocks(members: DataFrame) -> DataFrame:
         members: `leader`, `id`, and the neighbourhood's `n_blocks`.
     """
     blocks = ", ".join(f"pmod(xxhash64(leader, id, {draw}), n_blocks)" for draw in (0, 1))
-    tile = "named_struct('low', block, 'high', block, 'block', block)"
+    tile = struct_of(low="block", high="block", block="block")
     tiles = f"transform(array_distinct(array({blocks})), block -> {tile}) AS tiles"
     return members.selectExpr("leader", "id", tiles)
 
@@ -72,16 +74,16 @@ def tiles_across_groups(members: DataFrame, block_size: int) -> DataFrame:
         .where("n_groups > 1")
         .selectExpr(
             "leader",
-            f"if(total > {block_size}, heaviest.group, NULL) AS settled_group",
+            f"IF(total > {block_size}, heaviest.group, NULL) AS settled_group",
             f"ceil((total - heaviest.load) / {block_size}) AS n_open",
-            f"if(total > {block_size}, ceil(heaviest.load / {block_size}), 0) AS n_settled",
+            f"IF(total > {block_size}, ceil(heaviest.load / {block_size}), 0) AS n_settled",
         )
     )
-    block = """if(group <=> settled_group, n_open + pmod(xxhash64(leader, id), n_settled),
+    block = """IF(group <=> settled_group, n_open + pmod(xxhash64(leader, id), n_settled),
                                            pmod(xxhash64(leader, id), n_open)) AS block"""
-    partners = "sequence(0L, if(block < n_open, n_open + n_settled, n_open) - 1)"
-    tile = "named_struct('low', least(block, other), 'high', greatest(block, other), 'block', block)"
-    placed = members.join(layouts, "leader").selectExpr("*", block)
+    partners = "sequence(0L, IF(block < n_open, n_open + n_settled, n_open) - 1)"
+    tile = struct_of(low="least(block, other)", high="greatest(block, other)", block="block")
+    placed = members.join(narrow_side(layouts), "leader").selectExpr("*", block)
     return placed.selectExpr("leader", "id", f"transform({partners}, other -> {tile}) AS tiles")
 
 
@@ -130,7 +132,7 @@ def compare_tiles(
     def compare_partition(batches: Batches) -> Iterator[Columns]:
         for batch in whole_groups(slices(batches, "payload"), _TILE):
             if results := [compare(tile) for tile in _tiles_of(prepare(batch))]:
-                yield {name: np.concatenate([part[name] for part in results]) for name in results[0]}
+                yield {key: np.concatenate([part[key] for part in results]) for key in results[0]}
 
     rows = placements.join(payloads, "id").selectExpr("*", "inline(tiles)").drop("tiles")
     dealt = rows.repartition(*_TILE).sortWithinPartitions(*_TILE, "id")

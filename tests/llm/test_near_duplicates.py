@@ -15,8 +15,18 @@ from starstreak.llm.minmax_dedup import (
     minmax_signatures,
     near_duplicates,
 )
-from starstreak.llm.neighbourhoods import tiles_across_groups
-from tests.llm.samples import bag, documents_of, edited, least_reachable, odd_rows, prose, table_rows
+from starstreak.llm.neighbourhoods import neighbourhoods, tiles_across_groups
+from starstreak.session import session_settings
+from tests.llm.conftest import NO_BROADCASTS
+from tests.llm.samples import (
+    bag,
+    documents_of,
+    edited,
+    least_reachable,
+    odd_rows,
+    prose,
+    table_rows,
+)
 
 
 def shingles(text: str | None) -> set:
@@ -48,10 +58,9 @@ def corpus_with_copies() -> list:
     return [*enumerate(texts), (3, chain[0]), (None, original), *odd_rows()]
 
 
-@pytest.mark.parametrize("block_size", [256, 3])
-def test_components_equal_those_of_all_pairs_however_buckets_are_cut(spark, block_size):
+def test_components_equal_those_of_all_pairs_however_buckets_are_cut(spark, as_if_huge):
     rows = corpus_with_copies()
-    settings = NearDuplicateSettings(threshold=0.85, block_size=block_size)
+    settings = NearDuplicateSettings(threshold=0.85, block_size=3 if as_if_huge else 256)
     found = near_duplicates(documents_of(spark, rows), settings)
     assert bag(found) == bag(compare_all_pairs(rows, 85))
 
@@ -102,7 +111,23 @@ def test_spanning_links_connect_just_what_the_links_do():
 
 
 def test_a_huge_group_is_compared_with_outsiders_but_not_with_itself(spark):
-    members = spark.range(3000).selectExpr("0L AS leader", "id", "if(id < 3, id, 3) AS group", "1 AS load")
+    columns = "0L AS leader", "id", "least(id, 3) AS group", "1 AS load"
+    members = spark.range(3000).selectExpr(*columns)
     placed = tiles_across_groups(members, block_size=100).selectExpr("inline(tiles)")
     sizes = [row["count"] for row in placed.groupBy("low", "high").count().collect()]
     assert len(sizes) == 31 and max(sizes) < 150
+
+
+def test_a_hot_bucket_is_split_when_its_leader_cannot_be_broadcast(spark):
+    entries = spark.range(60_000, numPartitions=8).selectExpr(
+        "id", "IF(id % 3 = 0, -1, id DIV 3) AS bucket", "true AS at_home"
+    )
+    as_if_skewed = NO_BROADCASTS | {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, as_if_skewed):
+        members = neighbourhoods(entries)
+        assert len(members.collect()) == 60_000
+    assert "skew=true" in members._jdf.queryExecution().executedPlan().toString()
