@@ -140,7 +140,8 @@ class Codec:
     def _join_bytes(self, column: pa.ListArray) -> list[bytes | None]:
         lengths = column.value_lengths().fill_null(0).to_numpy()
         rows = [np.int32(owners(lengths)), np.int32(ranges(0, lengths)), column.flatten()]
-        self._database.register("document_tokens", pa.table(rows, ["document", "position", "token"]))
+        names = ["document", "position", "token"]
+        self._database.register("document_tokens", pa.table(rows, names))
         decoded = [None if length else b"" for length in lengths]
         for row, raw, n_known in self._database.execute(_statement("join_token_bytes")).fetchall():
             if n_known == lengths[row]:

@@ -192,7 +192,8 @@ def find_contamination(
         the ascending `item_ids`, and the least edit `distance` of any, null for a clean document.
     """
     found = _matches(documents, benchmark, settings).groupBy(*KEY).agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("distance").alias("distance")
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.min("distance").alias("distance"),
     )
     ids = keyed(documents).select(*KEY, "document.doc_id")
     return ids.join(found, KEY, "left").selectExpr(

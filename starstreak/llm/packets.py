@@ -2,7 +2,7 @@
 
 A row per n-gram costs Spark some thirty bytes and a hash-table probe. Here a task sorts its records
 and sends one row per receiving shard, with every column split into byte planes and compressed.
-That takes about four bytes per record. Where a record goes depends only on the record, so a task
+That takes about five bytes per record. Where a record goes depends only on the record, so a task
 that is run again may cut its packets differently without harm.
 """
 

@@ -60,7 +60,7 @@ class ReferenceBlock:
         self._neighbours[:, order] = padded[:-2], padded[2:]
 
     def longest_matches(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The length and source of the longest run from each position that also starts elsewhere."""
+        """Length and source of the longest run from each position that also starts elsewhere."""
         sources = self._neighbours[:, positions]
         lengths = np.zeros_like(sources)
         for level, rank in reversed(list(enumerate(self._ranks))):

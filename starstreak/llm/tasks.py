@@ -54,7 +54,9 @@ def map_slices(
     size: int = SLICE_SIZE,
 ) -> DataFrame:
     """Apply `routine` to every slice of rows, as cut by `slices`."""
-    return map_partitions(rows, lambda batches: map(routine, slices(batches, sized_by, size)), schema)
+    return map_partitions(
+        rows, lambda batches: map(routine, slices(batches, sized_by, size)), schema
+    )
 
 
 def _sizes(column: pa.Array) -> np.ndarray:

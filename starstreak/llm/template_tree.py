@@ -58,7 +58,8 @@ def parse_lines(column: pa.Array, depth: int) -> ParsedLines:
 def masked_sql(line: str) -> str:
     """SQL for a line's tokens, joined by one space, with numbers masked as in `parse_lines`."""
     tokens = rf"regexp_extract_all({line}, r'[^\x20\x09-\x0D]+', 0)"
-    return f"array_join(transform({tokens}, token -> if(token RLIKE '[0-9]', '{NUMBER}', token)), ' ')"
+    masked = f"transform({tokens}, token -> IF(token RLIKE '[0-9]', '{NUMBER}', token))"
+    return f"array_join({masked}, ' ')"
 
 
 def generalise(lines: pa.Array, similarity: float) -> list[str]:

@@ -1,9 +1,9 @@
 """A convolutional text classifier in NumPy (Kim 2014), on hashed word embeddings.
 
-A word's embedding is the sum of several rows of one table: two hashes of the word and one each of
-its stems, so that colliding words still differ and inflected forms share what is learned. Filters of
-several widths slide over the embeddings, each keeps its largest response, and a logistic unit
-turns these into a probability.
+A word's embedding is the sum of several rows of one table: two hashes of the word and one of each
+of its stems, so that colliding words still differ and inflected forms share what is learned.
+Filters of several widths slide over the embeddings, each keeps its largest response, and a logistic
+unit turns these into a probability.
 """
 
 import math
@@ -75,7 +75,7 @@ class ConvolutionalClassifier:
         widths = np.repeat(settings.widths, settings.n_filters)
         self._span = max(settings.widths)
         # All filters span the greatest width. The mask keeps the rest of a narrow one at zero.
-        self._mask = np.arange(self._span * settings.dimension) < settings.dimension * widths[:, None]
+        self._mask = np.arange(self._span).repeat(settings.dimension) < widths[:, None]
         shape = settings.n_buckets, settings.dimension
         self.embeddings = 0.02 * random.standard_normal(shape, np.float32)
         self.filters = 0.2 * random.standard_normal(self._mask.shape, np.float32) * self._mask

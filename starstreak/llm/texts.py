@@ -70,7 +70,7 @@ class Texts:
         return Texts(b" ".join([*joined, _PADDING]), offsets_of([len(text) + 1 for text in joined]))
 
     def words(self) -> "Words":
-        """The runs of bytes other than space, tab, line feed, vertical tab, form feed and return."""
+        """The runs of bytes other than ASCII white space: the space and the codes 9 to 13."""
         data = self.data
         edges = np.flatnonzero(np.diff((data != SPACE) & (data - np.uint8(9) > 4), prepend=False))
         starts, stops = edges[0::2], edges[1::2]

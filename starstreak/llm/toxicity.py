@@ -87,14 +87,16 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:
     language = Window.partitionBy("lang")
     from_the_top = language.orderBy(F.desc("step"))
     n_toxic = F.sum("toxic").over(language)
-    f1 = F.try_divide(2 * F.sum("toxic").over(from_the_top), F.sum("n").over(from_the_top) + n_toxic)
+    caught, flagged = F.sum("toxic").over(from_the_top), F.sum("n").over(from_the_top)
+    f1 = F.try_divide(2 * caught, flagged + n_toxic)
     distance = F.abs(F.col("step") - DEFAULT_THRESHOLD * _STEPS)
+    preference = F.struct(-F.col("f1"), distance, "step")
     return (
         histogram.union(grid)
         .withColumns({"f1": f1, "mixed": (n_toxic > 0) & (n_toxic < F.sum("n").over(language))})
         .where("mixed AND step > 0")
         .groupBy("lang")
-        .agg((F.min_by("step", F.struct(-F.col("f1"), distance, "step")) / _STEPS).alias("threshold"))
+        .agg((F.min_by("step", preference) / _STEPS).alias("threshold"))
     )
 
 

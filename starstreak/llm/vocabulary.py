@@ -78,6 +78,7 @@ def learn_vocabulary(texts: DataFrame) -> Vocabulary:
     """Count all words of a `text` column. The commonest of those seen twice get the free tokens."""
     partial = map_slices(texts, _count_words, "word bigint, n bigint", size=_COUNTING_SLICE)
     counts = pin_columnar(partial.groupBy("word").agg(F.sum("n").alias("n")))
-    commonest = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(2**TOKEN_BITS - _FIRST_WORD)
+    ranked = counts.where("n > 1").orderBy(F.desc("n"), "word")
+    commonest = ranked.limit(2**TOKEN_BITS - _FIRST_WORD)
     n_words = counts.agg(F.sum("n")).first()[0] or 0
     return Vocabulary(commonest.toArrow()["word"].to_numpy(), n_words)

@@ -46,7 +46,8 @@ def test_any_text_gets_the_library_s_ids_and_comes_back(codec, expected_ids, tex
 def test_very_long_words(codec, expected_ids):
     draw = random.Random(8)
     words = [" x" + "a" * 5001, "=" * 3000 + "-" * 777, "0" * 1234, " " * 900, "ab" * 700]
-    words += ["".join(draw.choices(letters, k=1000)) for letters in ("ab", "aaab", "etaoinshé", "-=*")]
+    alphabets = "ab", "aaab", "etaoinshé", "-=*"
+    words += ["".join(draw.choices(letters, k=1000)) for letters in alphabets]
     assert codec.encode(pa.array(words)).to_pylist() == list(map(expected_ids, words))
 
 
@@ -60,7 +61,8 @@ def test_odd_documents_make_the_round_trip(spark, tokenizer, expected_ids):
     rows = [(doc_id, text or "") for doc_id, text in odd_rows()]
     encoded = encode_documents(documents_of(spark, odd_rows()), tokenizer)
     assert bag(encoded) == bag((doc_id, expected_ids(text)) for doc_id, text in rows)
-    assert bag(decode_documents(encoded, tokenizer)) == bag((key, text.encode()) for key, text in rows)
+    decoded = decode_documents(encoded, tokenizer)
+    assert bag(decoded) == bag((doc_id, text.encode()) for doc_id, text in rows)
 
 
 def test_unknown_ids_decode_to_null(codec):

@@ -39,7 +39,8 @@ def test_a_rude_word_is_found_anywhere_in_unseen_texts(spark):
     training = [(number, text(number % 2)) for number in range(400)]
     labels = [(number, number % 2) for number in range(400)]
     labels += [(1, 0), (2, None), (None, 1), (777, 1), (9000, 0)]
-    model = train_toxicity_model(documents_of(spark, training + odd_rows()), labels_of(spark, labels))
+    documents = documents_of(spark, training + odd_rows())
+    model = train_toxicity_model(documents, labels_of(spark, labels))
     unseen = [(number, text(number % 2)) for number in range(60)] + [(61, text(1, 20_000))]
     scores = toxicity_scores(documents_of(spark, unseen + odd_rows()), model).collect()
     assert bag(row[:1] for row in scores) == bag(row[:1] for row in unseen + odd_rows())
@@ -73,7 +74,8 @@ def test_a_step_follows_the_numerical_gradient(monkeypatch):
 
 
 def test_each_language_gets_the_threshold_that_separates_it_best(spark):
-    rows = [("low", 0.1, 0), ("low", 0.2005, 1), (None, 0.8005, 0), (None, 0.9, 1), ("clean", 0.7, 0)]
+    rows = [("low", 0.1, 0), ("low", 0.2005, 1), (None, 0.8005, 0), (None, 0.9, 1)]
+    rows += [("clean", 0.7, 0)]
     rows += [("tied", 0.3, 0), ("tied", 0.6, 0), ("tied", 0.6, 1), ("unlabelled", 0.5, None)]
     table = [(number, *row) for number, row in enumerate(rows)]
     table = spark.createDataFrame(table, "doc_id long, lang string, score double, toxic int")
@@ -142,7 +144,8 @@ def test_the_toxicity_query_is_right_on_held_out_labels(spark, data_root):
     rows = queries.toxic_documents(spark, folder).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.5) for row in rows)
-    pairs = [(toxic[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in toxic]
+    tested = [row for row in rows if row.held_out and row.doc_id in toxic]
+    pairs = [(toxic[row.doc_id], row.predicted) for row in tested]
     f1 = 2 * pairs.count((1, 1)) / np.sum(pairs)
     assert f1 > 0.85
 

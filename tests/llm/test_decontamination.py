@@ -51,7 +51,7 @@ def test_the_filters_lose_no_match(error_rate):
     draw = random.Random(6)
     items = [prose(draw, n_words) for n_words in (1, 3, 10, 25, 40)] + ["ab" * 40]
     texts = [
-        prose(draw, draw.randrange(3)) + misspelt(draw, item, n_edits) + prose(draw, draw.randrange(3))
+        misspelt(draw, item, n_edits).join(prose(draw, draw.randrange(3)) for _ in range(2))
         for item in items
         for n_edits in range(0, int(2 * error_rate * len(item)) + 2, 1 + len(item) // 40)
     ]
@@ -64,9 +64,8 @@ def test_the_filters_lose_no_match(error_rate):
     assert PieceIndex(items, error_rate).search(texts) == expected
 
 
-@pytest.mark.parametrize("block_chars", [2**20, 150])
-def test_quotations_are_found_up_to_the_budget(spark, block_chars):
-    draw = random.Random(7)
+def test_quotations_are_found_up_to_the_budget(spark, as_if_huge):
+    draw, block_chars = random.Random(7), 150 if as_if_huge else 2**20
     first, second, nameless = (prose(draw, 30)[:99] + "." for _ in range(3))
     items = [(1, first), (1, first), (2, second), (None, nameless), (3, None), (4, " "), (5, "one")]
     quoting = {
@@ -75,7 +74,8 @@ def test_quotations_are_found_up_to_the_budget(spark, block_chars):
         (2, nameless): ([], 0),
         (None, second): ([2], 0),
     }
-    clean = [(3, f"{first[:45]}{'#' * 11}{first[56:]}"), (4, first[:50]), (5, first[50:]), *odd_rows()]
+    clean = [(3, f"{first[:45]}{'#' * 11}{first[56:]}"), (4, first[:50]), (5, first[50:])]
+    clean += odd_rows()
     documents = documents_of(spark, [*quoting, *clean], partitions=1)
     arguments = documents, benchmark_of(spark, items), MatchSettings(block_chars=block_chars)
     assert bag(find_contamination(*arguments)) == bag(

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from starstreak.llm import packets, queries
 from starstreak.llm.kneser_ney import perplexities, train_trigram_model
-from starstreak.llm.quality import QualitySettings, classify_quality, drop_low_quality, with_thresholds
+from starstreak.llm.quality import (
+    QualitySettings,
+    classify_quality,
+    drop_low_quality,
+    with_thresholds,
+)
 from starstreak.llm.tables import read_table
 from starstreak.llm.vocabulary import END, START
 from tests.llm.samples import bag, documents_of, odd_rows, prose, vocabulary
@@ -52,18 +57,19 @@ class TextbookModel:
         return (count - discount + self.reserved[gram[:-1]] * lower) / total
 
     def perplexity(self, text: str) -> float:
-        return math.exp(-np.mean([math.log(self.probability(gram)) for gram in self.trigrams(text)]))
+        return math.exp(-np.log([self.probability(gram) for gram in self.trigrams(text)]).mean())
 
 
 def ids_below(spark, limit: int):
     return spark.range(limit).selectExpr("id AS doc_id")
 
 
-@pytest.mark.parametrize(("shard_words", "passes"), [(2**19, 1), (1000, 3)])
-def test_perplexities_equal_the_textbook_s_however_the_work_is_cut(spark, shard_words, passes):
+def test_perplexities_equal_the_textbook_s_however_the_work_is_cut(spark, as_if_huge):
+    shard_words, passes = (1000, 3) if as_if_huge else (2**19, 1)
     draw = random.Random(10)
     trusted = [prose(draw, draw.randint(1, 200), WORDS) for _ in range(120)] + ["to be " * 3000]
-    model = train_trigram_model(documents_of(spark, [*enumerate([*trusted, None, " "])]), shard_words)
+    training = documents_of(spark, [*enumerate([*trusted, None, " "])])
+    model = train_trigram_model(training, shard_words)
     textbook = TextbookModel(trusted, model.vocabulary)
     context = textbook.trigrams(trusted[0])[3][:2]
     following = range(END, len(model.vocabulary))
@@ -81,11 +87,12 @@ def test_perplexities_equal_the_textbook_s_however_the_work_is_cut(spark, shard_
 
 
 def test_thresholds_are_quantiles_of_each_language_drawn_towards_the_pooled_one(spark):
-    rows = [(lang, scale * n) for lang, scale in (("a", 1.0), (None, 1000.0)) for n in range(1, 101)]
+    scales = {"a": 1.0, None: 1000.0}
+    rows = [(lang, scales[lang] * n) for lang in scales for n in range(1, 101)]
     reference = spark.createDataFrame(rows, "lang string, perplexity double")
     languages = spark.createDataFrame([("a",), (None,), ("new",)], "lang string")
     settings = QualitySettings(quantile=0.9, tolerance=2, pooled_weight=100)
-    expected = {"a": 2 * math.sqrt(90 * 80_000), None: 2 * math.sqrt(90_000 * 80_000), "new": 160_000}
+    expected = {"a": 2 * math.sqrt(90 * 8e4), None: 2 * math.sqrt(9e4 * 8e4), "new": 2 * 8e4}
     thresholds = dict(with_thresholds(languages, reference, settings).collect())
     assert thresholds == pytest.approx(expected, rel=0.006)
 
@@ -93,16 +100,20 @@ def test_thresholds_are_quantiles_of_each_language_drawn_towards_the_pooled_one(
 def test_junk_and_blank_texts_go_and_clean_ones_stay_whole(spark):
     draw = random.Random(11)
     clean = [(number, prose(draw, 150, WORDS)) for number in range(400)]
-    clean += [clean[0], clean[-1], (None, prose(draw, 150, WORDS)), (400, prose(draw, 40_000, WORDS))]
+    clean += [clean[0], clean[-1], (None, prose(draw, 150, WORDS))]
+    clean += [(400, prose(draw, 40_000, WORDS))]
     # Deliberately spoilt text, made up for the test.
-    junk = [clean[1][1].upper(), clean[2][1].replace(" ", "## "), f"{WORDS[0]} " * 99, "", " ", None]
+    junk = [clean[1][1].upper(), clean[2][1].replace(" ", "## "), f"{WORDS[0]} " * 99]
+    junk += ["", " ", None]
     documents = documents_of(spark, [*clean, *enumerate(junk, 500), (None, junk[0])])
-    assert bag(drop_low_quality(documents, ids_below(spark, 300))) == bag(documents_of(spark, clean))
+    kept = drop_low_quality(documents, ids_below(spark, 300))
+    assert bag(kept) == bag(documents_of(spark, clean))
 
 
 def test_without_trusted_text_only_blank_texts_are_rejected(spark):
     verdicts = classify_quality(documents_of(spark, [(1, "a b"), (2, None)]), ids_below(spark, 0))
-    assert bag(verdicts.select("doc_id", "threshold", "keep")) == [(1, None, True), (2, None, False)]
+    decisions = verdicts.select("doc_id", "threshold", "keep")
+    assert bag(decisions) == [(1, None, True), (2, None, False)]
 
 
 def test_no_documents_give_no_rows(spark):
@@ -118,7 +129,8 @@ def test_the_query_rejects_what_is_labelled_as_junk_and_little_else(spark, sampl
 
 def test_packets_carry_records_exactly_and_merge_them_by_key(monkeypatch):
     monkeypatch.setattr(packets, "_COMPACT_AT", 1)
-    records = np.array([-(2**63), -1, 7, 2**63 - 1]), np.array([-5, 0, 300, 2**40]), np.float32([0.1] * 4)
+    extremes = np.array([-(2**63), -1, 7, 2**63 - 1])
+    records = extremes, np.array([-5, 0, 300, 2**40]), np.float32([0.1] * 4)
     batch = pa.record_batch(packets.deal(np.array([300, 0, 0, 300]), records))
     assert batch["shard"].to_pylist() == [0, 300]
     keys, counts, weights = packets.merge(packets.unpack([batch, batch]))

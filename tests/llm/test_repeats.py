@@ -69,11 +69,10 @@ OPERATORS = [
 ]
 
 
-@pytest.mark.parametrize("max_bucket", [512, 2])
 @pytest.mark.parametrize(("operator", "expected", "length"), OPERATORS)
-def test_every_repeat_goes_however_crowds_are_split(spark, operator, expected, length, max_bucket):
+def test_every_repeat_goes_however_crowds_are_split(spark, operator, expected, length, as_if_huge):
     rows = repetitive_corpus()
-    cleaned = operator(documents_of(spark, rows), length, max_bucket)
+    cleaned = operator(documents_of(spark, rows), length, max_bucket=2 if as_if_huge else 512)
     assert bag(plain(cleaned)) == bag(expected(rows, length))
 
 
@@ -126,7 +125,8 @@ def test_each_window_has_one_anchor_that_only_its_content_decides(texts, length,
 def test_deep_shallow_sorting_equals_plain_sorting(text, limit, max_trie):
     texts = Texts.of(pa.array([text]))
     n = max(texts.lengths[0] - limit + 1, 0)
-    suffixes = sort_suffixes(texts, np.arange(n), np.array([n // 3, n - n // 3]), limit, 8, max_trie)
+    buckets = np.array([n // 3, n - n // 3])
+    suffixes = sort_suffixes(texts, np.arange(n), buckets, limit, 8, max_trie)
     strings = [texts.raw[start : start + limit] for start in range(n)]
     expected = sorted(strings[: n // 3]) + sorted(strings[n // 3 :])
     assert sorted(suffixes.positions) == list(range(n))
