@@ -63,9 +63,10 @@ def _parse(documents: DataFrame, depth: int) -> DataFrame:
 def _candidate_shapes(documents: DataFrame, lines: DataFrame, min_documents: int) -> DataFrame:
     """The shapes in leaves with enough lines to recur, each spelled out as a first `template`."""
     busy = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
-    shapes = lines.join(busy, "leaf").groupBy(*_SHAPE)
+    shapes = lines.join(narrow_side(busy), "leaf").groupBy(*_SHAPE)
     examples = shapes.agg(F.min(F.struct(*KEY, "line_no")).alias("at")).select(*_SHAPE, "at.*")
-    texts = keyed_texts(documents).selectExpr(*KEY, r"posexplode(split(text, '\n')) AS (line_no, line)")
+    each_line = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    texts = keyed_texts(documents).select(*KEY, each_line)
     fetched = texts.join(narrow_side(examples), [*KEY, "line_no"])
     return fetched.selectExpr(*_SHAPE, f"{masked_sql('line')} AS template").distinct()
 
@@ -83,9 +84,11 @@ def _generalise_leaves(shapes: DataFrame, route: str, settings: TemplateSettings
                 general += generalise(batch["template"][start:stop], settings.similarity)
             yield batch.append_column("general", pa.array(general))
 
-    templates = shapes.selectExpr("leaf", "template", f"xxhash64(leaf, {route}) AS group").distinct()
-    sizes = templates.groupBy("group").agg(F.ceil(F.count("*") / settings.max_leaf).alias("n_parts"))
-    parts = templates.join(sizes, "group").selectExpr(
+    group = f"xxhash64(leaf, {route}) AS group"
+    templates = shapes.selectExpr("leaf", "template", group).distinct()
+    n_parts = F.ceil(F.count("*") / settings.max_leaf).alias("n_parts")
+    sizes = templates.groupBy("group").agg(n_parts)
+    parts = templates.join(narrow_side(sizes), "group").selectExpr(
         "*", "pmod(xxhash64(group, template), n_parts) AS part", "n_parts > 1 AS divided"
     )
     parts = parts.repartition("group", "part").sortWithinPartitions("group", "part", "template")
@@ -115,9 +118,10 @@ def boilerplate_lines(
     lines = pin_columnar(_parse(documents, settings.depth))
     shapes = pin_columnar(_candidate_shapes(documents, lines, settings.min_documents))
     templates = _templates(shapes, settings).withColumn("code", F.xxhash64("template"))
-    uses = lines.join(templates.drop("template"), _SHAPE).groupBy("leaf", "code")
+    uses = lines.join(narrow_side(templates.drop("template")), _SHAPE).groupBy("leaf", "code")
     counted = uses.agg(F.count_distinct("key_b").alias("n_texts"), F.min("key_a").alias("first"))
-    recurring = templates.join(counted.where(f"n_texts >= {settings.min_documents}"), ["leaf", "code"])
+    frequent = narrow_side(counted.where(F.col("n_texts") >= settings.min_documents))
+    recurring = narrow_side(templates.join(frequent, ["leaf", "code"]))
     dropped = lines.join(recurring, _SHAPE).where(f"key_a > first OR NOT {settings.keep_first}")
     return dropped.select(*KEY, "line_no", "template")
 
@@ -138,11 +142,11 @@ def remove_boilerplate(
     numbers = F.sort_array(F.collect_set("line_no")).alias("dropped")
     dropped = boilerplate_lines(documents, settings).groupBy(*KEY).agg(numbers)
     rows = keyed(documents).join(dropped, KEY, "left")
-    rows = rows.selectExpr("*", r"if(dropped IS NULL, NULL, split(document.text, '\n')) AS lines")
+    rows = rows.selectExpr("*", r"IF(dropped IS NULL, NULL, split(document.text, '\n')) AS lines")
     between = """zip_with(array(-1) || dropped, dropped || array(size(lines)),
         (before, after) -> slice(lines, before + 2, after - before - 1))"""
     return rows.selectExpr(
         "document",
-        rf"if(dropped IS NULL, document.text, array_join(flatten({between}), '\n')) AS text",
+        rf"IF(dropped IS NULL, document.text, array_join(flatten({between}), '\n')) AS text",
         "coalesce(dropped, array()) AS dropped_lines",
     )
