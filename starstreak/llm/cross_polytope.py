@@ -1,8 +1,8 @@
 """Cross-polytope hashing of directions, with multiprobe (Andoni et al. 2015).
 
-A vector is rotated at random and hashed to the nearest signed axis. Three rounds of random signs
-and a fast Hadamard transform stand in for the rotation. A table joins several such hashes, and
-besides its own bucket a vector probes those that it only just missed.
+A vector is rotated at random and hashed to the nearest signed axis. Random signs and a fast
+Hadamard transform, applied three times, stand in for the rotation. A table joins several such
+hashes, and besides its own bucket a vector probes those that it only just missed.
 """
 
 import math
@@ -12,9 +12,10 @@ import numpy as np
 
 from starstreak.llm.arrays import GOLDEN, mix
 
-_ROUNDS = 3
+_TRANSFORMS = 3
 _LEAST_AXES = 64
 _RUNNERS_UP = 3
+_BUCKETS_PER_VECTOR = 128
 _TRIAL_PAIRS = 2000
 
 
@@ -34,20 +35,22 @@ def hadamard_transform(columns: np.ndarray) -> np.ndarray:
     return source
 
 
-def _nearest_axes(vectors: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, ...]:
-    """The few signed axes nearest to each rotated vector, and the cost of preferring each."""
+def _nearest_axes(
+    vectors: np.ndarray, n_corners: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """The few of `n_corners` signed axes nearest to each rotated vector, and the cost of each."""
     rotated = np.zeros((_n_axes(vectors.shape[1]), len(vectors)), np.float32)
     rotated[: vectors.shape[1]] = vectors.T
-    for signs in random.choice(np.float32([-1, 1]), (_ROUNDS, len(rotated), 1)):
+    for signs in random.choice(np.float32([-1, 1]), (_TRANSFORMS, len(rotated), 1)):
         rotated = hadamard_transform(rotated * signs)
 
-    rows, sizes = np.arange(len(vectors)), np.abs(rotated.T, order="C")
-    axes = np.empty((len(vectors), 1 + _RUNNERS_UP), np.int64)
-    for place in axes.T:
-        place[:] = sizes.argmax(axis=1)
-        sizes[rows, place] = -1
-    values = rotated[axes, rows[:, None]]
-    return (2 * axes + (values < 0)).astype(np.uint64), (abs(values[:, :1]) - abs(values)) ** 2
+    used, rows = rotated[: n_corners // 2].T.copy(), np.arange(len(vectors))
+    nearness, corners, values = np.hstack([used, -used]), [], []
+    for _ in range(min(1 + _RUNNERS_UP, n_corners)):
+        corners.append(nearness.argmax(axis=1))
+        values.append(nearness[rows, corners[-1]])
+        nearness[rows, corners[-1]] = -np.inf
+    return np.array(corners, np.uint64).T, np.transpose(values[0] - values) ** 2
 
 
 @dataclass(frozen=True)
@@ -55,13 +58,14 @@ class CrossPolytopeIndex:
     """The shape of an index. Its rotations follow from the seed, so nothing else has to be sent.
 
     Attributes:
-        n_hashes: The hashes joined in one table's bucket.
+        bucket_bits: A table has two to this power buckets. It joins as many hashes as that takes,
+            the last of them over only some of the axes.
         n_tables: The number of tables.
         n_probes: The buckets that a vector visits in each table, its own included.
         seed: Picks the rotations.
     """
 
-    n_hashes: int
+    bucket_bits: int
     n_tables: int
     n_probes: int = 6
     seed: int = 0
@@ -75,8 +79,9 @@ class CrossPolytopeIndex:
         random = np.random.default_rng([self.seed, table, vectors.shape[1]])
         keys = np.full((len(vectors), 1), random.integers(2**63), np.uint64)
         costs = np.zeros((len(vectors), 1), np.float32)
-        for _ in range(self.n_hashes):
-            axes, penalties = _nearest_axes(vectors, random)
+        hash_bits = _n_axes(vectors.shape[1]).bit_length()
+        for bits_left in range(self.bucket_bits, 0, -hash_bits):
+            axes, penalties = _nearest_axes(vectors, 2 ** min(bits_left, hash_bits), random)
             keys = (keys[:, :, None] + axes[:, None] * GOLDEN).reshape(len(vectors), -1)
             costs = (costs[:, :, None] + penalties[:, None]).reshape(len(vectors), -1)
             best = np.argsort(costs, axis=1, kind="stable")[:, : self.n_probes]
@@ -87,11 +92,11 @@ class CrossPolytopeIndex:
 def plan_index(n_vectors: int, dimension: int, cosine: float, recall: float) -> CrossPolytopeIndex:
     """Size an index so that pairs at this cosine are found with this probability, at any scale.
 
-    Buckets get finer with the number of vectors, which keeps chance collisions per vector rare.
+    The buckets grow in number with the vectors, which keeps chance collisions per vector rare.
     One table's hit rate is then measured on random pairs, and gives the number of tables.
     """
     dimension = max(dimension, 2)
-    index = CrossPolytopeIndex(math.ceil(math.log(32 * n_vectors + 2, 2 * _n_axes(dimension))), 1)
+    index = CrossPolytopeIndex((_BUCKETS_PER_VECTOR * max(n_vectors, 1)).bit_length(), n_tables=1)
     planes = np.random.default_rng(0).normal(size=(_TRIAL_PAIRS, dimension, 2))
     first, across = np.linalg.qr(planes).Q.transpose(2, 0, 1)
     second = cosine * first + math.sqrt(1 - cosine**2) * across

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starstreak.llm.arrays import digests, flattened, lists, offsets_of, overlaps, sums
 from starstreak.llm.components import connected_components, spanning_links
 from starstreak.llm.cross_polytope import CrossPolytopeIndex, plan_index
-from starstreak.llm.documents import KEY, KEY_FIELDS
+from starstreak.llm.documents import KEY, KEY_FIELDS, narrow_side
 from starstreak.llm.neighbourhoods import Tile, compare_tiles, neighbourhoods, tiles_across_groups
 from starstreak.llm.tasks import Columns, map_partitions, map_slices, slices
 from starstreak.operators.batches import Batches
@@ -63,7 +63,9 @@ def _entries(vectors: DataFrame, index: CrossPolytopeIndex) -> DataFrame:
     return map_partitions(vectors.select("id", "payload"), hash_partition, schema)
 
 
-def _cliques(members: DataFrame, vectors: DataFrame, threshold: float, block_size: int):
+def _cliques(
+    members: DataFrame, vectors: DataFrame, threshold: float, block_size: int
+) -> DataFrame:
     """Find `id`s that are all linked with each other, named by `group`, without comparing them.
 
     Vectors within half the threshold angle of one leader are within the whole angle of each other.
@@ -79,7 +81,7 @@ def _cliques(members: DataFrame, vectors: DataFrame, threshold: float, block_siz
             lengths = np.linalg.norm(own, axis=1) * np.linalg.norm(centre, axis=1)
             yield batch.filter(np.vecdot(own, centre) / lengths >= least_cosine)
 
-    pairs = members.join(vectors.select("id", "payload"), "id").join(centres, "leader")
+    pairs = members.join(vectors.select("id", "payload"), "id").join(narrow_side(centres), "leader")
     close = map_partitions(pairs, near_centre, "id bigint, leader bigint")
     return close.groupBy("id").agg(F.min("leader").alias("group"))
 
@@ -133,7 +135,7 @@ def _links(vectors: DataFrame, threshold: float, recall: float, block_size: int)
     )
     weighted = cliques.join(vectors.select("id", "copies"), "id")
     totals = weighted.groupBy("group").agg(F.sum("copies").alias("total"))
-    within = weighted.join(totals, "group").selectExpr("id", "group", "total - copies")
+    within = weighted.join(narrow_side(totals), "group").selectExpr("id", "group", "total - copies")
     return across.union(within)
 
 
@@ -177,7 +179,7 @@ def near_duplicate_vectors(
             *KEY, "coalesce(n_links, 0) + copies - 1 AS n", "coalesce(component_id, id) AS least"
         )
     )
-    by_id = usable.select("id", *KEY).join(verdicts, KEY)
+    by_id = usable.select("id", *KEY).join(narrow_side(verdicts), KEY)
     return rows.join(by_id, "id", "left").selectExpr(
         "id AS vec_id",
         "coalesce(n, 0) AS n_links",
