@@ -290,7 +290,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
         command = commands.add_parser(
             job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__
         )
-        command.set_defaults(job=job, tables=None)
+        command.set_defaults(job=job, tables=None, diagnostics=False)
         for option in (*options, "--output", "--log-level"):
             command.add_argument(option, **_OPTIONS[option])
     return parser.parse_args(arguments)
