@@ -97,14 +97,21 @@ class PieceIndex:
         for masks, (group, _) in zip(self._masks, groups, strict=True):
             np.bitwise_or.at(masks, _symbols(group), 1 << np.arange(len(group), dtype=np.uint64))
 
-    def _promising_hits(self, text: str) -> Iterator[np.ndarray]:
-        """Rows of item, end of the piece in the text, and end of the piece in the item."""
-        symbols, hits = _symbols(text), chain.from_iterable(self._automaton.iter(text))
+    def _hits(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Where pieces end in a text, once for each use of the piece, a few thousand at a time."""
+        hits = chain.from_iterable(self._automaton.iter(text))
         while len(found := np.fromiter(islice(hits, 2 * _HITS_AT_ONCE), np.int64)):
-            first = self._first_use[found[1::2]]
+            ends, first = found[0::2] + 1, self._first_use[found[1::2]]
             n_uses = self._first_use[found[1::2] + 1] - first
-            ends = np.repeat(found[0::2] + 1, n_uses)
-            item, in_item, group, in_group = self._uses[ranges(first, n_uses)].T
+            cuts = run_offsets(offsets_of(n_uses)[:-1] // _HITS_AT_ONCE)
+            for part in map(slice, cuts, cuts[1:]):
+                yield np.repeat(ends[part], n_uses[part]), ranges(first[part], n_uses[part])
+
+    def _promising_hits(self, text: str) -> Iterator[np.ndarray]:
+        """Rows of item, end of the piece in the text, and end of the piece in the item."""
+        symbols = _symbols(text)
+        for ends, uses in self._hits(text):
+            item, in_item, group, in_group = self._uses[uses].T
             lengths, slack = self._group_lengths, self._group_budgets[group]
             starts, span = ends - in_group - slack, (lengths[group] + 2 * slack).max()
             close = least_distances(self._masks, lengths, group, symbols, starts, span) <= slack

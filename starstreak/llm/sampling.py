@@ -29,7 +29,7 @@ def labelled_sample(
         The columns `text` and `label`, in random order.
     """
     sizes = keyed(documents).selectExpr(*KEY, "document.doc_id", "octet_length(document.text) AS n")
-    labelled = sizes.where("n > 0").join(labels.where("label IS NOT NULL"), "doc_id")
+    labelled = sizes.where("n > 0").join(labels.where("label IS NOT NULL").distinct(), "doc_id")
     labelled = pin_columnar(labelled.select(*KEY, "n", "label").distinct())
     counts = pin_columnar(labelled.groupBy("label").count())
     n_labels = max(counts.count(), 1)

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starstreak.llm import queries
+from starstreak.llm import decontamination, queries
 from starstreak.llm.decontamination import (
     MatchSettings,
     PieceIndex,
@@ -47,7 +47,8 @@ def test_myers_equals_the_table(pattern, text):
 
 
 @pytest.mark.parametrize("error_rate", [0, 0.01, 0.1, 0.25, 0.5])
-def test_the_filters_lose_no_match(error_rate):
+def test_the_filters_lose_no_match(error_rate, monkeypatch):
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 500)
     draw = random.Random(6)
     items = [prose(draw, n_words) for n_words in (1, 3, 10, 25, 40)] + ["ab" * 40]
     texts = [
