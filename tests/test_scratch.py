@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkFiles
 
 from starstreak.filesystem import exists, qualify
 from starstreak.scratch import (
@@ -73,3 +74,12 @@ def test_a_job_leaves_only_its_result_behind(spark):
         assert sorted(tuples(doubled(spark.range(2)))) == [(0,), (2,)]
         assert len(scratch_files(spark) - before) == 1
     assert not scratch_files(spark) - before
+
+
+def test_a_local_session_without_a_shared_folder_works_inside_spark_s_own(spark):
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    folder = shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    assert Path(folder).parent == Path(SparkFiles.getRootDirectory())
