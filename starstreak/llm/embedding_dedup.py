@@ -117,7 +117,8 @@ def _link(tile: Tile, threshold: float) -> dict[str, np.ndarray]:
 
 def _links(vectors: DataFrame, threshold: float, recall: float, block_size: int) -> DataFrame:
     """Rows that connect distinct vectors, as `id` and `other`, and whose `n_links` add up."""
-    n_vectors, dimension = vectors.selectExpr("count(*)", "max(size(payload))").first()
+    usual_length = F.mode(F.size("payload"), deterministic=True)
+    n_vectors, dimension = vectors.agg(F.count("*"), usual_length).first()
     index = plan_index(n_vectors, dimension or 1, threshold, recall)
     members = pin_columnar(neighbourhoods(pin_columnar(_entries(vectors, index))))
     cliques = pin_columnar(_cliques(members, vectors, threshold, block_size))
