@@ -228,7 +228,8 @@ def train_trigram_model(trusted: DataFrame, shard_words: int = 2**19) -> Trigram
     sizes = weights.select("shard", "load").toArrow()
     loads = np.bincount(sizes["shard"].to_numpy(), sizes["load"].to_numpy(), n_shards)
     weights = weights.drop("load")
-    return TrigramModel(vocabulary, weights, loads, _estimate_lower_orders(weights, len(vocabulary)))
+    lower_orders = _estimate_lower_orders(weights, len(vocabulary))
+    return TrigramModel(vocabulary, weights, loads, lower_orders)
 
 
 def _requests(batch: pa.RecordBatch, vocabulary: Vocabulary, first_tasks: np.ndarray) -> Columns:
@@ -265,7 +266,8 @@ def _answer(batches: Batches, lower_orders: LowerOrders) -> Iterator[Records]:
     for batch in chain([first], batches):
         for (wanted, rows, times), (ids,) in zip(unpack([batch]), unpack([batch], "documents")):
             pair = wanted >> TOKEN_BITS
-            bigram = lower_orders.bigram_probabilities(pair, _look_up(pairs, continuations, pair, 0))
+            continued = _look_up(pairs, continuations, pair, 0)
+            bigram = lower_orders.bigram_probabilities(pair, continued)
             backoff = _look_up(keys, weights, pair << TOKEN_BITS | END, 1)
             factors = (_look_up(keys, weights, wanted, 0) + bigram) * backoff
             costs, predicted = np.rint(-np.log(factors) * 2**16), pair & _TOKEN_MASK != START
@@ -317,7 +319,7 @@ def _score(texts: DataFrame, model: TrigramModel, n_tasks: int) -> DataFrame:
     return map_partitions(replies, add_up, "id bigint, n_tokens bigint, perplexity double")
 
 
-def perplexities(documents: DataFrame, model: TrigramModel, passes: int = 2) -> DataFrame:
+def perplexities(documents: DataFrame, model: TrigramModel, passes: int = 1) -> DataFrame:
     """Score every whole text.
 
     Rows that share a `doc_id` are scored as one document: repeated rows add up their tokens and

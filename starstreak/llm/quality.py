@@ -35,7 +35,7 @@ class QualitySettings:
     tolerance: float = 2.0
     held_out_every: int = 5
     pooled_weight: int = 50
-    passes: int = 2
+    passes: int = 3
 
 
 def _log_quantiles(histogram: DataFrame, quantile: float) -> DataFrame:
@@ -48,7 +48,9 @@ def _log_quantiles(histogram: DataFrame, quantile: float) -> DataFrame:
     return reached.agg((F.min("step") / _STEPS_PER_NAT).alias("log_quantile"))
 
 
-def with_thresholds(scores: DataFrame, reference: DataFrame, settings: QualitySettings) -> DataFrame:
+def with_thresholds(
+    scores: DataFrame, reference: DataFrame, settings: QualitySettings
+) -> DataFrame:
     """Add each row's `threshold`, which is null if there is no reference at all.
 
     Quantiles come from a histogram of all reference rows, in steps of half a percent.
