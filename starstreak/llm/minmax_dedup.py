@@ -17,7 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starstreak.llm.arrays import GOLDEN, digests, lists, mix, offsets_of, overlaps, ranges, sums
+from starstreak.llm.arrays import (
+    GOLDEN,
+    digests,
+    lists,
+    mix,
+    offsets_of,
+    overlaps,
+    owners,
+    ranges,
+    sums,
+)
 from starstreak.llm.components import connected_components, spanning_links
 from starstreak.llm.documents import KEY, KEY_FIELDS, id_and_text, narrow_side
 from starstreak.llm.neighbourhoods import (
@@ -35,6 +45,8 @@ from starstreak.scratch import pin_columnar, pins_result
 _SIGNING_SLICE = 2**19
 # A document with more shingles than this takes up more than one place in a block.
 _SHINGLES_PER_PLACE = 2000
+# Up to this many blocks, comparing them all costs less than counting their shingles first.
+_FEW_BLOCKS = 16
 
 
 @dataclass(frozen=True)
@@ -67,6 +79,11 @@ class NearDuplicateSettings:
         band_misses = 1 - self.threshold ** (2 * self.band_permutations)
         return math.ceil(math.log(self.miss_rate, band_misses)) if band_misses else 1
 
+    def reached_by(self, shared, union):
+        """Whether set sizes, as arrays or columns, reach the threshold, in exact arithmetic."""
+        threshold = Fraction(self.threshold).limit_denominator(10**6)
+        return threshold.denominator * shared >= threshold.numerator * union
+
 
 def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingle hashes of each text, end to end, and their offsets."""
@@ -123,7 +140,6 @@ def _sign(batch: pa.RecordBatch, settings: NearDuplicateSettings) -> Columns:
 
 def _confirm(placements: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Compare the full sets within each tile, and give a spanning forest of the links."""
-    threshold = Fraction(settings.threshold).limit_denominator(10**6)
 
     def add_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, offsets = shingle_sets(batch["payload"], settings.shingle_words)
@@ -134,13 +150,37 @@ def _confirm(placements: DataFrame, texts: DataFrame, settings: NearDuplicateSet
         sizes = np.diff(sets.offsets.to_numpy())
         shared = overlaps(sets.take(tile.left), sets.take(tile.right))
         union = sizes[tile.left, None] + sizes[tile.right] - shared
-        left, right = np.nonzero(threshold.denominator * shared >= threshold.numerator * union)
+        left, right = np.nonzero(settings.reached_by(shared, union))
         others = spanning_links(ids, tile.left[left], tile.right[right])
         return {"id": ids[others < ids], "other": others[others < ids]}
 
     return compare_tiles(placements, texts, add_sets, link, "id bigint, other bigint")
 
 
+def unlinkable_ids(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The `id`s that share too few of their shingles with all other `texts` to link with any.
+
+    Documents with a common passage and some text of their own crowd the same buckets without being
+    near copies. Counting shingles rules them out in linear time, where tiles would take quadratic.
+    """
+
+    def list_shingles(batch: pa.RecordBatch) -> Columns:
+        hashes, offsets = shingle_sets(batch["payload"], settings.shingle_words)
+        sizes = np.diff(offsets)
+        sources = batch.drop_columns("payload").append_column("size", pa.array(sizes))
+        return sources.take(owners(sizes)).append_column("shingle", pa.array(hashes.view(np.int64)))
+
+    source = ["id", "text_hash", "size"]
+    schema = ", ".join(f"{name} bigint" for name in [*source, "shingle"])
+    hashed = texts.withColumn("text_hash", F.xxhash64("payload"))
+    shingles = map_slices(hashed, list_shingles, schema, "payload").groupBy("shingle")
+    holders = shingles.agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in source))
+    own = holders.where("n = 1").groupBy(*source).count()
+    hopeless = own.where(~settings.reached_by(F.col("size") - F.col("count"), F.col("size")))
+    hopeful = hashed.join(hopeless, ["id", "text_hash"], "left_anti")
+    return hopeless.select("id").subtract(hopeful.select("id"))
+
+
 def _components(
     documents: DataFrame, signed: DataFrame, settings: NearDuplicateSettings
 ) -> DataFrame:
@@ -164,8 +204,14 @@ def _components(
 
     crowds = members.join(sizes.where("n_blocks > 1"), "leader").join(components, "id", "left")
     crowds = pin_columnar(crowds.withColumn("group", F.coalesce("component_id", "id")))
-    if crowds.isEmpty():
+    most_blocks = crowds.agg(F.max("n_blocks")).first()[0]
+    if most_blocks is None:
         return components
+    if most_blocks > _FEW_BLOCKS:
+        crowded = texts.join(crowds.where(F.col("n_blocks") > _FEW_BLOCKS), "id", "left_semi")
+        loners = unlinkable_ids(crowded, settings).withColumnRenamed("id", "loner")
+        ruled_out = F.expr(f"id = loner AND n_blocks > {_FEW_BLOCKS}")
+        crowds = pin_columnar(crowds.join(loners, ruled_out, "left_anti"))
     links = _confirm(tiles_across_groups(crowds, settings.block_size), texts, settings)
     return connected_components(links.union(components))
 

@@ -14,6 +14,7 @@ from starstreak.llm.minmax_dedup import (
     drop_near_duplicates,
     minmax_signatures,
     near_duplicates,
+    unlinkable_ids,
 )
 from starstreak.llm.neighbourhoods import neighbourhoods, tiles_across_groups
 from starstreak.session import session_settings
@@ -71,6 +72,18 @@ def test_the_query_equals_comparing_all_pairs(spark, sample_folder):
     assert bag(found) == bag(compare_all_pairs(rows, 85))
 
 
+def test_documents_with_too_much_text_of_their_own_are_ruled_out_by_counting(spark):
+    passage = [f"w{number}" for number in range(89)]
+
+    def text(name: str, n_own: int) -> str:
+        return " ".join(passage + [f"{name}{number}" for number in range(n_own)])
+
+    rows = [(1, text("a", 0)), (2, text("b", 15)), (3, text("c", 16))]
+    rows += [(4, text("d", 99)), (4, text("e", 1))]
+    texts = spark.createDataFrame(rows, "id long, payload string")
+    assert bag(unlinkable_ids(texts, NearDuplicateSettings(threshold=0.85))) == [(3,)]
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     draw = random.Random(4)
     text, other = prose(draw, 100), prose(draw, 100)
