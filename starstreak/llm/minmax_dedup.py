@@ -186,9 +186,8 @@ def _components(
 ) -> DataFrame:
     """Connect equal sets by their digests, and one representative of each by confirmed links."""
     sets = signed.groupBy(*KEY).agg(F.min("id").alias("other"), F.count("*").alias("n"))
-    firsts = narrow_side(sets.where("n > 1"))
-    copies = pin_columnar(signed.join(firsts, KEY).where("other < id").select("id", *KEY, "other"))
-    originals = signed.join(copies, ["id", *KEY], "left_anti")
+    marked = signed.join(narrow_side(sets.where("n > 1")), KEY, "left")
+    copies, originals = marked.where("other < id"), marked.where("coalesce(other, id) = id")
     entries = originals.selectExpr("id", "explode(buckets) AS bucket", "true AS at_home")
     places = F.least(F.ceil(F.max("n_shingles") / _SHINGLES_PER_PLACE), F.lit(settings.block_size))
     loads = signed.groupBy("id").agg(places.alias("load"))
