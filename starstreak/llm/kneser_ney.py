@@ -3,16 +3,17 @@
 With `c` the count of a trigram, `D` its discount, and `R` and `T` the sums of the discounts and
 the counts in its context,
 
-    P(w | u v) = R/T * ((c - D)/R + P(w | v)).
+    P(w | u v) = R/T * (1 + (c - D)/R / P(w | v)) * P(w | v),
 
-The factor in brackets depends on what ends in the pair `v w`, and the next word's factor `R/T` on
-what starts with it. Both are stored in that pair's shard. Scoring is therefore a single join: each
-trigram of a document goes to the shard of its last pair, and the shards' sums are added up. Only
-arrays of one number per token are ever broadcast; the n-gram counts stay distributed.
+and `P(w | v)` follows from `P(w)` in the same way. The bracket is 1 for an unseen n-gram, and so is
+`R/T` for an unseen context. The log probability of a text is thus a sum of one term for each of its
+words, pairs and trigrams, and the model is one table of these terms, keyed by 64-bit hashes.
+Scoring is a single join with that table, which is never collected or broadcast.
 """
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain
@@ -35,14 +36,14 @@ from starstreak.llm.packets import (
     unpack,
 )
 from starstreak.llm.tasks import Columns, map_partitions, map_slices
-from starstreak.llm.vocabulary import END, START, TOKEN_BITS, Vocabulary, learn_vocabulary
+from starstreak.llm.vocabulary import END, MARK_SHAPE, START, Vocabulary, learn_vocabulary, tokenize
 from starstreak.operators.batches import Batches, sum_batches
 from starstreak.scratch import pin_columnar, pins_result
 
 SCORING_ID = "coalesce(bigint(doc_id), xxhash64(text)) AS id"
 
-_TOKEN_MASK = 2**TOKEN_BITS - 1
-_PAIR_MASK = 2 ** (2 * TOKEN_BITS) - 1
+# The shape given to keys that predict no token: pairs, trigrams and the start mark.
+_NO_SHAPE = MARK_SHAPE + 1
 _PACKING_SLICE = 2**22
 _DOCUMENTS_PER_TASK = 50_000
 _REPLIES_HELD = 2**20
@@ -65,60 +66,61 @@ def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
 
 
 def _shards(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    """The shard of the pair that makes up the first two of the three tokens in each key."""
-    hashes = (keys >> TOKEN_BITS).view(np.uint64) * GOLDEN >> 32
-    return (hashes * n_shards >> 32).view(np.int64)
+    return ((keys.view(np.uint64) >> 32) * n_shards >> 32).view(np.int64)
 
 
-def _trigrams(column: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """The keys `u v w` of texts that start with three marks and end with one, and their rows."""
-    tokens, n_words = vocabulary.tokens(column)
-    origins = offsets_of(n_words + 4)
-    marked = np.full(origins[-1], START)
-    marked[ranges(origins[:-1] + 3, n_words)] = tokens
-    marked[origins[1:] - 1] = END
-    keys = marked[:-2] << 2 * TOKEN_BITS | marked[1:-1] << TOKEN_BITS | marked[2:]
-    n_trigrams = np.where(n_words > 0, n_words + 2, 0)
-    return keys[ranges(origins[:-1], n_trigrams)], owners(n_trigrams)
+def _extend(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The keys of n-grams with one more token at their end. A token is its own key."""
+    return mix(mix(keys.view(np.uint64) + GOLDEN) * GOLDEN + tokens.view(np.uint64)).view(np.int64)
+
+
+def _costs(factors: np.ndarray) -> np.ndarray:
+    """Negative logarithms in units of 2 ** -16 nats, whose sums don't depend on their order."""
+    return np.rint(-np.log(factors) * 2**16).astype(np.int64)
+
 
+def _in_order(records: Records) -> Records:
+    order = np.argsort(records[0])
+    return [column[order] for column in records]
 
-def _last_pair_first(keys: np.ndarray) -> np.ndarray:
-    """Turn keys `u v w` into `v w u`."""
-    return (keys & _PAIR_MASK) << TOKEN_BITS | keys >> 2 * TOKEN_BITS
 
+def _trigrams(column: pa.Array) -> tuple[np.ndarray, ...]:
+    """The tokens `u`, `v` and `w`, the shape of `w` and the row of each trigram of some texts.
 
-def _continuations(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a shard's keys, and the number of different tokens seen before each."""
-    runs = run_offsets(keys >> TOKEN_BITS)
-    return keys[runs[:-1]] >> TOKEN_BITS, sums(keys & _TOKEN_MASK != END, runs, np.int64)
+    A text starts with three marks and ends with one.
+    """
+    tokens, shapes, n_words = tokenize(column)
+    origins = offsets_of(n_words + 4)
+    marked, shaped = np.full(origins[-1], START), np.full(origins[-1], _NO_SHAPE, np.uint8)
+    words, ends = ranges(origins[:-1] + 3, n_words), origins[1:] - 1
+    marked[words], shaped[words] = tokens, shapes
+    marked[ends], shaped[ends] = END, MARK_SHAPE
+    n_trigrams = np.where(n_words > 0, n_words + 2, 0)
+    at = ranges(origins[:-1], n_trigrams)
+    return marked[at], marked[at + 1], marked[at + 2], shaped[at + 2], owners(n_trigrams)
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float):
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, defaults: np.ndarray):
     places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
+    return np.where(keys[places] == wanted, values[places], defaults)
 
 
 @dataclass(frozen=True)
 class LowerOrders:
-    """What every shard needs to know about bigrams and unigrams.
+    """What the bigram and unigram levels hold for single tokens.
 
     Attributes:
         discounts: The discounts of the bigrams' continuation counts.
-        totals: For each token, the sum of these counts over the bigrams that start with it, or 1.
-        backoffs: For each token, the weight of the unigram distribution after it.
-        unigrams: Each token's smoothed continuation probability.
+        tokens: Per `token`: the `total` of these counts over the bigrams that start with it, the
+            `backoff` to unigrams after it, its smoothed `unigram` probability, and its `load`.
+        uses: Each `shard` of pairs, with each `token` that occurs in it.
+        leftover: The probability that the unigrams' discounts set free.
     """
 
     discounts: np.ndarray
-    totals: np.ndarray
-    backoffs: np.ndarray
-    unigrams: np.ndarray
-
-    def bigram_probabilities(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """`P(w | v)` for pairs `v w` with these continuation counts. A start mark is certain."""
-        first, second = pairs >> TOKEN_BITS, pairs & _TOKEN_MASK
-        seen = (counts - self.discounts[np.minimum(counts, 3)]) / self.totals[first]
-        return np.where(second == START, 1, seen + self.backoffs[first] * self.unigrams[second])
+    tokens: DataFrame
+    uses: DataFrame
+    leftover: float
 
 
 @dataclass(frozen=True)
@@ -126,29 +128,36 @@ class TrigramModel:
     """A trained model. It can be used until the scratch scope in which it was trained ends.
 
     Attributes:
-        vocabulary: Turns words into tokens.
-        weights: A packet per shard. The key `v w u` holds `(c - D)/R` of the trigram `u v w`, and
-            the key `v w END` holds `R/T` of the context `v w`.
-        loads: The number of training tokens that fell to each shard.
-        lower_orders: The bigram and unigram levels.
+        weights: A packet per shard, with the key and the cost of tokens, pairs and trigrams.
+        loads: The number of n-grams of the training text that fell to each shard.
+        unseen_costs: By shape, the cost of a key that `weights` doesn't hold.
     """
 
-    vocabulary: Vocabulary
     weights: DataFrame
     loads: np.ndarray
-    lower_orders: LowerOrders
+    unseen_costs: np.ndarray
+
 
+def _sum_by_trigram(parts: Sequence[Records]) -> Records:
+    contexts, v, w, counts = (np.concatenate(column) for column in zip(*parts, strict=True))
+    keys = _extend(contexts, w)
+    order = np.argsort(keys)
+    runs = run_offsets(keys[order])
+    at = order[runs[:-1]]
+    return _in_order((contexts[at], v[at], w[at], sums(counts[order], runs)))
 
-def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary, n_shards: int) -> DataFrame:
-    """A packet of keys `u v w` and counts for each shard of contexts."""
+
+def _count_trigrams(texts: DataFrame, n_shards: int) -> DataFrame:
+    """A packet for each shard of contexts: the key of `u v`, then `v`, `w` and the count."""
 
     def count(batch: pa.RecordBatch) -> Columns:
-        keys, _ = _trigrams(batch["text"], vocabulary)
-        keys, counts = np.unique(keys[keys & _TOKEN_MASK != START], return_counts=True)
-        return deal(_shards(keys, n_shards), (keys, counts))
+        u, v, w, *_ = _trigrams(batch["text"])
+        u, v, w = (tokens[w != START] for tokens in (u, v, w))
+        records = _sum_by_trigram([(_extend(u, v), v, w, np.ones_like(w))])
+        return deal(_shards(records[0], n_shards), records)
 
     def add_up(batches: Batches) -> Iterator[Columns]:
-        if records := merge(unpack(batches)):
+        if records := merge(unpack(batches), _sum_by_trigram):
             yield deal(_shards(records[0], n_shards), records)
 
     partial = map_slices(texts, count, PACKET_FIELDS, size=_PACKING_SLICE)
@@ -156,58 +165,120 @@ def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary, n_shards: int) ->
 
 
 @pins_result
-def _weigh_trigrams(texts: DataFrame, vocabulary: Vocabulary, n_shards: int) -> DataFrame:
-    """The table `TrigramModel.weights`, with each shard's `load`."""
-    counted = pin_columnar(_count_trigrams(texts, vocabulary, n_shards))
+def _weigh_trigrams(texts: DataFrame, n_shards: int) -> DataFrame:
+    """Two packets for each shard of pairs, told apart by their `kind`.
+
+    That of `contexts` has the key, the cost of `R/T` and no load. That of `trigrams` has `v`, `w`,
+    the key, `(c - D)/R` and the count of each trigram that ends in one of the pairs.
+    """
+    counted = pin_columnar(_count_trigrams(texts, n_shards))
 
     def tally(batch: pa.RecordBatch) -> np.ndarray:
-        return sum(_counts_of_counts(counts) for _, counts in unpack([batch]))
+        return sum(_counts_of_counts(counts) for *_, counts in unpack([batch]))
 
     discounts = estimate_discounts(sum_batches(counted, tally, (4,)))
 
+    def weigh_contexts(batches: Batches) -> Iterator[Columns]:
+        for contexts, _, _, counts in unpack(batches):
+            taken = discounts[np.minimum(counts, 3)]
+            keys, reserved, totals = sum_by_key([(contexts, taken, counts)])
+            records = keys, _costs(reserved / totals), np.zeros_like(keys)
+            yield deal(_shards(keys, n_shards), records)
+
     def weigh(batches: Batches) -> Iterator[Columns]:
-        for keys, counts in unpack(batches):
-            contexts, taken = run_offsets(keys >> TOKEN_BITS), discounts[np.minimum(counts, 3)]
-            reserved = sums(taken, contexts)
-            boosts = (counts - taken) / np.repeat(reserved, np.diff(contexts))
-            backoffs = reserved / sums(counts, contexts)
-            context_keys = keys[contexts[:-1]] & ~_TOKEN_MASK | END
-            for records in (
-                sum_by_key([(_last_pair_first(keys), np.float32(boosts), counts)]),
-                (context_keys, np.float32(backoffs), np.zeros_like(context_keys)),
-            ):
-                yield deal(_shards(records[0], n_shards), records)
+        for contexts, v, w, counts in unpack(batches):
+            runs, taken = run_offsets(contexts), discounts[np.minimum(counts, 3)]
+            boosts = (counts - taken) / np.repeat(sums(taken, runs), np.diff(runs))
+            records = _in_order((v, w, _extend(contexts, w), np.float32(boosts), counts))
+            yield deal(_shards(_extend(*records[:2]), n_shards), records)
 
     def gather(batches: Batches) -> Iterator[Columns]:
-        if records := merge(unpack(batches)):
-            keys, weights, counts = records
-            yield deal(_shards(keys, n_shards), (keys, weights)) | {"load": [counts.sum()]}
+        if parts := list(unpack(batches)):
+            records = _in_order([np.concatenate(column) for column in zip(*parts, strict=True)])
+            yield deal(_shards(_extend(*records[:2]), n_shards), records)
 
     dealt = by_shard(map_partitions(counted, weigh, PACKET_FIELDS), n_shards)
-    return map_partitions(dealt, gather, f"{PACKET_FIELDS}, load bigint")
+    trigrams = map_partitions(dealt, gather, PACKET_FIELDS).withColumn("kind", F.lit("trigrams"))
+    backoffs = map_partitions(counted, weigh_contexts, PACKET_FIELDS)
+    return trigrams.union(backoffs.withColumn("kind", F.lit("contexts")))
 
 
-def _estimate_lower_orders(weights: DataFrame, n_tokens: int) -> LowerOrders:
-    def tally(batch: pa.RecordBatch) -> np.ndarray:
-        """Per token: the bigrams from it by count, 0 to 5 or more; their sum; those to it."""
-        table = np.zeros((8, n_tokens))
-        for keys, _ in unpack([batch]):
-            pairs, counts = _continuations(keys)
-            np.add.at(table, (np.minimum(counts, 5), pairs >> TOKEN_BITS), 1)
-            table[6] += np.bincount(pairs >> TOKEN_BITS, counts, n_tokens)
-            table[7] += np.bincount(pairs & _TOKEN_MASK, counts > 0, n_tokens)
-        return table
-
-    table = sum_batches(weights, tally, (8, n_tokens)).astype(np.int64)
-    by_count, totals, arrivals = table[:6], table[6], table[7]
-    discounts = estimate_discounts(by_count[1:5].sum(axis=1))
-    reserved = discounts[np.minimum(np.arange(6), 3)] @ by_count
-    backoffs = np.where(totals > 0, reserved / np.maximum(totals, 1), 1)
-
-    taken = estimate_discounts(_counts_of_counts(arrivals))[np.minimum(arrivals, 3)]
-    seen = (arrivals - taken) / max(arrivals.sum(), 1)
-    unigrams = seen + (1 - seen.sum()) / (n_tokens - 1)
-    return LowerOrders(discounts, np.maximum(totals, 1), backoffs, unigrams)
+def _estimate_lower_orders(trigrams: DataFrame, vocabulary: Vocabulary) -> LowerOrders:
+    names = ["n1", "n2", "n3", "n4", "n5", "total", "arrivals", "load"]
+
+    def tally(batches: Batches) -> Iterator[Columns]:
+        """Per token: the bigrams from it by count, 1 to 5 or more; their sum; those to it."""
+        for batch in batches:
+            for shard, (v, w, *_, times) in zip(batch["shard"].to_pylist(), unpack([batch])):
+                _, at, pairs, counts = np.unique_all(_extend(v, w))
+                none, loads = np.zeros_like(counts), np.bincount(pairs, times).astype(np.int64)
+                by_count = [np.minimum(counts, 5) == count for count in range(1, 6)]
+                leaving = v[at], *by_count, counts, none, none
+                tokens, *columns = sum_by_key([leaving, (w[at], *[none] * 6, none + 1, loads)])
+                place = {"shard": np.full(len(tokens), shard), "token": tokens}
+                yield place | dict(zip(names, columns, strict=True))
+
+    schema = ", ".join(["shard int", *(f"{name} bigint" for name in ("token", *names))])
+    uses = pin_columnar(map_partitions(trigrams, tally, schema))
+    tokens = pin_columnar(uses.groupBy("token").agg(*(F.sum(name).alias(name) for name in names)))
+    arrivals, total = F.col("arrivals"), F.col("total")
+    tallies = [F.sum(name) for name in names[:4]]
+    tallies += [F.count_if(F.least(arrivals, F.lit(5)) == count) for count in range(1, 6)]
+    table = np.array([value or 0 for value in tokens.agg(*tallies, F.sum(arrivals)).first()])
+    discounts, by_arrivals, n_pairs = estimate_discounts(table[:4]), table[4:9], int(table[9])
+
+    classes = np.minimum(np.arange(6), 3)
+    taken = estimate_discounts(by_arrivals[:4])[classes]
+    leftover = float(taken[1:] @ by_arrivals / n_pairs) if n_pairs else 1.0
+    seen = arrivals - F.lit(taken.tolist())[F.least(arrivals, F.lit(5)).cast("int")]
+    reserved = sum(F.col(name) * cut for name, cut in zip(names, discounts[classes[1:]].tolist()))
+    backoff = F.when(total > 0, reserved / total).otherwise(1.0).alias("backoff")
+    unigram = (seen / max(n_pairs, 1) + leftover * vocabulary.uniform).alias("unigram")
+    tokens = tokens.select("token", "total", backoff, unigram, "load")
+    return LowerOrders(discounts, tokens, uses.select("shard", "token"), leftover)
+
+
+def _token_costs(lower_orders: LowerOrders, n_shards: int) -> DataFrame:
+    """Packets of key, cost and load: a token's probability, and the backoff after it."""
+
+    def price(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            tokens, backoffs, unigrams, loads = _in_order([x.to_numpy() for x in batch.columns])
+            costs = _costs(np.where(tokens == START, 1, unigrams) * backoffs)
+            yield deal(_shards(tokens, n_shards), (tokens, costs, loads))
+
+    return map_partitions(lower_orders.tokens.drop("total"), price, PACKET_FIELDS)
+
+
+def _ngram_costs(trigrams: DataFrame, lower_orders: LowerOrders, n_shards: int) -> DataFrame:
+    """Packets of key, cost and load: what a pair or trigram gains over backing off."""
+    discounts = lower_orders.discounts
+
+    def send_tokens(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            tokens, shards, totals, *shares = _in_order([x.to_numpy() for x in batch.columns])
+            yield deal(shards, (tokens, totals, *map(np.float32, shares)))
+
+    def price(batches: Batches) -> Iterator[Columns]:
+        packets = defaultdict(list)
+        for batch in batches:
+            for kind, records in zip(batch["kind"].to_pylist(), unpack([batch])):
+                packets[kind].append(records)
+        for v, w, keys, boosts, times in packets["trigrams"]:
+            tokens, totals, backoffs, unigrams = sum_by_key(packets["tokens"])
+            pairs, at, numbers, counts = np.unique_all(_extend(v, w))
+            first, second = np.searchsorted(tokens, v[at]), np.searchsorted(tokens, w[at])
+            backed_off = np.float64(backoffs[first]) * unigrams[second]
+            bigrams = (counts - discounts[np.minimum(counts, 3)]) / totals[first] + backed_off
+            for records in (
+                (pairs, _costs(bigrams / backed_off), np.bincount(numbers, times).astype(np.int64)),
+                _in_order((keys, _costs(1 + boosts / bigrams[numbers]), times)),
+            ):
+                yield deal(_shards(records[0], n_shards), records)
+
+    wanted = lower_orders.uses.join(lower_orders.tokens.drop("load"), "token")
+    sent = map_partitions(wanted, send_tokens, PACKET_FIELDS).withColumn("kind", F.lit("tokens"))
+    return map_partitions(by_shard(trigrams.union(sent), n_shards), price, PACKET_FIELDS)
 
 
 def train_trigram_model(trusted: DataFrame, shard_words: int = 2**19) -> TrigramModel:
@@ -224,59 +295,78 @@ def train_trigram_model(trusted: DataFrame, shard_words: int = 2**19) -> Trigram
     vocabulary = learn_vocabulary(texts)
     cores = texts.sparkSession.sparkContext.defaultParallelism
     n_shards = max(math.ceil(vocabulary.n_words / shard_words), cores)
-    weights = _weigh_trigrams(texts, vocabulary, n_shards)
+    leftover = 1.0
+
+    def gather(batches: Batches) -> Iterator[Columns]:
+        if records := merge(unpack(batches)):
+            keys, costs, counts = records
+            yield deal(_shards(keys, n_shards), (keys, costs)) | {"load": [counts.sum()]}
+
+    @pins_result
+    def estimate() -> DataFrame:
+        nonlocal leftover
+        weighed = _weigh_trigrams(texts, n_shards)
+        trigrams = weighed.where("kind = 'trigrams'")
+        lower_orders = _estimate_lower_orders(trigrams, vocabulary)
+        leftover = lower_orders.leftover
+        costs = weighed.where("kind = 'contexts'").drop("kind")
+        costs = costs.union(_token_costs(lower_orders, n_shards))
+        costs = costs.union(_ngram_costs(trigrams, lower_orders, n_shards))
+        return map_partitions(by_shard(costs, n_shards), gather, f"{PACKET_FIELDS}, load bigint")
+
+    weights = estimate()
     sizes = weights.select("shard", "load").toArrow()
     loads = np.bincount(sizes["shard"].to_numpy(), sizes["load"].to_numpy(), n_shards)
-    weights = weights.drop("load")
-    lower_orders = _estimate_lower_orders(weights, len(vocabulary))
-    return TrigramModel(vocabulary, weights, loads, lower_orders)
+    unseen_costs = _costs(np.append(leftover * vocabulary.unseen_shares, 1))
+    return TrigramModel(weights.drop("load"), loads, unseen_costs)
 
 
-def _requests(batch: pa.RecordBatch, vocabulary: Vocabulary, first_tasks: np.ndarray) -> Columns:
-    """For each task, a packet of counted trigrams and a packet of the documents they are from."""
-    keys, rows = _trigrams(batch["text"], vocabulary)
+def _requests(batch: pa.RecordBatch, first_tasks: np.ndarray) -> Columns:
+    """For each task, packets of counted n-grams, each with a packet of their documents."""
+    u, v, w, shapes, rows = _trigrams(batch["text"])
     ids, id_numbers = np.unique(batch["id"].to_numpy(), return_inverse=True)
-    keys, key_numbers = np.unique(_last_pair_first(keys), return_inverse=True)
-    cells, times = np.unique(key_numbers << 32 | id_numbers[rows], return_counts=True)
-    keys, rows = keys[cells >> 32], cells & (2**32 - 1)
-
-    shards = _shards(keys, len(first_tasks) - 1)
-    salts = (mix(ids.view(np.uint64)) >> 1).view(np.int64)
-    tasks = first_tasks[shards] + salts[rows] % np.diff(first_tasks)[shards]
-    present, numbers = np.unique(tasks << 32 | rows, return_inverse=True)
-    numbers -= np.searchsorted(present >> 32, np.arange(first_tasks[-1]))[tasks]
-    documents = deal(present >> 32, [ids[present & (2**32 - 1)]])
-    return deal(tasks, (keys, numbers, times)) | {"documents": documents["packet"]}
-
-
-def _answer(batches: Batches, lower_orders: LowerOrders) -> Iterator[Records]:
+    salts, sources = (mix(ids.view(np.uint64)) >> 1).view(np.int64), id_numbers[rows] << 8
+
+    requests = {"shard": [], "packet": [], "documents": []}
+    orders = (w, shapes), (_extend(v, w), _NO_SHAPE), (_extend(_extend(u, v), w), _NO_SHAPE)
+    for keys, shapes in orders:
+        keys, key_numbers = np.unique(keys, return_inverse=True)
+        cells, times = np.unique(key_numbers << 32 | sources | shapes, return_counts=True)
+        keys, rows, shapes = keys[cells >> 32], cells >> 8 & (2**24 - 1), cells & (2**8 - 1)
+
+        shards = _shards(keys, len(first_tasks) - 1)
+        tasks = first_tasks[shards] + salts[rows] % np.diff(first_tasks)[shards]
+        present, numbers = np.unique(tasks << 32 | rows, return_inverse=True)
+        numbers -= np.searchsorted(present >> 32, np.arange(first_tasks[-1]))[tasks]
+        requests["documents"] += deal(present >> 32, [ids[present & (2**32 - 1)]])["packet"]
+        for name, values in deal(tasks, (keys, numbers, times, shapes)).items():
+            requests[name].extend(values)
+    return requests
+
+
+def _answer(batches: Batches, unseen_costs: np.ndarray) -> Iterator[Records]:
     """Join one shard's weights, which come first, with each packet of requests.
 
-    Gives each document's id, its share of the negative log probability in units of 2 ** -16 nats,
-    whose sums don't depend on their order, and the number of tokens predicted.
+    Gives each document's id, its share of the cost, and the number of tokens predicted.
     """
-    keys, weights = np.array([-1]), np.ones(1, np.float32)
+    keys, weights = np.array([START]), np.array([0])
     first = next(batches, None)
     if first is None:
         return
     if first["documents"].null_count:
         (keys, weights), first = next(unpack([first])), first.slice(1)
-    pairs, continuations = _continuations(keys)
 
     for batch in chain([first], batches):
-        for (wanted, rows, times), (ids,) in zip(unpack([batch]), unpack([batch], "documents")):
-            pair = wanted >> TOKEN_BITS
-            continued = _look_up(pairs, continuations, pair, 0)
-            bigram = lower_orders.bigram_probabilities(pair, continued)
-            backoff = _look_up(keys, weights, pair << TOKEN_BITS | END, 1)
-            factors = (_look_up(keys, weights, wanted, 0) + bigram) * backoff
-            costs, predicted = np.rint(-np.log(factors) * 2**16), pair & _TOKEN_MASK != START
+        for request, (ids,) in zip(unpack([batch]), unpack([batch], "documents")):
+            wanted, rows, times, shapes = request
+            costs = _look_up(keys, weights, wanted, unseen_costs[shapes])
+            predicted = shapes != _NO_SHAPE
             yield ids, *(np.bincount(rows, x * times).astype(np.int64) for x in (costs, predicted))
 
 
 def _score(texts: DataFrame, model: TrigramModel, n_tasks: int) -> DataFrame:
-    """Join the trigrams of texts with the model. A busy shard is copied to several tasks."""
-    vocabulary, lower_orders = model.vocabulary, model.lower_orders
+    """Join the n-grams of texts with the model. A busy shard is copied to several tasks."""
+    unseen_costs = model.unseen_costs
     shares = (model.loads + 1) / (model.loads + 1).sum()
     first_tasks = offsets_of(np.rint(shares * max(n_tasks, len(shares))).clip(1).astype(int))
 
@@ -292,7 +382,7 @@ def _score(texts: DataFrame, model: TrigramModel, n_tasks: int) -> DataFrame:
 
     def reply(batches: Batches) -> Iterator[Columns]:
         replies, n_held = [], 0
-        for records in _answer(batches, lower_orders):
+        for records in _answer(batches, unseen_costs):
             replies.append(records)
             n_held += len(records[0])
             if n_held > _REPLIES_HELD:
@@ -308,7 +398,7 @@ def _score(texts: DataFrame, model: TrigramModel, n_tasks: int) -> DataFrame:
 
     requests = map_slices(
         texts,
-        lambda batch: _requests(batch, vocabulary, first_tasks),
+        lambda batch: _requests(batch, first_tasks),
         f"{PACKET_FIELDS}, documents {PACKET_TYPE}",
         size=_PACKING_SLICE,
     )

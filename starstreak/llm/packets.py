@@ -2,11 +2,11 @@
 
 A row per n-gram costs Spark some thirty bytes and a hash-table probe. Here a task sorts its records
 and sends one row per receiving shard, with every column split into byte planes and compressed.
-That takes about five bytes per record. Where a record goes depends only on the record, so a task
+A record then takes little more than its hashes. Where it goes depends only on the record, so a task
 that is run again may cut its packets differently without harm.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -75,16 +75,18 @@ def sum_by_key(parts: Sequence[Records]) -> Records:
     return keys[order[runs[:-1]]], *(sums(column[order], runs) for column in others)
 
 
-def merge(parts: Iterable[Records]) -> Records | None:
-    """Like `sum_by_key`, in memory that follows the distinct keys. None if there are no parts."""
+def merge(
+    parts: Iterable[Records], combine: Callable[[Sequence[Records]], Records] = sum_by_key
+) -> Records | None:
+    """Like `combine`, in memory that follows the distinct keys. None if there are no parts."""
     held, n_held, n_distinct = [], 0, 0
     for part in parts:
         held.append(part)
         n_held += len(part[0])
         if n_held > 2 * n_distinct + _COMPACT_AT:
-            held = [sum_by_key(held)]
+            held = [combine(held)]
             n_held = n_distinct = len(held[0][0])
-    return sum_by_key(held) if held else None
+    return combine(held) if held else None
 
 
 def by_shard(packets: DataFrame, n_shards: int) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Turning words into the 16-bit tokens of an n-gram model.
+"""Turning words into the 64-bit tokens of an n-gram model.
 
-Frequent words have a token each. Any other word gets one of 4,096 classes by its hash and its
-shape, so a word in capitals or studded with symbols isn't as likely as any rare word. A word said
-three or more times running gets a token for the length of the run, which a trigram couldn't see.
+Every word's token is its hash, so no list of words is needed to read a text. A word said three or
+more times running gets a mark for the length of the run, which a trigram couldn't see. A word's
+shape counts only if the model has never seen the word: one in capitals or studded with symbols
+isn't as likely as any new word.
 """
 
 import string
@@ -10,7 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,66 +19,75 @@ from starstreak.llm.tasks import Columns, map_slices
 from starstreak.llm.texts import Texts, Words
 from starstreak.scratch import pin_columnar, scratch_scope
 
-TOKEN_BITS = 16
 START, END = 0, 1
+N_SHAPES = 4**3
+MARK_SHAPE = N_SHAPES
 
 _LONGEST_RUN = 63
-_FIRST_CLASS = _LONGEST_RUN + 1
-_CLASSES_PER_SHAPE = 64
-_FIRST_WORD = _FIRST_CLASS + 4**3 * _CLASSES_PER_SHAPE
 _COUNTING_SLICE = 2**22
 
-_BYTE_KINDS = np.zeros(256, np.int64)
+_BYTE_KINDS = np.zeros(256, np.uint8)
 _BYTE_KINDS[list(string.ascii_uppercase.encode())] = 1
 _BYTE_KINDS[list(string.digits.encode())] = 2
 _BYTE_KINDS[list(string.punctuation.encode())] = 3
 
 
-def _shapes(words: Words, chosen: np.ndarray) -> np.ndarray:
-    """The kinds of the first byte and the last two bytes of some words, as one number."""
-    data, first, last = words.texts.data, words.starts[chosen], words.stops[chosen] - 1
+def _shapes(words: Words) -> np.ndarray:
+    """The kinds of the first byte and the last two bytes of each word, as one number."""
+    data, first, last = words.texts.data, words.starts, words.stops - 1
     kinds = [_BYTE_KINDS[data[at]] for at in (first, np.maximum(first, last - 1), last)]
     return 16 * kinds[0] + 4 * kinds[1] + kinds[2]
 
 
+def tokenize(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The token and the shape of every word of some texts, and the number of words in each text."""
+    words = Texts.of(column).words()
+    tokens, shapes = words.hashes().view(np.int64), _shapes(words)
+    repeats = ranges(0, np.diff(run_offsets(tokens, owners(words.counts))))
+    in_run = repeats > END
+    tokens[in_run], shapes[in_run] = np.minimum(repeats[in_run], _LONGEST_RUN), MARK_SHAPE
+    return tokens, shapes, words.counts
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """The words that have a token of their own.
+    """How many words a text holds. The words themselves stay in the model's shards.
 
     Attributes:
-        hashes: Their hashes, the most frequent first.
-        n_words: The length of the text that they were counted in.
+        n_different: The number of different words.
+        n_words: The length of the text.
+        seen_once: For each shape, the number of words that occur only once.
     """
 
-    hashes: np.ndarray
+    n_different: int
     n_words: int
+    seen_once: np.ndarray
 
-    def __len__(self) -> int:
-        return _FIRST_WORD + len(self.hashes)
+    @property
+    def uniform(self) -> float:
+        """An equal share for each word, each mark but the start, and all unseen words together."""
+        return 1 / (self.n_different + _LONGEST_RUN + 1)
 
-    def tokens(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The token of every word of some texts, and the number of words in each text."""
-        words = Texts.of(column).words()
-        hashes = words.hashes().view(np.int64)
-        ranks = pc.index_in(pa.array(hashes), pa.array(self.hashes)).fill_null(-1).to_numpy()
-        tokens, rare = ranks.astype(np.int64) + _FIRST_WORD, np.flatnonzero(ranks < 0)
-        classes = _shapes(words, rare) * _CLASSES_PER_SHAPE + hashes[rare] % _CLASSES_PER_SHAPE
-        tokens[rare] = _FIRST_CLASS + classes
-        repeats = ranges(0, np.diff(run_offsets(hashes, owners(words.counts))))
-        return np.where(repeats > END, np.minimum(repeats, _LONGEST_RUN), tokens), words.counts
+    @property
+    def unseen_shares(self) -> np.ndarray:
+        """An unseen token's share by its shape. New words are shaped like those seen once."""
+        return self.uniform * np.append((self.seen_once + 1) / (self.seen_once + 1).sum(), 1)
 
 
 def _count_words(batch: pa.RecordBatch) -> Columns:
-    hashes, counts = np.unique_counts(Texts.of(batch["text"]).words().hashes())
-    return {"word": hashes, "n": counts}
+    words = Texts.of(batch["text"]).words()
+    hashes, places, counts = np.unique(words.hashes(), return_index=True, return_counts=True)
+    return {"word": hashes, "shape": _shapes(words)[places], "n": counts}
 
 
 @scratch_scope()
 def learn_vocabulary(texts: DataFrame) -> Vocabulary:
-    """Count all words of a `text` column. The commonest of those seen twice get the free tokens."""
-    partial = map_slices(texts, _count_words, "word bigint, n bigint", size=_COUNTING_SLICE)
-    counts = pin_columnar(partial.groupBy("word").agg(F.sum("n").alias("n")))
-    ranked = counts.where("n > 1").orderBy(F.desc("n"), "word")
-    commonest = ranked.limit(2**TOKEN_BITS - _FIRST_WORD)
-    n_words = counts.agg(F.sum("n")).first()[0] or 0
-    return Vocabulary(commonest.toArrow()["word"].to_numpy(), n_words)
+    """Count all words of a `text` column."""
+    schema = "word bigint, shape int, n bigint"
+    partial = map_slices(texts, _count_words, schema, size=_COUNTING_SLICE)
+    by_shape = partial.groupBy("word", "shape").agg(F.sum("n").alias("n")).groupBy("shape")
+    tallies = "count(*) AS different", "sum(n) AS words", "count_if(n = 1) AS once"
+    table = np.zeros((3, N_SHAPES), np.int64)
+    for shape, *counts in pin_columnar(by_shape.agg(*map(F.expr, tallies))).collect():
+        table[:, shape] = counts
+    return Vocabulary(int(table[0].sum()), int(table[1].sum()), table[2])

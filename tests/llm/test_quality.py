@@ -2,7 +2,9 @@
 
 import math
 import random
+import string
 from collections import Counter, defaultdict
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +25,20 @@ from tests.llm.samples import bag, documents_of, odd_rows, prose, vocabulary
 
 # Each word about as often as one over its rank.
 WORDS = [word for rank, word in enumerate(vocabulary(1500), 1) for _ in range(1500 // rank)]
+MARKS = range(END, 64)
+
+
+def shape(word: bytes) -> tuple:
+    kinds = string.ascii_uppercase, string.digits, string.punctuation
+    return tuple(chr(byte) in kind for byte in (word[0], word[-2:][0], word[-1]) for kind in kinds)
 
 
 class TextbookModel:
-    """Interpolated modified Kneser-Ney in dictionaries."""
+    """Interpolated modified Kneser-Ney in dictionaries, on the words themselves."""
 
-    def __init__(self, texts: list[str], tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, texts: list[str]):
+        self.words = Counter(word for text in texts for word in text.encode().split())
+        self.seen_once = Counter(shape(word) for word, count in self.words.items() if count == 1)
         self.counts = {3: Counter(gram for text in texts for gram in self.trigrams(text))}
         for order in (2, 1):
             self.counts[order] = Counter(gram[1:] for gram in self.counts[order + 1])
@@ -37,20 +46,28 @@ class TextbookModel:
         for order, counts in self.counts.items():
             n = Counter(counts.values())
             y = n[1] / (n[1] + 2 * n[2])
-            estimates = [k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3)]
+            estimable = all(n[k] for k in (1, 2, 3, 4))
+            estimates = [k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3)] if estimable else [0]
             self.discounts[order] = [0, *(estimates if min(estimates) > 0 else (0.5, 1, 1.5))]
             for gram, count in counts.items():
                 self.totals[gram[:-1]] += count
                 self.reserved[gram[:-1]] += self.discounts[order][min(count, 3)]
 
     def trigrams(self, text: str) -> list[tuple]:
-        tokens = [START, START, *self.tokenizer.tokens(pa.array([text]))[0].tolist(), END]
+        runs = (enumerate(run) for _, run in groupby(text.encode().split()))
+        words = (word if n < 2 else min(n, MARKS[-1]) for run in runs for n, word in run)
+        tokens = [START, START, *words, END]
         return list(zip(tokens, tokens[1:], tokens[2:]))
 
+    def base(self, token) -> float:
+        uniform = 1 / (len(self.words) + len(MARKS) + 1)
+        if token in self.words or token in MARKS:
+            return uniform
+        return uniform * (self.seen_once[shape(token)] + 1) / (self.seen_once.total() + 4**3)
+
     def probability(self, gram: tuple) -> float:
-        if not gram:
-            return 1 / (len(self.tokenizer) - 1)
-        lower, count = self.probability(gram[1:]), self.counts[len(gram)][gram]
+        lower = self.probability(gram[1:]) if gram[1:] else self.base(gram[0])
+        count = self.counts[len(gram)][gram]
         if not (total := self.totals[gram[:-1]]):
             return lower
         discount = self.discounts[len(gram)][min(count, 3)]
@@ -70,9 +87,9 @@ def test_perplexities_equal_the_textbook_s_however_the_work_is_cut(spark, as_if_
     trusted = [prose(draw, draw.randint(1, 200), WORDS) for _ in range(120)] + ["to be " * 3000]
     training = documents_of(spark, [*enumerate([*trusted, None, " "])])
     model = train_trigram_model(training, shard_words)
-    textbook = TextbookModel(trusted, model.vocabulary)
+    textbook = TextbookModel(trusted)
     context = textbook.trigrams(trusted[0])[3][:2]
-    following = range(END, len(model.vocabulary))
+    following = [*MARKS, *textbook.words, *map(bytes, product(b"zZ0#", repeat=3))]
     assert sum(textbook.probability((*context, token)) for token in following) == pytest.approx(1)
 
     rows = [*enumerate([*trusted[-9:], *(prose(draw, 80, WORDS) for _ in range(30))]), *odd_rows()]
@@ -86,6 +103,19 @@ def test_perplexities_equal_the_textbook_s_however_the_work_is_cut(spark, as_if_
             assert (n_tokens, perplexity) == (0, None)
 
 
+def test_every_word_of_a_large_vocabulary_is_told_from_unseen_words(spark):
+    words = vocabulary(80_040)
+    twice, once, unseen = words[:70_000], words[70_000:80_000], words[80_000:]
+    trusted = [" ".join(twice), " ".join(reversed(twice)), " ".join(once)]
+    model = train_trigram_model(documents_of(spark, [*enumerate(trusted)]))
+    seen = [*twice[::1000], *once[::250]]
+    probes = documents_of(spark, [*enumerate([*seen, *unseen])])
+    scores = dict(perplexities(probes, model).select("document.text", "perplexity").collect())
+    assert {scores[word] for word in seen}.isdisjoint(scores[word] for word in unseen)
+    textbook = TextbookModel(trusted)
+    assert scores == pytest.approx({word: textbook.perplexity(word) for word in scores}, rel=1e-4)
+
+
 def test_thresholds_are_quantiles_of_each_language_drawn_towards_the_pooled_one(spark):
     scales = {"a": 1.0, None: 1000.0}
     rows = [(lang, scales[lang] * n) for lang in scales for n in range(1, 101)]
