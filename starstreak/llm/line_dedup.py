@@ -6,27 +6,23 @@ is fetched only for leaves of the `template_tree` that enough documents reach.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starstreak.llm.components import connected_components
 from starstreak.llm.documents import KEY, KEY_FIELDS, keyed, keyed_texts, narrow_side
-from starstreak.llm.tasks import (
-    Columns,
-    key_offsets,
-    map_partitions,
-    map_slices,
-    slices,
-    whole_groups,
-)
-from starstreak.llm.template_tree import generalise, masked_sql, parse_lines
+from starstreak.llm.tasks import Columns, map_partitions, map_slices, slices
+from starstreak.llm.template_tree import Leaf, hashed_lines, masked_sql, parse_lines, segments_sql
 from starstreak.operators.batches import Batches
 from starstreak.scratch import pin_columnar, pins_result
 
 _SHAPE = ["leaf", "shape"]
-_SEGMENTS = 3
+_PART = ["leaf", "part"]
+_ROWS_AT_ONCE = 2**10
 
 
 @dataclass(frozen=True)
@@ -39,8 +35,8 @@ class TemplateSettings:
         min_documents: A template recurs if this many different texts hold it. Exact copies of a
             document count once, so being copied doesn't empty it.
         keep_first: Whether the document with the least id keeps its lines of a recurring template.
-        max_leaf: The most different lines that one task parses together. A fuller leaf is parsed
-            in parts, whose templates then meet again by each third of their tokens in turn.
+        max_leaf: A leaf with more different lines is split into parts that can't share a template.
+            It changes how the work is divided, never the result.
     """
 
     depth: int = 2
@@ -71,43 +67,61 @@ def _candidate_shapes(documents: DataFrame, lines: DataFrame, min_documents: int
     return fetched.selectExpr(*_SHAPE, f"{masked_sql('line')} AS template").distinct()
 
 
-def _generalise_leaves(shapes: DataFrame, route: str, settings: TemplateSettings) -> DataFrame:
-    """Run Drain over the distinct templates that share a leaf and the value of the SQL `route`.
+def _with_parts(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The shapes, each with the `part` of its leaf in which it is parsed.
 
-    Returns the shapes with their new `template`, and whether their group had to be `divided`.
+    A line that joins a template is similar to all its lines, and shares a segment with each. So
+    lines that no chain of shared segments connects never affect each other's templates.
     """
-
-    def parse_partition(batches: Batches) -> Iterator[Columns]:
-        for batch in whole_groups(slices(batches, "template"), ["group", "part"]):
-            general = []
-            for start, stop in pairwise(key_offsets(batch, ["group", "part"])):
-                general += generalise(batch["template"][start:stop], settings.similarity)
-            yield batch.append_column("general", pa.array(general))
-
-    group = f"xxhash64(leaf, {route}) AS group"
-    templates = shapes.selectExpr("leaf", "template", group).distinct()
-    n_parts = F.ceil(F.count("*") / settings.max_leaf).alias("n_parts")
-    sizes = templates.groupBy("group").agg(n_parts)
-    parts = templates.join(narrow_side(sizes), "group").selectExpr(
-        "*", "pmod(xxhash64(group, template), n_parts) AS part", "n_parts > 1 AS divided"
+    sizes = shapes.groupBy("leaf").count()
+    crowded = pin_columnar(sizes.where(F.col("count") > settings.max_leaf).select("leaf"))
+    whole = shapes.selectExpr(*_SHAPE, "template", "0L AS part")
+    if crowded.isEmpty():
+        return whole
+    crowded = narrow_side(crowded)
+    crowd = shapes.join(crowded, "leaf", "left_semi").withColumn("id", F.col("shape"))
+    segments = pin_columnar(
+        crowd.withColumn("tokens", F.split("template", " "))
+        .selectExpr("id", "leaf", f"explode({segments_sql('tokens', settings.similarity)}) AS code")
+        .selectExpr("id", "xxhash64(leaf, code) AS segment")
     )
-    parts = parts.repartition("group", "part").sortWithinPartitions("group", "part", "template")
-    schema = "leaf bigint, template string, general string, divided boolean"
-    renamed = shapes.join(map_partitions(parts, parse_partition, schema), ["leaf", "template"])
-    return pin_columnar(renamed.selectExpr(*_SHAPE, "general AS template", "divided"))
+    holders = segments.groupBy("segment").agg(F.min("id").alias("other"), F.count("*").alias("n"))
+    links = segments.join(narrow_side(holders.where("n > 1")), "segment")
+    parts = crowd.join(narrow_side(connected_components(links)), "id", "left")
+    parts = parts.selectExpr(*_SHAPE, "template", "coalesce(component_id, id) AS part")
+    return whole.join(crowded, "leaf", "left_anti").unionByName(parts)
 
 
+@pins_result
 def _templates(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The final `template` of each shape."""
-    parsed = _generalise_leaves(shapes, "0", settings)
-    whole, crowded = parsed.where("NOT divided"), parsed.where("divided")
-    if not crowded.isEmpty():
-        tokens = "split(template, ' ')"
-        width = f"int(ceil(greatest(size({tokens}) - {settings.depth}, 1) / {_SEGMENTS}))"
-        for segment in range(_SEGMENTS):
-            route = f"slice({tokens}, {settings.depth + 1} + {segment} * {width}, {width})"
-            crowded = _generalise_leaves(crowded.drop("divided"), route, settings)
-    return whole.union(crowded).drop("divided")
+    """The `template` of each shape, as if Drain had read its whole leaf in alphabetical order."""
+    names = [*_PART, "number", "shape", "template"]
+
+    def read(batch: pa.RecordBatch) -> Iterator[tuple]:
+        keys = (batch[name].to_pylist() for name in (*_PART, "shape"))
+        return zip(*keys, hashed_lines(batch["template"]), strict=True)
+
+    def parse(batches: Batches) -> Iterator[tuple]:
+        """For each part, a row per shape with its template's number, then a row per template."""
+        rows = chain.from_iterable(map(read, slices(batches, "template")))
+        for part, lines in groupby(rows, itemgetter(0, 1)):
+            leaf = Leaf(settings.similarity)
+            for *_, shape, line in lines:
+                yield *part, leaf.add(*line), shape, None
+            for number, template in enumerate(leaf.templates()):
+                yield *part, number, None, template
+
+    def parse_partition(batches: Batches) -> Iterator[Columns]:
+        for rows in batched(parse(batches), _ROWS_AT_ONCE):
+            yield dict(zip(names, zip(*rows), strict=True))
+
+    dealt = _with_parts(shapes, settings).repartition(*_PART)
+    dealt = dealt.sortWithinPartitions(*_PART, "template")
+    schema = "leaf bigint, part bigint, number bigint, shape bigint, template string"
+    parsed = pin_columnar(map_partitions(dealt, parse_partition, schema))
+    members = parsed.where("shape IS NOT NULL").drop("template")
+    templates = parsed.where("shape IS NULL").drop("shape")
+    return members.join(templates, [*_PART, "number"]).select(*_SHAPE, "template")
 
 
 @pins_result

@@ -6,7 +6,11 @@ wildcards wherever the two differ, or else starts a template of its own. The inn
 stored: the hash of a line's path names its leaf, and leaves are independent of each other.
 """
 
+import math
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +22,9 @@ NUMBER, WILDCARD = "<#>", "<*>"
 
 _NUMBER_HASH, _WILDCARD_HASH = Texts.of(pa.array([NUMBER, WILDCARD])).words().hashes()
 
+# Keeps a product such as 0.07 * 100 from being rounded up to the next whole token.
+_ROUNDING = 1e-6
+
 
 @dataclass(frozen=True)
 class ParsedLines:
@@ -62,28 +69,76 @@ def masked_sql(line: str) -> str:
     return f"array_join({masked}, ' ')"
 
 
-def generalise(lines: pa.Array, similarity: float) -> list[str]:
-    """Feed the masked lines of one leaf to Drain in order, and give each line's final template.
+def segments_sql(tokens: str, similarity: float) -> str:
+    """SQL for the hashes of a line's segments, one of which it shares with any similar line.
+
+    The tokens are dealt in turn into one segment more than the number of them that may differ.
+    """
+    size = f"size({tokens})"
+    n = f"greatest({size} - int(ceil({size} * {similarity}D - {_ROUNDING}D)) + 1, 1)"
+    segment = f"transform(sequence(i, greatest({size}, i), {n}), place -> get({tokens}, place))"
+    return f"transform(sequence(0, {n} - 1), i -> xxhash64(i, {segment}))"
+
+
+def hashed_lines(lines: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
+    """Each masked line with the hashes of its tokens."""
+    words = Texts.of(lines).words()
+    hashes = words.hashes()
+    tokens = (hashes[start:stop] for start, stop in pairwise(words.offsets.tolist()))
+    return zip(strings(lines), tokens, strict=True)
+
+
+class Leaf:
+    """The templates of one leaf, which learn from one line at a time. The lines aren't kept.
 
     A wildcard never counts as agreeing, so a template keeps at least the share `similarity` of its
     tokens. Of equally similar templates, the earliest is joined.
     """
-    tokens = Texts.of(lines).words().hashes().reshape(len(lines), -1)
-    templates, founders, joined = np.empty_like(tokens), [], []
-    for number, line in enumerate(tokens):
-        agreeing = (templates[: len(founders)] == line) & (line != _WILDCARD_HASH)
-        shares = agreeing.mean(axis=1)
-        if len(founders) and shares.max() >= similarity:
-            joined.append(shares.argmax())
-            templates[joined[-1], ~agreeing[joined[-1]]] = _WILDCARD_HASH
-        else:
-            joined.append(len(founders))
-            templates[len(founders)] = line
-            founders.append(number)
-
-    def spell(template: np.ndarray, founder: str) -> str:
-        pairs = zip(template == _WILDCARD_HASH, founder.split(" "), strict=True)
-        return " ".join(WILDCARD if varies else token for varies, token in pairs)
-
-    spelled = list(map(spell, templates, strings(lines.take(founders))))
+
+    def __init__(self, similarity: float):
+        self._similarity = similarity
+        self._founders: list[str] = []
+        self._templates = np.empty(0, np.uint64)
+        self._holders: dict[int, list[int]] = defaultdict(list)
+
+    def _candidates(self, placed: list[int]) -> list[int]:
+        """The templates worth comparing with a line, the earliest always among them.
+
+        If `k` tokens may differ, a match holds one of any `k + 1`, so the rarest are looked up.
+        """
+        may_differ = len(placed) - math.ceil(len(placed) * self._similarity - _ROUNDING)
+        holders = sorted((self._holders.get(token, ()) for token in placed), key=len)
+        return sorted({0}.union(*holders[: may_differ + 1]))
+
+    def add(self, line: str, tokens: np.ndarray) -> int:
+        """Let a line join or found a template, and give that template's number."""
+        placed = (tokens + np.arange(len(tokens), dtype=np.uint64) * GOLDEN).tolist()
+        if number := len(self._founders):
+            candidates = self._candidates(placed)
+            agreeing = (self._templates[candidates] == tokens) & (tokens != _WILDCARD_HASH)
+            counts = agreeing.sum(axis=1)
+            best = counts.argmax()
+            if counts[best] / len(tokens) >= self._similarity:
+                self._templates[candidates[best], ~agreeing[best]] = _WILDCARD_HASH
+                return candidates[best]
+        if number == len(self._templates):
+            self._templates = np.resize(self._templates, (2 * number + 1, len(tokens)))
+        self._templates[number] = tokens
+        self._founders.append(line)
+        for token in placed:
+            self._holders[token].append(number)
+        return number
+
+    def templates(self) -> Iterator[str]:
+        """The templates as they stand, in the order of their numbers."""
+        for founder, template in zip(self._founders, self._templates):
+            pairs = zip((template == _WILDCARD_HASH).tolist(), founder.split(" "), strict=True)
+            yield " ".join(WILDCARD if varies else token for varies, token in pairs)
+
+
+def generalise(lines: pa.Array, similarity: float) -> list[str]:
+    """Feed the masked lines of one leaf to Drain in order, and give each line's final template."""
+    leaf = Leaf(similarity)
+    joined = [leaf.add(*line) for line in hashed_lines(lines)]
+    spelled = list(leaf.templates())
     return [spelled[template] for template in joined]
