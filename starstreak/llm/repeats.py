@@ -106,7 +106,7 @@ def _lone_anchors(texts: DataFrame, search: RepeatSearch, anchor_length: int) ->
 def _shared_passages(texts: DataFrame, search: RepeatSearch, anchor_length: int) -> DataFrame:
     """Cut out the passages whose anchors recur, keyed by their digests.
 
-    Equal passages that follow each other, as in periodic text, become one row with their number.
+    Equal passages with no window between them, as in periodic text, become one counted row.
     """
 
     def cut(batch: pa.RecordBatch) -> Columns:
@@ -119,8 +119,11 @@ def _shared_passages(texts: DataFrame, search: RepeatSearch, anchor_length: int)
         spans = symbols.byte_spans(first, first + anchors.n_windows[shared] + search.length - 1)
         raw = symbols.texts.raw
         cut_out = (raw[start:stop] for start, stop in np.transpose(spans).tolist())
+        # The number of windows left out so far stays the same only while passages adjoin.
+        skipped = first - offsets_of(anchors.n_windows[shared])[:-1]
+        places = zip(anchors.row[shared].tolist(), skipped.tolist(), strict=True)
         passages, copies = [], []
-        for (_, passage), run in groupby(zip(anchors.row[shared].tolist(), cut_out, strict=True)):
+        for (_, passage), run in groupby(zip(places, cut_out, strict=True)):
             passages.append(passage)
             copies.append(sum(1 for _ in run))
         chosen = shared[offsets_of(copies)[:-1]]

@@ -84,6 +84,23 @@ def test_short_windows_over_two_letters(spark, operator, expected, length):
     assert bag(plain(operator(documents_of(spark, rows), length))) == bag(expected(rows, length))
 
 
+@pytest.mark.parametrize(("operator", "expected", "length"), OPERATORS)
+def test_unique_text_between_two_copies_in_one_document_stays(spark, operator, expected, length):
+    draw, rows = random.Random(3), []
+    letters = [chr(code) for code in range(33, 127)]
+
+    def unique(n_symbols: int) -> str:
+        if operator is remove_repeated_words:
+            return f"{prose(draw, n_symbols)} "
+        return "".join(draw.choices(letters, k=n_symbols))
+
+    length = min(length, 35)
+    for number in range(2000):
+        repeat = unique(length + draw.randrange(6))
+        rows.append((number, repeat + unique(length) + repeat))
+    assert bag(plain(operator(documents_of(spark, rows), length))) == bag(expected(rows, length))
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_bytes, remove_repeated_words])
 def test_no_documents_give_no_rows(spark, operator):
     assert operator(documents_of(spark, [])).collect() == []
