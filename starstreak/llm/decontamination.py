@@ -31,7 +31,7 @@ from starstreak.sources.parquet import no_rows
 
 Items = list[tuple[int | None, str]]
 
-_MATCH_FIELDS = f"{KEY_FIELDS}, item_id bigint, distance int"
+_MATCH_FIELDS = f"{KEY_FIELDS}, item_id bigint, distance int, short boolean"
 _HITS_AT_ONCE = 2**13
 # The check of a group takes characters modulo this number as equal, which only makes it milder.
 _SYMBOLS = 128
@@ -44,6 +44,7 @@ class MatchSettings:
     Attributes:
         error_rate: The edits allowed per character of the item, rounded down for the whole item.
         min_chars: Shorter items, such as "yes", occur everywhere by chance and prove nothing.
+            Their exact occurrences are listed apart, and don't make a document contaminated.
         block_chars: The most benchmark text that is broadcast at once. The documents are read once
             for each such block. It has no effect on the result.
     """
@@ -138,6 +139,27 @@ class PieceIndex:
         return distances
 
 
+class ExactIndex:
+    """Like a `PieceIndex` that allows no edits, but quick for items that occur everywhere."""
+
+    def __init__(self, items: list[str]):
+        self._numbers = defaultdict(list)
+        self._automaton = ahocorasick.Automaton()
+        for number, item in enumerate(items):
+            self._numbers[item].append(number)
+            self._automaton.add_word(item, item)
+        self._automaton.make_automaton()
+
+    def search(self, texts: list[str]) -> dict[tuple[int, int], int]:
+        """The distance 0 for each pair of normalized text and item that it holds."""
+        return {
+            (row, number): 0
+            for row, text in enumerate(texts)
+            for item in {item for _, item in self._automaton.iter(text)}
+            for number in self._numbers[item]
+        }
+
+
 def _blocks(items: Iterable[tuple], min_chars: int, block_chars: int) -> Iterator[Items]:
     """Normalize items, and gather them into blocks of `block_chars` plus at most one item."""
     block, size = [], 0
@@ -152,31 +174,40 @@ def _blocks(items: Iterable[tuple], min_chars: int, block_chars: int) -> Iterato
         yield block
 
 
-def _match_block(texts: DataFrame, block: Items, error_rate: float) -> DataFrame:
+def _match_block(texts: DataFrame, block: Items, settings: MatchSettings) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(block)
 
-    def match(batch: pa.RecordBatch, index: PieceIndex) -> Columns:
-        distances = index.search([normalize(text) for text in strings(batch["text"])])
-        rows = pa.array([row for row, _ in distances], pa.int64())
-        return {key: batch[key].take(rows) for key in KEY} | {
-            "item_id": [shared.value[item][0] for _, item in distances],
-            "distance": list(distances.values()),
-        }
-
     def match_partition(batches: Batches) -> Iterator[Columns]:
-        index = PieceIndex([text for _, text in shared.value], error_rate)
-        return (match(batch, index) for batch in slices(batches, "text"))
+        searches = []
+        for short in (False, True):
+            if chosen := [x for x in shared.value if (len(x[1]) < settings.min_chars) == short]:
+                ids, items = map(list, zip(*chosen, strict=True))
+                index = ExactIndex(items) if short else PieceIndex(items, settings.error_rate)
+                searches.append((short, ids, index))
+        for batch in slices(batches, "text"):
+            normalized = [normalize(text) for text in strings(batch["text"])]
+            for short, ids, index in searches:
+                distances = index.search(normalized)
+                rows = pa.array([row for row, _ in distances], pa.int64())
+                yield {key: batch[key].take(rows) for key in KEY} | {
+                    "item_id": [ids[item] for _, item in distances],
+                    "distance": list(distances.values()),
+                    "short": [short] * len(distances),
+                }
 
     matches = pin_columnar(map_partitions(texts, match_partition, _MATCH_FIELDS))
     shared.destroy()
     return matches
 
 
-def _matches(documents: DataFrame, benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
+def _matches(
+    documents: DataFrame, benchmark: DataFrame, settings: MatchSettings, with_short: bool
+) -> DataFrame:
     """A row per document and item that it quotes. Texts are read in place, once per block."""
     items = benchmark.selectExpr("bigint(item_id)", "string(text)").where("text IS NOT NULL")
-    blocks = _blocks(items.distinct().toLocalIterator(), settings.min_chars, settings.block_chars)
-    parts = [_match_block(keyed_texts(documents), block, settings.error_rate) for block in blocks]
+    min_chars = 1 if with_short else settings.min_chars
+    blocks = _blocks(items.distinct().toLocalIterator(), min_chars, settings.block_chars)
+    parts = [_match_block(keyed_texts(documents), block, settings) for block in blocks]
     return reduce(DataFrame.union, parts, no_rows(documents.sparkSession, _MATCH_FIELDS))
 
 
@@ -197,10 +228,13 @@ def find_contamination(
     Returns:
         A row per input row, null or repeated ids included: `doc_id`, whether it is `contaminated`,
         the ascending `item_ids`, and the least edit `distance` of any, null for a clean document.
+        Items under `min_chars` that it holds exactly are only in the ascending `short_item_ids`.
     """
-    found = _matches(documents, benchmark, settings).groupBy(*KEY).agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        F.min("distance").alias("distance"),
+    short = F.col("short")
+    found = _matches(documents, benchmark, settings, with_short=True).groupBy(*KEY).agg(
+        F.sort_array(F.collect_set(F.when(~short, F.col("item_id")))).alias("item_ids"),
+        F.min(F.when(~short, F.col("distance"))).alias("distance"),
+        F.sort_array(F.collect_set(F.when(short, F.col("item_id")))).alias("short_item_ids"),
     )
     ids = keyed(documents).select(*KEY, "document.doc_id")
     return ids.join(found, KEY, "left").selectExpr(
@@ -208,6 +242,7 @@ def find_contamination(
         "distance IS NOT NULL AS contaminated",
         "coalesce(item_ids, array()) AS item_ids",
         "distance",
+        "coalesce(short_item_ids, array()) AS short_item_ids",
     )
 
 
@@ -215,5 +250,5 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
 ) -> DataFrame:
     """The documents that `find_contamination` finds clean, with all their columns."""
-    quoting = narrow_side(_matches(documents, benchmark, settings).select(*KEY))
+    quoting = narrow_side(_matches(documents, benchmark, settings, with_short=False).select(*KEY))
     return keyed(documents).join(quoting, KEY, "left_anti").select("document.*")

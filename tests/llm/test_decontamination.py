@@ -79,13 +79,28 @@ def test_quotations_are_found_up_to_the_budget(spark, as_if_huge):
     clean += odd_rows()
     documents = documents_of(spark, [*quoting, *clean], partitions=1)
     arguments = documents, benchmark_of(spark, items), MatchSettings(block_chars=block_chars)
+    short = {row: [5] * ("one" in normalize(row[1] or "")) for row in [*quoting, *clean]}
     assert bag(find_contamination(*arguments)) == bag(
-        [(row[0], True, *found) for row, found in quoting.items()]
-        + [(row[0], False, [], None) for row in clean]
+        [(row[0], True, *found, short[row]) for row, found in quoting.items()]
+        + [(row[0], False, [], None, short[row]) for row in clean]
     )
     assert bag(drop_contaminated(*arguments)) == bag(documents_of(spark, clean))
 
 
+@pytest.mark.parametrize("block_chars", [1, 2**20])
+def test_short_items_are_searched_exactly_and_listed_apart(spark, block_chars):
+    items = [(1, "Name the red planet"), (2, "字"), (3, "字"), (4, "Name the blue planet")]
+    texts = ["So NAME the\nred planet.", "Name the rad planet", "字 name the blue planet 字", None]
+    documents, benchmark = documents_of(spark, [*enumerate(texts)]), benchmark_of(spark, items)
+    found = find_contamination(documents, benchmark, MatchSettings(block_chars=block_chars))
+    assert bag(found) == [
+        (0, False, [], None, [1]),
+        (1, False, [], None, []),
+        (2, True, [4], 0, [2, 3]),
+        (3, False, [], None, []),
+    ]
+
+
 def test_empty_tables(spark):
     items = benchmark_of(spark, [(1, "an item that is long enough")])
     assert find_contamination(documents_of(spark, []), items).collect() == []
