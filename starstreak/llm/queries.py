@@ -4,16 +4,20 @@ Each takes a session and the folder of the tables. Most report texts and token i
 the operators themselves to get them in full.
 """
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starstreak.llm.byte_bpe import encode_and_decode, load_tokenizer
+from starstreak.llm.collocations import mine_collocations
 from starstreak.llm.decontamination import find_contamination
 from starstreak.llm.embedding_dedup import near_duplicate_vectors
 from starstreak.llm.language_id import identify_languages, train_language_model
 from starstreak.llm.line_dedup import remove_boilerplate
 from starstreak.llm.minmax_dedup import NearDuplicateSettings, near_duplicates
 from starstreak.llm.quality import classify_quality
+from starstreak.llm.sharding import ShardSettings, assign_shards
 from starstreak.llm.substring_dedup import remove_repeated_words
 from starstreak.llm.suffix_dedup import remove_repeated_bytes
 from starstreak.llm.tables import read_table, trusted_ids
@@ -25,6 +29,9 @@ from starstreak.llm.toxicity import (
 )
 from starstreak.scratch import pin_columnar, pins_result
 
+# The result of `top_collocations`, stated a second time for DuckDB.
+TOP_COLLOCATIONS_SQL = (files(__package__) / "sql" / "top_collocations.sql").read_text("utf-8")
+
 
 def _fold(n_folds: int) -> Column:
     """The part that a document falls in, by a rule that any other tool can repeat."""
@@ -116,3 +123,39 @@ def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     return remove_boilerplate(read_table(spark, folder, "documents")).selectExpr(
         "document.doc_id", "bigint(size(dropped_lines)) AS n_dropped", "dropped_lines", "text"
     )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words that occur 100 times or more.
+
+    `a` counts the phrase, `l` and `r` the two parts at its weakest cut, and `n` all words.
+    """
+    return mine_collocations(read_table(spark, folder, "documents")).selectExpr(
+        "lang",
+        "bigint(rank) AS rank",
+        "phrase",
+        "count AS a",
+        "first_count AS l",
+        "rest_count AS r",
+        "n_words AS n",
+        "score",
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in 16 shards of equally many rows, by language, source and length.
+
+    `law` names what is balanced. `grown_shard` is null, since one more shard would move every cut.
+    """
+    settings = ShardSettings(n_shards=16, balance="rows")
+    placed = assign_shards(read_table(spark, folder, "documents"), settings, ["doc_id"])
+    return placed.selectExpr(
+        "document.doc_id",
+        "size",
+        "text_crc32",
+        f"'{settings.balance}' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+        "curve_index",
+    )

@@ -72,6 +72,19 @@ def slices(batches: Iterable[pa.RecordBatch], sized_by: str, size: int = SLICE_S
             yield batch.slice(start, stop - start)
 
 
+def full_slices(batches: Iterable[pa.RecordBatch], sized_by: str, size: int) -> Batches:
+    """Like `slices`, but small batches are joined, so that only the last slice is short."""
+    held, n_held = [], 0
+    for part in slices(batches, sized_by, max(size // 8, 1)):
+        held.append(part)
+        n_held += int(_sizes(part[sized_by]).sum())
+        if n_held >= size:
+            full, held, n_held = pa.concat_batches(held), [], 0
+            yield full
+    if held:
+        yield pa.concat_batches(held)
+
+
 def key_offsets(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """The offsets of the runs of rows with equal keys, which are numbers and never null."""
     return run_offsets(*(batch[key].to_numpy() for key in keys))

@@ -23,6 +23,12 @@ def strings(column: pa.Array) -> list[str]:
     return [text.decode(errors="replace") if text else "" for text in raw]
 
 
+def byte_strings(letters: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """An Arrow column of strings of these lengths, whose bytes are laid end to end."""
+    buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(letters)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+
+
 @dataclass(frozen=True)
 class Texts:
     """Texts laid end to end, each followed by a space. A null text is empty.

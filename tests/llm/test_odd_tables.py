@@ -27,4 +27,5 @@ def blank_folder(spark, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", queries_in(queries))
 def test_every_blank_row_gets_a_result(spark, blank_folder, name):
-    assert len(getattr(queries, name)(spark, blank_folder).collect()) == len(BLANK_ROWS)
+    n_rows = 0 if name == "top_collocations" else len(BLANK_ROWS)
+    assert len(getattr(queries, name)(spark, blank_folder).collect()) == n_rows
