@@ -7,14 +7,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from starstreak import schemas
+from starstreak.models.streak_fit import FitSettings
 from starstreak.plans import intake, recovery, science
 from starstreak.plans.archive_run import print_report, run_archive
+from starstreak.plans.deblend import deblend_archive
 from starstreak.plans.fits_export import extract_to_fits
 from starstreak.plans.nightly import report_nights, run_night_by_night, run_nights
 from starstreak.plans.reduction import Reduction
+from starstreak.plans.release import Release, publish_release
 from starstreak.queries.registry import all_queries
+from starstreak.releases import Releases
 from starstreak.scratch import scratch_scope
 from starstreak.session import build_session
 from starstreak.settings import ExtractionSettings, HeaderKeywords
@@ -22,10 +27,12 @@ from starstreak.sinks.fits_folder import leftover_files
 from starstreak.sinks.parquet import save_table
 from starstreak.sinks.run_output import RunOutput
 from starstreak.sinks.spectrum_dataset import SpectrumDataset
-from starstreak.sources.archive import LAYOUTS, list_archive, watch_archive
+from starstreak.sources.archive import LAYOUTS, list_archive
+from starstreak.sources.arrivals import ArrivalLog
+from starstreak.sources.fits_tables import read_spectrum_samples
 from starstreak.sources.tables import Tables
 from starstreak.streaming.error_windows import HourlyErrors
-from starstreak.streaming.ingest import start_ingest
+from starstreak.streaming.ingest import follow_arrivals, start_ingest
 from starstreak.streaming.live_table import watch_table
 from starstreak.streaming.nightly_report import NightlyReport
 from starstreak.streaming.transmission import LiveTransmission
@@ -73,6 +80,15 @@ def _files(tables: Tables, args: Namespace) -> DataFrame:
     return list_archive(tables.spark, args.archive, args.layout, args.select)
 
 
+def _follow_archive(
+    tables: Tables, args: Namespace, start: Callable[[DataFrame], StreamingQuery]
+) -> None:
+    """Follow the log that files are announced to, or else keep one of the command's own."""
+    folder = args.arrivals or f"{args.output}/arrivals/{args.job.__name__}"
+    log = ArrivalLog(tables.spark, folder, args.archive)
+    follow_arrivals(log, start, args.interval, scan=not args.arrivals)
+
+
 def list_files(tables: Tables, args: Namespace) -> None:
     """List an archive's image files without opening them, as the table `manifest`."""
     save_table(_files(tables, args), args.output, "manifest")
@@ -100,6 +116,11 @@ def load_calibration(tables: Tables, args: Namespace) -> None:
     save_table(points, args.output, "points")
 
 
+def load_spectra(tables: Tables, args: Namespace) -> None:
+    """Read exported FITS spectra as the table `samples`, opening only the files that are wanted."""
+    save_table(read_spectrum_samples(tables.spark, args.run, args.where), args.output, "samples")
+
+
 def extract(tables: Tables, args: Namespace) -> None:
     """Extract a whole archive, or the selected files, in place of any earlier output."""
     run_archive(tables, **_run_inputs(args))
@@ -122,6 +143,30 @@ def extract_fits(tables: Tables, args: Namespace) -> None:
         print(f"stale files    {leftover_files(manifest, args.output).count()}")
 
 
+def deblend(tables: Tables, args: Namespace) -> None:
+    """Fit a model to each streak, for spectra freed of the second order and of blur."""
+    deblend_archive(tables, fitting=FitSettings(args.smoothing), **_run_inputs(args))
+
+
+def release(tables: Tables, args: Namespace) -> None:
+    """Publish an archive's outcomes, spectra and FITS files together, as one new release."""
+    publish_release(tables, corrected=args.corrected, **_run_inputs(args))
+
+
+def releases(tables: Tables, args: Namespace) -> None:
+    """Name an output's releases, the current one last, or go back to an earlier one."""
+    versions = Releases(tables.spark, args.output)
+    if args.restore:
+        versions.restore(args.restore)
+    print(*versions.history(), sep="\n")
+
+
+def compare_releases(tables: Tables, args: Namespace) -> None:
+    """List the files that differ between an earlier release and the current one in `changes`."""
+    earlier, current = (Release.open(tables.spark, args.run, name) for name in (args.since, None))
+    save_table(current.changes_since(earlier), args.output, "changes").show()
+
+
 def resume(tables: Tables, args: Namespace) -> None:
     """Finish a stopped run: extract only the files that the output doesn't record."""
     output = RunOutput(tables.spark, args.output)
@@ -157,27 +202,37 @@ def compare_dispersers(tables: Tables, args: Namespace) -> None:
     science.compare_dispersers(files, reduction, tables.calibration, args.output).show()
 
 
+def announce(tables: Tables, args: Namespace) -> None:
+    """Add the given files to an arrival log, or else all new files of the changed nights."""
+    log = ArrivalLog(tables.spark, args.output, args.archive)
+    if args.file:
+        log.announce(args.file)
+    else:
+        log.scan()
+
+
 def ingest(tables: Tables, args: Namespace) -> None:
     """Extract the files that have arrived in a growing archive since the last time."""
-    arrivals = watch_archive(tables.spark, args.archive)
-    output = RunOutput(tables.spark, args.output)
-    start_ingest(arrivals, _reduction(tables, args), output, args.interval).awaitTermination()
+    reduction, output = _reduction(tables, args), RunOutput(tables.spark, args.output)
+    _follow_archive(tables, args, lambda new: start_ingest(new, reduction, output, args.interval))
     print_report(output.outcomes())
 
 
 def watch_nights(tables: Tables, args: Namespace) -> None:
     """Keep each night's counts of good and failed files current as images arrive."""
     reduction, report = _reduction(tables, args), NightlyReport(tables.spark, args.output)
-    work = reduction.plan(watch_archive(tables.spark, args.archive))
-    report.start(work, reduction.settings, args.interval).awaitTermination()
+
+    def start(arrivals: DataFrame) -> StreamingQuery:
+        return report.start(reduction.plan(arrivals), reduction.settings, args.interval)
+
+    _follow_archive(tables, args, start)
 
 
 def watch_queue(tables: Tables, args: Namespace) -> None:
     """Keep a work queue current as images arrive in the archive and logbook lines in the inbox."""
-    arrivals = watch_archive(tables.spark, args.archive)
     lines = watch_table(tables.spark, args.inbox, schemas.LOGBOOK_LINES)
     queue = WorkQueue(tables.spark, args.output)
-    queue.start(arrivals, lines, args.reject, args.interval).awaitTermination()
+    _follow_archive(tables, args, lambda new: queue.start(new, lines, args.reject, args.interval))
 
 
 def watch_errors(tables: Tables, args: Namespace) -> None:
@@ -252,25 +307,42 @@ _OPTIONS = {
         "action": "store_true",
         "help": "go on if spectra of an earlier export won't be replaced; they stay, unlisted",
     },
+    "--where": {"default": "true", "help": "SQL condition on night, target, disperser or airmass"},
+    "--smoothing": {
+        "type": float,
+        "default": FitSettings.smoothing,
+        "help": "weight of the spectrum's curvature; more gives less noise and less resolution",
+    },
+    "--corrected": {"action": "store_true", "help": "apply the table logbook_revisions first"},
+    "--restore": {"metavar": "RELEASE", "help": "make this release the current one again"},
+    "--since": {"required": True, "metavar": "RELEASE", "help": "the earlier release"},
+    "--file": {"nargs": "+", "help": "delivered files or nights, relative to the archive"},
+    "--arrivals": {"help": "the log that `announce` adds to; the archive is then never listed"},
     "--interval": {"help": "keep running, and look for news this often, such as '1 minute'"},
     "--log-level": {"default": "ERROR", "help": "Spark's log level"},
 }
 
 _FILES = ("--archive", "--layout", "--select")
 _REDUCTION = ("--logbook", "--tables", "--column", "--reject", "--keyword", *_GEOMETRY_OPTIONS)
+_ARRIVALS = ("--archive", "--arrivals", "--interval")
 _RUN = (*_FILES, *_REDUCTION, "--diagnostics")
 _COMMANDS: dict[Callable[[Tables, Namespace], None], Sequence[str]] = {
     extract: _RUN,
     extract_nights: ("--archive", *_REDUCTION, "--diagnostics", "--night"),
     extract_fits: (*_RUN, "--allow-stale"),
+    deblend: (*_FILES, *_REDUCTION, "--smoothing"),
+    release: (*_RUN, "--corrected"),
+    releases: ("--restore",),
+    compare_releases: ("--run", "--since"),
     resume: _RUN,
     retry: _RUN,
     reprocess: _RUN,
     measure_atmosphere: _RUN,
     compare_dispersers: _RUN,
-    ingest: ("--archive", *_REDUCTION, "--diagnostics", "--interval"),
-    watch_nights: ("--archive", *_REDUCTION, "--interval"),
-    watch_queue: ("--archive", "--inbox", "--reject", "--interval"),
+    announce: ("--archive", "--file"),
+    ingest: (*_ARRIVALS, *_REDUCTION, "--diagnostics"),
+    watch_nights: (*_ARRIVALS, *_REDUCTION),
+    watch_queue: (*_ARRIVALS, "--inbox", "--reject"),
     watch_errors: ("--inbox", "--interval"),
     watch_transmission: ("--inbox", "--tables", "--interval"),
     list_files: _FILES,
@@ -278,6 +350,7 @@ _COMMANDS: dict[Callable[[Tables, Namespace], None], Sequence[str]] = {
     publish: ("--run",),
     load_logbook: ("--logbook", "--column"),
     load_calibration: ("--inbox",),
+    load_spectra: ("--run", "--where"),
     query: ("name", "--tables"),
 }
 

@@ -1,4 +1,9 @@
-"""Access to shared storage: through Hadoop when a job is set up, through Arrow inside tasks."""
+"""Access to shared storage: through Hadoop anywhere, and through Arrow where tasks may go direct.
+
+Hadoop reaches every file system that the session is set up for, but Python tasks can only use it
+through Spark's readers and writers, which handle whole files. Arrow lets a task list a folder or
+fetch a few rows of an image by itself, but knows nothing of the session's settings.
+"""
 
 import functools
 import re
@@ -6,6 +11,8 @@ import re
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
+DIRECT_SCHEMES_SETTING = "spark.starstreak.directSchemes"
+
 _URI = re.compile(r"(?P<scheme>[^:/]+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -28,14 +35,30 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def child_names(spark: SparkSession, folder: str, folders_only: bool = False) -> list[str]:
-    """The names directly inside a small folder; none if it doesn't exist."""
+def _children(spark: SparkSession, folder: str) -> list:
     filesystem, path = hadoop_path(spark, folder)
-    if not filesystem.exists(path):
-        return []
-    children = filesystem.listStatus(path)
-    wanted = (child for child in children if not folders_only or child.isDirectory())
-    return sorted(child.getPath().getName() for child in wanted)
+    return list(filesystem.listStatus(path)) if filesystem.exists(path) else []
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a small folder, in order; none if it doesn't exist."""
+    return sorted(child.getPath().getName() for child in _children(spark, folder))
+
+
+def child_folders(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The folders among `child_names`, each with the time of its last change in milliseconds."""
+    folders = (child for child in _children(spark, folder) if child.isDirectory())
+    return dict(sorted((one.getPath().getName(), one.getModificationTime()) for one in folders))
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """Read one small file."""
+    filesystem, path = hadoop_path(spark, location)
+    stream = filesystem.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
 
 
 def write_bytes(spark: SparkSession, location: str, data: bytes) -> None:
@@ -48,11 +71,30 @@ def write_bytes(spark: SparkSession, location: str, data: bytes) -> None:
         stream.close()
 
 
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a small file within a file system, in place of any file at the target."""
+    (filesystem, old), (_, new) = hadoop_path(spark, source), hadoop_path(spark, target)
+    filesystem.mkdirs(new.getParent())
+    # Most file systems refuse to rename onto a file, which can then only be written over.
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        tools.copy(filesystem, old, filesystem, new, True, spark._jsc.hadoopConfiguration())
+
+
 def escape_glob(location: str) -> str:
     """Protect a literal location from Spark's readers, which treat every path as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(location))
 
 
+def is_direct(spark: SparkSession, location: str) -> bool:
+    """Whether tasks use Arrow for a qualified location: if `DIRECT_SCHEMES_SETTING` has its scheme.
+
+    By default that holds for local and mounted folders only.
+    """
+    schemes = spark.conf.get(DIRECT_SCHEMES_SETTING, "file").split(",")
+    return location.partition(":")[0] in map(str.strip, schemes)
+
+
 @functools.cache
 def _arrow_root(scheme: str, authority: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")

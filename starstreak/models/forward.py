@@ -18,12 +18,11 @@ from pyspark.sql import DataFrame
 
 from starstreak.functions.numbers import FWHM_PER_SIGMA, nearest_pixel
 from starstreak.functions.optics import grating_wavelength
-from starstreak.functions.sql import let
 from starstreak.models.image_fit import LightFit, fit_light
 from starstreak.operators.batches import map_batches, matrix, numbers
 from starstreak.operators.extraction import fit_traces
 from starstreak.operators.gratings import with_geometry
-from starstreak.operators.patches import column_at, patch_reader
+from starstreak.operators.patches import patch_reader, window_at_star
 from starstreak.operators.stars import found_stars
 from starstreak.settings import DEFAULT_SETTINGS, ExtractionSettings
 from starstreak.sources.fits_images import settings_reader
@@ -165,17 +164,6 @@ def _fit_images(batch: pa.RecordBatch, settings: ExtractionSettings) -> dict:
     }
 
 
-def _window(first_dx: int, last_dx: int, half_height: int) -> str:
-    """SQL for pixels near the star as one flat array, column by column; null off the frame."""
-    pixels = f"transform(sequence({-half_height}, {half_height}), dy -> get(pixels, star_row + dy))"
-    column = let(pixels=column_at("star_x + dx"), result=pixels)
-    return let(
-        star_x=nearest_pixel("cx"),
-        star_row=f"{nearest_pixel('cy')} - y0",
-        result=f"flatten(transform(sequence({first_dx}, {last_dx}), dx -> {column}))",
-    )
-
-
 def _fit_exposures(
     work: DataFrame, dispersers: DataFrame, settings: ExtractionSettings
 ) -> DataFrame:
@@ -190,8 +178,8 @@ def _fit_exposures(
         "*",
         f"width - 1 - {nearest_pixel('cx')} AS last_d",
         f"transform({distances}, d -> {grating_wavelength('d', 'cx')}) AS lambda_nm",
-        f"{_window(-radius, radius, radius)} AS box",
-        f"{_window(settings.d_min, settings.d_max, settings.sky_outer)} AS band",
+        f"{window_at_star(-radius, radius, radius)} AS box",
+        f"{window_at_star(settings.d_min, settings.d_max, settings.sky_outer)} AS band",
     )
     return map_batches(
         windows,

@@ -151,7 +151,7 @@ def aperture_pixels(column: str, settings: ExtractionSettings) -> str:
     )
 
 
-def _aperture_samples(settings: ExtractionSettings, **fields: str) -> str:
+def aperture_samples(settings: ExtractionSettings, **fields: str) -> str:
     """An array with each streak column's `d`, the given fields, its flux and its Poisson error."""
     sample = let(
         aperture=f"filter({aperture_pixels('column', settings)}, adu -> adu IS NOT NULL)",
@@ -171,7 +171,7 @@ def _aperture_samples(settings: ExtractionSettings, **fields: str) -> str:
 
 def sum_apertures(traces: DataFrame, settings: ExtractionSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per streak column: its sky-subtracted flux along the trace, in ADU per second."""
-    samples = _aperture_samples(settings, x="column.x", n_pixels="size(aperture)")
+    samples = aperture_samples(settings, x="column.x", n_pixels="size(aperture)")
     return traces.selectExpr("path", f"inline({samples})")
 
 
@@ -221,7 +221,7 @@ def extract_exposures(
     measured = f"IF(cx IS NULL, NULL, {_diagnostics(settings)})" if diagnostics else "NULL"
     summed = (
         fit_traces(timed, settings)
-        .selectExpr("*", f"{_aperture_samples(settings, **checks)} AS sums")
+        .selectExpr("*", f"{aperture_samples(settings, **checks)} AS sums")
         .selectExpr(*facts, "sums", f"CAST({measured} AS {DIAGNOSTICS_TYPE}) AS diagnostics")
     )
     sample = struct_of(

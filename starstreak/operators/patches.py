@@ -10,6 +10,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from starstreak.functions.numbers import nearest_pixel
+from starstreak.functions.sql import let
 from starstreak.sources.fits_decoding import Unit
 from starstreak.sources.fits_images import FrameReader, read_frames
 
@@ -57,6 +59,17 @@ def pixels_in(column: str, rows: str, term: str = "{}") -> str:
     return f"transform({rows}, row -> {term.format(f'get({column}, row)')})"
 
 
+def window_at_star(first_dx: int, last_dx: int, half_height: int) -> str:
+    """SQL for pixels near the star as one flat array, column by column; null off the frame."""
+    pixels = f"transform(sequence({-half_height}, {half_height}), dy -> get(pixels, star_row + dy))"
+    column = let(pixels=column_at("star_x + dx"), result=pixels)
+    return let(
+        star_x=nearest_pixel("cx"),
+        star_row=f"{nearest_pixel('cy')} - y0",
+        result=f"flatten(transform(sequence({first_dx}, {last_dx}), dx -> {column}))",
+    )
+
+
 def cutouts(pointed_files: DataFrame, radius: int = 4) -> DataFrame:
     """One row per pixel of the stamp around each logged position, as far as the frame goes."""
     return (

@@ -38,6 +38,19 @@ def nightly_report(outcomes: DataFrame, **totals: str) -> DataFrame:
     return nights.unionByName(outcomes.agg(*named(is_total="true", night="string(NULL)"), *figures))
 
 
+def folder_inventory(files: DataFrame) -> DataFrame:
+    """For each folder of a listing, the root being the empty path: its files and their bytes."""
+    folder = named(folder="left(path, length(path) - length(tag) - 1)")
+    return files.groupBy(*folder).agg(
+        *named(
+            n_files="count(*)",
+            n_fits="count_if(endswith(tag, '.fits'))",
+            n_bytes="sum(length)",
+            largest="max(length)",
+        )
+    )
+
+
 def with_sample_totals(spectra: DataFrame) -> DataFrame:
     """Add `n_samples`, `flux_sum` and `lambda_max` to rows that hold an array of `samples`."""
     flux_sum = array_sum("samples.flux", "coalesce(item, 0D)")

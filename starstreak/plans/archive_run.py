@@ -27,7 +27,10 @@ def print_report(outcomes: DataFrame) -> None:
 
 @scratch_scope()
 def extract_files(files: DataFrame, reduction: Reduction, output_folder: str) -> RunOutput:
-    """Extract files and save their spectra and outcomes, in place of all earlier output."""
+    """Extract files and save their spectra and outcomes, in place of all earlier output.
+
+    Readers get the earlier output until this run has finished, and for good if it dies.
+    """
     output = RunOutput(files.sparkSession, output_folder)
     output.replace_all(reduction.extract(reduction.plan(files)))
     return output

@@ -12,7 +12,7 @@ from starstreak.plans.reduction import Reduction
 from starstreak.scratch import pin_columnar, scratch_scope
 from starstreak.sinks.parquet import save_table
 from starstreak.sinks.run_output import RunOutput
-from starstreak.sources.archive import find_nights, list_nights
+from starstreak.sources.archive import list_nights
 
 
 def unfinished_nights(files: DataFrame, output: RunOutput) -> list[str]:
@@ -54,7 +54,7 @@ def run_night_by_night(
 ) -> RunOutput:
     """Extract every night folder under the root that isn't finished yet."""
     spark = reduction.entries.sparkSession
-    files = list_nights(spark, root, find_nights(spark, root))
+    files = list_nights(spark, root)
     pending = unfinished_nights(files, RunOutput(spark, output_folder))
     return run_nights(root, pending, reduction, output_folder, at_once)
 

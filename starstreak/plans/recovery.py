@@ -1,16 +1,13 @@
 """Bringing a saved run up to date without extracting the whole archive again."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starstreak.operators.catalogue import alias_names, resolve_targets
-from starstreak.operators.logbook import apply_corrections, revisable, with_change
+from starstreak.operators.logbook import with_change
 from starstreak.plans.reduction import Reduction
 from starstreak.scratch import pin, pin_columnar, pins_result, scratch_scope
 from starstreak.sinks.run_output import RunOutput
-from starstreak.sources.corrections import correction_lines
 from starstreak.sources.packed import join_to_files
 
 
@@ -53,12 +50,11 @@ def reprocess_corrected(
     of all its given files are replaced, so a file that is no longer good loses its spectrum.
     Returns these nights.
     """
-    corrected = pin(apply_corrections(revisable(reduction.entries), correction_lines(sheets)))
-    altered = with_change(corrected).where("change IN ('inserted', 'updated')")
+    corrected = reduction.corrected(sheets)
+    altered = with_change(corrected.entries).where("change IN ('inserted', 'updated')")
     nights = pin(files.join(altered, "tag", "left_semi").select("night").distinct())
     affected = join_to_files(files, nights, "night", "left_semi")
-    work = replace(reduction, entries=corrected).plan(affected)
-    output.table.upsert(reduction.extract(work, output.next_run()))
+    output.table.upsert(corrected.extract(corrected.plan(affected), output.next_run()))
     return nights
 
 

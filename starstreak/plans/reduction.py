@@ -1,14 +1,17 @@
 """Everything but the images that is needed to reduce an archive to spectra."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from starstreak.operators.extraction import extract_exposures
+from starstreak.operators.logbook import apply_corrections, revisable
 from starstreak.operators.stars import plan_work
 from starstreak.operators.triage import RejectRule
+from starstreak.scratch import pin
 from starstreak.settings import DEFAULT_SETTINGS, ExtractionSettings
+from starstreak.sources.corrections import correction_lines
 from starstreak.sources.logbook import logbook_entries, read_logbook_csv
 from starstreak.sources.tables import Tables
 
@@ -37,6 +40,11 @@ class Reduction:
         entries = logbook_entries(read_logbook_csv(tables.spark, logbook_csv, columns))
         return cls(entries, tables.targets, tables.dispersers, **options)
 
+    def corrected(self, sheets: DataFrame) -> "Reduction":
+        """The same, with correction sheets merged into the entries by `apply_corrections`."""
+        entries = apply_corrections(revisable(self.entries), correction_lines(sheets))
+        return replace(self, entries=pin(entries))
+
     def plan(self, files: DataFrame) -> DataFrame:
         """The work list for these files. No file is opened."""
         return plan_work(files, self.entries, self.targets, self.reject)

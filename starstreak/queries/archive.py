@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starstreak.operators import audit, defects, frames
 from starstreak.operators.catalogue import crossmatch
 from starstreak.operators.stars import plan_work
+from starstreak.operators.triage import attach_payloads
 from starstreak.plans.intake import check_images
 from starstreak.scratch import new_folder
 from starstreak.sinks.parquet import save_table
@@ -18,6 +19,15 @@ def binary_scan(spark: SparkSession, folder: str) -> DataFrame:
     return with_digest(Tables(spark, folder).files.select("path", "night", "tag", "content"))
 
 
+def packed_payload_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The pointing, size and digest of each usable packed image, joined as for a huge logbook.
+
+    Only addresses are joined to the logbook. The bytes are then read in place, as `packed` tells.
+    """
+    tables = Tables(spark, folder)
+    return with_digest(attach_payloads(tables.files.drop("content"), tables.entries))
+
+
 def fits_validation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Whether each listed file is sound FITS with an image. Faulty files are quarantined."""
     return check_images(Tables(spark, folder).files, output or new_folder(spark, "validation"))

@@ -7,6 +7,7 @@ from starstreak.operators.stars import locate_stars, plan_work
 from starstreak.plans.archive_run import extract_files
 from starstreak.plans.recovery import reprocess_corrected, retry_with_aliases
 from starstreak.plans.reduction import Reduction
+from starstreak.plans.release import Release
 from starstreak.plans.science import compare_dispersers, measure_atmosphere, measure_lines
 from starstreak.scratch import new_folder, pin
 from starstreak.sinks.parquet import save_table
@@ -92,6 +93,16 @@ def reprocess_corrected_nights(
     )
 
 
+def release_changes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Run the archive without and with the logbook's corrections, and list what differs."""
+    tables, output = Tables(spark, folder), output or new_folder(spark, "run")
+    reduction = Reduction.from_tables(tables)
+    extract_files(tables.files, reduction, output)
+    earlier = Release.open(spark, output)
+    extract_files(tables.files, reduction.corrected(tables.logbook_revisions), output)
+    return Release.open(spark, output).changes_since(earlier)
+
+
 def retry_remote_errors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the archive, retry the unknown targets as aliases, and show how those files end."""
     tables = Tables(spark, folder)

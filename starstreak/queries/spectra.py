@@ -27,14 +27,29 @@ def spectrum_sink(spark: SparkSession, folder: str, output: str | None = None) -
     return dataset.inventory()
 
 
+def _export(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    gathered = spectra.gather_spectra(Tables(spark, folder).saved_spectra, ["flux", "flux_err"])
+    return export_spectra(gathered, output, allow_stale=True)
+
+
 def spectrum_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the spectra as one FITS table per exposure, and read that folder back as samples."""
     output = output or new_folder(spark, "fits")
-    gathered = spectra.gather_spectra(Tables(spark, folder).saved_spectra, ["flux", "flux_err"])
-    export_spectra(gathered, output, allow_stale=True)
+    _export(spark, folder, output)
     return read_spectrum_samples(spark, output)
 
 
+def target_spectrum_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Export all spectra, and read back those of the most observed star, opening no other file.
+
+    Of equally often observed stars, the first by name is taken.
+    """
+    output = output or new_folder(spark, "fits")
+    stars = _export(spark, folder, output).groupBy("target").count().dropna()
+    busiest = stars.orderBy(F.desc("count"), "target").first()
+    return read_spectrum_samples(spark, output, F.col("target") == (busiest and busiest["target"]))
+
+
 def spectrum_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One line per spectrum: its exposure's facts, wavelength range and signal-to-noise."""
     return spectra.summarize_spectra(Tables(spark, folder).saved_spectra)

@@ -1,27 +1,41 @@
-"""Spectra as one FITS file per exposure, written by the executors to shared storage."""
+"""Spectra as one FITS file per exposure, written by the executors to shared storage.
+
+An export is committed as a whole. Its files and its manifest are written to a draft release below
+the folder. Only after the commit are the files moved to their places, and until that is done,
+readers take each from wherever it is. So an export that stops at any point reads back either as the
+export before it or as itself.
+"""
 
 import hashlib
 import re
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starstreak.filesystem import arrow_path, exists, qualify
-from starstreak.operators.batches import map_batches, numbers
+from starstreak.filesystem import exists, hadoop_path, qualify
+from starstreak.operators.batches import numbers
 from starstreak.operators.records import map_records
-from starstreak.scratch import pin, scratch_scope, staging_folder
+from starstreak.releases import Releases
+from starstreak.scratch import pin, scratch_scope
+from starstreak.sinks.files import move_files, write_files
 from starstreak.sinks.fits_encoding import SAMPLE_TYPE, encode_spectrum
 from starstreak.sinks.parquet import save_table
 from starstreak.sources.archive import list_folder
-from starstreak.sources.fits_tables import MANIFEST, NUMBER_KEYWORDS, TEXT_KEYWORDS
+from starstreak.sources.fits_tables import (
+    EXPORTS,
+    MANIFEST,
+    NUMBER_KEYWORDS,
+    PENDING,
+    TEXT_KEYWORDS,
+)
 
 _VISIBLE_FOLDER = re.compile(r"[^/._\x00][^/\x00]{0,59}")
 _PLAIN_IMAGE_NAME = re.compile(r"([A-Za-z0-9][A-Za-z0-9 ._+-]{0,199})\.fits")
 _SUFFIX = "_spectrum.fits"
+_KEYWORDS = TEXT_KEYWORDS | NUMBER_KEYWORDS
 
 
 class StaleSpectraError(FileExistsError):
@@ -51,14 +65,20 @@ def _sample_tables(samples: pa.ListArray) -> list[np.ndarray]:
     return np.split(table, np.cumsum(samples.value_lengths().fill_null(0))[:-1])
 
 
-def _publish(content: bytes, staging: str, location: str) -> None:
-    """Write under a private name and rename, so that a file appears whole or not at all."""
-    filesystem, staged = arrow_path(f"{staging}/{uuid.uuid4().hex}")
-    _, final = arrow_path(location)
-    with filesystem.open_output_stream(staged) as stream:
-        stream.write(content)
-    filesystem.create_dir(final.rpartition("/")[0])
-    filesystem.move(staged, final)
+def _render(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes] | None]:
+    rows = zip(
+        batch.select(list(_KEYWORDS)).to_pylist(),
+        _sample_tables(batch["samples"]),
+        batch["samples"].is_valid().to_pylist(),
+        strict=True,
+    )
+    for facts, samples, is_wanted in rows:
+        if not is_wanted:
+            yield None
+            continue
+        header = {keyword: facts[column] for column, keyword in _KEYWORDS.items()}
+        name = spectrum_file_name(facts["night"], facts["path"])
+        yield name, encode_spectrum(samples[np.argsort(samples["d"])], header)
 
 
 def _spectrum_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,54 +106,42 @@ def _refuse_stale_files(exposures: DataFrame, folder: str) -> None:
 
 @scratch_scope()
 def export_spectra(
-    exposures: DataFrame, folder: str, keep: Sequence[str] = ("path",), allow_stale: bool = False
+    exposures: DataFrame, folder: str, keep: Sequence[str] = (), allow_stale: bool = False
 ) -> DataFrame:
     """Write each exposure's `samples`, unless they are null, in place of its earlier file.
 
     Names and contents follow from the rows alone, so retried tasks and repeated runs give the same
-    files. The export ends by saving a manifest, and only the files that it lists are read back.
+    files. Only the files that the export's manifest lists are read back.
 
     Args:
         exposures: Rows with path, night, target, disperser, airmass, samples and optionally cx.
-        folder: Receives a folder per night, and the manifest.
-        keep: The columns to record in the manifest.
+        folder: Receives a folder per night, and the manifest. One export at a time may use it.
+        keep: The columns to record in the manifest, besides those in the files' headers.
         allow_stale: An earlier export's file may have no successor in this one, and the library
             never deletes it. By default that raises `StaleSpectraError` before anything is
             written. If allowed, the file stays where it is, but leaves the manifest.
 
     Returns:
-        The manifest: the `keep` columns and each row's `output_file` below the folder, if any.
+        The manifest, with each row's `output_file` below the folder, if any.
     """
     spark = exposures.sparkSession
     folder = qualify(spark, folder)
     if exists(spark, folder) and not allow_stale:
         exposures = pin(exposures)
         _refuse_stale_files(exposures, folder)
-    all_keywords = TEXT_KEYWORDS | NUMBER_KEYWORDS
-    keywords = {name: all_keywords[name] for name in all_keywords if name in exposures.columns}
-
-    with staging_folder(spark, folder) as staging:
-
-        def export(facts: dict, samples: np.ndarray) -> str:
-            name = spectrum_file_name(facts["night"], facts["path"])
-            header = {keyword: facts[column] for column, keyword in keywords.items()}
-            content = encode_spectrum(samples[np.argsort(samples["d"])], header)
-            _publish(content, staging, f"{folder}/{name}")
-            return name
-
-        def export_batch(batch: pa.RecordBatch) -> dict:
-            rows = zip(
-                batch.select(list(keywords)).to_pylist(),
-                _sample_tables(batch["samples"]),
-                batch["samples"].is_valid().to_pylist(),
-                strict=True,
-            )
-            names = [export(facts, samples) if wanted else None for facts, samples, wanted in rows]
-            return {"output_file": names}
-
-        inputs = [*keywords, "samples"]
-        exported = pin(map_batches(exposures, export_batch, "output_file string", inputs, keep))
-    return save_table(exported, folder, MANIFEST)
+    if "cx" not in exposures.columns:
+        exposures = exposures.selectExpr("*", "double(NULL) AS cx")
+
+    with Releases(spark, f"{folder}/{EXPORTS}").draft() as release:
+        pending, recorded = f"{release}/{PENDING}", list(dict.fromkeys([*keep, *_KEYWORDS]))
+        written = write_files(exposures, _render, pending, [*_KEYWORDS, "samples"], recorded)
+        # In order of night, a read of one night can skip nearly all of the manifest too.
+        by_night = written.hint("rebalance", "night").sortWithinPartitions("night", "target")
+        manifest = save_table(by_night, release, MANIFEST)
+    move_files(manifest, pending, folder)
+    filesystem, emptied = hadoop_path(spark, pending)
+    filesystem.delete(emptied, True)
+    return manifest
 
 
 def leftover_files(manifest: DataFrame, folder: str) -> DataFrame:

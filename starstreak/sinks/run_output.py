@@ -1,13 +1,15 @@
 """The saved result of extracting an archive."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
+from starstreak.filesystem import exists
 from starstreak.operators.extraction import DIAGNOSTICS_TYPE, spectrum_rows
 from starstreak.operators.reports import run_report, with_sample_totals
+from starstreak.releases import Releases
 from starstreak.sinks.parquet import PartitionedTable
 
+FITS_FOLDER = "fits"
+
 _SCHEMA = f"""
     path string, night string, status string, label string, message string, run int,
     logged_target string, xpos int, ypos int,
@@ -23,32 +25,60 @@ class RunOutput:
     replaced as one: no spectrum exists without its outcome, and none outlives it. A file is
     finished exactly when its row is there, and `run` numbers the run that put it there.
 
-    A stream adds its rows to `deliveries` instead, each batch in a folder of its own, so that it
-    never reads or rewrites earlier ones. Where both hold a file, as after a retry, the row in
+    A run over a whole archive writes a new version of the folder, one of its `releases`. All other
+    jobs change the current version, which before the first release is the folder itself.
+
+    A stream adds its rows to `deliveries`, each batch in a folder of its own, so that it needn't
+    rewrite a night for every few files. Where both tables hold a file, as after a retry, the row in
     `exposures` counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
-        self.table = PartitionedTable(spark, f"{folder}/exposures", _SCHEMA, ["path"])
-        self._deliveries = replace(self.table, location=f"{folder}/deliveries")
+        self.spark, self.folder = spark, folder
+        self.releases = Releases(spark, folder)
+
+    def current(self) -> "RunOutput":
+        """The version that is current now. It stays the same when a later one is committed."""
+        release = self.releases.current()
+        return RunOutput(self.spark, release) if release else self
+
+    @property
+    def table(self) -> PartitionedTable:
+        """The current version's `exposures`, for a job that changes some of its rows."""
+        current = self.current()
+        if exists(self.spark, f"{current.folder}/{FITS_FOLDER}"):
+            raise PermissionError(
+                f"{current.folder} was published with FITS files, which a change would leave"
+                " behind; publish a new release instead"
+            )
+        return current._part("exposures")
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make these rows the whole output."""
-        self.table.replace_all(rows)
-        if self._deliveries.exists():
-            self._deliveries.replace_all(rows.limit(0))
+        """Make these rows the whole output, all at once."""
+        with self.releases.draft() as release:
+            RunOutput(self.spark, release).table.replace_all(rows)
 
     def add_delivery(self, number: int, rows: DataFrame) -> None:
         """Save the rows of one batch of a stream. Saving the same batch again changes nothing."""
-        location = f"{self._deliveries.location}/delivery={number}"
-        replace(self.table, location=location).replace_partitions(rows)
+        self.current()._part(f"deliveries/delivery={number}").replace_partitions(rows)
+
+    def compact(self) -> None:
+        """Merge the deliveries into their nights. The rows stay the same if it stops half-way."""
+        table, deliveries = self.table, self.current()._part("deliveries")
+        if deliveries.exists():
+            delivered = deliveries.read()
+            table.upsert(delivered.join(table.read_beside(delivered), "path", "left_anti"))
+            deliveries.replace_all(table.read().limit(0))
+
+    def _part(self, name: str) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.folder}/{name}", _SCHEMA, ["path"])
 
     def _rows(self) -> DataFrame:
-        stored = self.table.read()
-        if not self._deliveries.exists():
+        current = self.current()
+        stored, deliveries = current._part("exposures").read(), current._part("deliveries")
+        if not deliveries.exists():
             return stored
-        return stored.unionByName(self._deliveries.read().join(stored, "path", "left_anti"))
+        return stored.unionByName(deliveries.read().join(stored, "path", "left_anti"))
 
     def exposures(self) -> DataFrame:
         """Every file's row, with the totals of its samples."""
@@ -77,6 +107,6 @@ class RunOutput:
 
     def next_run(self) -> int:
         """A run number that no saved row has."""
-        if not (self.table.exists() or self._deliveries.exists()):
+        if not (self.table.exists() or self.current()._part("deliveries").exists()):
             return 1
         return self._rows().selectExpr("coalesce(max(run), 1) + 1").first()[0]

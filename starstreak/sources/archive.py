@@ -4,31 +4,29 @@ An archive is a folder of FITS files, or a table that packs them as (path, lengt
 give a *files* DataFrame with `path` (relative to the root), `night`, `tag` and `length`. Packed
 files carry their `content`, or the address that it is `stored_at`. Files in a folder carry only
 their `location`, and are opened by the task that needs them, after all joins and filters: a
-rejected file is never read, and of the others only the byte ranges that are used.
+rejected file is never read. Where tasks reach the storage directly, they fetch only the byte ranges
+that are used. Elsewhere Spark's own reader hands them whole files.
 """
 
 import math
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from starstreak.filesystem import FileBytes, arrow_path, child_names, escape_glob, exists, qualify
+from starstreak.filesystem import FileBytes, arrow_path, child_folders, exists, is_direct, qualify
 from starstreak.functions.paths import is_hidden, night_of, tag_of
 from starstreak.operators.records import EXPECTED_ERRORS, Routine, guard, map_records
 from starstreak.scratch import pin
-from starstreak.sources.packed import SPLIT, fetch_content
-from starstreak.sources.parquet import no_rows
+from starstreak.sources.in_place import attach_content
+from starstreak.sources.listing import binary_files, list_files
+from starstreak.sources.packed import fetch_content
 
 LAYOUTS = ("nightly", "glob")
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_SCHEMA = "path string, modified_at timestamp_ntz, length bigint, location string"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 _WHOLE_READ_BYTES = 2**20
 _MIN_TASK_BYTES = 4 * 2**20
 _MAX_TASK_BYTES = 1024 * 2**20
@@ -71,40 +69,16 @@ def selected_files(archive: DataFrame, selectors: str | Sequence[str]) -> DataFr
     return _visible_files(archive.where(picked))
 
 
-def _load_listing(
-    reader: DataFrameReader | DataStreamReader,
-    root: str,
-    places: str | list[str],
-    with_content: bool = False,
-) -> DataFrame:
-    found = reader.load(places, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-    listing = found.selectExpr(
-        f"substring(path, {len(root.rstrip('/')) + 2}) AS path",
-        "timestampadd(MILLISECOND, unix_millis(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
-        " AS modified_at",
-        "length",
-        "content" if with_content else "path AS location",
-    )
-    # Spark cuts tasks by file size, which makes far too many when no file is opened.
-    cores = listing.sparkSession.sparkContext.defaultParallelism
-    return listing if with_content else listing.coalesce(cores)
-
-
-def _list_children(
-    spark: SparkSession, root: str, wanted: Callable[[str], object], with_content: bool = False
-) -> DataFrame:
-    """List everything under those entries of the root whose names are wanted."""
-    places = [f"{root}/{name}" for name in child_names(spark, root) if wanted(name)]
-    if not places:
-        return no_rows(spark, _LISTING_SCHEMA)
-    # Globbing is off because Hadoop can't match a pattern against a name with a colon.
-    return _load_listing(spark.read.option("__globPaths__", False), root, places, with_content)
-
-
-def _existing_folder(spark: SparkSession, root: str) -> str:
+def existing_folder(spark: SparkSession, root: str) -> str:
+    """A folder's qualified location, without a closing slash."""
     if not exists(spark, root):
         raise FileNotFoundError(f"no folder at {root}")
-    return qualify(spark, root)
+    return qualify(spark, root).rstrip("/")
+
+
+def with_location(files: DataFrame, root: str) -> DataFrame:
+    """Add the `location` of files whose `path` is relative to a qualified root."""
+    return files.withColumn("location", F.concat(F.lit(f"{root}/"), "path"))
 
 
 def _check_layout(layout: str, selectors: str | Sequence[str] = ()) -> None:
@@ -116,75 +90,81 @@ def _check_layout(layout: str, selectors: str | Sequence[str] = ()) -> None:
 
 
 def list_archive(
-    spark: SparkSession,
-    root: str,
-    layout: str = "nightly",
-    selectors: str | Sequence[str] = (),
-    with_content: bool = False,
+    spark: SparkSession, root: str, layout: str = "nightly", selectors: str | Sequence[str] = ()
 ) -> DataFrame:
-    """List the image files under an archive root without opening them.
+    """List the image files under an archive root without opening them, on the executors.
 
     Args:
         spark: The session.
         root: A relative path, an absolute path or a URI.
         layout: `nightly` takes every `<night>/<name>.fits`. `glob` takes what `selectors` pick,
-            and lists only the top-level folders that they can reach.
+            and lists only the folders that they can reach.
         selectors: Files, folders or patterns, as in `selected_files`.
-        with_content: Have Hadoop read every file whole, for storage that Arrow can't reach.
     """
     _check_layout(layout, selectors)
-    root = _existing_folder(spark, root)
     if layout == "nightly":
-        return nightly_files(_load_listing(spark.read, root, escape_glob(root), with_content))
-    reachable = re.compile(_any_of(text.split("/")[0] for text in _selector_list(selectors)))
-    return selected_files(_list_children(spark, root, reachable.fullmatch, with_content), selectors)
+        return list_nights(spark, root)
+    root = existing_folder(spark, root)
+    ways = (accumulate(text.split("/"), "{}/{}".format) for text in _selector_list(selectors))
+    on_the_way = re.compile(_any_of(folder for way in ways for folder in way))
+    listing = list_files(spark, root, [""], on_the_way.fullmatch)
+    return selected_files(with_location(listing, root), selectors)
+
+
+def night_times(spark: SparkSession, root: str) -> dict[str, int]:
+    """The visible folders directly under an archive root, as `child_folders` gives them."""
+    folders = child_folders(spark, f"{existing_folder(spark, root)}/")
+    return {name: time for name, time in folders.items() if not name.startswith((".", "_"))}
 
 
 def find_nights(spark: SparkSession, root: str) -> list[str]:
     """The names of the visible folders directly under an archive root."""
-    folders = child_names(spark, _existing_folder(spark, root), folders_only=True)
-    return [name for name in folders if not name.startswith((".", "_"))]
+    return list(night_times(spark, root))
 
 
-def list_nights(spark: SparkSession, root: str, nights: Iterable[str]) -> DataFrame:
-    """List the image files of some nights of a nightly archive, without looking at the others."""
-    wanted = set(nights)
-    listing = _list_children(spark, _existing_folder(spark, root), lambda name: name in wanted)
-    return nightly_files(listing)
+def list_nights(spark: SparkSession, root: str, nights: Iterable[str] | None = None) -> DataFrame:
+    """List the image files of a nightly archive, or of some nights without looking at others."""
+    root, found = existing_folder(spark, root), find_nights(spark, root)
+    wanted = found if nights is None else sorted(set(nights).intersection(found))
+    return nightly_files(with_location(list_files(spark, root, wanted), root))
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """List all visible, non-empty files at any depth under a folder, without opening them."""
-    folder = _existing_folder(spark, folder)
-    return _visible_files(_load_listing(spark.read, folder, escape_glob(folder)))
-
+    folder = existing_folder(spark, folder)
+    return _visible_files(with_location(list_files(spark, folder, [""], lambda _: True), folder))
 
-def watch_archive(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The files of a nightly archive as a stream. They must arrive by atomic rename.
 
-    Left alone, Spark looks up each file of a delivery in a task of its own. So unless the session
-    already limits its listing tasks, they are limited to one per core from here on.
-    """
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    root = qualify(spark, root)
-    # By default Spark overlooks files that are stamped a week earlier than the newest one.
-    reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
-    return nightly_files(_load_listing(reader, root, escape_glob(root)))
+def _read_whole_files(files: DataFrame) -> DataFrame:
+    """Exchange `location` for `content`. As for any scan, Spark is told the names of the files."""
+    locations = files.select("location").distinct().toArrow()["location"].to_pylist()
+    scan = binary_files(files.sparkSession, locations).withColumnRenamed("path", "location")
+    return attach_content(files, scan, "location")
 
 
-def _spread_by_size(files: DataFrame, opened: str, keys: Sequence[str]) -> DataFrame:
-    """Deal unread files out to tasks by the size of those to be `opened`, which Spark can't see.
+def _ready_to_open(files: DataFrame, wanted: str) -> DataFrame:
+    """Bring unread files to the tasks that will open the `wanted` ones, or be handed their bytes.
 
-    The list is pinned first, so that the joins behind it aren't run a second time.
+    Locations are dealt out by the size of their files, which Spark can't see. The list is pinned
+    first, so that the joins behind it aren't run a second time.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     if files.isStreaming:
-        return files.repartition(cores, *keys)
-    files = pin(files)
-    total_bytes = files.where(opened).selectExpr("coalesce(sum(length), 0)").first()[0]
-    task_bytes = min(max(total_bytes / cores, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
-    return files.repartition(max(math.ceil(total_bytes / task_bytes), 1), *keys)
+        return files.repartition(cores, "location")
+    files, is_packed = pin(files), "stored_at" in files.columns
+    is_wanted = F.expr(wanted).eqNullSafe(True)
+    scheme = "''" if is_packed else "substring_index(location, ':', 1)"
+    totals = files.where(is_wanted).selectExpr("coalesce(sum(length), 0)", f"collect_set({scheme})")
+    total_bytes, schemes = totals.first()
+    if not is_packed and all(is_direct(spark, scheme) for scheme in schemes):
+        task_bytes = min(max(total_bytes / cores, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+        return files.repartition(max(math.ceil(total_bytes / task_bytes), 1), "location")
+
+    unread = files.where(~is_wanted).drop("stored_at", "location")
+    unread = unread.withColumn("content", F.lit(None).cast("binary"))
+    read = fetch_content if is_packed else _read_whole_files
+    return read(files.where(is_wanted)).unionByName(unread) if schemes else unread
 
 
 def map_files(
@@ -200,10 +180,8 @@ def map_files(
     The content is `bytes` or a `FileBytes`. Files for which the SQL condition `only` doesn't hold
     aren't opened, and get nulls.
     """
-    if "stored_at" in files.columns and "content" not in files.columns:
-        addresses = _spread_by_size(files, only, SPLIT)
-        if_wanted = F.when(F.expr(only), F.col("stored_at"))
-        files = fetch_content(addresses.withColumn("stored_at", if_wanted))
+    if "content" not in files.columns:
+        files = _ready_to_open(files, only)
     source = "content" if "content" in files.columns else "location"
 
     def on_file(file, *values):
@@ -216,8 +194,6 @@ def map_files(
             small = opened.size() <= _WHOLE_READ_BYTES
             return routine(opened.read() if small else FileBytes(opened), *values)
 
-    if source == "location":
-        files = _spread_by_size(files, only, ["location"])
     wanted = files.selectExpr("*", f"IF({only}, {source}, NULL) AS _file")
     size = "octet_length(_file)" if source == "content" else "length"
     return map_records(wanted, on_file, schema, ["_file", *inputs], keep, row_bytes=size)

@@ -1,21 +1,24 @@
 """FITS binary tables: reference spectra of standard stars, and spectra exported earlier."""
 
+import zlib
 from urllib.parse import unquote
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starstreak.filesystem import exists
-from starstreak.sources.archive import list_folder, map_files
+from starstreak.filesystem import escape_glob, exists
+from starstreak.releases import Releases
+from starstreak.sources.archive import existing_folder, list_folder, map_files, with_location
 from starstreak.sources.fits_decoding import FitsError, first_table, read_units
-from starstreak.sources.parquet import read_parquet
 
 # Header keywords of an exported spectrum's facts, by column. Texts are percent-encoded.
 TEXT_KEYWORDS = {"path": "IMAGE", "night": "NIGHT", "target": "TARGET", "disperser": "DISPERSR"}
 NUMBER_KEYWORDS = {"airmass": "AIRMASS", "cx": "STARX"}
 
-# The table, below an export's folder, that lists its files.
-MANIFEST = "_export/manifest"
+# Where a folder keeps the releases of its exports. Each has a table that lists its files, and holds
+# these files until they have been moved to their places.
+EXPORTS, MANIFEST, PENDING = "_export", "manifest", "pending"
 
 
 def _decode_reference(content: bytes) -> dict:
@@ -57,7 +60,9 @@ def unsound_files(decoded: DataFrame) -> DataFrame:
     return decoded.where("fault IS NOT NULL").select("path", "fault")
 
 
-def _decode_spectrum(content: bytes) -> dict:
+def _decode_spectrum(content: bytes, name: str, crc32: int | None) -> dict:
+    if crc32 not in (None, zlib.crc32(content[:])):
+        raise OSError(f"{name} has been changed, perhaps by an export that began after this read")
     table = first_table(read_units(content))
     texts = {name: table.long_text(keyword) for name, keyword in TEXT_KEYWORDS.items()}
     return {
@@ -68,21 +73,44 @@ def _decode_spectrum(content: bytes) -> dict:
     }
 
 
-def read_spectrum_files(spark: SparkSession, folder: str) -> DataFrame:
+def _exported_files(spark: SparkSession, folder: str, where: str | Column) -> DataFrame:
+    """The `path` below the folder, `length`, `location` and any `crc32` of the files to open."""
+    folder = existing_folder(spark, folder)
+    release = Releases(spark, f"{folder}/{EXPORTS}").current()
+    if release is None:
+        listed = list_folder(spark, folder).where("endswith(tag, '.fits')")
+        return listed.selectExpr("*", "bigint(NULL) AS crc32")
+    manifest = spark.read.parquet(escape_glob(f"{release}/{MANIFEST}")).where(where)
+    files = manifest.selectExpr("output_file AS path", "length", "crc32").dropna()
+    files = with_location(files, folder)
+    if not exists(spark, f"{release}/{PENDING}"):
+        return files
+    pending = list_folder(spark, f"{release}/{PENDING}").selectExpr("path", "location AS pending")
+    located = files.join(pending, "path", "left")
+    return located.withColumn("location", F.coalesce("pending", "location"))
+
+
+def read_spectrum_files(
+    spark: SparkSession, folder: str, where: str | Column = "true"
+) -> DataFrame:
     """One row per exported spectrum file: its `output_file`, exposure facts and `samples`.
 
-    `path` names the source image. If the folder has a manifest, only the files in it are read.
-    Exports are written atomically, so a damaged file is not expected and fails the job.
+    An export is read by its manifest: the folder isn't listed, and only the files that pass `where`
+    are opened. A file that isn't as the export wrote it fails the job, so two exports are never
+    mixed. Of a folder without a manifest, all FITS files have to be opened.
+
+    Args:
+        spark: The session.
+        folder: The export's folder.
+        where: A condition on the source image's `path`, `night`, `target`, `disperser`, `airmass`
+            and `cx`.
     """
     schema = """
         path string, night string, target string, disperser string, airmass double, cx double,
         d array<int>, lambda_nm array<double>, flux array<double>, flux_err array<double>"""
-    files = list_folder(spark, folder).withColumnRenamed("path", "output_file")
-    files = files.where("endswith(tag, '.fits')")
-    if exists(spark, f"{folder}/{MANIFEST}"):
-        manifest = read_parquet(spark, f"{folder}/{MANIFEST}", "output_file string")
-        files = files.join(manifest, "output_file", "left_semi")
-    return map_files(files, _decode_spectrum, schema, keep=["output_file"]).selectExpr(
+    files = _exported_files(spark, folder, where).withColumnRenamed("path", "output_file")
+    decoded = map_files(files, _decode_spectrum, schema, ["output_file", "crc32"], ["output_file"])
+    return decoded.where(where).selectExpr(
         "output_file",
         *TEXT_KEYWORDS,
         *NUMBER_KEYWORDS,
@@ -90,9 +118,11 @@ def read_spectrum_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_spectrum_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per sample of the spectra exported to a folder."""
-    samples = read_spectrum_files(spark, folder).selectExpr("*", "inline(samples)")
+def read_spectrum_samples(
+    spark: SparkSession, folder: str, where: str | Column = "true"
+) -> DataFrame:
+    """One row per sample of the spectra that `read_spectrum_files` gives."""
+    samples = read_spectrum_files(spark, folder, where).selectExpr("*", "inline(samples)")
     return samples.select(
         "path", "d", "target", "disperser", "airmass", "lambda_nm", "flux", "flux_err"
     )

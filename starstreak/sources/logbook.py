@@ -4,12 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from starstreak.filesystem import escape_glob
 from starstreak.functions.cells import decimal_cell, flag_cell, integer_cell, text_cell, time_cell
 from starstreak.functions.sql import named
-from starstreak.scratch import pin
+from starstreak.sources.csv_records import read_csv_records
 
 CELL_TYPES = {
     "tag": text_cell,
@@ -30,29 +28,6 @@ CELL_TYPES = {
 # The cells that decide whether and how an exposure is processed.
 DECISIVE_CELLS = ("target", "xpos", "ypos", "skip")
 
-_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"'}
-_LINES_PER_FILE = 2**33
-
-
-def _read_records(spark: SparkSession, location: str) -> DataFrame:
-    """Read every cell as text. Several files are refused unless they have the same header."""
-    reader = spark.read.options(**_CSV_OPTIONS)
-    found = reader.csv(escape_glob(location))
-    schema = StructType([StructField(heading, StringType()) for heading in found.columns])
-    return reader.csv(escape_glob(location), schema, enforceSchema=len(found.inputFiles()) == 1)
-
-
-def _number_lines(records: DataFrame) -> DataFrame:
-    """Number records in the order of writing: by file name, then by position in the file.
-
-    A CSV file with quoted line breaks is never split, so row ids rise within it. The result is
-    pinned, so that every later reader sees the same numbers.
-    """
-    names = sorted({uri.rpartition("/")[2] for uri in records.inputFiles()})
-    file_rank = F.array_position(F.lit(names), F.col("_metadata.file_name")) - 1
-    position = F.monotonically_increasing_id() % _LINES_PER_FILE + 1
-    return pin(records.withColumn("line_no", file_rank * _LINES_PER_FILE + position))
-
 
 def read_logbook_csv(
     spark: SparkSession, location: str, columns: Mapping[str, str] | None = None
@@ -61,18 +36,18 @@ def read_logbook_csv(
 
     Quoted commas, quotes and line breaks are kept. Header names match in any order and case, and
     `columns` maps other header names to the logbook's own. Absent columns are null, and without
-    a `line_no` column the lines are numbered in the order of writing.
+    a `line_no` column the lines are numbered in the order of writing. A large file is read by
+    many tasks, with the same result.
     """
-    records = _read_records(spark, location)
+    headings, records = read_csv_records(spark, location)
     renamed = {theirs.strip().lower(): ours for theirs, ours in (columns or {}).items()}
     cells = {}
-    for heading in records.columns:
+    for number, heading in enumerate(headings):
         name = heading.strip().lower()
-        cells.setdefault(renamed.get(name, name), "`{}`".format(heading.replace("`", "``")))
+        cells.setdefault(renamed.get(name, name), f"cell_{number}")
     if "tag" not in cells:
-        raise ValueError(f"no column of {location} holds the file name: {records.columns}")
-    if "line_no" not in cells:
-        records, cells["line_no"] = _number_lines(records), "line_no"
+        raise ValueError(f"no column of {location} holds the file name: {headings}")
+    cells.setdefault("line_no", "record_no")
     return records.selectExpr(
         f"CAST({cells['line_no']} AS BIGINT) AS line_no",
         *(f"string({cells.get(name, 'NULL')}) AS {name}" for name in [*CELL_TYPES, "remarks"]),

@@ -1,36 +1,22 @@
 """Leaving the images of a packed archive in their Parquet files until a task needs them.
 
 Each row of such a table knows where it is `stored_at`. A join that has to shuffle can therefore
-drop the bytes and move only that address. Afterwards the rows of each split of the table are
-brought together again, and the task that gets them reads their images, every row group once.
+drop the bytes and move only that address. After any number of such joins the rows are bucketed
+like the table's own splits, and meet their images where Spark reads them.
 """
 
-from collections.abc import Iterator
 from urllib.parse import unquote
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import StructType
 
-from starstreak.filesystem import arrow_path
-from starstreak.operators.batches import Batches, read_ahead_on_stall
 from starstreak.operators.lookup import sized_lookup
-from starstreak.shipping import ship_package
-
-SPLIT = ("stored_at.file", "stored_at.split")
-
-_READ_BYTES = 8 * 2**20
+from starstreak.sources.in_place import attach_content
 
 
 def with_addresses(images: DataFrame) -> DataFrame:
-    """Add `stored_at` to a batch or streaming scan of Parquet files with a `content` column."""
+    """Add `stored_at` to a scan of Parquet files with a `content` column."""
     return images.selectExpr(
-        "*",
-        """struct(_metadata.file_path AS file, _metadata.file_block_start AS split,
-                  _metadata.row_index AS row) AS stored_at""",
+        "*", "struct(_metadata.file_path AS file, _metadata.row_index AS row) AS stored_at"
     )
 
 
@@ -38,48 +24,16 @@ def join_to_files(files: DataFrame, lookup: DataFrame, on: str | Column, how: st
     """Join a table of any size to files, without shuffling their bytes.
 
     A table that passes the size check is broadcast. Otherwise packed files go on as addresses.
-    Only bytes that aren't stored anywhere have to travel with their rows.
+    Only bytes that can't be scanned again, such as a stream's, have to travel with their rows.
     """
     marked, is_broadcast = sized_lookup(lookup)
-    if not is_broadcast and "stored_at" in files.columns:
+    if not is_broadcast and "stored_at" in files.columns and not files.isStreaming:
         files = files.drop("content")
     return files.join(marked, on, how)
 
 
-def _read_rows(location: str, rows: np.ndarray) -> Iterator[pa.Array]:
-    """The `content` of these ascending rows of one file, a few megabytes at a time."""
-    filesystem, path = arrow_path(unquote(location))
-    with pq.ParquetFile(path, filesystem=filesystem, buffer_size=_READ_BYTES) as file:
-        groups = [file.metadata.row_group(number) for number in range(file.num_row_groups)]
-        firsts = np.cumsum([0, *(group.num_rows for group in groups)])
-        for number in np.unique(np.searchsorted(firsts, rows, side="right") - 1).tolist():
-            first, group = firsts[number], groups[number]
-            step = max(1, _READ_BYTES * group.num_rows // group.total_byte_size)
-            for batch in file.iter_batches(step, [number], ["content"], use_threads=False):
-                low, high = np.searchsorted(rows, [first, first + len(batch)])
-                yield batch["content"].take(rows[low:high] - first).cast(pa.binary())
-                first += len(batch)
-
-
-def _fetch_partition(batches: Batches) -> Batches:
-    if not (batches := list(batches)):
-        return
-    files = pa.concat_batches(batches)
-    addresses = files["stored_at"]
-    unwanted = files.filter(addresses.is_null()).drop_columns("stored_at")
-    yield unwanted.append_column("content", pa.nulls(len(unwanted), pa.binary()))
-    files = files.take(pc.sort_indices(pc.struct_field(addresses, "row")))
-    locations = pc.struct_field(files["stored_at"], "file")
-    for location in locations.drop_null().unique():
-        own, done = files.filter(pc.equal(locations, location)), 0
-        for content in _read_rows(location.as_py(), own["stored_at"].field("row").to_numpy()):
-            rows = own.slice(done, len(content)).drop_columns("stored_at")
-            yield rows.append_column("content", content)
-            done += len(content)
-
-
 def fetch_content(files: DataFrame) -> DataFrame:
-    """Exchange addresses, partitioned by `SPLIT`, for `content`, which is null for a null one."""
-    ship_package(files.sparkSession)
-    schema = StructType([*files.drop("stored_at").schema]).add("content", "binary")
-    return files.mapInArrow(lambda batches: read_ahead_on_stall(batches, _fetch_partition), schema)
+    """Exchange the addresses of some rows for `content`. Only Parquet files they name are read."""
+    parts = [unquote(uri) for (uri,) in files.select("stored_at.file").distinct().collect()]
+    reader = files.sparkSession.read.schema("content binary").option("__globPaths__", False)
+    return attach_content(files, with_addresses(reader.parquet(*parts)), "stored_at")

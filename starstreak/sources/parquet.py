@@ -11,6 +11,6 @@ def read_parquet(spark: SparkSession, location: str, schema: str | StructType) -
     return spark.read.schema(schema).parquet(escape_glob(location))
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -1,26 +1,75 @@
 """Extracting each new file of a growing archive once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starstreak.plans.reduction import Reduction
 from starstreak.sinks.run_output import RunOutput
+from starstreak.sources.arrivals import ArrivalLog
 from starstreak.streaming.live_table import for_each_batch
 
 
+class OutputReplacedError(RuntimeError):
+    """A run has replaced the output that a stream was adding to."""
+
+
 def start_ingest(
-    arrivals: DataFrame, reduction: Reduction, output: RunOutput, interval: str | None = None
+    arrivals: DataFrame,
+    reduction: Reduction,
+    output: RunOutput,
+    interval: str | None = None,
+    compact_every: int = 50,
 ) -> StreamingQuery:
-    """Add the spectra and outcomes of arriving files, such as `watch_archive`'s, to an output.
+    """Add the spectra and outcomes of a stream of files, such as an `ArrivalLog`'s, to an output.
+
+    Each batch is a run of its own, saved under its number, so a replayed one adds nothing and a
+    late file of an old night is simply a new file. After every `compact_every` batches they are
+    merged into their nights.
 
-    The checkpoint remembers which files were taken, so a late file of an old night is simply a
-    new file. Each batch is a run of its own, saved under its number: earlier deliveries are neither
-    read nor rewritten, and a replayed one adds nothing.
+    The checkpoint lies in the output's current release. Once that is replaced, the stream stops at
+    its next batch, and a restart goes through the log again and extracts what the new one lacks.
     """
+    release = output.current()
+    table = release.table
 
     def extract_delivery(files: DataFrame, batch_id: int) -> None:
-        output.add_delivery(batch_id, reduction.extract(reduction.plan(files), run=batch_id + 1))
+        if output.current().folder != release.folder:
+            raise OutputReplacedError(f"{output.folder} has a new release; start the stream again")
+        if table.exists():
+            files = files.join(table.read_beside(files), "path", "left_anti")
+        release.add_delivery(batch_id, reduction.extract(reduction.plan(files), run=batch_id + 1))
+        if (batch_id + 1) % compact_every == 0:
+            release.compact()
 
-    return for_each_batch(
-        arrivals, extract_delivery, f"{output.folder}/checkpoints/ingest", interval
-    )
+    checkpoint = f"{release.folder}/checkpoints/ingest"
+    return for_each_batch(arrivals, extract_delivery, checkpoint, interval)
+
+
+def follow_arrivals(
+    log: ArrivalLog,
+    start: Callable[[DataFrame], StreamingQuery],
+    interval: str | None = None,
+    scan: bool = True,
+) -> None:
+    """Run a stream over a log until it ends.
+
+    Args:
+        log: The log.
+        start: Starts the stream, given that of the arriving files.
+        interval: The stream's own trigger interval, if it is to keep running.
+        scan: Whether to scan for new files first and after every interval. There is no need if
+            they are announced.
+    """
+    if scan:
+        log.scan()
+    query, seconds = start(log.stream()), None
+    try:
+        if scan and interval:
+            length = "SELECT double(timestamp_seconds(0) + CAST(? AS INTERVAL))"
+            (seconds,) = log.spark.sql(length, [interval]).first()
+        while query.awaitTermination(seconds) is False:
+            log.scan()
+    finally:
+        query.stop()

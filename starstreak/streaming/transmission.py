@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -9,19 +10,24 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starstreak.operators.calibration import calibrated_samples
 from starstreak.operators.extinction import NIGHT_AND_BIN, fit_extinction, transmission_samples
+from starstreak.session import session_settings
 from starstreak.streaming.live_table import LiveTable
 
+# Spark refuses an aggregate after a stateful step, which might hand it rows behind the watermark.
+# This stream has no watermark, so no row can be dropped as late.
+_ALLOW_CHAINED_STATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+
 
 def _unseen_samples(
     _path: tuple, parts: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Pass on those samples of one spectrum whose `d` isn't in its state yet."""
-    seen = set(state.get[0]) if state.exists else set()
+    seen = np.array(state.get[0] if state.exists else [], np.int32)
     for part in parts:
-        unseen = {d: row for row, d in enumerate(part["d"].tolist()) if d not in seen}
-        seen.update(unseen)
-        yield part.take(list(unseen.values()))
-    state.update((sorted(seen),))
+        distances, first_rows = np.unique(part["d"], return_index=True)
+        yield part.take(first_rows[~np.isin(distances, seen)])
+        seen = np.union1d(seen, distances)
+    state.update((seen.tolist(),))
 
 
 class LiveTransmission(LiveTable):
@@ -45,4 +51,5 @@ class LiveTransmission(LiveTable):
             _unseen_samples, usable.schema, "seen array<int>", "append", GroupStateTimeout.NoTimeout
         )
         curves = fit_extinction(unseen, min_airmass="min(airmass)", max_airmass="max(airmass)")
-        return self._follow(curves, interval)
+        with session_settings(samples.sparkSession, _ALLOW_CHAINED_STATE):
+            return self._follow(curves, interval)

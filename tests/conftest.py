@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starstreak.session import build_session
+from tests.support.observatory import Observatory
 from tests.support.odd_tables import write_odd_tables
 
 
@@ -63,3 +64,9 @@ def empty_folder(data_root, tmp_path_factory) -> str:
     for table in (data_root / "sf0.001").glob("*.parquet"):
         pq.write_table(pq.read_schema(table).empty_table(), empty / table.name)
     return str(empty)
+
+
+@pytest.fixture
+def site(spark, tmp_path) -> Observatory:
+    """An observatory whose archive is still empty."""
+    return Observatory(spark, tmp_path)

@@ -5,8 +5,18 @@ import os
 
 import pytest
 
+from starstreak import filesystem
+from starstreak.filesystem import DIRECT_SCHEMES_SETTING
 from starstreak.operators.triage import attach_payloads
-from starstreak.sources.archive import find_nights, list_archive, list_nights, with_digest
+from starstreak.session import session_settings
+from starstreak.sources import listing
+from starstreak.sources.archive import (
+    find_nights,
+    list_archive,
+    list_folder,
+    list_nights,
+    with_digest,
+)
 from tests.support import builders as build
 from tests.support.compare import tuples
 
@@ -32,15 +42,32 @@ def paths(files):
     return [path for (path,) in tuples(files, "path")]
 
 
-@pytest.mark.parametrize("with_content", [False, True])
-def test_nightly_layout(spark, root, with_content):
-    files = with_digest(list_archive(spark, root, with_content=with_content))
+@pytest.fixture(params=["file", ""], ids=["direct", "through_hadoop"])
+def either_way(spark, request):
+    with session_settings(spark, {DIRECT_SCHEMES_SETTING: request.param}):
+        yield
+
+
+def test_nightly_layout(spark, root, either_way):
+    files = with_digest(list_archive(spark, root))
     assert tuples(files, "path", "night", "tag", "n_bytes", "sha256") == [
         (path, *path.split("/"), len(path.encode()), hashlib.sha256(path.encode()).hexdigest())
         for path in LISTED
     ]
 
 
+def test_executors_list_what_hadoop_lists_and_no_file_name_is_gathered(spark, root, monkeypatch):
+    with session_settings(spark, {DIRECT_SCHEMES_SETTING: ""}):
+        expected = tuples(list_folder(spark, root))
+    asked, children = set(), filesystem._children
+    monkeypatch.setattr(filesystem, "_children", lambda *at: asked.add(at[1]) or children(*at))
+    monkeypatch.delattr(listing, "binary_files")
+    assert tuples(list_folder(spark, root)) == expected
+    assert len(expected) == len(LISTED) + 4
+    assert paths(list_archive(spark, root)) == LISTED
+    assert asked == {f"file:{root}/"}
+
+
 def test_listing_reads_no_content(spark, root):
     assert (
         "content" not in list_archive(spark, root)._jdf.queryExecution().executedPlan().toString()
@@ -65,7 +92,7 @@ def test_any_spelling_of_the_root_gives_the_same_payloads(spark, root, spell):
         (["N1", "n?", "_n"], []),
     ],
 )
-def test_selectors(spark, root, selectors, picked):
+def test_selectors(spark, root, either_way, selectors, picked):
     assert paths(list_archive(spark, root, "glob", selectors)) == picked
 
 

@@ -3,7 +3,6 @@
 from datetime import date, datetime, timedelta
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from starstreak import schemas
@@ -114,7 +113,7 @@ def test_blank_headings_are_ignored_but_differing_headers_are_refused(spark, tmp
     assert tuples(read_logbook_csv(spark, str(tmp_path)), "tag", "xpos") == [("a.fits", "9")]
     (tmp_path / "1.csv").write_text("tag,xpos,ypos\na.fits,9,10\n")
     (tmp_path / "2.csv").write_text("tag,ypos,xpos\nb.fits,10,9\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
+    with pytest.raises(ValueError, match="one common header"):
         read_logbook_csv(spark, str(tmp_path))
 
 

@@ -55,6 +55,20 @@ def test_reprocessing_equals_a_fresh_run_under_the_corrected_logbook(spark, fold
     assert_same_rows(runs.reprocess_corrected_nights(spark, folder), expected)
 
 
+def test_changes_between_releases_are_those_between_two_fresh_runs(spark, folder):
+    before, expected = listed_exposures(folder), []
+    after = expose(folder, [file.path for file in before], corrected_entries(folder))
+    for old, new in zip(before, after, strict=True):
+        dispersers = table_rows(folder, "dispersers")
+        if old.status != new.status or old.spectrum(dispersers) != new.spectrum(dispersers):
+            change = "spectrum" if old.status == new.status else "outcome"
+            row = {"path": old.path, "change": change}
+            for side, file in (("old", old), ("new", new)):
+                row |= {f"{side}_{name}": value for name, value in file.outcome.items()}
+            expected.append(row)
+    assert_same_rows(runs.release_changes(spark, folder), expected)
+
+
 def test_retry_with_aliases(spark, folder):
     def star_with_alias(name):
         owners = [

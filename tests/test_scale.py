@@ -4,8 +4,11 @@ import itertools
 import random
 import statistics
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from starstreak.operators.lookup import BROADCAST_LIMIT_SETTING, as_lookup
 from starstreak.operators.quantiles import (
@@ -20,10 +23,12 @@ from starstreak.plans.recovery import resume_run, retry_with_aliases
 from starstreak.plans.reduction import Reduction
 from starstreak.queries import extraction, logbook, science, spectra
 from starstreak.session import session_settings
+from starstreak.sources.in_place import attach_content
 from starstreak.sources.tables import Tables
 from tests.support import builders as build
 from tests.support.brute_force import grouped
 from tests.support.compare import assert_same_rows, records, tuples
+from tests.support.observatory import behind_hadoop
 
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -129,11 +134,18 @@ def test_images_are_decoded_once_and_never_shuffled(spark, sample_folder):
     assert not any("Exchange" in step for step in plan[:scan])
 
 
+def shuffled_bytes(spark) -> int:
+    """What the session has written to shuffle files so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def test_images_stay_in_place_without_any_broadcast(spark, odd_folder, tmp_path, monkeypatch):
     images = pq.read_table(f"{odd_folder}/images.parquet")
     layout = {"max_rows_per_file": 12, "row_group_size": 5}
     pq.write_to_dataset(images, tmp_path / "a b%" / "images.parquet", **layout)
-    files = Tables(spark, str(tmp_path / "a b%")).files
+    files = Tables(spark, f"{behind_hadoop(spark, tmp_path)}/a b%").files
     reduction = Reduction.from_tables(Tables(spark, odd_folder))
 
     def extract_resume_and_retry(folder: str) -> list[dict]:
@@ -153,10 +165,27 @@ def test_images_stay_in_place_without_any_broadcast(spark, odd_folder, tmp_path,
         assert not any("content" in step for step in plan_of(reduction.plan(files)))
     assert len(plans) == 3
     for plan in plans:
-        with_content = [place for place, step in enumerate(plan) if "content#" in step]
-        decoding, fetching = [place for place, step in enumerate(plan) if "MapInArrow" in step]
-        assert decoding < min(with_content) and max(with_content) == fetching
-        assert not any("Exchange" in step or "Sort" in step for step in plan[decoding:fetching])
+        with_content = [place for place, step in enumerate(plan) if "content" in step]
+        (decoding,) = [place for place, step in enumerate(plan) if "MapInArrow" in step]
+        on_the_way = plan[decoding : max(with_content)]
+        assert decoding < min(with_content)
+        assert not any("Exchange" in step or "Sort" in step for step in on_the_way)
+
+
+def test_rows_meet_their_bytes_in_any_split_and_the_bytes_never_move(spark, tmp_path):
+    contents = [random.Random(key).randbytes(40_000) for key in range(200)]
+    stored = pa.table({"key": range(200), "content": contents})
+    pq.write_to_dataset(stored, tmp_path, max_rows_per_file=70, row_group_size=7)
+    scan = spark.read.parquet(behind_hadoop(spark, tmp_path))
+    rows = spark.range(300).selectExpr("id", "id * id % 200 AS key")
+    with session_settings(spark, NO_BROADCASTS | {"spark.sql.files.maxPartitionBytes": 2**19}):
+        before = shuffled_bytes(spark)
+        joined = attach_content(rows, scan, "key")
+        assert tuples(joined) == [(row, contents[row * row % 200]) for row in range(300)]
+        assert joined.select(F.spark_partition_id()).distinct().count() > 10
+        assert 0 < shuffled_bytes(spark) - before < len(contents[0]) * 2
+        with pytest.raises(PySparkException, match="no longer there: 200"):
+            attach_content(rows.selectExpr("id", "200L AS key"), scan, "key").collect()
 
 
 def test_triage_reads_neither_images_nor_unused_cells(spark, sample_folder):
