@@ -109,14 +109,21 @@ def scratch_scope() -> Iterator[None]:
         _release(owner)
 
 
+@contextmanager
+def inner_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `scratch_scope` that gives a function like `pin_columnar` for what is to outlast it."""
+    outer = _owner.get()
+    with scratch_scope():
+        yield lambda rows: _write_table(rows, outer)
+
+
 def pins_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Run a job in a scope of its own, and keep only its result, pinned in the caller's scope."""
 
     @functools.wraps(job)
     def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
-        caller = _owner.get()
-        with scratch_scope():
-            return _write_table(job(*args, **kwargs), caller)
+        with inner_scope() as keep:
+            return keep(job(*args, **kwargs))
 
     return run
 

@@ -14,7 +14,7 @@ from tests.support.observatory import WIDE_CAMERA_OPTIONS, behind_hadoop
 
 D = np.arange(200, 800)
 STAR_X, STAR_Y, EXPTIME, GAIN, RATIO, LINE = 14, 19, 4.0, 2.0, 0.3, 130
-FLUX = 3000 * (1.2 + np.sin(D / 70)) + 1800 * np.exp(-(((D - D[LINE]) / 1.5) ** 2) / 2)
+FLUX = 3000 * (1.2 + np.sin(D / 70)) + 1200 * np.exp(-(((D - D[LINE]) / 1.5) ** 2) / 2)
 CENTRE, SIGMA = STAR_Y + 0.004 * D, 1.6 + ((D - 450) / 400) ** 2
 
 
