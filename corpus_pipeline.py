@@ -4,7 +4,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 tables. All but the last return documents with the columns they were given, whatever these are
-called. What a stage makes of null, empty and repeated rows is told by the operator that it calls.
+called. Every stage reads texts whole, however long, and gives no rows for no rows.
 """
 
 import argparse
@@ -23,7 +23,11 @@ from starstreak.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are blank, or far less likely than those labelled as good."""
+    """Drop the documents that are far less likely than those labelled as good, or repetitive.
+
+    Null and blank texts go, and a document right at its threshold stays. Rows that share an id,
+    such as repeated ones, stay or go together. A null language has a threshold of its own.
+    """
     return drop_low_quality(docs, trusted_ids(spark, sf_dir))
 
 
@@ -31,7 +35,8 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines, and the documents that consist of nothing else.
 
     The first document with such a line keeps it, so that a text with many near copies survives
-    once. Where a text changes, so does its `n_chars`.
+    once. Where a text changes, so does its `n_chars`. Null and blank texts pass unchanged. Repeated
+    rows count once and are cleaned alike, and a null id counts as 0.
     """
     cleaned = remove_boilerplate(docs, TemplateSettings(keep_first=True))
     untouched = F.size("dropped_lines") == 0
@@ -45,17 +50,27 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are similar by 0.8 or more."""
+    """Keep one document of each group whose five-word shingles are similar by 0.8 or more.
+
+    That is the one with the least id, and of a repeated row one copy. Null and blank texts, and
+    rows without an id, belong to no group.
+    """
     return drop_near_duplicates(docs, NearDuplicateSettings(threshold=0.8))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item."""
+    """Drop the documents that quote a benchmark item with at most one edit in ten characters.
+
+    Each row is judged by its own text, whatever its id. Null and blank texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's token `ids`, and a digest of the text that they decode to."""
+    """Give each document's token `ids`, and a digest of the text that they decode to.
+
+    Every row gives one, also if its id is null or repeated. A null or empty text has no tokens.
+    """
     return encode_and_decode(docs, load_tokenizer()).selectExpr(
         "doc_id", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256"
     )
