@@ -6,431 +6,336 @@ the counts in its context,
     P(w | u v) = R/T * (1 + (c - D)/R / P(w | v)) * P(w | v),
 
 and `P(w | v)` follows from `P(w)` in the same way. The bracket is 1 for an unseen n-gram, and so is
-`R/T` for an unseen context. The log probability of a text is thus a sum of one term for each of its
-words, pairs and trigrams, and the model is one table of these terms, keyed by 64-bit hashes.
-Scoring is a single join with that table, which is never collected or broadcast.
+`R/T` for an unseen context. The log probability of a text is thus a sum of one cost for each of its
+words, pairs and trigrams, and the model is one table of these costs, keyed by 64-bit hashes. A
+trigram's cost is kept in the shard of the pair that it ends in, so one request fetches both.
+
+Training takes three jobs. Trigrams are counted in the shards of their contexts. Their pairs give
+the figures of each word. Then trigrams and figures meet in the shards of these pairs.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain
+from itertools import product
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starstreak.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges, run_offsets, sums
-from starstreak.llm.documents import narrow_side
+from starstreak.llm.arrays import GOLDEN, mix, offsets_of, ranges
 from starstreak.llm.packets import (
     PACKET_FIELDS,
-    PACKET_TYPE,
+    Post,
     Records,
-    by_shard,
-    deal,
+    concatenate,
     merge,
+    sum_by,
     sum_by_key,
-    unpack,
 )
-from starstreak.llm.tasks import Columns, map_partitions, map_slices
-from starstreak.llm.vocabulary import END, MARK_SHAPE, START, Vocabulary, learn_vocabulary, tokenize
-from starstreak.operators.batches import Batches, sum_batches
-from starstreak.scratch import pin_columnar, pins_result
+from starstreak.llm.routing import FAN_OUT
+from starstreak.llm.tasks import Columns, full_slices, map_partitions
+from starstreak.llm.vocabulary import END, N_SHAPES, START, learn_codebook, shape_of, tokenize
+from starstreak.operators.batches import Batches
+from starstreak.scratch import inner_scope, pin_columnar
+
+SLICE_BYTES = 2**22
 
-SCORING_ID = "coalesce(bigint(doc_id), xxhash64(text)) AS id"
+# The kinds of packets. The finished `COSTS` of a shard sort before all others.
+COSTS, TRIGRAMS, WORDS, _PAIRS, _FIGURES = range(5)
 
-# The shape given to keys that predict no token: pairs, trigrams and the start mark.
-_NO_SHAPE = MARK_SHAPE + 1
-_PACKING_SLICE = 2**22
-_DOCUMENTS_PER_TASK = 50_000
-_REPLIES_HELD = 2**20
+_SAMPLE_BYTES = 2**25
+_TALLIED_FIELDS = f"{PACKET_FIELDS}, tally array<bigint>"
 
 # The discounts of counts 0, 1, 2 and 3 or more, where too little text is there to estimate them.
 _FALLBACK_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 
 
-def estimate_discounts(counts_of_counts: np.ndarray) -> np.ndarray:
-    """The discounts of counts 0, 1, 2 and 3 or more, from how many n-grams occur 1 to 4 times."""
-    if not counts_of_counts.all():
-        return _FALLBACK_DISCOUNTS
-    n, count = counts_of_counts, np.arange(1, 4)
-    discounts = count - (count + 1) * n[0] / (n[0] + 2 * n[1]) * n[1:] / n[:3]
-    return np.array([0, *discounts]) if (discounts > 0).all() else _FALLBACK_DISCOUNTS
-
+@dataclass(frozen=True)
+class ModelLayout:
+    """How the work is divided. None of it has any effect on a probability.
 
-def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
-    return np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
+    Attributes:
+        shard_bytes: The training text per shard of the model.
+        task_bytes: The text whose n-grams one task scores.
+        passes: The shards are priced, and later asked, in up to so many turns. That divides the
+            disk space needed.
+        codebook_size: The number of words that get a short code.
+        fan_out: The most tasks that one task sends packets to.
+    """
 
+    shard_bytes: int = 6 * 2**20
+    task_bytes: int = 64 * 2**20
+    passes: int = 4
+    codebook_size: int = 2**17
+    fan_out: int = FAN_OUT
 
-def _shards(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    return ((keys.view(np.uint64) >> 32) * n_shards >> 32).view(np.int64)
+    def n_passes(self, n_bytes: int) -> int:
+        """The passes for so much text: none is given less than a shard's worth."""
+        return min(self.passes, max(n_bytes // self.shard_bytes, 1))
 
 
-def _extend(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The keys of n-grams with one more token at their end. A token is its own key."""
-    return mix(mix(keys.view(np.uint64) + GOLDEN) * GOLDEN + tokens.view(np.uint64)).view(np.int64)
+@dataclass(frozen=True)
+class TrigramModel:
+    """A trained model. It can be used until the scratch scope in which it was trained ends.
 
+    Attributes:
+        shards: A packet of `COSTS` per shard: the keys and costs of words, pairs and trigrams.
+        post: Knows the shard of a word or pair.
+        coded_costs: A copy of the costs of the codebook's tokens, which spares asking for these.
+        unseen_costs: By shape, the cost of a word that no shard holds.
+        layout: How the work is divided.
+    """
 
-def _costs(factors: np.ndarray) -> np.ndarray:
-    """Negative logarithms in units of 2 ** -16 nats, whose sums don't depend on their order."""
-    return np.rint(-np.log(factors) * 2**16).astype(np.int64)
+    shards: DataFrame
+    post: Post
+    coded_costs: Broadcast
+    unseen_costs: np.ndarray
+    layout: ModelLayout
 
 
-def _in_order(records: Records) -> Records:
-    order = np.argsort(records[0])
-    return [column[order] for column in records]
+def key_of(token: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """The key of an n-gram, from its first token and the key of the rest. A token is a key."""
+    return mix(mix(rest.view(np.uint64) + GOLDEN) * GOLDEN + token).view(np.int64)
 
 
-def _trigrams(column: pa.Array) -> tuple[np.ndarray, ...]:
-    """The tokens `u`, `v` and `w`, the shape of `w` and the row of each trigram of some texts.
+def trigrams_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens `u`, `v` and `w` of each trigram of some texts, and how many each text has.
 
-    A text starts with three marks and ends with one.
+    A text with any word starts with three marks and ends with one.
     """
-    tokens, shapes, n_words = tokenize(column)
+    tokens, n_words = tokenize(column)
     origins = offsets_of(n_words + 4)
-    marked, shaped = np.full(origins[-1], START), np.full(origins[-1], _NO_SHAPE, np.uint8)
-    words, ends = ranges(origins[:-1] + 3, n_words), origins[1:] - 1
-    marked[words], shaped[words] = tokens, shapes
-    marked[ends], shaped[ends] = END, MARK_SHAPE
+    marked = np.full(origins[-1], START)
+    marked[ranges(origins[:-1] + 3, n_words)], marked[origins[1:] - 1] = tokens, END
     n_trigrams = np.where(n_words > 0, n_words + 2, 0)
     at = ranges(origins[:-1], n_trigrams)
-    return marked[at], marked[at + 1], marked[at + 2], shaped[at + 2], owners(n_trigrams)
+    return marked[at], marked[1:][at], marked[2:][at], n_trigrams
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, defaults: np.ndarray):
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], defaults)
+def measure(texts: DataFrame) -> tuple[int, DataFrame]:
+    """The bytes in a `text` column, and a sample of bounded size to plan the work on them by."""
+    (n_bytes,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
+    return n_bytes, texts.sample(min(_SAMPLE_BYTES / max(n_bytes, 1), 1.0), seed=0)
 
 
-@dataclass(frozen=True)
-class LowerOrders:
-    """What the bigram and unigram levels hold for single tokens.
-
-    Attributes:
-        discounts: The discounts of the bigrams' continuation counts.
-        tokens: Per `token`: the `total` of these counts over the bigrams that start with it, the
-            `backoff` to unigrams after it, its smoothed `unigram` probability, and its `load`.
-        uses: Each `shard` of pairs, with each `token` that occurs in it.
-        leftover: The probability that the unigrams' discounts set free.
-    """
-
-    discounts: np.ndarray
-    tokens: DataFrame
-    uses: DataFrame
-    leftover: float
+def estimate_discounts(counts_of_counts: np.ndarray) -> np.ndarray:
+    """The discounts of counts 0, 1, 2 and 3 or more, from how many n-grams occur 1 to 4 times."""
+    if not counts_of_counts.all():
+        return _FALLBACK_DISCOUNTS
+    n, count = counts_of_counts, np.arange(1, 4)
+    discounts = count - (count + 1) * n[0] / (n[0] + 2 * n[1]) * n[1:] / n[:3]
+    return np.array([0, *discounts]) if (discounts > 0).all() else _FALLBACK_DISCOUNTS
 
 
-@dataclass(frozen=True)
-class TrigramModel:
-    """A trained model. It can be used until the scratch scope in which it was trained ends.
+def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
+    """How many counts are 1, 2, 3, 4, and 5 or more."""
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:]
 
-    Attributes:
-        weights: A packet per shard, with the key and the cost of tokens, pairs and trigrams.
-        loads: The number of n-grams of the training text that fell to each shard.
-        unseen_costs: By shape, the cost of a key that `weights` doesn't hold.
-    """
 
-    weights: DataFrame
-    loads: np.ndarray
-    unseen_costs: np.ndarray
+def _costs(factors: np.ndarray) -> np.ndarray:
+    """Negative logarithms in units of 2 ** -16 nats, whose sums don't depend on their order."""
+    return np.rint(-np.log(factors) * 2**16).astype(np.int64)
 
 
-def _sum_by_trigram(parts: Sequence[Records]) -> Records:
-    contexts, v, w, counts = (np.concatenate(column) for column in zip(*parts, strict=True))
-    keys = _extend(contexts, w)
-    order = np.argsort(keys)
-    runs = run_offsets(keys[order])
-    at = order[runs[:-1]]
-    return _in_order((contexts[at], v[at], w[at], sums(counts[order], runs)))
+def _sum_tallies(packets: DataFrame, length: int) -> np.ndarray:
+    cells = packets.select(F.posexplode("tally")).groupBy("pos").agg(F.sum("col")).collect()
+    totals = np.zeros(length, np.int64)
+    for place, total in cells:
+        totals[place] = total
+    return totals
 
 
-def _count_trigrams(texts: DataFrame, n_shards: int) -> DataFrame:
-    """A packet for each shard of contexts: the key of `u v`, then `v`, `w` and the count."""
+def _for_own_shard(kind: int, packet: bytes | None, **more) -> Columns:
+    row = {"task": TaskContext.get().partitionId(), "kind": kind, "packet": packet, **more}
+    return {name: [value] for name, value in row.items()}
 
-    def count(batch: pa.RecordBatch) -> Columns:
-        u, v, w, *_ = _trigrams(batch["text"])
-        u, v, w = (tokens[w != START] for tokens in (u, v, w))
-        records = _sum_by_trigram([(_extend(u, v), v, w, np.ones_like(w))])
-        return deal(_shards(records[0], n_shards), records)
 
-    def add_up(batches: Batches) -> Iterator[Columns]:
-        if records := merge(unpack(batches), _sum_by_trigram):
-            yield deal(_shards(records[0], n_shards), records)
+def _sum_by_trigram(parts: Sequence[Records]) -> Records:
+    u, v, w, counts = concatenate(parts)
+    return sum_by(key_of(u, key_of(v, w)), (u, v, w), [counts])
 
-    partial = map_slices(texts, count, PACKET_FIELDS, size=_PACKING_SLICE)
-    return map_partitions(by_shard(partial, n_shards), add_up, PACKET_FIELDS)
 
+def _sum_by_pair(parts: Sequence[Records]) -> Records:
+    v, w, *counts = concatenate(parts)
+    return sum_by(key_of(v, w), (v, w), counts)
 
-@pins_result
-def _weigh_trigrams(texts: DataFrame, n_shards: int) -> DataFrame:
-    """Two packets for each shard of pairs, told apart by their `kind`.
 
-    That of `contexts` has the key, the cost of `R/T` and no load. That of `trigrams` has `v`, `w`,
-    the key, `(c - D)/R` and the count of each trigram that ends in one of the pairs.
-    """
-    counted = pin_columnar(_count_trigrams(texts, n_shards))
+def _count_trigrams(texts: DataFrame, post: Post) -> DataFrame:
+    """A packet for each shard of contexts, with `u`, `v`, `w` and the count, and their tally."""
 
-    def tally(batch: pa.RecordBatch) -> np.ndarray:
-        return sum(_counts_of_counts(counts) for *_, counts in unpack([batch]))
+    def count(batches: Batches) -> Iterator[Columns]:
+        for batch in full_slices(batches, "text", SLICE_BYTES):
+            u, v, w, _ = trigrams_of(batch["text"])
+            u, v, w = (tokens[w != START] for tokens in (u, v, w))
+            records = _sum_by_trigram([(u, v, w, np.ones(len(w), np.int64))])
+            yield post.send(TRIGRAMS, post.shard_of(key_of(*records[:2])), records)
 
-    discounts = estimate_discounts(sum_batches(counted, tally, (4,)))
+    def add_up(batches: Batches) -> Iterator[Columns]:
+        if records := merge((part for _, part in post.unpack(batches)), _sum_by_trigram):
+            # In order of their first words, these take next to no space.
+            order = np.argsort(records[0])
+            packet = post.pack([column[order] for column in records])
+            yield _for_own_shard(TRIGRAMS, packet, tally=_counts_of_counts(records[3]))
 
-    def weigh_contexts(batches: Batches) -> Iterator[Columns]:
-        for contexts, _, _, counts in unpack(batches):
-            taken = discounts[np.minimum(counts, 3)]
-            keys, reserved, totals = sum_by_key([(contexts, taken, counts)])
-            records = keys, _costs(reserved / totals), np.zeros_like(keys)
-            yield deal(_shards(keys, n_shards), records)
+    partial = post.deliver(map_partitions(texts, count, PACKET_FIELDS))
+    return map_partitions(partial, add_up, _TALLIED_FIELDS)
 
-    def weigh(batches: Batches) -> Iterator[Columns]:
-        for contexts, v, w, counts in unpack(batches):
-            runs, taken = run_offsets(contexts), discounts[np.minimum(counts, 3)]
-            boosts = (counts - taken) / np.repeat(sums(taken, runs), np.diff(runs))
-            records = _in_order((v, w, _extend(contexts, w), np.float32(boosts), counts))
-            yield deal(_shards(_extend(*records[:2]), n_shards), records)
-
-    def gather(batches: Batches) -> Iterator[Columns]:
-        if parts := list(unpack(batches)):
-            records = _in_order([np.concatenate(column) for column in zip(*parts, strict=True)])
-            yield deal(_shards(_extend(*records[:2]), n_shards), records)
-
-    dealt = by_shard(map_partitions(counted, weigh, PACKET_FIELDS), n_shards)
-    trigrams = map_partitions(dealt, gather, PACKET_FIELDS).withColumn("kind", F.lit("trigrams"))
-    backoffs = map_partitions(counted, weigh_contexts, PACKET_FIELDS)
-    return trigrams.union(backoffs.withColumn("kind", F.lit("contexts")))
-
-
-def _estimate_lower_orders(trigrams: DataFrame, vocabulary: Vocabulary) -> LowerOrders:
-    names = ["n1", "n2", "n3", "n4", "n5", "total", "arrivals", "load"]
-
-    def tally(batches: Batches) -> Iterator[Columns]:
-        """Per token: the bigrams from it by count, 1 to 5 or more; their sum; those to it."""
-        for batch in batches:
-            for shard, (v, w, *_, times) in zip(batch["shard"].to_pylist(), unpack([batch])):
-                _, at, pairs, counts = np.unique_all(_extend(v, w))
-                none, loads = np.zeros_like(counts), np.bincount(pairs, times).astype(np.int64)
-                by_count = [np.minimum(counts, 5) == count for count in range(1, 6)]
-                leaving = v[at], *by_count, counts, none, none
-                tokens, *columns = sum_by_key([leaving, (w[at], *[none] * 6, none + 1, loads)])
-                place = {"shard": np.full(len(tokens), shard), "token": tokens}
-                yield place | dict(zip(names, columns, strict=True))
-
-    schema = ", ".join(["shard int", *(f"{name} bigint" for name in ("token", *names))])
-    uses = pin_columnar(map_partitions(trigrams, tally, schema))
-    tokens = pin_columnar(uses.groupBy("token").agg(*(F.sum(name).alias(name) for name in names)))
-    arrivals, total = F.col("arrivals"), F.col("total")
-    tallies = [F.sum(name) for name in names[:4]]
-    tallies += [F.count_if(F.least(arrivals, F.lit(5)) == count) for count in range(1, 6)]
-    table = np.array([value or 0 for value in tokens.agg(*tallies, F.sum(arrivals)).first()])
-    discounts, by_arrivals, n_pairs = estimate_discounts(table[:4]), table[4:9], int(table[9])
-
-    classes = np.minimum(np.arange(6), 3)
-    taken = estimate_discounts(by_arrivals[:4])[classes]
-    leftover = float(taken[1:] @ by_arrivals / n_pairs) if n_pairs else 1.0
-    seen = arrivals - F.lit(taken.tolist())[F.least(arrivals, F.lit(5)).cast("int")]
-    reserved = sum(F.col(name) * cut for name, cut in zip(names, discounts[classes[1:]].tolist()))
-    backoff = F.when(total > 0, reserved / total).otherwise(1.0).alias("backoff")
-    unigram = (seen / max(n_pairs, 1) + leftover * vocabulary.uniform).alias("unigram")
-    tokens = tokens.select("token", "total", backoff, unigram, "load")
-    return LowerOrders(discounts, tokens, uses.select("shard", "token"), leftover)
-
-
-def _token_costs(lower_orders: LowerOrders, n_shards: int) -> DataFrame:
-    """Packets of key, cost and load: a token's probability, and the backoff after it."""
 
-    def price(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            tokens, backoffs, unigrams, loads = _in_order([x.to_numpy() for x in batch.columns])
-            costs = _costs(np.where(tokens == START, 1, unigrams) * backoffs)
-            yield deal(_shards(tokens, n_shards), (tokens, costs, loads))
+def _word_figures(trigrams: DataFrame, post: Post, n_passes: int) -> DataFrame:
+    """Packets that tell each word's figures to its own shard, and to every shard of its pairs.
 
-    return map_partitions(lower_orders.tokens.drop("total"), price, PACKET_FIELDS)
+    A pair counts once for each different word before it. A word's figures are how many pairs that
+    start with it count 1, 2, and 3 or more, the sum of these counts, and how many pairs end in it.
+    Each packet is marked with the `turn` in which it is to be delivered.
+    """
 
+    def send_pairs(batches: Batches) -> Iterator[Columns]:
+        for _, (_, v, w, counts) in post.unpack(batches):
+            records = _sum_by_pair([(v, w, np.ones_like(counts), counts)])
+            yield post.send(_PAIRS, post.shard_of(key_of(*records[:2])), records)
+
+    def send_shares(batches: Batches) -> Iterator[Columns]:
+        if pairs := merge((part for _, part in post.unpack(batches)), _sum_by_pair):
+            v, w, counts, occurrences = pairs
+            places, tokens = pd.factorize(np.concatenate([v, w]))
+            firsts, seconds = np.split(places, 2)
+            leaving = counts == 1, counts == 2, counts > 2, counts, counts == 3, counts == 4
+            shares = [np.bincount(firsts, each, len(tokens)) for each in leaving]
+            shares += [np.bincount(seconds, each, len(tokens)) for each in (None, occurrences)]
+            sender = np.full(len(tokens), TaskContext.get().partitionId())
+            yield post.send(_FIGURES, post.shard_of(tokens), (tokens, sender, *np.int64(shares)))
 
-def _ngram_costs(trigrams: DataFrame, lower_orders: LowerOrders, n_shards: int) -> DataFrame:
-    """Packets of key, cost and load: what a pair or trigram gains over backing off."""
-    discounts = lower_orders.discounts
+    def add_up(batches: Batches) -> Iterator[Columns]:
+        if parts := post.by_kind(batches)[_FIGURES]:
+            asked, senders, *shares = concatenate(parts)
+            places, tokens = pd.factorize(asked)
+            totals = np.int64([np.bincount(places, share) for share in shares])
+            ones, twos, more, total, threes, fours, arrivals, occurrences = totals
+            figures, is_word = (tokens, ones, twos, more, total, arrivals), tokens > END
+            tally = [
+                *(column.sum() for column in (ones, twos, threes, fours, arrivals, is_word)),
+                *_counts_of_counts(arrivals),
+                *np.bincount(shape_of(tokens[is_word & (occurrences == 1)]), minlength=N_SHAPES),
+            ]
+            yield _for_own_shard(WORDS, None, tally=tally, turn=None)
+            own = WORDS, post.shard_of(tokens), figures
+            replies = _FIGURES, senders, [column[places] for column in figures]
+            for part, message in product(post.in_passes(n_passes), (own, replies)):
+                n_packets = len((sent := part.send(*message))["task"])
+                yield sent | {"tally": [None] * n_packets, "turn": [part.turn] * n_packets}
+
+    pairs = post.deliver(map_partitions(trigrams, send_pairs, PACKET_FIELDS))
+    shares = post.deliver(map_partitions(pairs, send_shares, PACKET_FIELDS))
+    return map_partitions(shares, add_up, f"{_TALLIED_FIELDS}, turn int")
+
+
+class _Smoothing:
+    """The few numbers by which counts and a word's figures become probabilities."""
+
+    def __init__(self, trigrams: DataFrame, figures: DataFrame):
+        self.trigram_discounts = estimate_discounts(_sum_tallies(trigrams, 5)[:4])
+        tally = _sum_tallies(figures, 11 + N_SHAPES)
+        by_count, (n_pairs, n_words), by_arrivals, seen_once = np.split(tally, [4, 6, 11])
+        self.pair_discounts = estimate_discounts(by_count)
+        self._word_discounts, self._n_pairs = estimate_discounts(by_arrivals[:4]), n_pairs
+        freed = self._word_discounts[[1, 2, 3, 3, 3]] @ by_arrivals / n_pairs if n_pairs else 1.0
+        # Each word, the end mark, and all unseen words together share what the discounts set free.
+        self.share = freed / (n_words + 2)
+        # New words are shaped like those seen once.
+        self.unseen_costs = _costs(self.share * (seen_once + 1) / (seen_once + 1).sum())
+
+    def unigrams(self, figures: Records) -> np.ndarray:
+        """The probability of each word without a context."""
+        arrivals = figures[5]
+        seen = arrivals - self._word_discounts[np.minimum(arrivals, 3)]
+        return np.where(figures[0] == START, 1, seen / self._n_pairs + self.share)
+
+    def backoffs(self, figures: Records) -> np.ndarray:
+        """`R/T` for each word as a context."""
+        reserved, totals = self.pair_discounts[1:] @ figures[1:4], figures[4]
+        return np.where(totals > 0, reserved / np.maximum(totals, 1), 1)
+
+
+def _price_ngrams(trigrams: Records, figures: Records, smoothing: _Smoothing) -> list[Records]:
+    """The keys of some trigrams and the pairs they end in, and what each gains over backing off."""
+    u, v, w, boosts = trigrams
+    ends, pairs = pd.factorize(key_of(v, w))
+    counts, at = np.bincount(ends), np.empty_like(pairs)
+    at[ends] = np.arange(len(ends))
+    known = pd.Index(figures[0])
+    first, second = known.get_indexer(v[at]), known.get_indexer(w[at])
+    backed_off = smoothing.backoffs(figures)[first] * smoothing.unigrams(figures)[second]
+    seen = (counts - smoothing.pair_discounts[np.minimum(counts, 3)]) / figures[4][first]
+    return [
+        (pairs, _costs(1 + seen / backed_off)),
+        (key_of(u, pairs[ends]), _costs(1 + boosts / (seen + backed_off)[ends])),
+    ]
+
+
+def _price(trigrams: DataFrame, figures: DataFrame, smoothing: _Smoothing, post: Post) -> DataFrame:
+    """The packet of `COSTS` of each shard, with the `codes` and `costs` of its coded words."""
 
-    def send_tokens(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            tokens, shards, totals, *shares = _in_order([x.to_numpy() for x in batch.columns])
-            yield deal(shards, (tokens, totals, *map(np.float32, shares)))
+    def weigh(batches: Batches) -> Iterator[Columns]:
+        for _, (u, v, w, counts) in post.unpack(batches):
+            contexts, places = np.unique(key_of(u, v), return_inverse=True)
+            taken = smoothing.trigram_discounts[np.minimum(counts, 3)]
+            reserved, totals = np.bincount(places, taken), np.bincount(places, counts)
+            yield post.send(COSTS, post.shard_of(contexts), (contexts, _costs(reserved / totals)))
+            boosts = np.float32((counts - taken) / reserved[places])
+            yield post.send(TRIGRAMS, post.shard_of(key_of(v, w)), (u, v, w, boosts))
 
     def price(batches: Batches) -> Iterator[Columns]:
-        packets = defaultdict(list)
-        for batch in batches:
-            for kind, records in zip(batch["kind"].to_pylist(), unpack([batch])):
-                packets[kind].append(records)
-        for v, w, keys, boosts, times in packets["trigrams"]:
-            tokens, totals, backoffs, unigrams = sum_by_key(packets["tokens"])
-            pairs, at, numbers, counts = np.unique_all(_extend(v, w))
-            first, second = np.searchsorted(tokens, v[at]), np.searchsorted(tokens, w[at])
-            backed_off = np.float64(backoffs[first]) * unigrams[second]
-            bigrams = (counts - discounts[np.minimum(counts, 3)]) / totals[first] + backed_off
-            for records in (
-                (pairs, _costs(bigrams / backed_off), np.bincount(numbers, times).astype(np.int64)),
-                _in_order((keys, _costs(1 + boosts / bigrams[numbers]), times)),
-            ):
-                yield deal(_shards(records[0], n_shards), records)
-
-    wanted = lower_orders.uses.join(lower_orders.tokens.drop("load"), "token")
-    sent = map_partitions(wanted, send_tokens, PACKET_FIELDS).withColumn("kind", F.lit("tokens"))
-    return map_partitions(by_shard(trigrams.union(sent), n_shards), price, PACKET_FIELDS)
-
-
-def train_trigram_model(trusted: DataFrame, shard_words: int = 2**19) -> TrigramModel:
-    """Estimate the model from all of the `text` column. Nothing is pruned.
-
-    Each text is one sequence. Null and blank texts teach nothing, and without any text the model
-    is uniform.
-
-    Args:
-        trusted: The texts.
-        shard_words: The words of training text per shard. It has no effect on the probabilities.
-    """
-    texts = trusted.selectExpr("string(text) AS text")
-    vocabulary = learn_vocabulary(texts)
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(vocabulary.n_words / shard_words), cores)
-    leftover = 1.0
-
-    def gather(batches: Batches) -> Iterator[Columns]:
-        if records := merge(unpack(batches)):
-            keys, costs, counts = records
-            yield deal(_shards(keys, n_shards), (keys, costs)) | {"load": [counts.sum()]}
-
-    @pins_result
-    def estimate() -> DataFrame:
-        nonlocal leftover
-        weighed = _weigh_trigrams(texts, n_shards)
-        trigrams = weighed.where("kind = 'trigrams'")
-        lower_orders = _estimate_lower_orders(trigrams, vocabulary)
-        leftover = lower_orders.leftover
-        costs = weighed.where("kind = 'contexts'").drop("kind")
-        costs = costs.union(_token_costs(lower_orders, n_shards))
-        costs = costs.union(_ngram_costs(trigrams, lower_orders, n_shards))
-        return map_partitions(by_shard(costs, n_shards), gather, f"{PACKET_FIELDS}, load bigint")
-
-    weights = estimate()
-    sizes = weights.select("shard", "load").toArrow()
-    loads = np.bincount(sizes["shard"].to_numpy(), sizes["load"].to_numpy(), n_shards)
-    unseen_costs = _costs(np.append(leftover * vocabulary.unseen_shares, 1))
-    return TrigramModel(weights.drop("load"), loads, unseen_costs)
-
-
-def _requests(batch: pa.RecordBatch, first_tasks: np.ndarray) -> Columns:
-    """For each task, packets of counted n-grams, each with a packet of their documents."""
-    u, v, w, shapes, rows = _trigrams(batch["text"])
-    ids, id_numbers = np.unique(batch["id"].to_numpy(), return_inverse=True)
-    salts, sources = (mix(ids.view(np.uint64)) >> 1).view(np.int64), id_numbers[rows] << 8
-
-    requests = {"shard": [], "packet": [], "documents": []}
-    orders = (w, shapes), (_extend(v, w), _NO_SHAPE), (_extend(_extend(u, v), w), _NO_SHAPE)
-    for keys, shapes in orders:
-        keys, key_numbers = np.unique(keys, return_inverse=True)
-        cells, times = np.unique(key_numbers << 32 | sources | shapes, return_counts=True)
-        keys, rows, shapes = keys[cells >> 32], cells >> 8 & (2**24 - 1), cells & (2**8 - 1)
-
-        shards = _shards(keys, len(first_tasks) - 1)
-        tasks = first_tasks[shards] + salts[rows] % np.diff(first_tasks)[shards]
-        present, numbers = np.unique(tasks << 32 | rows, return_inverse=True)
-        numbers -= np.searchsorted(present >> 32, np.arange(first_tasks[-1]))[tasks]
-        requests["documents"] += deal(present >> 32, [ids[present & (2**32 - 1)]])["packet"]
-        for name, values in deal(tasks, (keys, numbers, times, shapes)).items():
-            requests[name].extend(values)
-    return requests
-
-
-def _answer(batches: Batches, unseen_costs: np.ndarray) -> Iterator[Records]:
-    """Join one shard's weights, which come first, with each packet of requests.
-
-    Gives each document's id, its share of the cost, and the number of tokens predicted.
-    """
-    keys, weights = np.array([START]), np.array([0])
-    first = next(batches, None)
-    if first is None:
-        return
-    if first["documents"].null_count:
-        (keys, weights), first = next(unpack([first])), first.slice(1)
-
-    for batch in chain([first], batches):
-        for request, (ids,) in zip(unpack([batch]), unpack([batch], "documents")):
-            wanted, rows, times, shapes = request
-            costs = _look_up(keys, weights, wanted, unseen_costs[shapes])
-            predicted = shapes != _NO_SHAPE
-            yield ids, *(np.bincount(rows, x * times).astype(np.int64) for x in (costs, predicted))
-
-
-def _score(texts: DataFrame, model: TrigramModel, n_tasks: int) -> DataFrame:
-    """Join the n-grams of texts with the model. A busy shard is copied to several tasks."""
-    unseen_costs = model.unseen_costs
-    shares = (model.loads + 1) / (model.loads + 1).sum()
-    first_tasks = offsets_of(np.rint(shares * max(n_tasks, len(shares))).clip(1).astype(int))
-
-    def copy_shards(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            for row, shard in enumerate(batch["shard"].to_pylist()):
-                for task in range(*first_tasks[shard : shard + 2]):
-                    yield {"shard": [task], "packet": batch["packet"].slice(row, 1)}
-
-    def send_home(replies: list[Records]) -> Columns:
-        totals = sum_by_key(replies)
-        return deal((mix(totals[0].view(np.uint64)) % n_tasks).view(np.int64), totals)
-
-    def reply(batches: Batches) -> Iterator[Columns]:
-        replies, n_held = [], 0
-        for records in _answer(batches, unseen_costs):
-            replies.append(records)
-            n_held += len(records[0])
-            if n_held > _REPLIES_HELD:
-                yield send_home(replies)
-                replies, n_held = [], 0
-        if replies:
-            yield send_home(replies)
-
-    def add_up(batches: Batches) -> Iterator[Columns]:
-        if records := merge(unpack(batches)):
-            ids, costs, n_tokens = records
-            yield {"id": ids, "n_tokens": n_tokens, "perplexity": np.exp(costs / 2**16 / n_tokens)}
-
-    requests = map_slices(
-        texts,
-        lambda batch: _requests(batch, first_tasks),
-        f"{PACKET_FIELDS}, documents {PACKET_TYPE}",
-        size=_PACKING_SLICE,
-    )
-    shards = map_partitions(model.weights, copy_shards, PACKET_FIELDS)
-    joined = by_shard(requests.unionByName(shards, allowMissingColumns=True), int(first_tasks[-1]))
-    joined = joined.sortWithinPartitions(F.col("documents").isNotNull())
-    replies = by_shard(map_partitions(joined, reply, PACKET_FIELDS), n_tasks)
-    return map_partitions(replies, add_up, "id bigint, n_tokens bigint, perplexity double")
-
-
-def perplexities(documents: DataFrame, model: TrigramModel, passes: int = 1) -> DataFrame:
-    """Score every whole text.
-
-    Rows that share a `doc_id` are scored as one document: repeated rows add up their tokens and
-    keep their perplexity. Rows without a `doc_id` are told apart by their texts.
-
-    Args:
-        documents: Rows with `doc_id` and `text`.
-        model: The result of `train_trigram_model`.
-        passes: The documents are scored in this many parts, one after the other, which divides the
-            disk space that the join needs. It has no effect on the result.
-
-    Returns:
-        Each input row as the struct `document`, its `n_tokens`, the end mark included, and its
-        `perplexity` per token. These are 0 and null for a text without words.
+        received = post.by_kind(batches)
+        priced, coded = received[COSTS], {"codes": [], "costs": []}
+        if words := concatenate(received[WORDS]):
+            costs = _costs(smoothing.unigrams(words) * smoothing.backoffs(words))
+            codes = post.codebook.value.codes(words[0])
+            priced.append((words[0].view(np.int64), costs))
+            coded = {"codes": codes[codes >= 0], "costs": costs[codes >= 0]}
+        if received[TRIGRAMS]:
+            met = (concatenate(received.pop(kind)) for kind in (TRIGRAMS, _FIGURES))
+            priced += _price_ngrams(*met, smoothing)
+        if priced:
+            yield _for_own_shard(COSTS, post.pack(sum_by_key(priced)), **coded)
+
+    sent = map_partitions(trigrams, weigh, PACKET_FIELDS)
+    sent = sent.union(figures.where(F.col("turn") == post.turn).select(*sent.columns))
+    schema = f"{PACKET_FIELDS}, codes array<bigint>, costs array<bigint>"
+    return map_partitions(post.deliver(sent), price, schema)
+
+
+def _count(trusted: DataFrame, layout: ModelLayout) -> tuple[DataFrame, Post, int]:
+    """Plan the work for a text and count its trigrams. Also gives the post and the passes."""
+    context = trusted.sparkSession.sparkContext
+    with inner_scope() as keep:
+        texts = pin_columnar(trusted.selectExpr("string(text) AS text"))
+        n_bytes, sample = measure(texts)
+        n_shards = max(math.ceil(n_bytes / layout.shard_bytes), context.defaultParallelism)
+        codebook = context.broadcast(learn_codebook(sample, layout.codebook_size))
+        post = Post(n_shards, codebook, layout.fan_out)
+        return keep(_count_trigrams(texts, post)), post, layout.n_passes(n_bytes)
+
+
+def train_trigram_model(trusted: DataFrame, layout: ModelLayout = ModelLayout()) -> TrigramModel:
+    """Estimate the model from all of the `text` column. No word and no n-gram is left out.
+
+    Each text is one sequence, however long. Null and blank texts teach nothing, and without any
+    text the model is uniform.
     """
-    rows = documents.select(F.expr(SCORING_ID), F.struct("*").alias("document"))
-    texts = rows.selectExpr("id", "string(document.text) AS text")
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(math.ceil(documents.count() / passes / _DOCUMENTS_PER_TASK), cores)
-    parts = (texts.where(f"pmod(xxhash64(id), {passes}) = {part}") for part in range(passes))
-    scores = reduce(DataFrame.union, [pin_columnar(_score(part, model, n_tasks)) for part in parts])
-    return rows.join(narrow_side(scores), "id", "left").selectExpr(
-        "document", "coalesce(n_tokens, 0) AS n_tokens", "perplexity"
-    )
+    with inner_scope() as keep:
+        trigrams, post, n_passes = _count(trusted, layout)
+        figures = pin_columnar(_word_figures(trigrams, post, n_passes))
+        smoothing, turns = _Smoothing(trigrams, figures), post.in_passes(n_passes)
+        priced = [keep(_price(trigrams, figures, smoothing, part)) for part in turns]
+    shards = reduce(DataFrame.union, priced)
+    coded_costs = smoothing.unseen_costs[shape_of(post.codebook.value.tokens)]
+    coded_costs[[START, END]] = _costs(np.array([1, smoothing.share]))
+    seen = shards.selectExpr("inline(arrays_zip(codes, costs))").toArrow()
+    coded_costs[seen["codes"].to_numpy()] = seen["costs"].to_numpy()
+    shared = trusted.sparkSession.sparkContext.broadcast(coded_costs)
+    return TrigramModel(shards.drop("codes", "costs"), post, shared, smoothing.unseen_costs, layout)

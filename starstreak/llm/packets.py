@@ -1,78 +1,58 @@
 """Shuffling very many small numeric records as compressed packets.
 
-A row per n-gram costs Spark some thirty bytes and a hash-table probe. Here a task sorts its records
-and sends one row per receiving shard, with every column split into byte planes and compressed.
-A record then takes little more than its hashes. Where it goes depends only on the record, so a task
-that is run again may cut its packets differently without harm.
+A row per n-gram costs Spark some thirty bytes and a hash-table probe. Here a task sends one row per
+receiver, with each column coded by its type and compressed. Packets go by the hops of `routing`, so
+they stay large however many shards there are. Where a record ends up depends only on the record,
+and a task that is run again may cut its packets differently without harm.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from starstreak.llm.arrays import run_offsets, sums
-from starstreak.llm.tasks import Columns
-
-# Ascending 64-bit keys, followed by any number of columns of integers or 32-bit floats.
+from starstreak.llm.planes import pack_columns, unpack_columns
+from starstreak.llm.routing import FAN_OUT, plan_hops
+from starstreak.llm.tasks import Columns, full_slices, map_partitions
+from starstreak.llm.vocabulary import Codebook
+from starstreak.operators.batches import Batches
+
+# Columns of equal length: tokens as unsigned integers, 32-bit floats, and signed integers. Signed
+# integers in the first column are coded as steps, which suits sorted keys and runs of one id.
 Records = Sequence[np.ndarray]
 
-PACKET_TYPE = "array<struct<planes: array<binary>, floats: binary>>"
-PACKET_FIELDS = f"shard int, packet {PACKET_TYPE}"
+# The `kind` tells the receiver what the records are.
+PACKET_FIELDS = "task int, kind int, packet binary"
 
+_TOKENS, _FLOATS, _STEPS, _INTEGERS = range(4)
 _COMPACT_AT = 2**21
+_RELAYED_BYTES = 2**23
 
 
-def _pack_column(values: np.ndarray, compressor: zstandard.ZstdCompressor) -> dict:
-    floats = None
-    if values.dtype == np.float32:
-        distinct, values = np.unique_inverse(values)
-        floats = distinct.tobytes()
-    unsigned = values.astype("<u8")
-    n_planes = max(1, (int(unsigned.max(initial=0)).bit_length() + 7) // 8)
-    planes = unsigned.view(np.uint8).reshape(-1, 8).T[:n_planes]
-    return {"planes": [compressor.compress(plane.tobytes()) for plane in planes], "floats": floats}
-
-
-def _unpack_column(column: dict, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
-    planes = [np.frombuffer(decompressor.decompress(plane), np.uint8) for plane in column["planes"]]
-    cells = np.zeros((len(planes[0]), 8), np.uint8)
-    for number, plane in enumerate(planes):
-        cells[:, number] = plane
-    values = cells.view("<i8").ravel()
-    return values if column["floats"] is None else np.frombuffer(column["floats"], "f4")[values]
-
-
-def deal(shards: np.ndarray, records: Records) -> Columns:
-    """Make one packet for each shard that gets any of the records."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    cuts, compressor = run_offsets(shards[order]), zstandard.ZstdCompressor(level=1)
-    packets = []
-    for start, stop in pairwise(cuts):
-        keys, *others = (column[order[start:stop]] for column in records)
-        keys[1:] = np.diff(keys)
-        packets.append([_pack_column(column, compressor) for column in (keys, *others)])
-    return {"shard": shards[order[cuts[:-1]]], "packet": packets}
-
-
-def unpack(batches: Iterable[pa.RecordBatch], column: str = "packet") -> Iterator[Records]:
-    """The records of each packet in turn."""
-    decompressor = zstandard.ZstdDecompressor()
-    for batch in batches:
-        for packet in batch[column]:
-            gaps, *others = (_unpack_column(packed, decompressor) for packed in packet.as_py())
-            yield np.cumsum(gaps), *others
+def concatenate(parts: Sequence[Records]) -> Records:
+    """The records of all parts, one part after the other."""
+    return [np.concatenate(column) for column in zip(*parts, strict=True)]
 
 
-def sum_by_key(parts: Sequence[Records]) -> Records:
-    """One record per key, in order, holding the sums of the other columns."""
-    keys, *others = (np.concatenate(column) for column in zip(*parts, strict=True))
-    order = np.argsort(keys, kind="stable")
+def sum_by(keys: np.ndarray, kept: Records, summed: Records) -> Records:
+    """One record per key, in order: the `kept` columns of any, and the sums of the `summed`."""
+    order = np.argsort(keys)
     runs = run_offsets(keys[order])
-    return keys[order[runs[:-1]]], *(sums(column[order], runs) for column in others)
+    firsts = order[runs[:-1]]
+    return *(column[firsts] for column in kept), *(sums(column[order], runs) for column in summed)
+
+
+def sum_by_key(parts: Sequence[Records]) -> Records:
+    """One record per value of the first column, in order, holding the sums of the others."""
+    keys, *others = concatenate(parts)
+    return sum_by(keys, [keys], others)
 
 
 def merge(
@@ -89,6 +69,105 @@ def merge(
     return combine(held) if held else None
 
 
-def by_shard(packets: DataFrame, n_shards: int) -> DataFrame:
-    """Give every shard a partition of its own."""
-    return packets.repartitionById(n_shards, "shard")
+def _encode(values: np.ndarray, is_first: bool, codebook: Codebook) -> list[np.ndarray]:
+    """A column as its coding, small whole numbers, and the values that these can't stand for."""
+    if values.dtype == np.uint64:
+        codes = codebook.codes(values)
+        return [np.uint8([_TOKENS]), codes + 1, values[codes < 0]]
+    if values.dtype == np.float32:
+        distinct, places = np.unique_inverse(values.view(np.uint32))
+        return [np.uint8([_FLOATS]), places, distinct]
+    signed = np.diff(values, prepend=0) if is_first else values.astype(np.int64)
+    return [np.uint8([_STEPS if is_first else _INTEGERS]), signed << 1 ^ signed >> 63, signed[:0]]
+
+
+def _decode(coding: int, codes: np.ndarray, spelled: np.ndarray, codebook: Codebook) -> np.ndarray:
+    if coding == _TOKENS:
+        tokens = codebook.tokens[codes - 1]
+        tokens[codes == 0] = spelled.view(np.uint64)
+        return tokens
+    if coding == _FLOATS:
+        return spelled.astype(np.uint32).view(np.float32)[codes]
+    signed = (codes.view(np.uint64) >> 1).view(np.int64) ^ -(codes & 1)
+    return np.cumsum(signed) if coding == _STEPS else signed
+
+
+@dataclass(frozen=True)
+class Post:
+    """Carries records to numbered shards, each of which is a partition of its own.
+
+    Attributes:
+        n_shards: The number of shards.
+        codebook: The `Codebook` for columns of tokens.
+        fan_out: The most receivers that a task sends to.
+        n_passes: The shards are served in so many turns, which divides the disk space needed.
+        turn: Whose turn it is. Records for other shards have to be sent again in theirs.
+    """
+
+    n_shards: int
+    codebook: Broadcast
+    fan_out: int = FAN_OUT
+    n_passes: int = 1
+    turn: int = 0
+
+    def in_passes(self, n_passes: int) -> list["Post"]:
+        """Posts that between them serve every shard once."""
+        return [replace(self, n_passes=n_passes, turn=turn) for turn in range(n_passes)]
+
+    def serves(self, shards: np.ndarray | int) -> np.ndarray | bool:
+        """Whether it is these shards' turn."""
+        return shards % self.n_passes == self.turn
+
+    def shard_of(self, hashes: np.ndarray) -> np.ndarray:
+        """Spread 64-bit hashes evenly over the shards."""
+        return ((hashes.view(np.uint64) >> 32) * self.n_shards >> 32).view(np.int64)
+
+    def pack(self, records: Records) -> bytes:
+        """One packet of all these records."""
+        book = self.codebook.value
+        coded = (_encode(column, not place, book) for place, column in enumerate(records))
+        return pack_columns(chain.from_iterable(coded))
+
+    def unpack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Records]]:
+        """The kind and the records of each packet in turn."""
+        for batch in batches:
+            for kind, packet in zip(batch["kind"].to_pylist(), batch["packet"], strict=True):
+                parts = unpack_columns(packet.as_py())
+                coded = zip(np.concatenate(parts[::3]), parts[1::3], parts[2::3], strict=True)
+                yield kind, [_decode(*column, self.codebook.value) for column in coded]
+
+    def by_kind(self, batches: Iterable[pa.RecordBatch]) -> dict[int, list[Records]]:
+        """The records of all packets, sorted out by their kind."""
+        received = defaultdict(list)
+        for kind, records in self.unpack(batches):
+            received[kind].append(records)
+        return received
+
+    def send(self, kind: int, shards: np.ndarray, records: Records, hop: int = 0) -> Columns:
+        """Address packets that take each record to its shard. Records keep their order."""
+        way = plan_hops(self.n_shards, self.fan_out)[hop]
+        blocks = (shards // way.width).astype(np.min_scalar_type(self.n_shards))
+        served = np.flatnonzero(self.serves(shards.astype(np.int32)))
+        order = served[np.argsort(blocks[served], kind="stable")]
+        cuts = run_offsets(blocks[order])
+        addressed = records if way.width == 1 else [*records, shards]
+        chosen = (order[start:stop] for start, stop in pairwise(cuts))
+        return {
+            "task": way.tasks(shards[order[cuts[:-1]]]),
+            "kind": np.full(len(cuts) - 1, kind),
+            "packet": [self.pack([column[rows] for column in addressed]) for rows in chosen],
+        }
+
+    def _relay(self, batches: Batches, hop: int) -> Iterator[Columns]:
+        for batch in full_slices(batches, "packet", _RELAYED_BYTES):
+            for kind, parts in self.by_kind([batch]).items():
+                *records, shards = concatenate(parts)
+                yield self.send(kind, shards, records, hop)
+
+    def deliver(self, sent: DataFrame, whole: DataFrame | None = None) -> DataFrame:
+        """Bring what was `sent` to its shards, with any packets that are `whole` for one shard."""
+        for hop in range(1, len(plan_hops(self.n_shards, self.fan_out))):
+            dealt = sent.repartitionById(self.n_shards, "task")
+            sent = map_partitions(dealt, partial(self._relay, hop=hop), PACKET_FIELDS)
+        arriving = sent if whole is None else sent.unionByName(whole)
+        return arriving.repartitionById(self.n_shards, "task")

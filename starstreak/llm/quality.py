@@ -1,17 +1,20 @@
 """Telling usable documents from junk by their perplexity under a model of trusted text.
 
 As in CCNet (Wenzek et al. 2020), the cut is a quantile within each language. Here it is a quantile
-of trusted documents that the model hasn't seen, so a clean corpus loses next to nothing, and a
-dirty one as much as it must.
+of the trusted documents, so a clean corpus loses next to nothing, and a dirty one as much as it
+must. A model would flatter the text that it was trained on. So all documents are dealt into folds,
+and each fold is scored by a model of the trusted text in the others.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starstreak.llm.documents import narrow_side
-from starstreak.llm.kneser_ney import SCORING_ID, perplexities, train_trigram_model
+from starstreak.llm.kneser_ney import ModelLayout, train_trigram_model
+from starstreak.llm.perplexity import SCORING_ID, text_costs, with_perplexities
 from starstreak.scratch import pin_columnar, pins_result
 
 _STEPS_PER_NAT = 200
@@ -22,20 +25,27 @@ class QualitySettings:
     """Where the line between usable text and junk is drawn.
 
     Attributes:
-        quantile: The quantile of the held-out perplexities that a language's threshold rests on.
+        quantile: The quantile of the trusted perplexities that a language's threshold rests on.
         tolerance: The threshold is this many times that quantile.
-        held_out_every: One in this many trusted texts sets the thresholds instead of training the
-            model. They are picked by a hash of the text, so copies don't fall on both sides.
+        folds: The number of folds, two or more. With more, each model learns from more of the
+            trusted text. A hash of the text picks the fold, so copies are in the same one.
         pooled_weight: A language's quantile is averaged with that of all languages, which counts
-            for this many documents. That steadies languages with few held-out texts, or none.
-        passes: See `perplexities`.
+            for this many documents. That steadies languages with few trusted texts, or none.
+        max_repetition: The greatest share of words that merely repeat the word before. A trigram
+            can't tell a long run of a common word from ordinary text.
+        layout: How the model's work is divided.
     """
 
     quantile: float = 0.98
     tolerance: float = 2.0
-    held_out_every: int = 5
+    folds: int = 2
     pooled_weight: int = 50
-    passes: int = 3
+    max_repetition: float = 0.5
+    layout: ModelLayout = ModelLayout()
+
+    def __post_init__(self):
+        if self.folds < 2:
+            raise ValueError("a text can only be held out if there are two folds or more")
 
 
 def _log_quantiles(histogram: DataFrame, quantile: float) -> DataFrame:
@@ -73,28 +83,40 @@ def with_thresholds(
     return joined.select(*scores.columns, (settings.tolerance * F.exp(blend)).alias("threshold"))
 
 
+def with_verdicts(scores: DataFrame, settings: QualitySettings) -> DataFrame:
+    """Add whether to `keep` each row, by its `perplexity`, `threshold` and `repetition`."""
+    is_likely = "n_tokens > 0 AND coalesce(perplexity <= threshold, true)"
+    is_varied = F.col("repetition") <= settings.max_repetition
+    return scores.withColumn("keep", F.expr(is_likely) & is_varied)
+
+
 @pins_result
 def _verdicts(documents: DataFrame, trusted_ids: DataFrame, settings: QualitySettings) -> DataFrame:
-    """The result of `classify_quality`, with the `id` that `perplexities` knows each row by."""
-    held_out = f"pmod(xxhash64(text), {settings.held_out_every}) = 0 AS held_out"
-    rows = documents.selectExpr("doc_id", "string(lang) AS lang", "text", held_out, SCORING_ID)
+    """The result of `classify_quality`, with the `id` that each row was scored by."""
+    rows = documents.selectExpr("doc_id", "string(lang) AS lang", "text", SCORING_ID)
     trusted_ids = narrow_side(trusted_ids.select("doc_id"))
-    model = train_trigram_model(rows.where("NOT held_out").join(trusted_ids, "doc_id", "left_semi"))
-    scores = perplexities(rows, model, settings.passes)
-    scores = pin_columnar(scores.select("document.*", "n_tokens", "perplexity").drop("text"))
-    reference = scores.where("held_out").join(trusted_ids, "doc_id", "left_semi")
-    keep = F.expr("n_tokens > 0 AND coalesce(perplexity <= threshold, true)")
-    return with_thresholds(scores.drop("held_out"), reference, settings).withColumn("keep", keep)
+
+    @pins_result
+    def score_fold(fold: int) -> DataFrame:
+        in_fold = F.pmod(F.xxhash64("text"), F.lit(settings.folds)) == fold
+        others = rows.where(~in_fold).join(trusted_ids, "doc_id", "left_semi")
+        return text_costs(rows.where(in_fold), train_trigram_model(others, settings.layout))
+
+    costs = reduce(DataFrame.union, map(score_fold, range(settings.folds)))
+    scores = with_perplexities(rows, costs)
+    scores = pin_columnar(scores.select("document.*", *scores.columns[1:]).drop("text"))
+    reference = scores.join(trusted_ids, "doc_id", "left_semi")
+    return with_verdicts(with_thresholds(scores, reference, settings), settings)
 
 
 def classify_quality(
     documents: DataFrame, trusted_ids: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> DataFrame:
-    """Train a trigram model on the trusted documents, and judge all documents by it.
+    """Judge every whole text, however long, by a trigram model of other, trusted texts.
 
     A perplexity equal to the threshold is kept. A null or blank text has none and is rejected.
-    Without held-out trusted text there is no threshold, and every text with a word is kept. Rows
-    that share a `doc_id` are judged as one document, and rows without one by their own text.
+    Without trusted text there is no threshold, and only blank and repetitive texts go. Rows that
+    share a `doc_id` are judged as one document, and rows without one by their own text.
     Other columns are ignored, and no rows give no rows.
 
     Args:
@@ -103,8 +125,8 @@ def classify_quality(
         settings: Where the line is drawn.
 
     Returns:
-        A row per input row: `doc_id`, `lang`, `n_tokens`, `perplexity`, its language's
-        `threshold`, and whether to `keep` it.
+        A row per input row: `doc_id`, `lang`, `n_tokens`, `perplexity`, `repetition`, its
+        language's `threshold`, and whether to `keep` it.
     """
     return _verdicts(documents, trusted_ids, settings).drop("id")
 

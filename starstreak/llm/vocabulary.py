@@ -1,29 +1,25 @@
-"""Turning words into the 64-bit tokens of an n-gram model.
+"""Turning words into the 64-bit tokens of an n-gram model, and abbreviating the common ones.
 
-Every word's token is its hash, so no list of words is needed to read a text. A word said three or
-more times running gets a mark for the length of the run, which a trigram couldn't see. A word's
-shape counts only if the model has never seen the word: one in capitals or studded with symbols
-isn't as likely as any new word.
+Every word has a token of its own, made of its hash and its shape, so no list of words is needed to
+read a text. The shape counts only if the model has never seen the word: one in capitals or studded
+with symbols isn't as likely as any new word.
 """
 
 import string
-from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starstreak.llm.arrays import owners, ranges, run_offsets
 from starstreak.llm.tasks import Columns, map_slices
 from starstreak.llm.texts import Texts, Words
-from starstreak.scratch import pin_columnar, scratch_scope
 
-START, END = 0, 1
+START, END = MARKS = np.arange(2, dtype=np.uint64)
 N_SHAPES = 4**3
-MARK_SHAPE = N_SHAPES
 
-_LONGEST_RUN = 63
 _COUNTING_SLICE = 2**22
 
 _BYTE_KINDS = np.zeros(256, np.uint8)
@@ -39,55 +35,43 @@ def _shapes(words: Words) -> np.ndarray:
     return 16 * kinds[0] + 4 * kinds[1] + kinds[2]
 
 
-def tokenize(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The token and the shape of every word of some texts, and the number of words in each text."""
+def tokenize(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The token of every word of some texts, and the number of words in each text."""
     words = Texts.of(column).words()
-    tokens, shapes = words.hashes().view(np.int64), _shapes(words)
-    repeats = ranges(0, np.diff(run_offsets(tokens, owners(words.counts))))
-    in_run = repeats > END
-    tokens[in_run], shapes[in_run] = np.minimum(repeats[in_run], _LONGEST_RUN), MARK_SHAPE
-    return tokens, shapes, words.counts
+    return words.hashes() * N_SHAPES + _shapes(words), words.counts
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """How many words a text holds. The words themselves stay in the model's shards.
+def shape_of(tokens: np.ndarray) -> np.ndarray:
+    """The shapes of the words that some tokens stand for."""
+    return (tokens % N_SHAPES).view(np.int64)
 
-    Attributes:
-        n_different: The number of different words.
-        n_words: The length of the text.
-        seen_once: For each shape, the number of words that occur only once.
+
+class Codebook:
+    """Short codes for the marks and some common tokens, which make packets of tokens small.
+
+    It isn't the model's vocabulary. A token without a code travels in full, so no count and no
+    probability depends on what the codebook holds.
     """
 
-    n_different: int
-    n_words: int
-    seen_once: np.ndarray
-
-    @property
-    def uniform(self) -> float:
-        """An equal share for each word, each mark but the start, and all unseen words together."""
-        return 1 / (self.n_different + _LONGEST_RUN + 1)
-
-    @property
-    def unseen_shares(self) -> np.ndarray:
-        """An unseen token's share by its shape. New words are shaped like those seen once."""
-        return self.uniform * np.append((self.seen_once + 1) / (self.seen_once + 1).sum(), 1)
-
-
-def _count_words(batch: pa.RecordBatch) -> Columns:
-    words = Texts.of(batch["text"]).words()
-    hashes, places, counts = np.unique(words.hashes(), return_index=True, return_counts=True)
-    return {"word": hashes, "shape": _shapes(words)[places], "n": counts}
-
-
-@scratch_scope()
-def learn_vocabulary(texts: DataFrame) -> Vocabulary:
-    """Count all words of a `text` column."""
-    schema = "word bigint, shape int, n bigint"
-    partial = map_slices(texts, _count_words, schema, size=_COUNTING_SLICE)
-    by_shape = partial.groupBy("word", "shape").agg(F.sum("n").alias("n")).groupBy("shape")
-    tallies = "count(*) AS different", "sum(n) AS words", "count_if(n = 1) AS once"
-    table = np.zeros((3, N_SHAPES), np.int64)
-    for shape, *counts in pin_columnar(by_shape.agg(*map(F.expr, tallies))).collect():
-        table[:, shape] = counts
-    return Vocabulary(int(table[0].sum()), int(table[1].sum()), table[2])
+    def __init__(self, common: np.ndarray):
+        self.tokens = np.concatenate([MARKS, common.view(np.uint64)])
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.tokens)
+
+    def codes(self, tokens: np.ndarray) -> np.ndarray:
+        """The place of each token in the book, or -1."""
+        return self._index.get_indexer(tokens)
+
+
+def _recurring_tokens(batch: pa.RecordBatch) -> Columns:
+    tokens, counts = np.unique(tokenize(batch["text"])[0], return_counts=True)
+    return {"token": tokens[counts > 1], "n": counts[counts > 1]}
+
+
+def learn_codebook(sample: DataFrame, size: int) -> Codebook:
+    """Give codes to the commonest words in the `text` of a sample of bounded size."""
+    partial = map_slices(sample, _recurring_tokens, "token bigint, n bigint", size=_COUNTING_SLICE)
+    by_count = partial.groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token")
+    return Codebook(by_count.limit(size).select("token").toArrow()["token"].to_numpy())

@@ -4,28 +4,31 @@ import math
 import random
 import string
 from collections import Counter, defaultdict
-from itertools import groupby, product
+from itertools import product
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starstreak.llm import packets, queries
-from starstreak.llm.kneser_ney import perplexities, train_trigram_model
+from starstreak.llm.kneser_ney import ModelLayout, train_trigram_model
+from starstreak.llm.perplexity import perplexities
 from starstreak.llm.quality import (
     QualitySettings,
     classify_quality,
     drop_low_quality,
     with_thresholds,
+    with_verdicts,
 )
 from starstreak.llm.tables import read_table
-from starstreak.llm.vocabulary import END, START
+from starstreak.llm.tasks import map_partitions
+from starstreak.llm.vocabulary import Codebook
 from tests.llm.samples import bag, documents_of, odd_rows, prose, vocabulary
+from tests.support.brute_force import grouped
 
 # Each word about as often as one over its rank.
 WORDS = [word for rank, word in enumerate(vocabulary(1500), 1) for _ in range(1500 // rank)]
-MARKS = range(END, 64)
+START, END = "start", "end"
 
 
 def shape(word: bytes) -> tuple:
@@ -54,14 +57,12 @@ class TextbookModel:
                 self.reserved[gram[:-1]] += self.discounts[order][min(count, 3)]
 
     def trigrams(self, text: str) -> list[tuple]:
-        runs = (enumerate(run) for _, run in groupby(text.encode().split()))
-        words = (word if n < 2 else min(n, MARKS[-1]) for run in runs for n, word in run)
-        tokens = [START, START, *words, END]
+        tokens = [START, START, *text.encode().split(), END]
         return list(zip(tokens, tokens[1:], tokens[2:]))
 
     def base(self, token) -> float:
-        uniform = 1 / (len(self.words) + len(MARKS) + 1)
-        if token in self.words or token in MARKS:
+        uniform = 1 / (len(self.words) + 2)
+        if token in self.words or token == END:
             return uniform
         return uniform * (self.seen_once[shape(token)] + 1) / (self.seen_once.total() + 4**3)
 
@@ -82,25 +83,26 @@ def ids_below(spark, limit: int):
 
 
 def test_perplexities_equal_the_textbook_s_however_the_work_is_cut(spark, as_if_huge):
-    shard_words, passes = (1000, 3) if as_if_huge else (2**19, 1)
+    layout = ModelLayout(2**13, 2**13, 2, 50, fan_out=4) if as_if_huge else ModelLayout()
     draw = random.Random(10)
     trusted = [prose(draw, draw.randint(1, 200), WORDS) for _ in range(120)] + ["to be " * 3000]
     training = documents_of(spark, [*enumerate([*trusted, None, " "])])
-    model = train_trigram_model(training, shard_words)
+    model = train_trigram_model(training, layout)
     textbook = TextbookModel(trusted)
     context = textbook.trigrams(trusted[0])[3][:2]
-    following = [*MARKS, *textbook.words, *map(bytes, product(b"zZ0#", repeat=3))]
+    following = [END, *textbook.words, *map(bytes, product(b"zZ0#", repeat=3))]
     assert sum(textbook.probability((*context, token)) for token in following) == pytest.approx(1)
 
     rows = [*enumerate([*trusted[-9:], *(prose(draw, 80, WORDS) for _ in range(30))]), *odd_rows()]
-    scored = perplexities(documents_of(spark, rows), model, passes).collect()
+    scored = perplexities(documents_of(spark, rows), model).collect()
     assert bag(row.document[:2] for row in scored) == bag(rows)
-    for (doc_id, text, *_), n_tokens, perplexity in scored:
+    for (doc_id, text, *_), n_tokens, perplexity, repetition in scored:
         if words := (text or "").encode().split():
             assert n_tokens == (len(words) + 1) * rows.count((doc_id, text))
             assert perplexity == pytest.approx(textbook.perplexity(text), rel=1e-4)
+            assert repetition == sum(map(bytes.__eq__, words, words[1:])) / (len(words) + 1)
         else:
-            assert (n_tokens, perplexity) == (0, None)
+            assert (n_tokens, perplexity, repetition) == (0, None, None)
 
 
 def test_every_word_of_a_large_vocabulary_is_told_from_unseen_words(spark):
@@ -150,19 +152,61 @@ def test_no_documents_give_no_rows(spark):
     assert classify_quality(documents_of(spark, []), ids_below(spark, 5)).collect() == []
 
 
-def test_the_query_rejects_what_is_labelled_as_junk_and_little_else(spark, sample_folder):
-    verdicts = queries.document_quality(spark, sample_folder)
-    labelled = verdicts.join(read_table(spark, sample_folder, "labels"), "doc_id", "left")
-    kept = dict(labelled.groupBy("quality").agg(F.expr("avg(int(keep))")).collect())
+def test_a_perplexity_equal_to_its_threshold_is_kept(spark):
+    rows = [(9, 5.0, 5.0, 0.5), (9, 5.001, 5.0, 0.0), (9, 1.0, 5.0, 0.51)]
+    schema = "n_tokens int, perplexity double, threshold double, repetition double"
+    verdicts = with_verdicts(spark.createDataFrame(rows, schema), QualitySettings())
+    assert [row.keep for row in verdicts.collect()] == [True, False, False]
+
+
+def test_the_query_equals_the_textbook_and_rejects_junk_and_little_else(spark, sample_folder):
+    documents, labels = (read_table(spark, sample_folder, name) for name in ("documents", "labels"))
+    texts = documents.selectExpr("doc_id", "text", "pmod(xxhash64(text), 2) AS fold")
+    verdicts = queries.document_quality(spark, sample_folder).join(labels, "doc_id", "left")
+    kept = dict(verdicts.groupBy("quality").agg(F.expr("avg(int(keep))")).collect())
     assert kept[0] < 0.15 and kept[1] > 0.97 and kept[None] > 0.8
 
+    rows = verdicts.join(texts, "doc_id").where("n_tokens > 0").collect()
+    trusted = [row for row in rows if row.quality == 1]
+    models = [TextbookModel([row.text for row in trusted if row.fold != fold]) for fold in (0, 1)]
+    logs = {row.doc_id: math.log(models[row.fold].perplexity(row.text)) for row in rows}
+
+    def quantile(some: list) -> float:
+        return np.quantile([logs[row.doc_id] for row in some], 0.98, method="inverted_cdf")
+
+    for lang, own in grouped(rows, lambda row: row.lang).items():
+        peers = [row for row in own if row.quality == 1]
+        cut = np.average([quantile(peers or trusted), quantile(trusted)], weights=[len(peers), 50])
+        for row in own:
+            assert math.log(row.perplexity) == pytest.approx(logs[row.doc_id], abs=1e-4)
+            assert math.log(row.threshold / 2) == pytest.approx(cut, abs=0.0051)
+            assert row.keep == (row.perplexity <= row.threshold and row.repetition <= 0.5)
+    unlabelled = [row for row in rows if row.quality is None and row.keep]
+    medians = [np.median([row.perplexity for row in some]) for some in (trusted, unlabelled)]
+    assert medians[0] == pytest.approx(medians[1], rel=0.15)
+
+
+def test_records_reach_their_shards_exactly_through_a_few_packets_per_task(spark):
+    post = packets.Post(30, spark.sparkContext.broadcast(Codebook(np.array([7]))), fan_out=4)
+    extremes = np.array([-(2**63), 2**63 - 1, 7, -1, 0] * 12)
+    records = extremes, extremes.view(np.uint64), np.arange(60) % 30, np.float32(extremes / 3)
+
+    def send(_):
+        yield post.send(5, records[2], records)
+
+    def receive(batches):
+        ids, tokens, shards, thirds = packets.concatenate(post.by_kind(batches)[5])
+        yield {"id": ids, "token": tokens, "shard": shards, "third": thirds}
+
+    sent = map_partitions(spark.range(2, numPartitions=2), send, packets.PACKET_FIELDS)
+    schema = "id bigint, token bigint, shard bigint, third float"
+    received = map_partitions(post.deliver(sent), receive, schema)
+    assert sent.count() <= 2 * 4
+    expected = zip(*(column.tolist() for column in (extremes, extremes, *records[2:], records[2])))
+    assert bag(received.select("*", F.spark_partition_id())) == bag(2 * list(expected))
+
 
-def test_packets_carry_records_exactly_and_merge_them_by_key(monkeypatch):
+def test_merging_sums_by_key_in_bounded_memory(monkeypatch):
     monkeypatch.setattr(packets, "_COMPACT_AT", 1)
-    extremes = np.array([-(2**63), -1, 7, 2**63 - 1])
-    records = extremes, np.array([-5, 0, 300, 2**40]), np.float32([0.1] * 4)
-    batch = pa.record_batch(packets.deal(np.array([300, 0, 0, 300]), records))
-    assert batch["shard"].to_pylist() == [0, 300]
-    keys, counts, weights = packets.merge(packets.unpack([batch, batch]))
-    assert (keys == records[0]).all() and (counts == 2 * records[1]).all()
-    assert (weights == 2 * records[2]).all()
+    keys, counts = packets.merge([(np.array([7, -1, 7]), np.array([1, 2**40, 3]))] * 5)
+    assert (keys.tolist(), counts.tolist()) == ([-1, 7], [5 * 2**40, 20])
