@@ -8,31 +8,32 @@ word, and only then against the whole item. Both checks use Myers' algorithm and
 """
 
 import math
+import pickle
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import chain, islice, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starstreak.llm.arrays import merge_spans, offsets_of, ranges, run_offsets
 from starstreak.llm.documents import KEY, KEY_FIELDS, keyed, keyed_texts, narrow_side
 from starstreak.llm.myers import WORD_BITS, least_distance, least_distances
-from starstreak.llm.tasks import Columns, map_partitions, slices
+from starstreak.llm.tasks import Columns, full_slices, map_partitions, slices
 from starstreak.llm.texts import strings
 from starstreak.operators.batches import Batches
 from starstreak.scratch import pin_columnar
 from starstreak.sources.parquet import no_rows
 
-Items = list[tuple[int | None, str]]
-
-_MATCH_FIELDS = f"{KEY_FIELDS}, item_id bigint, distance int, short boolean"
+_MATCH_FIELDS = f"{KEY_FIELDS}, item_id bigint, distance int"
 _HITS_AT_ONCE = 2**13
+_HELD_BYTES = 2**24
 # The check of a group takes characters modulo this number as equal, which only makes it milder.
 _SYMBOLS = 128
 
@@ -43,15 +44,15 @@ class MatchSettings:
 
     Attributes:
         error_rate: The edits allowed per character of the item, rounded down for the whole item.
-        min_chars: Shorter items, such as "yes", occur everywhere by chance and prove nothing.
-            Their exact occurrences are listed apart, and don't make a document contaminated.
-        block_chars: The most benchmark text that is broadcast at once. The documents are read once
-            for each such block. It has no effect on the result.
+        block_chars: The benchmark text whose pieces a task indexes at once. A task holds some
+            documents while it goes through all blocks. It has no effect on the result.
+        broadcast_bytes: The most compressed blocks that are broadcast. The documents are read only
+            once unless the benchmark is larger still.
     """
 
     error_rate: float = 0.1
-    min_chars: int = 20
     block_chars: int = 2**20
+    broadcast_bytes: int = 128 * 2**20
 
     def __post_init__(self):
         if not 0 <= self.error_rate <= 0.5:
@@ -133,81 +134,64 @@ class PieceIndex:
                 pair = int(row[chosen[0]]), int(item[chosen[0]])
                 for start, stop in zip(*merge_spans(starts[chosen], stops[chosen]), strict=True):
                     to_beat = distances.get(pair, self._budgets[pair[1]] + 1)
-                    distance = to_beat and least_distance(self._items[pair[1]], joined[start:stop])
+                    if not to_beat:
+                        break
+                    distance = least_distance(self._items[pair[1]], joined[start:stop])
                     if distance < to_beat:
                         distances[pair] = distance
         return distances
 
 
-class ExactIndex:
-    """Like a `PieceIndex` that allows no edits, but quick for items that occur everywhere."""
+def _in_groups(members: Iterable, size_of: Callable[..., int], size: int) -> Iterator[list]:
+    """Gather members into lists of `size` plus at most one member."""
+    group, filled = [], 0
+    for member in members:
+        group.append(member)
+        filled += size_of(member)
+        if filled >= size:
+            yield group
+            group, filled = [], 0
+    if group:
+        yield group
 
-    def __init__(self, items: list[str]):
-        self._numbers = defaultdict(list)
-        self._automaton = ahocorasick.Automaton()
-        for number, item in enumerate(items):
-            self._numbers[item].append(number)
-            self._automaton.add_word(item, item)
-        self._automaton.make_automaton()
 
-    def search(self, texts: list[str]) -> dict[tuple[int, int], int]:
-        """The distance 0 for each pair of normalized text and item that it holds."""
-        return {
-            (row, number): 0
-            for row, text in enumerate(texts)
-            for item in {item for _, item in self._automaton.iter(text)}
-            for number in self._numbers[item]
-        }
-
-
-def _blocks(items: Iterable[tuple], min_chars: int, block_chars: int) -> Iterator[Items]:
-    """Normalize items, and gather them into blocks of `block_chars` plus at most one item."""
-    block, size = [], 0
-    for item_id, text in items:
-        if len(text := normalize(text)) >= max(min_chars, 1):
-            block.append((item_id, text))
-            size += len(text)
-        if size >= block_chars:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
-def _match_block(texts: DataFrame, block: Items, settings: MatchSettings) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(block)
+def _match_blocks(texts: DataFrame, blocks: list[bytes], error_rate: float) -> DataFrame:
+    """Read and normalize the texts once, and search them for the items of some packed blocks."""
+    shared = texts.sparkSession.sparkContext.broadcast(blocks)
 
     def match_partition(batches: Batches) -> Iterator[Columns]:
-        searches = []
-        for short in (False, True):
-            if chosen := [x for x in shared.value if (len(x[1]) < settings.min_chars) == short]:
-                ids, items = map(list, zip(*chosen, strict=True))
-                index = ExactIndex(items) if short else PieceIndex(items, settings.error_rate)
-                searches.append((short, ids, index))
-        for batch in slices(batches, "text"):
-            normalized = [normalize(text) for text in strings(batch["text"])]
-            for short, ids, index in searches:
-                distances = index.search(normalized)
-                rows = pa.array([row for row, _ in distances], pa.int64())
-                yield {key: batch[key].take(rows) for key in KEY} | {
-                    "item_id": [ids[item] for _, item in distances],
-                    "distance": list(distances.values()),
-                    "short": [short] * len(distances),
-                }
+        @lru_cache(maxsize=1)
+        def indexed(block: bytes) -> tuple[tuple, PieceIndex]:
+            ids, items = zip(*pickle.loads(zstandard.decompress(block)), strict=True)
+            return ids, PieceIndex(list(items), error_rate)
+
+        for held in full_slices(batches, "text", _HELD_BYTES):
+            parts = list(slices([held], "text"))
+            normalized = [list(map(normalize, strings(part["text"]))) for part in parts]
+            for ids, index in map(indexed, shared.value):
+                for part, distances in zip(parts, map(index.search, normalized), strict=True):
+                    rows = pa.array([row for row, _ in distances], pa.int64())
+                    yield {key: part[key].take(rows) for key in KEY} | {
+                        "item_id": [ids[item] for _, item in distances],
+                        "distance": list(distances.values()),
+                    }
 
     matches = pin_columnar(map_partitions(texts, match_partition, _MATCH_FIELDS))
     shared.destroy()
     return matches
 
 
-def _matches(
-    documents: DataFrame, benchmark: DataFrame, settings: MatchSettings, with_short: bool
-) -> DataFrame:
-    """A row per document and item that it quotes. Texts are read in place, once per block."""
-    items = benchmark.selectExpr("bigint(item_id)", "string(text)").where("text IS NOT NULL")
-    min_chars = 1 if with_short else settings.min_chars
-    blocks = _blocks(items.distinct().toLocalIterator(), min_chars, settings.block_chars)
-    parts = [_match_block(keyed_texts(documents), block, settings) for block in blocks]
+def _matches(documents: DataFrame, benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
+    """A row per document and item that it quotes. Texts are searched where they are read."""
+    given = benchmark.selectExpr("bigint(item_id)", "string(text)").where("text IS NOT NULL")
+    items = ((item_id, normalize(text)) for item_id, text in given.distinct().toLocalIterator())
+    worded = (item for item in items if item[1])
+    blocks = _in_groups(worded, lambda item: len(item[1]), settings.block_chars)
+    packed = (zstandard.compress(pickle.dumps(block)) for block in blocks)
+    parts = [
+        _match_blocks(keyed_texts(documents), some, settings.error_rate)
+        for some in _in_groups(packed, len, settings.broadcast_bytes)
+    ]
     return reduce(DataFrame.union, parts, no_rows(documents.sparkSession, _MATCH_FIELDS))
 
 
@@ -216,9 +200,11 @@ def find_contamination(
 ) -> DataFrame:
     """Tell for every document which benchmark items it quotes.
 
-    Both sides are compared in lower case, with white space evened out. A null text quotes nothing
-    and a null item is never quoted. Repeated items count once; one with a null `item_id` marks its
-    documents without being listed. Other columns are ignored, and no rows give no rows.
+    Both sides are compared whole, however long, in lower case and with white space evened out.
+    Items of any length count alike, so leave out those that occur by chance, such as "yes". A null
+    text quotes nothing, and a null or blank item is never quoted. Repeated items count once; one
+    with a null `item_id` marks its documents without being listed. Other columns are ignored, and
+    no rows give no rows.
 
     Args:
         documents: Rows with `doc_id` and `text`.
@@ -228,21 +214,16 @@ def find_contamination(
     Returns:
         A row per input row, null or repeated ids included: `doc_id`, whether it is `contaminated`,
         the ascending `item_ids`, and the least edit `distance` of any, null for a clean document.
-        Items under `min_chars` that it holds exactly are only in the ascending `short_item_ids`.
     """
-    short = F.col("short")
-    found = _matches(documents, benchmark, settings, with_short=True).groupBy(*KEY).agg(
-        F.sort_array(F.collect_set(F.when(~short, F.col("item_id")))).alias("item_ids"),
-        F.min(F.when(~short, F.col("distance"))).alias("distance"),
-        F.sort_array(F.collect_set(F.when(short, F.col("item_id")))).alias("short_item_ids"),
-    )
+    quoted = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    matches = _matches(documents, benchmark, settings)
+    found = matches.groupBy(*KEY).agg(quoted, F.min("distance").alias("distance"))
     ids = keyed(documents).select(*KEY, "document.doc_id")
     return ids.join(found, KEY, "left").selectExpr(
         "doc_id",
         "distance IS NOT NULL AS contaminated",
         "coalesce(item_ids, array()) AS item_ids",
         "distance",
-        "coalesce(short_item_ids, array()) AS short_item_ids",
     )
 
 
@@ -250,5 +231,5 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
 ) -> DataFrame:
     """The documents that `find_contamination` finds clean, with all their columns."""
-    quoting = narrow_side(_matches(documents, benchmark, settings, with_short=False).select(*KEY))
+    quoting = narrow_side(_matches(documents, benchmark, settings).select(*KEY))
     return keyed(documents).join(quoting, KEY, "left_anti").select("document.*")

@@ -68,7 +68,7 @@ def test_the_filters_lose_no_match(error_rate, monkeypatch):
 def test_quotations_are_found_up_to_the_budget(spark, as_if_huge):
     draw, block_chars = random.Random(7), 150 if as_if_huge else 2**20
     first, second, nameless = (prose(draw, 30)[:99] + "." for _ in range(3))
-    items = [(1, first), (1, first), (2, second), (None, nameless), (3, None), (4, " "), (5, "one")]
+    items = [(1, first), (1, first), (2, second), (None, nameless), (3, None), (4, " ")]
     quoting = {
         (0, f"{prose(draw, 30_000)} {first.upper().replace(' ', '\n ')}"): ([1], 0),
         (1, f"{first[:45]}{'#' * 10}{first[55:]} {second[1:]}"): ([1, 2], 1),
@@ -79,26 +79,50 @@ def test_quotations_are_found_up_to_the_budget(spark, as_if_huge):
     clean += odd_rows()
     documents = documents_of(spark, [*quoting, *clean], partitions=1)
     arguments = documents, benchmark_of(spark, items), MatchSettings(block_chars=block_chars)
-    short = {row: [5] * ("one" in normalize(row[1] or "")) for row in [*quoting, *clean]}
     assert bag(find_contamination(*arguments)) == bag(
-        [(row[0], True, *found, short[row]) for row, found in quoting.items()]
-        + [(row[0], False, [], None, short[row]) for row in clean]
+        [(row[0], True, *found) for row, found in quoting.items()]
+        + [(row[0], False, [], None) for row in clean]
     )
     assert bag(drop_contaminated(*arguments)) == bag(documents_of(spark, clean))
 
 
-@pytest.mark.parametrize("block_chars", [1, 2**20])
-def test_short_items_are_searched_exactly_and_listed_apart(spark, block_chars):
+@pytest.mark.parametrize("broadcast_bytes", [1, 2**20])
+def test_short_items_follow_the_same_rule(spark, broadcast_bytes):
     items = [(1, "Name the red planet"), (2, "字"), (3, "字"), (4, "Name the blue planet")]
     texts = ["So NAME the\nred planet.", "Name the rad planet", "字 name the blue planet 字", None]
     documents, benchmark = documents_of(spark, [*enumerate(texts)]), benchmark_of(spark, items)
-    found = find_contamination(documents, benchmark, MatchSettings(block_chars=block_chars))
-    assert bag(found) == [
-        (0, False, [], None, [1]),
-        (1, False, [], None, []),
-        (2, True, [4], 0, [2, 3]),
-        (3, False, [], None, []),
+    rule = MatchSettings(block_chars=10, broadcast_bytes=broadcast_bytes)
+    assert bag(find_contamination(documents, benchmark, rule)) == [
+        (0, True, [1], 0),
+        (1, True, [1], 1),
+        (2, True, [2, 3, 4], 0),
+        (3, False, [], None),
     ]
+    assert [row.doc_id for row in drop_contaminated(documents, benchmark).collect()] == [3]
+
+
+def test_many_blocks_take_one_scan_and_equal_the_table_on_planted_edits(spark):
+    draw, n_reads = random.Random(8), spark.sparkContext.accumulator(0)
+    items = [prose(draw, n_words) for n_words in (2, 3, 5, 8, 12, 20)]
+    quotations = (misspelt(draw, item, n_edits) for item in items for n_edits in range(0, 16, 3))
+    texts = [f"{prose(draw, 6)} {quotation} {prose(draw, 6)}" for quotation in quotations]
+    expected = []
+    for row, text in enumerate(map(normalize, texts)):
+        distances = {number: distance_by_table(item, text) for number, item in enumerate(items)}
+        quoted = [number for number, edits in distances.items() if 10 * edits <= len(items[number])]
+        expected.append((row, bool(quoted), quoted, min(map(distances.get, quoted), default=None)))
+
+    def count_reads(batches):
+        for batch in batches:
+            n_reads.add(len(batch))
+            yield batch
+
+    documents = documents_of(spark, [*enumerate(texts)]).select("doc_id", "text")
+    counted = documents.mapInArrow(count_reads, documents.schema)
+    benchmark = benchmark_of(spark, [*enumerate(items)])
+    found = find_contamination(counted, benchmark, MatchSettings(block_chars=1))
+    assert n_reads.value == len(texts)
+    assert bag(found) == bag(expected)
 
 
 def test_empty_tables(spark):
