@@ -1,7 +1,8 @@
 """Dropping boilerplate: lines whose template recurs across documents.
 
 Lines travel as two hashes each. Copies are counted first, and the text of one line of each shape
-is fetched only for leaves of the `template_tree` that enough documents reach.
+is fetched only for leaves of the `template_tree` that enough documents reach. Templates are
+learned from these lines in order, and all lines then find their template by a join.
 """
 
 from collections.abc import Iterator
@@ -13,12 +14,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starstreak.functions.sql import named
 from starstreak.llm.components import connected_components
 from starstreak.llm.documents import KEY, KEY_FIELDS, keyed, keyed_texts, narrow_side
+from starstreak.llm.ordering import number_in_groups
 from starstreak.llm.tasks import Columns, map_partitions, map_slices, slices
-from starstreak.llm.template_tree import Leaf, hashed_lines, masked_sql, parse_lines, segments_sql
+from starstreak.llm.template_tree import (
+    WILDCARD,
+    Leaf,
+    hashed_lines,
+    is_worded_sql,
+    masked_sql,
+    may_differ_sql,
+    parse_lines,
+    segments_sql,
+)
 from starstreak.operators.batches import Batches
-from starstreak.scratch import pin_columnar, pins_result
+from starstreak.scratch import inner_scope, pin_columnar, pins_result
 
 _SHAPE = ["leaf", "shape"]
 _PART = ["leaf", "part"]
@@ -35,8 +47,8 @@ class TemplateSettings:
         min_documents: A template recurs if this many different texts hold it. Exact copies of a
             document count once, so being copied doesn't empty it.
         keep_first: Whether the document with the least id keeps its lines of a recurring template.
-        max_leaf: A leaf with more different lines is split into parts that can't share a template.
-            It changes how the work is divided, never the result.
+        max_leaf: A leaf with more different lines is split into parts that can't share a template,
+            and a part with more is thinned out. It changes how work is divided, never the result.
     """
 
     depth: int = 2
@@ -67,10 +79,79 @@ def _candidate_shapes(documents: DataFrame, lines: DataFrame, min_documents: int
     return fetched.selectExpr(*_SHAPE, f"{masked_sql('line')} AS template").distinct()
 
 
+def _by_segment(lines: DataFrame, similarity: float) -> DataFrame:
+    """Lines or templates with their `tokens`, once for each `segment` that they have."""
+    segments = f"transform({segments_sql('tokens', similarity)}, code -> xxhash64(leaf, code))"
+    split = lines.withColumn("tokens", F.split("template", " "))
+    return split.selectExpr("*", f"explode({segments}) AS segment")
+
+
+def _learn(parts: DataFrame, similarity: float) -> DataFrame:
+    """The templates with wildcards that Drain finds in each part, read in alphabetical order."""
+
+    def read(batch: pa.RecordBatch) -> Iterator[tuple]:
+        keys = (batch[name].to_pylist() for name in _PART)
+        return zip(*keys, hashed_lines(batch["template"]), strict=True)
+
+    def parse(batches: Batches) -> Iterator[tuple]:
+        rows = chain.from_iterable(map(read, slices(batches, "template")))
+        for (name, _), lines in groupby(rows, itemgetter(0, 1)):
+            leaf = Leaf(similarity)
+            for *_, line in lines:
+                leaf.add(*line)
+            yield from ((name, template) for template in leaf.templates() if WILDCARD in template)
+
+    def parse_partition(batches: Batches) -> Iterator[Columns]:
+        for rows in batched(parse(batches), _ROWS_AT_ONCE):
+            yield dict(zip(["leaf", "template"], zip(*rows), strict=True))
+
+    dealt = parts.repartition(*_PART).sortWithinPartitions(*_PART, "template")
+    return pin_columnar(map_partitions(dealt, parse_partition, "leaf bigint, template string"))
+
+
+def _covered(shapes: DataFrame, templates: DataFrame, similarity: float) -> DataFrame:
+    """The shapes that templates cover, each with the `cover` that has the most wildcards.
+
+    A line has all the segments of a template that covers it, so the rarest is enough to meet by.
+    Of equally wide covers the first in the alphabet counts.
+    """
+    width = f"size(filter(tokens, token -> token = '{WILDCARD}'))"
+    offered = _by_segment(templates, similarity)
+    offered = offered.where(f"{width} <= {may_differ_sql('tokens', similarity)}")
+    counted = offered.join(narrow_side(offered.groupBy("segment").count()), "segment")
+    covers = counted.groupBy(*named(cover="template", wanted="tokens", width=width))
+    covers = covers.agg(*named(segment="min(struct(count, segment)).segment"))
+    lines = _by_segment(shapes.join(templates, "leaf", "left_semi"), similarity)
+    agreement = f"zip_with(wanted, tokens, (one, own) -> one IN (own, '{WILDCARD}'))"
+    met = lines.join(narrow_side(covers), "segment").where(f"array_min({agreement})")
+    return met.groupBy(*_SHAPE).agg(*named(cover="min(struct(-width, cover)).cover"))
+
+
+def _thin_out(parts: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Take from large parts the lines that would teach nothing, before one task has to read them.
+
+    Templates only ever widen, so a line that those of its part's first lines cover will be covered
+    when its turn comes. The number of first lines doubles until no part has more.
+    """
+    n_first, parts = settings.max_leaf, pin_columnar(parts)
+    while True:
+        with inner_scope() as keep:
+            sizes = parts.groupBy("part").count()
+            large = pin_columnar(sizes.where(F.col("count") > n_first).select("part"))
+            if large.isEmpty():
+                return parts
+            crowd = parts.join(narrow_side(large), "part")
+            lines, _ = number_in_groups(crowd, "part", ["template"])
+            is_first = F.col("position") < n_first
+            templates = _learn(lines.where(is_first), settings.similarity)
+            covered = _covered(lines.where(~is_first), templates, settings.similarity)
+            n_first, parts = 2 * n_first, keep(parts.join(covered, _SHAPE, "left_anti"))
+
+
 def _with_parts(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The shapes, each with the `part` of its leaf in which it is parsed.
+    """The shapes to learn from, each with the `part` of its leaf in which it is parsed.
 
-    A line that joins a template is similar to all its lines, and shares a segment with each. So
+    A line that widens a template is similar to all its lines, and shares a segment with each. So
     lines that no chain of shared segments connects never affect each other's templates.
     """
     sizes = shapes.groupBy("leaf").count()
@@ -80,48 +161,21 @@ def _with_parts(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
         return whole
     crowded = narrow_side(crowded)
     crowd = shapes.join(crowded, "leaf", "left_semi").withColumn("id", F.col("shape"))
-    segments = pin_columnar(
-        crowd.withColumn("tokens", F.split("template", " "))
-        .selectExpr("id", "leaf", f"explode({segments_sql('tokens', settings.similarity)}) AS code")
-        .selectExpr("id", "xxhash64(leaf, code) AS segment")
-    )
+    segments = pin_columnar(_by_segment(crowd, settings.similarity).select("id", "segment"))
     holders = segments.groupBy("segment").agg(F.min("id").alias("other"), F.count("*").alias("n"))
     links = segments.join(narrow_side(holders.where("n > 1")), "segment")
     parts = crowd.join(narrow_side(connected_components(links)), "id", "left")
     parts = parts.selectExpr(*_SHAPE, "template", "coalesce(component_id, id) AS part")
-    return whole.join(crowded, "leaf", "left_anti").unionByName(parts)
+    return whole.join(crowded, "leaf", "left_anti").unionByName(_thin_out(parts, settings))
 
 
 @pins_result
 def _templates(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The `template` of each shape, as if Drain had read its whole leaf in alphabetical order."""
-    names = [*_PART, "number", "shape", "template"]
-
-    def read(batch: pa.RecordBatch) -> Iterator[tuple]:
-        keys = (batch[name].to_pylist() for name in (*_PART, "shape"))
-        return zip(*keys, hashed_lines(batch["template"]), strict=True)
-
-    def parse(batches: Batches) -> Iterator[tuple]:
-        """For each part, a row per shape with its template's number, then a row per template."""
-        rows = chain.from_iterable(map(read, slices(batches, "template")))
-        for part, lines in groupby(rows, itemgetter(0, 1)):
-            leaf = Leaf(settings.similarity)
-            for *_, shape, line in lines:
-                yield *part, leaf.add(*line), shape, None
-            for number, template in enumerate(leaf.templates()):
-                yield *part, number, None, template
-
-    def parse_partition(batches: Batches) -> Iterator[Columns]:
-        for rows in batched(parse(batches), _ROWS_AT_ONCE):
-            yield dict(zip(names, zip(*rows), strict=True))
-
-    dealt = _with_parts(shapes, settings).repartition(*_PART)
-    dealt = dealt.sortWithinPartitions(*_PART, "template")
-    schema = "leaf bigint, part bigint, number bigint, shape bigint, template string"
-    parsed = pin_columnar(map_partitions(dealt, parse_partition, schema))
-    members = parsed.where("shape IS NOT NULL").drop("template")
-    templates = parsed.where("shape IS NULL").drop("shape")
-    return members.join(templates, [*_PART, "number"]).select(*_SHAPE, "template")
+    """The `template` of each shape that may be boilerplate. An uncovered shape is its own."""
+    learned = _learn(_with_parts(shapes, settings), settings.similarity)
+    assigned = shapes.join(_covered(shapes, learned, settings.similarity), _SHAPE, "left")
+    templates = assigned.selectExpr(*_SHAPE, "coalesce(cover, template) AS template")
+    return templates.where(is_worded_sql("template"))
 
 
 @pins_result
@@ -145,9 +199,10 @@ def remove_boilerplate(
 ) -> DataFrame:
     """Drop the lines whose template recurs across documents, each with its line feed.
 
-    Blank lines are never dropped, and other lines stay exactly as they are. A null text stays
-    null; a text of nothing but boilerplate becomes empty. Repeated rows count once and are cleaned
-    alike, and a null `doc_id` counts as 0 for `keep_first`. No rows give no rows.
+    Blank lines are never dropped, nor are those whose template has variable fields but no letter.
+    Other lines stay exactly as they are, in texts of any length. A null text stays null; a text of
+    nothing but boilerplate becomes empty. Repeated rows count once and are cleaned alike, and a
+    null `doc_id` counts as 0 for `keep_first`. No rows give no rows.
 
     Returns:
         A row per input row: that row as the struct `document`, whatever its columns are called,

@@ -1,9 +1,10 @@
 """The fixed-depth parse tree of the Drain log parser (He et al. 2017).
 
-Tokens that hold a digit are masked first. A line then descends by its number of tokens and by its
-leading tokens to a leaf. Within the leaf it joins the most similar template, whose tokens become
-wildcards wherever the two differ, or else starts a template of its own. The inner nodes are never
-stored: the hash of a line's path names its leaf, and leaves are independent of each other.
+Runs of digits are masked first. A line then descends by its number of tokens and by its leading
+tokens to a leaf. If a template there covers it already, it has nothing to teach. Otherwise the most
+similar template gets wildcards wherever the two differ, or the line starts a template of its own.
+The inner nodes are never stored: the hash of a line's path names its leaf, and leaves are
+independent of each other.
 """
 
 import math
@@ -14,13 +15,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from starstreak.llm.arrays import GOLDEN, mix, owners, ranges, sums
 from starstreak.llm.texts import Texts, strings
 
 NUMBER, WILDCARD = "<#>", "<*>"
 
-_NUMBER_HASH, _WILDCARD_HASH = Texts.of(pa.array([NUMBER, WILDCARD])).words().hashes()
+(_WILDCARD_HASH,) = Texts.of(pa.array([WILDCARD])).words().hashes()
 
 # Keeps a product such as 0.07 * 100 from being rounded up to the next whole token.
 _ROUNDING = 1e-6
@@ -45,11 +47,9 @@ class ParsedLines:
 
 def parse_lines(column: pa.Array, depth: int) -> ParsedLines:
     """Route every line of some texts through `depth` leading tokens to its leaf."""
-    texts = Texts.of(column)
+    texts = Texts.of(pc.replace_substring_regex(column.cast(pa.large_binary()), "[0-9]+", NUMBER))
     words, data = texts.words(), texts.data
     tokens = words.hashes()
-    digits = np.flatnonzero(data - np.uint8(ord("0")) < 10)
-    tokens[np.searchsorted(words.starts, digits, side="right") - 1] = _NUMBER_HASH
 
     line_starts = np.sort(np.concatenate([texts.offsets, np.flatnonzero(data == ord("\n")) + 1]))
     n_lines = np.diff(np.searchsorted(line_starts, texts.offsets))
@@ -64,20 +64,31 @@ def parse_lines(column: pa.Array, depth: int) -> ParsedLines:
 
 def masked_sql(line: str) -> str:
     """SQL for a line's tokens, joined by one space, with numbers masked as in `parse_lines`."""
-    tokens = rf"regexp_extract_all({line}, r'[^\x20\x09-\x0D]+', 0)"
-    masked = f"transform({tokens}, token -> IF(token RLIKE '[0-9]', '{NUMBER}', token))"
-    return f"array_join({masked}, ' ')"
+    masked = f"regexp_replace({line}, '[0-9]+', '{NUMBER}')"
+    return rf"array_join(regexp_extract_all({masked}, r'[^\x20\x09-\x0D]+', 0), ' ')"
+
+
+def is_worded_sql(template: str) -> str:
+    """SQL for whether a template is more than a frame for numbers and other variable fields."""
+    return rf"({template} RLIKE r'\p{{L}}' OR NOT {template} RLIKE r'\Q{NUMBER}\E|\Q{WILDCARD}\E')"
+
+
+def may_differ_sql(tokens: str, similarity: float) -> str:
+    """SQL for the number of tokens in which a similar line may differ from this one."""
+    return f"(size({tokens}) - int(ceil(size({tokens}) * {similarity}D - {_ROUNDING}D)))"
 
 
 def segments_sql(tokens: str, similarity: float) -> str:
     """SQL for the hashes of a line's segments, one of which it shares with any similar line.
 
     The tokens are dealt in turn into one segment more than the number of them that may differ.
+    Segments with a wildcard are left out, since that agrees with nothing.
     """
-    size = f"size({tokens})"
-    n = f"greatest({size} - int(ceil({size} * {similarity}D - {_ROUNDING}D)) + 1, 1)"
+    size, n = f"size({tokens})", f"greatest({may_differ_sql(tokens, similarity)} + 1, 1)"
     segment = f"transform(sequence(i, greatest({size}, i), {n}), place -> get({tokens}, place))"
-    return f"transform(sequence(0, {n} - 1), i -> xxhash64(i, {segment}))"
+    code = f"IF(array_contains(segment, '{WILDCARD}'), NULL, xxhash64(i, segment))"
+    codes = f"transform(transform(sequence(0, {n} - 1), i -> {segment}), (segment, i) -> {code})"
+    return f"array_compact({codes})"
 
 
 def hashed_lines(lines: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
@@ -92,7 +103,7 @@ class Leaf:
     """The templates of one leaf, which learn from one line at a time. The lines aren't kept.
 
     A wildcard never counts as agreeing, so a template keeps at least the share `similarity` of its
-    tokens. Of equally similar templates, the earliest is joined.
+    tokens. Of equally similar templates, the earliest is widened.
     """
 
     def __init__(self, similarity: float):
@@ -110,35 +121,28 @@ class Leaf:
         holders = sorted((self._holders.get(token, ()) for token in placed), key=len)
         return sorted({0}.union(*holders[: may_differ + 1]))
 
-    def add(self, line: str, tokens: np.ndarray) -> int:
-        """Let a line join or found a template, and give that template's number."""
+    def add(self, line: str, tokens: np.ndarray) -> None:
+        """Let a line widen or found a template, unless one covers it."""
         placed = (tokens + np.arange(len(tokens), dtype=np.uint64) * GOLDEN).tolist()
         if number := len(self._founders):
             candidates = self._candidates(placed)
-            agreeing = (self._templates[candidates] == tokens) & (tokens != _WILDCARD_HASH)
+            is_constant = self._templates[candidates] != _WILDCARD_HASH
+            agreeing = (self._templates[candidates] == tokens) & is_constant
             counts = agreeing.sum(axis=1)
-            best = counts.argmax()
-            if counts[best] / len(tokens) >= self._similarity:
-                self._templates[candidates[best], ~agreeing[best]] = _WILDCARD_HASH
-                return candidates[best]
+            is_similar, best = counts / len(tokens) >= self._similarity, counts.argmax()
+            if is_similar[best]:
+                if not (is_similar & (counts == is_constant.sum(axis=1))).any():
+                    self._templates[candidates[best], ~agreeing[best]] = _WILDCARD_HASH
+                return
         if number == len(self._templates):
             self._templates = np.resize(self._templates, (2 * number + 1, len(tokens)))
         self._templates[number] = tokens
         self._founders.append(line)
         for token in placed:
             self._holders[token].append(number)
-        return number
 
     def templates(self) -> Iterator[str]:
         """The templates as they stand, in the order of their numbers."""
         for founder, template in zip(self._founders, self._templates):
             pairs = zip((template == _WILDCARD_HASH).tolist(), founder.split(" "), strict=True)
             yield " ".join(WILDCARD if varies else token for varies, token in pairs)
-
-
-def generalise(lines: pa.Array, similarity: float) -> list[str]:
-    """Feed the masked lines of one leaf to Drain in order, and give each line's final template."""
-    leaf = Leaf(similarity)
-    joined = [leaf.add(*line) for line in hashed_lines(lines)]
-    spelled = list(leaf.templates())
-    return [spelled[template] for template in joined]
