@@ -6,9 +6,12 @@ Decoding joins ids to the vocabulary and aggregates the bytes in order. Nothing
 """
 
 import base64
+import math
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from importlib.resources import files
 from itertools import chain, pairwise
 from pathlib import Path
@@ -29,6 +32,19 @@ from starstreak.operators.batches import Batches
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
+# The letters and numbers that Unicode has added since version 16, as hexadecimal code points. They
+# are split as symbols, so that a text's ids don't change with the version of the `regex` package.
+_LATER_LETTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_LATER_LETTER = re.compile(
+    "[{}]".format(re.sub(r"\s*(\w+)", lambda point: chr(int(point[1], 16)), _LATER_LETTERS))
+)
+
 _LONG_WORD_BYTES = 256
 _REMEMBERED_BYTES = 4 * 2**20
 _ENCODING_SLICE = 2 * 2**20
@@ -54,6 +70,18 @@ class Tokenizer:
     merges: pa.Table
     pattern: str
 
+    @cached_property
+    def merges_ascend(self) -> bool:
+        """Whether no contraction ever leads to a pair of lower rank, as holds for trained ranks."""
+        for token in self.ranks:
+            parts, last_rank = [bytes([byte]) for byte in token], -math.inf
+            while ranks := [self.ranks.get(one + two, math.inf) for one, two in pairwise(parts)]:
+                if min(ranks) < last_rank:
+                    return False
+                at = ranks.index(last_rank := min(ranks))
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return True
+
 
 def load_tokenizer(path: str | None = None, pattern: str = SPLIT_PATTERN) -> Tokenizer:
     """Read a file with a token in base64 and its rank on each line. Workers don't need the file.
@@ -81,8 +109,8 @@ class Codec:
     """Encodes and decodes batches through one in-memory database."""
 
     def __init__(self, tokenizer: Tokenizer, database: duckdb.DuckDBPyConnection):
-        self._ranks, self._database = tokenizer.ranks, database
-        self._split = regex.compile(tokenizer.pattern).findall
+        self._tokenizer, self._ranks, self._database = tokenizer, tokenizer.ranks, database
+        self._pattern = regex.compile(tokenizer.pattern)
         self._byte_tokens = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._reach = max(map(len, self._ranks))
         self._known: dict[str, bytes] = {}
@@ -92,6 +120,13 @@ class Codec:
         database.from_arrow(tokenizer.merges).create("merges")
         database.from_arrow(vocabulary).create("vocabulary")
 
+    def split(self, text: str) -> list[str]:
+        """The matches of the pattern, with the letters and numbers of Unicode 16."""
+        if text.isascii() or not _LATER_LETTER.search(text):
+            return self._pattern.findall(text, concurrent=False)
+        matches = self._pattern.finditer(_LATER_LETTER.sub("\N{REPLACEMENT CHARACTER}", text))
+        return [text[match.start() : match.end()] for match in matches]
+
     def _contract(self, words: list[bytes], statement: str, **parameters: int) -> list[bytes]:
         """The ids of each non-empty word, as the bytes of 32-bit integers."""
         if not words:
@@ -108,7 +143,11 @@ class Codec:
         return [ids[start:stop] for start, stop in pairwise(cuts)]
 
     def _learn(self, words: set[str]) -> None:
-        """Make sure that these words' ids are known. A word that is a token needs no merging."""
+        """Make sure that these words' ids are known. A word that is a token needs no merging.
+
+        In a long word, distant pairs are contracted in the same step, but only if the ranks are
+        such that this can't change the result.
+        """
         if self._known_bytes > _REMEMBERED_BYTES:
             self._known = {word: self._known[word] for word in words if word in self._known}
             self._known_bytes = 0
@@ -118,15 +157,17 @@ class Codec:
             self._known_bytes += len(raw)
             if raw in self._ranks:
                 self._known[word] = np.int32(self._ranks[raw]).tobytes()
+            elif len(raw) > _LONG_WORD_BYTES and self._tokenizer.merges_ascend:
+                long[word] = raw
             else:
-                (long if len(raw) > _LONG_WORD_BYTES else short)[word] = raw
+                short[word] = raw
         self._known.update(zip(short, self._contract([*short.values()], "contract_pairs")))
         distant = self._contract([*long.values()], "contract_distant_pairs", reach=self._reach)
         self._known.update(zip(long, distant))
 
     def encode(self, column: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        texts = [self._split(text, concurrent=False) for text in strings(column)]
+        texts = list(map(self.split, strings(column)))
         self._learn(set(chain.from_iterable(texts)))
         encoded = [b"".join(map(self._known.__getitem__, words)) for words in texts]
         ids = np.frombuffer(b"".join(encoded), np.int32)
@@ -170,8 +211,9 @@ def _with_codec(
 def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Encode every whole text, without special tokens.
 
-    A null text is empty, and bytes that aren't UTF-8 count as U+FFFD. Other columns are ignored,
-    and no rows give no rows.
+    A null text is empty, and bytes that aren't UTF-8 count as U+FFFD. A text may have any length,
+    but one word has to fit in memory, and tens of kilobytes without a break take seconds. Other
+    columns are ignored, and no rows give no rows.
 
     Returns:
         A row per input row, null or repeated ids included: `doc_id` and the token `ids`.

@@ -1,7 +1,9 @@
 """Byte-pair encoding against the tiktoken library, and decoding as an exact round trip."""
 
+import base64
 import hashlib
 import random
+from dataclasses import replace
 
 import duckdb
 import pyarrow as pa
@@ -43,7 +45,8 @@ def test_any_text_gets_the_library_s_ids_and_comes_back(codec, expected_ids, tex
     assert codec.decode(ids) == [text.encode() for text in texts]
 
 
-def test_very_long_words(codec, expected_ids):
+def test_very_long_words(tokenizer, codec, expected_ids):
+    assert tokenizer.merges_ascend
     draw = random.Random(8)
     words = [" x" + "a" * 5001, "=" * 3000 + "-" * 777, "0" * 1234, " " * 900, "ab" * 700]
     alphabets = "ab", "aaab", "etaoinshé", "-=*"
@@ -51,6 +54,29 @@ def test_very_long_words(codec, expected_ids):
     assert codec.encode(pa.array(words)).to_pylist() == list(map(expected_ids, words))
 
 
+def test_ranks_in_any_order_follow_one_rule_at_every_length(tmp_path):
+    # A vocabulary made up for the test, which ranks a token before its own part.
+    ranks = {token: rank for rank, token in enumerate([*(b"%c" % x for x in range(256)), b"aaa"])}
+    ranks[b"aa"] = len(ranks)
+    lines = (b"%s %d\n" % (base64.b64encode(token), rank) for token, rank in ranks.items())
+    (tmp_path / "ranks").write_bytes(b"".join(lines))
+    library = tiktoken.Encoding("test", pat_str=r"\w+", mergeable_ranks=ranks, special_tokens={})
+    words = ["a" * 256, "a" * 257]
+    with duckdb.connect(config={"threads": 1}) as database:
+        ids = Codec(load_tokenizer(str(tmp_path / "ranks")), database).encode(pa.array(words))
+    assert ids.to_pylist() == list(map(library.encode_ordinary, words))
+
+
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_classed_as_by_the_library(tokenizer, kind):
+    text = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    ranks = {b"%c" % byte: byte for byte in range(256)}
+    library = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    with duckdb.connect() as database:
+        matched = Codec(replace(tokenizer, pattern=kind), database).split(text)
+    assert set(matched) == set(bytes(library.encode_ordinary(text)).decode())
+
+
 def test_forgetting_words_changes_nothing(codec, expected_ids, monkeypatch):
     monkeypatch.setattr(byte_bpe, "_REMEMBERED_BYTES", 0)
     for text in ("glimmering starlight", "starlight glimmering starlight"):
