@@ -16,6 +16,8 @@ _LETTERS_ONLY = bytes.maketrans(
     (string.ascii_lowercase + " " * len(_NOT_LETTERS + string.whitespace)).encode(),
 )
 _BLOCK_BYTES = 2**17
+# The embeddings of any text move as far as they would if it had this many different subwords.
+_STEP_SUBWORDS = 64
 _TEMPERATURES = np.geomspace(0.5, 8, 25)
 
 
@@ -29,8 +31,6 @@ class SubwordSettings:
         lengths: The lengths of the subwords in bytes, at most 8. Word ends count as a byte.
         epochs: The least number of passes over the examples.
         min_steps: The least number of gradient steps, for which few examples get more passes.
-        step_subwords: Each step sees at most this many of a text's subwords, drawn anew from the
-            whole text. The noise teaches the model to cope with short texts.
         learning_rate: The first step size, which falls linearly to zero.
         seed: Picks the initial weights, the order of the examples and their subwords.
     """
@@ -40,7 +40,6 @@ class SubwordSettings:
     lengths: tuple[int, ...] = (2, 3, 5)
     epochs: int = 5
     min_steps: int = 20_000
-    step_subwords: int = 128
     learning_rate: float = 1.0
     seed: int = 0
 
@@ -115,7 +114,7 @@ class SubwordClassifier:
         return _softmax(self.logits(column) / self.temperature)
 
     def fit(self, examples: list[np.ndarray], labels: np.ndarray) -> "SubwordClassifier":
-        """Train by stochastic gradient descent on the `subwords` of texts and their classes."""
+        """Train by stochastic gradient descent, each step on all the `subwords` of one text."""
         usable = np.flatnonzero([len(example) for example in examples])
         if not len(usable):
             return self
@@ -123,15 +122,16 @@ class SubwordClassifier:
         epochs = max(settings.epochs, math.ceil(settings.min_steps / len(usable)))
         order = np.concatenate([random.permutation(usable) for _ in range(epochs)])
         rates = np.linspace(settings.learning_rate, 0, len(order), dtype=np.float32)
-        sizes = random.integers(settings.step_subwords // 8, settings.step_subwords, len(order)) + 1
-        for chosen, rate, size in zip(order, rates, sizes.tolist(), strict=True):
-            example = examples[chosen]
-            rows, counts = np.unique_counts(example[random.integers(len(example), size=size)])
-            shares = counts.astype(np.float32) / size
-            hidden = shares @ self.embeddings[rows]
+        counted = map(np.unique_counts, examples)
+        bags = [(rows, np.float32(counts / max(counts.sum(), 1))) for rows, counts in counted]
+        for chosen, rate in zip(order, rates, strict=True):
+            rows, shares = bags[chosen]
+            embedded = self.embeddings.take(rows, axis=0)
+            hidden = shares @ embedded
             error = rate * _softmax(self.output @ hidden)
             error[labels[chosen]] -= rate
-            self.embeddings[rows] -= np.outer(shares, error @ self.output)
+            embedded -= np.outer(shares / (_STEP_SUBWORDS * shares @ shares), error @ self.output)
+            self.embeddings[rows] = embedded
             self.output -= np.outer(error, hidden)
         return self
 

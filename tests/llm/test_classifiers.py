@@ -1,6 +1,7 @@
 """Toxicity and language identification on held-out documents, and their calibration."""
 
 import random
+import re
 import zlib
 
 import numpy as np
@@ -9,7 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starstreak.llm import queries, subword_softmax, text_cnn
-from starstreak.llm.language_id import identify_languages, rejection_threshold, train_language_model
+from starstreak.llm.language_id import (
+    LanguageModel,
+    identify_languages,
+    rejection_threshold,
+    train_language_model,
+)
 from starstreak.llm.sampling import labelled_sample
 from starstreak.llm.subword_softmax import SubwordClassifier, SubwordSettings
 from starstreak.llm.text_cnn import ConvolutionalClassifier, NetworkSettings, word_buckets
@@ -123,6 +129,40 @@ def test_logits_are_those_of_the_mean_subword_embedding(monkeypatch, n_classes):
     assert model.logits(texts) == pytest.approx(means @ model.output.T, abs=1e-5)
 
 
+def test_subwords_equal_those_cut_from_each_word_in_plain_python():
+    texts, settings = ["Far away, 12 stars!", "x", "Ünïcode  字\tword"], SubwordSettings()
+    for text, found in zip(texts, SubwordClassifier(2).subwords(pa.array(texts)), strict=True):
+        words = [b" %s " % word for word in re.findall(rb"[a-z\x80-\xff]+", text.encode().lower())]
+        endings = [word[at:] for word in words for at in range(len(word))]
+        pieces = [ending[:n] for ending in endings for n in settings.lengths if n <= len(ending)]
+        hashes = (int.from_bytes(piece, "little") * 0x9E3779B97F4A7C15 % 2**64 for piece in pieces)
+        assert sorted(found) == sorted(value >> 64 - settings.bucket_bits for value in hashes)
+
+
+def test_of_equally_likely_languages_the_first_wins(spark):
+    untrained = LanguageModel(["aa", "bb"], SubwordClassifier(2), min_score=0.5)
+    guesses = identify_languages(documents_of(spark, [(1, "text")]), untrained)
+    assert bag(guesses) == [(1, "aa", 0.5, True)]
+
+
+def test_the_network_equals_convolution_and_pooling_in_plain_loops(monkeypatch):
+    monkeypatch.setattr(text_cnn, "_BLOCK_WORDS", 4)
+    settings = NetworkSettings(n_buckets=50, dimension=3, n_filters=2)
+    model = ConvolutionalClassifier(settings)
+    texts = pa.array([prose(random.Random(1), 11), "a", ""])
+    model.embeddings *= 50
+    model.offsets += np.linspace(-0.5, 0.5, 6, dtype=np.float32)
+    for buckets, score in zip(word_buckets(texts, 50), model.scores(texts), strict=True):
+        words, logit = [sum(model.embeddings[rows]) for rows in buckets.T], model.bias
+        for number, width in enumerate([1, 1, 2, 2, 3, 3]):
+            taps, peak = model.filters[number].reshape(-1, 3)[:width], 0
+            for start in range(len(words)):
+                response = sum(tap @ word for tap, word in zip(taps, words[start:]))
+                peak = max(peak, response + model.offsets[number])
+            logit += model.weights[number] * peak
+        assert score == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-6)
+
+
 def test_guesses_are_rejected_below_the_score_that_keeps_the_precision():
     scores, correct = np.array([0.4, 0.6, 0.7, 0.8, 0.9]), np.array([1, 0, 1, 1, 1], bool)
     assert rejection_threshold(scores, correct, precision=0.7) == 0.5
