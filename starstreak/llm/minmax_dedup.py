@@ -227,7 +227,8 @@ def near_duplicates(
 
     A null or blank text has no shingles and links with nothing, and neither does a row with a null
     `doc_id`, whose component is null. Rows that share a `doc_id` are one document with the links
-    of all its texts. Other columns are ignored, and no rows give no rows.
+    of all its texts. A very long text keeps all its shingles. Other columns are ignored, and no
+    rows give no rows.
 
     Returns:
         A row per input row: `doc_id`, `n_shingles`, the smallest id reachable as `component_id`,

@@ -33,8 +33,8 @@ def remove_repeated_words(
     input, not on what is left.
 
     A null text has no words. Every row counts as a document, whether its `doc_id` is null or
-    repeated, so repeated rows are repeats of each other. Other columns are ignored, and no rows
-    give no rows.
+    repeated, so repeated rows are repeats of each other. A very long text is searched whole, in the
+    memory of one task. Other columns are ignored, and no rows give no rows.
 
     Args:
         documents: Rows with `doc_id` and `text`.

@@ -52,7 +52,7 @@ def toxicity_scores(documents: DataFrame, model: ConvolutionalClassifier) -> Dat
 
     Returns:
         A row per input row, null or repeated ids included: `doc_id`, `lang`, and `score`, from 0
-        to 1. Other columns are ignored.
+        to 1. Other columns are ignored, and no rows give no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

@@ -4,7 +4,6 @@ import hashlib
 import random
 from itertools import batched, groupby
 
-import pytest
 from pyspark.sql import functions as F
 
 from starstreak.llm import midstates
