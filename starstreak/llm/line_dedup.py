@@ -79,11 +79,11 @@ def _candidate_shapes(documents: DataFrame, lines: DataFrame, min_documents: int
     return fetched.selectExpr(*_SHAPE, f"{masked_sql('line')} AS template").distinct()
 
 
-def _by_segment(lines: DataFrame, similarity: float) -> DataFrame:
-    """Lines or templates with their `tokens`, once for each `segment` that they have."""
+def _segments(lines: DataFrame, key: str, similarity: float) -> DataFrame:
+    """The column `key` of some lines or templates, once for each `segment` that they have."""
     segments = f"transform({segments_sql('tokens', similarity)}, code -> xxhash64(leaf, code))"
     split = lines.withColumn("tokens", F.split("template", " "))
-    return split.selectExpr("*", f"explode({segments}) AS segment")
+    return split.selectExpr(key, f"explode({segments}) AS segment")
 
 
 def _learn(parts: DataFrame, similarity: float) -> DataFrame:
@@ -115,16 +115,20 @@ def _covered(shapes: DataFrame, templates: DataFrame, similarity: float) -> Data
     A line has all the segments of a template that covers it, so the rarest is enough to meet by.
     Of equally wide covers the first in the alphabet counts.
     """
-    width = f"size(filter(tokens, token -> token = '{WILDCARD}'))"
-    offered = _by_segment(templates, similarity)
-    offered = offered.where(f"{width} <= {may_differ_sql('tokens', similarity)}")
+    tokens = "split(template, ' ')"
+    width = f"size(filter({tokens}, token -> token = '{WILDCARD}')) AS width"
+    covers = templates.selectExpr("*", "xxhash64(template) AS cover_id", width)
+    covers = covers.where(f"width <= {may_differ_sql(tokens, similarity)}")
+    offered = _segments(covers, "cover_id", similarity)
     counted = offered.join(narrow_side(offered.groupBy("segment").count()), "segment")
-    covers = counted.groupBy(*named(cover="template", wanted="tokens", width=width))
-    covers = covers.agg(*named(segment="min(struct(count, segment)).segment"))
-    lines = _by_segment(shapes.join(templates, "leaf", "left_semi"), similarity)
-    agreement = f"zip_with(wanted, tokens, (one, own) -> one IN (own, '{WILDCARD}'))"
-    met = lines.join(narrow_side(covers), "segment").where(f"array_min({agreement})")
-    return met.groupBy(*_SHAPE).agg(*named(cover="min(struct(-width, cover)).cover"))
+    rarest = counted.groupBy("cover_id").agg(*named(segment="min(struct(count, segment)).segment"))
+
+    lines = shapes.join(templates, "leaf", "left_semi")
+    met = _segments(lines, "shape", similarity).join(narrow_side(rarest), "segment")
+    spelled = covers.selectExpr("cover_id", "template AS cover", "width")
+    agreement = f"zip_with(split(cover, ' '), {tokens}, (one, own) -> one IN (own, '{WILDCARD}'))"
+    agreeing = met.join(shapes, "shape").join(spelled, "cover_id").where(f"array_min({agreement})")
+    return agreeing.groupBy(*_SHAPE).agg(*named(cover="min(struct(-width, cover)).cover"))
 
 
 def _thin_out(parts: DataFrame, settings: TemplateSettings) -> DataFrame:
@@ -161,7 +165,7 @@ def _with_parts(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
         return whole
     crowded = narrow_side(crowded)
     crowd = shapes.join(crowded, "leaf", "left_semi").withColumn("id", F.col("shape"))
-    segments = pin_columnar(_by_segment(crowd, settings.similarity).select("id", "segment"))
+    segments = pin_columnar(_segments(crowd, "id", settings.similarity))
     holders = segments.groupBy("segment").agg(F.min("id").alias("other"), F.count("*").alias("n"))
     links = segments.join(narrow_side(holders.where("n > 1")), "segment")
     parts = crowd.join(narrow_side(connected_components(links)), "id", "left")
