@@ -27,11 +27,11 @@ class Releases:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = qualify(spark, f"{folder}/releases")
+        self._log = f"{self._folder}/_commits"
 
     def history(self) -> list[str]:
         """The names of the releases that have been current, in that order."""
-        commits = child_names(self._spark, f"{self._folder}/_commits")
-        return [commit.partition(".")[2] for commit in commits if commit[0].isdigit()]
+        return [name for _, name in self._commits()]
 
     def location(self, name: str) -> str:
         """The folder of a release."""
@@ -64,5 +64,10 @@ class Releases:
             raise ValueError(f"{self._folder} has no finished release {name!r}")
         self._commit(name)
 
+    def _commits(self) -> list[tuple[int, str]]:
+        files = (file.partition(".") for file in child_names(self._spark, self._log))
+        return [(int(number), name) for number, _, name in files if number.isdigit()]
+
     def _commit(self, name: str) -> None:
-        write_bytes(self._spark, f"{self._folder}/_commits/{len(self.history()):010}.{name}", b"")
+        number = max((number for number, _ in self._commits()), default=0) + 1
+        write_bytes(self._spark, f"{self._log}/{number:010}.{name}", b"")
