@@ -2,10 +2,10 @@
 
 Lines travel as two hashes each. Copies are counted first, and the text of one line of each shape
 is fetched only for leaves of the `template_tree` that enough documents reach. Templates are
-learned from these lines in order, and all lines then find their template by a join.
+learned from these lines in order, and each line then takes the widest one that covers it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import batched, chain, groupby
 from operator import itemgetter
@@ -35,6 +35,7 @@ from starstreak.scratch import inner_scope, pin_columnar, pins_result
 _SHAPE = ["leaf", "shape"]
 _PART = ["leaf", "part"]
 _ROWS_AT_ONCE = 2**10
+_TOKENS = "split(template, ' ')"
 
 
 @dataclass(frozen=True)
@@ -86,49 +87,84 @@ def _segments(lines: DataFrame, key: str, similarity: float) -> DataFrame:
     return split.selectExpr(key, f"explode({segments}) AS segment")
 
 
-def _learn(parts: DataFrame, similarity: float) -> DataFrame:
-    """The templates with wildcards that Drain finds in each part, read in alphabetical order."""
+def _stream_parts(
+    rows: DataFrame, order: list[str], routine: Callable[[Iterator[tuple]], Iterator[tuple]]
+) -> DataFrame:
+    """Stream each part's shapes and hashed lines through a routine that gives shapes and texts."""
+    names = [*_PART, "shape", "template"]
 
     def read(batch: pa.RecordBatch) -> Iterator[tuple]:
-        keys = (batch[name].to_pylist() for name in _PART)
+        keys = (batch[name].to_pylist() for name in names[:-1])
         return zip(*keys, hashed_lines(batch["template"]), strict=True)
 
-    def parse(batches: Batches) -> Iterator[tuple]:
-        rows = chain.from_iterable(map(read, slices(batches, "template")))
-        for (name, _), lines in groupby(rows, itemgetter(0, 1)):
-            leaf = Leaf(similarity)
-            for *_, line in lines:
-                leaf.add(*line)
-            yield from ((name, template) for template in leaf.templates() if WILDCARD in template)
+    def stream(batches: Batches) -> Iterator[Columns]:
+        lines = chain.from_iterable(map(read, slices(batches, "template")))
+        parts = groupby(lines, itemgetter(0, 1))
+        results = ((*part, *row) for part, own in parts for row in routine(x[2:] for x in own))
+        for some in batched(results, _ROWS_AT_ONCE):
+            yield dict(zip(names, zip(*some), strict=True))
 
-    def parse_partition(batches: Batches) -> Iterator[Columns]:
-        for rows in batched(parse(batches), _ROWS_AT_ONCE):
-            yield dict(zip(["leaf", "template"], zip(*rows), strict=True))
+    dealt = rows.repartition(*_PART).sortWithinPartitions(*_PART, *order)
+    return map_partitions(dealt, stream, "leaf bigint, part bigint, shape bigint, template string")
 
-    dealt = parts.repartition(*_PART).sortWithinPartitions(*_PART, "template")
-    return pin_columnar(map_partitions(dealt, parse_partition, "leaf bigint, template string"))
 
+def _learn(parts: DataFrame, similarity: float) -> DataFrame:
+    """The templates that Drain finds in each part, read in alphabetical order.
+
+    Only those with wildcards are given, with their number as the `width`.
+    """
 
-def _covered(shapes: DataFrame, templates: DataFrame, similarity: float) -> DataFrame:
-    """The shapes that templates cover, each with the `cover` that has the most wildcards.
+    def parse(lines: Iterator[tuple]) -> Iterator[tuple]:
+        leaf = Leaf(similarity)
+        for _, line in lines:
+            leaf.add(*line)
+        return ((None, template) for template in leaf.templates() if WILDCARD in template)
 
-    A line has all the segments of a template that covers it, so the rarest is enough to meet by.
-    Of equally wide covers the first in the alphabet counts.
+    width = f"size(filter({_TOKENS}, token -> token = '{WILDCARD}')) AS width"
+    templates = _stream_parts(parts, ["template"], parse).selectExpr(*_PART, "template", width)
+    return pin_columnar(templates.where(f"width <= {may_differ_sql(_TOKENS, similarity)}"))
+
+
+def _covered_at_once(lines: DataFrame, templates: DataFrame, similarity: float) -> DataFrame:
+    """The lines that are covered by the widest template that could, each with that `cover`.
+
+    A line has all the segments of a template that covers it, so each template is filed under its
+    rarest. One template per line is tried, which settles the variants of a common one.
     """
-    tokens = "split(template, ' ')"
-    width = f"size(filter({tokens}, token -> token = '{WILDCARD}')) AS width"
-    covers = templates.selectExpr("*", "xxhash64(template) AS cover_id", width)
-    covers = covers.where(f"width <= {may_differ_sql(tokens, similarity)}")
-    offered = _segments(covers, "cover_id", similarity)
+    covers = templates.selectExpr("*", "(-width AS rank, xxhash64(template) AS cover_id) AS choice")
+    offered = _segments(covers, "choice", similarity)
     counted = offered.join(narrow_side(offered.groupBy("segment").count()), "segment")
-    rarest = counted.groupBy("cover_id").agg(*named(segment="min(struct(count, segment)).segment"))
-
-    lines = shapes.join(templates, "leaf", "left_semi")
-    met = _segments(lines, "shape", similarity).join(narrow_side(rarest), "segment")
-    spelled = covers.selectExpr("cover_id", "template AS cover", "width")
-    agreement = f"zip_with(split(cover, ' '), {tokens}, (one, own) -> one IN (own, '{WILDCARD}'))"
-    agreeing = met.join(shapes, "shape").join(spelled, "cover_id").where(f"array_min({agreement})")
-    return agreeing.groupBy(*_SHAPE).agg(*named(cover="min(struct(-width, cover)).cover"))
+    filed = counted.groupBy("choice").agg(*named(segment="min(struct(count, segment)).segment"))
+    # Equally wide templates rank alphabetically, which their ids can't tell: they settle nothing.
+    ends = named(low="min(choice)", high="min((choice.rank AS rank, ~choice.cover_id AS cover_id))")
+    widest = narrow_side(filed.groupBy("segment").agg(*ends))
+
+    met = _segments(lines.join(templates, _PART, "left_semi"), "shape", similarity)
+    by_line = met.join(widest, "segment").groupBy("shape")
+    best = by_line.agg(*named(low="min(low)", high="min(high)"))
+    tried = best.where("low.cover_id = ~high.cover_id").selectExpr("shape", "low AS choice")
+    spelled = covers.selectExpr("choice", "template AS cover")
+    pairs = tried.join(lines, "shape").join(spelled, "choice")
+    agreement = f"zip_with(split(cover, ' '), {_TOKENS}, (one, own) -> one IN (own, '{WILDCARD}'))"
+    return pin_columnar(pairs.where(f"array_min({agreement})").select(*_SHAPE, "cover"))
+
+
+def _covered(lines: DataFrame, templates: DataFrame, similarity: float) -> DataFrame:
+    """Each covered line with its widest `cover`; of equally wide ones, the first in order."""
+
+    def look_up(rows: Iterator[tuple]) -> Iterator[tuple]:
+        leaf = Leaf(similarity)
+        for shape, (line, tokens) in rows:
+            if shape is None:
+                leaf.found(line, tokens)
+            elif cover := leaf.cover(tokens):
+                yield shape, cover
+
+    settled = _covered_at_once(lines, templates, similarity)
+    others = lines.join(settled, _SHAPE, "left_anti").join(templates, _PART, "left_semi")
+    rows = templates.unionByName(others, allowMissingColumns=True)
+    ranked = rows.selectExpr("*", "coalesce(-width, 1) AS rank")
+    return settled.union(_stream_parts(ranked, ["rank", "template"], look_up).drop("part"))
 
 
 def _thin_out(parts: DataFrame, settings: TemplateSettings) -> DataFrame:
@@ -137,7 +173,7 @@ def _thin_out(parts: DataFrame, settings: TemplateSettings) -> DataFrame:
     Templates only ever widen, so a line that those of its part's first lines cover will be covered
     when its turn comes. The number of first lines doubles until no part has more.
     """
-    n_first, parts = settings.max_leaf, pin_columnar(parts)
+    n_first = settings.max_leaf
     while True:
         with inner_scope() as keep:
             sizes = parts.groupBy("part").count()
@@ -148,19 +184,19 @@ def _thin_out(parts: DataFrame, settings: TemplateSettings) -> DataFrame:
             lines, _ = number_in_groups(crowd, "part", ["template"])
             is_first = F.col("position") < n_first
             templates = _learn(lines.where(is_first), settings.similarity)
-            covered = _covered(lines.where(~is_first), templates, settings.similarity)
+            covered = _covered_at_once(lines.where(~is_first), templates, settings.similarity)
             n_first, parts = 2 * n_first, keep(parts.join(covered, _SHAPE, "left_anti"))
 
 
 def _with_parts(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The shapes to learn from, each with the `part` of its leaf in which it is parsed.
+    """The shapes, each with the `part` of its leaf in which it is parsed.
 
     A line that widens a template is similar to all its lines, and shares a segment with each. So
     lines that no chain of shared segments connects never affect each other's templates.
     """
     sizes = shapes.groupBy("leaf").count()
     crowded = pin_columnar(sizes.where(F.col("count") > settings.max_leaf).select("leaf"))
-    whole = shapes.selectExpr(*_SHAPE, "template", "0L AS part")
+    whole = shapes.selectExpr(*_SHAPE, "template", "leaf AS part")
     if crowded.isEmpty():
         return whole
     crowded = narrow_side(crowded)
@@ -170,14 +206,15 @@ def _with_parts(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     links = segments.join(narrow_side(holders.where("n > 1")), "segment")
     parts = crowd.join(narrow_side(connected_components(links)), "id", "left")
     parts = parts.selectExpr(*_SHAPE, "template", "coalesce(component_id, id) AS part")
-    return whole.join(crowded, "leaf", "left_anti").unionByName(_thin_out(parts, settings))
+    return whole.join(crowded, "leaf", "left_anti").unionByName(parts)
 
 
 @pins_result
 def _templates(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The `template` of each shape that may be boilerplate. An uncovered shape is its own."""
-    learned = _learn(_with_parts(shapes, settings), settings.similarity)
-    assigned = shapes.join(_covered(shapes, learned, settings.similarity), _SHAPE, "left")
+    parts = pin_columnar(_with_parts(shapes, settings))
+    learned = _learn(_thin_out(parts, settings), settings.similarity)
+    assigned = shapes.join(_covered(parts, learned, settings.similarity), _SHAPE, "left")
     templates = assigned.selectExpr(*_SHAPE, "coalesce(cover, template) AS template")
     return templates.where(is_worded_sql("template"))
 

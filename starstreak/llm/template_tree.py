@@ -99,6 +99,10 @@ def hashed_lines(lines: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
     return zip(strings(lines), tokens, strict=True)
 
 
+def _placed(tokens: np.ndarray) -> list[int]:
+    return (tokens + np.arange(len(tokens), dtype=np.uint64) * GOLDEN).tolist()
+
+
 class Leaf:
     """The templates of one leaf, which learn from one line at a time. The lines aren't kept.
 
@@ -112,35 +116,47 @@ class Leaf:
         self._templates = np.empty(0, np.uint64)
         self._holders: dict[int, list[int]] = defaultdict(list)
 
-    def _candidates(self, placed: list[int]) -> list[int]:
-        """The templates worth comparing with a line, the earliest always among them.
+    def _compare(self, tokens: np.ndarray) -> tuple[list[int], np.ndarray, np.ndarray]:
+        """The templates worth comparing with a line, where each agrees, and whether it covers it.
 
-        If `k` tokens may differ, a match holds one of any `k + 1`, so the rarest are looked up.
+        If `k` tokens may differ, a match holds one of any `k + 1`, so the rarest are looked up. The
+        earliest template is always compared.
         """
-        may_differ = len(placed) - math.ceil(len(placed) * self._similarity - _ROUNDING)
-        holders = sorted((self._holders.get(token, ()) for token in placed), key=len)
-        return sorted({0}.union(*holders[: may_differ + 1]))
+        may_differ = len(tokens) - math.ceil(len(tokens) * self._similarity - _ROUNDING)
+        holders = sorted((self._holders.get(token, ()) for token in _placed(tokens)), key=len)
+        candidates = sorted({0}.union(*holders[: may_differ + 1]))
+        is_constant = self._templates[candidates] != _WILDCARD_HASH
+        agreeing = (self._templates[candidates] == tokens) & is_constant
+        is_similar = agreeing.mean(axis=1) >= self._similarity
+        return candidates, agreeing, is_similar & (agreeing == is_constant).all(axis=1)
 
     def add(self, line: str, tokens: np.ndarray) -> None:
         """Let a line widen or found a template, unless one covers it."""
-        placed = (tokens + np.arange(len(tokens), dtype=np.uint64) * GOLDEN).tolist()
-        if number := len(self._founders):
-            candidates = self._candidates(placed)
-            is_constant = self._templates[candidates] != _WILDCARD_HASH
-            agreeing = (self._templates[candidates] == tokens) & is_constant
-            counts = agreeing.sum(axis=1)
-            is_similar, best = counts / len(tokens) >= self._similarity, counts.argmax()
-            if is_similar[best]:
-                if not (is_similar & (counts == is_constant.sum(axis=1))).any():
-                    self._templates[candidates[best], ~agreeing[best]] = _WILDCARD_HASH
+        if self._founders:
+            candidates, agreeing, covering = self._compare(tokens)
+            best = agreeing.sum(axis=1).argmax()
+            if covering.any():
+                return
+            if agreeing[best].mean() >= self._similarity:
+                self._templates[candidates[best], ~agreeing[best]] = _WILDCARD_HASH
                 return
+        self.found(line, tokens)
+
+    def found(self, line: str, tokens: np.ndarray) -> None:
+        """Start a template from a line, or take in a finished one."""
+        number = len(self._founders)
         if number == len(self._templates):
             self._templates = np.resize(self._templates, (2 * number + 1, len(tokens)))
         self._templates[number] = tokens
         self._founders.append(line)
-        for token in placed:
+        for token in _placed(tokens):
             self._holders[token].append(number)
 
+    def cover(self, tokens: np.ndarray) -> str | None:
+        """The earliest of some finished templates that covers a line, if any does."""
+        candidates, _, covering = self._compare(tokens)
+        return self._founders[candidates[covering.argmax()]] if covering.any() else None
+
     def templates(self) -> Iterator[str]:
         """The templates as they stand, in the order of their numbers."""
         for founder, template in zip(self._founders, self._templates):
