@@ -7,6 +7,7 @@ hashes, and besides its own bucket a vector probes those that it only just misse
 
 import math
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 import numpy as np
 
@@ -17,6 +18,7 @@ _LEAST_AXES = 64
 _RUNNERS_UP = 3
 _BUCKETS_PER_VECTOR = 128
 _TRIAL_PAIRS = 2000
+_ENOUGH_HITS = 30
 
 
 def _n_axes(dimension: int) -> int:
@@ -72,10 +74,10 @@ class CrossPolytopeIndex:
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The buckets of unit vectors, by vector, table and probe. Probe 0 is the vector's own."""
-        tables = [self._probe(vectors, table) for table in range(self.n_tables)]
-        return np.stack(tables, axis=1).view(np.int64)
+        return np.stack([self.probes(vectors, table) for table in range(self.n_tables)], axis=1)
 
-    def _probe(self, vectors: np.ndarray, table: int) -> np.ndarray:
+    def probes(self, vectors: np.ndarray, table: int) -> np.ndarray:
+        """The `buckets` of one table."""
         random = np.random.default_rng([self.seed, table, vectors.shape[1]])
         keys = np.full((len(vectors), 1), random.integers(2**63), np.uint64)
         costs = np.zeros((len(vectors), 1), np.float32)
@@ -86,7 +88,30 @@ class CrossPolytopeIndex:
             costs = (costs[:, :, None] + penalties[:, None]).reshape(len(vectors), -1)
             best = np.argsort(costs, axis=1, kind="stable")[:, : self.n_probes]
             keys, costs = mix(np.take_along_axis(keys, best, 1)), np.take_along_axis(costs, best, 1)
-        return keys
+        return keys.view(np.int64)
+
+
+def _trial_hits(index: CrossPolytopeIndex, dimension: int, cosine: float) -> int:
+    """In how many random pairs at this cosine the first vector probes the bucket of the second."""
+    planes = np.random.default_rng(0).normal(size=(_TRIAL_PAIRS, max(dimension, 2), 2))
+    first, across = np.linalg.qr(planes).Q.transpose(2, 0, 1)
+    second = cosine * first + math.sqrt(1 - cosine**2) * across
+    return int((index.buckets(first) == index.buckets(second)[:, :, :1]).any(axis=2).sum())
+
+
+@lru_cache(maxsize=1024)
+def least_hit_rate(table: CrossPolytopeIndex, dimension: int, cosine: float) -> float:
+    """A cautious estimate of the chance that an index of one table finds a pair at this cosine.
+
+    Hits in a table of many hashes can be too rare to count. Then one hash is taken to agree without
+    the help of probes, and its rate is measured apart from that of the others.
+    """
+    hash_bits, hits = _n_axes(dimension).bit_length(), _trial_hits(table, dimension, cosine)
+    if hits >= _ENOUGH_HITS or table.bucket_bits <= hash_bits:
+        return hits / _TRIAL_PAIRS
+    one_hash = replace(table, bucket_bits=hash_bits, n_probes=1)
+    others = replace(table, bucket_bits=table.bucket_bits - hash_bits)
+    return least_hit_rate(one_hash, dimension, cosine) * least_hit_rate(others, dimension, cosine)
 
 
 def plan_index(n_vectors: int, dimension: int, cosine: float, recall: float) -> CrossPolytopeIndex:
@@ -95,11 +120,6 @@ def plan_index(n_vectors: int, dimension: int, cosine: float, recall: float) ->
     The buckets grow in number with the vectors, which keeps chance collisions per vector rare.
     One table's hit rate is then measured on random pairs, and gives the number of tables.
     """
-    dimension = max(dimension, 2)
     index = CrossPolytopeIndex((_BUCKETS_PER_VECTOR * max(n_vectors, 1)).bit_length(), n_tables=1)
-    planes = np.random.default_rng(0).normal(size=(_TRIAL_PAIRS, dimension, 2))
-    first, across = np.linalg.qr(planes).Q.transpose(2, 0, 1)
-    second = cosine * first + math.sqrt(1 - cosine**2) * across
-    hits = (index.buckets(first) == index.buckets(second)[:, :, :1]).any(axis=2).sum()
-    miss_rate = 1 - (hits + 1) / (_TRIAL_PAIRS + 2)
+    miss_rate = 1 - (_trial_hits(index, dimension, cosine) + 1) / (_TRIAL_PAIRS + 2)
     return replace(index, n_tables=math.ceil(math.log(1 - recall, miss_rate)))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from starstreak.llm.arrays import digests, flattened, lists, offsets_of, overlaps, sums
 from starstreak.llm.components import connected_components, spanning_links
-from starstreak.llm.cross_polytope import CrossPolytopeIndex, plan_index
 from starstreak.llm.documents import KEY, KEY_FIELDS, narrow_side
-from starstreak.llm.neighbourhoods import Tile, compare_tiles, neighbourhoods, tiles_across_groups
+from starstreak.llm.fitted_index import FittedIndex, fit_index
+from starstreak.llm.neighbourhoods import Tile, compare_tiles, led_entries, tiles_across_groups
 from starstreak.llm.tasks import Columns, map_partitions, map_slices, slices
 from starstreak.operators.batches import Batches
 from starstreak.scratch import pin_columnar, pins_result
@@ -28,6 +28,11 @@ def _scaled(column: pa.ListArray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def _units(column: pa.ListArray) -> np.ndarray:
+    scaled = _scaled(column)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def _by_length(batches: Batches) -> Batches:
     """Slices in which all vectors have the same length."""
     for batch in slices(batches, "payload", _HASHING_SLICE):
@@ -46,18 +51,26 @@ def _usable(batch: pa.RecordBatch) -> Columns:
     return digests(vectors) | {"id": batch["id"], "payload": batch["payload"]}
 
 
-def _entries(vectors: DataFrame, index: CrossPolytopeIndex) -> DataFrame:
+def _fitted(vectors: DataFrame, threshold: float, recall: float, sample_size: int) -> FittedIndex:
+    """Fit an index to vectors of the commonest length, drawn by their digests."""
+    lengths = vectors.groupBy(F.size("payload").alias("length")).count()
+    n_vectors, commonest = lengths.agg(F.sum("count"), F.max(F.struct("count", "length"))).first()
+    if commonest is None:
+        return fit_index(np.ones((1, 1)), 0, threshold, recall)
+    n_usual, length = commonest
+    drawn = f"size(payload) = {length} AND pmod(key_a, {n_usual}) < {2 * sample_size + 50}"
+    sample = vectors.where(drawn).orderBy("key_b").limit(sample_size).select("payload").toArrow()
+    return fit_index(_units(sample["payload"].combine_chunks()), n_vectors, threshold, recall)
+
+
+def _entries(vectors: DataFrame, index: FittedIndex) -> DataFrame:
     """A row for each bucket that a vector lives in or probes."""
 
     def hash_partition(batches: Batches) -> Iterator[Columns]:
         for batch in _by_length(batches):
-            scaled = _scaled(batch["payload"])
-            buckets = index.buckets(scaled / np.linalg.norm(scaled, axis=1, keepdims=True))
-            yield {
-                "id": np.repeat(batch["id"].to_numpy(), buckets[0].size),
-                "bucket": buckets.ravel(),
-                "at_home": np.arange(buckets.size) % buckets.shape[2] == 0,
-            }
+            ids = batch["id"].to_numpy()
+            for entries in index.entries(_units(batch["payload"])):
+                yield {"id": ids[entries.row], "bucket": entries.bucket, "at_home": entries.at_home}
 
     schema = "id bigint, bucket bigint, at_home boolean"
     return map_partitions(vectors.select("id", "payload"), hash_partition, schema)
@@ -86,51 +99,78 @@ def _cliques(
     return close.groupBy("id").agg(F.min("leader").alias("group"))
 
 
-def _add_earlier_leaders(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Add each member's leaders that are smaller than the leader of its tile."""
-    leaders, counts = flattened(batch["leaders"])
-    earlier = leaders < np.repeat(batch["leader"].to_numpy(), counts)
-    offsets = offsets_of(sums(earlier, offsets_of(counts), np.int64))
-    return batch.append_column("earlier", lists(offsets, leaders[earlier]))
+def _add_roles(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Say whether each member is `at_home` in its tile, and keep only its earlier neighbourhoods.
+
+    `leaders` names all neighbourhoods of a member, and `homes` those that it lives in.
+    """
+    leader = batch["leader"].to_numpy()
+    homes, counts = flattened(batch["homes"])
+    at_home = sums(homes == np.repeat(leader, counts), offsets_of(counts))
+    for name in ("leaders", "homes"):
+        leaders, counts = flattened(batch[name])
+        earlier = leaders < np.repeat(leader, counts)
+        offsets = offsets_of(sums(earlier, offsets_of(counts), np.int64))
+        batch = batch.drop_columns(name).append_column(name, lists(offsets, leaders[earlier]))
+    return batch.append_column("at_home", pa.array(at_home))
+
+
+def _sides(tile: Tile, at_home: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The parts of a tile to compare. Two vectors that both only probe needn't meet."""
+    residents, visitors = tile.left[at_home[tile.left]], tile.left[~at_home[tile.left]]
+    if tile.left is tile.right:
+        sides = [(residents, residents), (residents, visitors)]
+    else:
+        sides = [(residents, tile.right), (visitors, tile.right[at_home[tile.right]])]
+    return [(left, right) for left, right in sides if len(left) and len(right)]
 
 
 def _link(tile: Tile, threshold: float) -> dict[str, np.ndarray]:
     """Count each member's links in a tile, and name the least id that they lead to.
 
-    A pair is counted only in the first neighbourhood that it shares, and not within a clique.
+    A pair is counted only in the first neighbourhood where it meets, and not within a clique.
     """
     ids, group, copies = (tile.rows[name].to_numpy() for name in ("id", "group", "copies"))
-    left, right = tile.left, tile.right
+    leaders, homes = tile.rows["leaders"], tile.rows["homes"]
     vectors = _scaled(tile.rows["payload"])
     lengths = np.linalg.norm(vectors, axis=1)
-    cosines = vectors[left] @ vectors[right].T / np.outer(lengths[left], lengths[right])
-    linked = (cosines >= threshold) & (group[left, None] != group[right])
-    if linked.any():
-        earlier = tile.rows["earlier"]
-        linked &= overlaps(earlier.take(left), earlier.take(right)) == 0
-    n_links = np.zeros(len(ids), np.int64)
-    n_links[left], n_links[right] = linked @ copies[right], copies[left] @ linked
-    from_left, from_right = np.nonzero(linked)
-    others = spanning_links(ids, left[from_left], right[from_right])
+    n_links, pairs = np.zeros(len(ids), np.int64), [np.zeros((2, 0), np.int64)]
+    for left, right in _sides(tile, tile.rows["at_home"].to_numpy(zero_copy_only=False)):
+        cosines = vectors[left] @ vectors[right].T / np.outer(lengths[left], lengths[right])
+        linked = (cosines >= threshold) & (group[left, None] != group[right])
+        if not linked.any():
+            continue
+        if left is right:
+            linked = np.triu(linked)
+        linked &= overlaps(homes.take(left), leaders.take(right)) == 0
+        linked &= overlaps(leaders.take(left), homes.take(right)) == 0
+        n_links[left] += linked @ copies[right]
+        n_links[right] += copies[left] @ linked
+        from_left, from_right = np.nonzero(linked)
+        pairs.append(np.stack([left[from_left], right[from_right]]))
+    others = spanning_links(ids, *np.concatenate(pairs, axis=1))
     return {"id": ids[n_links > 0], "other": others[n_links > 0], "n_links": n_links[n_links > 0]}
 
 
-def _links(vectors: DataFrame, threshold: float, recall: float, block_size: int) -> DataFrame:
+def _links(vectors: DataFrame, index: FittedIndex, threshold: float, block_size: int) -> DataFrame:
     """Rows that connect distinct vectors, as `id` and `other`, and whose `n_links` add up."""
-    usual_length = F.mode(F.size("payload"), deterministic=True)
-    n_vectors, dimension = vectors.agg(F.count("*"), usual_length).first()
-    index = plan_index(n_vectors, dimension or 1, threshold, recall)
-    members = pin_columnar(neighbourhoods(pin_columnar(_entries(vectors, index))))
+    entries = led_entries(pin_columnar(_entries(vectors, index)))
+    members = pin_columnar(entries.groupBy("leader", "id").agg(F.max("at_home").alias("at_home")))
     cliques = pin_columnar(_cliques(members, vectors, threshold, block_size))
 
-    def with_group(rows: DataFrame) -> DataFrame:
-        return rows.join(cliques, "id", "left").withColumn("group", F.coalesce("group", "id"))
-
-    leaders = members.groupBy("id").agg(F.collect_list("leader").alias("leaders"))
+    # Outside cliques, all members that only probe form one group, since they needn't meet.
+    placed = members.join(cliques, "id", "left").selectExpr(
+        "leader", "id", "struct(coalesce(group, IF(at_home, id, NULL))) AS group", "1 AS load"
+    )
+    roles = members.groupBy("id").agg(
+        F.collect_list("leader").alias("leaders"),
+        F.collect_list(F.when(F.col("at_home"), F.col("leader"))).alias("homes"),
+    )
+    payloads = vectors.drop(*KEY).join(roles, "id").join(cliques, "id", "left")
     across = compare_tiles(
-        tiles_across_groups(with_group(members).withColumn("load", F.lit(1)), block_size),
-        with_group(vectors.drop(*KEY).join(leaders, "id")),
-        _add_earlier_leaders,
+        tiles_across_groups(placed, block_size),
+        payloads.withColumn("group", F.coalesce("group", "id")),
+        _add_roles,
         lambda tile: _link(tile, threshold),
         "id bigint, other bigint, n_links bigint",
     )
@@ -142,11 +182,16 @@ def _links(vectors: DataFrame, threshold: float, recall: float, block_size: int)
 
 @pins_result
 def near_duplicate_vectors(
-    embeddings: DataFrame, threshold: float = 0.9, recall: float = 0.99, block_size: int = 512
+    embeddings: DataFrame,
+    threshold: float = 0.9,
+    recall: float = 0.99,
+    block_size: int = 512,
+    sample_size: int = 1024,
 ) -> DataFrame:
     """Group vectors whose cosine reaches `threshold`, directly or through others.
 
     Every vector is indexed, every link is verified in double precision, and no bucket is capped.
+    The vectors needn't be centred: see `fitted_index` for how a common direction is handled.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with
     nothing, and neither do vectors of different lengths. Rows that share a `vec_id` are one vector,
@@ -158,6 +203,7 @@ def near_duplicate_vectors(
         threshold: The least cosine of a link, above 0 and at most 1.
         recall: The chance to find a pair right at the threshold. Closer pairs have a better one.
         block_size: The vectors in a block of a tile. It has no effect on the result.
+        sample_size: The most vectors that the shape of the index is fitted on.
 
     Returns:
         A row per input row: `vec_id`, the number of other vectors linked directly as `n_links`,
@@ -165,6 +211,8 @@ def near_duplicate_vectors(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold must lie in (0, 1] and the recall in (0, 1)")
+    if sample_size < 1:
+        raise ValueError("the sample must hold at least one vector")
     rows = embeddings.selectExpr("bigint(vec_id) AS id", "embedding AS payload")
     named = rows.where("id IS NOT NULL").groupBy("id").agg(F.max("payload").alias("payload"))
     schema = f"id bigint, {KEY_FIELDS}, payload {rows.schema['payload'].dataType.simpleString()}"
@@ -172,7 +220,8 @@ def near_duplicate_vectors(
     distinct = pin_columnar(
         usable.groupBy(*KEY, "payload").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
-    links = pin_columnar(_links(distinct, threshold, recall, block_size))
+    index = _fitted(distinct, threshold, recall, sample_size)
+    links = pin_columnar(_links(distinct, index, threshold, block_size))
     verdicts = (
         distinct.join(links.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
         .join(connected_components(links), "id", "left")

@@ -23,8 +23,8 @@ from starstreak.operators.batches import Batches
 _TILE = ["leader", "low", "high"]
 
 
-def neighbourhoods(entries: DataFrame) -> DataFrame:
-    """The distinct pairs `leader`, `id` of all buckets with more than one entry.
+def led_entries(entries: DataFrame) -> DataFrame:
+    """The entries of all buckets with more than one, each with the bucket's `leader`.
 
     Args:
         entries: `id`, `bucket` and `at_home`. An entry that isn't at home only probes the bucket:
@@ -34,7 +34,12 @@ def neighbourhoods(entries: DataFrame) -> DataFrame:
         F.min(F.when(F.col("at_home"), F.col("id"))).alias("leader"), F.count("*").alias("n")
     )
     shared = buckets.where("n > 1 AND leader IS NOT NULL").select("bucket", "leader")
-    return entries.join(narrow_side(shared), "bucket").select("leader", "id").distinct()
+    return entries.join(narrow_side(shared), "bucket")
+
+
+def neighbourhoods(entries: DataFrame) -> DataFrame:
+    """The distinct pairs `leader`, `id` among the `led_entries`."""
+    return led_entries(entries).select("leader", "id").distinct()
 
 
 def tiles_within_blocks(members: DataFrame) -> DataFrame:
