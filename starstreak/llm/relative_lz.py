@@ -1,7 +1,7 @@
-"""Relative Lempel-Ziv parsing (Kuruppu, Puglisi and Zobel 2010) of a block of passages.
+"""Relative Lempel-Ziv parsing (Kuruppu, Puglisi and Zobel 2010) of texts against a reference.
 
-The block is its own reference: each passage is written greedily as the longest runs of symbols
-that stand anywhere else in the block. All passages are parsed in step with each other.
+Each text is written greedily as the longest runs of symbols that stand in the reference. All texts
+are parsed in step with each other.
 """
 
 from dataclasses import dataclass
@@ -13,12 +13,12 @@ from starstreak.llm.arrays import merge_spans, offsets_of, ranges
 
 @dataclass(frozen=True)
 class Factors:
-    """Pieces of passages, in order. A symbol that stands nowhere else is a factor of length 0.
+    """Pieces of texts, in order. A symbol that the reference lacks is a factor of length 0.
 
     Attributes:
         start: The position of the factor in the block.
         length: The number of symbols that it copies.
-        source: The position that they are copied from.
+        source: The position in the reference that they are copied from.
     """
 
     start: np.ndarray
@@ -27,16 +27,18 @@ class Factors:
 
 
 class ReferenceBlock:
-    """Passages of integer symbols, indexed by a suffix array built with prefix doubling.
+    """Texts of integer symbols: at least one `in_reference`, and others to be parsed against it.
 
-    Each passage is followed by an end mark of its own, so that no match leaves a passage.
+    Prefix doubling gives the suffix array of the reference, and the place in it of every other
+    suffix. Each text is followed by an end mark of its own, so that no match leaves a text.
 
     Attributes:
-        starts: The position of each passage's first symbol.
-        stops: The position of each passage's end mark.
+        starts: The position of each text's first symbol.
+        stops: The position of each text's end mark.
     """
 
-    def __init__(self, symbols: np.ndarray, lengths: np.ndarray):
+    def __init__(self, symbols: np.ndarray, lengths: np.ndarray, in_reference: np.ndarray):
+        self._parsed = ~in_reference
         self.starts = offsets_of(lengths + 1)[:-1]
         self.stops = self.starts + lengths
         size = len(symbols) + len(lengths)
@@ -49,28 +51,29 @@ class ReferenceBlock:
         order = np.argsort(rank)
         while (np.diff(rank[order]) == 0).any():
             pairs = (rank << 32 | np.roll(rank, -(2 ** len(self._ranks))))[order]
-            self._ranks.append(rank)
+            self._ranks.append(rank.astype(np.int32))
             moves = np.argsort(pairs, kind="stable")
             order, rank = order[moves], np.empty(size, np.int64)
             rank[order] = offsets_of(np.diff(pairs[moves]) != 0)
 
-        # The suffixes before and after each one; at either end, the only neighbour twice.
-        self._neighbours = np.empty((2, size), np.int64)
-        padded = np.pad(order, 1, mode="reflect")
-        self._neighbours[:, order] = padded[:-2], padded[2:]
+        indexed = np.repeat(in_reference, lengths + 1)[order]
+        self._suffixes = order[indexed]
+        self._places = np.empty(size, np.int64)
+        self._places[order] = np.cumsum(indexed)
 
     def longest_matches(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Length and source of the longest run from each position that also starts elsewhere."""
-        sources = self._neighbours[:, positions]
+        """Length and source of the longest run in the reference, from each position outside it."""
+        places = self._places[positions]
+        sources = self._suffixes.take(np.stack([places - 1, places]), mode="clip")
         lengths = np.zeros_like(sources)
         for level, rank in reversed(list(enumerate(self._ranks))):
             lengths += (rank[positions + lengths] == rank[sources + lengths]) * 2**level
         return lengths.max(axis=0), np.where(lengths[0] >= lengths[1], *sources)
 
     def factorize(self) -> Factors:
-        """Parse every passage from left to right, always taking the longest match."""
+        """Parse the texts outside the reference from the left, always taking the longest match."""
         steps = [np.zeros((3, 0), np.int64)]
-        positions, stops = self.starts, self.stops
+        positions, stops = self.starts[self._parsed], self.stops[self._parsed]
         while (unfinished := positions < stops).any():
             positions, stops = positions[unfinished], stops[unfinished]
             lengths, sources = self.longest_matches(positions)
@@ -80,17 +83,19 @@ class ReferenceBlock:
         return Factors(*factors[:, np.argsort(factors[0])])
 
     def repeated_windows(self, width: int) -> np.ndarray:
-        """For every position, whether the `width` symbols from there on also start elsewhere.
+        """For every position, whether the `width` symbols from there on are a copy or its source.
 
-        Windows inside a factor do. A greedy parse can also cut through a repeated window, but only
-        once, as the next factor then reaches at least to the window's end. So the windows across
-        each boundary are looked up, as far as the two factors that meet there can hold them.
+        Windows inside a factor are copies. A greedy parse can also cut through a copied window, but
+        only once, as the next factor then reaches at least to the window's end. So the windows
+        across each boundary are looked up, as far as the two factors that meet there can hold them.
+        If the reference holds a window twice, only one of the two need be named as a source.
         """
         factors = self.factorize()
         starts, stops = factors.start, factors.start + factors.length
-        repeated = np.zeros(self._neighbours.shape[1], bool)
+        repeated = np.zeros(len(self._places), bool)
         long = factors.length >= width
-        repeated[ranges(starts[long], factors.length[long] - width + 1)] = True
+        for origins in (starts, factors.source):
+            repeated[ranges(origins[long], factors.length[long] - width + 1)] = True
 
         boundary = starts[1:]
         first = np.maximum(starts[:-1], boundary - width + 1)
@@ -98,5 +103,6 @@ class ReferenceBlock:
         possible = (stops[:-1] == boundary) & (first < beyond)
         first, beyond = merge_spans(first[possible], beyond[possible])
         across = ranges(first, beyond - first)
-        repeated[across] = self.longest_matches(across)[0] >= width
+        lengths, sources = self.longest_matches(across)
+        repeated[across[lengths >= width]] = repeated[sources[lengths >= width]] = True
         return repeated

@@ -9,7 +9,7 @@ few and small, and none of them loses a repeat:
 3. If too many different passages share an anchor, they are searched as a corpus of their own with
    longer anchors. At the last level the anchor is the window, so no crowd can remain.
 
-How a block is searched is up to the caller: see `suffix_dedup` and `substring_dedup`.
+How a block is searched is up to the caller: see `suffix_dedup`.
 """
 
 from collections.abc import Callable, Iterator
@@ -196,14 +196,13 @@ def _repeated_windows(texts: DataFrame, search: RepeatSearch, level: int = 0) ->
     )
 
 
-def _cut_spans(batch: pa.RecordBatch, search: RepeatSearch) -> Columns:
+def _cut_spans(batch: pa.RecordBatch, symbols: Symbols, length: int) -> Columns:
     """Merge each text's repeated windows into spans, and keep what lies between them."""
-    symbols = search.symbols(batch["text"])
     (first, n_runs), (count, _) = flattened(batch["first"]), flattened(batch["count"])
     # Texts are set one position apart, so that spans of neighbouring texts don't touch.
     origins = offsets_of(symbols.counts + 1)
     first = first + np.repeat(origins[:-1], n_runs)
-    starts, stops = merge_spans(first, first + count + search.length - 1)
+    starts, stops = merge_spans(first, first + count + length - 1)
     offsets = np.searchsorted(starts, origins)
     shift = np.repeat(origins[:-1], np.diff(offsets))
     starts, stops = starts - shift, stops - shift
@@ -224,14 +223,16 @@ def _cut_spans(batch: pa.RecordBatch, search: RepeatSearch) -> Columns:
     }
 
 
-def remove_repeats(documents: DataFrame, search: RepeatSearch) -> DataFrame:
-    """Remove every symbol that lies in a window which also starts anywhere else.
+def remove_windows(
+    documents: DataFrame, windows: DataFrame, symbols: type[Symbols], length: int
+) -> DataFrame:
+    """Remove runs of `windows` of `length` symbols: a text's key, the `first` and their `count`.
 
     Returns:
         A row per input row: `doc_id`, `n_symbols`, `n_removed`, the maximal removed `spans` as
         half-open ranges of symbols, and the bytes that are `kept`.
     """
-    windows = _repeated_windows(keyed_texts(documents), search).repartition(*KEY)
+    windows = windows.repartition(*KEY)
     runs = windows.groupBy(*KEY).agg(F.collect_list(F.struct("first", "count")).alias("runs"))
     marked = keyed(documents).join(runs, KEY, "left")
     marked = marked.selectExpr(
@@ -239,4 +240,10 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch) -> DataFrame:
     )
     schema = """doc_id bigint, n_symbols bigint, n_removed bigint,
         spans array<struct<start: bigint, stop: bigint>>, kept binary"""
-    return map_slices(marked, lambda batch: _cut_spans(batch, search), schema)
+    return map_slices(marked, lambda rows: _cut_spans(rows, symbols(rows["text"]), length), schema)
+
+
+def remove_repeats(documents: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Apply `remove_windows` to every window that also starts anywhere else."""
+    windows = _repeated_windows(keyed_texts(documents), search)
+    return remove_windows(documents, windows, search.symbols, search.length)

@@ -1,30 +1,180 @@
 """Removing long repeated runs of words by relative Lempel-Ziv parsing.
 
-`repeats` cuts the corpus into reference blocks, and sends each part of a document to the block
-that holds all its possible matches. A document is thus parsed against every block that can give it
-a long factor, and against no other. Long factors become the spans that are removed.
+Equal windows have equal anchors (see `symbols`). One occurrence of every anchor that recurs goes
+into the *reference*, and what one text gives to the reference is a *block*. Each document is cut
+into maximal *stretches* whose anchors name the same block, and each stretch is factored against
+that block: no other could give it a long factor. A copy of a whole document is thus one factor.
+Long factors and their sources become the spans that are removed.
+
+A window that the reference lacks may still equal another such window. Those are parsed again, as a
+corpus of their own in which the anchor is the whole window. Every round settles the windows of its
+reference, and only a collision of hashes calls for a third.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starstreak.llm.arrays import ranges
+from starstreak.llm.arrays import flattened, offsets_of, owners, ranges, run_offsets, sums
+from starstreak.llm.documents import KEY, KEY_FIELDS, keyed_texts, narrow_side
 from starstreak.llm.relative_lz import ReferenceBlock
-from starstreak.llm.repeats import PassageBlock, RepeatSearch, remove_repeats
-from starstreak.llm.symbols import WordSymbols
+from starstreak.llm.repeats import remove_windows
+from starstreak.llm.symbols import WordSymbols, find_anchors
+from starstreak.llm.tasks import Columns, map_partitions, map_slices, slices, whole_groups
+from starstreak.llm.texts import Texts
+from starstreak.operators.batches import Batches
+from starstreak.scratch import pin_columnar, pins_result
+
+# A piece of a document is known by the document's key and the number of its first word.
+_PLACE = [*KEY, "start"]
+_PLACE_FIELDS = f"{KEY_FIELDS}, start int"
+_OWN_BLOCK = f"xxhash64({', '.join(_PLACE)})"
+
+
+def _places(batch: pa.RecordBatch, rows: np.ndarray, skipped: np.ndarray | int = 0) -> dict:
+    """The places of these rows, moved on by `skipped` words."""
+    places = {name: batch[name].to_numpy()[rows] for name in _PLACE}
+    return places | {"start": places["start"] + skipped}
+
+
+def _excerpts(texts: Texts, rows: np.ndarray, first: np.ndarray, count: np.ndarray) -> list[bytes]:
+    """From each of these rows, `count` words from its word number `first` on."""
+    words = texts.words()
+    first = first + words.offsets[rows]
+    spans = np.transpose([words.starts[first], words.stops[first + count - 1]])
+    return [texts.raw[start:stop] for start, stop in spans.tolist()]
+
+
+def _shared_anchors(pieces: DataFrame, width: int, anchor_length: int) -> DataFrame:
+    """For each piece, the `runs` of windows whose anchor recurs, and the block that it names."""
+
+    def list_anchors(batch: pa.RecordBatch) -> Columns:
+        symbols = WordSymbols(batch["text"])
+        anchors = find_anchors(symbols, width, anchor_length)
+        order = np.lexsort((anchors.bucket, anchors.row))
+        earliest = np.zeros(len(order), bool)
+        earliest[order[run_offsets(anchors.row[order], anchors.bucket[order])[:-1]]] = True
+        return _places(batch, anchors.row) | {
+            "first": anchors.first - symbols.firsts[anchors.row],
+            "n_windows": anchors.n_windows,
+            "anchor": anchors.bucket,
+            "earliest": earliest,
+        }
+
+    schema = f"{_PLACE_FIELDS}, first int, n_windows int, anchor bigint, earliest boolean"
+    anchors = pin_columnar(map_slices(pieces, list_anchors, schema))
+    blocks = anchors.groupBy("anchor").agg(
+        F.count("*").alias("n"), F.expr(f"min({_OWN_BLOCK})").alias("block")
+    )
+    shared = anchors.join(narrow_side(blocks.where("n > 1").drop("n")), "anchor")
+    runs = F.collect_set(F.struct("first", "n_windows", "block", "earliest"))
+    return shared.groupBy(*_PLACE).agg(F.sort_array(runs).alias("runs"))
+
+
+@pins_result
+def _stretches(pieces: DataFrame, width: int, anchor_length: int) -> DataFrame:
+    """Cut out the maximal stretches of one `block` that are all `in_reference` or all outside it.
+
+    Repeated rows give each stretch once. If it is in the reference, it is also parsed against it.
+    """
 
+    def cut(batch: pa.RecordBatch) -> Columns:
+        first, n_runs = flattened(batch["first"])
+        n_windows, block, earliest = (
+            flattened(batch[name])[0] for name in ("n_windows", "block", "earliest")
+        )
+        rows = owners(n_runs)
+        in_reference = earliest & (block == batch["own_block"].to_numpy()[rows])
+        # The number of windows left out so far stays the same only while runs adjoin.
+        cuts = run_offsets(rows, first - offsets_of(n_windows)[:-1], block, in_reference)
+        opening, n_words = cuts[:-1], sums(n_windows, cuts) + width - 1
+        texts = Texts.of(batch["text"]).single_spaced()
+        return _places(batch, rows[opening], first[opening]) | {
+            "block": block[opening],
+            "in_reference": in_reference[opening],
+            "n_words": n_words,
+            "text": _excerpts(texts, rows[opening], first[opening], n_words),
+        }
 
-def _factored_windows(block: PassageBlock, length: int) -> np.ndarray:
-    """Which windows of the passages lie in a long factor, or repeat across a factor boundary."""
-    words = pc.split_pattern(block.text, " ")
+    marked = pieces.join(narrow_side(_shared_anchors(pieces, width, anchor_length)), _PLACE)
+    fields = ["runs.first", "runs.n_windows", "runs.block", "runs.earliest"]
+    marked = marked.selectExpr(*_PLACE, "text", f"{_OWN_BLOCK} AS own_block", *fields)
+    schema = f"{_PLACE_FIELDS}, block bigint, in_reference boolean, n_words int, text binary"
+    stretches = map_slices(marked, cut, schema)
+    roles = "explode(IF(in_reference AND count > 1, array(true, false), array(in_reference)))"
+    distinct = stretches.groupBy(stretches.columns).count()
+    return distinct.withColumn("in_reference", F.expr(roles)).drop("count")
+
+
+def _dealt(stretches: DataFrame, part_words: int) -> DataFrame:
+    """Divide the stretches of a busy block into `part`s, each with a copy of its reference.
+
+    No part is meant to be smaller than the reference, so the copies at most double the text.
+    """
+    parsed, held = "sum(IF(in_reference, 0, n_words))", "sum(IF(in_reference, n_words, 0))"
+    n_parts = F.expr(f"ceil({parsed} / greatest({held}, {part_words}))").alias("n_parts")
+    busy = stretches.groupBy("block").agg(n_parts).where("n_parts > 1")
+    parts = f"IF(in_reference, sequence(0L, n_parts - 1), array(pmod({_OWN_BLOCK}, n_parts)))"
+    sized = stretches.join(narrow_side(busy), "block", "left").fillna({"n_parts": 1})
+    return sized.withColumn("part", F.explode(F.expr(parts))).drop("n_parts")
+
+
+def _parse(batch: pa.RecordBatch, width: int) -> Iterator[Columns]:
+    """Factor the stretches of whole parts, and report runs of `count` windows.
+
+    Repeated runs have no `text`. Runs that the reference lacks keep theirs for the next round.
+    """
+    words = pc.split_pattern(batch["text"], " ")
+    n_words = words.value_lengths().to_numpy()
+    in_reference = batch["in_reference"].to_numpy(zero_copy_only=False)
     symbols = words.flatten().dictionary_encode().indices.to_numpy()
-    reference = ReferenceBlock(symbols, words.value_lengths().to_numpy())
-    return reference.repeated_windows(length)[ranges(reference.starts, block.n_windows)]
+    block = ReferenceBlock(symbols, n_words, in_reference)
+
+    n_windows = n_words - width + 1
+    repeated = block.repeated_windows(width)[ranges(block.starts, n_windows)]
+    cuts = run_offsets(rows := owners(n_windows), repeated)
+    rows, first, count = rows[cuts[:-1]], ranges(0, n_windows)[cuts[:-1]], np.diff(cuts)
+    found = repeated[cuts[:-1]]
+    no_texts = pa.nulls(int(found.sum()))
+    yield _places(batch, rows[found], first[found]) | {"count": count[found], "text": no_texts}
+
+    lacking = ~found & ~in_reference[rows]
+    rows, first, count = rows[lacking], first[lacking], count[lacking]
+    texts = _excerpts(Texts.of(batch["text"]), rows, first, count + width - 1)
+    yield _places(batch, rows, first) | {"count": count, "text": texts}
+
+
+@pins_result
+def _parsed(pieces: DataFrame, width: int, anchor_length: int, part_words: int) -> DataFrame:
+    """One round: choose a reference among the pieces, and factor the rest against it."""
+
+    def parse_partition(batches: Batches) -> Iterator[Columns]:
+        for batch in whole_groups(slices(batches, "text"), ["block", "part"]):
+            yield from _parse(batch, width)
+
+    dealt = _dealt(_stretches(pieces, width, anchor_length), part_words)
+    ordered = dealt.repartition("block", "part").sortWithinPartitions("block", "part")
+    return map_partitions(ordered, parse_partition, f"{_PLACE_FIELDS}, count int, text binary")
+
+
+@pins_result
+def _repeated_windows(documents: DataFrame, width: int, part_words: int) -> DataFrame:
+    """Runs of repeated windows, which may overlap: a text's key, the `first` and their `count`."""
+    pieces = keyed_texts(documents).withColumn("start", F.lit(0))
+    rounds = [_parsed(pieces, width, max(1, width // 2), part_words)]
+    while not (pieces := rounds[-1].where("text IS NOT NULL").drop("count")).isEmpty():
+        rounds.append(_parsed(pieces, width, width, part_words))
+    found = reduce(DataFrame.union, rounds).where("text IS NULL")
+    return found.selectExpr(*KEY, "start AS first", "count").distinct()
 
 
 def remove_repeated_words(
-    documents: DataFrame, min_words: int = 35, max_bucket: int = 512
+    documents: DataFrame, min_words: int = 35, part_words: int = 2**16
 ) -> DataFrame:
     """Remove each word covered by a run of `min_words` words that also starts anywhere else.
 
@@ -39,13 +189,16 @@ def remove_repeated_words(
     Args:
         documents: Rows with `doc_id` and `text`.
         min_words: The length of the shortest repeat that is removed.
-        max_bucket: See `RepeatSearch`; it has no effect on the result.
+        part_words: About how many words are factored against one copy of a reference block. It
+            changes how the work is divided, never the result.
 
     Returns:
         A row per input row: `doc_id`, `n_words`, `n_removed`, the maximal removed `spans` as
         half-open ranges of words, and the words `kept`, joined by one space.
     """
-    search = RepeatSearch(WordSymbols, min_words, _factored_windows, max_bucket)
-    return remove_repeats(documents, search).selectExpr(
+    if min_words < 1 or part_words < 1:
+        raise ValueError("a repeat and a part must each hold at least one word")
+    windows = _repeated_windows(documents, min_words, part_words)
+    return remove_windows(documents, windows, WordSymbols, min_words).selectExpr(
         "doc_id", "n_symbols AS n_words", "n_removed", "spans", "string(kept) AS kept"
     )

@@ -11,8 +11,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starstreak.llm import queries
+from starstreak.llm import queries, substring_dedup
 from starstreak.llm.deep_shallow import sort_suffixes
+from starstreak.llm.documents import keyed_texts
 from starstreak.llm.relative_lz import ReferenceBlock
 from starstreak.llm.substring_dedup import remove_repeated_words
 from starstreak.llm.suffix_dedup import remove_repeated_bytes
@@ -72,7 +73,7 @@ OPERATORS = [
 @pytest.mark.parametrize(("operator", "expected", "length"), OPERATORS)
 def test_every_repeat_goes_however_crowds_are_split(spark, operator, expected, length, as_if_huge):
     rows = repetitive_corpus()
-    cleaned = operator(documents_of(spark, rows), length, max_bucket=2 if as_if_huge else 512)
+    cleaned = operator(documents_of(spark, rows), length, 2 if as_if_huge else 512)
     assert bag(plain(cleaned)) == bag(expected(rows, length))
 
 
@@ -152,20 +153,59 @@ def test_deep_shallow_sorting_equals_plain_sorting(text, limit, max_trie):
     assert suffixes.tied.tolist() == ties
 
 
-@settings(deadline=None)
-@given(st.lists(st.text("abc", min_size=1, max_size=30), min_size=1, max_size=6), st.integers(1, 8))
-def test_factors_are_greedy_and_their_boundaries_hide_no_repeat(passages, width):
-    symbols = np.frombuffer("".join(passages).encode(), np.uint8).astype(int)
-    block = ReferenceBlock(symbols, np.array([len(passage) for passage in passages]))
-    text = "".join(f"{passage}{mark}" for mark, passage in enumerate(passages))
+LETTER_TEXTS = st.lists(st.text("abc", min_size=1, max_size=30), min_size=1, max_size=4)
+
 
-    def recurs(start, length):
-        run = text[start : start + length]
-        return any(text.startswith(run, other) for other in range(len(text)) if other != start)
+@settings(deadline=None)
+@given(LETTER_TEXTS, LETTER_TEXTS, st.integers(1, 8))
+def test_factors_are_greedy_and_their_boundaries_hide_no_repeat(held, parsed, width):
+    texts = held + parsed
+    symbols = np.frombuffer("".join(texts).encode(), np.uint8).astype(int)
+    lengths = np.array([len(text) for text in texts])
+    block = ReferenceBlock(symbols, lengths, np.arange(len(texts)) < len(held))
+    whole = "".join(f"{text}{mark}" for mark, text in enumerate(texts))
+    reference = whole[: block.starts[len(held)]]
 
     factors, decoded = block.factorize(), ""
     for start, length, source in zip(factors.start, factors.length, factors.source):
-        assert source != start and not recurs(start, length + 1)
-        decoded += text[source : source + length] or text[start]
-    assert decoded == "".join(passages)
-    assert block.repeated_windows(width).tolist() == [recurs(at, width) for at in range(len(text))]
+        assert whole[start : start + length + 1] not in reference
+        decoded += reference[source : source + length] or whole[start]
+    assert decoded == "".join(parsed)
+
+    windows = [whole[at : at + width] for at in range(len(whole))]
+    copies = [at for at in range(len(reference), len(whole)) if windows[at] in reference]
+    marked = np.flatnonzero(block.repeated_windows(width))
+    sources = marked[marked < len(reference)]
+    assert marked[len(sources) :].tolist() == copies
+    assert {windows[at] for at in sources} == {windows[at] for at in copies}
+
+
+def test_a_copied_document_is_parsed_whole_and_a_busy_block_in_parts(spark):
+    original = prose(random.Random(4), 1000)
+    pieces = keyed_texts(documents_of(spark, list(enumerate([original] * 201))))
+    stretches = substring_dedup._stretches(pieces.selectExpr("*", "0 AS start"), 35, 17)
+    assert Counter((row.in_reference, row.text.decode()) for row in stretches.collect()) == {
+        (True, original): 1,
+        (False, original): 200,
+    }
+    dealt = substring_dedup._dealt(stretches, part_words=10_000).collect()
+    assert sorted(row.part for row in dealt if row.in_reference) == list(range(20))
+    assert max(Counter(row.part for row in dealt).values()) < 30
+
+
+def test_repeats_that_the_reference_lacks_are_found_in_the_next_round(spark):
+    draw = random.Random(5)
+    common = prose(draw, 30)
+    texts = [f"{prose(draw, 4)} {common} {prose(draw, 4)}" for _ in range(60)]
+    rows = list(enumerate(texts + texts[:30]))
+    cleaned = remove_repeated_words(documents_of(spark, rows), part_words=1)
+    assert bag(plain(cleaned)) == bag(without_repeated_words(rows, 35))
+
+
+@pytest.mark.parametrize("length", [1, 35])
+def test_rows_with_one_id_and_text_repeat_each_other(spark, length):
+    draw = random.Random(6)
+    twice, often, once = (prose(draw, 80) for _ in range(3))
+    rows = [(1, twice)] * 2 + [(None, often)] * 50 + [(1, once)]
+    cleaned = remove_repeated_words(documents_of(spark, rows), length)
+    assert bag(plain(cleaned)) == bag(without_repeated_words(rows, length))
