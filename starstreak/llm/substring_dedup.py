@@ -4,7 +4,8 @@ Equal windows have equal anchors (see `symbols`). One occurrence of every anchor
 into the *reference*, and what one text gives to the reference is a *block*. Each document is cut
 into maximal *stretches* whose anchors name the same block, and each stretch is factored against
 that block: no other could give it a long factor. A copy of a whole document is thus one factor.
-Long factors and their sources become the spans that are removed.
+Long factors and their sources become the spans that are removed. The stretches of a common anchor
+are dealt into several *parts*, each with a copy of that anchor's reference.
 
 A window that the reference lacks may still equal another such window. Those are parsed again, as a
 corpus of their own in which the anchor is the whole window. Every round settles the windows of its
@@ -34,6 +35,7 @@ from starstreak.scratch import pin_columnar, pins_result
 _PLACE = [*KEY, "start"]
 _PLACE_FIELDS = f"{KEY_FIELDS}, start int"
 _OWN_BLOCK = f"xxhash64({', '.join(_PLACE)})"
+_RUN = ["first", "n_windows", "block", "n_parts", "earliest"]
 
 
 def _places(batch: pa.RecordBatch, rows: np.ndarray, skipped: np.ndarray | int = 0) -> dict:
@@ -50,8 +52,14 @@ def _excerpts(texts: Texts, rows: np.ndarray, first: np.ndarray, count: np.ndarr
     return [texts.raw[start:stop] for start, stop in spans.tolist()]
 
 
-def _shared_anchors(pieces: DataFrame, width: int, anchor_length: int) -> DataFrame:
-    """For each piece, the `runs` of windows whose anchor recurs, and the block that it names."""
+@pins_result
+def _shared_anchors(
+    pieces: DataFrame, width: int, anchor_length: int, part_words: int
+) -> DataFrame:
+    """For each piece, the `runs` of windows whose anchor recurs, with its `block` and `n_parts`.
+
+    The number of parts is a power of two, so that neighbouring anchors seldom differ in it.
+    """
 
     def list_anchors(batch: pa.RecordBatch) -> Columns:
         symbols = WordSymbols(batch["text"])
@@ -64,64 +72,57 @@ def _shared_anchors(pieces: DataFrame, width: int, anchor_length: int) -> DataFr
             "n_windows": anchors.n_windows,
             "anchor": anchors.bucket,
             "earliest": earliest,
+            "n_words": symbols.counts[anchors.row],
         }
 
-    schema = f"{_PLACE_FIELDS}, first int, n_windows int, anchor bigint, earliest boolean"
+    schema = f"""{_PLACE_FIELDS}, first int, n_windows int, anchor bigint, earliest boolean,
+        n_words int"""
     anchors = pin_columnar(map_slices(pieces, list_anchors, schema))
+    load = f"(sum(n_words) - max(n_words)) / greatest(max(n_words), {part_words})"
     blocks = anchors.groupBy("anchor").agg(
-        F.count("*").alias("n"), F.expr(f"min({_OWN_BLOCK})").alias("block")
+        F.count("*").alias("n"),
+        F.expr(f"min({_OWN_BLOCK})").alias("block"),
+        F.expr(f"int(pow(2, ceil(log2(greatest({load}, 1)))))").alias("n_parts"),
     )
-    shared = anchors.join(narrow_side(blocks.where("n > 1").drop("n")), "anchor")
-    runs = F.collect_set(F.struct("first", "n_windows", "block", "earliest"))
+    shared = anchors.join(narrow_side(pin_columnar(blocks.where("n > 1").drop("n"))), "anchor")
+    runs = F.collect_set(F.struct(*_RUN))
     return shared.groupBy(*_PLACE).agg(F.sort_array(runs).alias("runs"))
 
 
-@pins_result
-def _stretches(pieces: DataFrame, width: int, anchor_length: int) -> DataFrame:
+def _stretches(pieces: DataFrame, width: int, anchor_length: int, part_words: int) -> DataFrame:
     """Cut out the maximal stretches of one `block` that are all `in_reference` or all outside it.
 
-    Repeated rows give each stretch once. If it is in the reference, it is also parsed against it.
+    The former go to every `part` of their anchors, and the latter to one. Repeated rows give each
+    stretch once. If it is in the reference, it is also parsed against it.
     """
 
     def cut(batch: pa.RecordBatch) -> Columns:
-        first, n_runs = flattened(batch["first"])
-        n_windows, block, earliest = (
-            flattened(batch[name])[0] for name in ("n_windows", "block", "earliest")
-        )
-        rows = owners(n_runs)
+        first, n_windows, block, n_parts, earliest = (flattened(batch[name])[0] for name in _RUN)
+        rows = owners(batch["first"].value_lengths().to_numpy())
         in_reference = earliest & (block == batch["own_block"].to_numpy()[rows])
         # The number of windows left out so far stays the same only while runs adjoin.
-        cuts = run_offsets(rows, first - offsets_of(n_windows)[:-1], block, in_reference)
+        cuts = run_offsets(rows, first - offsets_of(n_windows)[:-1], block, n_parts, in_reference)
         opening, n_words = cuts[:-1], sums(n_windows, cuts) + width - 1
         texts = Texts.of(batch["text"]).single_spaced()
         return _places(batch, rows[opening], first[opening]) | {
             "block": block[opening],
             "in_reference": in_reference[opening],
-            "n_words": n_words,
+            "n_parts": n_parts[opening],
             "text": _excerpts(texts, rows[opening], first[opening], n_words),
         }
 
-    marked = pieces.join(narrow_side(_shared_anchors(pieces, width, anchor_length)), _PLACE)
-    fields = ["runs.first", "runs.n_windows", "runs.block", "runs.earliest"]
-    marked = marked.selectExpr(*_PLACE, "text", f"{_OWN_BLOCK} AS own_block", *fields)
-    schema = f"{_PLACE_FIELDS}, block bigint, in_reference boolean, n_words int, text binary"
+    shared = narrow_side(_shared_anchors(pieces, width, anchor_length, part_words))
+    marked = pieces.join(shared, _PLACE).selectExpr(
+        *_PLACE, "text", f"{_OWN_BLOCK} AS own_block", *(f"runs.{name}" for name in _RUN)
+    )
+    schema = f"{_PLACE_FIELDS}, block bigint, in_reference boolean, n_parts int, text binary"
     stretches = map_slices(marked, cut, schema)
     roles = "explode(IF(in_reference AND count > 1, array(true, false), array(in_reference)))"
     distinct = stretches.groupBy(stretches.columns).count()
-    return distinct.withColumn("in_reference", F.expr(roles)).drop("count")
-
-
-def _dealt(stretches: DataFrame, part_words: int) -> DataFrame:
-    """Divide the stretches of a busy block into `part`s, each with a copy of its reference.
-
-    No part is meant to be smaller than the reference, so the copies at most double the text.
-    """
-    parsed, held = "sum(IF(in_reference, 0, n_words))", "sum(IF(in_reference, n_words, 0))"
-    n_parts = F.expr(f"ceil({parsed} / greatest({held}, {part_words}))").alias("n_parts")
-    busy = stretches.groupBy("block").agg(n_parts).where("n_parts > 1")
     parts = f"IF(in_reference, sequence(0L, n_parts - 1), array(pmod({_OWN_BLOCK}, n_parts)))"
-    sized = stretches.join(narrow_side(busy), "block", "left").fillna({"n_parts": 1})
-    return sized.withColumn("part", F.explode(F.expr(parts))).drop("n_parts")
+    return distinct.withColumn("in_reference", F.expr(roles)).selectExpr(
+        *_PLACE, "block", "in_reference", "text", f"explode({parts}) AS part"
+    )
 
 
 def _parse(batch: pa.RecordBatch, width: int) -> Iterator[Columns]:
@@ -157,8 +158,8 @@ def _parsed(pieces: DataFrame, width: int, anchor_length: int, part_words: int)
         for batch in whole_groups(slices(batches, "text"), ["block", "part"]):
             yield from _parse(batch, width)
 
-    dealt = _dealt(_stretches(pieces, width, anchor_length), part_words)
-    ordered = dealt.repartition("block", "part").sortWithinPartitions("block", "part")
+    stretches = _stretches(pieces, width, anchor_length, part_words)
+    ordered = stretches.repartition("block", "part").sortWithinPartitions("block", "part")
     return map_partitions(ordered, parse_partition, f"{_PLACE_FIELDS}, count int, text binary")
 
 
@@ -189,8 +190,8 @@ def remove_repeated_words(
     Args:
         documents: Rows with `doc_id` and `text`.
         min_words: The length of the shortest repeat that is removed.
-        part_words: About how many words are factored against one copy of a reference block. It
-            changes how the work is divided, never the result.
+        part_words: The texts that share an anchor are dealt into parts of at most about this many
+            words. It changes how the work is divided, never the result.
 
     Returns:
         A row per input row: `doc_id`, `n_words`, `n_removed`, the maximal removed `spans` as

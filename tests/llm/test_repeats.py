@@ -183,13 +183,11 @@ def test_factors_are_greedy_and_their_boundaries_hide_no_repeat(held, parsed, wi
 def test_a_copied_document_is_parsed_whole_and_a_busy_block_in_parts(spark):
     original = prose(random.Random(4), 1000)
     pieces = keyed_texts(documents_of(spark, list(enumerate([original] * 201))))
-    stretches = substring_dedup._stretches(pieces.selectExpr("*", "0 AS start"), 35, 17)
-    assert Counter((row.in_reference, row.text.decode()) for row in stretches.collect()) == {
-        (True, original): 1,
-        (False, original): 200,
-    }
-    dealt = substring_dedup._dealt(stretches, part_words=10_000).collect()
-    assert sorted(row.part for row in dealt if row.in_reference) == list(range(20))
+    pieces = pieces.selectExpr("*", "0 AS start")
+    dealt = substring_dedup._stretches(pieces, 35, 17, part_words=10_000).collect()
+    assert {row.text.decode() for row in dealt} == {original}
+    assert sum(not row.in_reference for row in dealt) == 200
+    assert sorted(row.part for row in dealt if row.in_reference) == list(range(32))
     assert max(Counter(row.part for row in dealt).values()) < 30
 
 
