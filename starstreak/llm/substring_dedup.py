@@ -8,7 +8,7 @@ Long factors and their sources become the spans that are removed. The stretches
 are dealt into several *parts*, each with a copy of that anchor's reference.
 
 A window that the reference lacks may still equal another such window. Those are parsed again, as a
-corpus of their own in which the anchor is the whole window. Every round settles the windows of its
+corpus of their own in which the anchor is the whole window. Every pass settles the windows of its
 reference, and only a collision of hashes calls for a third.
 """
 
@@ -128,7 +128,8 @@ def _stretches(pieces: DataFrame, width: int, anchor_length: int, part_words: in
 def _parse(batch: pa.RecordBatch, width: int) -> Iterator[Columns]:
     """Factor the stretches of whole parts, and report runs of `count` windows.
 
-    Repeated runs have no `text`. Runs that the reference lacks keep theirs for the next round.
+    Repeated runs have no `text`. Runs that the reference lacks keep theirs for the next pass.
+    Periodic text leaves the same run once per period: such copies repeat, and only one goes on.
     """
     words = pc.split_pattern(batch["text"], " ")
     n_words = words.value_lengths().to_numpy()
@@ -141,18 +142,20 @@ def _parse(batch: pa.RecordBatch, width: int) -> Iterator[Columns]:
     cuts = run_offsets(rows := owners(n_windows), repeated)
     rows, first, count = rows[cuts[:-1]], ranges(0, n_windows)[cuts[:-1]], np.diff(cuts)
     found = repeated[cuts[:-1]]
-    no_texts = pa.nulls(int(found.sum()))
-    yield _places(batch, rows[found], first[found]) | {"count": count[found], "text": no_texts}
 
-    lacking = ~found & ~in_reference[rows]
-    rows, first, count = rows[lacking], first[lacking], count[lacking]
-    texts = _excerpts(Texts.of(batch["text"]), rows, first, count + width - 1)
-    yield _places(batch, rows, first) | {"count": count, "text": texts}
+    left = np.flatnonzero(~found & ~in_reference[rows])
+    excerpts = _excerpts(Texts.of(batch["text"]), rows[left], first[left], count[left] + width - 1)
+    leftovers = pa.array(excerpts, pa.large_binary()).dictionary_encode()
+    codes = leftovers.indices.to_numpy()
+    _, originals, copies = np.unique(codes, return_index=True, return_counts=True)
+    found[left] = copies[codes] > 1
+    for runs, texts in ((found, pa.nulls(found.sum())), (left[originals], leftovers.dictionary)):
+        yield _places(batch, rows[runs], first[runs]) | {"count": count[runs], "text": texts}
 
 
 @pins_result
 def _parsed(pieces: DataFrame, width: int, anchor_length: int, part_words: int) -> DataFrame:
-    """One round: choose a reference among the pieces, and factor the rest against it."""
+    """One pass: choose a reference among the pieces, and factor the rest against it."""
 
     def parse_partition(batches: Batches) -> Iterator[Columns]:
         for batch in whole_groups(slices(batches, "text"), ["block", "part"]):
@@ -167,10 +170,10 @@ def _parsed(pieces: DataFrame, width: int, anchor_length: int, part_words: int)
 def _repeated_windows(documents: DataFrame, width: int, part_words: int) -> DataFrame:
     """Runs of repeated windows, which may overlap: a text's key, the `first` and their `count`."""
     pieces = keyed_texts(documents).withColumn("start", F.lit(0))
-    rounds = [_parsed(pieces, width, max(1, width // 2), part_words)]
-    while not (pieces := rounds[-1].where("text IS NOT NULL").drop("count")).isEmpty():
-        rounds.append(_parsed(pieces, width, width, part_words))
-    found = reduce(DataFrame.union, rounds).where("text IS NULL")
+    passes = [_parsed(pieces, width, max(1, width // 2), part_words)]
+    while not (pieces := passes[-1].where("text IS NOT NULL").drop("count")).isEmpty():
+        passes.append(_parsed(pieces, width, width, part_words))
+    found = reduce(DataFrame.union, passes).where("text IS NULL")
     return found.selectExpr(*KEY, "start AS first", "count").distinct()
 
 

@@ -191,7 +191,7 @@ def test_a_copied_document_is_parsed_whole_and_a_busy_block_in_parts(spark):
     assert max(Counter(row.part for row in dealt).values()) < 30
 
 
-def test_repeats_that_the_reference_lacks_are_found_in_the_next_round(spark):
+def test_repeats_that_the_reference_lacks_are_found_in_the_next_pass(spark):
     draw = random.Random(5)
     common = prose(draw, 30)
     texts = [f"{prose(draw, 4)} {common} {prose(draw, 4)}" for _ in range(60)]
@@ -200,6 +200,16 @@ def test_repeats_that_the_reference_lacks_are_found_in_the_next_round(spark):
     assert bag(plain(cleaned)) == bag(without_repeated_words(rows, 35))
 
 
+def test_periodic_text_sends_on_its_leftovers_once_and_not_once_per_period(spark):
+    draw = random.Random(7)
+    rows = [(number, f"{prose(draw, 10 + number)} " * 100) for number in range(40)]
+    documents = documents_of(spark, rows)
+    pieces = keyed_texts(documents).selectExpr("*", "0 AS start")
+    leftovers = substring_dedup._parsed(pieces, 35, 17, 2**20).where("text IS NOT NULL")
+    assert 0 < leftovers.count() <= 3 * len(rows)
+    assert bag(plain(remove_repeated_words(documents))) == bag(without_repeated_words(rows, 35))
+
+
 @pytest.mark.parametrize("length", [1, 35])
 def test_rows_with_one_id_and_text_repeat_each_other(spark, length):
     draw = random.Random(6)
