@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starstreak.llm.arrays import flattened, offsets_of, owners, ranges, run_offsets, sums
-from starstreak.llm.documents import KEY, KEY_FIELDS, keyed_texts, narrow_side
+from starstreak.llm.documents import KEY, KEY_FIELDS, keyed_texts
 from starstreak.llm.relative_lz import ReferenceBlock
 from starstreak.llm.repeats import remove_windows
 from starstreak.llm.symbols import WordSymbols, find_anchors
@@ -84,7 +84,8 @@ def _shared_anchors(
         F.expr(f"min({_OWN_BLOCK})").alias("block"),
         F.expr(f"int(pow(2, ceil(log2(greatest({load}, 1)))))").alias("n_parts"),
     )
-    shared = anchors.join(narrow_side(pin_columnar(blocks.where("n > 1").drop("n"))), "anchor")
+    # Spark splits a common anchor in this join only if the other side has been stored first.
+    shared = anchors.join(pin_columnar(blocks.where("n > 1").drop("n")).hint("merge"), "anchor")
     runs = F.collect_set(F.struct(*_RUN))
     return shared.groupBy(*_PLACE).agg(F.sort_array(runs).alias("runs"))
 
@@ -111,7 +112,7 @@ def _stretches(pieces: DataFrame, width: int, anchor_length: int, part_words: in
             "text": _excerpts(texts, rows[opening], first[opening], n_words),
         }
 
-    shared = narrow_side(_shared_anchors(pieces, width, anchor_length, part_words))
+    shared = _shared_anchors(pieces, width, anchor_length, part_words).hint("merge")
     marked = pieces.join(shared, _PLACE).selectExpr(
         *_PLACE, "text", f"{_OWN_BLOCK} AS own_block", *(f"runs.{name}" for name in _RUN)
     )
