@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from starstreak.functions.numbers import FWHM_PER_SIGMA, nearest_pixel
 from starstreak.functions.optics import grating_wavelength
 from starstreak.models.image_fit import LightFit, fit_light
+from starstreak.models.orders import separate_orders
 from starstreak.operators.batches import map_batches, matrix, numbers
 from starstreak.operators.extraction import fit_traces
 from starstreak.operators.gratings import with_geometry
@@ -87,34 +88,6 @@ def _star_wings(star: LightFit, settings: ExtractionSettings) -> np.ndarray:
     return np.nan_to_num(star.light[..., None]) * bell / (2 * np.pi * variance)
 
 
-def _order_matrix(wavelengths: np.ndarray, widths: np.ndarray, ratio: float) -> np.ndarray:
-    """The light in each column per unit of first-order flux in each column.
-
-    The second order brings the light of half the wavelength, spread over twice as many pixels.
-    """
-    mixing = np.eye(len(wavelengths))
-    rows = np.flatnonzero(wavelengths / 2 >= wavelengths[0])
-    places = np.interp(wavelengths[rows] / 2, wavelengths, np.arange(len(wavelengths)))
-    for sources, shares in ((np.floor(places), 1 - places % 1), (np.ceil(places), places % 1)):
-        sources = sources.astype(int)
-        mixing[rows, sources] += ratio * shares * widths[rows] / (2 * widths[sources])
-    return mixing
-
-
-def _separate_orders(
-    light: np.ndarray, error: np.ndarray, wavelengths: np.ndarray, ratio: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """One spectrum's first-order fluxes, with errors that include those of the blue columns."""
-    known = ~np.isnan(light + wavelengths)
-    flux, flux_err = light.copy(), error.copy()
-    if ratio > 0 and known.sum() > 1:
-        mixing = _order_matrix(wavelengths[known], np.gradient(wavelengths)[known], ratio)
-        unmixing = np.linalg.inv(mixing)
-        flux[known] = unmixing @ light[known]
-        flux_err[known] = np.sqrt(unmixing**2 @ error[known] ** 2)
-    return flux, flux_err
-
-
 def _streak_start(
     batch: pa.RecordBatch, middle_row: np.ndarray, star: LightFit, settings: ExtractionSettings
 ) -> np.ndarray:
@@ -149,7 +122,7 @@ def _fit_images(batch: pa.RecordBatch, settings: ExtractionSettings) -> dict:
     total = streak.light * per_second
     error = streak.light_err * per_second * np.where(gain > 0, 1, np.nan)[:, None]
     spectra = total, error, matrix(batch["lambda_nm"]), numbers(batch["order_ratio"])
-    flux, flux_err = np.stack(list(map(_separate_orders, *spectra)), axis=1)
+    flux, flux_err = np.stack(list(map(separate_orders, *spectra)), axis=1)
     star_x, star_y = (origin + star.parameters[:, :2]).T
     return {
         "star_x": star_x,
