@@ -58,7 +58,8 @@ def _shared_anchors(
 ) -> DataFrame:
     """For each piece, the `runs` of windows whose anchor recurs, with its `block` and `n_parts`.
 
-    The number of parts is a power of two, so that neighbouring anchors seldom differ in it.
+    The number of parts is a power of two, so that neighbouring anchors seldom differ in it. A piece
+    counts towards it once, however often it holds the anchor.
     """
 
     def list_anchors(batch: pa.RecordBatch) -> Columns:
@@ -72,7 +73,7 @@ def _shared_anchors(
             "n_windows": anchors.n_windows,
             "anchor": anchors.bucket,
             "earliest": earliest,
-            "n_words": symbols.counts[anchors.row],
+            "n_words": np.where(earliest, symbols.counts[anchors.row], 0),
         }
 
     schema = f"""{_PLACE_FIELDS}, first int, n_windows int, anchor bigint, earliest boolean,
@@ -131,6 +132,7 @@ def _parse(batch: pa.RecordBatch, width: int) -> Iterator[Columns]:
 
     Repeated runs have no `text`. Runs that the reference lacks keep theirs for the next pass.
     Periodic text leaves the same run once per period: such copies repeat, and only one goes on.
+    Repeated runs that adjoin in a stretch are reported as one.
     """
     words = pc.split_pattern(batch["text"], " ")
     n_words = words.value_lengths().to_numpy()
@@ -150,8 +152,13 @@ def _parse(batch: pa.RecordBatch, width: int) -> Iterator[Columns]:
     codes = leftovers.indices.to_numpy()
     _, originals, copies = np.unique(codes, return_index=True, return_counts=True)
     found[left] = copies[codes] > 1
-    for runs, texts in ((found, pa.nulls(found.sum())), (left[originals], leftovers.dictionary)):
-        yield _places(batch, rows[runs], first[runs]) | {"count": count[runs], "text": texts}
+    joined = run_offsets(rows, found)
+    is_repeat, unsettled = found[joined[:-1]], left[originals]
+    for runs, counts, texts in (
+        (joined[:-1][is_repeat], sums(count, joined)[is_repeat], pa.nulls(is_repeat.sum())),
+        (unsettled, count[unsettled], leftovers.dictionary),
+    ):
+        yield _places(batch, rows[runs], first[runs]) | {"count": counts, "text": texts}
 
 
 @pins_result

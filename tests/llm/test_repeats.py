@@ -217,3 +217,12 @@ def test_rows_with_one_id_and_text_repeat_each_other(spark, length):
     rows = [(1, twice)] * 2 + [(None, often)] * 50 + [(1, once)]
     cleaned = remove_repeated_words(documents_of(spark, rows), length)
     assert bag(plain(cleaned)) == bag(without_repeated_words(rows, length))
+
+
+def test_a_periodic_text_is_one_run_and_counts_once_towards_its_parts(spark):
+    rows = [(number, "to be " * (400 + number)) for number in range(20)]
+    documents = documents_of(spark, rows)
+    pieces = keyed_texts(documents).selectExpr("*", "0 AS start")
+    assert {row.part for row in substring_dedup._stretches(pieces, 35, 17, 2**16).collect()} == {0}
+    assert substring_dedup._parsed(pieces, 35, 17, 2**16).count() <= 2 * len(rows)
+    assert bag(plain(remove_repeated_words(documents))) == bag(without_repeated_words(rows, 35))
