@@ -17,11 +17,12 @@ def _is_rejected(reject: RejectRule) -> Column:
 def join_logbook(files: DataFrame, entries: DataFrame, how: str = "left") -> DataFrame:
     """Give each file the entry of its tag. Equal names in different nights share one entry.
 
-    Files without their bytes are as cheap to shuffle as the logbook, so Spark may choose.
+    Files without their bytes are as cheap to shuffle as the logbook, so the two are merged. Left to
+    itself, Spark would judge the logbook by its compressed size and gather it for a broadcast.
     """
     if "content" in files.columns:
         return join_to_files(files, entries, "tag", how)
-    return files.join(entries, "tag", how)
+    return files.join(entries.hint("merge"), "tag", how)
 
 
 def with_pointing(entries: DataFrame) -> DataFrame:

@@ -64,6 +64,12 @@ class PartitionedTable:
             wanted |= F.isnull(self._folder_column)
         return self._stored().where(wanted).select(*self._columns)
 
+    def without_stored(self, rows: DataFrame) -> DataFrame:
+        """Those of the given rows whose keys the table lacks. Stored keys are never broadcast."""
+        if not self.exists():
+            return rows
+        return rows.join(self.read_beside(rows).hint("merge"), list(self.keys), "left_anti")
+
     def replace_all(self, rows: DataFrame) -> None:
         """Make these rows the whole table, which is empty while they are being computed."""
         self._write(rows, "static")

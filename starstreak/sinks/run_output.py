@@ -66,8 +66,7 @@ class RunOutput:
         """Merge the deliveries into their nights. The rows stay the same if it stops half-way."""
         table, deliveries = self.table, self.current()._part("deliveries")
         if deliveries.exists():
-            delivered = deliveries.read()
-            table.upsert(delivered.join(table.read_beside(delivered), "path", "left_anti"))
+            table.upsert(table.without_stored(deliveries.read()))
             deliveries.replace_all(table.read().limit(0))
 
     def _part(self, name: str) -> PartitionedTable:

@@ -37,9 +37,8 @@ def start_ingest(
     def extract_delivery(files: DataFrame, batch_id: int) -> None:
         if output.current().folder != release.folder:
             raise OutputReplacedError(f"{output.folder} has a new release; start the stream again")
-        if table.exists():
-            files = files.join(table.read_beside(files), "path", "left_anti")
-        release.add_delivery(batch_id, reduction.extract(reduction.plan(files), run=batch_id + 1))
+        work = reduction.plan(table.without_stored(files))
+        release.add_delivery(batch_id, reduction.extract(work, run=batch_id + 1))
         if (batch_id + 1) % compact_every == 0:
             release.compact()
 

@@ -7,10 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starstreak.cli import parse_arguments, run_command
+from starstreak.operators.triage import triage
+from starstreak.plans.archive_run import extract_files
 from starstreak.sources import arrivals
 from starstreak.sources.archive import list_archive
 from starstreak.sources.arrivals import ArrivalLog
 from starstreak.streaming.ingest import follow_arrivals, start_ingest
+from tests.support import builders as build
 from tests.support.compare import tuples
 from tests.support.observatory import (
     EARLY,
@@ -87,3 +90,12 @@ def test_a_running_stream_finds_new_files_but_adds_none_to_a_replaced_output(sit
     with pytest.raises(StreamingQueryException, match="has a new release"):
         follow_arrivals(log, start_then_replace, "1 second")
     assert not list(site.out.rglob("*.parquet"))
+
+
+def test_neither_the_logbook_nor_the_saved_paths_are_broadcast_to_new_files(site, spark):
+    extract_files(list_archive(spark, site.deliver(EARLY)), site.reduction(), str(site.out))
+    new = site.output.table.without_stored(list_archive(spark, site.deliver(LATE)))
+    decided = triage(new, build.entries(spark, [build.line("b.fits")]))
+    statuses = {row.path: row.status for row in decided.collect()}
+    assert statuses == dict.fromkeys(LATE, "not_in_logbook") | {"007/b.fits": "attempted"}
+    assert "Broadcast" not in decided._jdf.queryExecution().executedPlan().toString()
