@@ -3,9 +3,12 @@
 import pytest
 
 from starstreak.operators import batches
+from starstreak.operators.reports import pointing_offsets
 from starstreak.session import session_settings
 from starstreak.sinks.fits_folder import export_spectra
 from starstreak.sources.fits_tables import read_spectrum_samples
+from tests.support import builders as build
+from tests.support.compare import tuples
 
 
 @pytest.fixture
@@ -40,3 +43,13 @@ def test_a_batch_size_that_the_user_has_chosen_stays(spark):
     with session_settings(spark, {batches.BATCH_BYTES_SETTING: "32m"}):
         batches.map_batches(spark.range(1), lambda rows: {"n": rows["id"]}, "n bigint", ["id"], [])
         assert spark.conf.get(batches.BATCH_BYTES_SETTING) == "32m"
+
+
+def work_of_one_task(spark, n_files: int):
+    files = dict.fromkeys((f"n/{number}.fits" for number in range(n_files)), build.exposure())
+    return build.work_list(spark, files).coalesce(1)
+
+
+def test_pointings_are_measured_in_small_batches(frugal):
+    offsets = pointing_offsets(work_of_one_task(frugal, 400))
+    assert tuples(offsets, "night", "n", "n_far") == [("n", 400, 0)]
