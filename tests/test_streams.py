@@ -8,11 +8,15 @@ import pytest
 
 from starstreak import schemas
 from starstreak.cli import parse_arguments, run_command
+from starstreak.operators.calibration import calibrated_samples
+from starstreak.operators.extinction import fit_extinction, transmission_samples
 from starstreak.streaming.error_windows import HourlyErrors
+from starstreak.streaming.live_table import watch_table
 from starstreak.streaming.transmission import LiveTransmission
 from starstreak.streaming.work_queue import WorkQueue
 from tests.support import builders as build
-from tests.support.compare import tuples
+from tests.support.compare import assert_same_rows, tuples
+from tests.support.observatory import forget_last_commit
 
 
 @pytest.fixture
@@ -98,3 +102,26 @@ def test_a_curve_appears_with_the_second_airmass_and_samples_count_once(spark, t
     checkpoint = str(tmp_path / "checkpoints" / LiveTransmission.name)
     state = spark.read.format("statestore").option("operatorId", 1).load(checkpoint)
     assert tuples(state.select("key.path")) == [("n/a.fits",), ("n/b.fits",)]
+
+
+def test_overlapping_deliveries_count_once_without_a_python_call_per_spectrum(spark, tmp_path):
+    rows = [
+        row
+        for n in range(400)
+        for row in build.spectrum(
+            f"n/{n}.fits", [500.0, 510.0, 700.0], [9.0 + n % 7, 8.0, 7.0], airmass=1 + n / 400
+        )
+    ]
+    calibration = build.flat_calibration(spark)
+    dispersers = build.table(spark, schemas.DISPERSERS, [build.GRATING])
+    curves, inbox = LiveTransmission(spark, str(tmp_path)), tmp_path / "inbox"
+    for number, delivery in enumerate([rows[::2] + rows[::4], rows + rows[::5]]):
+        build.write_table(inbox / f"{number}.parquet", schemas.SAVED_SPECTRA, delivery)
+        samples = watch_table(spark, str(inbox), schemas.SAVED_SPECTRA)
+        query = curves.start(samples, calibration, dispersers)
+        query.awaitTermination()
+        forget_last_commit(tmp_path / "checkpoints" / LiveTransmission.name)
+    assert {state.operatorName for state in query.lastProgress.stateOperators} == {"stateStoreSave"}
+    calibrated = calibrated_samples(build.saved(spark, rows), calibration)
+    expected = fit_extinction(transmission_samples(calibrated, dispersers))
+    assert_same_rows(curves.read().drop("min_airmass", "max_airmass"), expected)
