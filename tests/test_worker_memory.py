@@ -2,6 +2,8 @@
 
 import pytest
 
+from starstreak import schemas
+from starstreak.models.forward import extract_by_model
 from starstreak.operators import batches
 from starstreak.operators.reports import pointing_offsets
 from starstreak.session import session_settings
@@ -53,3 +55,10 @@ def work_of_one_task(spark, n_files: int):
 def test_pointings_are_measured_in_small_batches(frugal):
     offsets = pointing_offsets(work_of_one_task(frugal, 400))
     assert tuples(offsets, "night", "n", "n_far") == [("n", 400, 0)]
+
+
+def test_images_are_decoded_and_fitted_in_small_batches(frugal):
+    dispersers = build.table(frugal, schemas.DISPERSERS, [build.GRATING])
+    fitted = extract_by_model(work_of_one_task(frugal, 800), dispersers)
+    n, low, high = fitted.selectExpr("count(flux)", "min(flux)", "max(flux)").first()
+    assert (n, low, high) == (800 * 56, pytest.approx(40, rel=0.01), pytest.approx(40, rel=0.01))
