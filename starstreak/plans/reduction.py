@@ -4,9 +4,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starstreak.operators.extraction import extract_exposures
 from starstreak.operators.logbook import apply_corrections, revisable
+from starstreak.operators.lookup import as_lookup
 from starstreak.operators.stars import plan_work
 from starstreak.operators.triage import RejectRule
 from starstreak.scratch import pin
@@ -45,6 +47,15 @@ class Reduction:
         entries = apply_corrections(revisable(self.entries), correction_lines(sheets))
         return replace(self, entries=pin(entries))
 
+    def narrowed_to(self, files: DataFrame) -> "Reduction":
+        """The same for just these files, so that a delivery doesn't sort the whole logbook.
+
+        Lines are picked by the hash of their tag as they are read. `plan` compares the tags.
+        """
+        wanted = as_lookup(files.selectExpr("hash(tag) AS wanted"))
+        entries = self.entries.join(wanted, F.expr("hash(tag) = wanted"), "left_semi")
+        return replace(self, entries=entries)
+
     def plan(self, files: DataFrame) -> DataFrame:
         """The work list for these files. No file is opened."""
         return plan_work(files, self.entries, self.targets, self.reject)

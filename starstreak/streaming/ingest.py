@@ -37,7 +37,7 @@ def start_ingest(
     def extract_delivery(files: DataFrame, batch_id: int) -> None:
         if output.current().folder != release.folder:
             raise OutputReplacedError(f"{output.folder} has a new release; start the stream again")
-        work = reduction.plan(table.without_stored(files))
+        work = reduction.narrowed_to(files).plan(table.without_stored(files))
         release.add_delivery(batch_id, reduction.extract(work, run=batch_id + 1))
         if (batch_id + 1) % compact_every == 0:
             release.compact()

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from starstreak.cli import parse_arguments, run_command
 from starstreak.operators.triage import triage
 from starstreak.plans.archive_run import extract_files
+from starstreak.plans.reduction import Reduction
 from starstreak.sources import arrivals
 from starstreak.sources.archive import list_archive
 from starstreak.sources.arrivals import ArrivalLog
@@ -99,3 +100,16 @@ def test_neither_the_logbook_nor_the_saved_paths_are_broadcast_to_new_files(site
     statuses = {row.path: row.status for row in decided.collect()}
     assert statuses == dict.fromkeys(LATE, "not_in_logbook") | {"007/b.fits": "attempted"}
     assert "Broadcast" not in decided._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_delivery_is_joined_to_its_own_logbook_entries_only(site, log, monkeypatch):
+    def noting_tags(reduction, files):
+        tags.extend(tag for (tag,) in tuples(reduction.entries, "tag"))
+        return plan(reduction, files)
+
+    tags, plan, reduction = [], Reduction.plan, site.reduction()
+    monkeypatch.setattr(Reduction, "plan", noting_tags)
+    site.deliver(EARLY)
+    follow_arrivals(log, lambda files: start_ingest(files, reduction, site.output))
+    assert tags == ["a.fits", "cut.fits", "flagged.fits"]
+    site.assert_saved({path: STATUSES[path] for path in EARLY})
