@@ -27,7 +27,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starstreak.llm.arrays import GOLDEN, mix, offsets_of, ranges
+from starstreak.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges, run_offsets
 from starstreak.llm.packets import (
     PACKET_FIELDS,
     Post,
@@ -38,12 +38,16 @@ from starstreak.llm.packets import (
     sum_by_key,
 )
 from starstreak.llm.routing import FAN_OUT
-from starstreak.llm.tasks import Columns, full_slices, map_partitions
+from starstreak.llm.tasks import Columns, full_slices, map_partitions, slices
 from starstreak.llm.vocabulary import END, N_SHAPES, START, learn_codebook, shape_of, tokenize
 from starstreak.operators.batches import Batches
 from starstreak.scratch import inner_scope, pin_columnar
 
+# Texts are sent a slice at a time, which makes for large packets. They are read and hashed in
+# pieces, whose intermediate arrays stay in the processor's cache.
 SLICE_BYTES = 2**22
+PIECE_BYTES = 2**19
+_PIECE_KEYS = 2**14
 
 # The kinds of packets. The finished `COSTS` of a shard sort before all others.
 COSTS, TRIGRAMS, WORDS, _PAIRS, _FIGURES = range(5)
@@ -100,7 +104,28 @@ class TrigramModel:
 
 def key_of(token: np.ndarray, rest: np.ndarray) -> np.ndarray:
     """The key of an n-gram, from its first token and the key of the rest. A token is a key."""
-    return mix(mix(rest.view(np.uint64) + GOLDEN) * GOLDEN + token).view(np.int64)
+    keys = np.empty(len(token), np.uint64)
+    for start in range(0, len(keys), _PIECE_KEYS):
+        piece = slice(start, start + _PIECE_KEYS)
+        keys[piece] = mix(mix(rest[piece].view(np.uint64) + GOLDEN) * GOLDEN + token[piece])
+    return keys.view(np.int64)
+
+
+def marked_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of some texts, and how many each has. One with any word has a mark at each end."""
+    tokens, n_words = tokenize(column)
+    lengths = np.where(n_words > 0, n_words + 2, 0)
+    origins = offsets_of(lengths)
+    marked = np.full(origins[-1], START)
+    marked[ranges(origins[:-1] + 1, n_words)], marked[origins[1:][n_words > 0] - 1] = tokens, END
+    return marked, lengths
+
+
+def preceding(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The token before each one, in texts of these lengths. Start marks precede every text."""
+    before = np.roll(tokens, 1)
+    before[offsets_of(lengths)[:-1][lengths > 0]] = START
+    return before
 
 
 def trigrams_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -108,13 +133,9 @@ def trigrams_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 
     A text with any word starts with three marks and ends with one.
     """
-    tokens, n_words = tokenize(column)
-    origins = offsets_of(n_words + 4)
-    marked = np.full(origins[-1], START)
-    marked[ranges(origins[:-1] + 3, n_words)], marked[origins[1:] - 1] = tokens, END
-    n_trigrams = np.where(n_words > 0, n_words + 2, 0)
-    at = ranges(origins[:-1], n_trigrams)
-    return marked[at], marked[1:][at], marked[2:][at], n_trigrams
+    w, lengths = marked_tokens(column)
+    v = preceding(w, lengths)
+    return preceding(v, lengths), v, w, lengths
 
 
 def measure(texts: DataFrame) -> tuple[int, DataFrame]:
@@ -166,19 +187,26 @@ def _sum_by_pair(parts: Sequence[Records]) -> Records:
 
 
 def _count_trigrams(texts: DataFrame, post: Post) -> DataFrame:
-    """A packet for each shard of contexts, with `u`, `v`, `w` and the count, and their tally."""
+    """A packet for each shard of contexts, with `u`, `v`, `w` and the count, and their tally.
+
+    The trigrams of a context lie side by side.
+    """
+
+    def occurrences(piece: pa.RecordBatch) -> Records:
+        u, v, w, _ = trigrams_of(piece["text"])
+        u, v, w = (tokens[w != START] for tokens in (u, v, w))
+        return u, v, w, np.ones(len(w), np.int64)
 
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in full_slices(batches, "text", SLICE_BYTES):
-            u, v, w, _ = trigrams_of(batch["text"])
-            u, v, w = (tokens[w != START] for tokens in (u, v, w))
-            records = _sum_by_trigram([(u, v, w, np.ones(len(w), np.int64))])
+            records = _sum_by_trigram([*map(occurrences, slices([batch], "text", PIECE_BYTES))])
             yield post.send(TRIGRAMS, post.shard_of(key_of(*records[:2])), records)
 
     def add_up(batches: Batches) -> Iterator[Columns]:
         if records := merge((part for _, part in post.unpack(batches)), _sum_by_trigram):
             # In order of their first words, these take next to no space.
-            order = np.argsort(records[0])
+            firsts, seconds = (pd.factorize(tokens)[0] for tokens in records[:2])
+            order = np.argsort(firsts * len(seconds) + seconds)
             packet = post.pack([column[order] for column in records])
             yield _for_own_shard(TRIGRAMS, packet, tally=_counts_of_counts(records[3]))
 
@@ -282,12 +310,17 @@ def _price(trigrams: DataFrame, figures: DataFrame, smoothing: _Smoothing, post:
 
     def weigh(batches: Batches) -> Iterator[Columns]:
         for _, (u, v, w, counts) in post.unpack(batches):
-            contexts, places = np.unique(key_of(u, v), return_inverse=True)
-            taken = smoothing.trigram_discounts[np.minimum(counts, 3)]
-            reserved, totals = np.bincount(places, taken), np.bincount(places, counts)
-            yield post.send(COSTS, post.shard_of(contexts), (contexts, _costs(reserved / totals)))
-            boosts = np.float32((counts - taken) / reserved[places])
-            yield post.send(TRIGRAMS, post.shard_of(key_of(v, w)), (u, v, w, boosts))
+            runs = run_offsets(u, v)
+            places, taken = owners(np.diff(runs)), smoothing.trigram_discounts[counts.clip(max=3)]
+            reserved = np.bincount(places, taken)
+            # All contexts of a packet belong to one shard.
+            if post.serves(post.shard_of(key_of(u[:1], v[:1]))).all():
+                costs = _costs(reserved / np.bincount(places, counts))
+                backoffs = sum_by_key([(key_of(u[runs[:-1]], v[runs[:-1]]), costs)])
+                yield post.send(COSTS, post.shard_of(backoffs[0]), backoffs)
+            due = np.flatnonzero(post.serves(shards := post.shard_of(key_of(v, w))))
+            boosts = np.float32((counts[due] - taken[due]) / reserved[places[due]])
+            yield post.send(TRIGRAMS, shards[due], (u[due], v[due], w[due], boosts))
 
     def price(batches: Batches) -> Iterator[Columns]:
         received = post.by_kind(batches)

@@ -13,6 +13,7 @@ from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -73,9 +74,9 @@ def _encode(values: np.ndarray, is_first: bool, codebook: Codebook) -> list[np.n
     """A column as its coding, small whole numbers, and the values that these can't stand for."""
     if values.dtype == np.uint64:
         codes = codebook.codes(values)
-        return [np.uint8([_TOKENS]), codes + 1, values[codes < 0]]
+        return [np.uint8([_TOKENS]), codes + 1, values.compress(codes < 0)]
     if values.dtype == np.float32:
-        distinct, places = np.unique_inverse(values.view(np.uint32))
+        places, distinct = pd.factorize(values.view(np.uint32))
         return [np.uint8([_FLOATS]), places, distinct]
     signed = np.diff(values, prepend=0) if is_first else values.astype(np.int64)
     return [np.uint8([_STEPS if is_first else _INTEGERS]), signed << 1 ^ signed >> 63, signed[:0]]
@@ -83,8 +84,8 @@ def _encode(values: np.ndarray, is_first: bool, codebook: Codebook) -> list[np.n
 
 def _decode(coding: int, codes: np.ndarray, spelled: np.ndarray, codebook: Codebook) -> np.ndarray:
     if coding == _TOKENS:
-        tokens = codebook.tokens[codes - 1]
-        tokens[codes == 0] = spelled.view(np.uint64)
+        tokens = codebook.tokens.take(codes - 1)
+        tokens[np.flatnonzero(codes == 0)] = spelled.view(np.uint64)
         return tokens
     if coding == _FLOATS:
         return spelled.astype(np.uint32).view(np.float32)[codes]
@@ -116,7 +117,8 @@ class Post:
 
     def serves(self, shards: np.ndarray | int) -> np.ndarray | bool:
         """Whether it is these shards' turn."""
-        return shards % self.n_passes == self.turn
+        # NumPy divides by a constant several times faster than it takes a remainder.
+        return shards - shards // self.n_passes * self.n_passes == self.turn
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         """Spread 64-bit hashes evenly over the shards."""
@@ -128,13 +130,17 @@ class Post:
         coded = (_encode(column, not place, book) for place, column in enumerate(records))
         return pack_columns(chain.from_iterable(coded))
 
+    def open(self, packet: bytes) -> Records:
+        """The records that `pack` was given."""
+        parts = unpack_columns(packet)
+        coded = zip(np.concatenate(parts[::3]), parts[1::3], parts[2::3], strict=True)
+        return [_decode(*column, self.codebook.value) for column in coded]
+
     def unpack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Records]]:
         """The kind and the records of each packet in turn."""
         for batch in batches:
             for kind, packet in zip(batch["kind"].to_pylist(), batch["packet"], strict=True):
-                parts = unpack_columns(packet.as_py())
-                coded = zip(np.concatenate(parts[::3]), parts[1::3], parts[2::3], strict=True)
-                yield kind, [_decode(*column, self.codebook.value) for column in coded]
+                yield kind, self.open(packet.as_py())
 
     def by_kind(self, batches: Iterable[pa.RecordBatch]) -> dict[int, list[Records]]:
         """The records of all packets, sorted out by their kind."""
@@ -146,10 +152,10 @@ class Post:
     def send(self, kind: int, shards: np.ndarray, records: Records, hop: int = 0) -> Columns:
         """Address packets that take each record to its shard. Records keep their order."""
         way = plan_hops(self.n_shards, self.fan_out)[hop]
-        blocks = (shards // way.width).astype(np.min_scalar_type(self.n_shards))
         served = np.flatnonzero(self.serves(shards.astype(np.int32)))
-        order = served[np.argsort(blocks[served], kind="stable")]
-        cuts = run_offsets(blocks[order])
+        blocks = (shards[served] // way.width).astype(np.min_scalar_type(self.n_shards))
+        by_block = np.argsort(blocks, kind="stable")
+        order, cuts = served[by_block], run_offsets(blocks[by_block])
         addressed = records if way.width == 1 else [*records, shards]
         chosen = (order[start:stop] for start, stop in pairwise(cuts))
         return {

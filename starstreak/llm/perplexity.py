@@ -16,23 +16,27 @@ from starstreak.llm.arrays import mix, offsets_of, run_offsets, sums
 from starstreak.llm.documents import narrow_side
 from starstreak.llm.kneser_ney import (
     COSTS,
-    SLICE_BYTES,
+    PIECE_BYTES,
     TRIGRAMS,
     WORDS,
     TrigramModel,
     key_of,
+    marked_tokens,
     measure,
+    preceding,
     trigrams_of,
 )
-from starstreak.llm.packets import PACKET_FIELDS, Post, Records, merge, sum_by_key
-from starstreak.llm.tasks import Columns, full_slices, map_partitions
+from starstreak.llm.packets import PACKET_FIELDS, Post, Records, concatenate, merge, sum_by_key
+from starstreak.llm.tasks import Columns, full_slices, map_partitions, slices
 from starstreak.llm.vocabulary import START, Codebook, shape_of
 from starstreak.operators.batches import Batches, sum_batches
-from starstreak.scratch import pin_columnar
+from starstreak.scratch import inner_scope, pin_columnar
 
 SCORING_ID = "coalesce(bigint(doc_id), xxhash64(text)) AS id"
 
 _TOTALS = ("cost", "n_tokens", "n_repeats")
+_PIECE_FIELDS = "texts binary, tokens binary, uncoded binary"
+_REQUESTS_HELD = 2**18
 _REPLIES_HELD = 2**20
 
 
@@ -41,8 +45,8 @@ def _first_tasks(sample: DataFrame, post: Post, n_tasks: int) -> np.ndarray:
 
     def count_requests(batch: pa.RecordBatch) -> np.ndarray:
         counts = np.zeros(post.n_shards)
-        for part in full_slices([batch], "text", SLICE_BYTES):
-            _, v, w, _ = trigrams_of(part["text"])
+        for piece in slices([batch], "text", PIECE_BYTES):
+            _, v, w, _ = trigrams_of(piece["text"])
             counts += np.bincount(post.shard_of(key_of(v, w)), minlength=post.n_shards)
         return counts
 
@@ -50,6 +54,25 @@ def _first_tasks(sample: DataFrame, post: Post, n_tasks: int) -> np.ndarray:
     return offsets_of(np.rint(n_tasks * loads / loads.sum()).clip(1).astype(int))
 
 
+def _tokenized(texts: DataFrame, post: Post) -> DataFrame:
+    """All texts in a compact form, so that no pass has to split and hash their words again.
+
+    A row is a piece of whole texts, as three packets: the ids and lengths of the `texts`, their
+    marked `tokens`, and the places of those that are `uncoded`.
+    """
+
+    def read(batches: Batches) -> Iterator[Columns]:
+        for piece in full_slices(batches, "text", PIECE_BYTES):
+            tokens, lengths = marked_tokens(piece["text"])
+            yield {
+                "texts": [post.pack([piece["id"].to_numpy(), lengths])],
+                "tokens": [post.pack([tokens])],
+                "uncoded": [post.pack([np.flatnonzero(post.codebook.value.codes(tokens) < 0)])],
+            }
+
+    return map_partitions(texts, read, _PIECE_FIELDS)
+
+
 def _answer(
     packets: Iterable[tuple[int, Records]],
     codebook: Codebook,
@@ -79,22 +102,43 @@ def _answer(
         yield ids[runs[:-1]], *(sums(x, runs, np.int64) for x in (prices, predicted, repeated))
 
 
-def _score(texts: DataFrame, model: TrigramModel, first_tasks: np.ndarray, part: Post) -> DataFrame:
+def _score(
+    pieces: DataFrame, model: TrigramModel, first_tasks: np.ndarray, part: Post
+) -> DataFrame:
     """Each document's totals over the n-grams that belong to the tasks of one pass."""
     shard_of, coded_costs, unseen_costs = model.post.shard_of, model.coded_costs, model.unseen_costs
     post, n_copies = part.in_passes(1)[0], np.diff(first_tasks)
 
-    def request(kind: int, keys: np.ndarray, records: Records) -> Columns:
-        shards, salts = shard_of(keys), (mix(records[0].view(np.uint64)) >> 32).view(np.int64)
-        return part.send(kind, first_tasks[shards] + (salts * n_copies[shards] >> 32), records)
+    def due(keys: np.ndarray, salts: np.ndarray, records: Records) -> Records:
+        """The records that this pass has to send, after the tasks that they go to."""
+        shards = shard_of(keys)
+        tasks = first_tasks.take(shards) + (salts * n_copies.take(shards) >> 32)
+        served = np.flatnonzero(part.serves(tasks))
+        return [column.take(served) for column in (tasks, *records)]
+
+    def requests_of(texts: bytes, tokens: bytes, uncoded: bytes) -> tuple[Records, Records]:
+        (ids, lengths), (w,), (rare,) = map(post.open, (texts, tokens, uncoded))
+        salts, v = (mix(ids.view(np.uint64)) >> 32).view(np.int64), preceding(w, lengths)
+        ids, salts = np.repeat(ids, lengths), np.repeat(salts, lengths)
+        trigrams = due(key_of(v, w), salts, (ids, preceding(v, lengths), v, w))
+        return trigrams, due(w[rare], salts[rare], (ids[rare], w[rare]))
+
+    def send_out(requests: list[tuple[Records, Records]]) -> Iterator[Columns]:
+        for kind, parts in zip((TRIGRAMS, WORDS), zip(*requests)):
+            tasks, *records = concatenate(parts)
+            yield part.send(kind, tasks, records)
 
     def ask(batches: Batches) -> Iterator[Columns]:
-        for batch in full_slices(batches, "text", SLICE_BYTES):
-            u, v, w, n_trigrams = trigrams_of(batch["text"])
-            ids = np.repeat(batch["id"].to_numpy(), n_trigrams)
-            yield request(TRIGRAMS, key_of(v, w), (ids, u, v, w))
-            uncoded = post.codebook.value.codes(w) < 0
-            yield request(WORDS, w[uncoded], (ids[uncoded], w[uncoded]))
+        requests, n_held = [], 0
+        for batch in slices(batches, "tokens"):
+            for piece in batch.to_pylist():
+                trigrams, words = requests_of(**piece)
+                requests.append((trigrams, words))
+                n_held += len(trigrams[0]) + len(words[0])
+                if n_held > _REQUESTS_HELD:
+                    yield from send_out(requests)
+                    requests, n_held = [], 0
+        yield from send_out(requests)
 
     def copy_shards(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -121,7 +165,7 @@ def _score(texts: DataFrame, model: TrigramModel, first_tasks: np.ndarray, part:
         if records := merge(part for _, part in post.unpack(batches)):
             yield dict(zip(["id", *_TOTALS], records, strict=True))
 
-    requests = map_partitions(texts, ask, PACKET_FIELDS)
+    requests = map_partitions(pieces, ask, PACKET_FIELDS)
     joined = post.deliver(requests, map_partitions(model.shards, copy_shards, PACKET_FIELDS))
     replies = map_partitions(joined.sortWithinPartitions("kind"), reply, PACKET_FIELDS)
     schema = ", ".join(f"{name} bigint" for name in ("id", *_TOTALS))
@@ -135,7 +179,9 @@ def text_costs(documents: DataFrame, model: TrigramModel) -> DataFrame:
     n_tasks = max(math.ceil(n_bytes / layout.task_bytes), model.post.n_shards)
     first_tasks = _first_tasks(sample, model.post, n_tasks)
     parts = replace(model.post, n_shards=int(first_tasks[-1])).in_passes(layout.n_passes(n_bytes))
-    scored = [pin_columnar(_score(texts, model, first_tasks, part)) for part in parts]
+    with inner_scope() as keep:
+        pieces = pin_columnar(_tokenized(texts, model.post))
+        scored = [keep(_score(pieces, model, first_tasks, part)) for part in parts]
     return reduce(DataFrame.union, scored)
 
 

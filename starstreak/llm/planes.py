@@ -21,7 +21,7 @@ def pack_columns(columns: Iterable[np.ndarray]) -> bytes:
         n_planes = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
         parts.append(bytes([n_planes]))
         for plane in values.view(np.uint8).reshape(-1, values.itemsize).T[:n_planes]:
-            packed = compressor.compress(plane.tobytes())
+            packed = compressor.compress(np.ascontiguousarray(plane))
             parts += [_LENGTH.pack(len(packed)), packed]
     return b"".join(parts)
 

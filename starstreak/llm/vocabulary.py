@@ -21,6 +21,7 @@ START, END = MARKS = np.arange(2, dtype=np.uint64)
 N_SHAPES = 4**3
 
 _COUNTING_SLICE = 2**22
+_SLOT_BITS = 19
 
 _BYTE_KINDS = np.zeros(256, np.uint8)
 _BYTE_KINDS[list(string.ascii_uppercase.encode())] = 1
@@ -31,7 +32,7 @@ _BYTE_KINDS[list(string.punctuation.encode())] = 3
 def _shapes(words: Words) -> np.ndarray:
     """The kinds of the first byte and the last two bytes of each word, as one number."""
     data, first, last = words.texts.data, words.starts, words.stops - 1
-    kinds = [_BYTE_KINDS[data[at]] for at in (first, np.maximum(first, last - 1), last)]
+    kinds = [_BYTE_KINDS.take(data.take(at)) for at in (first, np.maximum(first, last - 1), last)]
     return 16 * kinds[0] + 4 * kinds[1] + kinds[2]
 
 
@@ -46,6 +47,10 @@ def shape_of(tokens: np.ndarray) -> np.ndarray:
     return (tokens % N_SHAPES).view(np.int64)
 
 
+def _slots(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> 64 - _SLOT_BITS).view(np.int64)
+
+
 class Codebook:
     """Short codes for the marks and some common tokens, which make packets of tokens small.
 
@@ -57,12 +62,28 @@ class Codebook:
         self.tokens = np.concatenate([MARKS, common.view(np.uint64)])
 
     @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.tokens)
+    def _table(self) -> tuple[np.ndarray, np.ndarray, pd.Index, np.ndarray]:
+        """Each slot's first code, which codes displace others, and those others with their codes.
+
+        Tokens are hashes already, so their leading bits serve as slots.
+        """
+        slots, codes = _slots(self.tokens), np.arange(len(self.tokens), dtype=np.int32)
+        firsts = np.full(2**_SLOT_BITS, codes[-1])
+        np.minimum.at(firsts, slots, codes)
+        displaced = np.flatnonzero(firsts[slots] != codes)
+        displaces = np.zeros(len(codes), bool)
+        displaces[firsts[slots[displaced]]] = True
+        return firsts, displaces, pd.Index(self.tokens[displaced]), np.append(displaced, -1)
 
     def codes(self, tokens: np.ndarray) -> np.ndarray:
         """The place of each token in the book, or -1."""
-        return self._index.get_indexer(tokens)
+        firsts, displaces, displaced, their_codes = self._table
+        codes = firsts.take(_slots(tokens)).astype(np.int64)
+        missed = np.flatnonzero(self.tokens.take(codes) != tokens)
+        doubtful = missed.compress(displaces.take(codes.take(missed)))
+        codes[missed] = -1
+        codes[doubtful] = their_codes[displaced.get_indexer(tokens[doubtful])]
+        return codes
 
 
 def _recurring_tokens(batch: pa.RecordBatch) -> Columns:

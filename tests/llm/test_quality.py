@@ -4,6 +4,7 @@ import math
 import random
 import string
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starstreak.llm import packets, queries
 from starstreak.llm.kneser_ney import ModelLayout, train_trigram_model
-from starstreak.llm.perplexity import perplexities
+from starstreak.llm.perplexity import perplexities, text_costs
 from starstreak.llm.quality import (
     QualitySettings,
     classify_quality,
@@ -118,6 +119,33 @@ def test_every_word_of_a_large_vocabulary_is_told_from_unseen_words(spark):
     assert scores == pytest.approx({word: textbook.perplexity(word) for word in scores}, rel=1e-4)
 
 
+def test_more_passes_do_not_read_the_texts_more_often(spark):
+    draw, reads = random.Random(12), spark.sparkContext.accumulator(0)
+    documents = documents_of(spark, [(number, prose(draw, 80, WORDS)) for number in range(20)])
+    model = train_trigram_model(documents)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    def score(passes: int) -> tuple[int, list]:
+        reads.value, layout = 0, ModelLayout(shard_bytes=2**8, passes=passes)
+        watched = documents.withColumn("text", counted("text"))
+        costs = text_costs(watched, replace(model, layout=layout))
+        return reads.value, bag(costs.groupBy("id").sum("cost", "n_tokens", "n_repeats"))
+
+    assert score(passes=3) == score(passes=1)
+
+
+def test_tokens_that_share_their_leading_bits_keep_their_own_codes():
+    random_tokens = np.random.default_rng(13).integers(2**64, size=50_000, dtype=np.uint64)
+    book = Codebook(np.concatenate([random_tokens, random_tokens ^ 1, np.uint64([5, 2**64 - 1])]))
+    assert book.codes(book.tokens).tolist() == list(range(len(book.tokens)))
+    absent = np.concatenate([random_tokens ^ 2, ~random_tokens, np.uint64([4])])
+    assert set(book.codes(absent)) == {-1}
+
+
 def test_thresholds_are_quantiles_of_each_language_drawn_towards_the_pooled_one(spark):
     scales = {"a": 1.0, None: 1000.0}
     rows = [(lang, scales[lang] * n) for lang in scales for n in range(1, 101)]
